@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -37,14 +38,20 @@ def slice_text(text: Column | str, start: int, length: int) -> Column:
 
 def is_one_of(text: Column | str, names: Iterable[str]) -> Column:
     """Compare with a list of names, ignoring case. Accents and spaces count."""
-    return F.upper(text).isin([name.upper() for name in names])
+    alternatives = "|".join(map(re.escape, names))
+    return _matches_any_case(text, rf"\A(?:{alternatives})\z")
 
 
 def mentions(text: Column | str, fragment: str) -> Column:
     """Look for a fragment anywhere in the text, ignoring case. Accents count."""
-    return F.upper(text).contains(fragment.upper())
+    return _matches_any_case(text, re.escape(fragment))
 
 
 def plain_spelling(text: Column | str) -> Column:
     """Lower-case the text and drop accents, composed or not, and outer spaces."""
     return F.trim(F.translate(F.lower(text), ACCENTED_LETTERS + COMBINING_MARKS, PLAIN_LETTERS))
+
+
+def _matches_any_case(text: Column | str, pattern: str) -> Column:
+    # Comparing upper-cased text would make every executor build Spark's case tables, which takes seconds.
+    return F.rlike(text, F.lit(f"(?iu){pattern}"))

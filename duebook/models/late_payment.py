@@ -89,7 +89,7 @@ def _train(cases: DataFrame, warehouse: Warehouse, count: int, positives: int) -
             record = cases.where(F.isnotnull(key)).groupBy(key).agg(F.count("*"), F.count_if("is_late"))
             release.replace(table, record.toDF(*table.columns))
         features = _features(base_rate, own_bill_counted=True)
-        regression = fit_logistic(_with_track_records(cases, release), "is_late", features, count, positives)
+        regression = fit_logistic(_with_track_records(cases, release), "is_late", features)
         release.record(MODEL, {"base_rate": base_rate, "regression": asdict(regression)})
 
 

@@ -10,12 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import days, midnight
-from duebook.functions.money import or_zero
 from duebook.models.logistic import LogisticModel, fit_logistic, publish_scores, smoothed_log_odds
 from duebook.operators.skew import lookup_join
 from duebook.plans.loans.instalments import merge_versions
 from duebook.sources.schemas import BIGINT, BOOLEAN, DOUBLE, LOAN, Table
-from duebook.sources.scratch import materialize_and_measure, scratch_scope
+from duebook.sources.scratch import materialize, scratch_scope
 from duebook.sources.tables import Source, Sources
 from duebook.sources.warehouse import Warehouse
 
@@ -31,6 +30,10 @@ GRACE_DAYS = 30
 PRIOR_SHARES = {"late": 0.2, "missed": 0.05}
 PRIOR_INSTALMENTS = 3
 
+# Beside its own record, a loan is judged by those of all loans of its customer and of its product.
+PEERS = ("nro_cliente", "cod_credito")
+RECORD = ("fallen_due", *PRIOR_SHARES)
+
 
 def loan_default_risk(
     spark: SparkSession,
@@ -48,20 +51,14 @@ def loan_default_risk(
     """
     length, known_until = until - cutoff, cutoff - timedelta(GRACE_DAYS)
     earlier = [(known_until - length * (back + 1), known_until - length * back) for back in range(training_periods)]
-    is_running = F.col("upcoming") > 0
-    is_training = is_running & (F.col("start") < midnight(cutoff))
-    sizes = {"count": F.count_if(is_training), "positives": F.count_if(is_training & F.col("defaulted"))}
+    is_training = F.col("start") < midnight(cutoff)
     warehouse, features = Warehouse(spark, output), _features()
 
     with scratch_scope(spark):
         records = _loan_records(Sources.of(spark, source), cutoff, [*earlier, (cutoff, until)])
-        records, training = materialize_and_measure(records, "loan-records", sizes)
-        customers = records.groupBy("nro_cliente", "start").agg(
-            *(F.sum(name).alias(f"customer_{name}") for name in ("fallen_due", *PRIOR_SHARES))
-        )
-        cases = lookup_join(records.where(is_running), customers, ["nro_cliente", "start"], "left")
+        cases = _running_loans(materialize(records, "loan-records"))
         with warehouse.release() as release:
-            release.record(MODEL, asdict(fit_logistic(cases.where(is_training), "defaulted", features, **training)))
+            release.record(MODEL, asdict(fit_logistic(cases.where(is_training), "defaulted", features)))
         scores = cases.where(~is_training).withColumn("risk", LogisticModel(**warehouse.journal[MODEL]).risk(features))
         log.info("loan default risk: %s", publish_scores(warehouse, RISKS, scores, "defaulted"))
     return warehouse.read(RISKS)
@@ -69,14 +66,17 @@ def loan_default_risk(
 
 def _loan_records(sources: Sources, cutoff: date, periods: list[tuple[date, date]]) -> DataFrame:
     """One row per loan and period: its payment record at the `start`, and whether it `defaulted` within."""
+    due, start, known = F.col("fecha_venc_cuota"), F.col("start"), F.col("known_payment")
     # Later payments are blanked before versions are merged, or one could hide an earlier payment.
-    known = F.when(F.col("fecha_pago_cuota") < midnight(cutoff), F.col("fecha_pago_cuota"))
-    instalments = merge_versions(sources.instalments.withColumn("known_payment", known))
+    before_cutoff = F.when(F.col("fecha_pago_cuota") < midnight(cutoff), F.col("fecha_pago_cuota"))
+    instalments = (
+        merge_versions(sources.instalments.withColumn("known_payment", before_cutoff))
+        .where(due < midnight(max(end for _, end in periods)))
+        .withColumns({"late_from": due + days(1), "deadline": due + days(GRACE_DAYS)})
+    )
     spans = F.array(*(F.struct(midnight(first).alias("start"), midnight(last).alias("end")) for first, last in periods))
 
-    due, start, known = F.col("fecha_venc_cuota"), F.col("start"), F.col("known_payment")
-    deadline, fallen_due = due + days(GRACE_DAYS), due < start
-    open_until = F.least(known, start)
+    deadline, fallen_due, open_until = F.col("deadline"), due < start, F.least(known, start)
     paid = F.when(start < midnight(cutoff), known).otherwise(F.col("fecha_pago_cuota"))
     records = (
         instalments.select("*", F.inline(spans))
@@ -84,7 +84,7 @@ def _loan_records(sources: Sources, cutoff: date, periods: list[tuple[date, date
         .groupBy(LOAN, "start")
         .agg(
             F.count_if(fallen_due).alias("fallen_due"),
-            F.count_if(fallen_due & (open_until >= due + days(1))).alias("late"),
+            F.count_if(open_until >= F.col("late_from")).alias("late"),
             F.count_if(open_until > deadline).alias("missed"),
             F.count_if(fallen_due & (open_until == start)).alias("overdue"),
             F.count_if(~fallen_due).alias("upcoming"),
@@ -93,7 +93,16 @@ def _loan_records(sources: Sources, cutoff: date, periods: list[tuple[date, date
         )
     )
     granted = records.join(sources.loans, LOAN).where(F.col("fecha_otorga_cred") < start)
-    return granted.select(*records.columns, "nro_cliente")
+    return granted.select(*records.columns, *PEERS)
+
+
+def _running_loans(records: DataFrame) -> DataFrame:
+    """The loans with an instalment due in their period, each with the pooled records of its peers."""
+    cases = records.where(F.col("upcoming") > 0)
+    for peers in PEERS:
+        pooled = records.groupBy(peers, "start").agg(*(F.sum(name).alias(f"{peers}_{name}") for name in RECORD))
+        cases = lookup_join(cases, pooled, [peers, "start"], "left", census=records)
+    return cases
 
 
 def _features() -> dict[str, Column]:
@@ -101,11 +110,11 @@ def _features() -> dict[str, Column]:
         "overdue": F.least("overdue", F.lit(1)),
         "long_overdue": F.least(F.greatest(F.col("overdue") - 1, F.lit(0)), F.lit(2)),
         "exposed": F.log(F.col("exposed") + 0.1),
-        "experience": F.log1p("fallen_due"),
     }
     for name, prior in PRIOR_SHARES.items():
         features[name] = smoothed_log_odds(F.col(name), F.col("fallen_due"), prior, PRIOR_INSTALMENTS)
-        features[f"customer_{name}"] = smoothed_log_odds(
-            or_zero(f"customer_{name}"), or_zero("customer_fallen_due"), prior, PRIOR_INSTALMENTS
-        )
+    for peers in PEERS:
+        # A loan without a customer or a product is its own only peer.
+        late, fallen_due = (F.coalesce(f"{peers}_{name}", name) for name in ("late", "fallen_due"))
+        features[f"{peers}_late"] = smoothed_log_odds(late, fallen_due, PRIOR_SHARES["late"], PRIOR_INSTALMENTS)
     return features

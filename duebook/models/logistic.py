@@ -7,17 +7,24 @@ from dataclasses import dataclass
 from math import log
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.functions.money import total
 from duebook.sources.schemas import Table
+from duebook.sources.scratch import materialize_and_measure
 from duebook.sources.warehouse import Figures, Warehouse
 
+# Features are scaled so that a difference below this step is of no consequence for the fit.
+FEATURE_STEP = 0.1
+
 # Weights are rounded, so that the order in which tasks add up their sums leaves no trace in a score.
 WEIGHT_DIGITS = 5
 
+# Scores are rated in this many equal intervals.
+RATING_STEPS = 10_000
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -32,15 +39,21 @@ class LogisticModel:
         return 1 / (1 + F.exp(-margin))
 
 
-def fit_logistic(
-    cases: DataFrame, label: str, features: Mapping[str, Column], count: int, positives: int
-) -> LogisticModel:
-    """Fit on `count` cases, `positives` of them true. With only one outcome, the model is the smoothed base rate."""
+def fit_logistic(cases: DataFrame, label: str, features: Mapping[str, Column]) -> LogisticModel:
+    """Fit on all cases. If they show only one outcome, the model is the smoothed base rate.
+
+    The cases are read once and counted per outcome and rounded feature values. The optimiser then makes
+    its many passes over those weighted cells, whose number levels off as the cases grow.
+    """
+    rounded = ((F.rint(value / FEATURE_STEP) * FEATURE_STEP).alias(name) for name, value in features.items())
+    counted = cases.groupBy(F.col(label).cast("int").alias("label"), *rounded).count()
+    sizes = {"cases": total("count"), "positives": total(F.col("count") * F.col("label"))}
+    cells, figures = materialize_and_measure(counted, "cells", sizes)
+    count, positives = figures["cases"], figures["positives"]
     if not 0 < positives < count:
         return LogisticModel(log((positives + 1) / (count - positives + 1)), {})
-    vectors = array_to_vector(F.array(*(value.cast("double") for value in features.values())))
-    training = cases.select(F.col(label).cast("double").alias("label"), vectors.alias("features"))
-    fitted = LogisticRegression(regParam=1 / count, tol=1e-5).fit(training)
+    training = cells.withColumn("features", array_to_vector(F.array(*features)))
+    fitted = LogisticRegression(weightCol="count", regParam=1 / count, tol=1e-5).fit(training)
     weights = {name: round(float(weight), WEIGHT_DIGITS) for name, weight in zip(features, fitted.coefficients)}
     return LogisticModel(round(fitted.intercept, WEIGHT_DIGITS), weights)
 
@@ -50,13 +63,25 @@ def smoothed_log_odds(hits: Column, trials: Column, prior: float, strength: floa
     return F.log((hits + prior * strength) / (trials - hits + (1 - prior) * strength))
 
 
+def roc_auc(scores: DataFrame, label: str) -> float | None:
+    """The chance that a true case has a higher `risk` than a false one; none unless both occur.
+
+    It is read off a histogram of at most `RATING_STEPS` + 1 rows, so the scores are never sorted.
+    """
+    outcome = F.col(label)
+    histogram = scores.groupBy(F.rint(F.col("risk") * RATING_STEPS)).agg(F.count_if(outcome), F.count_if(~outcome))
+    ordered_pairs, positives, negatives = 0.0, 0, 0
+    for _, true_cases, false_cases in sorted(histogram.collect()):
+        ordered_pairs += true_cases * (negatives + false_cases / 2)
+        positives, negatives = positives + true_cases, negatives + false_cases
+    return ordered_pairs / (positives * negatives) if positives and negatives else None
+
+
 def publish_scores(warehouse: Warehouse, table: Table, scores: DataFrame, label: str) -> Figures:
     """Publish a table of `risk` scores, and note in the journal how well they match the outcomes."""
-    outcome = F.col(label).cast("double")
+    calibration = {"mean_risk": F.avg("risk"), "actual_share": F.avg(F.col(label).cast("double"))}
     with warehouse.release() as release:
-        quality = release.replace(table, scores, {"mean_risk": F.avg("risk"), "actual_share": F.avg(outcome)})
-        if 0 < (quality["actual_share"] or 0) < 1:
-            evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk")
-            quality["roc_auc"] = evaluator.evaluate(release.read(table).withColumn("label", outcome))
+        quality = release.replace(table, scores, calibration)
+        quality["roc_auc"] = roc_auc(release.read(table), label)
         release.record(f"quality/{table.name}", quality)
     return quality

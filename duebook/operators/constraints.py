@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.operators.lookups import overall
-from duebook.operators.skew import Keys, key_list
+from duebook.operators.skew import Keys, key_list, with_key_aggregates
 from duebook.sources.schemas import TEXT, Table
 
 
@@ -29,10 +29,12 @@ def missing_values(rows: DataFrame) -> DataFrame:
 
 
 def repeated_keys(rows: DataFrame, key: Keys) -> DataFrame:
-    """One row per key held by several rows: their `row_count`, and how many `versions` differ."""
-    versions = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
-    counted = versions.groupBy(key_list(key)).agg(F.sum("_copies").alias("row_count"), F.count("*").alias("versions"))
-    return counted.where(F.col("row_count") > 1)
+    """One row per key held by several rows: their `row_count`, and how many `versions` differ.
+
+    Most keys are held once, so their rows are set aside before whole rows are compared.
+    """
+    repeats = with_key_aggregates(rows, key, {"row_count": F.count("*")}).where(F.col("row_count") > 1)
+    return repeats.distinct().groupBy(*key_list(key), "row_count").agg(F.count("*").alias("versions"))
 
 
 def oversized_values(rows: DataFrame, widths: Mapping[str, int], keep: Sequence[str]) -> DataFrame:

@@ -3,23 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import cached_property, reduce
-from operator import or_
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.money import or_zero
 from duebook.functions.rules import first_match
-from duebook.operators.skew import Keys, is_small, key_list, lookup_join
+from duebook.operators.skew import Keys, key_list, lookup_join
+from duebook.sources.sizes import is_small
 
 ACCEPTED = "accepted"
 NOT_FOUND = "not_found"
 AMBIGUOUS = "ambiguous"
 
 MAX_BAND_DOMAIN = 2_000_000
-ID_BLOCK_BITS = 20
-MAX_ID_RANGES = 64
+TALLY_BITS = 4
 
 
 def match_exactly_one(
@@ -62,10 +61,16 @@ def match_band(
     return rows.join(F.broadcast(by_value), value, "left").withColumn("bands", or_zero("bands"))
 
 
-def with_totals(rows: DataFrame, facts: DataFrame, on: Keys, totals: Mapping[str, Column]) -> DataFrame:
-    """Attach counts or sums of each row's facts, 0 if it has none. Facts are aggregated before the join."""
+def with_totals(
+    rows: DataFrame, facts: DataFrame, on: Keys, totals: Mapping[str, Column], *, unique: bool = False
+) -> DataFrame:
+    """Attach counts or sums of each row's facts, 0 if it has none. Facts are aggregated before the join.
+
+    `unique` says that no key repeats in `rows`, which spares the search for hot ones.
+    """
     grouped = facts.groupBy(key_list(on)).agg(*(value.alias(name) for name, value in totals.items()))
-    return lookup_join(rows, grouped, on, "left").withColumns({name: or_zero(name) for name in totals})
+    joined = rows.join(grouped, key_list(on), "left") if unique else lookup_join(rows, grouped, on, "left")
+    return joined.withColumns({name: or_zero(name) for name in totals})
 
 
 def overall(rows: DataFrame, aggregate: Column) -> Column:
@@ -73,46 +78,57 @@ def overall(rows: DataFrame, aggregate: Column) -> Column:
     return rows.agg(aggregate).scalar()
 
 
-def last_row_per_key(rows: DataFrame, keys: Keys, order: str, columns: Sequence[str]) -> DataFrame:
-    """One row per key: its highest `order`, the number of `holders` of it, and that row's `columns`.
-
-    The columns are null when several rows tie. Spark drops rows below rank 1 before the shuffle, so
-    about one row per key moves. The first pass works within each input partition's share of a key,
-    which keeps a mass of tied copies from meeting in one task.
-    """
+def last_row_per_key(
+    rows: DataFrame, keys: Keys, number: str, columns: Sequence[str], maxima: Mapping[str, str] | None = None
+) -> DataFrame:
+    """One row per key: its highest `number`, how many rows are `holders` of it, and that row's `columns`.
 
-    def top(frame: DataFrame, group: list[str]) -> DataFrame:
-        ranked = frame.withColumn("_rank", F.rank().over(Window.partitionBy(group).orderBy(F.desc(order))))
-        kept = (F.max(name).alias(name) for name in [order, *columns])
-        return ranked.where(F.col("_rank") == 1).groupBy(group).agg(F.sum("holders").alias("holders"), *kept)
+    The columns are null when several rows tie. `maxima` names further columns for the greatest value
+    of a column over all rows of the key.
 
-    keys = key_list(keys)
-    shares = rows.select(*keys, order, *columns, F.lit(1).alias("holders"), F.spark_partition_id().alias("_share"))
-    last = top(top(shares, [*keys, "_share"]), keys)
-    alone = F.col("holders") == 1
-    return last.select(*keys, order, "holders", *(F.when(alone, F.col(name)).alias(name) for name in columns))
+    No aggregate counts the ties at a maximum, and a window would sort every row. So rows are tallied in
+    blocks of consecutive numbers, with one counter per number, and each key keeps its highest block.
+    Both steps combine rows before the shuffle, however many a key or a number has.
+    """
+    keys, maxima, width = key_list(keys), maxima or {}, 1 << TALLY_BITS
+
+    def slot(value: Column) -> Column:
+        return value.bitwiseAND(width - 1).cast("int")
+
+    tally = F.array(*(F.count_if(F.col("_slot") == index) for index in range(width)))
+    blocks = (
+        rows.withColumn("_slot", slot(F.col(number)))
+        .groupBy(*keys, F.shiftright(number, TALLY_BITS))
+        .agg(
+            F.max(number).alias(number),
+            tally[slot(F.max(number))].alias("holders"),
+            *(F.max_by(name, number).alias(name) for name in columns),
+            *(F.max(column).alias(name) for name, column in maxima.items()),
+        )
+    )
+    holders = F.max_by("holders", number)
+    return blocks.groupBy(keys).agg(
+        F.max(number).alias(number),
+        holders.alias("holders"),
+        *(F.when(holders == 1, F.max_by(name, number)).alias(name) for name in columns),
+        *(F.max(name).alias(name) for name in maxima),
+    )
 
 
-class IdRanges:
-    """Ranges that cover the ids of a batch, for narrowing large tables ahead of a join on that id.
+class IdRange:
+    """The range of ids in a batch, for narrowing large tables ahead of a join on that id.
 
-    Ids are issued in order of entry, so the ranges let Parquet skip most of a long history.
+    Ids are issued in order of entry, so the range lets Parquet skip most of a long history.
     """
 
     def __init__(self, batch: DataFrame, column: str):
-        self._ids = batch.select(column).dropna()
+        self._batch = batch
         self._column = column
 
     def narrow(self, table: DataFrame) -> DataFrame:
         """A part of the table that includes every row with an id of the batch."""
-        return table if is_small(table) else table.where(self._condition)
+        return table if is_small(table) else table.where(F.col(self._column).between(*self._bounds))
 
     @cached_property
-    def _condition(self) -> Column:
-        ids = F.col(self._column)
-        bounds = F.min(ids), F.max(ids)
-        blocks = self._ids.groupBy(F.shiftright(ids, ID_BLOCK_BITS).alias("block")).agg(*bounds).drop("block")
-        ranges = blocks.limit(MAX_ID_RANGES + 1).collect()
-        if len(ranges) > MAX_ID_RANGES:
-            ranges = [self._ids.agg(*bounds).first()]
-        return reduce(or_, (ids.between(low, high) for low, high in ranges), F.lit(False))
+    def _bounds(self) -> tuple[int | None, int | None]:
+        return tuple(self._batch.agg(F.min(self._column), F.max(self._column)).first())

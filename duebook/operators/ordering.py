@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.money import or_zero
-from duebook.operators.skew import Keys, hot_keys, is_small, key_list
-from duebook.sources.scratch import checkpoint
+from duebook.operators.skew import Keys, key_list, split_hot
+from duebook.sources.scratch import checkpoint, materialize
 from duebook.sources.tables import literal_rows
 
 
@@ -49,26 +49,19 @@ def running_totals(
     *,
     size: str | None = None,
     census: DataFrame | None = None,
+    via: DataFrame | None = None,
 ) -> DataFrame:
     """Add, within each key, the sum of each `running` value up to and including the row.
 
     Summing the constant 1 numbers the rows. `size` names a column for the row count of the key.
-    A plain window does the work if the input is small, or if `census`, a cheap table with the same
-    keys, shows that none is hot.
+    Ordinary keys take a plain window, and hot ones are summed in ranges; `census` and `via` are
+    those of `hot_keys`.
     """
     keys = key_list(keys)
     running = {name: or_zero(value) for name, value in running.items()}
-    if is_small(rows) or (census is not None and not hot_keys(census, keys)):
-        return _windowed(rows, keys, order, running, size)
-
-    ranged = checkpoint(_ranges(rows, [*keys, *order]))
-    carried = _carried_in(ranged, keys, running)
-    local = _windowed(ranged, ["_range", *keys], order, running, size).withColumn("_key", F.struct(*keys))
-    shifted = {name: F.col(name) + or_zero(f"_before_{name}") for name in running}
-    if size:
-        shifted[size] = F.coalesce("_key_rows", size)
-    joined = local.join(F.broadcast(carried), ["_range", "_key"], "left")
-    return joined.withColumns(shifted).select(*rows.columns, *shifted)
+    ordinary, hot = split_hot(rows, keys, census, via)
+    totals = _windowed(ordinary, keys, order, running, size)
+    return totals if hot is None else totals.unionByName(_summed_in_ranges(hot, keys, order, running, size))
 
 
 def _ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -88,17 +81,29 @@ def _windowed(
     return rows.withColumns(added)
 
 
-def _carried_in(ranged: DataFrame, keys: list[str], running: Mapping[str, Column]) -> DataFrame:
-    """What earlier ranges hold of each key that crosses a range boundary: at most two rows per range."""
-    shares = ranged.groupBy("_range", *keys).agg(
+def _summed_in_ranges(
+    rows: DataFrame, keys: list[str], order: Sequence[str], running: Mapping[str, Column], size: str | None
+) -> DataFrame:
+    # Range bounds come from a sample, so the ranges are stored for both of their uses to see the same ones.
+    ranged = materialize(_ranges(rows, [*keys, *order]), "ranges").withColumn("_key", F.struct(*keys))
+    local = _windowed(ranged, ["_range", *keys], order, running, size=None)
+    shifted = {name: F.col(name) + or_zero(f"_before_{name}") for name in running}
+    if size:
+        shifted[size] = F.col("_key_rows")
+    joined = local.join(F.broadcast(_carried_in(ranged, running)), ["_range", "_key"])
+    return joined.withColumns(shifted).select(*rows.columns, *shifted)
+
+
+def _carried_in(ranged: DataFrame, running: Mapping[str, Column]) -> DataFrame:
+    """What earlier ranges hold of each key. Keys are contiguous, so rows number at most ranges plus hot keys."""
+    shares = ranged.groupBy("_range", "_key").agg(
         F.count("*").alias("_rows"), *(F.sum(value).alias(f"_sum_{name}") for name, value in running.items())
     )
-    whole_key = Window.partitionBy(keys)
+    whole_key = Window.partitionBy("_key")
     earlier = whole_key.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     return shares.select(
         "_range",
-        "_rows",
-        F.struct(*keys).alias("_key"),
+        "_key",
         F.sum("_rows").over(whole_key).alias("_key_rows"),
         *(F.sum(f"_sum_{name}").over(earlier).alias(f"_before_{name}") for name in running),
-    ).where(F.col("_key_rows") > F.col("_rows"))
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.operators.ordering import running_totals
+from duebook.sources.scratch import reusable
 
 
 def stratified_sample(rows: DataFrame, stratum: str, row_id: str, share: Decimal | float, seed: int) -> DataFrame:
@@ -19,8 +20,9 @@ def stratified_sample(rows: DataFrame, stratum: str, row_id: str, share: Decimal
     share = Decimal(str(share))
     if not 0 < share <= 1:
         raise ValueError("the share must be above 0 and at most 1")
-    lots = rows.withColumn("_lot", F.xxhash64(F.lit(seed).cast("long"), row_id))
+    lots = reusable(rows, "population").withColumn("_lot", F.xxhash64(F.lit(seed).cast("long"), row_id))
     ranked = running_totals(lots, stratum, ["_lot", row_id], {"_place": F.lit(1)}, size="population")
     population = F.col("population")
     drawn = F.ceil(population * F.lit(share)).cast("long")
-    return ranked.where(F.col("_place") <= drawn).select(*rows.columns, population, (population / drawn).alias("weight"))
+    weight = (population / drawn).alias("weight")
+    return ranked.where(F.col("_place") <= drawn).select(*rows.columns, population, weight)

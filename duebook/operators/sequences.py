@@ -1,7 +1,7 @@
 """Patterns in the numbered rows of a key, such as the instalments of a loan.
 
-Windows run over blocks of consecutive numbers, so their size is bounded. Only one summary per block
-edge is compared across blocks. Each key must hold a number at most once.
+The work is done in blocks of consecutive numbers, so no window or aggregate holds more than a block.
+Only one summary per block is compared across blocks.
 """
 
 from __future__ import annotations
@@ -11,13 +11,18 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from duebook.functions.money import total
+
 BLOCK_BITS = 16
 
 
 def consecutive_runs(
     rows: DataFrame, key: str, number: str, counts: Mapping[str, Column], block_bits: int = BLOCK_BITS
 ) -> DataFrame:
-    """One row per maximal run of numbers that rise by 1: `first`, `last` and the rows meeting each condition."""
+    """One row per maximal run of numbers that rise by 1: `first`, `last` and the rows meeting each condition.
+
+    Each key must hold a number at most once.
+    """
     position = F.col(number)
     block = F.shiftright(position, block_bits)
     blocked = rows.withColumn("_block", block)
@@ -51,6 +56,7 @@ def count_reversals(
     """One row per key: its `highest` number, the given sums and its `reversals`.
 
     A reversal is a non-null value that does not exceed the non-null value at the next lower number.
+    Each key must hold a number at most once.
     """
 
     def fails_to_rise(current: str, previous: str, window: Window) -> Column:
@@ -79,3 +85,14 @@ def count_reversals(
             *(F.sum(name).alias(name) for name in sums),
         )
     )
+
+
+def count_ids(rows: DataFrame, key: str, number: str) -> DataFrame:
+    """One row per key: its `rows` that have an id, and exactly how many different `ids` they have.
+
+    Each block of 64 consecutive ids is one word with a bit per id. Ids that were issued in order thus
+    cost a fraction of the shuffle that `count_distinct` needs.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col(number).bitwiseAND(63).cast("int"))
+    words = rows.groupBy(key, F.shiftright(number, 6)).agg(F.count(number).alias("rows"), F.bit_or(bit).alias("bits"))
+    return words.groupBy(key).agg(total("rows").alias("rows"), total(F.bit_count("bits")).alias("ids"))

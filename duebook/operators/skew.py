@@ -1,68 +1,96 @@
-"""Joins that stay balanced when one key holds a large share of the rows.
+"""Joins and windows that stay balanced when one key holds a large share of the rows.
 
-Adaptive execution splits a skewed join only when both sides come straight from a shuffle. Most
-lookups here are aggregates, which it leaves alone, so hot keys are found and salted explicitly.
+Adaptive execution splits a skewed join only when both sides come straight from a shuffle, and it never
+splits a window. So hot keys are found in a sample and get a path of their own. The sample only steers
+how rows are spread over tasks; no result depends on it.
+
+Where a function takes a `census`, that table is sampled in place of the rows. Pass the table that the
+key columns come from when the rows themselves are expensive to compute.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from weakref import WeakKeyDictionary
 
-from py4j.java_gateway import JavaObject
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A key is hot from about this many rows on. Only the most frequent ones are salted; any other key
-# holds less than 1 / MAX_HOT_KEYS of the rows and is joined as usual.
+from duebook.sources.sizes import is_small
+
+# A key is hot from about this many rows on, unless the session sets another number.
+HOT_KEY_ROWS_SETTING = "spark.duebook.hotKeyRows"
 HOT_KEY_ROWS = 100_000
-MAX_HOT_KEYS = 256
-SAMPLE_FRACTION = 0.005
+
+# The sample is just large enough to meet a hot key this often.
+SAMPLED_PER_HOT_KEY = 100
+
+# Only the most frequent keys are treated as hot. Any other holds less than 1 / MAX_HOT_KEYS of the rows.
+MAX_HOT_KEYS = 1000
 
 Keys = str | Sequence[str]
 
+_sampled: WeakKeyDictionary[DataFrame, dict[tuple, list[int]]] = WeakKeyDictionary()
+
 
 def key_list(keys: Keys) -> list[str]:
+    """One column name or several, as a list."""
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the rows, or all the files behind them, fit the session's broadcast threshold."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    if _estimated_bytes(plan) <= limit:
-        return True
-    inputs = plan.collectLeaves()
-    return sum(_estimated_bytes(inputs.apply(index)) for index in range(inputs.size())) <= limit
+def hot_keys(census: DataFrame, keys: Keys, via: DataFrame | None = None) -> list[int]:
+    """Hashes of a table's hot keys, null among them if it is hot. A table is sampled once per key.
 
+    If the table lacks the key columns, `via` is the lookup that supplies them. Only the sample is
+    joined to it, on the columns that the two share.
+    """
+    known, question = _sampled.setdefault(census, {}), (*key_list(keys), via)
+    if question not in known:
+        known[question] = _sample_hot_keys(census, key_list(keys), via)
+    return known[question]
 
-def hot_keys(census: DataFrame, keys: Keys) -> list[int]:
-    """Hashes of the hot keys, estimated from a sample of the key columns.
 
-    The answer only steers how rows are spread over tasks; no result depends on it.
-    """
-    census = census.select(key_list(keys))
-    if is_small(census):
-        return []
-    counts = census.sample(SAMPLE_FRACTION, seed=0).groupBy(F.xxhash64(*census.columns).alias("key")).count()
-    hot = counts.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION).orderBy(F.desc("count"), "key")
-    return [row.key for row in hot.limit(MAX_HOT_KEYS).collect()]
+def is_among(rows: DataFrame, keys: Keys, hot: Sequence[int]) -> Column:
+    """Whether a row's key is one of those that `hot_keys` found. Never null."""
+    # Equal numbers of different types hash differently, so the key is read with the types of `rows`.
+    return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in key_list(keys))).isin(list(hot))
 
 
-def split_hot(rows: DataFrame, keys: Keys, census: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
+def split_hot(
+    rows: DataFrame, keys: Keys, census: DataFrame | None = None, via: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, which may be handled one key per task, and those of hot keys, if any."""
-    hot = hot_keys(rows if census is None else census, keys)
+    hot = hot_keys(rows if census is None else census, keys, via)
     if not hot:
         return rows, None
-    is_hot = _key_hash(rows, key_list(keys)).isin(hot)
+    is_hot = is_among(rows, keys, hot)
     return rows.where(~is_hot), rows.where(is_hot)
 
 
-def colocate(rows: DataFrame, keys: Keys) -> DataFrame:
+def colocate(rows: DataFrame, keys: Keys, census: DataFrame | None = None) -> DataFrame:
     """Shuffle rows by a key once, so that later groupings, windows and joins within it need no other shuffle.
 
     If a key is hot, the rows are left alone and each later step pre-aggregates and shuffles for itself.
     """
-    return rows if hot_keys(rows, keys) else rows.repartition(*key_list(keys))
+    return rows if hot_keys(rows if census is None else census, keys) else rows.repartition(*key_list(keys))
+
+
+def with_key_aggregates(
+    rows: DataFrame, keys: Keys, aggregates: Mapping[str, Column], *, census: DataFrame | None = None
+) -> DataFrame:
+    """Add to every row aggregates over all rows of its key, with null equal to null.
+
+    Ordinary keys take one shuffle and a window. The rows of hot keys stay where they are: they are
+    pre-aggregated, and the result, one row for each of at most `MAX_HOT_KEYS` keys, is broadcast to them.
+    """
+    keys = key_list(keys)
+    ordinary, hot = split_hot(rows, keys, census)
+    windowed = ordinary.withColumns({name: value.over(Window.partitionBy(keys)) for name, value in aggregates.items()})
+    if hot is None:
+        return windowed
+    keyed = hot.withColumn("_key", F.struct(*keys))
+    per_key = keyed.groupBy("_key").agg(*(value.alias(name) for name, value in aggregates.items()))
+    return windowed.unionByName(keyed.join(F.broadcast(per_key), "_key").drop("_key"))
 
 
 def lookup_join(
@@ -70,36 +98,40 @@ def lookup_join(
 ) -> DataFrame:
     """Join rows, in which any key may be hot, to a lookup that has one row per key.
 
-    A small lookup is left to Spark, which broadcasts it. Beyond that size the join shuffles, with
-    hot keys salted. `census` stands in for `rows` in the search for hot keys: pass the table that
-    the key columns come from when `rows` is expensive to compute.
+    A lookup that passes the size check is broadcast. Beyond that size the join shuffles, with hot keys salted.
     """
-    hot = [] if is_small(lookup) else hot_keys(rows if census is None else census, on)
-    return salted_join(rows, lookup, on, how, hot)
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join would return unmatched lookup rows")
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), key_list(on), how)
+    return _salted_join(rows, lookup, key_list(on), how, hot_keys(rows if census is None else census, on))
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, on: Keys, how: str, hot: Sequence[int]) -> DataFrame:
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot: Sequence[int]) -> DataFrame:
     """Spread the rows of the `hot` keys over all tasks, and give each task a copy of their lookup rows.
 
     The salt is the number of the partition that a row comes from. Unlike a hash of the row, it also
     separates identical copies, and unlike a random number it is the same when a task is retried.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would return the copies of unmatched lookup rows")
-    keys = key_list(on)
     if not hot:
         return rows.join(lookup, keys, how)
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = _key_hash(rows, keys).isin(list(hot))
+    is_hot = is_among(rows, keys, hot)
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _estimated_bytes(plan: JavaObject) -> int:
-    return int(str(plan.stats().sizeInBytes()))
-
-
-def _key_hash(rows: DataFrame, keys: list[str]) -> Column:
-    # Equal numbers of different types hash differently, so both sides use the types of `rows`.
-    return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+def _sample_hot_keys(census: DataFrame, keys: list[str], via: DataFrame | None) -> list[int]:
+    columns = keys if via is None else [name for name in via.columns if name in census.columns]
+    census = census.select(columns)
+    if is_small(census):
+        return []
+    threshold = int(census.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+    fraction = min(SAMPLED_PER_HOT_KEY / threshold, 1.0)
+    sample = census.sample(fraction, seed=0)
+    if via is not None:
+        sample = sample.join(via, columns)
+    counts = sample.groupBy(F.xxhash64(*keys).alias("key")).count()
+    frequent = counts.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"), "key")
+    return [row.key for row in frequent.limit(MAX_HOT_KEYS).collect()]

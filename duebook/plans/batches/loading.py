@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.money import total
 from duebook.operators.mutations import stack
-from duebook.operators.skew import lookup_join
+from duebook.operators.skew import lookup_join, with_key_aggregates
 from duebook.session import side_by_side
 from duebook.sources.delimited import RAW_TEXT, read_delimited
 from duebook.sources.schemas import PATIENTS, SOURCE_TABLES, TEXT, Table
@@ -58,9 +59,9 @@ def source_tables_load(spark: SparkSession, source: Source, output: str | None =
     together, or not at all.
     """
     sources = Sources.of(spark, source, verify=True)
-    extracts = side_by_side(spark, sources.raw, SOURCE_TABLES)
+    extracts = side_by_side(spark, *(partial(sources.raw, table) for table in SOURCE_TABLES))
     with scratch_scope(spark), Warehouse(spark, output).release() as release:
-        loads = side_by_side(spark, lambda pair: _load(release, *pair), zip(SOURCE_TABLES, extracts))
+        loads = side_by_side(spark, *(partial(_load, release, *pair) for pair in zip(SOURCE_TABLES, extracts)))
         conflicts = [rows for _, rows in loads if rows is not None] or [literal_rows(spark, [], QUARANTINE.schema)]
         per_table = {table.name: F.count_if(F.col("table_name") == table.name) for table in SOURCE_TABLES}
         quarantined = release.replace(QUARANTINE, stack(conflicts), per_table)
@@ -86,13 +87,13 @@ def _load(release: Release, table: Table, raw: DataFrame) -> tuple[Figures, Data
 
     rows, quarantined = blank_to_null(raw, table), None
     if found["keys"]:
-        versions = materialize(lookup_join(rows, repeated, table.key, "left_semi").distinct(), "versions")
-        conflicts = versions.groupBy(*table.key).count().where(F.col("count") > 1)
+        versions = lookup_join(rows, repeated, table.key, "left_semi").distinct()
+        versions = with_key_aggregates(versions, table.key, {"_versions": F.count("*")}, census=rows)
+        versions, conflicting = materialize(versions, "versions"), F.col("_versions") > 1
         record = F.to_json(F.struct(*table.columns), RECORD_FORMAT)
-        quarantined = lookup_join(versions, conflicts, table.key, "left_semi")
-        quarantined = quarantined.select(F.lit(table.name), F.lit("conflicting_key"), record).toDF(*QUARANTINE.columns)
-        unrepeated = lookup_join(rows, repeated, table.key, "left_anti")
-        rows = unrepeated.unionByName(lookup_join(versions, conflicts, table.key, "left_anti"))
+        quarantined = _for_quarantine(versions.where(conflicting), table, "conflicting_key", record)
+        copied = versions.where(~conflicting).drop("_versions")
+        rows = lookup_join(rows, repeated, table.key, "left_anti").unionByName(copied)
     return {**totals.get, "rows_loaded": release.replace(loaded(table), rows)["rows"]}, quarantined
 
 
@@ -105,8 +106,15 @@ def load_delimited_extract(
     """
     with scratch_scope(spark), Warehouse(spark, output).release() as release:
         records = materialize(read_delimited(spark, source, table), "records")
-        good = release.replace(loaded(table), records.where(F.isnull(RAW_TEXT)))
-        refused = records.where(F.isnotnull(RAW_TEXT)).select(F.lit(table.name), F.lit("malformed"), RAW_TEXT)
-        bad = release.replace(malformed(table), refused.toDF(*QUARANTINE.columns))
+        refused = _for_quarantine(records.where(F.isnotnull(RAW_TEXT)), table, "malformed", F.col(RAW_TEXT))
+        good, bad = side_by_side(
+            spark,
+            partial(release.replace, loaded(table), records.where(F.isnull(RAW_TEXT))),
+            partial(release.replace, malformed(table), refused),
+        )
     log.info("%s: %d records loaded, %d quarantined", table.name, good["rows"], bad["rows"])
     return release.read(loaded(table))
+
+
+def _for_quarantine(rows: DataFrame, table: Table, reason: str, record: Column) -> DataFrame:
+    return rows.select(F.lit(table.name), F.lit(reason), record).toDF(*QUARANTINE.columns)

@@ -39,6 +39,9 @@ def bank_batch_run(
 ) -> DataFrame:
     """Serve the points requests, then apply the deferrals, and summarise the published tables."""
     sources, warehouse = Sources.of(spark, source), Warehouse(spark, output)
+    loyalty_run, deferral_run = f"bank/{as_of}/loyalty", f"bank/{as_of}/deferral"
+    loyalty = warehouse.journal.get(loyalty_run) or serve_requests(sources, warehouse, rule, loyalty_run)
+    deferral = warehouse.journal.get(deferral_run) or defer_batch(sources, warehouse, as_of, rates, deferral_run)
 
     def summary(job: str, figures: Figures, table: Table, amount: str) -> DataFrame:
         counts = {"requests": figures["accepted"] + figures["rejected"], **figures}
@@ -49,9 +52,9 @@ def bank_batch_run(
             total(amount).alias("total_amount"),
         )
 
-    loyalty = summary("loyalty", serve_requests(sources, warehouse, as_of, rule), POINTS, "monto_pesos_todosuma")
-    deferral = summary("deferral", defer_batch(sources, warehouse, as_of, rates), INSTALMENTS, "valor_cuota")
-    return loyalty.unionByName(deferral)
+    return summary("loyalty", loyalty, POINTS, "monto_pesos_todosuma").unionByName(
+        summary("deferral", deferral, INSTALMENTS, "valor_cuota")
+    )
 
 
 def clinic_batch_run(

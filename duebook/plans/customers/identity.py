@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from duebook.functions.text import plain_spelling
 from duebook.operators.components import connected_components
-from duebook.operators.skew import lookup_join
-from duebook.sources.scratch import materialize
+from duebook.operators.skew import lookup_join, with_key_aggregates
+from duebook.sources.scratch import reusable
 from duebook.sources.tables import Source, Sources
 
 NAME_PARTS = ("pnombre", "snombre", "appaterno", "apmaterno")
@@ -38,10 +38,8 @@ def customer_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     customers = Sources.of(spark, source).customers
     components = connected_components(mistyped_ids(customers), "numrun", "other").withColumnRenamed("node", "numrun")
     linked = lookup_join(customers.select("nro_cliente", "numrun"), components, "numrun", "left")
-    people = materialize(linked.select("nro_cliente", F.coalesce("component", "numrun").alias("person")), "people")
-    groups = people.groupBy("person").agg(F.min("nro_cliente").alias("lowest"), F.count("*").alias("records"))
-    return lookup_join(people, groups.where(F.col("records") > 1), "person", "left").select(
-        "nro_cliente",
-        F.coalesce("lowest", "nro_cliente").alias("group_id"),
-        F.coalesce("records", F.lit(1)).alias("group_size"),
-    )
+    # A customer without a national id is a person of their own.
+    person = {"numrun": F.coalesce("component", "numrun"), "loner": F.when(F.isnull("numrun"), F.col("nro_cliente"))}
+    people = reusable(linked.withColumns(person).drop("component"), "people")
+    groups = {"group_id": F.min("nro_cliente"), "group_size": F.count("*")}
+    return with_key_aggregates(people, list(person), groups).select("nro_cliente", *groups)

@@ -131,6 +131,5 @@ def last_instalment_per_loan(spark: SparkSession, source: Source) -> DataFrame:
 
     `latest_due` shows where an earlier instalment falls due after the closing one.
     """
-    instalments = Sources.of(spark, source).instalments
-    latest = instalments.groupBy(LOAN).agg(F.max("fecha_venc_cuota").alias("latest_due"))
-    return last_row_per_key(instalments, LOAN, "nro_cuota", ["fecha_venc_cuota", "valor_cuota"]).join(latest, LOAN)
+    instalments, due = Sources.of(spark, source).instalments, "fecha_venc_cuota"
+    return last_row_per_key(instalments, LOAN, "nro_cuota", [due, "valor_cuota"], maxima={"latest_due": due})

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +14,13 @@ from duebook.defaults import PROCESS_DATE
 from duebook.functions.dates import add_months
 from duebook.functions.money import with_interest
 from duebook.operators.mutations import insert_by_name, update_by_key
-from duebook.plans.deferral.assessment import DEFERRAL_RATES, ProductRate, assess_requests
-from duebook.plans.requests import accepted, outcome_counts, rejected, rejects_table, undecided
+from duebook.plans.deferral.assessment import DEFERRAL_RATES, LAST_INSTALMENT, ProductRate, assess_requests
+from duebook.plans.requests import accepted, outcome_counts, record_decisions, rejects_table, undecided
+from duebook.session import side_by_side
 from duebook.sources.schemas import DEFERRAL_REQUESTS, INSTALMENTS, LOAN, Table
 from duebook.sources.scratch import materialize_and_measure, scratch_scope
 from duebook.sources.tables import Source, Sources
-from duebook.sources.warehouse import Figures, Snapshot, Warehouse
+from duebook.sources.warehouse import Figures, Release, Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -50,6 +52,12 @@ def new_instalments(deferrals: DataFrame) -> DataFrame:
     )
 
 
+def waived_instalments(deferrals: DataFrame) -> DataFrame:
+    """The last instalments that accepted requests waive, as they stand afterwards."""
+    originals = deferrals.where("waived").select(LOAN, *LAST_INSTALMENT.values()).toDF(LOAN, *LAST_INSTALMENT)
+    return originals.withColumns(waiver())
+
+
 def waive_last_instalments(instalments: DataFrame, deferrals: DataFrame) -> DataFrame:
     """The instalments with the waivers of the accepted requests applied."""
     waived = deferrals.where("waived").select(LOAN, F.col("last_nro_cuota").alias("nro_cuota"))
@@ -75,31 +83,42 @@ def instalment_deferral(
     as_of: date = PROCESS_DATE,
     rates: Sequence[ProductRate] = DEFERRAL_RATES,
 ) -> DataFrame:
-    """Extend the requested loans, waive repeat borrowers' last instalments and publish the new table."""
+    """Extend the requested loans, waive repeat borrowers' last instalments and publish the new table.
+
+    Rejected requests are stored with their reason. A rerun applies only requests that are new.
+    """
     warehouse = Warehouse(spark, output)
-    defer_batch(Sources.of(spark, source), warehouse, as_of, rates)
+    defer_batch(Sources.of(spark, source), warehouse, as_of, rates, run=f"deferral/{as_of}")
     return warehouse.read(INSTALMENTS)
 
 
-def defer_batch(sources: Sources, warehouse: Warehouse, as_of: date, rates: Sequence[ProductRate]) -> Figures:
-    """Apply the batch of one process date, once, and count its accepted and rejected requests.
+def defer_batch(sources: Sources, warehouse: Warehouse, as_of: date, rates: Sequence[ProductRate], run: str) -> Figures:
+    """Apply the requests that no earlier batch has decided, and note how many passed under `run`.
 
-    A second application would add instalments and interest again. So the table, the rejects and the
-    journal entry are published together, and a later batch leaves out requests already decided.
+    A second application would add instalments and interest again. So the table and the record of the
+    decisions are one release: a request is on record if, and only if, it has taken effect.
     """
-    run = f"deferral/{as_of}"
     with scratch_scope(warehouse.spark), warehouse.release() as release:
-        if run in release.journal:
+        requests = undecided(sources.deferral_requests, release, APPLIED_DEFERRALS, DEFERRAL_REJECTS)
+        if run in release.journal and requests.isEmpty():
             release.abandon()
             return release.journal[run]
-        requests = undecided(sources.deferral_requests, release, APPLIED_DEFERRALS, DEFERRAL_REJECTS)
-        instalments = live_instalments(release, sources)
-        assessed = assess_requests(requests, sources.replacing(INSTALMENTS, instalments), as_of, rates)
+        sources = sources.replacing(INSTALMENTS, live_instalments(release, sources))
+        assessed = assess_requests(requests, sources, as_of, rates)
         outcomes, figures = materialize_and_measure(assessed, "outcomes", outcome_counts())
-
-        release.replace(INSTALMENTS, apply_deferrals(instalments, accepted(outcomes)))
-        release.append(APPLIED_DEFERRALS, accepted(outcomes))
-        release.append(DEFERRAL_REJECTS, rejected(outcomes))
+        side_by_side(
+            warehouse.spark,
+            partial(_store_deferrals, release, sources.instalments, accepted(outcomes)),
+            partial(record_decisions, release, outcomes, APPLIED_DEFERRALS, DEFERRAL_REJECTS),
+        )
         release.record(run, figures)
     log.info("deferral requests: %(accepted)d accepted, %(rejected)d rejected", figures)
     return figures
+
+
+def _store_deferrals(release: Release, instalments: DataFrame, deferrals: DataFrame) -> None:
+    """The first batch writes the whole table; later ones write only the rows that they change or add."""
+    if release.has(INSTALMENTS):
+        release.merge(INSTALMENTS, insert_by_name(waived_instalments(deferrals), new_instalments(deferrals)))
+    else:
+        release.replace(INSTALMENTS, apply_deferrals(instalments, deferrals))

@@ -59,13 +59,13 @@ def with_age_discount(people: DataFrame, age_bands: DataFrame) -> DataFrame:
 
 
 def price_delays(
-    late: DataFrame, sources: Sources, daily_rates: Mapping[str, int] = DAILY_RATES, *, one_per_visit: bool = False
+    late: DataFrame, sources: Sources, daily_rates: Mapping[str, int] = DAILY_RATES, *, census: DataFrame | None = None
 ) -> DataFrame:
     """Fine each late payment whose visit, patient and specialty exist.
 
     The discount goes by the patient's age on the day of payment. If such an age lies in two bands,
-    there is no right fine, and reading the result fails. `one_per_visit` says that no visit is
-    repeated in `late`, which spares the search for hot ones.
+    there is no right fine, and reading the result fails. `census` stands in for `late` in the search
+    for hot visits.
     """
     tariff = specialty_rates(sources, daily_rates)
     visits = sources.visits.select("ate_id", "pac_run", "esp_id")
@@ -75,8 +75,8 @@ def price_delays(
         full_name("pnombre", "snombre", "apaterno", "amaterno").alias("pac_nombre"),
         "fecha_nacimiento",
     )
-    rows = late.join(visits, "ate_id") if one_per_visit else lookup_join(late, visits, "ate_id")
-    rows = lookup_join(rows.join(tariff, "esp_id"), patients, "pac_run", census=visits)
+    rows = lookup_join(late, visits, "ate_id", census=census)
+    rows = lookup_join(rows.join(tariff, "esp_id"), patients, "pac_run", census=sources.visits)
 
     paid = F.col("fecha_pago")
     days_late = whole_days(F.col("fecha_venc_pago"), paid)

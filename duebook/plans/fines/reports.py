@@ -15,6 +15,7 @@ from duebook.functions.money import total
 from duebook.functions.rules import first_match, pick
 from duebook.operators.mutations import stack
 from duebook.operators.sampling import stratified_sample
+from duebook.operators.sequences import count_ids
 from duebook.operators.skew import lookup_join
 from duebook.plans.fines.pricing import DAILY_RATES, fines_of_year, with_age_discount
 from duebook.sources.tables import Source, Sources, literal_rows
@@ -116,8 +117,8 @@ def fines_row_reconciliation(
 
     dated = sources.payments.select("ate_id", first_match(by_dates).alias("outcome"))
     present = F.lit(True)
-    visits = sources.visits.withColumn("has_visit", present)
-    patients = sources.patients.withColumn("has_patient", present)
+    visits = sources.visits.select("ate_id", "pac_run", "esp_id", present.alias("has_visit"))
+    patients = sources.patients.select("pac_run", present.alias("has_patient"))
     linked = lookup_join(dated.where(F.isnull("outcome")), visits, "ate_id", "left")
     linked = lookup_join(linked, patients, "pac_run", "left", census=visits)
     linked = linked.join(sources.specialties.withColumn("has_specialty", present), "esp_id", "left")
@@ -130,6 +131,4 @@ def fines_row_reconciliation(
             literal_rows(spark, [(None, outcome) for outcome in outcomes], "ate_id long, outcome string"),
         ]
     )
-    return rows.groupBy("outcome").agg(
-        F.count("ate_id").alias("payment_rows"), F.count_distinct("ate_id").alias("visits")
-    )
+    return count_ids(rows, "outcome", "ate_id").toDF("outcome", "payment_rows", "visits")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,9 @@ from duebook.functions.dates import midnight
 from duebook.operators.mutations import align_by_name, delete_by_key
 from duebook.operators.skew import lookup_join
 from duebook.plans.deferral.schedule import live_instalments
+from duebook.session import side_by_side
 from duebook.sources.schemas import INSTALMENTS, LOAN, Table
-from duebook.sources.scratch import materialize, scratch_scope
+from duebook.sources.scratch import materialize_and_measure, scratch_scope
 from duebook.sources.tables import Source, Sources
 from duebook.sources.warehouse import Warehouse
 
@@ -36,8 +38,14 @@ def settled_loan_archive(
     """
     with scratch_scope(spark), Warehouse(spark, output).release() as release:
         live = live_instalments(release, Sources.of(spark, source))
-        settled = materialize(settled_loans(live, date(as_of.year - 1, 1, 1)), "settled")
-        release.append(ARCHIVE, align_by_name(lookup_join(live, settled, LOAN, "left_semi"), ARCHIVE))
-        release.replace(INSTALMENTS, delete_by_key(live, settled, LOAN))
+        settled = settled_loans(live, date(as_of.year - 1, 1, 1))
+        settled, found = materialize_and_measure(settled, "settled", {"loans": F.count("*")})
+        if found["loans"] or not release.has(ARCHIVE):
+            moved = align_by_name(lookup_join(live, settled, LOAN, "left_semi"), ARCHIVE)
+            kept = delete_by_key(live, settled, LOAN)
+            side_by_side(spark, partial(release.append, ARCHIVE, moved), partial(release.replace, INSTALMENTS, kept))
+            release.record(f"archive/{as_of}", found)
+        else:
+            release.abandon()
     archived = release.read(ARCHIVE).withColumn("stored_in", F.lit("archive"))
     return archived.unionByName(release.read(INSTALMENTS).withColumn("stored_in", F.lit("live")))

@@ -3,13 +3,17 @@
 With x = ln(1 + rate), the logarithm of the discounted instalments is convex and falling in x, so
 Newton's method finds its one root from any start. Terms are discounted relative to the first
 instalment for x >= 0 and to the last for x < 0, which keeps every exponent at or below zero.
+
+A schedule is mostly one run of equal instalments. Each run is discounted as a geometric series, so
+an iteration costs a term or two per loan and not one per instalment.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from duebook.operators.sequences import BLOCK_BITS
 from duebook.operators.skew import lookup_join
 from duebook.plans.loans.instalments import merge_versions
 from duebook.sources.schemas import LOAN
@@ -19,6 +23,9 @@ from duebook.sources.tables import Source, Sources
 TOLERANCE = 1e-12
 MAX_STEPS = 100
 
+# Below this discount over a whole run, its mean position is taken from a series instead of a difference.
+NEARLY_FLAT = 1e-4
+
 
 def loan_implied_rate(spark: SparkSession, source: Source, *, longest_in_row: int = 1200) -> DataFrame:
     """Recover each loan's monthly interest rate from its amount and schedule; no table stores it.
@@ -27,30 +34,59 @@ def loan_implied_rate(spark: SparkSession, source: Source, *, longest_in_row: in
     gathered: they are solved by repeated distributed sums.
     """
     sources = Sources.of(spark, source)
-    number = F.col("nro_cuota")
     usable = sources.instalments.select(LOAN, "nro_cuota", "valor_cuota").where("nro_cuota >= 1 AND valor_cuota > 0")
-    dues = merge_versions(usable)
-    term = F.struct(number.cast("double").alias("number"), F.col("valor_cuota").cast("double").alias("value"))
-    schedules = dues.groupBy(LOAN).agg(
-        F.count("*").alias("instalments"),
-        F.sum("valor_cuota").alias("total_due"),
-        F.min(number).alias("first"),
-        F.max(number).alias("last"),
-        F.sort_array(F.collect_list(F.when(number <= longest_in_row, term))).alias("terms"),
+    runs = _level_runs(merge_versions(usable))
+    run = F.col("run")
+    schedules = runs.groupBy(LOAN).agg(
+        F.sum(run["length"]).alias("instalments"),
+        F.sum(run["length"] * run["value"]).alias("total_due"),
+        F.min(run["low"]).alias("first"),
+        F.max(run["high"]).alias("last"),
+        F.sort_array(F.collect_list(F.when(run["high"] <= longest_in_row, run))).alias("runs"),
     )
     loans = schedules.join(sources.loans.select(LOAN, "monto_solicitado").where("monto_solicitado > 0"), LOAN)
 
     is_long = F.col("last") > longest_in_row
     rates = _as_rates(_solve_in_row(loans.where(~is_long)))
-    if usable.where(number > longest_in_row).isEmpty():
+    if not usable.where(F.col("nro_cuota") > longest_in_row).count():
         return rates
-    return rates.unionByName(_as_rates(_solve_by_sums(loans.where(is_long).drop("terms"), dues, usable)))
+    return rates.unionByName(_as_rates(_solve_by_sums(loans.where(is_long).drop("runs"), runs, usable)))
+
+
+def _level_runs(dues: DataFrame) -> DataFrame:
+    """One `run` per stretch of consecutive numbers with one value. Runs end with a block, which bounds the window."""
+    number = F.col("nro_cuota")
+    blocked = dues.withColumn("block", F.shiftright(number, BLOCK_BITS))
+    stretch = number - F.row_number().over(Window.partitionBy(LOAN, "block", "valor_cuota").orderBy(number))
+    run = F.struct(
+        F.min(number).alias("low"),
+        F.max(number).alias("high"),
+        F.count("*").alias("length"),
+        F.col("valor_cuota").alias("value"),
+    )
+    stretches = blocked.withColumn("stretch", stretch).groupBy(LOAN, "block", "valor_cuota", "stretch")
+    return stretches.agg(run.alias("run")).select(LOAN, "run")
 
 
 def _anchor(x: Column) -> Column:
     return F.when(x >= 0, F.col("first")).otherwise(F.col("last"))
 
 
+def _discounted(run: Column, x: Column) -> Column:
+    """The value of a run's instalments at the anchor."""
+    nearest, decay, length = F.when(x >= 0, run["low"]).otherwise(run["high"]), F.abs(x), run["length"]
+    series = F.when(x == 0, length).otherwise(F.expm1(-decay * length) / F.expm1(-decay))
+    return run["value"] * F.exp((_anchor(x) - nearest) * x) * series
+
+
+def _mean_number(run: Column, x: Column) -> Column:
+    """The mean of a run's instalment numbers, weighted by their discounted values."""
+    length = run["length"].cast("double")
+    flat = (length - 1) / 2 - x * (length * length - 1) / 12
+    steep = 1 / F.expm1(x) - length / F.expm1(x * length)
+    return run["low"] + F.when(F.abs(x * length) < NEARLY_FLAT, flat).otherwise(steep)
+
+
 def _newton_step(x: Column, present: Column, weighted: Column) -> Column:
     """The next `x`, and whether the last one was `solved`, from the discounted sum and its first moment."""
     gap = F.log(present / F.col("monto_solicitado")) - _anchor(x) * x
@@ -61,11 +97,11 @@ def _solve_in_row(loans: DataFrame) -> DataFrame:
     def iterate(state: Column, _: Column) -> Column:
         x = state["x"]
 
-        def add_term(sums: Column, term: Column) -> Column:
-            discounted = term["value"] * F.exp((_anchor(x) - term["number"]) * x)
-            return F.array(sums[0] + discounted, sums[1] + discounted * term["number"])
+        def add_run(sums: Column, run: Column) -> Column:
+            discounted = _discounted(run, x)
+            return F.array(sums[0] + discounted, sums[1] + discounted * _mean_number(run, x))
 
-        stepped = F.aggregate("terms", F.lit([0.0, 0.0]), add_term, lambda sums: _newton_step(x, sums[0], sums[1]))
+        stepped = F.aggregate("runs", F.lit([0.0, 0.0]), add_run, lambda sums: _newton_step(x, sums[0], sums[1]))
         return F.when(state["solved"], state).otherwise(stepped)
 
     def finish(state: Column) -> Column:
@@ -75,14 +111,14 @@ def _solve_in_row(loans: DataFrame) -> DataFrame:
     return loans.withColumn("x", F.aggregate(F.sequence(F.lit(1), F.lit(MAX_STEPS)), start, iterate, finish))
 
 
-def _solve_by_sums(loans: DataFrame, dues: DataFrame, census: DataFrame) -> DataFrame:
+def _solve_by_sums(loans: DataFrame, runs: DataFrame, census: DataFrame) -> DataFrame:
     state = materialize(loans.withColumn("x", F.lit(0.0)), "rates")
-    terms = materialize(lookup_join(dues, state, LOAN, "left_semi", census=census), "terms")
-    x, number = F.col("x"), F.col("nro_cuota")
-    discounted = F.col("valor_cuota") * F.exp((_anchor(x) - number) * x)
-    step = _newton_step(x, F.sum(discounted), F.sum(discounted * number))
+    runs = materialize(lookup_join(runs, state, LOAN, "left_semi", census=census), "runs")
+    x, run = F.col("x"), F.col("run")
+    discounted = _discounted(run, x)
+    step = _newton_step(x, F.sum(discounted), F.sum(discounted * _mean_number(run, x)))
     for _ in range(MAX_STEPS):
-        stepped = lookup_join(terms, state, LOAN).groupBy(*loans.columns, "x").agg(step.alias("step"))
+        stepped = lookup_join(runs, state, LOAN).groupBy(*loans.columns, "x").agg(step.alias("step"))
         open_loans = {"open": F.count_if(~F.col("solved"))}
         state, figures = materialize_and_measure(stepped.select(*loans.columns, "step.*"), "rates", open_loans)
         if not figures["open"]:

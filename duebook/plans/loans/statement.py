@@ -11,7 +11,6 @@ from duebook.defaults import PROCESS_DATE
 from duebook.functions.dates import midnight
 from duebook.functions.money import or_zero
 from duebook.operators.ordering import running_totals
-from duebook.operators.skew import lookup_join
 from duebook.plans.loans.instalments import merge_versions
 from duebook.sources.schemas import LOAN
 from duebook.sources.tables import Source, Sources
@@ -27,7 +26,7 @@ def customer_statement(spark: SparkSession, source: Source, *, as_of: date = PRO
     """
     sources = Sources.of(spark, source)
     owners = sources.loans.select(LOAN, "nro_cliente").dropna()
-    instalments = lookup_join(merge_versions(sources.instalments), owners, LOAN, census=sources.instalments)
+    instalments = merge_versions(sources.instalments, owners)
 
     def entry(kind: str, time: str, amount: Column) -> Column:
         return F.struct(F.col(time).alias("entry_at"), F.lit(kind).alias("kind"), amount.alias("amount"))
@@ -36,5 +35,6 @@ def customer_statement(spark: SparkSession, source: Source, *, as_of: date = PRO
     payment = entry("payment", "fecha_pago_cuota", -or_zero("monto_pagado"))
     entries = instalments.select("nro_cliente", LOAN, "nro_cuota", F.inline(F.array(charge, payment)))
     past = entries.where(F.col("entry_at") < midnight(as_of))
-    lines = running_totals(past, "nro_cliente", LINE_ORDER, {"line_no": F.lit(1), "balance": F.col("amount")})
+    running = {"line_no": F.lit(1), "balance": F.col("amount")}
+    lines = running_totals(past, "nro_cliente", LINE_ORDER, running, census=sources.instalments, via=owners)
     return lines.select("nro_cliente", "line_no", *LINE_ORDER, "amount", "balance")

@@ -70,39 +70,39 @@ def loyalty_points_upsert(
     as_of: date = PROCESS_DATE,
     rule: PointsRule = CURRENT_RULE,
 ) -> DataFrame:
-    """Score the customers who asked for it, merge them into the points table and return that table."""
+    """Score the customers who asked for it, merge them into the points table and return that table.
+
+    Requests that name no customer, or several, are stored with their reason and change nothing.
+    """
     warehouse = Warehouse(spark, output)
-    serve_requests(Sources.of(spark, source), warehouse, as_of, rule)
+    serve_requests(Sources.of(spark, source), warehouse, rule, run=f"loyalty/{as_of}")
     return warehouse.read(POINTS)
 
 
-def serve_requests(sources: Sources, warehouse: Warehouse, as_of: date, rule: PointsRule) -> Figures:
-    """Apply the requests in one batch per year, oldest first, and count the accepted and rejected ones.
+def serve_requests(sources: Sources, warehouse: Warehouse, rule: PointsRule, run: str) -> Figures:
+    """Apply the requests in one batch per year, oldest first, and note how many passed under `run`.
 
-    A request is scored on the year before it was made. Each batch is published with its journal
-    entry, so another start with the same `as_of` continues after the last finished one.
+    A request is scored on the year before it was made. Each batch is published with a note of the
+    run's progress, so a run that was stopped continues after its last finished batch.
     """
-    run = f"loyalty/{as_of}"
-    finished = warehouse.journal
-    if run in finished:
-        return finished[run]
-
+    progress, request_year = f"{run}/progress", year_of("requested_at")
     with scratch_scope(warehouse.spark):
-        request_year = year_of("requested_at")
-        measures = {**outcome_counts(), "years": F.collect_set(request_year)}
         resolved = resolve_requests(sources.loyalty_requests, sources)
+        measures = {**outcome_counts(), "years": F.collect_set(request_year)}
         outcomes, figures = materialize_and_measure(resolved, "outcomes", measures)
         wanted = accepted(outcomes).select("nro_cliente", (request_year - 1).alias("loan_year")).distinct()
         scores = materialize(score_wanted(wanted, sources, rule), "scores")
 
-        for year in sorted(figures.pop("years")):
-            if f"{run}/{year}" not in finished:
-                with warehouse.release() as release:
-                    release.merge(POINTS, scores.where(F.col("loan_year") == year - 1))
-                    release.record(f"{run}/{year}", {"loan_year": year - 1})
+        merged = warehouse.journal.get(progress, {}).get("years", [])
+        for year in sorted(set(figures.pop("years")) - set(merged)):
+            merged = [*merged, year]
+            with warehouse.release() as release:
+                release.merge(POINTS, scores.where(F.col("loan_year") == year - 1))
+                release.record(progress, {"years": merged})
         with warehouse.release() as release:
             release.replace(LOYALTY_REJECTS, rejected(outcomes))
             release.record(run, figures)
+            release.forget(progress)
     log.info("points requests: %(accepted)d accepted, %(rejected)d rejected", figures)
     return figures
 

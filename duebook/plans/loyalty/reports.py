@@ -72,7 +72,7 @@ def loyalty_tier_migration(
         return F.when(amount > 0, rule.tier(amount)).otherwise(0).cast("long")
 
     return (
-        with_totals(members(sources), loans, "nro_cliente", amounts)
+        with_totals(members(sources), loans, "nro_cliente", amounts, unique=True)
         .groupBy("cod_tipo_cliente", *(tier(F.col(name)).alias(f"tier_{name}") for name in periods))
         .agg(
             F.count("*").alias("customers"),

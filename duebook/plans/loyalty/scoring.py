@@ -93,7 +93,7 @@ def yearly_borrowing(loans: DataFrame) -> DataFrame:
 def score_everyone(sources: Sources, year: int, rule: PointsRule = CURRENT_RULE) -> DataFrame:
     """The points table for one borrowing year. Customers without loans get a row with 0."""
     amounts = {"amount": F.sum("monto_solicitado")}
-    borrowed = with_totals(members(sources), loans_of_year(sources.loans, year), "nro_cliente", amounts)
+    borrowed = with_totals(members(sources), loans_of_year(sources.loans, year), "nro_cliente", amounts, unique=True)
     return _priced(borrowed, rule).select(*POINTS.columns)
 
 

@@ -10,7 +10,7 @@ from duebook.functions.national_id import check_character
 from duebook.functions.rules import first_match
 from duebook.operators.mutations import stack
 from duebook.operators.sequences import count_reversals
-from duebook.operators.skew import colocate, lookup_join
+from duebook.operators.skew import colocate, lookup_join, with_key_aggregates
 from duebook.sources import schemas
 from duebook.sources.schemas import LOAN
 from duebook.sources.scratch import materialize
@@ -33,7 +33,8 @@ def check_national_ids(spark: SparkSession, source: Source) -> DataFrame:
         for table, *run in NATIONAL_IDS
     )
     given, expected = F.col("dv"), F.col("expected_dv")
-    faults = [(expected.isNull(), "no_number"), (given.isNull(), "no_dv"), (F.upper(F.trim(given)) == expected, "format")]
+    tidied = F.translate(F.trim(given), "k", "K")
+    faults = [(expected.isNull(), "no_number"), (given.isNull(), "no_dv"), (tidied == expected, "format")]
     return (
         people.withColumn("expected_dv", check_character(F.col("number")))
         .where(F.coalesce(given != expected, F.lit(True)))
@@ -77,12 +78,12 @@ def check_repeated_visits(spark: SparkSession, source: Source) -> DataFrame:
     Entries are the same visit if patient, time, doctor and specialty agree. The lowest id is the original.
     """
     sources = Sources.of(spark, source)
-    # Within a struct, a missing doctor or specialty equals another missing one.
-    identity = F.struct("pac_run", "fecha_atencion", "med_run", "esp_id").alias("visit")
-    entries = sources.visits.where("pac_run IS NOT NULL AND fecha_atencion IS NOT NULL").select("ate_id", identity)
-    groups = entries.groupBy("visit").agg(F.min("ate_id").alias("original_ate_id"), F.count("*").alias("entries"))
-    groups = materialize(groups.where(F.col("entries") > 1), "repeated-visits")
-    members = materialize(lookup_join(entries, groups, "visit"), "repeated-entries")
+    entries = with_key_aggregates(
+        sources.visits.where("pac_run IS NOT NULL AND fecha_atencion IS NOT NULL"),
+        ["pac_run", "fecha_atencion", "med_run", "esp_id"],
+        {"original_ate_id": F.min("ate_id"), "entries": F.count("*")},
+    )
+    members = materialize(entries.where(F.col("entries") > 1), "repeated-entries")
 
     bills = lookup_join(sources.payments.select("ate_id"), members.select("ate_id"), "ate_id", "left_semi").distinct()
     billed = bills.withColumn("billed", F.lit(True))
@@ -91,8 +92,8 @@ def check_repeated_visits(spark: SparkSession, source: Source) -> DataFrame:
     return lookup_join(repeats, originals, "original_ate_id", "left", census=members).select(
         "ate_id",
         "original_ate_id",
-        "visit.pac_run",
-        "visit.fecha_atencion",
+        "pac_run",
+        "fecha_atencion",
         "entries",
         (F.isnotnull("billed") & F.isnotnull("original_billed")).alias("billed_twice"),
     )

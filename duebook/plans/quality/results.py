@@ -79,7 +79,8 @@ def check_rule_coverage(
 
         users = sources.raw(table).select(column).toDF("codigo")
         has_rule = known(F.upper)
-        return with_totals(sources.code_list(code_list), users, "codigo", {"rows_using": F.count("*")}).select(
+        used = with_totals(sources.code_list(code_list), users, "codigo", {"rows_using": F.count("*")}, unique=True)
+        return used.select(
             "codigo",
             F.lit(code_list).alias("lista"),
             has_rule.alias("has_rule"),

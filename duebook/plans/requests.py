@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.operators.lookups import ACCEPTED, IdRanges
+from duebook.operators.lookups import ACCEPTED, IdRange
 from duebook.operators.mutations import stack
 from duebook.operators.skew import lookup_join
+from duebook.session import side_by_side
 from duebook.sources.schemas import TEXT, Table
-from duebook.sources.warehouse import Snapshot
+from duebook.sources.warehouse import Release, Snapshot
 
 
 def rejects_table(name: str, requests: Table) -> Table:
@@ -22,14 +25,25 @@ def undecided(requests: DataFrame, stored: Snapshot, *decisions: Table) -> DataF
     decided = [stored.read(table).select("request_id") for table in decisions if stored.has(table)]
     if not decided:
         return requests
-    return lookup_join(requests, IdRanges(requests, "request_id").narrow(stack(decided)), "request_id", "left_anti")
+    return lookup_join(requests, IdRange(requests, "request_id").narrow(stack(decided)), "request_id", "left_anti")
+
+
+def record_decisions(release: Release, outcomes: DataFrame, granted: Table, refused: Table) -> None:
+    """Append the accepted requests to one table, and the rejected ones with their reason to another."""
+    side_by_side(
+        release.spark,
+        partial(release.append, granted, accepted(outcomes)),
+        partial(release.append, refused, rejected(outcomes)),
+    )
 
 
 def accepted(outcomes: DataFrame) -> DataFrame:
+    """The requests that passed."""
     return outcomes.where(F.col("outcome") == ACCEPTED)
 
 
 def rejected(outcomes: DataFrame) -> DataFrame:
+    """The requests that failed, with their outcome as the `reason`."""
     return outcomes.where(F.col("outcome") != ACCEPTED).withColumnRenamed("outcome", "reason")
 
 

@@ -52,7 +52,7 @@ def join_left_aggregate(spark: SparkSession, source: Source, *, as_of: date = PR
     """Give every doctor of a known unit last year's number of visits, 0 if there were none."""
     sources = Sources.of(spark, source)
     doctors, visits = unit_doctors(sources).select("med_run", "unidad"), visits_of_year(sources.visits, as_of.year - 1)
-    return with_totals(doctors, visits, "med_run", {"visits": F.count("*")})
+    return with_totals(doctors, visits, "med_run", {"visits": F.count("*")}, unique=True)
 
 
 JOIN_LEFT_AGGREGATE_SQL = "SELECT med_run, unidad, visits FROM {{doctor_years}} WHERE visit_year = 2023"

@@ -146,7 +146,7 @@ def recreate_table(
     """Recreate the table of last year's visits per doctor under its declared schema, whatever it had before."""
     sources = Sources.of(spark, source)
     visits = visits_of_year(sources.visits, as_of.year - 1)
-    counted = with_totals(sources.doctors, visits, "med_run", {"visits": F.count("*")})
+    counted = with_totals(sources.doctors, visits, "med_run", {"visits": F.count("*")}, unique=True)
     return Warehouse(spark, output).publish(VISITS_PER_DOCTOR, counted)
 
 

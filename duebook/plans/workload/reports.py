@@ -14,7 +14,7 @@ from duebook.functions.rules import first_match
 from duebook.operators.lookups import overall, with_totals
 from duebook.operators.skew import lookup_join
 from duebook.plans.workload.assignment import CURRENT_POLICY, ServicePolicy, unit_doctors, visits_of_year
-from duebook.sources.scratch import materialize, materialize_and_measure
+from duebook.sources.scratch import materialize_and_measure, reusable
 from duebook.sources.tables import Source, Sources
 
 
@@ -64,7 +64,7 @@ def doctor_workload_rank(spark: SparkSession, source: Source, *, as_of: date = P
     counts = {"visits": F.count("*"), "patients": F.count_distinct("pac_run")}
     staff = unit_doctors(sources).select("med_run", "uni_id")
     year = visits_of_year(sources.visits, as_of.year - 1)
-    doctors = materialize(with_totals(staff, year, "med_run", counts), "workloads")
+    doctors = reusable(with_totals(staff, year, "med_run", counts, unique=True), "workloads")
 
     unit = Window.partitionBy("uni_id")
     visits, tied, through, size = F.col("visits"), F.col("count"), F.col("through"), F.col("size")

@@ -16,6 +16,12 @@ class Folder:
         self._location = self._hadoop_path(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def names(self) -> list[str]:
+        """What the folder holds; nothing if it does not exist."""
+        if not self._files.exists(self._location):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+
     def exists(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 

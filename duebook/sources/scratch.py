@@ -13,6 +13,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from duebook.sources.files import OwnFolder
+from duebook.sources.sizes import is_small
 
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
@@ -62,6 +63,11 @@ def materialize_and_measure(
     return stored, observation.get
 
 
+def reusable(rows: DataFrame, label: str) -> DataFrame:
+    """Rows that will be read several times: large ones are materialized, small ones are cheaper to recompute."""
+    return rows if is_small(rows) else materialize(rows, label)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep their partitions and their order, which a written table does not."""
     context = rows.sparkSession.sparkContext

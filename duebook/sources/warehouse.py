@@ -8,6 +8,7 @@ to a new folder, and a numbered release file, added last, says which folders mak
 
 The same file holds the journal of finished work. Rows and the note that they were applied therefore
 become visible in one step, which is what makes restarts safe. A folder takes one writer at a time.
+Published folders are never removed; `Warehouse.superseded` lists those that are no longer needed.
 """
 
 from __future__ import annotations
@@ -29,7 +30,9 @@ from duebook.sources.schemas import Table
 from duebook.sources.scratch import scratch_path
 from duebook.sources.tables import literal_rows
 
+# A table is read from at most about this many folders, however long a stream has been writing to it.
 MAX_PENDING_MERGES = 16
+MAX_APPENDED_PARTS = 32
 
 Figures = dict[str, Any]
 
@@ -66,13 +69,15 @@ class Snapshot:
 
     @property
     def tables(self) -> dict[str, Table]:
+        """The stored tables by name, with the columns they were written with."""
         return {name: Table.of(name, StructType.fromJson(schema)) for name, schema in self._schemas.items()}
 
     def has(self, table: Table) -> bool:
+        """Whether the table has been written, even if without rows."""
         return table.name in self._parts
 
     def locations(self, table: Table) -> list[str]:
-        """The folders that hold a table's files, oldest first."""
+        """The folders that hold a table's files."""
         return [self._location(part) for part in self._parts.get(table.name, [])]
 
     def read(self, table: Table) -> DataFrame:
@@ -116,10 +121,14 @@ class Release(Snapshot):
         return figures
 
     def append(self, table: Table, rows: DataFrame, measures: Mapping[str, Column] | None = None) -> Figures:
-        """Add rows without rewriting the earlier ones."""
+        """Add rows. Earlier ones are rewritten only to gather many small folders into one."""
         earlier = self._extendable(table)
-        if any(part.merge_key for part in earlier):
-            raise ValueError(f"{table.name} is maintained by key; merge into it instead")
+        if any(part.merge_key or part.partition_by for part in earlier):
+            raise ValueError(f"{table.name} is maintained by key or by partition, and cannot be appended to")
+        if len(earlier) >= MAX_APPENDED_PARTS:
+            by_size = sorted(earlier, key=lambda part: part.rows)
+            small, large = by_size[: len(by_size) // 2], by_size[len(by_size) // 2 :]
+            earlier = [*large, self._write(table, self._scan(table, small))[0]]
         part, figures = self._write(table, rows, measures)
         self._set(table, [*earlier, part] if part.rows else earlier)
         return figures
@@ -168,6 +177,10 @@ class Release(Snapshot):
         """Note finished work in the journal."""
         self.journal[entry] = figures
 
+    def forget(self, entry: str) -> None:
+        """Take a note out of the journal, if it is there."""
+        self.journal.pop(entry, None)
+
     def revert(self, table: Table) -> None:
         """Leave one table as it was published, and remove what this release has written for it."""
         self._revert(table.name)
@@ -179,6 +192,7 @@ class Release(Snapshot):
             self._revert(name)
 
     def to_json(self) -> str:
+        """The text of the release file."""
         parts = {name: [asdict(part) for part in parts] for name, parts in self._parts.items()}
         return json.dumps({"journal": self.journal, "parts": parts, "schemas": self._schemas}, indent=1)
 
@@ -244,6 +258,7 @@ class Warehouse:
 
     @property
     def journal(self) -> dict[str, Figures]:
+        """The figures of all finished work, by the name it was noted under."""
         return self.snapshot().journal
 
     def snapshot(self, version: int | None = None) -> Snapshot:
@@ -279,6 +294,20 @@ class Warehouse:
             release.replace(table, rows)
         return release.read(table)
 
+    def superseded(self, keep: int = 1) -> list[str]:
+        """The data folders that none of the latest `keep` releases needs, for the operator to clear away.
+
+        Ask while no job is writing, because the folders of a release in preparation look the same.
+        """
+        if keep < 1:
+            raise ValueError("the latest release is always kept")
+        latest = self.version
+        kept = [self.snapshot(version) for version in range(max(latest - keep, 0) + 1, latest + 1)]
+        needed = {path for stored in kept for table in stored.tables.values() for path in stored.locations(table)}
+        folders = (Folder(self.spark, f"{self.folder}/{name}") for name in self.snapshot(latest).tables)
+        written = (f"{folder.path}/{name}" for folder in folders for name in folder.names() if name.startswith("data-"))
+        return [path for path in written if path not in needed]
+
     def _content(self, version: int) -> dict[str, Any]:
         return json.loads(self._releases.read_text(_release_file(version))) if version else {}
 

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from duebook.defaults import PROCESS_DATE
 from duebook.functions.dates import year_of
-from duebook.operators.lookups import IdRanges
+from duebook.operators.lookups import IdRange
+from duebook.operators.mutations import insert_by_name
 from duebook.operators.skew import lookup_join
 from duebook.plans.deferral.assessment import DEFERRAL_RATES, LAST_INSTALMENT, ProductRate, assess_requests
 from duebook.plans.deferral.replay import replay
-from duebook.plans.deferral.schedule import waiver
+from duebook.plans.deferral.schedule import waived_instalments, waiver
 from duebook.plans.loyalty.scoring import (
     CURRENT_RULE,
     PointsRule,
@@ -23,7 +24,7 @@ from duebook.plans.loyalty.scoring import (
     score_wanted,
     yearly_borrowing,
 )
-from duebook.plans.requests import accepted, rejected, rejects_table, undecided
+from duebook.plans.requests import accepted, record_decisions, rejects_table, undecided
 from duebook.sources import schemas
 from duebook.sources.schemas import BIGINT, BOOLEAN, INSTALMENTS, LOAN, RATE, TIME, Table
 from duebook.sources.scratch import materialize
@@ -100,8 +101,7 @@ def stream_loyalty_requests(
         sources = Sources.of(spark, source)
         fresh = undecided(batch, release, POINTS_SERVED, POINTS_REJECTED)
         outcomes = materialize(resolve_requests(fresh, sources), "outcomes")
-        release.append(POINTS_REJECTED, rejected(outcomes))
-        release.append(POINTS_SERVED, accepted(outcomes))
+        record_decisions(release, outcomes, POINTS_SERVED, POINTS_REJECTED)
 
         new = accepted(outcomes).selectExpr("nro_cliente", "1L AS requests", "requested_at AS last_requested_at")
         earlier = release.read(REQUESTED_POINTS).join(new.select("nro_cliente").distinct(), "nro_cliente", "left_semi")
@@ -134,12 +134,11 @@ def stream_instalment_deferral(
     warehouse = Warehouse(spark, output)
 
     def extend(batch: DataFrame, release: Release) -> None:
-        sources, named = Sources.of(spark, source), IdRanges(batch, LOAN)
+        sources, named = Sources.of(spark, source), IdRange(batch, LOAN)
         sources = sources.replacing(INSTALMENTS, named.narrow(sources.instalments))
         fresh = undecided(batch, release, DEFERRALS_GRANTED, DEFERRALS_REJECTED)
         outcomes = materialize(assess_requests(fresh, sources, as_of, rates, one_per_loan=False), "outcomes")
-        release.append(DEFERRALS_REJECTED, rejected(outcomes))
-        release.append(DEFERRALS_GRANTED, accepted(outcomes))
+        record_decisions(release, outcomes, DEFERRALS_GRANTED, DEFERRALS_REJECTED)
 
         granted = named.narrow(release.read(DEFERRALS_GRANTED))
         chains = lookup_join(granted, accepted(outcomes).select(LOAN).distinct(), LOAN, "left_semi")
@@ -150,10 +149,10 @@ def stream_instalment_deferral(
 
 
 def _changed_instalments(chains: DataFrame, census: DataFrame) -> DataFrame:
-    """The instalments that chains of requests append, and the original last ones that they waive."""
-    originals = chains.where("waived").select(LOAN, *LAST_INSTALMENT.values(), "waived").distinct()
-    rows = originals.toDF(LOAN, *LAST_INSTALMENT, "waived").unionByName(replay(chains, census), allowMissingColumns=True)
-    return rows.withColumns({name: F.when(F.col("waived"), value) for name, value in waiver().items()})
+    """The original last instalments that chains of requests waive, and the instalments that they append."""
+    paid_if_waived = {name: F.when(F.col("waived"), value) for name, value in waiver().items()}
+    appended = replay(chains, census).withColumns(paid_if_waived).drop("request_id", "waived")
+    return insert_by_name(waived_instalments(chains).distinct(), appended)
 
 
 def _loan_endings(stored: Snapshot) -> DataFrame:

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.defaults import PROCESS_DATE
 from duebook.functions.dates import days, midnight, whole_days
-from duebook.operators.lookups import IdRanges
-from duebook.operators.skew import lookup_join
+from duebook.operators.lookups import IdRange
+from duebook.operators.mutations import upsert_by_key
+from duebook.operators.skew import colocate, lookup_join, split_hot
 from duebook.plans.fines.pricing import DAILY_RATES, paid_late, price_delays
 from duebook.plans.workload.reports import yearly_workloads
 from duebook.sources.schemas import BIGINT, PAYMENTS, TIME, VISITS, Table
-from duebook.sources.scratch import materialize_and_measure
+from duebook.sources.scratch import materialize, materialize_and_measure
 from duebook.sources.tables import Sources
 from duebook.sources.warehouse import Release, Warehouse
 from duebook.streaming.feeds import CATCH_UP, Pace, arrivals, follow
@@ -50,10 +51,12 @@ def stream_late_payment_fines(
     warehouse = Warehouse(spark, output)
 
     def fine(late: DataFrame, release: Release) -> None:
-        sources, billed = Sources.of(spark, source), IdRanges(late, "ate_id")
+        sources, billed = Sources.of(spark, source), IdRange(late, "ate_id")
         sources = sources.replacing(VISITS, billed.narrow(sources.visits))
-        unfined = late.distinct().join(billed.narrow(release.read(POSTED_FINES)), list(POSTED_FINES.key), "left_anti")
-        release.append(POSTED_FINES, price_delays(unfined, sources, daily_rates))
+        unfined = colocate(late, "ate_id").distinct()
+        if release.has(POSTED_FINES):
+            unfined = unfined.join(billed.narrow(release.read(POSTED_FINES)), list(POSTED_FINES.key), "left_anti")
+        release.append(POSTED_FINES, price_delays(unfined, sources, daily_rates, census=late))
 
     follow(paid_late(arrivals(spark, source, PAYMENTS, pace)), warehouse, "late_payment_fines", fine, pace)
     return warehouse.read(POSTED_FINES)
@@ -79,6 +82,7 @@ def stream_doctor_workload(
             .agg(F.max("visits").alias("visits"), F.max("last_visit").alias("last_visit"))
         )
         peaks = current.groupBy("visit_year").agg(F.max("visits").alias("peak"))
+        # One row per calendar year, whatever the number of doctors.
         rows = current.join(F.broadcast(peaks), "visit_year").withColumn("behind_peak", F.col("peak") - F.col("visits"))
         release.replace_partitions(WORKLOADS, rows, "visit_year", touched["years"])
 
@@ -97,27 +101,37 @@ def stream_visit_settlement(
 ) -> DataFrame:
     """Match visits with the payments made within their term, and report the visits whose term ran out unpaid.
 
-    Either side may come first. A visit without a match is stored with a null payment until a match
-    replaces it. Such a row has expired once its term ends before `as_of`; until then it is not returned.
+    Either side may come first, so payments are kept and every visit that a batch names is settled anew.
+    A visit without a match is stored with a null payment until a match replaces it. Such a row has
+    expired once its term ends before `as_of`; until then it is not returned.
     """
-    warehouse, term_end = Warehouse(spark, output), F.col("fecha_atencion") + days(term_days)
+    warehouse = Warehouse(spark, output)
     visits = arrivals(spark, source, VISITS, pace).select("ate_id", "fecha_atencion").dropna()
     payments = arrivals(spark, source, PAYMENTS, pace).select(*PAYMENTS_SEEN.columns).dropna()
 
     def settle(batch: DataFrame, release: Release) -> None:
-        touched, ranges = batch.select("ate_id").distinct(), IdRanges(batch, "ate_id")
-        seen = batch.select("ate_id", "fecha_atencion").dropna()
-        if release.has(SETTLEMENTS):
-            stored = lookup_join(ranges.narrow(release.read(SETTLEMENTS)), touched, "ate_id", "left_semi")
-            seen = seen.unionByName(stored.select(seen.columns)).distinct()
+        named = batch.where(F.isnotnull("fecha_atencion")).select("ate_id", "fecha_atencion")
         release.append(PAYMENTS_SEEN, batch.where(F.isnotnull("fecha_pago")))
-
-        visited, paid = F.col("fecha_atencion"), F.col("fecha_pago")
-        paired = lookup_join(ranges.narrow(release.read(PAYMENTS_SEEN)), seen, "ate_id")
-        matches = paired.where(paid.between(visited, term_end)).distinct()
-        unpaid = seen.join(matches.select("ate_id").distinct(), "ate_id", "left_anti")
-        rows = matches.unionByName(unpaid, allowMissingColumns=True)
-        release.merge(SETTLEMENTS, rows.withColumn("days_to_pay", whole_days(visited, paid)), key=["ate_id"])
+        seen = release.read(PAYMENTS_SEEN)
+        if release.has(SETTLEMENTS):
+            ids, touched = IdRange(batch, "ate_id"), batch.select("ate_id").distinct()
+            earlier = lookup_join(ids.narrow(release.read(SETTLEMENTS)), touched, "ate_id", "left_semi")
+            named, seen = named.unionByName(earlier.select(named.columns)).distinct(), ids.narrow(seen)
+        release.merge(SETTLEMENTS, _settlements(named, seen, term_days), key=["ate_id"])
 
     follow(visits.unionByName(payments, allowMissingColumns=True), warehouse, "visit_settlement", settle, pace)
-    return warehouse.read(SETTLEMENTS).where(F.isnotnull("fecha_pago") | (term_end < midnight(as_of)))
+    expired = F.col("fecha_atencion") < midnight(as_of - timedelta(term_days))
+    return warehouse.read(SETTLEMENTS).where(F.isnotnull("fecha_pago") | expired)
+
+
+def _settlements(visits: DataFrame, payments: DataFrame, term_days: int) -> DataFrame:
+    """Each visit with every distinct payment within its term, or once with none."""
+    visited, paid = F.col("fecha_atencion"), F.col("fecha_pago")
+    in_term = (paid >= visited) & (paid - visited <= days(term_days))
+    ordinary, hot = split_hot(payments, "ate_id")
+    offers = ordinary.repartition("ate_id").distinct().withColumnRenamed("ate_id", "paid_for")
+    rows = visits.join(offers, (F.col("ate_id") == F.col("paid_for")) & in_term, "left").drop("paid_for")
+    if hot is not None:
+        matches = lookup_join(hot.distinct(), visits, "ate_id", census=payments).where(in_term)
+        rows = upsert_by_key(rows, materialize(matches, "hot-visits"), "ate_id")
+    return rows.withColumn("days_to_pay", whole_days(visited, paid))

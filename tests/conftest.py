@@ -1,45 +1,28 @@
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import pytest
 from pyspark.sql import SparkSession
 
-from duebook.operators import skew
-from duebook.session import build_session
 from tests.awkward_data import awkward_rows
-from tests.support import write_extracts
+from tests.support import as_if_large, start_session, write_extracts
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false", "spark.driver.memory": "4g"}
-    session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    return start_session()
 
 
-@pytest.fixture
-def setting(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
-    """Change session settings for one test."""
-    before: dict[str, str | None] = {}
-
-    def change(key: str, value: str) -> None:
-        before.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+@pytest.fixture(scope="session")
+def large(spark: SparkSession) -> SparkSession:
+    return as_if_large(spark)
 
 
-@pytest.fixture
-def as_if_large(setting: Callable[[str, str], None], monkeypatch: pytest.MonkeyPatch) -> None:
-    """Make small tables take the paths of large ones: nothing fits a broadcast, and a dozen rows are hot."""
-    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
-    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 12)
+@pytest.fixture(scope="session", params=["spark", "large"])
+def either(request: pytest.FixtureRequest) -> SparkSession:
+    """Run a test twice: on the paths that small tables take, and on those of large ones."""
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture(scope="session")

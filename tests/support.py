@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -12,14 +13,50 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from duebook.catalog import Job
+from duebook.operators.skew import HOT_KEY_ROWS_SETTING
+from duebook.session import build_session
 from duebook.sources.schemas import PERCENT, SOURCE_TABLES, TIME, Table
 
 Rows = Iterable[Sequence[Any]]
 
 
+def start_session() -> SparkSession:
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "6g",
+    }
+    session = build_session("local[*]", settings)
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
+def as_if_large(spark: SparkSession) -> SparkSession:
+    """A session in which small tables take the paths of large ones: nothing fits a broadcast, and 12 rows are hot.
+
+    Its time zone has daylight saving time, which no result may show.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.session.timeZone", "America/Santiago")
+    session.conf.set(HOT_KEY_ROWS_SETTING, "12")
+    return session
+
+
+def run_selected_jobs(request: pytest.FixtureRequest, spark: SparkSession, folder: str) -> Iterator[dict[Job, Future]]:
+    """For a class fixture: start the `job` of each of the class's selected tests, and yield the pending results."""
+    selected = [item.callspec.params["job"] for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {job: pool.submit(lambda job: job(spark, folder).toArrow(), job) for job in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
@@ -72,10 +109,10 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
+def assert_matches_sql(rows: DataFrame | pa.Table, sql: str, folder: str) -> None:
     """Column names, column types and rows, with their repeats, equal those of the statement."""
     connection = connect(folder)
-    connection.register("produced", frame.toArrow())
+    connection.register("produced", rows.toArrow() if isinstance(rows, DataFrame) else rows)
     connection.execute(f"CREATE TEMP TABLE stated AS {sql}")
     produced, stated = connection.table("produced"), connection.table("stated")
     assert list(zip(produced.columns, map(str, produced.types))) == list(zip(stated.columns, map(str, stated.types)))

@@ -1,26 +1,45 @@
-"""Every job that SQL can state returns what its statement returns."""
+"""Every job that SQL can state returns what its statement returns.
+
+On tables this small a job spends its time in planning, on one core, so the jobs of a class run side by side.
+"""
 
 import pytest
 
 from duebook.catalog import jobs, statement
-from tests.support import assert_matches_sql, data_folder
+from tests.support import assert_matches_sql, data_folder, run_selected_jobs
 
 STATED = [job for job in jobs().values() if statement(job)]
 every_stated_job = pytest.mark.parametrize("job", STATED, ids=lambda job: job.__name__)
 
 
-@every_stated_job
-def test_on_the_sample_tables(spark, job):
-    folder = data_folder("sf0.01")
-    assert_matches_sql(job(spark, folder), statement(job), folder)
+class TestOnTheSampleTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark):
+        yield from run_selected_jobs(request, spark, data_folder("sf0.01"))
+
+    @every_stated_job
+    def test_matches(self, results, job):
+        assert_matches_sql(results[job].result(), statement(job), data_folder("sf0.01"))
+
+
+class TestOnAwkwardRowsWithHotKeysInAnotherTimeZone:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, large, awkward):
+        yield from run_selected_jobs(request, large, awkward)
 
+    @every_stated_job
+    def test_matches(self, results, job, awkward):
+        assert_matches_sql(results[job].result(), statement(job), awkward)
 
-@every_stated_job
-def test_on_awkward_rows_with_hot_keys_in_another_time_zone(spark, job, awkward, as_if_large, setting):
-    setting("spark.sql.session.timeZone", "America/Santiago")
-    assert_matches_sql(job(spark, awkward), statement(job), awkward)
 
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, empty):
+        yield from run_selected_jobs(request, spark, empty)
 
-@every_stated_job
-def test_on_empty_tables(spark, job, empty):
-    assert_matches_sql(job(spark, empty), statement(job), empty)
+    @every_stated_job
+    def test_matches(self, results, job, empty):
+        assert_matches_sql(results[job].result(), statement(job), empty)
