@@ -9,18 +9,31 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from duebook.functions.money import whole_units
-from duebook.functions.text import join_text
+from duebook.functions.text import join_text, null_if_empty
 
 BIGINT_DIGITS = 19
 # The check character for each remainder, 0 to 10, of the weighted digit sum.
 CHECK_CHARACTERS = "0K987654321"
 
+# A number, then a dash with or without a check character, or a check character alone.
+TYPED_ID = r"\A0*([0-9]{1,18})(?=.)-?([0-9K]?)\z"
+
 
 def format_national_id(number: Column | str, check: Column | str) -> Column:
     """Print an id as `number-check`, without validating either part."""
     return join_text(number, F.lit("-"), check)
 
 
+def read_national_id(typed: Column | str) -> tuple[Column, Column]:
+    """The number and the check character of an id typed by hand; both null if it is unreadable.
+
+    Dots, spaces, leading zeros, a small k, a long or missing dash and a missing check character are forgiven.
+    """
+    compact = F.translate(typed, "k–— .", "K--")
+    number, check = (null_if_empty(F.regexp_extract(compact, TYPED_ID, group)) for group in (1, 2))
+    return number.cast("long"), check
+
+
 def check_character(number: Column) -> Column:
     """The check character that belongs to a positive number; null for any other.
 

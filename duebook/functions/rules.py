@@ -34,7 +34,8 @@ def first_match(cases: Iterable[tuple[Column, Any]], default: Any = None) -> Col
 
 def pick(values: Sequence[Any], position: Column) -> Column:
     """Look up a constant by its position, counted from 1."""
-    return F.element_at(F.lit(list(values)), position.cast("int"))
+    # Spark takes an element of a constant array to be never null, and would return 0 for a null position.
+    return F.when(position.isNotNull(), F.element_at(F.lit(list(values)), position.cast("int")))
 
 
 def category_value(category: Column | str, values: Mapping[str, Any], default: Any) -> Column:

@@ -8,8 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.errors import SchemaMismatch
 from duebook.operators.skew import Keys, key_list, lookup_join
-from duebook.sources.schemas import SchemaMismatch, Table
+from duebook.sources.schemas import Table
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

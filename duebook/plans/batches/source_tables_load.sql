@@ -35,7 +35,9 @@ WITH records(table_name, row_key, content) AS (
     SELECT 'pago_atencion', concat_ws('/', ate_id),
            [nullif(cell, '') FOR cell IN [UNPACK(COLUMNS(*)::VARCHAR)]] FROM pago_atencion
 ), keys AS (
-    SELECT table_name, count(*) AS holders, count(DISTINCT content) AS versions FROM records GROUP BY table_name, row_key
+    SELECT table_name, count(*) AS holders, count(DISTINCT content) AS versions
+    FROM records
+    GROUP BY table_name, row_key
 ), blanks AS (
     SELECT table_name, sum(empty_rows)::BIGINT AS texts_nulled FROM {{source_cells}} GROUP BY table_name
 )

@@ -1,5 +1,5 @@
 WITH staff AS (
-    SELECT *, CASE WHEN fecha_contrato < TIMESTAMP '2023-06-15' THEN DATE '2023-06-15' ELSE DATE '2024-06-15' END AS until
+    SELECT *, if(fecha_contrato < TIMESTAMP '2023-06-15', DATE '2023-06-15', DATE '2024-06-15') AS until
     FROM empleado
 )
 SELECT * FROM {{staff_credentials}}

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.defaults import PROCESS_DATE
+from duebook.errors import IncompleteRun
 from duebook.functions.dates import midnight
 from duebook.operators.mutations import align_by_position, stack
 from duebook.plans.credentials.derivation import CREDENTIALS, derive_credentials
@@ -20,10 +21,6 @@ from duebook.sources.warehouse import Figures, Warehouse
 log = logging.getLogger(__name__)
 
 
-class IncompleteRun(RuntimeError):
-    """A run left employees without credentials, so it was not published."""
-
-
 @dataclass(frozen=True)
 class CredentialsRun:
     """A process date and, optionally, the inclusive range of employee ids to cover."""

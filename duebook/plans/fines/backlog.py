@@ -92,3 +92,29 @@ def approx_days_late_percentiles(spark: SparkSession, source: Source, *, accurac
             *(estimates[index].alias(name) for index, name in enumerate(shares)),
         )
     )
+
+
+def bill_payment_curve(spark: SparkSession, source: Source, *, as_of: date = PROCESS_DATE) -> DataFrame:
+    """Estimate, per specialty, the share of bills that is still unpaid after each number of days past due.
+
+    Percentiles of the late payments look too good, because they leave out what has not been paid yet.
+    This is the Kaplan-Meier estimate: an open bill counts as `at_risk` for as long as it has been overdue.
+    Day 0 includes the bills that were paid in time.
+    """
+    sources, now = Sources.of(spark, source), midnight(as_of)
+    due, paid = F.col("fecha_venc_pago"), F.col("fecha_pago")
+    waited = F.greatest(whole_days(due, F.least(paid, now)), F.lit(0))
+    exits = (
+        bills(sources.payments)
+        .where(due < now)
+        .join(sources.visits.select("ate_id", "esp_id").dropna(), "ate_id")
+        .groupBy("esp_id", waited.alias("days_past_due"))
+        .agg(F.count("*").alias("leaving"), F.count_if(paid < now).alias("paid"))
+    )
+    # The windows hold one row per day.
+    by_day = Window.partitionBy("esp_id").orderBy("days_past_due")
+    at_risk = F.sum("leaving").over(Window.partitionBy("esp_id").orderBy(F.desc("days_past_due")))
+    unpaid = F.product(1 - F.col("paid") / F.col("at_risk")).over(by_day)
+    return exits.withColumn("at_risk", at_risk).select(
+        "esp_id", "days_past_due", "at_risk", "paid", unpaid.alias("share_unpaid")
+    )

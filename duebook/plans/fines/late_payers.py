@@ -6,7 +6,6 @@ import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from duebook.defaults import ACCREDITATION_YEAR
 from duebook.functions.dates import year_of

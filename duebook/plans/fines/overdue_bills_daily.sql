@@ -1,5 +1,6 @@
 WITH calendar AS (
-    SELECT codigo AS esp_id, unnest(generate_series(TIMESTAMP '2020-01-01', TIMESTAMP '2024-06-15', INTERVAL 1 DAY)) AS instant
+    SELECT codigo AS esp_id,
+           unnest(generate_series(TIMESTAMP '2020-01-01', TIMESTAMP '2024-06-15', INTERVAL 1 DAY)) AS instant
     FROM catalogo
     WHERE lista = 'especialidad'
 ), spells AS (

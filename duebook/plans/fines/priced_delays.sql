@@ -13,6 +13,7 @@ WITH delays AS (
     JOIN {{specialty_rates}} USING (esp_id)
 )
 SELECT delays.*,
-       round(dias_morosidad * daily_rate * (100 - if(anno_ini IS NULL, 0, porcentaje_descto)) * 0.01)::BIGINT AS monto_multa
+       if(anno_ini IS NULL, 0, porcentaje_descto) AS discount,
+       round(dias_morosidad * daily_rate * (100 - discount) * 0.01)::BIGINT AS monto_multa
 FROM delays
 LEFT JOIN porc_descto_3ra_edad ON age BETWEEN anno_ini AND anno_ter

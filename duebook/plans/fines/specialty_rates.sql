@@ -1,13 +1,5 @@
 -- Each specialty with its fine per day.
-SELECT codigo AS esp_id,
-       nullif(nombre, '') AS especialidad_atencion,
-       CASE WHEN lower(nombre) IN ('cirugía general', 'dermatología') THEN 1200
-            WHEN lower(nombre) = 'ortopedia y traumatología' THEN 1300
-            WHEN lower(nombre) IN ('inmunología', 'otorrinolaringología') THEN 1700
-            WHEN lower(nombre) IN ('fisiatría', 'medicina interna') THEN 1900
-            WHEN lower(nombre) = 'medicina general' THEN 1100
-            WHEN lower(nombre) = 'psiquiatría adultos' THEN 2000
-            WHEN lower(nombre) IN ('cirugía digestiva', 'reumatología') THEN 2300
-            ELSE 0 END::BIGINT AS daily_rate
+SELECT codigo AS esp_id, nullif(nombre, '') AS especialidad_atencion, coalesce(daily_rate, 0)::BIGINT AS daily_rate
 FROM catalogo
+LEFT JOIN {{daily_rates}} ON lower(specialty) = lower(nombre)
 WHERE lista = 'especialidad'

@@ -1,5 +1,5 @@
 -- Customers of a known type, with their id and name as printed.
-SELECT c.nro_cliente,
+SELECT c.nro_cliente, c.numrun,
        concat(c.numrun, '-', c.dvrun) AS run_cliente,
        nullif(rtrim(concat(c.pnombre, ' ', c.snombre, ' ', c.appaterno, ' ', c.apmaterno), ' '), '') AS nombre_cliente,
        c.cod_tipo_cliente,

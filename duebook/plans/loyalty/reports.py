@@ -37,11 +37,12 @@ def loyalty_rule_scenarios(
     amount = F.col("monto_solic_creditos")
 
     def outcome(name: str, scenario: PointsRule) -> Column:
-        tier = F.when(scenario.earns_extra(), scenario.tier(amount)).otherwise(0).cast("long")
-        return F.struct(F.lit(name).alias("scenario"), tier.alias("tier"), scenario.points(amount).alias("points"))
+        tier = F.when(scenario.earns_extra(), scenario.tier(amount)).otherwise(0)
+        return F.struct(F.lit(name), tier, scenario.points(amount))
 
     scored = score_everyone(Sources.of(spark, source), as_of.year - 1, rule)
     outcomes = F.array(*(outcome(name, scenario) for name, scenario in scenarios.items()))
+    outcomes = outcomes.cast("array<struct<scenario string, tier long, points long>>")
     change = F.col("points") - F.col("monto_pesos_todosuma")
     return (
         scored.select("monto_pesos_todosuma", F.inline(outcomes))

@@ -54,11 +54,14 @@ class PointsRule:
         """1 below the lower bound, 2 up to and including the upper bound, else 3."""
         return first_match([(amount < self.lower_bound, 1), (amount <= self.upper_bound, 2)], 3)
 
-    def earns_extra(self, type_name: Column | str = "tipo_cliente") -> Column:
-        return is_one_of(type_name, [self.bonus_type])
-
-    def points(self, amount: Column, type_name: Column | str = "tipo_cliente") -> Column:
-        extra = F.when(self.earns_extra(type_name), pick(self.extras, self.tier(amount))).otherwise(0)
+    def earns_extra(self) -> Column:
+        """Whether the row's `tipo_cliente` is the bonus type, case ignored."""
+        return is_one_of("tipo_cliente", [self.bonus_type])
+
+    def points(self, amount: Column, earns_extra: Column | None = None) -> Column:
+        """The points for a year's amount. Unless told otherwise, the extra goes by the row's customer type."""
+        eligible = self.earns_extra() if earns_extra is None else earns_extra
+        extra = F.when(eligible, pick(self.extras, self.tier(amount))).otherwise(0)
         return whole_units(amount, self.unit) * (extra + self.base)
 
 
@@ -70,6 +73,7 @@ def members(sources: Sources) -> DataFrame:
     name = full_name("pnombre", "snombre", "appaterno", "apmaterno")
     return sources.customers.join(sources.customer_types, "cod_tipo_cliente").select(
         "nro_cliente",
+        "numrun",
         format_national_id("numrun", "dvrun").alias("run_cliente"),
         null_if_empty(F.rtrim(name)).alias("nombre_cliente"),
         "cod_tipo_cliente",

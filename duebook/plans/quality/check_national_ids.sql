@@ -3,16 +3,13 @@ WITH people(table_name, row_id, number, dv) AS (
     UNION ALL SELECT 'empleado', id_emp, numrun_emp, dvrun_emp FROM empleado
     UNION ALL SELECT 'paciente', pac_run, pac_run, dv_run FROM paciente
     UNION ALL SELECT 'medico', med_run, med_run, dv_run FROM medico
-), weighed AS (
-    SELECT *, 11 - list_sum([digits[i]::INTEGER * (2 + (i - 1) % 6) FOR i IN range(1, length(digits) + 1)]) % 11 AS rest
-    FROM (SELECT *, CASE WHEN number > 0 THEN reverse(number::VARCHAR) END AS digits FROM people)
 )
 SELECT table_name, row_id,
-       CASE rest WHEN 11 THEN '0' WHEN 10 THEN 'K' ELSE rest::VARCHAR END AS expected_dv,
+       {{check_character}} AS expected_dv,
        CASE WHEN expected_dv IS NULL THEN 'no_number'
             WHEN coalesce(dv, '') = '' THEN 'no_dv'
             WHEN dv = expected_dv THEN NULL
             WHEN upper(trim(dv, ' ')) = expected_dv THEN 'format'
             ELSE 'wrong_dv' END AS fault
-FROM weighed
+FROM people
 WHERE fault IS NOT NULL

@@ -12,7 +12,8 @@ WITH cells(job, row_id, column_name, max_width, content) AS (
     FROM {{employee_credentials}}
     UNION ALL
     SELECT 'community_service', med_run,
-           unnest(['unidad', 'run_medico', 'nombre_medico', 'correo_institucional', 'total_aten_medicas', 'destinacion']),
+           unnest(['unidad', 'run_medico', 'nombre_medico', 'correo_institucional', 'total_aten_medicas',
+                   'destinacion']),
            unnest([50, 15, 50, 25, 5, 50]),
            unnest([unidad, run_medico, nombre_medico, correo_institucional, total_aten_medicas::VARCHAR, destinacion])
     FROM {{assigned_doctors}}

@@ -71,7 +71,9 @@ def agg_run_summary(spark: SparkSession, source: Source, *, as_of: date = PROCES
     )
 
 
-AGG_RUN_SUMMARY_SQL = "SELECT report_year, peak_visits, produced_rows FROM {{clinic_batch_run}} WHERE job = 'assignments'"
+AGG_RUN_SUMMARY_SQL = """
+SELECT report_year, peak_visits, produced_rows FROM {{clinic_batch_run}} WHERE job = 'assignments'
+"""
 
 
 def last_row_per_key(spark: SparkSession, source: Source) -> DataFrame:

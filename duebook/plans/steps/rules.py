@@ -75,7 +75,9 @@ def full_name(spark: SparkSession, source: Source) -> DataFrame:
     return Sources.of(spark, source).patients.select("pac_run", name.alias("pac_nombre"))
 
 
-FULL_NAME_SQL = "SELECT pac_run, concat(pnombre, ' ', snombre, ' ', apaterno, ' ', amaterno) AS pac_nombre FROM paciente"
+FULL_NAME_SQL = """
+SELECT pac_run, concat(pnombre, ' ', snombre, ' ', apaterno, ' ', amaterno) AS pac_nombre FROM paciente
+"""
 
 
 def national_id(spark: SparkSession, source: Source) -> DataFrame:
@@ -143,7 +145,9 @@ def decision_table(
 
 
 DECISION_TABLE_SQL = """
-SELECT med_run, unidad, visits, {{destination_for_workload}} AS destinacion FROM {{doctor_years}} WHERE visit_year = 2023
+SELECT med_run, unidad, visits, {{destination_for_workload}} AS destinacion
+FROM {{doctor_years}}
+WHERE visit_year = 2023
 """
 
 

@@ -1,6 +1,8 @@
 WITH runs AS {{doctor_years}}
 SELECT b.med_run,
-       CASE WHEN b.destinacion IS NULL THEN 'added' WHEN a.destinacion IS NULL THEN 'removed' ELSE 'moved' END AS change_type,
+       CASE WHEN b.destinacion IS NULL THEN 'added'
+            WHEN a.destinacion IS NULL THEN 'removed'
+            ELSE 'moved' END AS change_type,
        b.visits AS visits_before,
        a.visits AS visits_after,
        b.destinacion AS destination_before,

@@ -7,6 +7,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import types as T
 
+from duebook.errors import SchemaMismatch
+
 BIGINT = T.LongType()
 BOOLEAN = T.BooleanType()
 DATE = T.DateType()
@@ -20,10 +22,6 @@ RATE = T.DecimalType(9, 6)
 LOAN = "nro_solic_credito"
 
 
-class SchemaMismatch(ValueError):
-    """Rows do not have the columns or the types that a table declares."""
-
-
 @dataclass(frozen=True)
 class Table:
     """A table's name and columns, the key it is meant to have, and the widths of limited columns."""

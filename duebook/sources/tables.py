@@ -42,28 +42,33 @@ class Sources:
         self._read = read
         self._opened: dict[str, DataFrame] = {}
 
-    @classmethod
-    def of(cls, spark: SparkSession, source: Source, *, verify: bool = False) -> Sources:
+    @staticmethod
+    def of(spark: SparkSession, source: Source, *, verify: bool = False) -> Sources:
         """Open a folder of Parquet extracts. Sources that are already open pass through.
 
         With `verify`, the files' own schemas are read first, and an extract that differs is refused.
         """
         if isinstance(source, Sources):
             return source
-        if verify:
-            return cls(lambda table: _declared(spark.read.parquet(extract_path(source, table), mergeSchema=True), table))
-        return cls(lambda table: spark.read.schema(table.schema).parquet(extract_path(source, table)))
 
-    @classmethod
-    def from_catalog(cls, spark: SparkSession, database: str | None = None) -> Sources:
+        def read(table: Table) -> DataFrame:
+            path = extract_path(source, table)
+            if verify:
+                return _declared(spark.read.parquet(path, mergeSchema=True), table)
+            return spark.read.schema(table.schema).parquet(path)
+
+        return Sources(read)
+
+    @staticmethod
+    def from_catalog(spark: SparkSession, database: str | None = None) -> Sources:
         """Use the catalog's tables or views of the same names."""
         prefix = f"{database}." if database else ""
-        return cls(lambda table: _declared(spark.table(prefix + table.name), table))
+        return Sources(lambda table: _declared(spark.table(prefix + table.name), table))
 
-    @classmethod
-    def from_frames(cls, frames: Mapping[str, DataFrame]) -> Sources:
+    @staticmethod
+    def from_frames(frames: Mapping[str, DataFrame]) -> Sources:
         """Use DataFrames from any reader, keyed by table name."""
-        return cls(lambda table: _declared(frames[table.name], table))
+        return Sources(lambda table: _declared(frames[table.name], table))
 
     def replacing(self, table: Table, rows: DataFrame) -> Sources:
         """The same sources with other rows in place of one table."""

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from duebook.errors import ConcurrentRelease
 from duebook.operators.mutations import stack, upsert_by_key, upsert_in_turn
 from duebook.sources.files import Folder, OwnFolder
 from duebook.sources.schemas import Table
@@ -37,10 +38,6 @@ MAX_APPENDED_PARTS = 32
 Figures = dict[str, Any]
 
 
-class ConcurrentRelease(RuntimeError):
-    """Another writer published to the same folder first; nothing of this release was published."""
-
-
 @dataclass
 class Part:
     """One written folder of a table.

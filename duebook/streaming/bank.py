@@ -80,7 +80,8 @@ def stream_loyalty_points(
 
     def reprice(changed: DataFrame, release: Release) -> None:
         priced = {"waiver_eligible": F.col("loans") > 1, "points": rule.points(F.col("amount"))}
-        release.merge(YEARLY_POINTS, changed.join(members(Sources.of(spark, source)), "nro_cliente").withColumns(priced))
+        borrowers = changed.join(members(Sources.of(spark, source)), "nro_cliente")
+        release.merge(YEARLY_POINTS, borrowers.withColumns(priced))
 
     follow(yearly_borrowing(arrivals(spark, source, schemas.LOANS, pace)), warehouse, "loyalty_points", reprice, pace)
     return warehouse.read(YEARLY_POINTS)

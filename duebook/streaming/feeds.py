@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duebook.errors import StaleCheckpoint
+from duebook.sources.files import Folder
 from duebook.sources.schemas import Table
 from duebook.sources.scratch import scratch_scope
 from duebook.sources.tables import blank_to_null
@@ -41,21 +44,23 @@ def follow(
 ) -> None:
     """Feed every micro-batch to `apply` and publish its changes together with the batch number.
 
-    After a stop, Spark delivers the last batch again. The number shows whether it was published.
+    After a stop, Spark delivers the last batch again. The number shows whether it was published. Numbers
+    mean something only within one checkpoint, so the stream refuses tables that another one has fed.
     """
-    entry = f"stream/{name}"
+    entry, checkpoint = f"stream/{name}", Folder(warehouse.spark, f"{warehouse.folder}/_streams/{name}")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        last_published = warehouse.journal.get(entry, {}).get("batch", -1)
-        if batch_id < last_published:
-            raise RuntimeError(f"the checkpoint of {entry} is older than the tables in {warehouse.folder}")
-        if batch_id == last_published:
+        identity = json.loads(checkpoint.read_text("metadata"))["id"]
+        last = warehouse.journal.get(entry, {"checkpoint": identity, "batch": -1})
+        if last["checkpoint"] != identity or batch_id - last["batch"] not in (0, 1):
+            raise StaleCheckpoint(f"the tables in {warehouse.folder} were fed from another checkpoint of {name}")
+        if batch_id == last["batch"]:
             # The batch must still be computed for its state to be saved.
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope(warehouse.spark), warehouse.release() as release:
             apply(batch, release)
-            release.record(entry, {"batch": batch_id})
+            release.record(entry, {"checkpoint": identity, "batch": batch_id})
 
     writer = stream.writeStream.outputMode("update").foreachBatch(publish)
     writer = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)

@@ -12,13 +12,14 @@ from typing import Any
 
 from tests.support import at
 
+BONUS_TYPE = "Trabajadores independientes"
 CODE_LISTS = {
-    "tipo_cliente": ["Asalariados", "TRABAJADORES INDEPENDIENTES", "trabajadores independientes", " Trabajadores independientes", ""],
+    "tipo_cliente": ["Asalariados", BONUS_TYPE.upper(), BONUS_TYPE.lower(), f" {BONUS_TYPE}", ""],
     "credito": ["Consumo hipotecario", "de CONSUMO", "Automotriz", "automóvil", None],
-    "especialidad": ["DERMATOLOGÍA", "Dermatología", "Medicina General", "Reumatología", None],
+    "especialidad": ["DERMATOLOGÍA", "Dermatologi\u0301a", "Medicina General", "Reumatología", None],
     "unidad": ["cirugía", "Atención Adulto", "PSIQUIATRÍA Y SALUD MENTAL", "ó", "Cardiologia "],
 }
-NAMES = ["Ana", "ANA ", "Aná", "Aná", "Li", "O", "", " ", "Muñoz", 'a,"b"\\', "dos\nlíneas", "𠮷森田", "ñ" * 14]
+NAMES = ["Ana", "ANA ", "Aná", "Ana\u0301", "Li", "O", "", " ", "Muñoz", 'a,"b"\\', "dos\nlíneas", "𠮷森田", "ñ" * 14]
 TIMES = [
     "2019-12-31 12:00",
     "2020-02-29",
@@ -44,6 +45,9 @@ TIMES = [
 ]
 BIRTHS = ["1900-01-01", "1938-03-01 18:00", "1956-02-29", "1958-03-01", "1959-06-15 23:00", "1959-06-16", "2030-06-15"]
 AMOUNTS = [-250_000, -1, 0, 1, 50, 100, 1025, 99_999, 999_999, 1_000_000, 3_000_000, 3_000_001]
+BANDS = [(-10, -1, 50), (60, 64, 1.25), (65, 66, 33.33), (67, 70, None), (80, None, 5), (90, 85, 7), (100, 2**62, 100)]
+ID_NUMBERS = [*range(95, 135), -5, 0, 15, 10**17]
+COUNTS = [-1, 0, 1, 1, 2, 13]
 CHECKS = ["1", "5", "K", "k", " 5", ""]
 
 
@@ -77,7 +81,7 @@ def awkward_rows(seed: int) -> dict[str, list[tuple]]:
         return loan, number, due, value, random.choice([due, time()]), some([value, 50]), some([0, 0, 50]), some([1, 2])
 
     codes = range(1, 7)
-    customers = [(key, some([*range(95, 135), -5, 0, 15, 10**17]), some(CHECKS), *name(), some(codes)) for key in range(1, 61)]
+    customers = [(key, some(ID_NUMBERS), some(CHECKS), *name(), some(codes)) for key in range(1, 61)]
     loans = [(key, link(60), some(codes), time(), some(AMOUNTS)) for key in range(2, 161)]
     loans.append((1, 1, 1, "2023-02-01", 2_000_000))
     schedules = [instalment(1, number, time(), False) for number in range(1, 260) if number % 37]
@@ -89,7 +93,7 @@ def awkward_rows(seed: int) -> dict[str, list[tuple]]:
 
     def deferral(request_id: int) -> tuple:
         loan, owner, *_ = loans[-1] if random.random() < 1 / 3 else random.choice(loans)
-        return request_id, random.choice(TIMES), some([owner] * 9 + [2]), some([loan] * 19 + [999]), some([-1, 0, 1, 1, 2, 13])
+        return request_id, random.choice(TIMES), some([owner] * 9 + [2]), some([loan] * 19 + [999]), some(COUNTS)
 
     def typed_id() -> str | None:
         _, number, check, *_ = customers[0] if random.random() < 1 / 3 else random.choice(customers)
@@ -99,8 +103,8 @@ def awkward_rows(seed: int) -> dict[str, list[tuple]]:
     def employee(key: int) -> tuple:
         status = some(["CASADO", "ACUERDO", "SOLTERO", "DIVORCIADO", "VIUDO", "viudo", " CASADO", ""])
         hired = some(["2014-06-15 23:00", "2014-06-16", "2023-06-14 23:59", "2023-06-15", "2024-12-01", "2026-06-15"])
-        varied = some([-12, 7, 12345678]), some(CHECKS), some(NAMES), some(NAMES), status, some(AMOUNTS), some(BIRTHS), hired
-        return (key, *varied) if random.random() < 2 / 3 else (key,)
+        varied = some([-12, 7, 12345678]), some(CHECKS), some(NAMES), some(NAMES), status, some(AMOUNTS), some(BIRTHS)
+        return (key, *varied, hired) if random.random() < 2 / 3 else (key,)
 
     visits = [(key, link(40), some(codes), link(30), time()) for key in range(1, 501)]
     visits += [(501 + offset, *row[1:]) for offset, row in enumerate(random.choices(visits[:15], k=60))]
@@ -108,7 +112,7 @@ def awkward_rows(seed: int) -> dict[str, list[tuple]]:
     return {
         "catalogo": [(code, kind, label) for kind, labels in CODE_LISTS.items() for code, label in enumerate(labels, 1)]
         + [(6, "otra", "Consumo")],
-        "porc_descto_3ra_edad": [(-10, -1, 50), (60, 64, 1.25), (65, 66, 33.33), (67, 70, None), (80, None, 5), (90, 85, 7), (100, 2**62, 100)],
+        "porc_descto_3ra_edad": BANDS,
         "cliente": customers,
         "credito_cliente": loans,
         "cuota_credito_cliente": with_copies(schedules),

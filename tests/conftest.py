@@ -3,11 +3,18 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pytest
+from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from tests.awkward_data import awkward_rows
 from tests.support import as_if_large, start_session, write_extracts
 
+# Every example is a Spark job over many rows, so a few go a long way.
+settings.register_profile(
+    "spark", max_examples=10, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
+)
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:

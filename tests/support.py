@@ -5,10 +5,13 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -20,6 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from duebook.catalog import Job
 from duebook.operators.skew import HOT_KEY_ROWS_SETTING
 from duebook.session import build_session
+from duebook.sources.files import Folder
 from duebook.sources.schemas import PERCENT, SOURCE_TABLES, TIME, Table
 
 Rows = Iterable[Sequence[Any]]
@@ -30,6 +34,9 @@ def start_session() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
+        # Generated code runs for milliseconds here, so the optimising compiler would only take cores away.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -103,12 +110,41 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
-    """The rows of a frame as sorted tuples, nulls last."""
-    rows = [tuple(row) for row in (frame.select(*columns) if columns else frame).collect()]
+def nulls_last(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows of a frame as sorted tuples."""
+    return nulls_last(map(tuple, (frame.select(*columns) if columns else frame).collect()))
+
+
+def exported_rows(output: str, table: str) -> list[dict]:
+    """The rows of a table that was stored once, read without Spark in the order of the file names."""
+    files = sorted(Path(output, table).glob("*/*.parquet"))
+    return [row for path in files for row in pq.read_table(path).to_pylist()]
+
+
+class Stopped(Exception):
+    """Stands for the death of the process."""
+
+
+@contextmanager
+def stopping(at_release: int, published: bool = False) -> Iterator[None]:
+    """Stop a job when it has written the files of its n-th release, just before or just after publishing them."""
+    create_text, turns = Folder.create_text, count(1)
+
+    def interrupted(folder: Folder, name: str, text: str) -> None:
+        due = next(turns) == at_release
+        if published or not due:
+            create_text(folder, name, text)
+        if due:
+            raise Stopped
+
+    with patch.object(Folder, "create_text", interrupted):
+        yield
+
+
 def assert_matches_sql(rows: DataFrame | pa.Table, sql: str, folder: str) -> None:
     """Column names, column types and rows, with their repeats, equal those of the statement."""
     connection = connect(folder)
