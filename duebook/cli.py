@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from datetime import date
 from itertools import groupby
 from pathlib import Path
+from typing import get_type_hints
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +19,7 @@ from duebook.catalog import Job, jobs
 from duebook.errors import Refusal
 from duebook.parameters import BadParameter, defaults, read_parameters
 from duebook.session import build_session
+from duebook.sources.tables import Source, Sources
 from duebook.sources.warehouse import Warehouse
 
 
@@ -111,7 +113,11 @@ def _run(options: argparse.Namespace) -> None:
     if stores_tables:
         arguments["output"] = options.output
 
-    result = job(_session(), options.source, **arguments)
+    spark, source = _session(), options.source
+    if get_type_hints(job)["source"] == Source:
+        # A column that an extract lacks would otherwise be read as null.
+        source = Sources.of(spark, source, verify=True)
+    result = job(spark, source, **arguments)
     if options.save:
         result.write.parquet(options.save)
     else:

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from duebook.functions.money import or_zero
 from duebook.functions.rules import first_match
@@ -115,20 +115,17 @@ def last_row_per_key(
     )
 
 
-class IdRange:
-    """The range of ids in a batch, for narrowing large tables ahead of a join on that id.
+def narrow(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """A part of a large table that includes every row whose key occurs in `batch`, found without a shuffle.
 
-    Ids are issued in order of entry, so the range lets Parquet skip most of a long history.
+    Use it ahead of a join or an aggregate of which only the batch's keys are needed. Ids are issued in
+    order of entry, so their range lets Parquet skip most of a long history. If the batch passes the
+    size check, its keys are also broadcast, and all other rows are dropped as they are read.
     """
-
-    def __init__(self, batch: DataFrame, column: str):
-        self._batch = batch
-        self._column = column
-
-    def narrow(self, table: DataFrame) -> DataFrame:
-        """A part of the table that includes every row with an id of the batch."""
-        return table if is_small(table) else table.where(F.col(self._column).between(*self._bounds))
-
-    @cached_property
-    def _bounds(self) -> tuple[int | None, int | None]:
-        return tuple(self._batch.agg(F.min(self._column), F.max(self._column)).first())
+    if is_small(table):
+        return table
+    keys = batch.select(key)
+    if isinstance(keys.schema[key].dataType, IntegralType):
+        # Only literal bounds reach the Parquet reader.
+        table = table.where(F.col(key).between(*keys.agg(F.min(key), F.max(key)).first()))
+    return table.join(F.broadcast(keys), key, "left_semi").select(table.columns) if is_small(keys) else table

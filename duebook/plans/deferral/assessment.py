@@ -14,7 +14,7 @@ from duebook.defaults import PROCESS_DATE
 from duebook.functions.money import or_zero
 from duebook.functions.rules import first_match
 from duebook.functions.text import mentions
-from duebook.operators.lookups import ACCEPTED, AMBIGUOUS, NOT_FOUND, last_row_per_key
+from duebook.operators.lookups import ACCEPTED, AMBIGUOUS, NOT_FOUND, last_row_per_key, narrow
 from duebook.operators.skew import lookup_join
 from duebook.plans.loyalty.scoring import loans_of_year
 from duebook.sources.schemas import LOAN, RATE
@@ -82,15 +82,10 @@ def assess_requests(
     `waived`, which it is for customers who took several loans last year. With `one_per_loan`,
     requests that compete for a loan are all rejected, because a batch gives them no order.
     """
-    first_id, last_id = F.min("request_id"), F.max("request_id")
-    named = requests.groupBy(LOAN).agg((first_id != last_id).alias("contested"))
-    loans = sources.loans.join(sources.products, "cod_credito").withColumnRenamed("nro_cliente", "owner")
-    closing = last_row_per_key(sources.instalments, LOAN, "nro_cuota", list(LAST_INSTALMENT)[1:])
-    facts = named.join(loans, LOAN).join(closing.withColumnsRenamed(LAST_INSTALMENT), LOAN, "left")
-    borrowing = loans_of_year(sources.loans, as_of.year - 1).groupBy("nro_cliente").count()
-
+    last_years = narrow(loans_of_year(sources.loans, as_of.year - 1), requests, "nro_cliente")
+    borrowing = last_years.groupBy("nro_cliente").count()
     rows = lookup_join(requests.distinct(), borrowing, "nro_cliente", "left", census=requests)
-    rows = lookup_join(rows, facts, LOAN, "left", census=requests)
+    rows = lookup_join(rows, _named_loans(requests, sources), LOAN, "left", census=requests)
 
     count, holders, prior_year_loans = F.col("cant_postergar"), F.col("holders"), or_zero("count")
     owned = F.coalesce(F.col("owner") == F.col("nro_cliente"), F.lit(False))
@@ -114,6 +109,15 @@ def assess_requests(
     )
 
 
+def _named_loans(requests: DataFrame, sources: Sources) -> DataFrame:
+    """The requested loans of a known product: their `owner`, their last instalment and if they are `contested`."""
+    named = requests.groupBy(LOAN).agg((F.min("request_id") != F.max("request_id")).alias("contested"))
+    loans = sources.loans.join(sources.products, "cod_credito").withColumnRenamed("nro_cliente", "owner")
+    number, *details = LAST_INSTALMENT
+    closing = last_row_per_key(narrow(sources.instalments, requests, LOAN), LOAN, number, details)
+    return named.join(loans, LOAN).join(closing.withColumnsRenamed(LAST_INSTALMENT), LOAN, "left")
+
+
 def deferral_request_outcomes(
     spark: SparkSession, source: Source, *, as_of: date = PROCESS_DATE, rates: Sequence[ProductRate] = DEFERRAL_RATES
 ) -> DataFrame:

@@ -8,7 +8,7 @@ WITH proposals AS (
     JOIN {{last_instalment_per_loan}} e USING (nro_solic_credito)
     JOIN cuota_credito_cliente q USING (nro_solic_credito, nro_cuota)
     LEFT JOIN {{yearly_borrowing}} b ON b.nro_cliente = a.nro_cliente AND b.loan_year = 2023
-    WHERE days_past_due <= 90 AND holders = 1
+    WHERE days_past_due <= 90 AND holders = 1 AND a.nro_cliente IS NOT NULL
       AND NOT EXISTS (FROM deferral_requests r WHERE r.nro_solic_credito = a.nro_solic_credito)
 )
 SELECT nro_solic_credito, nro_cliente, days_past_due, step AS new_instalments,

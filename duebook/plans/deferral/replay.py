@@ -9,34 +9,47 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from math import log
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.defaults import PROCESS_DATE
 from duebook.functions.dates import add_months, is_month_end
-from duebook.functions.money import or_zero, with_interest
+from duebook.functions.money import or_zero
 from duebook.operators.ordering import running_totals
+from duebook.operators.skew import hot_keys
 from duebook.plans.deferral.assessment import DEFERRAL_RATES, ProductRate, assess_requests
 from duebook.plans.requests import accepted
 from duebook.sources.schemas import LOAN
+from duebook.sources.scratch import materialize
 from duebook.sources.tables import Source, Sources
 
 REQUEST_ORDER = ("requested_at", "request_id")
 
+# Any due time with a four-digit year can be moved this far and still fit a timestamp.
+MAX_MONTHS = 280_000 * 12
 
-def replay(deferrals: DataFrame, census: DataFrame | None = None) -> DataFrame:
+
+def replay(deferrals: DataFrame, census: DataFrame) -> DataFrame:
     """The instalments that accepted requests add when each loan's are applied in order.
 
     `waived` marks those that a later request of a repeat borrower finds at the end of the schedule.
+    `census` is the table of requests in which to look for hot loans.
     """
     count, added, step = F.col("new_instalments"), F.col("added"), F.col("step")
-    last_due = F.col("last_due")
+
+    def due_after(months: Column, to_month_end: Column | None = None) -> Column:
+        return add_months(F.col("last_due"), F.when(months <= MAX_MONTHS, months), to_month_end)
+
     charges = ((count > 0) & (F.col("rate") > 0)).cast("int")
     sums = {"turn": F.lit(1), "added": count, "charges": charges}
+    if hot_keys(census, LOAN):
+        # Hot loans take a path of their own, and each path would assess the requests again.
+        deferrals = materialize(deferrals, "deferrals")
     turns = running_totals(deferrals, LOAN, REQUEST_ORDER, sums, size="turns", census=census)
 
-    ends_month = or_zero(is_month_end(add_months(last_due, added)).cast("int"))
+    ends_month = or_zero(is_month_end(due_after(added)).cast("int"))
     turns = turns.where(count > 0).withColumn("ends_month", ends_month)
     turns = running_totals(turns, LOAN, REQUEST_ORDER, {"month_ends": F.col("ends_month")}, census=census)
 
@@ -48,7 +61,7 @@ def replay(deferrals: DataFrame, census: DataFrame | None = None) -> DataFrame:
         .select(
             LOAN,
             (F.col("last_nro_cuota") + step).alias("nro_cuota"),
-            add_months(last_due, step, stays_month_end).alias("fecha_venc_cuota"),
+            due_after(step, stays_month_end).alias("fecha_venc_cuota"),
             "valor_cuota",
             "request_id",
             (F.col("waived") & (step == added) & (F.col("turn") < F.col("turns"))).alias("waived"),
@@ -59,17 +72,27 @@ def replay(deferrals: DataFrame, census: DataFrame | None = None) -> DataFrame:
 def deferral_replay(
     spark: SparkSession, source: Source, *, as_of: date = PROCESS_DATE, rates: Sequence[ProductRate] = DEFERRAL_RATES
 ) -> DataFrame:
-    """Replay the request log in order, as successive runs would, and list every instalment it adds."""
+    """Replay the request log in order, as successive runs would, and list every instalment it adds.
+
+    One runaway chain does not fail the other loans: a value or a due time too large for its type is null.
+    """
     sources = Sources.of(spark, source)
     requests = sources.deferral_requests
     return replay(accepted(assess_requests(requests, sources, as_of, rates, one_per_loan=False)), census=requests)
 
 
 def _compound(value: Column, rate: Column, times: Column) -> Column:
-    """Add interest `times` times, rounding to pesos each time.
+    """Add interest `times` times, rounding to pesos each time; null once the result exceeds a bigint.
 
-    A value that one step leaves unchanged never changes. Any other grows geometrically and leaves the
-    range of bigint, failing the job, within a few thousand steps. Either way the loop is short.
+    The loop is short however long the chain. A value that one step leaves unchanged never changes. Any
+    other grows geometrically, losing at most half a peso per step to rounding, and so is known to be
+    out of range after a few thousand steps.
     """
-    steps = F.when(with_interest(value, rate) != value, times).otherwise(0).cast("int")
-    return F.aggregate(F.array_repeat(rate, steps), value, with_interest)
+
+    def raised(amount: Column, by: Column) -> Column:
+        return F.round(amount * (by + 1), 0).try_cast("long")
+
+    once = raised(value, rate)
+    log_of_least = F.log(F.abs(once) - 0.5 / rate) + (times - 1) * F.log1p(rate)
+    steps = F.when((times == 0) | once.eqNullSafe(value), 0).when(log_of_least <= log(2**64), times)
+    return F.aggregate(F.array_repeat(rate, steps.cast("int")), value, raised)

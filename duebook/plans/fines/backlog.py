@@ -70,7 +70,7 @@ def overdue_bills_daily(
     )
 
 
-def approx_days_late_percentiles(spark: SparkSession, source: Source, *, accuracy: int = 10_000) -> DataFrame:
+def approx_days_late_percentiles(spark: SparkSession, source: Source, *, accuracy: int = 1000) -> DataFrame:
     """Estimate the median and the tail of payment delays per specialty and year.
 
     An estimate is an actual delay whose rank is off by at most 1 / `accuracy` of the group.

@@ -20,8 +20,11 @@ from duebook.sources.schemas import LOAN
 from duebook.sources.scratch import materialize, materialize_and_measure
 from duebook.sources.tables import Source, Sources
 
-TOLERANCE = 1e-12
-MAX_STEPS = 100
+# The step taken from a gap this small leaves about its square, which is below the precision of a double.
+TOLERANCE = 1e-9
+
+# Each step quarters the product of gap and slope, so no schedule of bigints needs more than this.
+MAX_STEPS = 60
 
 # Below this discount over a whole run, its mean position is taken from a series instead of a difference.
 NEARLY_FLAT = 1e-4

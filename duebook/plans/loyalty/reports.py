@@ -112,7 +112,7 @@ def loyalty_year_end_gap(
 
 
 def approx_borrowing_percentiles(
-    spark: SparkSession, source: Source, *, rule: PointsRule = CURRENT_RULE, accuracy: int = 10_000
+    spark: SparkSession, source: Source, *, rule: PointsRule = CURRENT_RULE, accuracy: int = 1000
 ) -> DataFrame:
     """Estimate the bounds that would split each year's borrowers of a type into equal thirds.
 

@@ -12,7 +12,7 @@ from duebook.functions.money import or_zero, total, whole_units
 from duebook.functions.national_id import format_national_id
 from duebook.functions.rules import first_match, pick
 from duebook.functions.text import full_name, is_one_of, null_if_empty
-from duebook.operators.lookups import match_exactly_one, with_totals
+from duebook.operators.lookups import match_exactly_one, narrow, with_totals
 from duebook.sources.schemas import BIGINT, TEXT, Table
 from duebook.sources.tables import Sources
 
@@ -103,8 +103,9 @@ def score_everyone(sources: Sources, year: int, rule: PointsRule = CURRENT_RULE)
 
 def score_wanted(wanted: DataFrame, sources: Sources, rule: PointsRule = CURRENT_RULE) -> DataFrame:
     """Add the columns of the points table to distinct pairs of `nro_cliente` and `loan_year`."""
-    borrowed = wanted.join(yearly_borrowing(sources.loans).drop("loans"), ["nro_cliente", "loan_year"], "left")
-    return _priced(borrowed.join(members(sources), "nro_cliente"), rule)
+    loans, customers = (narrow(table, wanted, "nro_cliente") for table in (sources.loans, members(sources)))
+    borrowed = wanted.join(yearly_borrowing(loans).drop("loans"), ["nro_cliente", "loan_year"], "left")
+    return _priced(borrowed.join(customers, "nro_cliente"), rule)
 
 
 def resolve_requests(requests: DataFrame, sources: Sources) -> DataFrame:
@@ -112,7 +113,8 @@ def resolve_requests(requests: DataFrame, sources: Sources) -> DataFrame:
 
     The national id must be typed exactly as it is printed; nothing is cleaned.
     """
-    return match_exactly_one(requests.distinct(), members(sources), "run_cliente", ["nro_cliente"], census=requests)
+    candidates = narrow(members(sources), requests, "run_cliente")
+    return match_exactly_one(requests.distinct(), candidates, "run_cliente", ["nro_cliente"], census=requests)
 
 
 def _priced(borrowed: DataFrame, rule: PointsRule) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.operators.lookups import ACCEPTED, IdRange
+from duebook.operators.lookups import ACCEPTED, narrow
 from duebook.operators.mutations import stack
 from duebook.operators.skew import lookup_join
 from duebook.session import side_by_side
@@ -25,7 +25,7 @@ def undecided(requests: DataFrame, stored: Snapshot, *decisions: Table) -> DataF
     decided = [stored.read(table).select("request_id") for table in decisions if stored.has(table)]
     if not decided:
         return requests
-    return lookup_join(requests, IdRange(requests, "request_id").narrow(stack(decided)), "request_id", "left_anti")
+    return lookup_join(requests, narrow(stack(decided), requests, "request_id"), "request_id", "left_anti")
 
 
 def record_decisions(release: Release, outcomes: DataFrame, granted: Table, refused: Table) -> None:

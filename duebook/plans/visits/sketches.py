@@ -15,6 +15,9 @@ from duebook.sources.tables import Source, Sources
 # many times 1 / share keeps the error under a tenth of the share.
 TRACKED_PER_REPORTED = 35
 
+# A large scan yields too many such sketches for one task to merge, so this many merge a share first.
+MERGING_TASKS = 256
+
 
 def approx_distinct_patients(spark: SparkSession, source: Source, *, precision_bits: int = 14) -> DataFrame:
     """Estimate how many different patients each specialty sees, per year and overall.
@@ -44,16 +47,23 @@ def approx_frequent_visit_keys(spark: SparkSession, source: Source, *, min_share
     """
     # One more than can reach the share, because the sketch counts null as an id.
     reported = ceil(1 / min_share) + 1
+    tracked = F.lit(reported * TRACKED_PER_REPORTED)
+
+    def sketch(column: str) -> Column:
+        return F.call_function("approx_top_k_accumulate", column, tracked).alias(column)
 
     def most_frequent(column: str) -> Column:
-        sizes = F.lit(reported), F.lit(reported * TRACKED_PER_REPORTED)
-        return F.call_function("approx_top_k", column, *sizes).alias(column)
+        merged = F.call_function("approx_top_k_combine", column, tracked)
+        return F.call_function("approx_top_k_estimate", merged, F.lit(reported)).alias(column)
 
     columns = ["pac_run", "med_run"]
     dated = Sources.of(spark, source).visits.where(F.isnotnull("fecha_atencion"))
     return (
-        dated.groupBy(year_of("fecha_atencion").alias("visit_year"))
-        .agg(F.count("*").alias("year_visits"), *map(most_frequent, columns))
+        dated.withColumn("share", F.spark_partition_id() % MERGING_TASKS)
+        .groupBy(year_of("fecha_atencion").alias("visit_year"), "share")
+        .agg(F.count("*").alias("rows"), *map(sketch, columns))
+        .groupBy("visit_year")
+        .agg(F.sum("rows").alias("year_visits"), *map(most_frequent, columns))
         .unpivot(["visit_year", "year_visits"], columns, "column_name", "frequent")
         .select("visit_year", "column_name", "year_visits", F.inline("frequent").alias("id_value", "est_visits"))
         .where(F.isnotnull("id_value") & (F.col("est_visits") >= F.col("year_visits") * min_share))

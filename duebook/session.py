@@ -24,6 +24,10 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A micro-batch generates more classes than the default cache holds, and would compile them anew each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Change case with the JVM's tables; those of ICU take every executor several seconds to build.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of every column expression dominates plan-building time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

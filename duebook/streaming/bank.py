@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from duebook.defaults import PROCESS_DATE
 from duebook.functions.dates import year_of
-from duebook.operators.lookups import IdRange
+from duebook.operators.lookups import narrow
 from duebook.operators.mutations import insert_by_name
 from duebook.operators.skew import lookup_join
 from duebook.plans.deferral.assessment import DEFERRAL_RATES, LAST_INSTALMENT, ProductRate, assess_requests
@@ -27,7 +27,7 @@ from duebook.plans.loyalty.scoring import (
 from duebook.plans.requests import accepted, record_decisions, rejects_table, undecided
 from duebook.sources import schemas
 from duebook.sources.schemas import BIGINT, BOOLEAN, INSTALMENTS, LOAN, RATE, TIME, Table
-from duebook.sources.scratch import materialize
+from duebook.sources.scratch import materialize, reusable
 from duebook.sources.tables import Sources
 from duebook.sources.warehouse import Release, Snapshot, Warehouse
 from duebook.streaming.feeds import CATCH_UP, Pace, arrivals, follow
@@ -105,14 +105,15 @@ def stream_loyalty_requests(
         record_decisions(release, outcomes, POINTS_SERVED, POINTS_REJECTED)
 
         new = accepted(outcomes).selectExpr("nro_cliente", "1L AS requests", "requested_at AS last_requested_at")
-        earlier = release.read(REQUESTED_POINTS).join(new.select("nro_cliente").distinct(), "nro_cliente", "left_semi")
+        askers = new.select("nro_cliente").distinct()
+        earlier = lookup_join(release.read(REQUESTED_POINTS), askers, "nro_cliente", "left_semi")
         tallies = (
             new.unionByName(earlier.select(new.columns))
             .groupBy("nro_cliente")
             .agg(F.sum("requests").alias("requests"), F.max("last_requested_at").alias("last_requested_at"))
             .withColumn("loan_year", year_of("last_requested_at") - 1)
         )
-        release.merge(REQUESTED_POINTS, score_wanted(tallies, sources, rule))
+        release.merge(REQUESTED_POINTS, score_wanted(reusable(tallies, "tallies"), sources, rule))
 
     follow(arrivals(spark, source, schemas.LOYALTY_REQUESTS, pace), warehouse, "loyalty_requests", serve, pace)
     return warehouse.read(REQUESTED_POINTS)
@@ -135,13 +136,12 @@ def stream_instalment_deferral(
     warehouse = Warehouse(spark, output)
 
     def extend(batch: DataFrame, release: Release) -> None:
-        sources, named = Sources.of(spark, source), IdRange(batch, LOAN)
-        sources = sources.replacing(INSTALMENTS, named.narrow(sources.instalments))
+        sources = Sources.of(spark, source)
         fresh = undecided(batch, release, DEFERRALS_GRANTED, DEFERRALS_REJECTED)
         outcomes = materialize(assess_requests(fresh, sources, as_of, rates, one_per_loan=False), "outcomes")
         record_decisions(release, outcomes, DEFERRALS_GRANTED, DEFERRALS_REJECTED)
 
-        granted = named.narrow(release.read(DEFERRALS_GRANTED))
+        granted = narrow(release.read(DEFERRALS_GRANTED), accepted(outcomes), LOAN)
         chains = lookup_join(granted, accepted(outcomes).select(LOAN).distinct(), LOAN, "left_semi")
         release.merge(DEFERRED_INSTALMENTS, _changed_instalments(chains, census=granted), key=[LOAN])
 

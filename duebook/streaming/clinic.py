@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from duebook.defaults import PROCESS_DATE
 from duebook.functions.dates import days, midnight, whole_days
-from duebook.operators.lookups import IdRange
+from duebook.operators.lookups import narrow
 from duebook.operators.mutations import upsert_by_key
 from duebook.operators.skew import colocate, lookup_join, split_hot
 from duebook.plans.fines.pricing import DAILY_RATES, paid_late, price_delays
@@ -51,11 +51,12 @@ def stream_late_payment_fines(
     warehouse = Warehouse(spark, output)
 
     def fine(late: DataFrame, release: Release) -> None:
-        sources, billed = Sources.of(spark, source), IdRange(late, "ate_id")
-        sources = sources.replacing(VISITS, billed.narrow(sources.visits))
+        sources = Sources.of(spark, source)
+        sources = sources.replacing(VISITS, narrow(sources.visits, late, "ate_id"))
         unfined = colocate(late, "ate_id").distinct()
         if release.has(POSTED_FINES):
-            unfined = unfined.join(billed.narrow(release.read(POSTED_FINES)), list(POSTED_FINES.key), "left_anti")
+            fined = narrow(release.read(POSTED_FINES), late, "ate_id")
+            unfined = unfined.join(fined, list(POSTED_FINES.key), "left_anti")
         release.append(POSTED_FINES, price_delays(unfined, sources, daily_rates, census=late))
 
     follow(paid_late(arrivals(spark, source, PAYMENTS, pace)), warehouse, "late_payment_fines", fine, pace)
@@ -114,9 +115,9 @@ def stream_visit_settlement(
         release.append(PAYMENTS_SEEN, batch.where(F.isnotnull("fecha_pago")))
         seen = release.read(PAYMENTS_SEEN)
         if release.has(SETTLEMENTS):
-            ids, touched = IdRange(batch, "ate_id"), batch.select("ate_id").distinct()
-            earlier = lookup_join(ids.narrow(release.read(SETTLEMENTS)), touched, "ate_id", "left_semi")
-            named, seen = named.unionByName(earlier.select(named.columns)).distinct(), ids.narrow(seen)
+            stored, seen = (narrow(table, batch, "ate_id") for table in (release.read(SETTLEMENTS), seen))
+            earlier = lookup_join(stored, batch.select("ate_id").distinct(), "ate_id", "left_semi")
+            named = named.unionByName(earlier.select(named.columns)).distinct()
         release.merge(SETTLEMENTS, _settlements(named, seen, term_days), key=["ate_id"])
 
     follow(visits.unionByName(payments, allowMissingColumns=True), warehouse, "visit_settlement", settle, pace)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -17,7 +18,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from duebook.catalog import Job
@@ -36,14 +37,13 @@ def start_session() -> SparkSession:
         "spark.driver.memory": "6g",
         # Generated code runs for milliseconds here, so the optimising compiler would only take cores away.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.artifact.isolation.enabled": "false",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
-def as_if_large(spark: SparkSession) -> SparkSession:
+def as_if_large(spark: SparkSession, partitions: int = 3) -> SparkSession:
     """A session in which small tables take the paths of large ones: nothing fits a broadcast, and 12 rows are hot.
 
     Its time zone has daylight saving time, which no result may show.
@@ -51,6 +51,7 @@ def as_if_large(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", str(partitions))
     session.conf.set("spark.sql.session.timeZone", "America/Santiago")
     session.conf.set(HOT_KEY_ROWS_SETTING, "12")
     return session
@@ -58,9 +59,15 @@ def as_if_large(spark: SparkSession) -> SparkSession:
 
 def run_selected_jobs(request: pytest.FixtureRequest, spark: SparkSession, folder: str) -> Iterator[dict[Job, Future]]:
     """For a class fixture: start the `job` of each of the class's selected tests, and yield the pending results."""
+
+    def run(job: Job) -> pa.Table:
+        result = job(spark, folder)
+        assert_scales(result)
+        return result.toArrow()
+
     selected = [item.callspec.params["job"] for item in request.session.items if item.cls is request.cls]
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {job: pool.submit(lambda job: job(spark, folder).toArrow(), job) for job in selected}
+    yield {job: pool.submit(run, job) for job in selected}
     pool.shutdown(cancel_futures=True)
 
 
@@ -119,6 +126,32 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return nulls_last(map(tuple, (frame.select(*columns) if columns else frame).collect()))
 
 
+def plan_of(frame: DataFrame) -> str:
+    """What `explain("formatted")` prints."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
+def assert_scales(frame: DataFrame) -> None:
+    """The plan calls no Python, pairs no rows by brute force and has no window over a whole table."""
+    plan = plan_of(frame)
+    assert not re.findall(r"\w*(?:EvalPython|InPandas|InArrow|CartesianProduct|NestedLoopJoin)", plan)
+    for number in re.findall(r"Window \(\d+\)\n(?:.* Sort \(\d+\)\n)?.* Exchange \((\d+)\)", plan):
+        assert not re.search(rf"\({number}\) Exchange\n.*\nArguments: SinglePartition", plan)
+
+
+@contextmanager
+def checking_written_plans() -> Iterator[None]:
+    """Hold every frame that is written within the block to `assert_scales`."""
+    write = DataFrameWriter.parquet
+
+    def checked(writer: DataFrameWriter, *arguments: Any, **options: Any) -> None:
+        assert_scales(writer._df)
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", checked):
+        yield
+
+
 def exported_rows(output: str, table: str) -> list[dict]:
     """The rows of a table that was stored once, read without Spark in the order of the file names."""
     files = sorted(Path(output, table).glob("*/*.parquet"))

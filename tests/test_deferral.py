@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from itertools import accumulate
 
 import pytest
 
@@ -94,6 +95,14 @@ def test_replayed_requests_compound_and_keep_a_month_end(spark, extracts):
     ]
 
 
+def test_a_runaway_chain_is_exact_while_it_fits_and_spares_other_loans(either, extracts):
+    requests = [(key, "2024-01-01", 3, 31, 1) for key in range(120)] + [(999, "2024-01-01", 4, 41, 1)]
+    folder, rates = extracts(**BANK | {"deferral_requests": requests}), [ProductRate("Automo", Decimal("0.5"))]
+    values = list(accumulate(range(120), lambda value, _: (3 * value + 1) // 2, initial=1025))[1:]
+    replayed = rows_of(deferral_replay(either, folder, rates=rates))
+    assert [row[3] for row in replayed] == [value if value < 2**63 else None for value in values] + [700]
+
+
 def test_the_exported_schedules_are_in_order(large, awkward, output):
     deferred_schedule_listing(large, awkward, output)
     lines = [(row["nro_solic_credito"], row["line_no"]) for row in exported_rows(output, "deferred_schedule_listing")]

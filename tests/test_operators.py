@@ -14,13 +14,13 @@ from duebook.errors import SchemaMismatch
 from duebook.operators import mutations
 from duebook.operators.components import connected_components
 from duebook.operators.constraints import missing_values, oversized_values, repeated_keys
-from duebook.operators.lookups import IdRange, last_row_per_key, match_band, match_exactly_one
+from duebook.operators.lookups import last_row_per_key, match_band, match_exactly_one, narrow
 from duebook.operators.ordering import in_order, number_rows, running_totals
 from duebook.operators.sampling import stratified_sample
 from duebook.operators.sequences import consecutive_runs, count_ids, count_reversals
 from duebook.operators.skew import hot_keys, lookup_join, with_key_aggregates
 from duebook.sources.tables import literal_rows
-from tests.support import nulls_last, rows_of
+from tests.support import as_if_large, nulls_last, rows_of
 
 
 def skewed_rows(count):
@@ -88,10 +88,10 @@ class TestHotKeys:
         ],
         ids=["lookup_join", "with_key_aggregates", "running_totals", "number_rows"],
     )
-    def test_identical_copies_are_spread_over_tasks(self, large, operator):
-        zero = F.shiftright("id", 20)
+    def test_identical_copies_are_spread_over_tasks(self, spark, operator):
+        large, zero = as_if_large(spark, partitions=16), F.shiftright("id", 20)
         copies = large.range(8000, numPartitions=32).select(zero.alias("key"), zero.alias("value"))
-        assert largest_share(operator(copies)) < 0.6
+        assert largest_share(operator(copies)) < 0.4
 
 
 class TestOrdering:
@@ -160,11 +160,11 @@ class TestLookups:
         found = last_row_per_key(frame(spark, rows), "key", "id", ["value"], {"greatest": "value"})
         assert rows_of(found) == nulls_last(last(*entry) for entry in by_key(rows).items())
 
-    def test_an_id_range_keeps_every_row_that_a_batch_names(self, large):
-        table = large.range(100)
-        batch = frame(large, [(40,), (None,), (42,)], "id long")
-        assert rows_of(IdRange(batch, "id").narrow(table)) == [(40,), (41,), (42,)]
-        assert rows_of(IdRange(batch.limit(0), "id").narrow(table)) == []
+    def test_a_small_batch_narrows_a_table_to_its_keys_and_a_large_one_to_their_range(self, spark, large):
+        for session, kept in ((spark, [(40,), (42,)]), (large, [(40,), (41,), (42,)])):
+            table, batch = session.range(2_000_000), frame(session, [(40,), (None,), (42,), (42,)], "id long")
+            assert rows_of(narrow(table, batch, "id")) == kept
+            assert rows_of(narrow(table, batch.limit(0), "id")) == []
 
 
 class TestMutations:

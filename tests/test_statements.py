@@ -1,4 +1,4 @@
-"""Every job that SQL can state returns what its statement returns.
+"""Every job that SQL can state returns what its statement returns, by a plan that would scale.
 
 On tables this small a job spends its time in planning, on one core, so the jobs of a class run side by side.
 """
@@ -6,7 +6,7 @@ On tables this small a job spends its time in planning, on one core, so the jobs
 import pytest
 
 from duebook.catalog import jobs, statement
-from tests.support import assert_matches_sql, data_folder, run_selected_jobs
+from tests.support import assert_matches_sql, checking_written_plans, data_folder, run_selected_jobs
 
 STATED = [job for job in jobs().values() if statement(job)]
 every_stated_job = pytest.mark.parametrize("job", STATED, ids=lambda job: job.__name__)
@@ -27,7 +27,8 @@ class TestOnAwkwardRowsWithHotKeysInAnotherTimeZone:
     @pytest.fixture(scope="class")
     @classmethod
     def results(cls, request, large, awkward):
-        yield from run_selected_jobs(request, large, awkward)
+        with checking_written_plans():
+            yield from run_selected_jobs(request, large, awkward)
 
     @every_stated_job
     def test_matches(self, results, job, awkward):
