@@ -86,10 +86,10 @@ def _session() -> SparkSession:
 
 
 def _list(options: argparse.Namespace) -> None:
+    lines = []
     for module, members in groupby(jobs().values(), key=lambda job: job.__module__):
-        print(module)
-        for job in members:
-            print(f"  {job.__name__:30}{inspect.getdoc(job).splitlines()[0]}")
+        lines += [module, *(f"  {job.__name__:30}{inspect.getdoc(job).splitlines()[0]}" for job in members)]
+    sys.stdout.write("\n".join(lines) + "\n")
 
 
 def _describe(options: argparse.Namespace) -> None:

@@ -16,9 +16,9 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.sources.sizes import is_small
+from duebook.sources.sizes import has_small_input, is_small
 
-# A key is hot from about this many rows on, unless the session sets another number.
+# A key is hot if it would fill half a shuffle partition on its own and has at least about this many rows.
 HOT_KEY_ROWS_SETTING = "spark.duebook.hotKeyRows"
 HOT_KEY_ROWS = 100_000
 
@@ -50,12 +50,6 @@ def hot_keys(census: DataFrame, keys: Keys, via: DataFrame | None = None) -> lis
     return known[question]
 
 
-def is_among(rows: DataFrame, keys: Keys, hot: Sequence[int]) -> Column:
-    """Whether a row's key is one of those that `hot_keys` found. Never null."""
-    # Equal numbers of different types hash differently, so the key is read with the types of `rows`.
-    return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in key_list(keys))).isin(list(hot))
-
-
 def split_hot(
     rows: DataFrame, keys: Keys, census: DataFrame | None = None, via: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -63,7 +57,7 @@ def split_hot(
     hot = hot_keys(rows if census is None else census, keys, via)
     if not hot:
         return rows, None
-    is_hot = is_among(rows, keys, hot)
+    is_hot = _is_among(rows, keys, hot)
     return rows.where(~is_hot), rows.where(is_hot)
 
 
@@ -115,23 +109,34 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str,
     """
     if not hot:
         return rows.join(lookup, keys, how)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = is_among(rows, keys, hot)
+    salts, is_hot = _shuffle_partitions(rows), _is_among(rows, keys, hot)
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def _sample_hot_keys(census: DataFrame, keys: list[str], via: DataFrame | None) -> list[int]:
-    columns = keys if via is None else [name for name in via.columns if name in census.columns]
-    census = census.select(columns)
-    if is_small(census):
+    if has_small_input(census):
         return []
-    threshold = int(census.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
-    fraction = min(SAMPLED_PER_HOT_KEY / threshold, 1.0)
-    sample = census.sample(fraction, seed=0)
+    least_rows = int(census.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+    fraction = min(SAMPLED_PER_HOT_KEY / least_rows, 1.0)
+    columns = keys if via is None else [name for name in via.columns if name in census.columns]
+    sample = census.select(columns).sample(fraction, seed=0)
     if via is not None:
         sample = sample.join(via, columns)
-    counts = sample.groupBy(F.xxhash64(*keys).alias("key")).count()
-    frequent = counts.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"), "key")
-    return [row.key for row in frequent.limit(MAX_HOT_KEYS).collect()]
+
+    # The rollup adds the size of the whole sample, under the key null; a hash is never null.
+    counts = sample.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
+    frequent = counts.where(F.col("count") >= least_rows * fraction).orderBy(F.desc("count"), "key")
+    sizes = dict(frequent.limit(MAX_HOT_KEYS + 1).collect())
+    per_partition = sizes.pop(None, 0) / _shuffle_partitions(census)
+    return [key for key, size in sizes.items() if size >= per_partition / 2]
+
+
+def _is_among(rows: DataFrame, keys: Keys, hot: Sequence[int]) -> Column:
+    # Equal numbers of different types hash differently, so both sides of a join use the types of `rows`.
+    return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in key_list(keys))).isin(list(hot))
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

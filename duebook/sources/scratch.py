@@ -13,7 +13,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from duebook.sources.files import OwnFolder
-from duebook.sources.sizes import is_small
+from duebook.sources.sizes import has_small_input
 
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
@@ -65,7 +65,7 @@ def materialize_and_measure(
 
 def reusable(rows: DataFrame, label: str) -> DataFrame:
     """Rows that will be read several times: large ones are materialized, small ones are cheaper to recompute."""
-    return rows if is_small(rows) else materialize(rows, label)
+    return rows if has_small_input(rows) else materialize(rows, label)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

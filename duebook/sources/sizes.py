@@ -1,4 +1,8 @@
-"""Telling small inputs from large ones without running a job."""
+"""Telling small inputs from large ones without running a job.
+
+The sizes are the statistics that `explain("cost")` prints, and the yardstick is the session's broadcast
+threshold. Input of unknown size counts as large.
+"""
 
 from __future__ import annotations
 
@@ -6,17 +10,21 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
 
+def has_small_input(rows: DataFrame) -> bool:
+    """Whether all the files behind the rows, taken together, are small."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(_bytes(inputs.apply(index)) for index in range(inputs.size())) <= _threshold(rows)
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether all the files behind the rows, or Spark's estimate of the rows, fit the broadcast threshold.
-
-    These are the statistics that `explain("cost")` prints. Input of unknown size counts as large.
-    """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    query = rows._jdf.queryExecution()
-    inputs = query.analyzed().collectLeaves()
-    if sum(_bytes(inputs.apply(index)) for index in range(inputs.size())) <= limit:
-        return True
-    return limit >= 0 and _bytes(query.optimizedPlan()) <= limit
+    """Whether the files behind the rows are small, or Spark's estimate of the rows themselves is."""
+    if _threshold(rows) < 0:
+        return False
+    return has_small_input(rows) or _bytes(rows._jdf.queryExecution().optimizedPlan()) <= _threshold(rows)
+
+
+def _threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def _bytes(plan: JavaObject) -> int:
