@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from datetime import date
 from itertools import groupby
 from pathlib import Path
-from typing import get_type_hints
+from typing import Any, get_type_hints
 
 from pyspark.sql import SparkSession
 
@@ -52,7 +52,9 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", help="run a job and print the first rows of its result")
     run.add_argument("job", type=_job)
-    run.add_argument("--source", required=True, help="the folder of extracts")
+    origin = run.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--source", help="the folder of extracts")
+    origin.add_argument("--database", help="a catalog database that holds the source tables")
     run.add_argument("--output", help="the folder of stored tables; required by the jobs that store any")
     run.add_argument("--as-of", type=date.fromisoformat, metavar="DATE", help="the process date, as 2024-06-15")
     run.add_argument("--parameters", type=Path, metavar="FILE", help="a TOML file of the job's parameters")
@@ -72,6 +74,11 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("--release", type=int, help="an earlier release to read")
     show.add_argument("--rows", type=int, default=20, help="how many rows to print")
     show.set_defaults(command=_show)
+
+    restore = commands.add_parser("restore", help="undo all changes to an output folder since an earlier release")
+    restore.add_argument("output")
+    restore.add_argument("release", type=int)
+    restore.set_defaults(command=_restore)
     return parser
 
 
@@ -99,31 +106,42 @@ def _describe(options: argparse.Namespace) -> None:
 
 
 def _run(options: argparse.Namespace) -> None:
-    job, documents = options.job, []
-    if options.parameters:
-        documents.append(options.parameters.read_text(encoding="utf-8"))
-    if options.as_of:
-        by_year = "accreditation_year" in defaults(job)
-        documents.append(f"accreditation_year = {options.as_of.year}" if by_year else f"as_of = {options.as_of}")
-    arguments = read_parameters(job, documents + options.set)
-
-    stores_tables = "output" in inspect.signature(job).parameters
-    if stores_tables != bool(options.output):
-        raise BadParameter(f"{job.__name__} " + ("needs --output" if stores_tables else "stores no table; use --save"))
-    if stores_tables:
-        arguments["output"] = options.output
-
-    spark, source = _session(), options.source
-    if get_type_hints(job)["source"] == Source:
-        # A column that an extract lacks would otherwise be read as null.
-        source = Sources.of(spark, source, verify=True)
-    result = job(spark, source, **arguments)
+    arguments = _parameters(options) | _output(options)
+    result = options.job(_session(), _source(options), **arguments)
     if options.save:
         result.write.parquet(options.save)
     else:
         result.show(options.rows, truncate=60)
 
 
+def _parameters(options: argparse.Namespace) -> dict[str, Any]:
+    documents = [options.parameters.read_text(encoding="utf-8")] if options.parameters else []
+    if options.as_of:
+        by_year = "accreditation_year" in defaults(options.job)
+        documents.append(f"accreditation_year = {options.as_of.year}" if by_year else f"as_of = {options.as_of}")
+    return read_parameters(options.job, documents + options.set)
+
+
+def _output(options: argparse.Namespace) -> dict[str, str]:
+    stores_tables = "output" in inspect.signature(options.job).parameters
+    if stores_tables and not options.output:
+        raise BadParameter(f"{options.job.__name__} stores tables and needs --output")
+    if options.output and not stores_tables:
+        raise BadParameter(f"{options.job.__name__} stores no table; use --save to keep its result")
+    return {"output": options.output} if stores_tables else {}
+
+
+def _source(options: argparse.Namespace) -> Source:
+    if get_type_hints(options.job)["source"] != Source:
+        if options.database:
+            raise BadParameter(f"{options.job.__name__} reads files and needs --source")
+        return options.source
+    if options.database:
+        return Sources.from_catalog(_session(), options.database)
+    # Unverified, a column that an extract lacks would be read as null.
+    return Sources.of(_session(), options.source, verify=True)
+
+
 def _status(options: argparse.Namespace) -> None:
     warehouse = Warehouse(_session(), options.output)
     stored = warehouse.snapshot()
@@ -141,3 +159,7 @@ def _show(options: argparse.Namespace) -> None:
     if options.table not in stored.tables:
         raise BadParameter(f"there is no table {options.table}; the folder has {', '.join(stored.tables) or 'none'}")
     stored.read(stored.tables[options.table]).show(options.rows, truncate=60)
+
+
+def _restore(options: argparse.Namespace) -> None:
+    Warehouse(_session(), options.output).restore(options.release)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.dates import midnight
 from duebook.functions.money import or_zero
+from duebook.operators.lookups import join_codes
 from duebook.sources.schemas import BIGINT, DATE, DOUBLE, Table
 from duebook.sources.tables import Source, Sources
 from duebook.sources.warehouse import Warehouse
@@ -45,7 +46,7 @@ def visit_demand_forecast(
     counted = seen.select("esp_id", F.datediff("fecha_atencion", F.lit(start)).alias("day"), F.lit(1).alias("visits"))
     horizon = F.explode(F.sequence(F.lit(0), F.lit(HORIZON_DAYS - 1)))
     daily = (
-        counted.join(sources.specialties, "esp_id", "left_semi")
+        join_codes(counted, sources.specialties, "esp_id", "left_semi")
         .union(sources.specialties.select("esp_id", horizon, F.lit(0)))
         .groupBy("esp_id", "day")
         .agg(F.sum("visits").alias("actual"))

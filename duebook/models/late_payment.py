@@ -5,20 +5,22 @@ from __future__ import annotations
 import logging
 from dataclasses import asdict
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.defaults import PROCESS_DATE
-from duebook.functions.dates import midnight, whole_years
-from duebook.functions.money import or_zero
+from duebook.functions.dates import midnight
+from duebook.functions.money import or_zero, total
 from duebook.models.logistic import LogisticModel, fit_logistic, publish_scores, smoothed_log_odds
 from duebook.operators.skew import lookup_join
 from duebook.plans.fines.pricing import bills
+from duebook.session import side_by_side
 from duebook.sources.schemas import BIGINT, BOOLEAN, DOUBLE, Table
-from duebook.sources.scratch import materialize_and_measure, scratch_scope
+from duebook.sources.scratch import materialize, scratch_scope
 from duebook.sources.tables import Source, Sources
-from duebook.sources.warehouse import Snapshot, Warehouse
+from duebook.sources.warehouse import Figures, Release, Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -49,55 +51,56 @@ def late_payment_risk(
     A score rests on the payment term, the patient's age, and how often the patient's and the
     specialty's earlier bills were late. Payments of the scored bills are used only to rate the model.
     """
-    warehouse = Warehouse(spark, output)
+    sources, warehouse = Sources.of(spark, source), Warehouse(spark, output)
     earlier = F.col("fecha_venc_pago") < midnight(cutoff)
-    sizes = {"count": F.count_if(earlier), "positives": F.count_if(earlier & F.col("is_late"))}
     with scratch_scope(spark):
-        cases, training = materialize_and_measure(bill_cases(Sources.of(spark, source), as_of), "bills", sizes)
-        _train(cases.where(earlier), warehouse, **training)
-        quality = publish_scores(warehouse, RISKS, score_bills(cases.where(~earlier), warehouse.snapshot()), "is_late")
-    log.info("late payment risk: %s", quality)
+        cases = materialize(bill_cases(sources, as_of), "bills")
+        _train(cases.where(earlier), sources, warehouse)
+        scores = score_bills(cases.where(~earlier), sources, warehouse.snapshot())
+        log.info("late payment risk: %s", publish_scores(warehouse, RISKS, scores, "is_late"))
     return warehouse.read(RISKS)
 
 
 def bill_cases(sources: Sources, due_before: date) -> DataFrame:
     """One row per bill that has a visit and falls due before a date, with its outcome and its circumstances."""
-    due, visits = F.col("fecha_venc_pago"), sources.visits
-    billed = bills(sources.payments).where(due < midnight(due_before)).join(visits, "ate_id")
-    births = sources.patients.select("pac_run", "fecha_nacimiento")
-    return lookup_join(billed, births, "pac_run", "left", census=visits).select(
+    due = F.col("fecha_venc_pago")
+    billed = bills(sources.payments).where(due < midnight(due_before)).join(sources.visits, "ate_id")
+    return billed.select(
         "ate_id",
         *TRACK_RECORDS,
         due,
         F.datediff(due, "fecha_atencion").alias("term_days"),
-        whole_years(F.col("fecha_nacimiento"), due).alias("age"),
         F.coalesce(F.col("fecha_pago") > due, F.lit(True)).alias("is_late"),
     )
 
 
-def score_bills(cases: DataFrame, stored: Snapshot) -> DataFrame:
+def score_bills(cases: DataFrame, sources: Sources, stored: Snapshot) -> DataFrame:
     """Add the `risk` that the saved model gives to each case."""
     saved = stored.journal[MODEL]
-    features = _features(saved["base_rate"], own_bill_counted=False)
-    return _with_track_records(cases, stored).withColumn("risk", LogisticModel(**saved["regression"]).risk(features))
+    risk = LogisticModel(**saved["regression"]).risk(_features(saved["base_rate"], own_bill_counted=False))
+    return _with_background(cases, sources, stored).withColumn("risk", risk)
+
 
+def _train(cases: DataFrame, sources: Sources, warehouse: Warehouse) -> None:
+    def store_record(release: Release, key: str) -> Figures:
+        table = TRACK_RECORDS[key]
+        record = cases.groupBy(key).agg(F.count("*"), F.count_if("is_late")).toDF(*table.columns)
+        return release.replace(table, record, {"bills": total(f"{key}_bills"), "late": total(f"{key}_late")})
 
-def _train(cases: DataFrame, warehouse: Warehouse, count: int, positives: int) -> None:
-    base_rate = (positives + 1) / (count + 2)
     with warehouse.release() as release:
-        for key, table in TRACK_RECORDS.items():
-            record = cases.where(F.isnotnull(key)).groupBy(key).agg(F.count("*"), F.count_if("is_late"))
-            release.replace(table, record.toDF(*table.columns))
+        seen, _ = side_by_side(warehouse.spark, *(partial(store_record, release, key) for key in TRACK_RECORDS))
+        base_rate = (seen["late"] + 1) / (seen["bills"] + 2)
         features = _features(base_rate, own_bill_counted=True)
-        regression = fit_logistic(_with_track_records(cases, release), "is_late", features)
+        regression = fit_logistic(_with_background(cases, sources, release), "is_late", features)
         release.record(MODEL, {"base_rate": base_rate, "regression": asdict(regression)})
 
 
-def _with_track_records(cases: DataFrame, stored: Snapshot) -> DataFrame:
-    rows = cases
-    for key, table in TRACK_RECORDS.items():
-        rows = lookup_join(rows, stored.read(table), key, "left", census=cases)
-    return rows
+def _with_background(cases: DataFrame, sources: Sources, stored: Snapshot) -> DataFrame:
+    """Add both track records and the birth date. A patient's facts are joined first, so bills are shuffled once."""
+    births = sources.patients.select("pac_run", "fecha_nacimiento")
+    patients = stored.read(TRACK_RECORDS["pac_run"]).join(births, "pac_run", "full")
+    rows = lookup_join(cases, patients, "pac_run", "left", census=sources.visits)
+    return lookup_join(rows, stored.read(TRACK_RECORDS["esp_id"]), "esp_id", "left", census=sources.visits)
 
 
 def _features(base_rate: float, own_bill_counted: bool) -> dict[str, Column]:
@@ -109,7 +112,8 @@ def _features(base_rate: float, own_bill_counted: bool) -> dict[str, Column]:
         return smoothed_log_odds(or_zero(late), or_zero(trials), base_rate, PRIOR_BILLS)
 
     term = F.when(F.col("term_days") > 0, F.col("term_days"))
-    age = F.when(F.col("age").between(0, MAX_PLAUSIBLE_AGE), F.col("age"))
+    years = F.year("fecha_venc_pago") - F.year("fecha_nacimiento")
+    age = F.when(years.between(0, MAX_PLAUSIBLE_AGE), years)
     return {
         **{f"record_of_{key}": track_record(key) for key in TRACK_RECORDS},
         "term": or_zero(F.log(term / USUAL_TERM_DAYS)),

@@ -36,9 +36,11 @@ class Segmentation:
 
     @classmethod
     def saved_in(cls, warehouse: Warehouse) -> Segmentation:
+        """The segmentation that was last learned into an output folder."""
         return cls(**warehouse.journal[MODEL])
 
     def point(self) -> list[Column]:
+        """A borrower's three traits in the scaled space."""
         return [(trait - mean) * scale for trait, mean, scale in zip(_traits(), self.means, self.scales)]
 
     def place(self, borrowers: DataFrame) -> DataFrame:

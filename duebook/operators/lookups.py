@@ -11,16 +11,31 @@ from pyspark.sql.types import IntegralType
 from duebook.functions.money import or_zero
 from duebook.functions.rules import first_match
 from duebook.operators.skew import Keys, key_list, lookup_join
-from duebook.sources.sizes import is_small
+from duebook.sources.sizes import input_bytes, is_small
 
 ACCEPTED = "accepted"
 NOT_FOUND = "not_found"
 AMBIGUOUS = "ambiguous"
 
-MAX_BAND_DOMAIN = 2_000_000
+# The bounds on what a code lookup and a band lookup broadcast.
+MAX_CODE_LIST_BYTES = 1 << 20
+MAX_BAND_DOMAIN = 100_000
+
+# Numbers are tallied in blocks of 16.
 TALLY_BITS = 4
 
 
+def join_codes(rows: DataFrame, codes: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join rows to a code list.
+
+    A handful of codes hold all the rows, so a shuffle would keep only as many tasks busy. A list that
+    passes the size check is therefore broadcast, even in a session that has turned broadcasts off.
+    """
+    if input_bytes(codes) <= MAX_CODE_LIST_BYTES:
+        return rows.join(F.broadcast(codes), on, how)
+    return lookup_join(rows, codes, on, how)
+
+
 def match_exactly_one(
     requests: DataFrame, table: DataFrame, on: Keys, columns: Sequence[str], *, census: DataFrame | None = None
 ) -> DataFrame:

@@ -38,6 +38,11 @@ def key_list(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that a shuffle of the rows is spread over."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_keys(census: DataFrame, keys: Keys, via: DataFrame | None = None) -> list[int]:
     """Hashes of a table's hot keys, null among them if it is hot. A table is sampled once per key.
 
@@ -109,7 +114,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str,
     """
     if not hot:
         return rows.join(lookup, keys, how)
-    salts, is_hot = _shuffle_partitions(rows), _is_among(rows, keys, hot)
+    salts, is_hot = shuffle_partitions(rows), _is_among(rows, keys, hot)
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
@@ -129,14 +134,10 @@ def _sample_hot_keys(census: DataFrame, keys: list[str], via: DataFrame | None)
     counts = sample.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
     frequent = counts.where(F.col("count") >= least_rows * fraction).orderBy(F.desc("count"), "key")
     sizes = dict(frequent.limit(MAX_HOT_KEYS + 1).collect())
-    per_partition = sizes.pop(None, 0) / _shuffle_partitions(census)
+    per_partition = sizes.pop(None, 0) / shuffle_partitions(census)
     return [key for key, size in sizes.items() if size >= per_partition / 2]
 
 
 def _is_among(rows: DataFrame, keys: Keys, hot: Sequence[int]) -> Column:
     # Equal numbers of different types hash differently, so both sides of a join use the types of `rows`.
     return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in key_list(keys))).isin(list(hot))
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

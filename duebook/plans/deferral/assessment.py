@@ -14,7 +14,7 @@ from duebook.defaults import PROCESS_DATE
 from duebook.functions.money import or_zero
 from duebook.functions.rules import first_match
 from duebook.functions.text import mentions
-from duebook.operators.lookups import ACCEPTED, AMBIGUOUS, NOT_FOUND, last_row_per_key, narrow
+from duebook.operators.lookups import ACCEPTED, AMBIGUOUS, NOT_FOUND, join_codes, last_row_per_key, narrow
 from duebook.operators.skew import lookup_join
 from duebook.plans.loyalty.scoring import loans_of_year
 from duebook.sources.schemas import LOAN, RATE
@@ -112,7 +112,7 @@ def assess_requests(
 def _named_loans(requests: DataFrame, sources: Sources) -> DataFrame:
     """The requested loans of a known product: their `owner`, their last instalment and if they are `contested`."""
     named = requests.groupBy(LOAN).agg((F.min("request_id") != F.max("request_id")).alias("contested"))
-    loans = sources.loans.join(sources.products, "cod_credito").withColumnRenamed("nro_cliente", "owner")
+    loans = join_codes(sources.loans, sources.products, "cod_credito").withColumnRenamed("nro_cliente", "owner")
     number, *details = LAST_INSTALMENT
     closing = last_row_per_key(narrow(sources.instalments, requests, LOAN), LOAN, number, details)
     return named.join(loans, LOAN).join(closing.withColumnsRenamed(LAST_INSTALMENT), LOAN, "left")

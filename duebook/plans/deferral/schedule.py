@@ -111,6 +111,7 @@ def defer_batch(sources: Sources, warehouse: Warehouse, as_of: date, rates: Sequ
             partial(_store_deferrals, release, sources.instalments, accepted(outcomes)),
             partial(record_decisions, release, outcomes, APPLIED_DEFERRALS, DEFERRAL_REJECTS),
         )
+        figures = {name: count + release.journal.get(run, {}).get(name, 0) for name, count in figures.items()}
         release.record(run, figures)
     log.info("deferral requests: %(accepted)d accepted, %(rejected)d rejected", figures)
     return figures

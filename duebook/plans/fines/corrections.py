@@ -11,6 +11,7 @@ from duebook.defaults import ACCREDITATION_YEAR
 from duebook.functions.money import less_percent, or_zero, total
 from duebook.functions.rules import first_match
 from duebook.functions.text import is_one_of, plain_spelling
+from duebook.operators.lookups import join_codes
 from duebook.plans.fines.pricing import DAILY_RATES, fines_of_year
 from duebook.sources.tables import Source, Sources
 
@@ -49,8 +50,7 @@ def fines_lost_to_spelling(
     intended = misspelled.select("esp_id", meant.cast("long").alias("intended_rate")).dropna()
     lost = less_percent(F.col("dias_morosidad") * F.col("intended_rate"), F.col("porcentaje_descto"))
     return (
-        fines_of_year(sources, accreditation_year - 1, daily_rates)
-        .join(intended, "esp_id")
+        join_codes(fines_of_year(sources, accreditation_year - 1, daily_rates), intended, "esp_id")
         .groupBy("esp_id", name, "intended_rate")
         .agg(F.count("*").alias("payments"), total("dias_morosidad").alias("days_late"), total(lost).alias("lost"))
     )

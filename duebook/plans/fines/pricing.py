@@ -11,7 +11,7 @@ from duebook.functions.dates import in_calendar_year, whole_days, whole_years
 from duebook.functions.money import less_percent
 from duebook.functions.rules import category_value
 from duebook.functions.text import full_name
-from duebook.operators.lookups import match_band
+from duebook.operators.lookups import join_codes, match_band
 from duebook.operators.skew import lookup_join
 from duebook.sources.schemas import PERCENT
 from duebook.sources.tables import Sources
@@ -76,7 +76,7 @@ def price_delays(
         "fecha_nacimiento",
     )
     rows = lookup_join(late, visits, "ate_id", census=census)
-    rows = lookup_join(rows.join(tariff, "esp_id"), patients, "pac_run", census=sources.visits)
+    rows = lookup_join(join_codes(rows, tariff, "esp_id"), patients, "pac_run", census=sources.visits)
 
     paid = F.col("fecha_pago")
     days_late = whole_days(F.col("fecha_venc_pago"), paid)

@@ -13,6 +13,7 @@ from duebook.defaults import ACCREDITATION_YEAR, PROCESS_DATE
 from duebook.functions.dates import in_calendar_year, midnight, whole_years
 from duebook.functions.money import total
 from duebook.functions.rules import first_match, pick
+from duebook.operators.lookups import join_codes
 from duebook.operators.mutations import stack
 from duebook.operators.sampling import stratified_sample
 from duebook.operators.sequences import count_ids
@@ -121,7 +122,7 @@ def fines_row_reconciliation(
     patients = sources.patients.select("pac_run", present.alias("has_patient"))
     linked = lookup_join(dated.where(F.isnull("outcome")), visits, "ate_id", "left")
     linked = lookup_join(linked, patients, "pac_run", "left", census=visits)
-    linked = linked.join(sources.specialties.withColumn("has_specialty", present), "esp_id", "left")
+    linked = join_codes(linked, sources.specialties.withColumn("has_specialty", present), "esp_id", "left")
 
     outcomes = [name for _, name in by_dates + by_links] + ["fined"]
     rows = stack(

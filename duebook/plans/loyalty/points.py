@@ -88,13 +88,13 @@ def serve_requests(sources: Sources, warehouse: Warehouse, rule: PointsRule, run
     progress, request_year = f"{run}/progress", year_of("requested_at")
     with scratch_scope(warehouse.spark):
         resolved = resolve_requests(sources.loyalty_requests, sources)
-        measures = {**outcome_counts(), "years": F.collect_set(request_year)}
+        measures = {**outcome_counts(), "years": F.sort_array(F.collect_set(request_year))}
         outcomes, figures = materialize_and_measure(resolved, "outcomes", measures)
         wanted = accepted(outcomes).select("nro_cliente", (request_year - 1).alias("loan_year")).distinct()
         scores = materialize(score_wanted(wanted, sources, rule), "scores")
 
         merged = warehouse.journal.get(progress, {}).get("years", [])
-        for year in sorted(set(figures.pop("years")) - set(merged)):
+        for year in sorted(set(figures["years"]) - set(merged)):
             merged = [*merged, year]
             with warehouse.release() as release:
                 release.merge(POINTS, scores.where(F.col("loan_year") == year - 1))

@@ -12,7 +12,7 @@ from duebook.functions.money import or_zero, total, whole_units
 from duebook.functions.national_id import format_national_id
 from duebook.functions.rules import first_match, pick
 from duebook.functions.text import full_name, is_one_of, null_if_empty
-from duebook.operators.lookups import match_exactly_one, narrow, with_totals
+from duebook.operators.lookups import join_codes, match_exactly_one, narrow, with_totals
 from duebook.sources.schemas import BIGINT, TEXT, Table
 from duebook.sources.tables import Sources
 
@@ -71,7 +71,7 @@ CURRENT_RULE = PointsRule()
 def members(sources: Sources) -> DataFrame:
     """The customers who take part: those of a known type, with their id and name as printed."""
     name = full_name("pnombre", "snombre", "appaterno", "apmaterno")
-    return sources.customers.join(sources.customer_types, "cod_tipo_cliente").select(
+    return join_codes(sources.customers, sources.customer_types, "cod_tipo_cliente").select(
         "nro_cliente",
         "numrun",
         format_national_id("numrun", "dvrun").alias("run_cliente"),

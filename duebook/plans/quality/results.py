@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.defaults import PROCESS_DATE
-from duebook.functions.text import plain_spelling
+from duebook.functions.rules import first_match
+from duebook.functions.text import is_one_of, mentions, plain_spelling
 from duebook.operators.constraints import oversized_values
 from duebook.operators.lookups import with_totals
 from duebook.operators.mutations import stack
@@ -62,30 +63,35 @@ def check_rule_coverage(
 ) -> DataFrame:
     """Show which codes fall to a rule's default, whether only by their spelling, and how many rows use them."""
     sources = Sources.of(spark, source)
-    # Per code list: the names that the jobs' rules know, and how a name is held against them.
-    vocabularies = {
-        "tipo_cliente": ([rule.bonus_type], F.equal_null),
-        "credito": ([product.fragment for product in rates], F.contains),
-        "especialidad": (list(daily_rates), F.equal_null),
-        "unidad": ([unit for line in policy.destinations for unit in line.categories], F.equal_null),
+    units = [unit for line in policy.destinations for unit in line.categories]
+    tests = {
+        "tipo_cliente": _equals_any([rule.bonus_type]),
+        "credito": _mentions_any([product.fragment for product in rates]),
+        "especialidad": _equals_any(list(daily_rates)),
+        "unidad": _equals_any(units),
     }
 
     def coverage(code_list: str) -> DataFrame:
-        (names, meets), (table, column) = vocabularies[code_list], CODE_USERS[code_list]
-
-        def known(spelling: Callable[[Column | str], Column]) -> Column:
-            found = F.exists(F.lit(names), lambda name: meets(spelling("nombre"), spelling(name)))
-            return F.coalesce(found, F.lit(False))
-
+        (as_written, as_meant), (table, column) = tests[code_list], CODE_USERS[code_list]
         users = sources.raw(table).select(column).toDF("codigo")
-        has_rule = known(F.upper)
         used = with_totals(sources.code_list(code_list), users, "codigo", {"rows_using": F.count("*")}, unique=True)
-        return used.select(
-            "codigo",
-            F.lit(code_list).alias("lista"),
-            has_rule.alias("has_rule"),
-            (~has_rule & known(plain_spelling)).alias("near_miss"),
-            "rows_using",
-        )
-
-    return stack(map(coverage, vocabularies))
+        verdicts = as_written.alias("has_rule"), (~as_written & as_meant).alias("near_miss")
+        return used.select("codigo", F.lit(code_list).alias("lista"), *verdicts, "rows_using")
+
+    return stack(map(coverage, tests))
+
+
+def _equals_any(names: Sequence[str]) -> tuple[Column, Column]:
+    """Whether an entry has one of the names as the jobs compare them, and whether in plain spelling."""
+    plainly = (plain_spelling("nombre") == plain_spelling(F.lit(name)) for name in names)
+    return _any([is_one_of("nombre", names)]), _any(plainly)
+
+
+def _mentions_any(fragments: Sequence[str]) -> tuple[Column, Column]:
+    """Whether an entry mentions one of the fragments as the jobs look for them, and whether in plain spelling."""
+    plainly = (plain_spelling("nombre").contains(plain_spelling(F.lit(fragment))) for fragment in fragments)
+    return _any(mentions("nombre", fragment) for fragment in fragments), _any(plainly)
+
+
+def _any(conditions: Iterable[Column]) -> Column:
+    return first_match(((condition, True) for condition in conditions), False)

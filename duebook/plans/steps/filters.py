@@ -12,6 +12,7 @@ from duebook.defaults import PROCESS_DATE
 from duebook.functions.money import amount_owed
 from duebook.functions.national_id import format_national_id
 from duebook.functions.text import mentions
+from duebook.operators.lookups import join_codes
 from duebook.operators.skew import lookup_join
 from duebook.plans.fines.pricing import paid_late
 from duebook.plans.loyalty.scoring import CURRENT_RULE, PointsRule, loans_of_year, members
@@ -103,7 +104,7 @@ def filter_like(spark: SparkSession, source: Source, *, fragment: str = "Hipotec
     """Find the loans whose product name mentions a fragment; by default, the mortgages."""
     sources = Sources.of(spark, source)
     products = sources.products.where(mentions("nombre_credito", fragment))
-    return sources.loans.join(products, "cod_credito").select(LOAN, "nombre_credito")
+    return join_codes(sources.loans, products, "cod_credito").select(LOAN, "nombre_credito")
 
 
 FILTER_LIKE_SQL = """

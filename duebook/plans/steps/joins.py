@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from duebook.defaults import PROCESS_DATE
 from duebook.functions.dates import whole_years
-from duebook.operators.lookups import match_exactly_one, overall, with_totals
+from duebook.operators.lookups import join_codes, match_exactly_one, overall, with_totals
 from duebook.operators.skew import lookup_join
 from duebook.plans.fines.pricing import with_age_discount
 from duebook.plans.loyalty.scoring import loans_of_year
@@ -21,7 +21,7 @@ from duebook.sources.tables import Source, Sources
 def join_inner(spark: SparkSession, source: Source) -> DataFrame:
     """Name each loan's product. Loans of an unknown product drop out."""
     sources = Sources.of(spark, source)
-    return sources.loans.join(sources.products, "cod_credito").select(LOAN, "nro_cliente", "nombre_credito")
+    return join_codes(sources.loans, sources.products, "cod_credito").select(LOAN, "nro_cliente", "nombre_credito")
 
 
 JOIN_INNER_SQL = """
@@ -34,7 +34,7 @@ JOIN catalogo ON lista = 'credito' AND codigo = cod_credito
 def join_multiway(spark: SparkSession, source: Source) -> DataFrame:
     """Put each payment row beside its visit, specialty and patient."""
     sources = Sources.of(spark, source)
-    billed = lookup_join(sources.payments, sources.visits, "ate_id").join(sources.specialties, "esp_id")
+    billed = join_codes(lookup_join(sources.payments, sources.visits, "ate_id"), sources.specialties, "esp_id")
     rows = lookup_join(billed, sources.patients.select("pac_run", "fecha_nacimiento"), "pac_run", census=sources.visits)
     return rows.select("ate_id", "fecha_pago", "fecha_atencion", "especialidad_atencion", "pac_run", "fecha_nacimiento")
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from duebook.defaults import PROCESS_DATE
 from duebook.functions import text
 from duebook.functions.national_id import format_national_id
+from duebook.operators.lookups import join_codes
 from duebook.operators.skew import lookup_join
 from duebook.plans.credentials.derivation import initial_password, login, password_letters
 from duebook.plans.deferral.assessment import DEFERRAL_RATES, ProductRate, request_rate
@@ -37,7 +38,7 @@ TIERED_POINTS_SQL = "SELECT nro_cliente, loan_year, amount, points FROM {{loyalt
 def pattern_rate(spark: SparkSession, source: Source, *, rates: Sequence[ProductRate] = DEFERRAL_RATES) -> DataFrame:
     """Quote the rate for every request that names a loan of a known product, valid or not."""
     sources = Sources.of(spark, source)
-    requests, products = sources.deferral_requests, sources.loans.join(sources.products, "cod_credito")
+    requests, products = sources.deferral_requests, join_codes(sources.loans, sources.products, "cod_credito")
     named = lookup_join(requests.distinct(), products.select(LOAN, "nombre_credito"), LOAN, census=requests)
     return named.select("request_id", request_rate("nombre_credito", F.col("cant_postergar"), rates).alias("rate"))
 
@@ -117,7 +118,7 @@ DERIVE_PASSWORD_SQL = "SELECT id_emp, clave_usuario FROM {{employee_credentials}
 def category_rate(spark: SparkSession, source: Source, *, daily_rates: Mapping[str, int] = DAILY_RATES) -> DataFrame:
     """Give every visit of a known specialty the daily fine for paying it late."""
     sources = Sources.of(spark, source)
-    return sources.visits.join(specialty_rates(sources, daily_rates), "esp_id").select("ate_id", "daily_rate")
+    return join_codes(sources.visits, specialty_rates(sources, daily_rates), "esp_id").select("ate_id", "daily_rate")
 
 
 CATEGORY_RATE_SQL = "SELECT ate_id, daily_rate FROM atencion JOIN {{specialty_rates}} USING (esp_id)"

@@ -17,6 +17,7 @@ from duebook.functions.national_id import format_national_id
 from duebook.functions.rules import Decision, decide
 from duebook.functions.text import full_name, join_text, slice_text
 from duebook.operators.constraints import repeated_keys, violation_counts
+from duebook.operators.lookups import join_codes
 from duebook.operators.ordering import in_order, number_rows
 from duebook.sources.schemas import BIGINT, TEXT, Table
 from duebook.sources.scratch import materialize_and_measure
@@ -72,6 +73,7 @@ class ServicePolicy:
     mail_domain: str = "medicocktk.cl"
 
     def destination(self, visits: Column) -> Column:
+        """The service for a doctor of the row's `unidad` with that many visits."""
         return decide("unidad", visits, self.destinations, self.default)
 
     def mail_address(self) -> Column:
@@ -89,6 +91,7 @@ CURRENT_POLICY = ServicePolicy()
 
 
 def visits_of_year(visits: DataFrame, year: int) -> DataFrame:
+    """The visits dated in a calendar year."""
     return visits.where(in_calendar_year(F.col("fecha_atencion"), year))
 
 
@@ -99,7 +102,7 @@ def workloads(visits: DataFrame, year: int) -> DataFrame:
 
 def unit_doctors(sources: Sources) -> DataFrame:
     """The doctors who belong to a known unit, with its name."""
-    return sources.doctors.join(sources.units, "uni_id")
+    return join_codes(sources.doctors, sources.units, "uni_id")
 
 
 def assign_doctors(sources: Sources, year: int, policy: ServicePolicy = CURRENT_POLICY) -> tuple[DataFrame, int]:

@@ -11,7 +11,7 @@ from duebook.defaults import PROCESS_DATE
 from duebook.functions.dates import in_calendar_year, year_of
 from duebook.functions.money import or_zero, total, whole_units
 from duebook.functions.rules import first_match
-from duebook.operators.lookups import overall, with_totals
+from duebook.operators.lookups import join_codes, overall, with_totals
 from duebook.operators.skew import lookup_join
 from duebook.plans.workload.assignment import CURRENT_POLICY, ServicePolicy, unit_doctors, visits_of_year
 from duebook.sources.scratch import materialize_and_measure, reusable
@@ -33,7 +33,7 @@ def doctor_workload_peaks(spark: SparkSession, source: Source) -> DataFrame:
     keeps the window over a year small.
     """
     sources = Sources.of(spark, source)
-    staff = sources.doctors.join(sources.units.withColumn("in_unit", F.lit(True)), "uni_id", "left")
+    staff = join_codes(sources.doctors, sources.units.withColumn("in_unit", F.lit(True)), "uni_id", "left")
     levels = (
         yearly_workloads(sources.visits)
         .join(staff.withColumn("known", F.lit(True)), "med_run", "left")

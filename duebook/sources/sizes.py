@@ -10,10 +10,15 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
 
-def has_small_input(rows: DataFrame) -> bool:
-    """Whether all the files behind the rows, taken together, are small."""
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all the files behind the rows."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(_bytes(inputs.apply(index)) for index in range(inputs.size())) <= _threshold(rows)
+    return sum(_bytes(inputs.apply(index)) for index in range(inputs.size()))
+
+
+def has_small_input(rows: DataFrame) -> bool:
+    """Whether the files behind the rows, taken together, are small."""
+    return input_bytes(rows) <= _threshold(rows)
 
 
 def is_small(rows: DataFrame) -> bool:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from duebook.errors import ConcurrentRelease
+from duebook.errors import ConcurrentRelease, Refusal
 from duebook.operators.mutations import stack, upsert_by_key, upsert_in_turn
 from duebook.sources.files import Folder, OwnFolder
 from duebook.sources.schemas import Table
@@ -277,13 +277,8 @@ class Warehouse:
         except Exception:
             release.abandon()
             raise
-        if release.abandoned:
-            return
-        try:
-            self._releases.create_text(_release_file(release.version), release.to_json())
-        except FileExistsError as taken:
-            release.abandon()
-            raise ConcurrentRelease(f"release {release.version} of {self.folder} already exists") from taken
+        if not release.abandoned:
+            self._publish(release)
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one table in a release of its own, and return its stored rows."""
@@ -291,6 +286,14 @@ class Warehouse:
             release.replace(table, rows)
         return release.read(table)
 
+    def restore(self, version: int) -> None:
+        """Undo everything since an earlier release by publishing its tables and its journal again."""
+        release = Release(self.spark, self.folder, self.version + 1, self._content(version))
+        for table in release.tables.values():
+            if not all(Folder(self.spark, location).names() for location in release.locations(table)):
+                raise Refusal(f"the files of {table.name} in release {version} have been cleared away")
+        self._publish(release)
+
     def superseded(self, keep: int = 1) -> list[str]:
         """The data folders that none of the latest `keep` releases needs, for the operator to clear away.
 
@@ -305,6 +308,13 @@ class Warehouse:
         written = (f"{folder.path}/{name}" for folder in folders for name in folder.names() if name.startswith("data-"))
         return [path for path in written if path not in needed]
 
+    def _publish(self, release: Release) -> None:
+        try:
+            self._releases.create_text(_release_file(release.version), release.to_json())
+        except FileExistsError as taken:
+            release.abandon()
+            raise ConcurrentRelease(f"release {release.version} of {self.folder} already exists") from taken
+
     def _content(self, version: int) -> dict[str, Any]:
         return json.loads(self._releases.read_text(_release_file(version))) if version else {}
 

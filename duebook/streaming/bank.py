@@ -157,6 +157,7 @@ def _changed_instalments(chains: DataFrame, census: DataFrame) -> DataFrame:
 
 
 def _loan_endings(stored: Snapshot) -> DataFrame:
+    """One row per loan with a granted request, and the instalment that now closes it."""
     loans = (
         stored.read(DEFERRALS_GRANTED)
         .groupBy(LOAN)
@@ -168,11 +169,12 @@ def _loan_endings(stored: Snapshot) -> DataFrame:
             F.max("last_value").alias("original_value"),
         )
     )
+    extended = F.col("new_instalments") > 0
     return loans.join(stored.read(DEFERRED_INSTALMENTS), list(INSTALMENTS.key), "left").select(
         LOAN,
         "requests",
         "new_instalments",
         F.col("nro_cuota").alias("last_nro_cuota"),
-        F.coalesce("fecha_venc_cuota", "original_due").alias("last_due"),
-        F.coalesce("valor_cuota", "original_value").alias("last_value"),
+        F.when(extended, F.col("fecha_venc_cuota")).otherwise(F.col("original_due")).alias("last_due"),
+        F.when(extended, F.col("valor_cuota")).otherwise(F.col("original_value")).alias("last_value"),
     )

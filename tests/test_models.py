@@ -78,7 +78,7 @@ def test_late_payments_are_foreseen_from_earlier_bills_alone(spark, output):
 
     risks = rows_of(scored, "ate_id", "risk")
     cases = bill_cases(sources, PROCESS_DATE).where("year(fecha_venc_pago) = 2024")
-    assert rows_of(score_bills(cases, stored), "ate_id", "risk") == risks
+    assert rows_of(score_bills(cases, sources, stored), "ate_id", "risk") == risks
     unknown = blanked(sources.payments, "year(fecha_venc_pago) >= 2024", "fecha_pago")
     assert rows_of(late_payment_risk(spark, sources.replacing(schemas.PAYMENTS, unknown)), "ate_id", "risk") == risks
 

@@ -4,11 +4,13 @@ import re
 
 import pytest
 
-from duebook.catalog import jobs
+from duebook.catalog import jobs, statement
 from duebook.operators.lookups import narrow
 from duebook.operators.skew import HOT_KEY_ROWS_SETTING
+from duebook.sources.buckets import bucketed_copy
+from duebook.sources.schemas import PAYMENTS, VISITS
 from duebook.sources.tables import Sources
-from tests.support import as_if_large, assert_scales, data_folder, plan_of
+from tests.support import as_if_large, assert_matches_sql, assert_scales, data_folder, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -85,9 +87,26 @@ def test_only_finalists_are_shuffled_for_the_top_ten(plan):
     assert re.search(r"row_number\(\), 10, Partial", plan("top_fined_patients"))
 
 
-def test_of_large_tables_only_the_age_bands_are_broadcast(plan):
-    assert operators(plan("deferral_replay"), "BroadcastExchange") == 0
-    assert operators(plan("top_fined_patients"), "BroadcastExchange") == 1
+def test_beside_large_tables_only_code_lists_and_age_bands_are_broadcast(plan):
+    assert operators(plan("deferral_replay"), "BroadcastExchange") == 1
+    assert operators(plan("top_fined_patients"), "BroadcastExchange") == 2
+
+
+def test_bucketed_tables_need_no_shuffle_by_loan_or_visit(even, plan, tmp_path):
+    folder = data_folder("sf0.001")
+    even.sql(f"CREATE DATABASE bucketed LOCATION '{tmp_path}'")
+    copies = bucketed_copy(Sources.of(even, folder), "bucketed")
+    for name, saved in {"loan_arrears_aging": 2, "last_instalment_per_loan": 2, "overdue_bills_daily": 2}.items():
+        result = jobs()[name](even, copies)
+        assert operators(plan_of(result), "Exchange") == operators(plan(name), "Exchange") - saved
+        assert_matches_sql(result, statement(jobs()[name]), folder)
+
+
+def test_a_table_with_a_hot_key_is_not_bucketed(large, awkward, tmp_path):
+    large.sql(f"CREATE DATABASE skewed LOCATION '{tmp_path}'")
+    copies = bucketed_copy(Sources.of(large, awkward), "skewed", [VISITS, PAYMENTS])
+    assert operators(plan_of(copies.visits.groupBy("ate_id").count()), "Exchange") == 0
+    assert operators(plan_of(copies.payments.groupBy("ate_id").count()), "Exchange") == 1
 
 
 def test_the_check_that_all_jobs_pass_catches_plans_that_would_not_scale(spark):

@@ -1,11 +1,13 @@
 """Arrival order, batch boundaries, repeated deliveries and restarts leave no trace in a stream's tables."""
 
+from decimal import Decimal
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from duebook.catalog import statement
+from duebook.plans.deferral.assessment import ProductRate
 from duebook.plans.deferral.replay import deferral_replay
 from duebook.sources import schemas
 from duebook.sources.warehouse import Warehouse
@@ -69,6 +71,12 @@ def test_a_late_request_takes_its_place_and_corrects_what_follows(spark, extract
     assert [(row[1], row[5]) for row in stored] == [(2, 100), (3, None), (4, 101), (5, None)]
 
 
+def test_a_chain_that_outgrows_its_type_does_not_block_the_stream(spark, extracts):
+    folder = extracts(**BANK | {"deferral_requests": [(key, "2024-01-01", 3, 31, 1) for key in range(60)]})
+    endings = bank.stream_instalment_deferral(spark, folder, rates=[ProductRate("Automo", Decimal(1))])
+    assert rows_of(endings, "last_nro_cuota", "last_value") == [(61, None)]
+
+
 def test_a_payment_may_come_before_its_visit_or_after_it_has_expired(spark, extracts, output):
     folder = extracts(atencion=[(1, 1, 1, 1, "2023-01-01")], pago_atencion=[(2, None, "2024-06-02")])
     columns = ("ate_id", "days_to_pay")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from duebook.errors import ConcurrentRelease, SchemaMismatch
+from duebook.errors import ConcurrentRelease, Refusal, SchemaMismatch
 from duebook.sources import warehouse as storage
 from duebook.sources.schemas import BIGINT, TEXT, Table
 from duebook.sources.tables import literal_rows
@@ -80,6 +80,18 @@ def test_superseded_folders_depend_on_the_releases_kept(warehouse, rows):
     assert (len(warehouse.superseded(keep=1)), warehouse.superseded(keep=9)) == (2, [])
 
 
+def test_an_earlier_release_can_be_restored_while_its_files_exist(warehouse, rows, monkeypatch):
+    warehouse.publish(LEDGER, rows((1, 1)))
+    with warehouse.release() as release:
+        release.replace(LEDGER, rows((1, 2)))
+        release.record("mistake", {})
+    warehouse.restore(1)
+    assert (warehouse.version, warehouse.journal, rows_of(warehouse.read(LEDGER))) == (3, {}, [(1, 1)])
+    monkeypatch.setattr(storage.Folder, "names", lambda folder: [])
+    with pytest.raises(Refusal, match="cleared away"):
+        warehouse.restore(2)
+
+
 def test_the_second_of_two_writers_publishes_nothing(warehouse, rows):
     with pytest.raises(ConcurrentRelease), warehouse.release() as slower:
         slower.replace(LEDGER, rows((1, 1)))
