@@ -49,44 +49,37 @@ def running_totals(
     *,
     size: str | None = None,
     census: DataFrame | None = None,
-    via: DataFrame | None = None,
 ) -> DataFrame:
     """Add, within each key, the sum of each `running` value up to and including the row.
 
     Summing the constant 1 numbers the rows. `size` names a column for the row count of the key.
-    Ordinary keys take a plain window, and hot ones are summed in ranges; `census` and `via` are
-    those of `hot_keys`.
+    `census` stands in for `rows` in the search for hot keys.
     """
-    keys = key_list(keys)
-    running = {name: or_zero(value) for name, value in running.items()}
-    ordinary, hot = split_hot(rows, keys, census, via)
-    totals = _windowed(ordinary, keys, order, running, size)
-    return totals if hot is None else totals.unionByName(_summed_in_ranges(hot, keys, order, running, size))
-
-
-def _ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    # The partition of origin breaks ties, so that a mass of equal rows is cut into ranges too.
-    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*ascending(order), "_origin")
-    return ranged.drop("_origin").withColumn("_range", F.spark_partition_id())
+    ordinary, hot = split_hot(rows, keys, census)
+    totals = totals_by_window(ordinary, keys, order, running, size)
+    return totals if hot is None else totals.unionByName(totals_by_ranges(hot, keys, order, running, size))
 
 
-def _windowed(
-    rows: DataFrame, keys: list[str], order: Sequence[str], running: Mapping[str, Column], size: str | None
+def totals_by_window(
+    rows: DataFrame, keys: Keys, order: Sequence[str], running: Mapping[str, Column], size: str | None = None
 ) -> DataFrame:
-    ordered = Window.partitionBy(keys).orderBy(ascending(order))
+    """`running_totals` for rows that are known to have no hot key."""
+    ordered = Window.partitionBy(key_list(keys)).orderBy(ascending(order))
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    added = {name: F.sum(value).over(so_far) for name, value in running.items()}
+    added = {name: F.sum(or_zero(value)).over(so_far) for name, value in running.items()}
     if size:
         added[size] = F.count("*").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return rows.withColumns(added)
 
 
-def _summed_in_ranges(
-    rows: DataFrame, keys: list[str], order: Sequence[str], running: Mapping[str, Column], size: str | None
+def totals_by_ranges(
+    rows: DataFrame, keys: Keys, order: Sequence[str], running: Mapping[str, Column], size: str | None = None
 ) -> DataFrame:
+    """`running_totals` for the rows of the few hot keys that `split_hot` sets apart."""
+    keys = key_list(keys)
     # Range bounds come from a sample, so the ranges are stored for both of their uses to see the same ones.
     ranged = materialize(_ranges(rows, [*keys, *order]), "ranges").withColumn("_key", F.struct(*keys))
-    local = _windowed(ranged, ["_range", *keys], order, running, size=None)
+    local = totals_by_window(ranged, ["_range", *keys], order, running)
     shifted = {name: F.col(name) + or_zero(f"_before_{name}") for name in running}
     if size:
         shifted[size] = F.col("_key_rows")
@@ -94,6 +87,12 @@ def _summed_in_ranges(
     return joined.withColumns(shifted).select(*rows.columns, *shifted)
 
 
+def _ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    # The partition of origin breaks ties, so that a mass of equal rows is cut into ranges too.
+    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*ascending(order), "_origin")
+    return ranged.drop("_origin").withColumn("_range", F.spark_partition_id())
+
+
 def _carried_in(ranged: DataFrame, running: Mapping[str, Column]) -> DataFrame:
     """What earlier ranges hold of each key. Keys are contiguous, so rows number at most ranges plus hot keys."""
     shares = ranged.groupBy("_range", "_key").agg(

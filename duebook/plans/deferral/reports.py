@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from duebook.defaults import PROCESS_DATE
 from duebook.functions.money import amount_owed, total, with_interest
 from duebook.operators.mutations import stack
-from duebook.operators.ordering import in_order, running_totals
-from duebook.operators.skew import lookup_join
+from duebook.operators.ordering import ascending, in_order, running_totals
+from duebook.operators.skew import hot_keys, lookup_join
 from duebook.plans.deferral.assessment import DEFERRAL_RATES, ProductRate, assess_requests
 from duebook.plans.deferral.schedule import apply_deferrals, new_instalments
 from duebook.plans.requests import accepted
@@ -65,6 +65,9 @@ def deferred_schedule_listing(
     outcomes = materialize(assess_requests(sources.deferral_requests, sources, as_of, rates), "outcomes")
     named = lookup_join(sources.instalments, outcomes.select(LOAN).distinct(), LOAN, "left_semi")
     schedules = apply_deferrals(named, accepted(outcomes))
+    if not hot_keys(sources.instalments, LOAN):
+        # One shuffle then serves both the numbering and the order of the export.
+        schedules = schedules.repartitionByRange(*ascending(LOAN))
     order = [name for name in INSTALMENTS.columns if name != LOAN]
     listing = running_totals(schedules, LOAN, order, {"line_no": F.lit(1)}, census=sources.instalments)
     table = Table.of("deferred_schedule_listing", listing.schema)

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from duebook.defaults import PROCESS_DATE
 from duebook.functions.dates import midnight
 from duebook.functions.money import or_zero
-from duebook.operators.ordering import running_totals
+from duebook.operators.ordering import totals_by_ranges, totals_by_window
+from duebook.operators.skew import split_hot
 from duebook.plans.loans.instalments import merge_versions
 from duebook.sources.schemas import LOAN
+from duebook.sources.scratch import materialize
 from duebook.sources.tables import Source, Sources
 
 # At the same instant, 'charge' sorts before 'payment'.
@@ -22,19 +24,30 @@ LINE_ORDER = ("entry_at", "kind", LOAN, "nro_cuota")
 def customer_statement(spark: SparkSession, source: Source, *, as_of: date = PROCESS_DATE) -> DataFrame:
     """List each customer's charges and payments up to the process date, with a running balance.
 
-    A group account can hold a large share of all lines; its balance is summed in ranges.
+    A group account can hold a large share of all lines. Its loans are set apart first, and its
+    balance is summed in ranges.
     """
     sources = Sources.of(spark, source)
-    owners = sources.loans.select(LOAN, "nro_cliente").dropna()
-    instalments = merge_versions(sources.instalments, owners)
+    instalments, owners = sources.instalments, sources.loans.select(LOAN, "nro_cliente").dropna()
+    ordinary, grouped = split_hot(owners, "nro_cliente", census=instalments, via=owners)
+    running = {"line_no": F.lit(1), "balance": F.col("amount")}
+    lines = totals_by_window(_entries(instalments, ordinary, as_of), "nro_cliente", LINE_ORDER, running)
+    if grouped is not None:
+        entries = _entries(instalments, materialize(grouped, "group-loans"), as_of)
+        lines = lines.unionByName(totals_by_ranges(entries, "nro_cliente", LINE_ORDER, running))
+    return lines.select("nro_cliente", "line_no", *LINE_ORDER, "amount", "balance")
+
+
+def _entries(instalments: DataFrame, owners: DataFrame, as_of: date) -> DataFrame:
+    """The charge and the payment of each instalment of the given loans, as far as they lie before `as_of`."""
 
     def entry(kind: str, time: str, amount: Column) -> Column:
         return F.struct(F.col(time).alias("entry_at"), F.lit(kind).alias("kind"), amount.alias("amount"))
 
     charge = entry("charge", "fecha_venc_cuota", or_zero("valor_cuota"))
     payment = entry("payment", "fecha_pago_cuota", -or_zero("monto_pagado"))
-    entries = instalments.select("nro_cliente", LOAN, "nro_cuota", F.inline(F.array(charge, payment)))
-    past = entries.where(F.col("entry_at") < midnight(as_of))
-    running = {"line_no": F.lit(1), "balance": F.col("amount")}
-    lines = running_totals(past, "nro_cliente", LINE_ORDER, running, census=sources.instalments, via=owners)
-    return lines.select("nro_cliente", "line_no", *LINE_ORDER, "amount", "balance")
+    return (
+        merge_versions(instalments, owners)
+        .select("nro_cliente", LOAN, "nro_cuota", F.inline(F.array(charge, payment)))
+        .where(F.col("entry_at") < midnight(as_of))
+    )

@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from tests.awkward_data import awkward_rows
-from tests.support import as_if_large, start_session, write_extracts
+from tests.support import as_if_large, data_folder, start_session, write_extracts
 
 # Every example is a Spark job over many rows, so a few go a long way.
 settings.register_profile(
@@ -42,6 +42,12 @@ def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_extracts(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def folder(request: pytest.FixtureRequest) -> str:
+    """Run a test on the largest sample tables, on awkward ones and on empty ones."""
+    return data_folder("sf0.1") if request.param == "sample" else request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def extracts(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
     """Write a new folder of extracts from rows given by table name."""

@@ -103,8 +103,8 @@ def test_a_runaway_chain_is_exact_while_it_fits_and_spares_other_loans(either, e
     assert [row[3] for row in replayed] == [value if value < 2**63 else None for value in values] + [700]
 
 
-def test_the_exported_schedules_are_in_order(large, awkward, output):
-    deferred_schedule_listing(large, awkward, output)
+def test_the_exported_schedules_are_in_order(either, awkward, output):
+    deferred_schedule_listing(either, awkward, output)
     lines = [(row["nro_solic_credito"], row["line_no"]) for row in exported_rows(output, "deferred_schedule_listing")]
     assert lines and lines == sorted(set(lines))
 

@@ -10,16 +10,11 @@ from duebook.plans.fines.backlog import approx_days_late_percentiles, bill_payme
 from duebook.plans.loyalty.points import loyalty_points_backfill
 from duebook.plans.loyalty.reports import approx_borrowing_percentiles
 from duebook.plans.visits.sketches import approx_distinct_patients, approx_frequent_visit_keys
-from tests.support import connect, data_folder, rows_of
+from tests.support import connect, rows_of
 
 RANK_ERROR = 0.005
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def folder(request):
-    return data_folder("sf0.1") if request.param == "sample" else request.getfixturevalue(request.param)
-
-
 def exact(folder, sql):
     return connect(folder).sql(sql).fetchall()
 
