@@ -11,8 +11,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.functions.money import total
-
 BLOCK_BITS = 16
 
 
@@ -85,14 +83,3 @@ def count_reversals(
             *(F.sum(name).alias(name) for name in sums),
         )
     )
-
-
-def count_ids(rows: DataFrame, key: str, number: str) -> DataFrame:
-    """One row per key: its `rows` that have an id, and exactly how many different `ids` they have.
-
-    Each block of 64 consecutive ids is one word with a bit per id. Ids that were issued in order thus
-    cost a fraction of the shuffle that `count_distinct` needs.
-    """
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col(number).bitwiseAND(63).cast("int"))
-    words = rows.groupBy(key, F.shiftright(number, 6)).agg(F.count(number).alias("rows"), F.bit_or(bit).alias("bits"))
-    return words.groupBy(key).agg(total("rows").alias("rows"), total(F.bit_count("bits")).alias("ids"))

@@ -6,10 +6,10 @@ import logging
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.functions.money import total
+from duebook.operators.bitmaps import possibly_repeated
 from duebook.operators.mutations import stack
 from duebook.operators.skew import lookup_join, with_key_aggregates
 from duebook.session import side_by_side
@@ -76,25 +76,24 @@ def source_tables_load(spark: SparkSession, source: Source, output: str | None =
 def _load(release: Release, table: Table, raw: DataFrame) -> tuple[Figures, DataFrame | None]:
     """Write one table's loaded copy. Returns its figures and, if keys repeat, the rows for quarantine.
 
-    Repeats are found from the key columns alone, so a table without any is copied without a shuffle.
+    Repeats are found from bitmaps of the key, so a table without any is copied without shuffling its rows.
     """
     empty_texts = sum((F.count_if(F.col(name) == "") for name in table.text_columns), F.lit(0))
-    per_key = raw.groupBy(*table.key).agg(F.count("*").alias("holders"), empty_texts.alias("empty"))
-    totals = Observation()
-    per_key = per_key.observe(totals, total("holders").alias("rows_read"), total("empty").alias("texts_nulled"))
-    repeated = per_key.where(F.col("holders") > 1).select(*table.key)
-    repeated, found = materialize_and_measure(repeated, "repeated-keys", {"keys": F.count("*")})
+    figures = raw.agg(F.count("*").alias("rows_read"), empty_texts.alias("texts_nulled")).first().asDict()
 
     rows, quarantined = blank_to_null(raw, table), None
+    *within, number = sorted(table.key, key=lambda name: name not in table.text_columns)
+    suspects = possibly_repeated(rows, number, within)
+    suspects, found = materialize_and_measure(suspects, "suspect-keys", {"keys": F.count("*")})
     if found["keys"]:
-        versions = lookup_join(rows, repeated, table.key, "left_semi").distinct()
+        versions = lookup_join(rows, suspects, table.key, "left_semi").distinct()
         versions = with_key_aggregates(versions, table.key, {"_versions": F.count("*")}, census=rows)
         versions, conflicting = materialize(versions, "versions"), F.col("_versions") > 1
         record = F.to_json(F.struct(*table.columns), RECORD_FORMAT)
         quarantined = _for_quarantine(versions.where(conflicting), table, "conflicting_key", record)
-        copied = versions.where(~conflicting).drop("_versions")
-        rows = lookup_join(rows, repeated, table.key, "left_anti").unionByName(copied)
-    return {**totals.get, "rows_loaded": release.replace(loaded(table), rows)["rows"]}, quarantined
+        unanimous = versions.where(~conflicting).drop("_versions")
+        rows = lookup_join(rows, suspects, table.key, "left_anti").unionByName(unanimous)
+    return {**figures, "rows_loaded": release.replace(loaded(table), rows)["rows"]}, quarantined
 
 
 def load_delimited_extract(

@@ -13,10 +13,10 @@ from duebook.defaults import ACCREDITATION_YEAR, PROCESS_DATE
 from duebook.functions.dates import in_calendar_year, midnight, whole_years
 from duebook.functions.money import total
 from duebook.functions.rules import first_match, pick
+from duebook.operators.bitmaps import count_ids
 from duebook.operators.lookups import join_codes
 from duebook.operators.mutations import stack
 from duebook.operators.sampling import stratified_sample
-from duebook.operators.sequences import count_ids
 from duebook.operators.skew import lookup_join
 from duebook.plans.fines.pricing import DAILY_RATES, fines_of_year, with_age_discount
 from duebook.sources.tables import Source, Sources, literal_rows

@@ -79,9 +79,11 @@ def stream_loyalty_points(
     warehouse = Warehouse(spark, output)
 
     def reprice(changed: DataFrame, release: Release) -> None:
+        # Every use of the batch itself would load and update the state again.
+        changed = materialize(changed, "borrowing")
+        borrowers = narrow(members(Sources.of(spark, source)), changed, "nro_cliente")
         priced = {"waiver_eligible": F.col("loans") > 1, "points": rule.points(F.col("amount"))}
-        borrowers = changed.join(members(Sources.of(spark, source)), "nro_cliente")
-        release.merge(YEARLY_POINTS, borrowers.withColumns(priced))
+        release.merge(YEARLY_POINTS, changed.join(borrowers, "nro_cliente").withColumns(priced))
 
     follow(yearly_borrowing(arrivals(spark, source, schemas.LOANS, pace)), warehouse, "loyalty_points", reprice, pace)
     return warehouse.read(YEARLY_POINTS)

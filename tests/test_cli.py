@@ -1,8 +1,10 @@
 """The command line and the job parameters that it reads."""
 
 import json
+import re
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -47,6 +49,11 @@ def test_every_job_is_listed_and_described(capsys):
         assert (main(["describe", name]), read_parameters(job, [])) == (0, {})
 
 
+def test_every_job_but_the_single_steps_is_documented():
+    documented = re.findall(r"^\| `(\w+)`", (Path(__file__).parents[1] / "docs/jobs.md").read_text(), re.MULTILINE)
+    assert set(documented) == {name for name, job in jobs().items() if ".steps." not in job.__module__}
+
+
 def test_a_job_is_run_and_its_tables_can_be_inspected(spark, extracts, output, capsys):
     options = ["--source", extracts(**BANK), "--output", output, "--as-of", "2023-06-15", "--set", "rule.base=4221"]
     assert main(["run", "loyalty_points", *options]) == 0

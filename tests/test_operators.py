@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from duebook.errors import SchemaMismatch
 from duebook.operators import mutations
+from duebook.operators.bitmaps import count_ids, possibly_repeated
 from duebook.operators.components import connected_components
 from duebook.operators.constraints import missing_values, oversized_values, repeated_keys
 from duebook.operators.lookups import last_row_per_key, match_band, match_exactly_one, narrow
 from duebook.operators.ordering import in_order, number_rows, running_totals
 from duebook.operators.sampling import stratified_sample
-from duebook.operators.sequences import consecutive_runs, count_ids, count_reversals
+from duebook.operators.sequences import consecutive_runs, count_reversals
 from duebook.operators.skew import hot_keys, lookup_join, with_key_aggregates
 from duebook.sources.tables import literal_rows
 from tests.support import as_if_large, nulls_last, rows_of
@@ -237,6 +238,14 @@ class TestSequences:
         found = count_reversals(frame(spark, rows), "key", "id", "value", {"rows": F.lit(1)}, block_bits=1)
         assert rows_of(found) == [summary(*entry) for entry in by_key(rows).items()]
 
+
+class TestBitmaps:
+    def test_every_repeated_id_is_a_suspect_and_others_only_beside_a_triple(self, spark):
+        ids = [-(2**63), -(2**63), -1, -1, 0, 5, 63, 63, 64, 130, 131, 131, 131, 2**63 - 1, 2**63 - 1, None, None]
+        rows = frame(spark, [(1, value) for value in ids] + [(2, 5)], "key long, id long")
+        suspects = [-(2**63), -1, 63, 130, 131, 2**63 - 1]
+        assert rows_of(possibly_repeated(rows, "id", ["key"])) == [(1, value) for value in suspects]
+
     def test_ids_are_counted_exactly(self, spark):
         ids = [-(2**63), -65, -64, -1, -1, 0, 31, 32, 63, 63, 64, 2**63 - 1]
         rows = [(1, value) for value in ids] + [(2, None)]
