@@ -1,11 +1,11 @@
 """The monthly rate at which a loan's instalments repay its amount.
 
-With x = ln(1 + rate), the logarithm of the discounted instalments is convex and falling in x, so
-Newton's method finds its one root from any start. Terms are discounted relative to the first
-instalment for x >= 0 and to the last for x < 0, which keeps every exponent at or below zero.
+The unknown is `decay`, the absolute value of ln(1 + rate). The logarithm of the discounted instalments is
+convex in it, so Newton's method reaches the one root from 0. Instalments are discounted by their distance
+from the first one if the rate is positive, and from the last if it is negative, so no term can overflow.
 
-A schedule is mostly one run of equal instalments. Each run is discounted as a geometric series, so
-an iteration costs a term or two per loan and not one per instalment.
+A schedule is mostly one run of equal instalments. Each run is summed as a geometric series, so an
+iteration costs a term or two per loan and not one per instalment.
 """
 
 from __future__ import annotations
@@ -26,9 +26,6 @@ TOLERANCE = 1e-9
 # Each step quarters the product of gap and slope, so no schedule of bigints needs more than this.
 MAX_STEPS = 60
 
-# Below this discount over a whole run, its mean position is taken from a series instead of a difference.
-NEARLY_FLAT = 1e-4
-
 
 def loan_implied_rate(spark: SparkSession, source: Source, *, longest_in_row: int = 1200) -> DataFrame:
     """Recover each loan's monthly interest rate from its amount and schedule; no table stores it.
@@ -38,16 +35,18 @@ def loan_implied_rate(spark: SparkSession, source: Source, *, longest_in_row: in
     """
     sources = Sources.of(spark, source)
     usable = sources.instalments.select(LOAN, "nro_cuota", "valor_cuota").where("nro_cuota >= 1 AND valor_cuota > 0")
-    runs = _level_runs(merge_versions(usable))
-    run = F.col("run")
+    runs, run = _level_runs(merge_versions(usable)), F.col("run")
+    worth = run["length"] * run["value"]
     schedules = runs.groupBy(LOAN).agg(
         F.sum(run["length"]).alias("instalments"),
-        F.sum(run["length"] * run["value"]).alias("total_due"),
+        F.sum(worth).alias("total_due"),
+        (F.sum(worth * (run["low"] / 2 + run["high"] / 2)) / F.sum(worth)).alias("mean_number"),
         F.min(run["low"]).alias("first"),
         F.max(run["high"]).alias("last"),
         F.sort_array(F.collect_list(F.when(run["high"] <= longest_in_row, run))).alias("runs"),
     )
-    loans = schedules.join(sources.loans.select(LOAN, "monto_solicitado").where("monto_solicitado > 0"), LOAN)
+    amounts = sources.loans.select(LOAN, "monto_solicitado").where("monto_solicitado > 0")
+    loans = _first_step(schedules.join(amounts, LOAN))
 
     is_long = F.col("last") > longest_in_row
     rates = _as_rates(_solve_in_row(loans.where(~is_long)))
@@ -71,64 +70,78 @@ def _level_runs(dues: DataFrame) -> DataFrame:
     return stretches.agg(run.alias("run")).select(LOAN, "run")
 
 
-def _anchor(x: Column) -> Column:
-    return F.when(x >= 0, F.col("first")).otherwise(F.col("last"))
+def _first_step(loans: DataFrame) -> DataFrame:
+    """Add the `estimate` after one step from 0, and the `origin` of distances: the first number, or minus the last."""
+    repaid, lent = F.col("total_due"), F.col("monto_solicitado")
+    gap = F.abs(F.log(repaid / lent))
+    origin = F.when(repaid >= lent, F.col("first")).otherwise(-F.col("last"))
+    return loans.withColumns({"origin": origin, "estimate": _estimate(gap / F.col("mean_number"), gap)})
 
 
-def _discounted(run: Column, x: Column) -> Column:
-    """The value of a run's instalments at the anchor."""
-    nearest, decay, length = F.when(x >= 0, run["low"]).otherwise(run["high"]), F.abs(x), run["length"]
-    series = F.when(x == 0, length).otherwise(F.expm1(-decay * length) / F.expm1(-decay))
-    return run["value"] * F.exp((_anchor(x) - nearest) * x) * series
+def _estimate(decay: Column, previous_gap: Column) -> Column:
+    return F.struct(decay.alias("decay"), (F.abs(previous_gap) <= TOLERANCE).alias("solved"))
 
 
-def _mean_number(run: Column, x: Column) -> Column:
-    """The mean of a run's instalment numbers, weighted by their discounted values."""
-    length = run["length"].cast("double")
-    flat = (length - 1) / 2 - x * (length * length - 1) / 12
-    steep = 1 / F.expm1(x) - length / F.expm1(x * length)
-    return run["low"] + F.when(F.abs(x * length) < NEARLY_FLAT, flat).otherwise(steep)
+def _as_series(run: Column) -> Column:
+    """A run as its `distance` from the origin, its `length` and its `value`."""
+    origin = F.col("origin")
+    distance = F.when(origin > 0, run["low"]).otherwise(-run["high"]) - origin
+    return F.struct(distance, run["length"], run["value"]).cast("struct<distance double, length double, value double>")
 
 
-def _newton_step(x: Column, present: Column, weighted: Column) -> Column:
-    """The next `x`, and whether the last one was `solved`, from the discounted sum and its first moment."""
-    gap = F.log(present / F.col("monto_solicitado")) - _anchor(x) * x
-    return F.struct((x + gap * present / weighted).alias("x"), (F.abs(gap) <= TOLERANCE).alias("solved"))
+def _numerator(series: Column, decay: Column) -> Column:
+    """The numerator of a run's geometric sum. All runs share the denominator, expm1(-decay)."""
+    return series["value"] * F.exp(-decay * series["distance"]) * F.expm1(-decay * series["length"])
 
 
-def _solve_in_row(loans: DataFrame) -> DataFrame:
-    def iterate(state: Column, _: Column) -> Column:
-        x = state["x"]
+def _fall(series: Column, decay: Column) -> Column:
+    """How fast that numerator falls as the decay grows."""
+    distance, length = series["distance"], series["length"]
+    spread = distance * F.expm1(-decay * length) + length * F.exp(-decay * length)
+    return series["value"] * F.exp(-decay * distance) * spread
 
-        def add_run(sums: Column, run: Column) -> Column:
-            discounted = _discounted(run, x)
-            return F.array(sums[0] + discounted, sums[1] + discounted * _mean_number(run, x))
 
-        stepped = F.aggregate("runs", F.lit([0.0, 0.0]), add_run, lambda sums: _newton_step(x, sums[0], sums[1]))
-        return F.when(state["solved"], state).otherwise(stepped)
+def _newton_step(decay: Column, numerator: Column, fall: Column) -> Column:
+    origin = F.col("origin")
+    gap = F.log(numerator / F.expm1(-decay) / F.col("monto_solicitado")) - origin * decay
+    mean_distance = fall / numerator + 1 / F.expm1(decay)
+    return _estimate(decay + gap / (origin + mean_distance), gap)
 
-    def finish(state: Column) -> Column:
-        return F.when(state["solved"], state["x"]).otherwise(F.raise_error("an implied rate did not converge"))
 
-    start = F.struct(F.lit(0.0).alias("x"), F.lit(False).alias("solved"))
-    return loans.withColumn("x", F.aggregate(F.sequence(F.lit(1), F.lit(MAX_STEPS)), start, iterate, finish))
+def _solve_in_row(loans: DataFrame) -> DataFrame:
+    def improve(estimate: Column, _: Column) -> Column:
+        decay, zero = estimate["decay"], F.lit(0.0)
+        fall = F.aggregate("runs", zero, lambda so_far, series: so_far + _fall(series, decay))
+        stepped = F.aggregate(
+            "runs",
+            zero,
+            lambda so_far, series: so_far + _numerator(series, decay),
+            lambda numerator: _newton_step(decay, numerator, fall),
+        )
+        return F.when(estimate["solved"], estimate).otherwise(stepped)
+
+    steps = F.sequence(F.lit(1), F.lit(MAX_STEPS))
+    in_series = loans.withColumn("runs", F.transform("runs", _as_series))
+    return in_series.withColumn("estimate", F.aggregate(steps, "estimate", improve))
 
 
 def _solve_by_sums(loans: DataFrame, runs: DataFrame, census: DataFrame) -> DataFrame:
-    state = materialize(loans.withColumn("x", F.lit(0.0)), "rates")
-    runs = materialize(lookup_join(runs, state, LOAN, "left_semi", census=census), "runs")
-    x, run = F.col("x"), F.col("run")
-    discounted = _discounted(run, x)
-    step = _newton_step(x, F.sum(discounted), F.sum(discounted * _mean_number(run, x)))
+    loans = materialize(loans, "rates")
+    runs = materialize(lookup_join(runs, loans, LOAN, "left_semi", census=census), "runs")
+    series, estimate = _as_series(F.col("run")), F.col("estimate")
+    decay = estimate["decay"]
+    sums = F.sum(_numerator(series, decay)).alias("numerator"), F.sum(_fall(series, decay)).alias("fall")
+    improved = F.when(estimate["solved"], estimate).otherwise(_newton_step(decay, F.col("numerator"), F.col("fall")))
     for _ in range(MAX_STEPS):
-        stepped = lookup_join(runs, state, LOAN).groupBy(*loans.columns, "x").agg(step.alias("step"))
-        open_loans = {"open": F.count_if(~F.col("solved"))}
-        state, figures = materialize_and_measure(stepped.select(*loans.columns, "step.*"), "rates", open_loans)
+        summed = lookup_join(runs, loans, LOAN).groupBy(loans.columns).agg(*sums)
+        stepped = summed.withColumn("estimate", improved).select(loans.columns)
+        loans, figures = materialize_and_measure(stepped, "rates", {"open": F.count_if(~estimate["solved"])})
         if not figures["open"]:
-            return state
-    raise ArithmeticError("an implied rate did not converge")
+            break
+    return loans
 
 
-def _as_rates(solved: DataFrame) -> DataFrame:
-    rate = F.when(F.col("total_due") == F.col("monto_solicitado"), 0.0).otherwise(F.expm1("x"))
-    return solved.select(LOAN, "instalments", "total_due", rate.alias("monthly_rate"))
+def _as_rates(loans: DataFrame) -> DataFrame:
+    rate = F.expm1(F.signum("origin") * F.col("estimate.decay"))
+    checked = F.when(F.col("estimate.solved"), rate).otherwise(F.raise_error("an implied rate did not converge"))
+    return loans.select(LOAN, "instalments", "total_due", checked.alias("monthly_rate"))

@@ -5,18 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.operators.skew import colocate, lookup_join
+from duebook.operators.skew import colocate
 from duebook.sources.schemas import INSTALMENTS, LOAN
 
 
-def merge_versions(instalments: DataFrame, loans: DataFrame | None = None) -> DataFrame:
+def merge_versions(instalments: DataFrame) -> DataFrame:
     """Merge rows that share loan and number, taking each column's greatest non-null value.
 
     That lets a paid row prevail over its stale, unpaid version in whichever order they arrived.
-    With `loans`, only their instalments are kept, each with its loan's columns. The join comes first,
-    so that its shuffle serves the merge and a later filter on the loans reaches the scan.
+    Unless a loan is hot, the result is partitioned by loan.
     """
-    values = [name for name in instalments.columns if name not in INSTALMENTS.key]
-    rows = colocate(instalments, LOAN) if loans is None else lookup_join(instalments, loans, LOAN)
-    identity = [name for name in rows.columns if name not in values]
-    return rows.groupBy(identity).agg(*(F.max(name).alias(name) for name in values))
+    return merge_versions_within(colocate(instalments, LOAN))
+
+
+def merge_versions_within(instalments: DataFrame, *loan_columns: str) -> DataFrame:
+    """The same merge for rows that also carry columns of their loan; a partitioning by those is kept."""
+    identity = [*loan_columns, *INSTALMENTS.key]
+    values = [name for name in instalments.columns if name not in identity]
+    return instalments.groupBy(identity).agg(*(F.max(name).alias(name) for name in values))

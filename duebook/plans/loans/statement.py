@@ -11,8 +11,8 @@ from duebook.defaults import PROCESS_DATE
 from duebook.functions.dates import midnight
 from duebook.functions.money import or_zero
 from duebook.operators.ordering import totals_by_ranges, totals_by_window
-from duebook.operators.skew import split_hot
-from duebook.plans.loans.instalments import merge_versions
+from duebook.operators.skew import lookup_join, split_hot
+from duebook.plans.loans.instalments import merge_versions_within
 from duebook.sources.schemas import LOAN
 from duebook.sources.scratch import materialize
 from duebook.sources.tables import Source, Sources
@@ -31,15 +31,17 @@ def customer_statement(spark: SparkSession, source: Source, *, as_of: date = PRO
     instalments, owners = sources.instalments, sources.loans.select(LOAN, "nro_cliente").dropna()
     ordinary, grouped = split_hot(owners, "nro_cliente", census=instalments, via=owners)
     running = {"line_no": F.lit(1), "balance": F.col("amount")}
-    lines = totals_by_window(_entries(instalments, ordinary, as_of), "nro_cliente", LINE_ORDER, running)
+    # One shuffle by customer serves both the merging of versions and the balance.
+    owned = lookup_join(instalments, ordinary, LOAN).repartition("nro_cliente")
+    lines = totals_by_window(_entries(owned, as_of), "nro_cliente", LINE_ORDER, running)
     if grouped is not None:
-        entries = _entries(instalments, materialize(grouped, "group-loans"), as_of)
+        entries = _entries(lookup_join(instalments, materialize(grouped, "group-loans"), LOAN), as_of)
         lines = lines.unionByName(totals_by_ranges(entries, "nro_cliente", LINE_ORDER, running))
     return lines.select("nro_cliente", "line_no", *LINE_ORDER, "amount", "balance")
 
 
-def _entries(instalments: DataFrame, owners: DataFrame, as_of: date) -> DataFrame:
-    """The charge and the payment of each instalment of the given loans, as far as they lie before `as_of`."""
+def _entries(owned: DataFrame, as_of: date) -> DataFrame:
+    """The charge and the payment of each of a customer's instalments, as far as they lie before `as_of`."""
 
     def entry(kind: str, time: str, amount: Column) -> Column:
         return F.struct(F.col(time).alias("entry_at"), F.lit(kind).alias("kind"), amount.alias("amount"))
@@ -47,7 +49,7 @@ def _entries(instalments: DataFrame, owners: DataFrame, as_of: date) -> DataFram
     charge = entry("charge", "fecha_venc_cuota", or_zero("valor_cuota"))
     payment = entry("payment", "fecha_pago_cuota", -or_zero("monto_pagado"))
     return (
-        merge_versions(instalments, owners)
+        merge_versions_within(owned, "nro_cliente")
         .select("nro_cliente", LOAN, "nro_cuota", F.inline(F.array(charge, payment)))
         .where(F.col("entry_at") < midnight(as_of))
     )

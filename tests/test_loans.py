@@ -1,5 +1,7 @@
 """Implied rates against bisection, and the archive under stops and reruns."""
 
+from random import Random
+
 import numpy as np
 import pytest
 
@@ -56,7 +58,13 @@ def test_extreme_rates_are_neither_capped_nor_left_unsolved(spark, extracts):
         (239_999_000, dict.fromkeys(range(1, 241), 10**6)),
         (300, {1: 100, 2: 100, 7: 100}),
         (1000, {1: 999, 1200: 10**15}),
+        (10**9 + 5, {1: 10**9, 1200: 1}),
+        (10**15, {1: 10**14, 1200: 1}),
     ]
+    random = Random(0)
+    for _ in range(500):
+        dues = {random.randint(1, 1200): int(10 ** random.uniform(0, 15)) for _ in range(random.randint(1, 6))}
+        schedules.append((int(10 ** random.uniform(0, 16)), dues))
     folder = extracts(
         credito_cliente=[(loan, 1, 1, None, amount) for loan, (amount, _) in enumerate(schedules)],
         cuota_credito_cliente=[
