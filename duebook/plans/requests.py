@@ -12,6 +12,7 @@ from duebook.operators.mutations import stack
 from duebook.operators.skew import lookup_join
 from duebook.session import side_by_side
 from duebook.sources.schemas import TEXT, Table
+from duebook.sources.scratch import reusable
 from duebook.sources.warehouse import Release, Snapshot
 
 
@@ -25,7 +26,9 @@ def undecided(requests: DataFrame, stored: Snapshot, *decisions: Table) -> DataF
     decided = [stored.read(table).select("request_id") for table in decisions if stored.has(table)]
     if not decided:
         return requests
-    return lookup_join(requests, narrow(stack(decided), requests, "request_id"), "request_id", "left_anti")
+    fresh = lookup_join(requests, narrow(stack(decided), requests, "request_id"), "request_id", "left_anti")
+    # Once stored, a few new requests in a long log are known to be few, and can narrow the other tables.
+    return reusable(fresh, "requests")
 
 
 def record_decisions(release: Release, outcomes: DataFrame, granted: Table, refused: Table) -> None:

@@ -316,7 +316,11 @@ class Warehouse:
             raise ConcurrentRelease(f"release {release.version} of {self.folder} already exists") from taken
 
     def _content(self, version: int) -> dict[str, Any]:
-        return json.loads(self._releases.read_text(_release_file(version))) if version else {}
+        if version == 0:
+            return {}
+        if not self._releases.exists(_release_file(version)):
+            raise Refusal(f"{self.folder} has no release {version}")
+        return json.loads(self._releases.read_text(_release_file(version)))
 
 
 def _release_file(version: int) -> str:

@@ -1,13 +1,14 @@
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from unittest.mock import patch
 
 import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from tests.awkward_data import awkward_rows
-from tests.support import as_if_large, data_folder, start_session, write_extracts
+from tests.support import ReleaseFolder, as_if_large, data_folder, start_session, write_extracts
 
 # Every example is a Spark job over many rows, so a few go a long way.
 settings.register_profile(
@@ -21,6 +22,12 @@ def spark() -> SparkSession:
     return start_session()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def stoppable_releases() -> Iterator[None]:
+    with patch("duebook.sources.warehouse.Folder", ReleaseFolder):
+        yield
+
+
 @pytest.fixture(scope="session")
 def large(spark: SparkSession) -> SparkSession:
     return as_if_large(spark)

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
-from itertools import count
 from pathlib import Path
-from typing import Any
+from typing import Any, ClassVar
 from unittest.mock import patch
 
 import duckdb
@@ -57,18 +56,26 @@ def as_if_large(spark: SparkSession, partitions: int = 3) -> SparkSession:
     return session
 
 
+def start_selected(request: pytest.FixtureRequest, work: Callable[[Job], Any]) -> Iterator[dict[Job, Future]]:
+    """For a class fixture: start `work` on the `job` of each selected test of the class, and yield the futures.
+
+    On small tables a job spends its time in planning, on one core, so running them side by side is much faster.
+    """
+    selected = [item.callspec.params["job"] for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {job: pool.submit(work, job) for job in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 def run_selected_jobs(request: pytest.FixtureRequest, spark: SparkSession, folder: str) -> Iterator[dict[Job, Future]]:
-    """For a class fixture: start the `job` of each of the class's selected tests, and yield the pending results."""
+    """`start_selected` for running each job on a folder, checking its plan and fetching its rows."""
 
     def run(job: Job) -> pa.Table:
         result = job(spark, folder)
         assert_scales(result)
         return result.toArrow()
 
-    selected = [item.callspec.params["job"] for item in request.session.items if item.cls is request.cls]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {job: pool.submit(run, job) for job in selected}
-    pool.shutdown(cancel_futures=True)
+    return start_selected(request, run)
 
 
 def data_folder(name: str) -> str:
@@ -162,20 +169,27 @@ class Stopped(Exception):
     """Stands for the death of the process."""
 
 
-@contextmanager
-def stopping(at_release: int, published: bool = False) -> Iterator[None]:
-    """Stop a job when it has written the files of its n-th release, just before or just after publishing them."""
-    create_text, turns = Folder.create_text, count(1)
-
-    def interrupted(folder: Folder, name: str, text: str) -> None:
-        due = next(turns) == at_release
-        if published or not due:
-            create_text(folder, name, text)
-        if due:
+class ReleaseFolder(Folder):
+    """The folder of release files, able to stop the job that publishes to it. All tests run with it."""
+
+    stops: ClassVar[dict[str, bool]] = {}
+
+    def create_text(self, name: str, text: str) -> None:
+        publish_first = self.stops.get(str(Path(self.path).parent))
+        if publish_first is not False:
+            super().create_text(name, text)
+        if publish_first is not None:
             raise Stopped
 
-    with patch.object(Folder, "create_text", interrupted):
+
+@contextmanager
+def stopping(output: str, published: bool = False) -> Iterator[None]:
+    """Stop a job when it has written the files of its next release, just before or just after publishing them."""
+    ReleaseFolder.stops[output] = published
+    try:
         yield
+    finally:
+        del ReleaseFolder.stops[output]
 
 
 def assert_matches_sql(rows: DataFrame | pa.Table, sql: str, folder: str) -> None:

@@ -32,7 +32,7 @@ def test_stopping_before_and_after_every_release_changes_nothing(spark, straight
     batch, folder, summary, expected = straight_through
     for version in range(expected[0]):
         for published in (False, True):
-            with pytest.raises(Stopped), stopping(at_release=1, published=published):
+            with pytest.raises(Stopped), stopping(output, published=published):
                 batch(spark, folder, output)
             assert Warehouse(spark, output).version == version + published
     assert rows_of(batch(spark, folder, output)) == summary

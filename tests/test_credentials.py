@@ -37,7 +37,7 @@ def test_an_incomplete_or_stopped_run_keeps_the_previous_table(spark, extracts,
     published = rows_of(employee_credentials(spark, folder, output, as_of=date(2024, 5, 15)))
     with pytest.raises(IncompleteRun, match="4 credentials for 5 employees"):
         employee_credentials(spark, folder, output, id_range=(100, 319))
-    with pytest.raises(Stopped), stopping(at_release=1):
+    with pytest.raises(Stopped), stopping(output):
         employee_credentials(spark, folder, output)
     assert rows_of(Warehouse(spark, output).read(CREDENTIALS)) == published
 

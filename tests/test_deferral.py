@@ -60,8 +60,8 @@ def test_a_rate_that_is_not_exact_is_refused(rate):
         ProductRate("Consumo", rate)
 
 
-def test_a_rerun_applies_only_new_requests_to_the_published_table(spark, extracts, output):
-    folder = extracts(**BANK)
+def test_a_rerun_applies_only_new_requests_to_the_published_table(either, extracts, output):
+    spark, folder = either, extracts(**BANK)
     first = rows_of(instalment_deferral(spark, folder, output))
     assert rows_of(instalment_deferral(spark, folder, output)) == first
     assert Warehouse(spark, output).version == 1

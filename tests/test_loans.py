@@ -78,7 +78,7 @@ def test_archiving_survives_a_stop_and_a_rerun_moves_nothing(spark, extracts, ou
     settled, owing = (None, 5, "2022-12-31 23:59", 5, 0), (None, 5, "2022-01-01", 4, 1)
     rows = [(1, 1, *settled), (1, 1, *settled), (2, 1, *settled), (2, 2, *owing), (3, 1, *settled), (3, 1)]
     folder = extracts(cuota_credito_cliente=[*rows, (4, 1, None, 5, "2023-01-01", 5, 0)])
-    with pytest.raises(Stopped), stopping(at_release=1):
+    with pytest.raises(Stopped), stopping(output):
         settled_loan_archive(spark, folder, output)
     for _ in range(2):
         stored = rows_of(settled_loan_archive(spark, folder, output), "nro_solic_credito", "stored_in")

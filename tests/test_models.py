@@ -12,7 +12,7 @@ from duebook.models.segments import Segmentation, borrower_segments
 from duebook.sources import schemas
 from duebook.sources.tables import Sources
 from duebook.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, connect, data_folder, rows_of
+from tests.support import assert_matches_sql, connect, data_folder, rows_of, start_selected
 
 # What each model returns apart from its last column, which it learns.
 FACTS = {
@@ -48,14 +48,18 @@ FACTS = {
 HIGHEST = {"risk": 1, "segment": 4, "forecast": 1000}
 
 
-@pytest.mark.parametrize("tables", ["awkward", "empty"])
-@pytest.mark.parametrize("model", FACTS, ids=lambda model: model.__name__)
-def test_every_case_gets_a_value_in_range(large, model, tables, request):
-    folder = request.getfixturevalue(tables)
-    result = model(large, folder)
-    learned = result.columns[-1]
-    assert_matches_sql(result.drop(learned), FACTS[model], folder)
-    assert all(0 <= value <= HIGHEST[learned] for (value,) in rows_of(result, learned))
+class TestOnAwkwardAndOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, large, awkward, empty):
+        yield from start_selected(request, lambda job: {folder: job(large, folder) for folder in (awkward, empty)})
+
+    @pytest.mark.parametrize("job", FACTS, ids=lambda job: job.__name__)
+    def test_every_case_gets_a_value_in_range(self, results, job):
+        for folder, result in results[job].result().items():
+            learned = result.columns[-1]
+            assert_matches_sql(result.drop(learned), FACTS[job], folder)
+            assert all(0 <= value <= HIGHEST[learned] for (value,) in rows_of(result, learned))
 
 
 def area_under_curve(scores, label):

@@ -1,7 +1,4 @@
-"""Every job that SQL can state returns what its statement returns, by a plan that would scale.
-
-On tables this small a job spends its time in planning, on one core, so the jobs of a class run side by side.
-"""
+"""Every job that SQL can state returns what its statement returns, by a plan that would scale."""
 
 import pytest
 

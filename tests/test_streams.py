@@ -14,7 +14,7 @@ from duebook.sources.warehouse import Warehouse
 from duebook.streaming import bank, clinic
 from duebook.streaming.feeds import Pace
 from tests.awkward_data import awkward_rows
-from tests.support import assert_matches_sql, at, deliver, rows_of, stopping, write_extracts
+from tests.support import assert_matches_sql, at, deliver, rows_of, start_selected, stopping, write_extracts
 from tests.worked_examples import BANK
 
 FEEDS = {
@@ -31,35 +31,46 @@ DECISIONS = {
 }
 
 
-@pytest.mark.parametrize("job", FEEDS, ids=lambda job: job.__name__)
-def test_shuffled_deliveries_with_stops_before_and_after_publishing(large, job, tmp_path, output):
+def check_shuffled_deliveries(spark, job, place):
     tables = awkward_rows(seed=2)
     feeds = [(table, tables.pop(table.name)) for table in FEEDS[job]]
     feeds = [(table, Random(0).sample(rows, len(rows))) for table, rows in feeds]
-    folder = write_extracts(tmp_path, tables)
+    folder, output = write_extracts(place / "extracts", tables), str(place / "output")
 
     def arrive(part):
         for table, rows in feeds:
             deliver(folder, table, rows[part::3])
 
     arrive(0)
-    with pytest.raises(StreamingQueryException, match="Stopped"), stopping(at_release=1, published=True):
-        job(large, folder, output)
+    with pytest.raises(StreamingQueryException, match="Stopped"), stopping(output, published=True):
+        job(spark, folder, output)
     arrive(1)
-    with pytest.raises(StreamingQueryException, match="Stopped"), stopping(at_release=1):
-        job(large, folder, output)
+    with pytest.raises(StreamingQueryException, match="Stopped"), stopping(output):
+        job(spark, folder, output)
     arrive(2)
     # A start that finds an unfinished batch must finish it and go on to the files that came since.
-    assert_matches_sql(job(large, folder, output), statement(job), folder)
+    assert_matches_sql(job(spark, folder, output), statement(job), folder)
 
-    job(large, folder, output)
-    stored = Warehouse(large, output).snapshot()
+    job(spark, folder, output)
+    stored = Warehouse(spark, output).snapshot()
     assert stored.version == 3
     if job in DECISIONS:
         decided = [key for table in DECISIONS[job] for (key,) in rows_of(stored.read(table), "request_id")]
         assert sorted(decided) == sorted({row[0] for row in feeds[0][1]})
 
 
+class TestShuffledDeliveriesWithStopsBeforeAndAfterPublishing:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def checks(cls, request, large, tmp_path_factory):
+        place = tmp_path_factory.mktemp("streams")
+        yield from start_selected(request, lambda job: check_shuffled_deliveries(large, job, place / job.__name__))
+
+    @pytest.mark.parametrize("job", FEEDS, ids=lambda job: job.__name__)
+    def test_nothing_is_lost_or_repeated(self, checks, job):
+        checks[job].result()
+
+
 def test_a_late_request_takes_its_place_and_corrects_what_follows(spark, extracts, output):
     folder = extracts(**BANK | {"deferral_requests": [(1, "2024-03-01", 1, 11, 1)]})
     bank.stream_instalment_deferral(spark, folder, output)

@@ -67,7 +67,7 @@ def test_a_failed_release_removes_its_own_folders_and_no_others(warehouse, rows,
 def test_files_left_by_a_stop_are_never_read_and_are_listed(warehouse, rows, output):
     warehouse.publish(LEDGER, rows((1, 1)))
     before = data_folders(output)
-    with pytest.raises(Stopped), stopping(at_release=1):
+    with pytest.raises(Stopped), stopping(output):
         warehouse.publish(LEDGER, rows((2, 2)))
     assert rows_of(warehouse.read(LEDGER)) == [(1, 1)]
     assert set(warehouse.superseded()) == data_folders(output) - before != set()
