@@ -75,6 +75,13 @@ def test_a_report_is_saved_and_the_date_sets_the_accreditation_year(spark, extra
     assert rows_of(spark.read.parquet(report), "pac_run", "fines") == [(2, 17_600)]
 
 
+def test_the_tables_can_come_from_a_catalog_database(spark, extracts, tmp_path, capsys):
+    spark.sql(f"CREATE DATABASE staff LOCATION '{tmp_path}'")
+    spark.read.parquet(f"{extracts(**STAFF)}/empleado.parquet").write.saveAsTable("staff.empleado")
+    assert main(["run", "date_format_month", "--database", "staff"]) == 0
+    assert "022000" in capsys.readouterr().out
+
+
 def test_a_refusal_sets_the_exit_status(spark, extracts, output, capsys):
     options = ["--source", extracts(**STAFF), "--output", output, "--set", "id_range=[100, 110]"]
     assert main(["run", "employee_credentials", *options]) == 1
@@ -83,8 +90,14 @@ def test_a_refusal_sets_the_exit_status(spark, extracts, output, capsys):
 
 @pytest.mark.parametrize(
     "command",
-    ["run nothing --source x", "run loyalty_points --source x", "run check_not_null --source x --as-of 2024-01-01"],
+    [
+        "run nothing --source x",
+        "run loyalty_points --source x",
+        "run check_not_null --source x --output y",
+        "run check_not_null --source x --as-of 2024-01-01",
+        "run stream_doctor_workload --database x --output y",
+    ],
 )
-def test_a_bad_command_runs_nothing(command):
+def test_a_bad_command_runs_nothing(spark, command):
     with pytest.raises(SystemExit, match="2"):
         main(command.split())

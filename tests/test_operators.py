@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from duebook.errors import SchemaMismatch
-from duebook.operators import mutations
+from duebook.operators import lookups, mutations
 from duebook.operators.bitmaps import count_ids, possibly_repeated
 from duebook.operators.components import connected_components
 from duebook.operators.constraints import missing_values, oversized_values, repeated_keys
@@ -21,7 +21,7 @@ from duebook.operators.sampling import stratified_sample
 from duebook.operators.sequences import consecutive_runs, count_reversals
 from duebook.operators.skew import hot_keys, lookup_join, with_key_aggregates
 from duebook.sources.tables import literal_rows
-from tests.support import as_if_large, nulls_last, rows_of
+from tests.support import as_if_large, nulls_last, plan_of, rows_of
 
 
 def skewed_rows(count):
@@ -130,6 +130,14 @@ class TestLookups:
             (None, 0, "not_found", None),
         ]
 
+    def test_a_code_list_is_broadcast_only_up_to_its_size_bound(self, large, monkeypatch):
+        rows, codes = frame(large, skewed_rows(90)), frame(large, [(7, "seven"), (8, None)], "key long, name string")
+        broadcast = lookups.join_codes(rows, codes, "key", "left")
+        monkeypatch.setattr(lookups, "MAX_CODE_LIST_BYTES", 1)
+        shuffled = lookups.join_codes(rows, codes, "key", "left")
+        assert "Broadcast" in plan_of(broadcast) and "Broadcast" not in plan_of(shuffled)
+        assert rows_of(broadcast) == rows_of(shuffled) == rows_of(rows.join(codes, "key", "left"))
+
     def test_bands_are_inclusive_and_overlaps_repeat_no_row(self, spark):
         ages = frame(spark, [(age,) for age in (9, 10, 15, 20, 21, 99, None)], "age long")
         bands = frame(spark, [(10, 15, 1), (15, 20, 2), (90, 2**62, 3), (21, None, 4)], "low long, high long, off long")

@@ -1,5 +1,6 @@
 """Stored tables change together or not at all."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from duebook.errors import ConcurrentRelease, Refusal, SchemaMismatch
+from duebook.session import side_by_side
 from duebook.sources import warehouse as storage
 from duebook.sources.schemas import BIGINT, TEXT, Table
 from duebook.sources.tables import literal_rows
@@ -64,6 +66,13 @@ def test_a_failed_release_removes_its_own_folders_and_no_others(warehouse, rows,
     assert (warehouse.version, data_folders(output)) == (1, before)
 
 
+def test_if_one_of_two_simultaneous_writes_fails_neither_leaves_a_trace(spark, warehouse, rows, output):
+    with pytest.raises(SchemaMismatch), warehouse.release() as release:
+        misfit, fitting = spark.range(1), rows((1, 1))
+        side_by_side(spark, partial(release.replace, OTHER, misfit), partial(release.replace, LEDGER, fitting))
+    assert (warehouse.version, data_folders(output)) == (0, set())
+
+
 def test_files_left_by_a_stop_are_never_read_and_are_listed(warehouse, rows, output):
     warehouse.publish(LEDGER, rows((1, 1)))
     before = data_folders(output)
