@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from duebook.sources.files import OwnFolder
 from duebook.sources.sizes import has_small_input
 
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -49,9 +51,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once and continue from a written table, whose true size Spark then knows."""
-    path = f"{_current_folder(rows.sparkSession).path}/{label}-{uuid4().hex}"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write(rows, _current_folder(rows.sparkSession), label)
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Materialize the outcome of many steps, and free the disk that their tables and shuffles took on the way."""
+    folder, cleanup = _current_folder(spark), spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        with scratch_scope(spark):
+            return _write(build(), folder, label)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, cleanup)
 
 
 def materialize_and_measure(
@@ -77,6 +88,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _write(rows: DataFrame, folder: OwnFolder, label: str) -> DataFrame:
+    path = f"{folder.path}/{label}-{uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _current_folder(spark: SparkSession) -> OwnFolder:
     return _scope.get() or _session_folder(spark, shared_folder(spark))
 
