@@ -106,6 +106,14 @@ def lookup_join(
     return _salted_join(rows, lookup, key_list(on), how, hot_keys(rows if census is None else census, on))
 
 
+def large_lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Keys, how: str = "inner", *, census: DataFrame | None = None
+) -> DataFrame:
+    """`lookup_join` for wide rows and a lookup that grows with them. It is never broadcast, and nothing is sorted."""
+    hot = hot_keys(rows if census is None else census, on)
+    return _salted_join(rows, lookup.hint("shuffle_hash"), key_list(on), how, hot)
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot: Sequence[int]) -> DataFrame:
     """Spread the rows of the `hot` keys over all tasks, and give each task a copy of their lookup rows.
 
