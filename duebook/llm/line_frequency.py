@@ -18,7 +18,7 @@ from duebook.llm.arrays import as_lists, sequence_hashes
 from duebook.llm.frames import carried, carry, deliver, with_computed
 from duebook.llm.text_statistics import with_text_statistics
 from duebook.llm.words import ALPHANUMERIC, LOWER_CASE, Words
-from duebook.operators.skew import lookup_join
+from duebook.operators.skew import large_lookup_join, lookup_join
 from duebook.sources.scratch import materialize, materialize_alone
 
 # Lines are compared by their letters and digits, in lower case and with every digit as 0.
@@ -52,7 +52,7 @@ def apply_line_rules(docs: DataFrame, limits: LineLimits = LineLimits(), *, host
     cuts = materialize_alone(docs.sparkSession, lambda: _frequent_lines(docs, host, limits), "frequent-lines")
     described = with_text_statistics(docs, limits.min_words)
     rows = carry(described, row=_identity(host), words=F.col("n_words"), failed=F.col("base_failed"))
-    rows = lookup_join(rows, cuts, "row", "left", census=docs.select(_identity(host).alias("row")))
+    rows = large_lookup_join(rows, cuts, "row", "left", census=docs.select(_identity(host).alias("row")))
 
     text, lost, lines = carried(described, "text"), F.coalesce("lost", F.lit(0)), F.col("lines")
     too_little = (F.col("words") - lost < limits.min_words) | (lost > limits.max_loss * F.col("words"))

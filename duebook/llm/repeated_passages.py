@@ -25,7 +25,7 @@ from duebook.llm.compact_windows import TIED, compact_windows
 from duebook.llm.frames import carried, carry, deliver, flat_map, with_computed
 from duebook.llm.spans import SPANS, merged_spans, unpack_spans, without_spans
 from duebook.llm.words import Words
-from duebook.operators.skew import lookup_join
+from duebook.operators.skew import large_lookup_join, lookup_join
 from duebook.sources.scratch import materialize, materialize_alone
 
 # A tile holds the words of 256 consecutive passages.
@@ -82,7 +82,7 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     texts = docs.select(F.col("doc_id").cast("long"), F.hash("text").alias("version"), "text").dropna()
     repeats = materialize_alone(docs.sparkSession, lambda: _repeats(texts, rule), "repeats")
     rows = carry(docs, doc_id=F.col("doc_id").cast("long"), version=F.hash("text"))
-    rows = lookup_join(rows, repeats, TEXT_KEY, "left").withColumn("text", carried(docs, "text"))
+    rows = large_lookup_join(rows, repeats, TEXT_KEY, "left").withColumn("text", carried(docs, "text"))
     rows = with_computed(rows, _cut, ["text", "passages"], f"text string, n_words long, removed long, spans {SPANS}")
     return deliver(
         rows,
@@ -135,7 +135,7 @@ def _candidates(texts: DataFrame, rule: PassageRule) -> DataFrame:
 def _with_tiles(candidates: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
     """Split the candidates so that each lies in one tile of either text, and add the words of both tiles."""
     involved = candidates.select(F.inline(F.array(F.struct(*TEXT_KEY), F.struct(*_source_key())))).dropna()
-    needed = lookup_join(texts, materialize(involved.distinct(), "involved"), TEXT_KEY, "left_semi").distinct()
+    needed = large_lookup_join(texts, involved.distinct(), TEXT_KEY, "left_semi").distinct()
     tiles = materialize(flat_map(needed, partial(_tiles, rule), TILES), "tiles")
 
     pieces = candidates

@@ -27,7 +27,7 @@ from xxhash import xxh3_64_intdigest
 from duebook.llm.frames import carried, carry, deliver, with_computed
 from duebook.llm.page_outline import Element, Outline, key_of
 from duebook.llm.words import as_strings
-from duebook.operators.skew import lookup_join
+from duebook.operators.skew import large_lookup_join, lookup_join
 from duebook.sources.scratch import materialize, materialize_alone
 
 HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
@@ -70,7 +70,7 @@ def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFra
         columns = (sites.to_pylist(), as_strings(texts), branches.to_pylist())
         return [[_main_text(*row, pruning) for row in zip(*columns, strict=True)]]
 
-    rows = lookup_join(rows, trees, "page", "left").withColumn("html", html)
+    rows = large_lookup_join(rows, trees, "page", "left").withColumn("html", html)
     return deliver(with_computed(rows, extract, ["site", "html", "branches"], "text string"), pages, text=F.col("text"))
 
 
