@@ -11,13 +11,12 @@ Four things keep the work far below all pairs:
 - The members of a list that is still long are listed again by the rarest shingles of their full sets. There, the
   shingles that remain bound the overlap exactly, as in Xiao et al., "Efficient Similarity Joins for Near Duplicate
   Detection" (2008).
-- Each list is first compared with one pivot. After that, only members in different components are paired.
+- A document is first verified against its likeliest partners. After that, only pairs in different components are.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 from math import comb
 
@@ -32,8 +31,8 @@ from duebook.llm.arrays import distinct
 from duebook.llm.frames import carried, carry, deliver, with_computed
 from duebook.llm.linking import linked_groups
 from duebook.llm.words import LOWER_CASE, Words
-from duebook.operators.skew import lookup_join
-from duebook.sources.scratch import materialize, materialize_alone, materialize_and_measure
+from duebook.operators.skew import large_lookup_join, lookup_join
+from duebook.sources.scratch import materialize, materialize_alone
 
 
 @dataclass(frozen=True)
@@ -84,14 +83,14 @@ def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) ->
     """The kept documents with all their columns. Of rows that share an id, the one with the least text stays."""
     groups = near_duplicate_groups(docs, rule)
     rows = carry(docs, node=F.col("doc_id").cast("long"))
-    surplus = groups.where(~F.col("kept")).select(F.col("doc_id").alias("node"))
+    surplus = groups.where(~F.col("kept")).select(F.col("doc_id").alias("node")).hint("shuffle_hash")
     turn = F.row_number().over(Window.partitionBy("node").orderBy(F.asc_nulls_last(carried(docs, "text"))))
     named = rows.where(F.isnotnull("node")).join(surplus, "node", "left_anti").withColumn("turn", turn)
     return deliver(named.where(F.col("turn") == 1), docs).union(docs.where(F.isnull("doc_id")))
 
 
 def _groups(texts: DataFrame, rule: Resemblance) -> DataFrame:
-    sketched = materialize(_sketched(texts, rule).drop("text"), "sketches")
+    sketched = materialize(_sketched(texts, rule, rule.sketch_size).drop("text"), "sketches")
     linkable = sketched.where(F.isnotnull("node") & (F.col("size") > 0))
     alike = (F.first(name).alias(name) for name in ("size", "sketch"))
     sets = linkable.groupBy("fingerprint").agg(F.min("node").alias("node"), *alike, F.count("*").alias("copies"))
@@ -110,60 +109,77 @@ def _groups(texts: DataFrame, rule: Resemblance) -> DataFrame:
 
 def _links(texts: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
     """Enough verified links between distinct sets to connect all that any links connect."""
-    lists = _sketch_lists(sets, rule)
-    is_long = F.col("members") > rule.short_list
-    listed = materialize(lists.groupBy("node").agg(F.max(is_long).alias("crowded")), "listed")
-    suspects = _sketched(lookup_join(texts, listed, "node").distinct(), rule)
-    suspects, found = materialize_and_measure(suspects, "suspects", {"crowded": F.count_if("crowded")})
-    lists = lists.where(~is_long)
-    if found["crowded"]:
-        lists = lists.unionByName(_exact_lists(suspects.where("crowded"), rule))
-
-    members = lists.where((F.col("node") != F.col("pivot.node")) | (F.col("tag") != F.col("pivot.tag")))
+    lists, is_long = _sketch_lists(sets, rule), F.col("members") > rule.short_list
+    likely = materialize(_estimated(_overlaps(lists.where(~is_long)), sets, rule), "likely")
+    paired = likely.select(F.explode(F.array("node", "other")).alias("node"), F.lit(False).alias("crowded"))
+    wanted = paired.union(lists.where(is_long).select("node", F.lit(True)))
+    wanted = wanted.groupBy("node").agg(F.max("crowded").alias("crowded"))
+    suspects = materialize(large_lookup_join(texts, wanted, "node").distinct(), "suspects")
+
+    members = _exact_lists(suspects.where("crowded"), rule)
+    members = members.where((F.col("node") != F.col("pivot.node")) | (F.col("tag") != F.col("pivot.tag")))
     within_reach = (F.col("size") <= F.col("pivot.reach")) & (F.col("pivot.size") <= F.col("reach"))
-    spokes = members.where(within_reach).select("node", F.col("pivot.node").alias("other"))
-    stars = linked_groups(_confirmed(spokes, suspects, rule))
-    members = members.join(stars, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    spokes = members.where(within_reach).select("node", "pivot.node")
+    stars = linked_groups(_verified(likely.where("likeliest").select("node", "other").union(spokes), suspects, rule))
+
+    members = _with_component(members, stars, "node", "component")
     members = materialize(members.select("value", "node", "size", "reach", "component"), "members")
-    return stars.union(_confirmed(_open_pairs(members), suspects, rule))
+    untried = _with_component(likely.where(~F.col("likeliest")), stars, "node", "component")
+    untried = _with_component(untried, stars, "other", "target").where(F.col("component") != F.col("target"))
+    return stars.union(_verified(untried.select("node", "other").union(_open_pairs(members)), suspects, rule))
 
 
 def _sketch_lists(sets: DataFrame, rule: Resemblance) -> DataFrame:
     size = F.col("size")
-    ranked = _by_rarity(sets, "sketch", F.least(size, F.lit(rule.sketch_size)))
+    ranked = _by_rarity(sets, F.least(size, F.lit(rule.sketch_size)))
     unshared = F.least(F.lit(rule.tolerance), whole_units(size * (100 - rule.percent), rule.percent))
-    return _with_pivots(ranked.where(F.col("rarer") <= unshared), reach=whole_units(size * 100, rule.percent))
+    return _as_lists(ranked.where(F.col("rarer") <= unshared), whole_units(size * 100, rule.percent))
 
 
-def _exact_lists(suspects: DataFrame, rule: Resemblance) -> DataFrame:
-    size = F.col("size")
-    full = with_computed(suspects, lambda texts: [_shingle_sets(texts, rule)], ["text"], "shingles array<long>")
-    ranked = _by_rarity(materialize(full.drop("text", "sketch"), "shingles"), "shingles", size)
+def _exact_lists(crowd: DataFrame, rule: Resemblance) -> DataFrame:
+    """Lists by the shingles of full sets, each with its most typical member as the `pivot`."""
+    size, full = F.col("size"), _sketched(crowd, rule, retained=None).drop("text")
+    ranked = _by_rarity(materialize(full, "shingles"), size)
     # If this is the rarest shingle that a pair shares, the overlap is at most what remains.
     remaining = size - F.col("rarer")
     reach = whole_units(remaining * (100 + rule.percent), rule.percent) - size
-    return _with_pivots(ranked.where(remaining * 100 >= size * rule.percent), reach)
+    pivot = F.min(F.struct("private", "rarer", "node", "tag", "size", "reach")).alias("pivot")
+    return _as_lists(ranked.where(remaining * 100 >= size * rule.percent), reach, pivot)
 
 
-def _by_rarity(sets: DataFrame, values: str, length: Column) -> DataFrame:
+def _by_rarity(sets: DataFrame, length: Column) -> DataFrame:
     """One row per set and `value` that others hold too, with how many of its values are `rarer`, or `private` to it."""
-    postings = sets.select("node", F.hash("fingerprint").alias("tag"), "size", F.explode(values).alias("value"))
+    postings = sets.select("node", F.hash("fingerprint").alias("tag"), "size", F.explode("sketch").alias("value"))
     shared = postings.groupBy("value").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
     by_rarity = Window.partitionBy("node", "tag").orderBy("holders", "value")
     private = length - F.count("*").over(by_rarity.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     ranks = {"private": private, "rarer": private + F.row_number().over(by_rarity) - 1}
-    return lookup_join(postings, shared, "value").withColumns(ranks)
+    return lookup_join(postings, materialize(shared, "shared"), "value").withColumns(ranks)
 
 
-def _with_pivots(postings: DataFrame, reach: Column) -> DataFrame:
-    """The lists of several `members`, each with the most typical one as its `pivot`.
+def _as_lists(postings: DataFrame, reach: Column, *figures: Column) -> DataFrame:
+    """The postings of the lists that have several `members`, with further figures of each list.
 
     `reach` is the size of the largest set that a member could be linked with through this list.
     """
     postings = materialize(postings.withColumn("reach", reach).drop("holders"), "postings")
-    pivot = F.min(F.struct("private", "rarer", "node", "tag", "size", "reach"))
-    heads = postings.groupBy("value").agg(F.count("*").alias("members"), pivot.alias("pivot"))
-    return materialize(lookup_join(postings, heads.where(F.col("members") > 1), "value"), "lists")
+    heads = postings.groupBy("value").agg(F.count("*").alias("members"), *figures).where(F.col("members") > 1)
+    return materialize(lookup_join(postings.drop("private", "rarer"), materialize(heads, "heads"), "value"), "lists")
+
+
+def _overlaps(short_lists: DataFrame) -> DataFrame:
+    """The pairs of compatible size that meet in a short list, where each member has only a few partners."""
+    others = short_lists.select("value", "node", "size", "reach").toDF("value", "other", "other_size", "other_reach")
+    pairs = short_lists.join(others, "value").where((F.col("other") < F.col("node")) & _within_reach())
+    return pairs.select("node", "other")
+
+
+def _within_reach() -> Column:
+    return (F.col("other_size") <= F.col("reach")) & (F.col("size") <= F.col("other_reach"))
+
+
+def _with_component(rows: DataFrame, stars: DataFrame, node: str, name: str) -> DataFrame:
+    return rows.join(stars.toDF(node, name), node, "left").withColumn(name, F.coalesce(name, node))
 
 
 def _open_pairs(members: DataFrame) -> DataFrame:
@@ -178,17 +194,21 @@ def _open_pairs(members: DataFrame) -> DataFrame:
         (F.col("component") != F.col("target")) & (F.col("low") <= F.least(size, reach)) & (size <= F.col("high"))
     )
     ordered = F.array("other_size", "other") < F.array("size", "node")
-    within_reach = (F.col("other_size") <= reach) & (size <= F.col("other_reach"))
-    return lookup_join(smaller, probes, ["value", "target"]).where(ordered & within_reach).select("node", "other")
+    return lookup_join(smaller, probes, ["value", "target"]).where(ordered & _within_reach()).select("node", "other")
 
 
-def _confirmed(pairs: DataFrame, suspects: DataFrame, rule: Resemblance) -> DataFrame:
-    """The pairs that pass the estimate from their sketches, and then the test on their full sets."""
+def _estimated(pairs: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
+    """The pairs that share enough of the sketch of their union. Each node has one that is its `likeliest`."""
+    union_sketch = F.slice(F.sort_array(F.array_union("sketch", "other_sketch")), 1, rule.sketch_size)
+    unshared = F.size(F.array_except(union_sketch, F.array_intersect("sketch", "other_sketch")))
+    close = unshared * rule.sketch_size <= rule.tolerance * F.size(union_sketch)
+    likely = _with_both(pairs, sets, "sketch").where(close)
+    turn = F.row_number().over(Window.partitionBy("node").orderBy("unshared", "other"))
+    return likely.withColumn("unshared", unshared).select("node", "other", (turn == 1).alias("likeliest"))
 
-    def with_both(some: DataFrame, column: str) -> DataFrame:
-        stored, lookup = materialize(some, "pairs"), suspects.select("node", column)
-        joined = lookup_join(stored, lookup, "node")
-        return lookup_join(joined, lookup.toDF("other", f"other_{column}"), "other", census=stored)
+
+def _verified(pairs: DataFrame, suspects: DataFrame, rule: Resemblance) -> DataFrame:
+    """The pairs whose full sets reach the threshold."""
 
     def verify(texts: pa.Array, other_texts: pa.Array) -> list[list[bool]]:
         linked = []
@@ -197,22 +217,26 @@ def _confirmed(pairs: DataFrame, suspects: DataFrame, rule: Resemblance) -> Data
             linked.append(100 * (len(one) + len(other) - union) >= rule.percent * union)
         return [linked]
 
-    union_sketch = F.slice(F.sort_array(F.array_union("sketch", "other_sketch")), 1, rule.sketch_size)
-    unshared = F.size(F.array_except(union_sketch, F.array_intersect("sketch", "other_sketch")))
-    likely = unshared * rule.sketch_size <= rule.tolerance * F.size(union_sketch)
-    estimated = with_both(pairs.where(F.col("node") != F.col("other")).distinct(), "sketch").where(likely)
-    candidates = with_both(estimated.select("node", "other"), "text")
-    verified = with_computed(candidates, verify, ["text", "other_text"], "linked boolean")
+    verified = with_computed(_with_both(pairs, suspects, "text"), verify, ["text", "other_text"], "linked boolean")
     return verified.where("linked").select("node", "other")
 
 
-def _sketched(texts: DataFrame, rule: Resemblance) -> DataFrame:
-    return with_computed(texts, partial(_sketch, rule), ["text"], "size long, fingerprint binary, sketch array<long>")
+def _with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
+    """The distinct pairs, with a column of the `node` and the same one of the `other`."""
+    pairs = materialize(pairs.where(F.col("node") != F.col("other")).distinct(), "pairs")
+    lookup = nodes.select("node", column)
+    joined = lookup_join(pairs, lookup.toDF("other", f"other_{column}"), "other")
+    return lookup_join(joined, lookup, "node", census=pairs)
+
+
+def _sketched(texts: DataFrame, rule: Resemblance, retained: int | None) -> DataFrame:
+    """Add the `size` and `fingerprint` of each set, and as its `sketch` the lowest values, or all."""
 
+    def sketch(chunk: pa.Array) -> list[list]:
+        sets = _shingle_sets(chunk, rule)
+        return [list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets)), [own[:retained] for own in sets]]
 
-def _sketch(rule: Resemblance, texts: pa.Array) -> list[list]:
-    sets = _shingle_sets(texts, rule)
-    return [list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets)), [own[: rule.sketch_size] for own in sets]]
+    return with_computed(texts, sketch, ["text"], "size long, fingerprint binary, sketch array<long>")
 
 
 def _shingle_sets(texts: pa.Array, rule: Resemblance) -> list[np.ndarray]:

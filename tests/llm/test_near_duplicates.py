@@ -81,13 +81,13 @@ def test_the_threshold_is_inclusive_and_only_a_to_z_are_folded(spark):
 
 
 def test_a_large_group_costs_far_fewer_comparisons_than_its_pairs(spark, monkeypatch):
-    compared, confirm = [], module._confirmed
+    compared, verify = [], module._verified
 
     def counting(pairs, *rest):
         compared.append(pairs.distinct().count())
-        return confirm(pairs, *rest)
+        return verify(pairs, *rest)
 
-    monkeypatch.setattr(module, "_confirmed", counting)
+    monkeypatch.setattr(module, "_verified", counting)
     rows = numbered(edited(prose(1, 150), seed % 16, seed) for seed in range(600))
     assert groups(spark, rows, PAIRS) == by_all_pairs(rows, PAIRS)
     assert sum(compared) < 5 * len(rows)
