@@ -33,7 +33,7 @@ from duebook.sources.files import Folder
 from duebook.sources.scratch import materialize, scratch_scope
 
 PART_TOKENS = 1 << 28
-ENCODE_BYTES = 1 << 22
+ENCODE_BYTES = 3 << 20
 READ_TOKENS = 1 << 21
 
 MANIFEST = "name string, id_bytes int, n_docs long, n_tokens long, base long"

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import re
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,7 +20,8 @@ REMEMBERED_WORDS = 2_000_000
 TEXTS_PER_CALL = 256
 
 IDS = pa.list_(pa.uint32())
-SPACING_PROBE = " One  two,\tit's\n\nthree 45. "
+PLAIN_WORD = re.compile(r"([A-Za-z]+)([.,;:!?]*)")
+PROBE = " One  two,\tit's\n\nthReeFold?! 45. X. "
 
 
 class SharedTokenizer:
@@ -31,8 +35,7 @@ class SharedTokenizer:
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        whole, by_word = (_encode(tokenizer, texts).flatten() for texts in ([SPACING_PROBE], SPACING_PROBE.split()))
-        if wordwise and whole != by_word:
+        if wordwise and _encode(tokenizer, [PROBE]).flatten() != _encode(tokenizer, PROBE.split()).flatten():
             raise ValueError(f"the ids of {path} depend on the white space between words")
         self.highest_id = max(tokenizer.get_vocab().values())
         self._wordwise = wordwise
@@ -43,6 +46,8 @@ class SharedTokenizer:
         # A worker keeps the value of a broadcast from task to task, and with it what is added here.
         state = self._state.value
         if "tokenizer" not in state:
+            # A task has one core, so threads would only add overhead and a cache each.
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
             state["tokenizer"] = Tokenizer.from_str(state["definition"])
             state["memory"] = _WordMemory(state["tokenizer"])
         if not self._wordwise:
@@ -57,23 +62,39 @@ class SharedTokenizer:
 class _WordMemory:
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
-        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], IDS)
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], IDS)
+        # Many tokenizers only lower-case a plain word and split off its punctuation, which is faster done here.
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        agrees = _encode_words(tokenizer, PROBE.split()) == _encode(tokenizer, PROBE.split())
+        shortcut = agrees and not any(PLAIN_WORD.fullmatch(f"a{content}") for content in added)
+        self._encode = _encode_words if shortcut else _encode
 
     def ids_of(self, vocabulary: pa.Array) -> pa.ListArray:
         if len(self._words) > REMEMBERED_WORDS:
             # The words met first are mostly the frequent ones.
             self._words, self._ids = self._words[: REMEMBERED_WORDS // 2], self._ids[: REMEMBERED_WORDS // 2]
+        vocabulary = vocabulary.cast(pa.binary())
         found = pc.index_in(self._words, value_set=vocabulary)
         places = np.full(len(vocabulary), -1)
         places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid().to_numpy(zero_copy_only=False))
         missing = np.flatnonzero(places < 0)
         places[missing] = len(self._words) + np.arange(len(missing))
         new = vocabulary.take(missing)
-        ids = pa.concat_arrays([self._ids, _encode(self._tokenizer, as_strings(new))])
+        ids = pa.concat_arrays([self._ids, self._encode(self._tokenizer, as_strings(new))])
         self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        pa.default_memory_pool().release_unused()
         return ids.take(places)
 
 
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
+    """Like `_encode`, but the pieces of plain words go straight to the tokenizer's model."""
+    tokenize, matches = tokenizer.model.tokenize, list(map(PLAIN_WORD.fullmatch, words))
+    plain = [[token.id for token in tokenize(found[1].lower()) + tokenize(found[2])] for found in matches if found]
+    others = _encode(tokenizer, [word for word, found in zip(words, matches, strict=True) if not found])
+    plain_first = np.argsort([not found for found in matches], kind="stable")
+    return pa.concat_arrays([pa.array(plain, IDS), others]).take(np.argsort(plain_first))
+
+
 def _encode(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
     encoded = [pa.array([], IDS)]
     for start in range(0, len(texts), TEXTS_PER_CALL):

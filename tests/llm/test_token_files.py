@@ -22,7 +22,7 @@ from tests.support import data_folder
 
 BY_WORD = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 BY_BYTE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-PIECES = ["a", "B", "'s", "'", "7", ".", " ", "\n", "\x0b", "\x1c", " ", "́", "Σ", "İ", "😀", "<|endoftext|>"]
+PIECES = ["a", "B", "'s", "'", "7", ".", "?", " ", "\n", "\x0b", "\x1c", " ", "́", "Σ", "İ", "😀", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
