@@ -32,9 +32,9 @@ def corpus_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 def line_quality(spark: SparkSession, source: str) -> DataFrame:
     """Judge every document by the basic rules and by what is left of it without its source's frequent lines."""
-    return apply_line_rules(corpus_table(spark, source, "documents").select("doc_id", "text", "source")).drop(
-        "text", "source"
-    )
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    verdicts = ("base_failed", "kept", "depleted", "n_removed_lines", "n_removed_words")
+    return apply_line_rules(corpus_table(spark, source, "documents")).select("doc_id", *counts, *verdicts)
 
 
 def quality_scores(spark: SparkSession, source: str) -> DataFrame:

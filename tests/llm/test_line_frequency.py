@@ -81,5 +81,6 @@ def test_empty_tables_and_clashing_columns(spark):
 
 
 def test_on_the_sample_corpus(spark):
-    expected = [(row[0], *row[2:8], *row[9:]) for row in judged(sample_rows("documents", "doc_id", "text", "source"))]
+    rows = judged(sample_rows("documents", "doc_id", "text", "source"))
+    expected = [(key, *counts, kept, gone, lines, lost) for key, _, *counts, _, lines, lost, gone, kept in rows]
     assert sorted(map(tuple, line_quality(spark, data_folder("sf0.01")).collect())) == sorted(expected)
