@@ -19,3 +19,11 @@ class ConcurrentRelease(Refusal):
 
 class StaleCheckpoint(Refusal):
     """A stream's checkpoint does not belong to the tables in its output folder."""
+
+
+class OverlappingBands(Refusal):
+    """Some visits have an age that lies in more than one discount band."""
+
+    def __init__(self, visits: int, ages: list[int]):
+        super().__init__(f"the ages {ages} of {visits} visits lie in more than one discount band")
+        self.visits, self.ages = visits, ages

@@ -7,6 +7,10 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A timestamp is a signed 64-bit count of microseconds.
+MAX_MICROS = 2**63 - 1
+MICROS_PER_DAY = 86_400_000_000
+
 
 def midnight(day: date) -> Column:
     """The start of a day as a zone-less literal, which Parquet scans can filter on."""
@@ -74,8 +78,28 @@ def add_months(moment: Column, months: Column, to_month_end: Column | None = Non
     A month end stays a month end, and a day that the target month lacks becomes its last day.
     `to_month_end` forces the month end for other days too.
     """
-    day = moment.cast("date")
-    moved = F.add_months(day, months.cast("int"))
+    return _on_day(moment, _months_later(moment, months, to_month_end))
+
+
+def try_add_months(moment: Column, months: Column, to_month_end: Column | None = None) -> Column:
+    """`add_months` forward by any number of months; null where the result is too late for a timestamp."""
+    last_day, last_micros = divmod(MAX_MICROS, MICROS_PER_DAY)
+    # More months than span all timestamps could overflow even a date.
+    target = _months_later(moment, F.least(months, F.lit(2 * last_day // 28)), to_month_end)
+    ends_in_time = _time_of_day(moment) <= F.expr(f"interval {last_micros} microseconds")
+    fits = months.isNotNull() & (F.unix_date(target) < last_day + ends_in_time.cast("int"))
+    return F.when(fits, _on_day(moment, target))
+
+
+def _months_later(moment: Column, months: Column, to_month_end: Column | None) -> Column:
+    moved = F.add_months(moment.cast("date"), months.cast("int"))
     stays_last = is_month_end(moment) if to_month_end is None else is_month_end(moment) | to_month_end
-    target = F.when(stays_last, F.last_day(moved)).otherwise(moved)
-    return moment + F.make_dt_interval(F.datediff(target, day))
+    return F.when(stays_last, F.last_day(moved)).otherwise(moved)
+
+
+def _on_day(moment: Column, day: Column) -> Column:
+    return day.cast("timestamp_ntz") + _time_of_day(moment)
+
+
+def _time_of_day(moment: Column) -> Column:
+    return moment - moment.cast("date").cast("timestamp_ntz")

@@ -33,6 +33,11 @@ def with_interest(amount: Column, rate: Column) -> Column:
     return round_pesos(amount * (rate + 1))
 
 
+def try_with_interest(amount: Column, rate: Column) -> Column:
+    """`with_interest`, or null where the result is too large for a bigint."""
+    return F.round(amount * (rate + 1), 0).try_cast("long")
+
+
 def less_percent(amount: Column, percent: Column) -> Column:
     """The amount reduced by a decimal percentage, in whole pesos."""
     return round_pesos(amount * (100 - percent) * F.lit(Decimal("0.01")))

@@ -17,6 +17,9 @@ from duebook.functions.money import total
 WORD_BITS = 6
 WORD_SIZE = 1 << WORD_BITS
 
+# A sieve has at most this many words, 16 MB with their numbers, and sets at most one in eight of its bits.
+SIEVE_WORDS = 1 << 20
+
 
 def count_ids(rows: DataFrame, key: str, number: str) -> DataFrame:
     """One row per key: its `rows` that have an id, and exactly how many different `ids` they have."""
@@ -43,6 +46,18 @@ def possibly_repeated(rows: DataFrame, number: str, within: Sequence[str] = ())
     )
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, number: str, count: int) -> DataFrame:
+    """All rows whose id is among `count` wanted ones, and few others, from a broadcast of bounded size.
+
+    Ids wrap around the bitmap. If there are too many for a bit each, a bit stands for several neighbours.
+    """
+    coarse = F.shiftright(number, (8 * count // (SIEVE_WORDS * WORD_SIZE)).bit_length())
+    place = F.pmod(_word("_coarse"), F.lit(SIEVE_WORDS)).alias("_word")
+    words = wanted.withColumn("_coarse", coarse).groupBy(place).agg(F.bit_or(_bit("_coarse")).alias("_bits"))
+    tested = rows.withColumn("_coarse", coarse).select("*", place).join(F.broadcast(words), "_word")
+    return tested.where(F.col("_bits").bitwiseAND(_bit("_coarse")) != 0).select(rows.columns)
+
+
 def _word(number: str) -> Column:
     return F.shiftright(number, WORD_BITS)
 

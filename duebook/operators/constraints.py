@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,6 +66,13 @@ def compare_row_counts(source: DataFrame, result: DataFrame) -> DataFrame:
     return counts.withColumn("passed", F.col("expected_rows") == F.col("actual_rows"))
 
 
+def checksum(columns: Iterable[str]) -> Column:
+    """Aggregate: a text that changes with any row's values in the columns, but not with the order of the rows."""
+    # A hash skips nulls, so it would not see a value move to a neighbouring column.
+    hashed = F.xxhash64(*(part for name in columns for part in (F.isnull(name), F.col(name))))
+    return F.concat_ws("/", F.count("*"), F.sum(hashed.cast("decimal(19,0)")))
+
+
 def violation_counts(table: Table) -> dict[str, Column]:
     """Aggregates that count nulls, and values over their width in characters, for a table that allows neither."""
     nulls = {f"{name} is null": F.count_if(F.isnull(name)) for name in table.columns}

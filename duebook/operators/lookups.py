@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from heapq import nlargest
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from duebook.functions.money import or_zero
 from duebook.functions.rules import first_match
+from duebook.operators.bitmaps import sieve
 from duebook.operators.skew import Keys, key_list, lookup_join
 from duebook.sources.sizes import input_bytes, is_small
 
@@ -24,6 +26,11 @@ MAX_BAND_DOMAIN = 100_000
 # Numbers are tallied in blocks of 16.
 TALLY_BITS = 4
 
+# A batch's keys are summed up in a grid of 4,096 cells, and a scan is told to skip the widest gaps between them.
+GRID_BITS = 12
+MAX_GAPS = 127
+LEAST_GAP = 256
+
 
 def join_codes(rows: DataFrame, codes: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """Join rows to a code list.
@@ -57,7 +64,7 @@ def match_exactly_one(
 def match_band(
     rows: DataFrame, value: str, bands: DataFrame, low: str, high: str, domain: tuple[int, int]
 ) -> DataFrame:
-    """Look up the inclusive band that holds a whole number known to lie within `domain`.
+    """Look up the inclusive band that holds a whole number. One outside `domain` is an error.
 
     Adds `bands`, the number of matching bands, and the band's columns, which are null unless exactly
     one matches. The bands are spelled out value by value, so the lookup is a hash join instead of a
@@ -73,9 +80,17 @@ def match_band(
         .groupBy(value)
         .agg(F.count("*").alias("bands"), *(F.when(single, F.min(name)).alias(name) for name in bands.columns))
     )
+    strays = F.format_string(f"{value} %d lies outside {domain}", value)
+    rows = insist(rows, F.isnull(value) | F.col(value).between(*domain), strays)
     return rows.join(F.broadcast(by_value), value, "left").withColumn("bands", or_zero("bands"))
 
 
+def insist(rows: DataFrame, condition: Column, message: Column) -> DataFrame:
+    """The same rows, but reading them fails with the message if any does not meet the condition."""
+    # As a filter, the check runs whichever columns are read; as a column it could be pruned away.
+    return rows.where(F.assert_true(condition, message).isNull())
+
+
 def with_totals(
     rows: DataFrame, facts: DataFrame, on: Keys, totals: Mapping[str, Column], *, unique: bool = False
 ) -> DataFrame:
@@ -131,16 +146,36 @@ def last_row_per_key(
 
 
 def narrow(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """A part of a large table that includes every row whose key occurs in `batch`, found without a shuffle.
+    """A part of a large table that includes every row whose whole-number key occurs in `batch`, without a shuffle.
 
-    Use it ahead of a join or an aggregate of which only the batch's keys are needed. Ids are issued in
-    order of entry, so their range lets Parquet skip most of a long history. If the batch passes the
-    size check, its keys are also broadcast, and all other rows are dropped as they are read.
+    Use it ahead of a join or an aggregate of which only the batch's keys are needed. The ranges that the keys fall in
+    reach the Parquet reader, which skips the files and pages between them. Of what it still reads, other keys are
+    dropped by the batch's own, if they pass the size check, or else by a bitmap of fixed size.
     """
     if is_small(table):
         return table
-    keys = batch.select(key)
-    if isinstance(keys.schema[key].dataType, IntegralType):
-        # Only literal bounds reach the Parquet reader.
-        table = table.where(F.col(key).between(*keys.agg(F.min(key), F.max(key)).first()))
-    return table.join(F.broadcast(keys), key, "left_semi").select(table.columns) if is_small(keys) else table
+    keys = batch.select(key).dropna()
+    low, high, count = keys.agg(F.min(key), F.max(key), F.count("*")).first()
+    if not count:
+        return table.limit(0)
+    shift = max((high - low).bit_length() - GRID_BITS, 0)
+    cells = keys.groupBy(F.shiftright(key, shift)).agg(F.min(key), F.max(key)).collect()
+    # Only literal bounds reach the reader.
+    near = table.where(F.col(key).between(low, high) & F.expr(_outside(key, _widest_gaps(cells))))
+    if is_small(keys):
+        return near.join(F.broadcast(keys), key, "left_semi").select(table.columns)
+    return sieve(near, keys, key, count)
+
+
+def _widest_gaps(cells: Sequence[Row]) -> list[tuple[int, int]]:
+    gaps = [(before, after) for (_, _, before), (_, after, _) in pairwise(sorted(cells)) if after - before > LEAST_GAP]
+    return sorted(nlargest(MAX_GAPS, gaps, key=lambda gap: gap[1] - gap[0]))
+
+
+def _outside(key: str, gaps: Sequence[tuple[int, int]]) -> str:
+    """SQL that tests by binary search whether a key lies in none of some ascending, open intervals."""
+    if not gaps:
+        return "true"
+    middle = len(gaps) // 2
+    (before, after), below, above = gaps[middle], _outside(key, gaps[:middle]), _outside(key, gaps[middle + 1 :])
+    return f"(`{key}` <= {before} AND {below} OR `{key}` >= {after} AND {above})"

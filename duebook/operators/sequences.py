@@ -11,9 +11,26 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from duebook.operators.skew import shuffle_partitions
+
 BLOCK_BITS = 16
 
 
+def count_out(rows: DataFrame, count: Column, name: str, *, spread: bool = False) -> DataFrame:
+    """Repeat each row `count` times, numbered from 1 under `name`; not at all if the count is null or below 1.
+
+    Numbers are generated block within block, so no array is large however large a count is. With `spread`, the
+    blocks are also shuffled, so that one row's numbers are not left to one task.
+    """
+    rows, first = rows.where(count > 0).withColumn(name, F.lit(1).cast("long")), F.col(name)
+    for bits in range(64 - BLOCK_BITS, -1, -BLOCK_BITS):
+        if spread and not bits:
+            rows = rows.repartition(shuffle_partitions(rows))
+        last = first + F.least(count - first, F.lit(min(1 << bits + BLOCK_BITS, 1 << 63) - 1))
+        rows = rows.withColumn(name, F.explode(F.sequence(first, last, F.lit(1 << bits).cast("long"))))
+    return rows
+
+
 def consecutive_runs(
     rows: DataFrame, key: str, number: str, counts: Mapping[str, Column], block_bits: int = BLOCK_BITS
 ) -> DataFrame:

@@ -16,6 +16,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from duebook.sources.scratch import materialize
 from duebook.sources.sizes import has_small_input, is_small
 
 # A key is hot if it would fill half a shuffle partition on its own and has at least about this many rows.
@@ -58,12 +59,15 @@ def hot_keys(census: DataFrame, keys: Keys, via: DataFrame | None = None) -> lis
 def split_hot(
     rows: DataFrame, keys: Keys, census: DataFrame | None = None, via: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary keys, which may be handled one key per task, and those of hot keys, if any."""
+    """The rows of ordinary keys, which may be handled one key per task, and those of hot keys, if any.
+
+    The hot rows are stored, because their path takes several passes.
+    """
     hot = hot_keys(rows if census is None else census, keys, via)
     if not hot:
         return rows, None
     is_hot = _is_among(rows, keys, hot)
-    return rows.where(~is_hot), rows.where(is_hot)
+    return rows.where(~is_hot), materialize(rows.where(is_hot), "hot-rows")
 
 
 def colocate(rows: DataFrame, keys: Keys, census: DataFrame | None = None) -> DataFrame:

@@ -24,12 +24,16 @@ LOAN = "nro_solic_credito"
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and columns, the key it is meant to have, and the widths of limited columns."""
+    """A table's name and columns, the key it is meant to have, and the widths of limited columns.
+
+    Each stored file is sorted by `sought_by`, so that a lookup of a few values can skip most of its pages.
+    """
 
     name: str
     columns: Mapping[str, T.DataType]
     key: tuple[str, ...] = ()
     widths: Mapping[str, int] = field(default_factory=dict)
+    sought_by: str | None = None
 
     @classmethod
     def of(cls, name: str, schema: T.StructType, key: tuple[str, ...] = ()) -> Table:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from duebook.errors import ConcurrentRelease, Refusal
-from duebook.operators.mutations import stack, upsert_by_key, upsert_in_turn
+from duebook.operators.mutations import align_by_name, stack, upsert_by_key, upsert_in_turn
 from duebook.sources.files import Folder, OwnFolder
 from duebook.sources.schemas import Table
 from duebook.sources.scratch import scratch_path
@@ -222,6 +222,7 @@ class Release(Snapshot):
         table.require(rows.schema)
         target = OwnFolder(self.spark, f"{self.folder}/{table.name}", "data")
         self._written.setdefault(table.name, []).append(target)
+        rows = rows.sortWithinPartitions(table.sought_by) if table.sought_by else rows
         observation = Observation()
         wanted = {"rows": F.count("*"), **(measures or {})}
         observed = rows.observe(observation, *(value.alias(name) for name, value in wanted.items()))
@@ -286,6 +287,11 @@ class Warehouse:
             release.replace(table, rows)
         return release.read(table)
 
+    def reload(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Like `publish`, but a stored table keeps its schema. Columns match by name, and unknown ones are refused."""
+        stored = self.snapshot().tables.get(table.name, table)
+        return self.publish(stored, align_by_name(rows, stored))
+
     def restore(self, version: int) -> None:
         """Undo everything since an earlier release by publishing its tables and its journal again."""
         release = Release(self.spark, self.folder, self.version + 1, self._content(version))

@@ -8,17 +8,18 @@ from random import Random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from duebook.errors import SchemaMismatch
 from duebook.operators import lookups, mutations
-from duebook.operators.bitmaps import count_ids, possibly_repeated
+from duebook.operators.bitmaps import count_ids, possibly_repeated, sieve
 from duebook.operators.components import connected_components
 from duebook.operators.constraints import missing_values, oversized_values, repeated_keys
 from duebook.operators.lookups import last_row_per_key, match_band, match_exactly_one, narrow
 from duebook.operators.ordering import in_order, number_rows, running_totals
 from duebook.operators.sampling import stratified_sample
-from duebook.operators.sequences import consecutive_runs, count_reversals
+from duebook.operators.sequences import consecutive_runs, count_out, count_reversals
 from duebook.operators.skew import hot_keys, lookup_join, with_key_aggregates
 from duebook.sources.tables import literal_rows
 from tests.support import as_if_large, nulls_last, plan_of, rows_of
@@ -169,10 +170,11 @@ class TestLookups:
         found = last_row_per_key(frame(spark, rows), "key", "id", ["value"], {"greatest": "value"})
         assert rows_of(found) == nulls_last(last(*entry) for entry in by_key(rows).items())
 
-    def test_a_small_batch_narrows_a_table_to_its_keys_and_a_large_one_to_their_range(self, spark, large):
-        for session, kept in ((spark, [(40,), (42,)]), (large, [(40,), (41,), (42,)])):
-            table, batch = session.range(2_000_000), frame(session, [(40,), (None,), (42,), (42,)], "id long")
-            assert rows_of(narrow(table, batch, "id")) == kept
+    def test_a_batch_narrows_a_table_to_its_keys(self, spark, large):
+        keys = [-(2**63), 40, 42, 42, *range(5000, 2_000_000, 9973), 2**63 - 1]
+        for session, wanted in ((spark, keys), (large, keys[1:-1])):
+            table, batch = session.range(2_000_000), frame(session, [(key,) for key in [None, *wanted]], "id long")
+            assert rows_of(narrow(table, batch, "id")) == [(key,) for key in sorted(set(keys[1:-1]))]
             assert rows_of(narrow(table, batch.limit(0), "id")) == []
 
 
@@ -296,3 +298,21 @@ class TestConstraints:
         rows = frame(spark, [(1, "abc"), (2, "añb"), (3, "abcd"), (4, None)], "key long, name string")
         found = oversized_values(rows, {"name": 3}, ["key"])
         assert rows_of(found) == [(2, "name", 3, 3, 4, True), (3, "name", 3, 4, 4, False)]
+
+
+def test_a_sieve_for_very_many_ids_keeps_their_neighbours_too(spark):
+    wanted = frame(spark, [(-7,), (40,)], "id long")
+    assert rows_of(sieve(spark.range(-100, 100), wanted, "id", count=10**7)) == [(-8,), (-7,), (40,), (41,)]
+
+
+@pytest.mark.parametrize("spread", [False, True])
+def test_rows_are_counted_out_across_blocks(spark, spread):
+    counts = frame(spark, [(None,), (-1,), (0,), (1,), (65_536,), (131_073,)], "n long")
+    numbered = count_out(counts, F.col("n"), "step", spread=spread).groupBy("n").agg(F.count("*"), F.sum("step"))
+    assert rows_of(numbered) == [(n, n, n * (n + 1) // 2) for n in (1, 65_536, 131_073)]
+
+
+def test_a_value_outside_the_domain_of_a_band_lookup_is_an_error(spark):
+    bands = frame(spark, [(0, 500)], "low long, high long")
+    with pytest.raises(PySparkException, match="age 201 lies outside"):
+        match_band(spark.range(200, 202).toDF("age"), "age", bands, "low", "high", (0, 200)).collect()
