@@ -112,7 +112,8 @@ def assess_requests(
 def _named_loans(requests: DataFrame, sources: Sources) -> DataFrame:
     """The requested loans of a known product: their `owner`, their last instalment and if they are `contested`."""
     named = requests.groupBy(LOAN).agg((F.min("request_id") != F.max("request_id")).alias("contested"))
-    loans = join_codes(sources.loans, sources.products, "cod_credito").withColumnRenamed("nro_cliente", "owner")
+    loans = narrow(sources.loans, requests, LOAN).withColumnRenamed("nro_cliente", "owner")
+    loans = join_codes(loans, sources.products, "cod_credito")
     number, *details = LAST_INSTALMENT
     closing = last_row_per_key(narrow(sources.instalments, requests, LOAN), LOAN, number, details)
     return named.join(loans, LOAN).join(closing.withColumnsRenamed(LAST_INSTALMENT), LOAN, "left")

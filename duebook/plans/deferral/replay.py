@@ -10,38 +10,44 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 from math import log
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.defaults import PROCESS_DATE
-from duebook.functions.dates import add_months, is_month_end
-from duebook.functions.money import or_zero
+from duebook.functions.dates import is_month_end, try_add_months
+from duebook.functions.money import or_zero, try_with_interest
 from duebook.operators.ordering import running_totals
+from duebook.operators.sequences import count_out
 from duebook.operators.skew import hot_keys
 from duebook.plans.deferral.assessment import DEFERRAL_RATES, ProductRate, assess_requests
-from duebook.plans.requests import accepted
-from duebook.sources.schemas import LOAN
-from duebook.sources.scratch import materialize
+from duebook.plans.deferral.schedule import extremes, out_of_range, report_out_of_range
+from duebook.plans.requests import accepted, rejects_table
+from duebook.sources.schemas import DEFERRAL_REQUESTS, LOAN
+from duebook.sources.scratch import materialize, materialize_and_measure
 from duebook.sources.tables import Source, Sources
+from duebook.sources.warehouse import Warehouse
 
 REQUEST_ORDER = ("requested_at", "request_id")
+REPLAY_OUT_OF_RANGE = rejects_table("replay_out_of_range", DEFERRAL_REQUESTS)
 
-# Any due time with a four-digit year can be moved this far and still fit a timestamp.
-MAX_MONTHS = 280_000 * 12
 
+class Replay(NamedTuple):
+    """The appended instalments, and the requests that took a value or a due time out of range, with their number."""
 
-def replay(deferrals: DataFrame, census: DataFrame) -> DataFrame:
-    """The instalments that accepted requests add when each loan's are applied in order.
+    instalments: DataFrame
+    out_of_range: DataFrame
+    affected: int
 
-    `waived` marks those that a later request of a repeat borrower finds at the end of the schedule.
-    `census` is the table of requests in which to look for hot loans.
-    """
-    count, added, step = F.col("new_instalments"), F.col("added"), F.col("step")
 
-    def due_after(months: Column, to_month_end: Column | None = None) -> Column:
-        return add_months(F.col("last_due"), F.when(months <= MAX_MONTHS, months), to_month_end)
+def replay(deferrals: DataFrame, census: DataFrame) -> Replay:
+    """Apply each loan's accepted requests in order.
 
+    `waived` marks the instalments that a later request of a repeat borrower finds at the end of the schedule.
+    `census` is the table of requests in which to look for hot loans.
+    """
+    count, added, last_due = F.col("new_instalments"), F.col("added"), F.col("last_due")
     charges = ((count > 0) & (F.col("rate") > 0)).cast("int")
     sums = {"turn": F.lit(1), "added": count, "charges": charges}
     if hot_keys(census, LOAN):
@@ -49,36 +55,48 @@ def replay(deferrals: DataFrame, census: DataFrame) -> DataFrame:
         deferrals = materialize(deferrals, "deferrals")
     turns = running_totals(deferrals, LOAN, REQUEST_ORDER, sums, size="turns", census=census)
 
-    ends_month = or_zero(is_month_end(due_after(added)).cast("int"))
-    turns = turns.where(count > 0).withColumn("ends_month", ends_month)
+    ends_month = or_zero(is_month_end(F.col("final_due")).cast("int"))
+    turns = turns.where(count > 0).withColumn("final_due", try_add_months(last_due, added))
+    turns = turns.withColumn("ends_month", ends_month)
     turns = running_totals(turns, LOAN, REQUEST_ORDER, {"month_ends": F.col("ends_month")}, census=census)
 
-    value = _compound(F.col("last_value"), F.col("product_rate"), F.col("charges"))
     stays_month_end = F.col("month_ends") > F.col("ends_month")
-    return (
-        turns.withColumn("valor_cuota", value)
-        .withColumn("step", F.explode(F.sequence(added - count + 1, added)))
-        .select(
-            LOAN,
-            (F.col("last_nro_cuota") + step).alias("nro_cuota"),
-            due_after(step, stays_month_end).alias("fecha_venc_cuota"),
-            "valor_cuota",
-            "request_id",
-            (F.col("waived") & (step == added) & (F.col("turn") < F.col("turns"))).alias("waived"),
-        )
+    beyond = out_of_range(F.col("valor_cuota"), try_add_months(last_due, added, stays_month_end))
+    turns = turns.withColumn("valor_cuota", _compound(F.col("last_value"), F.col("product_rate"), F.col("charges")))
+    turns, found = materialize_and_measure(turns.withColumn("out_of_range", beyond), "turns", extremes())
+
+    months = added - count + F.col("step")
+    instalments = count_out(turns, count, "step", spread=found["long"] > 0).select(
+        LOAN,
+        (F.col("last_nro_cuota") + months).alias("nro_cuota"),
+        try_add_months(last_due, months, stays_month_end).alias("fecha_venc_cuota"),
+        "valor_cuota",
+        "request_id",
+        (F.col("waived") & (months == added) & (F.col("turn") < F.col("turns"))).alias("waived"),
     )
+    return Replay(instalments, report_out_of_range(turns, found["out_of_range"]), found["out_of_range"])
 
 
 def deferral_replay(
-    spark: SparkSession, source: Source, *, as_of: date = PROCESS_DATE, rates: Sequence[ProductRate] = DEFERRAL_RATES
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    as_of: date = PROCESS_DATE,
+    rates: Sequence[ProductRate] = DEFERRAL_RATES,
 ) -> DataFrame:
     """Replay the request log in order, as successive runs would, and list every instalment it adds.
 
-    One runaway chain does not fail the other loans: a value or a due time too large for its type is null.
+    One runaway chain does not fail the other loans: a value or a due time too large for its type is null from there
+    on. Every request that this affects is stored with the reason `out_of_range`, and the journal has their number.
     """
     sources = Sources.of(spark, source)
     requests = sources.deferral_requests
-    return replay(accepted(assess_requests(requests, sources, as_of, rates, one_per_loan=False)), census=requests)
+    replayed = replay(accepted(assess_requests(requests, sources, as_of, rates, one_per_loan=False)), census=requests)
+    with Warehouse(spark, output).release() as release:
+        release.replace(REPLAY_OUT_OF_RANGE, replayed.out_of_range)
+        release.record(f"replay/{as_of}", {"out_of_range": replayed.affected})
+    return replayed.instalments
 
 
 def _compound(value: Column, rate: Column, times: Column) -> Column:
@@ -88,11 +106,7 @@ def _compound(value: Column, rate: Column, times: Column) -> Column:
     other grows geometrically, losing at most half a peso per step to rounding, and so is known to be
     out of range after a few thousand steps.
     """
-
-    def raised(amount: Column, by: Column) -> Column:
-        return F.round(amount * (by + 1), 0).try_cast("long")
-
-    once = raised(value, rate)
+    once = try_with_interest(value, rate)
     log_of_least = F.log(F.abs(once) - 0.5 / rate) + (times - 1) * F.log1p(rate)
     steps = F.when((times == 0) | once.eqNullSafe(value), 0).when(log_of_least <= log(2**64), times)
-    return F.aggregate(F.array_repeat(rate, steps.cast("int")), value, raised)
+    return F.aggregate(F.array_repeat(rate, steps.cast("int")), value, try_with_interest)

@@ -11,21 +11,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.defaults import PROCESS_DATE
-from duebook.functions.dates import add_months
-from duebook.functions.money import with_interest
-from duebook.operators.mutations import insert_by_name, update_by_key
+from duebook.functions.dates import try_add_months
+from duebook.functions.money import try_with_interest
+from duebook.operators.lookups import ACCEPTED
+from duebook.operators.mutations import align_by_name, insert_by_name, update_by_key
+from duebook.operators.sequences import BLOCK_BITS, count_out
 from duebook.plans.deferral.assessment import DEFERRAL_RATES, LAST_INSTALMENT, ProductRate, assess_requests
-from duebook.plans.requests import accepted, outcome_counts, record_decisions, rejects_table, undecided
+from duebook.plans.deferral.ledger import APPENDED, WAIVERS, live_instalments, store_live_instalments
+from duebook.plans.requests import accepted, outcome_counts, rejected, rejects_table, undecided
 from duebook.session import side_by_side
-from duebook.sources.schemas import DEFERRAL_REQUESTS, INSTALMENTS, LOAN, Table
+from duebook.sources.schemas import BIGINT, DEFERRAL_REQUESTS, INSTALMENTS, LOAN, TEXT, Table
 from duebook.sources.scratch import materialize_and_measure, scratch_scope
 from duebook.sources.tables import Source, Sources
-from duebook.sources.warehouse import Figures, Release, Snapshot, Warehouse
+from duebook.sources.warehouse import Figures, Release, Warehouse
 
 log = logging.getLogger(__name__)
 
-DEFERRAL_REJECTS = rejects_table("deferral_rejects", DEFERRAL_REQUESTS)
+DEFERRAL_REJECTS = Table("deferral_rejects", {**DEFERRAL_REQUESTS.columns, "reason": TEXT, "run_no": BIGINT})
 APPLIED_DEFERRALS = Table("deferrals_applied", DEFERRAL_REQUESTS.columns, DEFERRAL_REQUESTS.key)
+OUT_OF_RANGE = rejects_table("deferrals_out_of_range", DEFERRAL_REQUESTS)
 
 
 def waiver() -> dict[str, Column]:
@@ -37,21 +41,36 @@ def waiver() -> dict[str, Column]:
     }
 
 
-def new_instalments(deferrals: DataFrame) -> DataFrame:
-    """The rows that accepted requests add: monthly after the last instalment, all at one raised value."""
-    count, step = F.col("new_instalments"), F.col("step")
-    return (
-        deferrals.where(count > 0)
-        .withColumn("step", F.explode(F.sequence(F.lit(1), count)))
-        .select(
-            LOAN,
-            (F.col("last_nro_cuota") + step).alias("nro_cuota"),
-            add_months(F.col("last_due"), step).alias("fecha_venc_cuota"),
-            with_interest(F.col("last_value"), F.col("rate")).alias("valor_cuota"),
-        )
+def new_instalments(deferrals: DataFrame, *, spread: bool = False) -> DataFrame:
+    """The rows that accepted requests add: monthly after the last instalment, all at one raised value.
+
+    A value or a due time that is too large for its type is null; see `out_of_range`.
+    """
+    return count_out(deferrals, F.col("new_instalments"), "step", spread=spread).select(
+        LOAN,
+        (F.col("last_nro_cuota") + F.col("step")).alias("nro_cuota"),
+        try_add_months(F.col("last_due"), F.col("step")).alias("fecha_venc_cuota"),
+        try_with_interest(F.col("last_value"), F.col("rate")).alias("valor_cuota"),
     )
 
 
+def out_of_range(value: Column, final_due: Column) -> Column:
+    """Whether a request adds rows with a null that the loan's last instalment does not explain."""
+    lost = (value.isNull() & F.isnotnull("last_value")) | (final_due.isNull() & F.isnotnull("last_due"))
+    return (F.col("new_instalments") > 0) & lost
+
+
+def extremes() -> dict[str, Column]:
+    """Aggregates that count the requests that are `out_of_range`, and those too `long` to leave to one task."""
+    return {"out_of_range": F.count_if("out_of_range"), "long": F.count_if(F.col("new_instalments") > 1 << BLOCK_BITS)}
+
+
+def report_out_of_range(requests: DataFrame, count: int) -> DataFrame:
+    """Log how many requests are `out_of_range`, and give them the form in which they are stored."""
+    log.log(logging.WARNING if count else logging.INFO, "deferral requests out of range: %d", count)
+    return requests.where("out_of_range").withColumn("reason", F.lit("out_of_range"))
+
+
 def waived_instalments(deferrals: DataFrame) -> DataFrame:
     """The last instalments that accepted requests waive, as they stand afterwards."""
     originals = deferrals.where("waived").select(LOAN, *LAST_INSTALMENT.values()).toDF(LOAN, *LAST_INSTALMENT)
@@ -70,11 +89,6 @@ def apply_deferrals(instalments: DataFrame, deferrals: DataFrame) -> DataFrame:
     return insert_by_name(kept, new_instalments(deferrals).withColumn("is_new", F.lit(True)))
 
 
-def live_instalments(stored: Snapshot, sources: Sources) -> DataFrame:
-    """The instalment table as last published; before that, the source table."""
-    return stored.read(INSTALMENTS) if stored.has(INSTALMENTS) else sources.instalments
-
-
 def instalment_deferral(
     spark: SparkSession,
     source: Source,
@@ -85,7 +99,8 @@ def instalment_deferral(
 ) -> DataFrame:
     """Extend the requested loans, waive repeat borrowers' last instalments and publish the new table.
 
-    Rejected requests are stored with their reason. A rerun applies only requests that are new.
+    Run it once for every extract, into the same folder. The table is always that extract plus all deferrals so far,
+    and each run takes every request that has not been applied yet. Its rejects are stored with their reason.
     """
     warehouse = Warehouse(spark, output)
     defer_batch(Sources.of(spark, source), warehouse, as_of, rates, run=f"deferral/{as_of}")
@@ -93,33 +108,60 @@ def instalment_deferral(
 
 
 def defer_batch(sources: Sources, warehouse: Warehouse, as_of: date, rates: Sequence[ProductRate], run: str) -> Figures:
-    """Apply the requests that no earlier batch has decided, and note how many passed under `run`.
+    """Apply the requests that no earlier batch has applied, and note under `run` how the whole extract's have fared.
 
-    A second application would add instalments and interest again. So the table and the record of the
-    decisions are one release: a request is on record if, and only if, it has taken effect.
+    A second application would add instalments and interest again. So the table and the record of the applied
+    requests are one release: a request is on record if, and only if, it has taken effect. A repeated run that
+    changes nothing publishes nothing.
     """
     with scratch_scope(warehouse.spark), warehouse.release() as release:
-        requests = undecided(sources.deferral_requests, release, APPLIED_DEFERRALS, DEFERRAL_REJECTS)
-        if run in release.journal and requests.isEmpty():
+        earlier = release.journal.get(run)
+        number = earlier["run_no"] if earlier else 1 + sum("run_no" in entry for entry in release.journal.values())
+        applied_before = _applied_before(release, sources.deferral_requests)
+        outcomes, found = _outcomes(release, sources, as_of, rates)
+        _store_changes(release, outcomes, found, number)
+        figures = {
+            "run_no": number,
+            "accepted": applied_before + found["accepted"],
+            "rejected": found["rejected"],
+            "out_of_range": found["out_of_range"] + (earlier["out_of_range"] if earlier else 0),
+            "rejects_hash": found["rejects_hash"],
+        }
+        if store_live_instalments(release, sources) or found["accepted"] or figures != earlier:
+            release.record(run, figures)
+        else:
             release.abandon()
-            return release.journal[run]
-        sources = sources.replacing(INSTALMENTS, live_instalments(release, sources))
-        assessed = assess_requests(requests, sources, as_of, rates)
-        outcomes, figures = materialize_and_measure(assessed, "outcomes", outcome_counts())
-        side_by_side(
-            warehouse.spark,
-            partial(_store_deferrals, release, sources.instalments, accepted(outcomes)),
-            partial(record_decisions, release, outcomes, APPLIED_DEFERRALS, DEFERRAL_REJECTS),
-        )
-        figures = {name: count + release.journal.get(run, {}).get(name, 0) for name, count in figures.items()}
-        release.record(run, figures)
     log.info("deferral requests: %(accepted)d accepted, %(rejected)d rejected", figures)
     return figures
 
 
-def _store_deferrals(release: Release, instalments: DataFrame, deferrals: DataFrame) -> None:
-    """The first batch writes the whole table; later ones write only the rows that they change or add."""
-    if release.has(INSTALMENTS):
-        release.merge(INSTALMENTS, insert_by_name(waived_instalments(deferrals), new_instalments(deferrals)))
-    else:
-        release.replace(INSTALMENTS, apply_deferrals(instalments, deferrals))
+def _applied_before(release: Release, requests: DataFrame) -> int:
+    if not release.locations(APPLIED_DEFERRALS):
+        return 0
+    return release.read(APPLIED_DEFERRALS).join(requests.select("request_id").distinct(), "request_id").count()
+
+
+def _outcomes(release: Release, sources: Sources, as_of: date, rates: Sequence[ProductRate]) -> tuple[DataFrame, dict]:
+    """Assess the open requests against the live table."""
+    requests = undecided(sources.deferral_requests, release, APPLIED_DEFERRALS)
+    live = sources.replacing(INSTALMENTS, live_instalments(release, sources))
+    passed, value = F.col("outcome") == ACCEPTED, try_with_interest(F.col("last_value"), F.col("rate"))
+    beyond = passed & out_of_range(value, try_add_months(F.col("last_due"), F.col("new_instalments")))
+    assessed = assess_requests(requests, live, as_of, rates).withColumn("out_of_range", beyond)
+    rejects = F.bit_xor(F.when(~passed, F.xxhash64("request_id", "outcome")))
+    return materialize_and_measure(assessed, "outcomes", {**outcome_counts(), **extremes(), "rejects_hash": rejects})
+
+
+def _store_changes(release: Release, outcomes: DataFrame, found: Figures, number: int) -> None:
+    deferrals, run_no = accepted(outcomes), F.lit(number).cast("long")
+    appended = new_instalments(deferrals, spread=found["long"] > 0).withColumn("added_in", run_no)
+    rejects = rejected(outcomes).withColumn("run_no", run_no)
+    side_by_side(
+        release.spark,
+        partial(release.append, APPLIED_DEFERRALS, deferrals),
+        partial(release.append, APPENDED, align_by_name(appended, APPENDED)),
+        partial(release.merge, WAIVERS, waived_instalments(deferrals)),
+        partial(release.replace_partitions, DEFERRAL_REJECTS, rejects, "run_no", [number]),
+    )
+    if found["out_of_range"]:
+        release.append(OUT_OF_RANGE, report_out_of_range(outcomes, found["out_of_range"]))

@@ -3,24 +3,19 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.defaults import PROCESS_DATE
 from duebook.functions.dates import midnight
-from duebook.operators.mutations import align_by_name, delete_by_key
 from duebook.operators.skew import lookup_join
-from duebook.plans.deferral.schedule import live_instalments
-from duebook.session import side_by_side
-from duebook.sources.schemas import INSTALMENTS, LOAN, Table
+from duebook.plans.deferral.ledger import ARCHIVE, live_instalments, store_live_instalments
+from duebook.sources.schemas import INSTALMENTS, LOAN
 from duebook.sources.scratch import materialize_and_measure, scratch_scope
 from duebook.sources.tables import Source, Sources
 from duebook.sources.warehouse import Warehouse
 
-ARCHIVE = Table("instalment_archive", INSTALMENTS.columns)
-
 
 def settled_loans(instalments: DataFrame, before: date) -> DataFrame:
     """The loans whose every row was paid before a date and left no balance. A null keeps a loan open."""
@@ -36,16 +31,15 @@ def settled_loan_archive(
 
     The append and the delete are one release, so a stop can neither lose nor double a row.
     """
+    sources = Sources.of(spark, source)
     with scratch_scope(spark), Warehouse(spark, output).release() as release:
-        live = live_instalments(release, Sources.of(spark, source))
+        live = live_instalments(release, sources)
         settled = settled_loans(live, date(as_of.year - 1, 1, 1))
         settled, found = materialize_and_measure(settled, "settled", {"loans": F.count("*")})
         if found["loans"] or not release.has(ARCHIVE):
-            moved = align_by_name(lookup_join(live, settled, LOAN, "left_semi"), ARCHIVE)
-            kept = delete_by_key(live, settled, LOAN)
-            side_by_side(spark, partial(release.append, ARCHIVE, moved), partial(release.replace, INSTALMENTS, kept))
+            release.append(ARCHIVE, lookup_join(live, settled, LOAN, "left_semi", census=sources.instalments))
             release.record(f"archive/{as_of}", found)
-        else:
+        if not store_live_instalments(release, sources) and not found["loans"]:
             release.abandon()
     archived = release.read(ARCHIVE).withColumn("stored_in", F.lit("archive"))
     return archived.unionByName(release.read(INSTALMENTS).withColumn("stored_in", F.lit("live")))

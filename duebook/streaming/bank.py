@@ -15,7 +15,7 @@ from duebook.operators.mutations import insert_by_name
 from duebook.operators.skew import lookup_join
 from duebook.plans.deferral.assessment import DEFERRAL_RATES, LAST_INSTALMENT, ProductRate, assess_requests
 from duebook.plans.deferral.replay import replay
-from duebook.plans.deferral.schedule import waived_instalments, waiver
+from duebook.plans.deferral.schedule import OUT_OF_RANGE, waived_instalments, waiver
 from duebook.plans.loyalty.scoring import (
     CURRENT_RULE,
     PointsRule,
@@ -36,6 +36,7 @@ YEARLY_POINTS = Table(
     "yearly_points",
     {"nro_cliente": BIGINT, "loan_year": BIGINT, "amount": BIGINT, "waiver_eligible": BOOLEAN, "points": BIGINT},
     key=("nro_cliente", "loan_year"),
+    sought_by="nro_cliente",
 )
 
 REQUESTED_POINTS = Table(
@@ -48,6 +49,7 @@ REQUESTED_POINTS = Table(
         "monto_pesos_todosuma": BIGINT,
     },
     key=("nro_cliente",),
+    sought_by="nro_cliente",
 )
 POINTS_SERVED = Table("points_requests_served", {"request_id": BIGINT, "requested_at": TIME, "nro_cliente": BIGINT})
 POINTS_REJECTED = rejects_table("points_requests_rejected", schemas.LOYALTY_REQUESTS)
@@ -63,6 +65,7 @@ DEFERRALS_GRANTED = Table(
         "waived": BOOLEAN,
         **{name: INSTALMENTS.columns[column] for column, name in LAST_INSTALMENT.items()},
     },
+    sought_by=LOAN,
 )
 DEFERRALS_REJECTED = rejects_table("deferrals_rejected", schemas.DEFERRAL_REQUESTS)
 
@@ -108,7 +111,7 @@ def stream_loyalty_requests(
 
         new = accepted(outcomes).selectExpr("nro_cliente", "1L AS requests", "requested_at AS last_requested_at")
         askers = new.select("nro_cliente").distinct()
-        earlier = lookup_join(release.read(REQUESTED_POINTS), askers, "nro_cliente", "left_semi")
+        earlier = narrow(release.read(REQUESTED_POINTS), new, "nro_cliente").join(askers, "nro_cliente", "left_semi")
         tallies = (
             new.unionByName(earlier.select(new.columns))
             .groupBy("nro_cliente")
@@ -133,7 +136,8 @@ def stream_instalment_deferral(
     """Extend loans as deferral requests arrive, each exactly once, and return where every such loan now ends.
 
     The loans that a batch names are replayed from their granted requests. A request that arrives late
-    thus takes its proper place, and the stored instalments that follow it are corrected.
+    thus takes its proper place, and the stored instalments that follow it are corrected. Requests that take a value
+    or a due time beyond its type leave it null, and are stored with the reason `out_of_range`.
     """
     warehouse = Warehouse(spark, output)
 
@@ -145,16 +149,19 @@ def stream_instalment_deferral(
 
         granted = narrow(release.read(DEFERRALS_GRANTED), accepted(outcomes), LOAN)
         chains = lookup_join(granted, accepted(outcomes).select(LOAN).distinct(), LOAN, "left_semi")
-        release.merge(DEFERRED_INSTALMENTS, _changed_instalments(chains, census=granted), key=[LOAN])
+        replayed = replay(chains, census=granted)
+        release.merge(DEFERRED_INSTALMENTS, _changed_instalments(chains, replayed.instalments), key=[LOAN])
+        if replayed.affected:
+            release.merge(OUT_OF_RANGE, replayed.out_of_range)
 
     follow(arrivals(spark, source, schemas.DEFERRAL_REQUESTS, pace), warehouse, "instalment_deferral", extend, pace)
     return _loan_endings(warehouse.snapshot())
 
 
-def _changed_instalments(chains: DataFrame, census: DataFrame) -> DataFrame:
+def _changed_instalments(chains: DataFrame, appended: DataFrame) -> DataFrame:
     """The original last instalments that chains of requests waive, and the instalments that they append."""
     paid_if_waived = {name: F.when(F.col("waived"), value) for name, value in waiver().items()}
-    appended = replay(chains, census).withColumns(paid_if_waived).drop("request_id", "waived")
+    appended = appended.withColumns(paid_if_waived).drop("request_id", "waived")
     return insert_by_name(waived_instalments(chains).distinct(), appended)
 
 

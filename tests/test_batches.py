@@ -1,5 +1,6 @@
 """A batch gives the same summary and tables however often it is stopped or started."""
 
+from datetime import date
 from unittest.mock import patch
 
 import pytest
@@ -47,3 +48,9 @@ def test_blocked_assignments_keep_the_fines_and_are_tried_again(spark, extracts,
     with patch.object(runs, "reload_late_payers") as fines_job:
         assert rows_of(clinic_batch_run(spark, extracts(**CLINIC), output)) == CLINIC_SUMMARY
     fines_job.assert_not_called()
+
+
+def test_the_next_days_bank_batch_counts_every_request_and_applies_none_again(spark, extracts, output):
+    folder = extracts(**BANK)
+    for day in (15, 16):
+        assert rows_of(bank_batch_run(spark, folder, output, as_of=date(2024, 6, day))) == BANK_SUMMARY

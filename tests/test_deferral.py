@@ -7,10 +7,12 @@ from itertools import accumulate
 import pytest
 
 from duebook.plans.deferral.assessment import ProductRate, deferral_request_outcomes
+from duebook.plans.deferral.ledger import LIVE
 from duebook.plans.deferral.offers import deferral_offers
-from duebook.plans.deferral.replay import deferral_replay
+from duebook.plans.deferral.replay import REPLAY_OUT_OF_RANGE, deferral_replay
 from duebook.plans.deferral.reports import deferred_schedule_listing
-from duebook.plans.deferral.schedule import DEFERRAL_REJECTS, instalment_deferral
+from duebook.plans.deferral.schedule import DEFERRAL_REJECTS, OUT_OF_RANGE, instalment_deferral
+from duebook.plans.loans.archive import settled_loan_archive
 from duebook.sources.schemas import DEFERRAL_REQUESTS
 from duebook.sources.warehouse import Warehouse
 from tests.support import at, deliver, exported_rows, rows_of
@@ -95,13 +97,54 @@ def test_replayed_requests_compound_and_keep_a_month_end(spark, extracts):
     ]
 
 
-def test_a_runaway_chain_is_exact_while_it_fits_and_spares_other_loans(either, extracts):
+def test_a_runaway_chain_is_exact_while_it_fits_and_spares_other_loans(either, extracts, output, caplog):
     requests = [(key, "2024-01-01", 3, 31, 1) for key in range(120)] + [(999, "2024-01-01", 4, 41, 1)]
     folder, rates = extracts(**BANK | {"deferral_requests": requests}), [ProductRate("Automo", Decimal("0.5"))]
     values = list(accumulate(range(120), lambda value, _: (3 * value + 1) // 2, initial=1025))[1:]
-    replayed = rows_of(deferral_replay(either, folder, rates=rates))
+    replayed = rows_of(deferral_replay(either, folder, output, rates=rates))
     assert [row[3] for row in replayed] == [value if value < 2**63 else None for value in values] + [700]
 
+    warehouse, lost = Warehouse(either, output), [key for key, value in enumerate(values) if value >= 2**63]
+    reported = rows_of(warehouse.read(REPLAY_OUT_OF_RANGE), "request_id", "reason")
+    assert lost and reported == [(key, "out_of_range") for key in lost]
+    assert warehouse.journal["replay/2024-06-15"] == {"out_of_range": len(lost)}
+    assert f"out of range: {len(lost)}" in caplog.text
+
+
+def test_a_huge_count_is_generated_in_full_and_what_outgrows_its_type_is_reported(spark, extracts, output):
+    requests = [(1, "2024-06-01", 4, 41, 3_600_000), (2, "2024-06-01", 6, 61, 1), (3, "2024-06-01", 5, 51, 1)]
+    bank = plus(BANK, cuota_credito_cliente=[(61, 1, None, 2**63 - 1)]) | {"deferral_requests": requests}
+    table = instalment_deferral(spark, extracts(**bank), output)
+    # The last timestamp falls on 10 January 294247.
+    dated = table.where("nro_solic_credito = 41").selectExpr("count(*)", "count(fecha_venc_cuota)", "max(nro_cuota)")
+    assert rows_of(dated) == [(3_600_001, (294_246 - 2024) * 12 + 9, 3_600_001)]
+    assert rows_of(Warehouse(spark, output).read(OUT_OF_RANGE), "request_id") == [(1,), (2,)]
+
+
+def test_a_later_extract_brings_its_loans_payments_and_requests(either, extracts, output):
+    first = instalment_deferral(either, extracts(**BANK), output).collect()
+    paid = (31, 1, at("2024-01-30"), 1025, at("2024-06-20"), 1025, 0, 1)
+    instalments = [paid if row[0] == 31 else row for row in BANK["cuota_credito_cliente"]]
+    later = plus(
+        BANK | {"cuota_credito_cliente": instalments},
+        credito_cliente=[(71, 6, 4, "2024-06-16", 900)],
+        cuota_credito_cliente=[(71, 1, "2024-07-16", 900), (61, 1, "2024-07-01", 100)],
+        deferral_requests=[(9, "2024-06-20", 6, 71, 1)],
+    )
+    second = rows_of(instalment_deferral(either, extracts(**later), output, as_of=date(2024, 7, 1)))
+    assert len(second) == len(first) + 4
+    assert set(second[:-4]) == {paid if row[:2] == (31, 1) else tuple(row) for row in first}
+    stored = Warehouse(either, output)
+    added = stored.read(LIVE).where("added_in = 2")
+    assert rows_of(added, "nro_solic_credito", "valor_cuota") == [(61, 101), (71, 900)]
+    assert rows_of(stored.read(DEFERRAL_REJECTS), "run_no", "request_id") == [(1, 7), (1, 8), (2, 8)]
+
+
+def test_an_archived_loan_stays_out_of_the_live_table(spark, extracts, output):
+    folder = extracts(**plus(BANK, cuota_credito_cliente=[(61, 1, "2022-12-31", 5, "2022-12-31", 5, 0)]))
+    settled_loan_archive(spark, folder, output)
+    assert instalment_deferral(spark, folder, output).where("nro_solic_credito = 61").isEmpty()
+
 
 def test_the_exported_schedules_are_in_order(either, awkward, output):
     deferred_schedule_listing(either, awkward, output)
