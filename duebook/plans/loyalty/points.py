@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from duebook.defaults import PROCESS_DATE
 from duebook.functions.dates import year_of
+from duebook.operators.constraints import checksum
 from duebook.operators.ordering import in_order
 from duebook.plans.loyalty.scoring import (
     CURRENT_RULE,
@@ -82,8 +83,8 @@ def loyalty_points_upsert(
 def serve_requests(sources: Sources, warehouse: Warehouse, rule: PointsRule, run: str) -> Figures:
     """Apply the requests in one batch per year, oldest first, and note how many passed under `run`.
 
-    A request is scored on the year before it was made. Each batch is published with a note of the
-    run's progress, so a run that was stopped continues after its last finished batch.
+    A request is scored on the year before it was made. Each batch is published with a checksum of its
+    rows. A run that was stopped continues from the first batch that is unfinished or has changed since.
     """
     progress, request_year = f"{run}/progress", year_of("requested_at")
     with scratch_scope(warehouse.spark):
@@ -93,12 +94,15 @@ def serve_requests(sources: Sources, warehouse: Warehouse, rule: PointsRule, run
         wanted = accepted(outcomes).select("nro_cliente", (request_year - 1).alias("loan_year")).distinct()
         scores = materialize(score_wanted(wanted, sources, rule), "scores")
 
-        merged = warehouse.journal.get(progress, {}).get("years", [])
-        for year in sorted(set(figures["years"]) - set(merged)):
-            merged = [*merged, year]
-            with warehouse.release() as release:
-                release.merge(POINTS, scores.where(F.col("loan_year") == year - 1))
-                release.record(progress, {"years": merged})
+        # One row per calendar year.
+        digests = dict(scores.groupBy("loan_year").agg(checksum(POINTS.columns)).collect())
+        batches = [[year, digests.get(year - 1)] for year in figures["years"]]
+        merged = warehouse.journal.get(progress, {}).get("batches", [])
+        for done, (year, _) in enumerate(batches, 1):
+            if batches[:done] != merged[:done]:
+                with warehouse.release() as release:
+                    release.merge(POINTS, scores.where(F.col("loan_year") == year - 1))
+                    release.record(progress, {"batches": batches[:done]})
         with warehouse.release() as release:
             release.replace(LOYALTY_REJECTS, rejected(outcomes))
             release.record(run, figures)
@@ -117,7 +121,8 @@ def loyalty_points_backfill(
 ) -> DataFrame:
     """Rebuild the points history of every borrowing year, with each customer's running total.
 
-    The history is stored by year. With `years`, only those are replaced.
+    The history is stored by year. With `years`, those before the earliest of them stay; the later ones carry
+    its points in their totals, and so are replaced too.
     """
     sources = Sources.of(spark, source)
     history = (
@@ -126,8 +131,12 @@ def loyalty_points_backfill(
         .withColumn("points", rule.points(F.col("amount")))
         .withColumn("points_to_date", F.sum("points").over(Window.partitionBy("nro_cliente").orderBy("loan_year")))
     )
-    if years is not None:
-        history = history.where(F.col("loan_year").isin(list(years)))
     with Warehouse(spark, output).release() as release:
+        if years:
+            known = release.read(POINTS_HISTORY).select("loan_year")
+            known = known.union(sources.loans.select(year_of("fecha_otorga_cred"))).distinct()
+            years = [year for (year,) in known.where(F.col("loan_year") >= min(years)).collect()]
+        if years is not None:
+            history = history.where(F.col("loan_year").isin(list(years)))
         release.replace_partitions(POINTS_HISTORY, history, "loan_year", years)
     return release.read(POINTS_HISTORY)

@@ -13,7 +13,8 @@ from duebook.functions.national_id import format_national_id
 from duebook.functions.rules import first_match, pick
 from duebook.functions.text import full_name, is_one_of, null_if_empty
 from duebook.operators.lookups import join_codes, match_exactly_one, narrow, with_totals
-from duebook.sources.schemas import BIGINT, TEXT, Table
+from duebook.sources.schemas import BIGINT, CUSTOMERS, TEXT, Table
+from duebook.sources.sizes import is_small
 from duebook.sources.tables import Sources
 
 POINTS = Table(
@@ -113,7 +114,12 @@ def resolve_requests(requests: DataFrame, sources: Sources) -> DataFrame:
 
     The national id must be typed exactly as it is printed; nothing is cleaned.
     """
-    candidates = narrow(members(sources), requests, "run_cliente")
+    candidates = members(sources)
+    if not is_small(sources.customers):
+        # The number before the dash lets the scan skip customers; the whole text still decides.
+        numbers = requests.select(F.regexp_extract("run_cliente", "^(-?[0-9]+)-", 1).try_cast("long").alias("numrun"))
+        named = narrow(sources.customers, numbers, "numrun").unionByName(sources.customers.where(F.isnull("numrun")))
+        candidates = members(sources.replacing(CUSTOMERS, named))
     return match_exactly_one(requests.distinct(), candidates, "run_cliente", ["nro_cliente"], census=requests)
 
 

@@ -9,9 +9,9 @@ from duebook.plans.loyalty.points import LOYALTY_REJECTS, loyalty_points, loyalt
 from duebook.plans.loyalty.repairs import loyalty_points_by_person, loyalty_request_repairs
 from duebook.plans.loyalty.reports import loyalty_rule_scenarios, loyalty_year_end_gap
 from duebook.plans.loyalty.scoring import PointsRule
-from duebook.sources.schemas import LOYALTY_REQUESTS
+from duebook.sources.schemas import LOANS, LOYALTY_REQUESTS
 from duebook.sources.warehouse import Warehouse
-from tests.support import deliver, rows_of
+from tests.support import Stopped, deliver, rows_of, stopping
 from tests.worked_examples import BANK, plus
 
 SCORES = ("nro_cliente", "monto_pesos_todosuma")
@@ -48,12 +48,22 @@ def test_the_latest_request_sets_the_score_and_later_ones_are_picked_up(spark, e
     assert rows_of(Warehouse(spark, output).read(LOYALTY_REJECTS), "request_id", "reason") == [(4, "not_found")]
 
 
-def test_one_year_of_the_history_can_be_redone(spark, extracts, output):
-    folder, columns = extracts(**BANK), ("loan_year", "nro_cliente", "points")
-    history = rows_of(loyalty_points_backfill(spark, folder, output), *columns)
-    redone = loyalty_points_backfill(spark, folder, output, years=[2022], rule=PointsRule(base=0))
-    assert history[0] == (2022, 6, 6500)
-    assert rows_of(redone, *columns) == [(2022, 6, 500), *history[1:]]
+def test_a_restart_serves_the_requests_that_came_after_the_stop(spark, extracts, output):
+    folder = extracts(**BANK | {"loyalty_requests": BANK["loyalty_requests"][:1]})
+    with pytest.raises(Stopped), stopping(output, published=True):
+        loyalty_points_upsert(spark, folder, output)
+    deliver(folder, LOYALTY_REQUESTS, [(5, "2024-04-01", "10000001-1")])
+    assert rows_of(loyalty_points_upsert(spark, folder, output), *SCORES) == [(1, 2400), (2, 11_700)]
+
+
+def test_redoing_a_year_corrects_the_later_totals_and_leaves_the_earlier_years(spark, extracts, output):
+    folder, columns = extracts(**BANK), ("loan_year", "points", "points_to_date")
+    loyalty_points_backfill(spark, folder, output)
+    deliver(folder, LOANS, [(14, 1, 1, "2022-06-01", 600_000)])
+    redone = loyalty_points_backfill(spark, folder, output, years=[2022])
+    assert rows_of(redone.where("nro_cliente = 1"), *columns) == [(2022, 7200, 7200), (2023, 2400, 9600)]
+    redone = loyalty_points_backfill(spark, folder, output, years=[2023], rule=PointsRule(base=0))
+    assert rows_of(redone.where("nro_cliente = 1"), "loan_year", "points") == [(2022, 7200), (2023, 0)]
 
 
 def test_scenarios_are_parameters(spark, extracts):
