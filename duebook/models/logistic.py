@@ -16,9 +16,6 @@ from duebook.sources.schemas import Table
 from duebook.sources.scratch import materialize_and_measure
 from duebook.sources.warehouse import Figures, Warehouse
 
-# Features are scaled so that a difference below this step is of no consequence for the fit.
-FEATURE_STEP = 0.1
-
 # Weights are rounded, so that the order in which tasks add up their sums leaves no trace in a score.
 WEIGHT_DIGITS = 5
 
@@ -42,18 +39,15 @@ class LogisticModel:
 def fit_logistic(cases: DataFrame, label: str, features: Mapping[str, Column]) -> LogisticModel:
     """Fit on all cases. If they show only one outcome, the model is the smoothed base rate.
 
-    The cases are read once and counted per outcome and rounded feature values. The optimiser then makes
-    its many passes over those weighted cells, whose number levels off as the cases grow.
+    The features are computed once and stored, since the optimiser makes many passes over them.
     """
-    rounded = ((F.rint(value / FEATURE_STEP) * FEATURE_STEP).alias(name) for name, value in features.items())
-    counted = cases.groupBy(F.col(label).cast("int").alias("label"), *rounded).count()
-    sizes = {"cases": total("count"), "positives": total(F.col("count") * F.col("label"))}
-    cells, figures = materialize_and_measure(counted, "cells", sizes)
+    examples = cases.select(F.col(label).cast("int").alias("label"), F.array(*features.values()).alias("features"))
+    examples, figures = materialize_and_measure(examples, "cases", {"cases": F.count("*"), "positives": total("label")})
     count, positives = figures["cases"], figures["positives"]
     if not 0 < positives < count:
         return LogisticModel(log((positives + 1) / (count - positives + 1)), {})
-    training = cells.withColumn("features", array_to_vector(F.array(*features)))
-    fitted = LogisticRegression(weightCol="count", regParam=1 / count, tol=1e-5).fit(training)
+    training = examples.withColumn("features", array_to_vector(F.col("features")))
+    fitted = LogisticRegression(regParam=1 / count, tol=1e-5).fit(training)
     weights = {name: round(float(weight), WEIGHT_DIGITS) for name, weight in zip(features, fitted.coefficients)}
     return LogisticModel(round(fitted.intercept, WEIGHT_DIGITS), weights)
 
