@@ -7,29 +7,23 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.defaults import ACCREDITATION_YEAR
+from duebook.functions.dates import year_of
 from duebook.functions.money import less_percent, or_zero, total
 from duebook.functions.rules import first_match
 from duebook.functions.text import is_one_of, plain_spelling
 from duebook.operators.lookups import join_codes
-from duebook.plans.fines.pricing import DAILY_RATES, fines_of_year
+from duebook.plans.fines.pricing import DAILY_RATES, all_fines
 from duebook.sources.tables import Source, Sources
 
 
-def repeated_fines(
-    spark: SparkSession,
-    source: Source,
-    *,
-    accreditation_year: int = ACCREDITATION_YEAR,
-    daily_rates: Mapping[str, int] = DAILY_RATES,
-) -> DataFrame:
+def repeated_fines(spark: SparkSession, source: Source, *, daily_rates: Mapping[str, int] = DAILY_RATES) -> DataFrame:
     """List the visits that were fined more than once, for a copied posting or a second payment, with the refund.
 
-    The lowest of a visit's fines stands.
+    Fines of all years count, and the lowest of a visit's stands.
     """
     charged, standing = total("monto_multa"), or_zero(F.min("monto_multa"))
     return (
-        fines_of_year(Sources.of(spark, source), accreditation_year - 1, daily_rates)
+        all_fines(Sources.of(spark, source), daily_rates)
         .groupBy("ate_id", "pac_run")
         .agg(F.count("*").alias("fined_rows"), charged.alias("charged"), (charged - standing).alias("refund"))
         .where(F.col("fined_rows") > 1)
@@ -37,20 +31,19 @@ def repeated_fines(
 
 
 def fines_lost_to_spelling(
-    spark: SparkSession,
-    source: Source,
-    *,
-    accreditation_year: int = ACCREDITATION_YEAR,
-    daily_rates: Mapping[str, int] = DAILY_RATES,
+    spark: SparkSession, source: Source, *, daily_rates: Mapping[str, int] = DAILY_RATES
 ) -> DataFrame:
-    """Price the late payments that went unfined only because their specialty's name has a wrong accent or space."""
+    """Price the late payments that went unfined only because their specialty's name has a wrong accent or space.
+
+    There is one row per payment year and specialty.
+    """
     sources, name = Sources.of(spark, source), F.col("especialidad_atencion")
     meant = first_match((plain_spelling(name) == plain_spelling(F.lit(key)), rate) for key, rate in daily_rates.items())
     misspelled = sources.specialties.where(~is_one_of(name, daily_rates))
     intended = misspelled.select("esp_id", meant.cast("long").alias("intended_rate")).dropna()
     lost = less_percent(F.col("dias_morosidad") * F.col("intended_rate"), F.col("porcentaje_descto"))
     return (
-        join_codes(fines_of_year(sources, accreditation_year - 1, daily_rates), intended, "esp_id")
-        .groupBy("esp_id", name, "intended_rate")
+        join_codes(all_fines(sources, daily_rates), intended, "esp_id")
+        .groupBy(year_of("fecha_pago").alias("report_year"), "esp_id", name, "intended_rate")
         .agg(F.count("*").alias("payments"), total("dias_morosidad").alias("days_late"), total(lost).alias("lost"))
     )

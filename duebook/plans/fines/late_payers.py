@@ -11,8 +11,9 @@ from duebook.defaults import ACCREDITATION_YEAR
 from duebook.functions.dates import year_of
 from duebook.functions.money import total
 from duebook.operators.ordering import number_rows
-from duebook.plans.fines.pricing import DAILY_RATES, fines_of_year, paid_late, price_delays
+from duebook.plans.fines.pricing import DAILY_RATES, all_fines, fines_of_year
 from duebook.sources.schemas import BIGINT, TEXT, TIME, Table
+from duebook.sources.scratch import reusable
 from duebook.sources.tables import Source, Sources
 from duebook.sources.warehouse import Figures, Warehouse
 
@@ -91,6 +92,8 @@ def late_payment_listing(
     """
     fines = fines_of_year(Sources.of(spark, source), accreditation_year - 1, daily_rates)
     lines = fines.select("fecha_venc_pago", "pac_nombre", "pac_run", "ate_id", "fecha_pago", "monto_multa")
+    # Numbering reads its input twice, which must not mean joining twice.
+    lines = reusable(lines, "lines")
     listing = number_rows(lines, ["fecha_venc_pago", "pac_nombre", "ate_id", "fecha_pago"], "line_no")
     return Warehouse(spark, output).publish(Table.of("late_payment_listing", listing.schema), listing)
 
@@ -100,7 +103,7 @@ def store_fines_history(
 ) -> None:
     """Rebuild the history of fines: all of it, or one payment year with the others' files untouched."""
     if year is None:
-        fines, years = price_delays(paid_late(sources.payments), sources, daily_rates), None
+        fines, years = all_fines(sources, daily_rates), None
     else:
         fines, years = fines_of_year(sources, year, daily_rates), [year]
     dated = fines.withColumn("report_year", year_of("fecha_pago"))

@@ -11,9 +11,11 @@ from duebook.functions.dates import in_calendar_year, whole_days, whole_years
 from duebook.functions.money import less_percent
 from duebook.functions.rules import category_value
 from duebook.functions.text import full_name
-from duebook.operators.lookups import join_codes, match_band
+from duebook.operators.lookups import insist, join_codes, match_band, narrow
 from duebook.operators.skew import lookup_join
 from duebook.sources.schemas import PERCENT
+from duebook.sources.scratch import materialize
+from duebook.sources.sizes import is_small
 from duebook.sources.tables import Sources
 
 # The clinic's fine per day late, in pesos, by specialty. Other specialties are not fined.
@@ -31,7 +33,7 @@ DAILY_RATES = {
     "Reumatología": 2300,
 }
 
-# Every age that two dates with four-digit years can give, mistyped ones included.
+# Every age that two dates with four-digit years can give, mistyped ones included. Any other is an error.
 POSSIBLE_AGES = (-9999, 9999)
 
 
@@ -58,6 +60,33 @@ def with_age_discount(people: DataFrame, age_bands: DataFrame) -> DataFrame:
     return matched.withColumn("porcentaje_descto", discount.cast(PERCENT))
 
 
+def with_sole_discount(people: DataFrame, age_bands: DataFrame) -> DataFrame:
+    """`with_age_discount` where there must be one answer: reading the result fails if an age lies in two bands."""
+    overlap = F.format_string("age %d lies in more than one discount band", "age")
+    return insist(with_age_discount(people, age_bands), F.col("bands") <= 1, overlap)
+
+
+def visit_ages(sources: Sources) -> DataFrame:
+    """The visits whose patient exists, with the patient's `age` on that day."""
+    visits = lookup_join(sources.visits, sources.patients.select("pac_run", "fecha_nacimiento"), "pac_run")
+    return visits.withColumn("age", whole_years(F.col("fecha_nacimiento"), F.col("fecha_atencion")))
+
+
+def with_visit_and_patient(
+    payments: DataFrame, visits: DataFrame, patients: DataFrame, how: str = "inner", *, census: DataFrame | None = None
+) -> DataFrame:
+    """Join payment rows to their visits and those to their patients, of which only the needed ones are shuffled.
+
+    `census` holds the ids of `payments` and stands in for them where they are expensive to compute.
+    """
+    census = payments if census is None else census
+    billed = lookup_join(payments, narrow(visits, census, "ate_id"), "ate_id", how, census=census)
+    if not is_small(patients):
+        # Only the joined rows show which patients are needed, and who is hot through one much-repeated visit.
+        billed = materialize(billed, "billed")
+    return lookup_join(billed, narrow(patients, billed, "pac_run"), "pac_run", how)
+
+
 def price_delays(
     late: DataFrame, sources: Sources, daily_rates: Mapping[str, int] = DAILY_RATES, *, census: DataFrame | None = None
 ) -> DataFrame:
@@ -75,8 +104,7 @@ def price_delays(
         full_name("pnombre", "snombre", "apaterno", "amaterno").alias("pac_nombre"),
         "fecha_nacimiento",
     )
-    rows = lookup_join(late, visits, "ate_id", census=census)
-    rows = lookup_join(join_codes(rows, tariff, "esp_id"), patients, "pac_run", census=sources.visits)
+    rows = join_codes(with_visit_and_patient(late, visits, patients, census=census), tariff, "esp_id")
 
     paid = F.col("fecha_pago")
     days_late = whole_days(F.col("fecha_venc_pago"), paid)
@@ -87,9 +115,7 @@ def price_delays(
             "full_fine": days_late * F.col("daily_rate"),
         }
     )
-    # As a filter, the check runs whichever columns are read; as a column it could be pruned away.
-    overlap = F.format_string("age %d lies in more than one discount band", "age")
-    rows = with_age_discount(rows, sources.age_bands).where(F.assert_true(F.col("bands") <= 1, overlap).isNull())
+    rows = with_sole_discount(rows, sources.age_bands)
     return rows.withColumn("monto_multa", less_percent(F.col("full_fine"), F.col("porcentaje_descto")))
 
 
@@ -97,3 +123,8 @@ def fines_of_year(sources: Sources, year: int, daily_rates: Mapping[str, int] =
     """The fines for the payment rows, repeats included, that were paid late during a calendar year."""
     late = paid_late(sources.payments).where(in_calendar_year(F.col("fecha_pago"), year))
     return price_delays(late, sources, daily_rates)
+
+
+def all_fines(sources: Sources, daily_rates: Mapping[str, int] = DAILY_RATES) -> DataFrame:
+    """The fines for the late payment rows of every year."""
+    return price_delays(paid_late(sources.payments), sources, daily_rates)

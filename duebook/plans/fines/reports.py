@@ -17,8 +17,7 @@ from duebook.operators.bitmaps import count_ids
 from duebook.operators.lookups import join_codes
 from duebook.operators.mutations import stack
 from duebook.operators.sampling import stratified_sample
-from duebook.operators.skew import lookup_join
-from duebook.plans.fines.pricing import DAILY_RATES, fines_of_year, with_age_discount
+from duebook.plans.fines.pricing import DAILY_RATES, fines_of_year, with_age_discount, with_visit_and_patient
 from duebook.sources.tables import Source, Sources, literal_rows
 
 
@@ -120,8 +119,7 @@ def fines_row_reconciliation(
     present = F.lit(True)
     visits = sources.visits.select("ate_id", "pac_run", "esp_id", present.alias("has_visit"))
     patients = sources.patients.select("pac_run", present.alias("has_patient"))
-    linked = lookup_join(dated.where(F.isnull("outcome")), visits, "ate_id", "left")
-    linked = lookup_join(linked, patients, "pac_run", "left", census=visits)
+    linked = with_visit_and_patient(dated.where(F.isnull("outcome")), visits, patients, "left")
     linked = join_codes(linked, sources.specialties.withColumn("has_specialty", present), "esp_id", "left")
 
     outcomes = [name for _, name in by_dates + by_links] + ["fined"]

@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.money import total
+from duebook.operators.bitmaps import possibly_repeated
 from duebook.operators.constraints import missing_values, repeated_keys
+from duebook.operators.lookups import narrow
 from duebook.operators.mutations import stack
 from duebook.sources import schemas
 from duebook.sources.schemas import Table
+from duebook.sources.scratch import materialize
+from duebook.sources.sizes import has_small_input
 from duebook.sources.tables import Source, Sources
 
 # The tables whose source does not enforce their key.
@@ -49,7 +53,12 @@ def check_primary_key(spark: SparkSession, source: Source) -> DataFrame:
 
     def repeats(table: Table) -> DataFrame:
         key_text = F.concat_ws("/", *table.key).alias("key_text")
-        return _of_table(table, repeated_keys(sources.raw(table), table.key).select(key_text, "row_count", "versions"))
+        rows, (*within, number) = sources.raw(table), table.key
+        if not has_small_input(rows):
+            # Bitmaps name the few keys that may repeat, so that only their rows are shuffled.
+            suspects = materialize(possibly_repeated(rows, number, within), "suspect-keys")
+            rows = materialize(narrow(rows, suspects, table.key[0]), "suspects")
+        return _of_table(table, repeated_keys(rows, table.key).select(key_text, "row_count", "versions"))
 
     return stack(map(repeats, UNENFORCED_KEYS))
 

@@ -8,10 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.defaults import PROCESS_DATE
-from duebook.functions.dates import whole_years
 from duebook.operators.lookups import join_codes, match_exactly_one, overall, with_totals
-from duebook.operators.skew import lookup_join
-from duebook.plans.fines.pricing import with_age_discount
+from duebook.plans.fines.pricing import visit_ages, with_sole_discount, with_visit_and_patient
 from duebook.plans.loyalty.scoring import loans_of_year
 from duebook.plans.workload.assignment import unit_doctors, visits_of_year, workloads
 from duebook.sources.schemas import LOAN
@@ -34,8 +32,8 @@ JOIN catalogo ON lista = 'credito' AND codigo = cod_credito
 def join_multiway(spark: SparkSession, source: Source) -> DataFrame:
     """Put each payment row beside its visit, specialty and patient."""
     sources = Sources.of(spark, source)
-    billed = join_codes(lookup_join(sources.payments, sources.visits, "ate_id"), sources.specialties, "esp_id")
-    rows = lookup_join(billed, sources.patients.select("pac_run", "fecha_nacimiento"), "pac_run", census=sources.visits)
+    patients = sources.patients.select("pac_run", "fecha_nacimiento")
+    rows = join_codes(with_visit_and_patient(sources.payments, sources.visits, patients), sources.specialties, "esp_id")
     return rows.select("ate_id", "fecha_pago", "fecha_atencion", "especialidad_atencion", "pac_run", "fecha_nacimiento")
 
 
@@ -68,11 +66,9 @@ JOIN_SCALAR_SQL = "SELECT med_run, visits, peak FROM {{yearly_workloads}} WHERE
 
 
 def join_range_lookup(spark: SparkSession, source: Source) -> DataFrame:
-    """Look up the discount for each patient's age at each visit, 0 outside every band."""
+    """Look up the discount for each patient's age at each visit: 0 outside every band, an error within two."""
     sources = Sources.of(spark, source)
-    visits = lookup_join(sources.visits, sources.patients.select("pac_run", "fecha_nacimiento"), "pac_run")
-    ages = visits.withColumn("age", whole_years(F.col("fecha_nacimiento"), F.col("fecha_atencion")))
-    return with_age_discount(ages, sources.age_bands).select("ate_id", "age", "porcentaje_descto")
+    return with_sole_discount(visit_ages(sources), sources.age_bands).select("ate_id", "age", "porcentaje_descto")
 
 
 JOIN_RANGE_LOOKUP_SQL = """
@@ -81,7 +77,8 @@ WITH ages AS (
     FROM atencion JOIN paciente USING (pac_run)
 )
 SELECT ate_id, age,
-       CASE count(anno_ini) WHEN 0 THEN 0 WHEN 1 THEN max(b.porcentaje_descto) END::DECIMAL(5, 2) AS porcentaje_descto
+       CASE count(anno_ini) WHEN 0 THEN 0 WHEN 1 THEN max(b.porcentaje_descto)
+            ELSE error('an age lies in more than one band') END::DECIMAL(5, 2) AS porcentaje_descto
 FROM ages
 LEFT JOIN porc_descto_3ra_edad b ON age BETWEEN anno_ini AND anno_ter
 GROUP BY ate_id, age

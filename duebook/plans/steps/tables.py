@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ from duebook.sources.schemas import BIGINT, INSTALMENTS, LOAN, PAYMENTS, Table
 from duebook.sources.tables import Source, Sources
 from duebook.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 OPEN_BILLS = Table("open_bills", {"ate_id": BIGINT, "fecha_venc_pago": PAYMENTS.columns["fecha_venc_pago"]})
 BILLS = Table("bills", PAYMENTS.columns, PAYMENTS.key)
 VISITS_PER_DOCTOR = Table("visits_per_doctor", dict.fromkeys(["med_run", "uni_id", "visits"], BIGINT), ("med_run",))
@@ -132,9 +135,9 @@ FROM (SELECT *, greatest(coalesce(valor_cuota, 0) - coalesce(monto_pagado, 0), 0
 
 
 def truncate_reload(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Reload the table of open bills in full. Readers see the old rows until the new ones are complete."""
+    """Reload the table of open bills in full, keeping its stored schema. Readers see the old rows until then."""
     unpaid = bills(Sources.of(spark, source).payments).where(F.isnull("fecha_pago"))
-    return Warehouse(spark, output).publish(OPEN_BILLS, unpaid)
+    return Warehouse(spark, output).reload(OPEN_BILLS, unpaid.drop("fecha_pago"))
 
 
 TRUNCATE_RELOAD_SQL = "SELECT ate_id, fecha_venc_pago FROM {{bills}} WHERE fecha_pago IS NULL"
@@ -167,6 +170,7 @@ def gated_publish(
         written = release.replace(BILLS, bills(Sources.of(spark, source).payments), undated)
         if 100 * written["undated"] > max_undated_percent * written["rows"]:
             release.abandon()
+            log.warning("bills not published: %(undated)d of %(rows)d lack a due date", written)
     return warehouse.read(BILLS)
 
 

@@ -6,11 +6,13 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.defaults import PROCESS_DATE
+from duebook.errors import Refusal
 from duebook.functions.dates import in_calendar_year
 from duebook.functions.money import or_zero, total
 from duebook.functions.national_id import format_national_id
@@ -26,6 +28,9 @@ from duebook.sources.warehouse import Figures, Warehouse
 
 log = logging.getLogger(__name__)
 
+# The journal entry that says under which terms the stored assignments were made.
+IN_FORCE = "assignments/in-force"
+
 ASSIGNMENTS = Table(
     "medico_servicio_comunidad",
     {
@@ -142,6 +147,8 @@ def recreate_assignments(
         if violations:
             release.revert(ASSIGNMENTS)
             log.warning("assignments not published: %s", violations)
+        else:
+            release.record(IN_FORCE, _terms(year, policy))
         figures = {"report_year": year, "peak": peak, **written, "published": not violations, "violations": violations}
         release.record(run, figures)
     log.info("assignments for %(report_year)d: %(rows)d doctors below the peak of %(peak)d visits", figures)
@@ -173,8 +180,17 @@ def community_service_listing(
     as_of: date = PROCESS_DATE,
     policy: ServicePolicy = CURRENT_POLICY,
 ) -> DataFrame:
-    """List the published assignments by unit and doctor's name, running the job first if there are none."""
+    """List the published assignments by unit and doctor's name, running the job first if there are none.
+
+    Assignments that were published for another year or under another policy are refused, not passed off as these.
+    """
     warehouse = Warehouse(spark, output)
     if not warehouse.snapshot().has(ASSIGNMENTS):
         community_service(spark, source, warehouse.folder, as_of=as_of, policy=policy)
+    if (stored := warehouse.journal.get(IN_FORCE, {})) != _terms(as_of.year - 1, policy):
+        raise Refusal(f"the published assignments, for {stored.get('report_year')}, were made under other terms")
     return in_order(warehouse.read(ASSIGNMENTS).drop("id_med_scomun"), ["unidad", "nombre_medico"])
+
+
+def _terms(year: int, policy: ServicePolicy) -> Figures:
+    return {"report_year": year, "policy": f"{crc32(repr(policy).encode()):08x}"}

@@ -81,7 +81,9 @@ def test_the_audit_sample_is_a_fair_fiftieth_of_every_specialty(spark, folder):
 
 
 def test_refunds_for_repeats_and_losses_to_spelling(spark, extracts):
-    repeats = [(10, "2022-12-30", "2023-01-02"), (10, "2022-12-30", "2023-01-09")]
+    repeats = [(10, "2022-12-30", "2023-01-02"), (10, "2022-12-30", "2023-01-09"), (7, "2023-12-20", "2023-12-22")]
     folder = extracts(**plus(CLINIC, pago_atencion=repeats))
-    assert rows_of(repeated_fines(spark, folder)) == [(10, 2, 3, 17_600, 14_300)]
-    assert rows_of(fines_lost_to_spelling(spark, folder)) == [(3, "Dermatologia", 1200, 1, 5, 6000)]
+    assert rows_of(repeated_fines(spark, folder)) == [(7, 2, 2, 19_800, 17_600), (10, 2, 3, 17_600, 14_300)]
+    assert rows_of(fines_lost_to_spelling(spark, folder)) == [(2023, 3, "Dermatologia", 1200, 1, 5, 6000)]
+    other_year = extracts(**CLINIC | {"pago_atencion": [(4, "2023-12-31", "2024-01-02")]})
+    assert rows_of(fines_lost_to_spelling(spark, other_year), "report_year", "lost") == [(2024, 2400)]

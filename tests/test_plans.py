@@ -1,8 +1,10 @@
 """The properties of the physical plans that the jobs rely on at scale."""
 
 import re
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from duebook.catalog import jobs, statement
 from duebook.operators.lookups import narrow
@@ -11,6 +13,7 @@ from duebook.sources.buckets import bucketed_copy
 from duebook.sources.schemas import PAYMENTS, VISITS
 from duebook.sources.tables import Sources
 from tests.support import as_if_large, assert_matches_sql, assert_scales, data_folder, plan_of
+from tests.worked_examples import CLINIC
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +26,14 @@ def even(spark):
 
 @pytest.fixture(scope="module")
 def plan(even):
-    return lambda name: plan_of(jobs()[name](even, data_folder("sf0.001")))
+    """The plans of everything that a job stores, and of its result."""
+
+    def plans(name):
+        with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as writes:
+            result = jobs()[name](even, data_folder("sf0.001"))
+        return "\n".join(map(plan_of, [*(call.args[0]._df for call in writes.call_args_list), result]))
+
+    return plans
 
 
 def scans(plan, table):
@@ -45,9 +55,10 @@ def operators(plan, name):
     ],
 )
 def test_the_year_and_the_columns_reach_the_scan(plan, job, table, time, others):
-    [(filters, columns)] = scans(plan(job), table)
-    assert f"GreaterThanOrEqual({time},2023-01-01T00:00)" in filters
-    assert columns == {time, *others}
+    assert (found := scans(plan(job), table))
+    for filters, columns in found:
+        assert f"GreaterThanOrEqual({time},2023-01-01T00:00)" in filters
+        assert columns == {time, *others}
 
 
 def test_a_report_without_names_does_not_read_them(plan):
@@ -72,7 +83,6 @@ def test_the_id_range_of_a_batch_reaches_the_scan(even):
         ("loan_implied_rate", 2),
         ("check_schedule_integrity", 2),
         ("customer_statement", 3),
-        ("check_primary_key", 4),
     ],
 )
 def test_one_shuffle_serves_all_steps_on_a_key(plan, job, shuffles):
@@ -87,9 +97,34 @@ def test_only_finalists_are_shuffled_for_the_top_ten(plan):
     assert re.search(r"row_number\(\), 10, Partial", plan("top_fined_patients"))
 
 
-def test_beside_large_tables_only_code_lists_and_age_bands_are_broadcast(plan):
-    assert operators(plan("deferral_replay"), "BroadcastExchange") == 1
-    assert operators(plan("top_fined_patients"), "BroadcastExchange") == 2
+def test_beside_large_tables_only_code_lists_age_bands_and_sieves_are_broadcast(plan):
+    def broadcast(job):
+        return sorted(re.findall(r"^\(\d+\) BroadcastExchange\nInput \[\d+\]: \[(\w+)", plan(job), re.MULTILINE))
+
+    assert broadcast("deferral_replay") == ["_word"] * 3 + ["cod_credito"]
+    assert broadcast("top_fined_patients") == ["_word"] * 2 + ["age", "esp_id"]
+
+
+def test_only_the_rows_of_suspect_keys_are_compared(even):
+    stored = jobs()["check_primary_key"](even, data_folder("sf0.01")).inputFiles()
+    assert all("/suspects-" in path for path in stored)
+    assert even.read.parquet(*stored).count() < Sources.of(even, data_folder("sf0.01")).instalments.count() / 3
+
+
+def test_a_few_scattered_keys_read_little_of_a_long_history(even, tmp_path):
+    session = even.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.range(0, 4_000_000, numPartitions=20).write.parquet(f"{tmp_path}/history")
+    found = narrow(session.read.parquet(f"{tmp_path}/history"), session.range(5, 4_000_000, 999_000), "id")
+    assert len(found.collect()) == 5
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 4_000_000 / 20
+
+
+def test_a_patient_who_is_hot_through_one_visit_is_salted(large, extracts):
+    payments = [(1, "2023-03-01", "2023-03-11")] * 200
+    folder = extracts(**CLINIC | {"atencion": CLINIC["atencion"][:3], "pago_atencion": payments})
+    assert re.search(r"hashpartitioning\(pac_run#\d+L, _salt", plan_of(jobs()["join_multiway"](large, folder)))
 
 
 def test_bucketed_tables_need_no_shuffle_by_loan_or_visit(even, plan, tmp_path):
