@@ -9,35 +9,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.defaults import PROCESS_DATE
+from duebook.errors import Refusal
 from duebook.functions.dates import days, midnight, whole_days
 from duebook.operators.lookups import narrow
-from duebook.operators.mutations import upsert_by_key
+from duebook.operators.mutations import align_by_name, stack, upsert_by_key
 from duebook.operators.skew import colocate, lookup_join, split_hot
 from duebook.plans.fines.pricing import DAILY_RATES, paid_late, price_delays
 from duebook.plans.workload.reports import yearly_workloads
-from duebook.sources.schemas import BIGINT, PAYMENTS, TIME, VISITS, Table
-from duebook.sources.scratch import materialize, materialize_and_measure
+from duebook.sources.schemas import BIGINT, BOOLEAN, PAYMENTS, TEXT, TIME, VISITS, Table
+from duebook.sources.scratch import materialize
 from duebook.sources.tables import Sources
-from duebook.sources.warehouse import Release, Warehouse
+from duebook.sources.warehouse import Release, Snapshot, Warehouse
 from duebook.streaming.feeds import CATCH_UP, Pace, arrivals, follow
 
 POSTED_FINES = Table(
     "posted_fines",
     {**PAYMENTS.columns, "pac_run": BIGINT, "dias_morosidad": BIGINT, "monto_multa": BIGINT},
     key=tuple(PAYMENTS.columns),
+    sought_by="ate_id",
 )
 
+# `doctor` is `med_run` as a key that is never null, so that the visits without a doctor can be merged too.
 WORKLOADS = Table(
     "doctor_workloads",
-    {"visit_year": BIGINT, "med_run": BIGINT, "visits": BIGINT, "last_visit": TIME, "behind_peak": BIGINT},
-    key=("visit_year", "med_run"),
+    {"visit_year": BIGINT, "doctor": TEXT, "med_run": BIGINT, "visits": BIGINT, "last_visit": TIME},
+    key=("visit_year", "doctor"),
 )
+PEAKS = Table("workload_peaks", {"visit_year": BIGINT, "peak": BIGINT})
 
 SETTLEMENTS = Table(
-    "visit_settlements", {"ate_id": BIGINT, "fecha_atencion": TIME, "fecha_pago": TIME, "days_to_pay": BIGINT}
+    "visit_settlements",
+    {"ate_id": BIGINT, "fecha_atencion": TIME, "fecha_pago": TIME, "days_to_pay": BIGINT},
+    key=("ate_id",),
+    sought_by="ate_id",
+)
+VISITS_IN_TERM = Table(
+    "visits_in_term", {"ate_id": BIGINT, "fecha_atencion": TIME, "waiting": BOOLEAN}, ("ate_id",), sought_by="ate_id"
 )
 PAYMENTS_SEEN = Table("payments_seen", {"ate_id": BIGINT, "fecha_pago": TIME})
 
+# The journal entry with the day before which visits have expired.
+EXPIRY = "settlement/expiry"
+
 
 def stream_late_payment_fines(
     spark: SparkSession,
@@ -52,7 +65,6 @@ def stream_late_payment_fines(
 
     def fine(late: DataFrame, release: Release) -> None:
         sources = Sources.of(spark, source)
-        sources = sources.replacing(VISITS, narrow(sources.visits, late, "ate_id"))
         unfined = colocate(late, "ate_id").distinct()
         if release.has(POSTED_FINES):
             fined = narrow(release.read(POSTED_FINES), late, "ate_id")
@@ -68,27 +80,27 @@ def stream_doctor_workload(
 ) -> DataFrame:
     """Keep each doctor's yearly visit count, and its distance from the top workload, current.
 
-    A new peak changes every distance in its year, so the years that a batch touches are rewritten.
+    A new peak changes every distance in its year, so distances are not stored. A batch writes only the doctors
+    that it changes and the yearly peaks, and `current_workloads` puts the two together.
     """
     warehouse = Warehouse(spark, output)
 
     def update(changed: DataFrame, release: Release) -> None:
-        changed, touched = materialize_and_measure(changed, "workloads", {"years": F.collect_set("visit_year")})
-        earlier = release.read(WORKLOADS).where(F.col("visit_year").isin(touched["years"]))
-        # Both figures only grow, so the greater of a stored and a new one is the current one.
-        current = (
-            earlier.select(changed.columns)
-            .unionByName(changed)
-            .groupBy(*WORKLOADS.key)
-            .agg(F.max("visits").alias("visits"), F.max("last_visit").alias("last_visit"))
-        )
-        peaks = current.groupBy("visit_year").agg(F.max("visits").alias("peak"))
-        # One row per calendar year, whatever the number of doctors.
-        rows = current.join(F.broadcast(peaks), "visit_year").withColumn("behind_peak", F.col("peak") - F.col("visits"))
-        release.replace_partitions(WORKLOADS, rows, "visit_year", touched["years"])
+        changed = materialize(changed, "workloads")
+        release.merge(WORKLOADS, changed.withColumn("doctor", F.concat_ws("", "med_run")))
+        # Counts only grow, so a year's peak is the stored one or a changed count.
+        peaks = release.read(PEAKS).union(changed.select("visit_year", "visits"))
+        release.replace(PEAKS, peaks.groupBy("visit_year").agg(F.max("peak").alias("peak")))
 
     follow(yearly_workloads(arrivals(spark, source, VISITS, pace)), warehouse, "doctor_workload", update, pace)
-    return warehouse.read(WORKLOADS)
+    return current_workloads(warehouse.snapshot())
+
+
+def current_workloads(stored: Snapshot) -> DataFrame:
+    """The stored workloads, each with its distance from the year's peak."""
+    # One row per calendar year, whatever the number of doctors.
+    rows = stored.read(WORKLOADS).join(F.broadcast(stored.read(PEAKS)), "visit_year")
+    return rows.withColumn("behind_peak", F.col("peak") - F.col("visits")).drop("doctor", "peak")
 
 
 def stream_visit_settlement(
@@ -103,10 +115,11 @@ def stream_visit_settlement(
     """Match visits with the payments made within their term, and report the visits whose term ran out unpaid.
 
     Either side may come first, so payments are kept and every visit that a batch names is settled anew.
-    A visit without a match is stored with a null payment until a match replaces it. Such a row has
-    expired once its term ends before `as_of`; until then it is not returned.
+    The stored table holds matches and expired visits. Those whose term runs beyond `as_of` are kept in a table
+    of their own, from which a start with a later date expires the ones that are still waiting.
     """
-    warehouse = Warehouse(spark, output)
+    warehouse, expiry = Warehouse(spark, output), as_of - timedelta(term_days)
+    expired = F.col("fecha_atencion") < midnight(expiry)
     visits = arrivals(spark, source, VISITS, pace).select("ate_id", "fecha_atencion").dropna()
     payments = arrivals(spark, source, PAYMENTS, pace).select(*PAYMENTS_SEEN.columns).dropna()
 
@@ -115,14 +128,33 @@ def stream_visit_settlement(
         release.append(PAYMENTS_SEEN, batch.where(F.isnotnull("fecha_pago")))
         seen = release.read(PAYMENTS_SEEN)
         if release.has(SETTLEMENTS):
-            stored, seen = (narrow(table, batch, "ate_id") for table in (release.read(SETTLEMENTS), seen))
+            stored = stack(release.read(table).select(named.columns) for table in (SETTLEMENTS, VISITS_IN_TERM))
+            stored, seen = (narrow(table, batch, "ate_id") for table in (stored, seen))
             earlier = lookup_join(stored, batch.select("ate_id").distinct(), "ate_id", "left_semi")
-            named = named.unionByName(earlier.select(named.columns)).distinct()
-        release.merge(SETTLEMENTS, _settlements(named, seen, term_days), key=["ate_id"])
-
+            named = named.unionByName(earlier).distinct()
+        rows, unmatched = materialize(_settlements(named, seen, term_days), "settlements"), F.isnull("fecha_pago")
+        release.merge(SETTLEMENTS, rows.where(expired | ~unmatched))
+        in_term = rows.where(~expired).select(*named.columns, unmatched.alias("waiting"))
+        release.merge(VISITS_IN_TERM, in_term.distinct())
+        release.record(EXPIRY, {"before": str(expiry)})
+
+    _expire_waiting(warehouse, expiry)
     follow(visits.unionByName(payments, allowMissingColumns=True), warehouse, "visit_settlement", settle, pace)
-    expired = F.col("fecha_atencion") < midnight(as_of - timedelta(term_days))
-    return warehouse.read(SETTLEMENTS).where(F.isnotnull("fecha_pago") | expired)
+    return warehouse.read(SETTLEMENTS)
+
+
+def _expire_waiting(warehouse: Warehouse, expiry: date) -> None:
+    """Settle as unpaid the visits whose term has run out since the last start."""
+    before = warehouse.journal.get(EXPIRY, {}).get("before", str(expiry))
+    if before > str(expiry):
+        raise Refusal(f"the visits before {before} have already expired")
+    if before < str(expiry):
+        with warehouse.release() as release:
+            visits, expired = release.read(VISITS_IN_TERM), F.col("fecha_atencion") < midnight(expiry)
+            unpaid = visits.where(expired & F.col("waiting")).drop("waiting")
+            release.merge(SETTLEMENTS, align_by_name(unpaid, SETTLEMENTS))
+            release.replace(VISITS_IN_TERM, visits.where(~expired))
+            release.record(EXPIRY, {"before": str(expiry)})
 
 
 def _settlements(visits: DataFrame, payments: DataFrame, term_days: int) -> DataFrame:

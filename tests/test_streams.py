@@ -1,5 +1,6 @@
 """Arrival order, batch boundaries, repeated deliveries and restarts leave no trace in a stream's tables."""
 
+from datetime import date
 from decimal import Decimal
 from random import Random
 
@@ -7,8 +8,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from duebook.catalog import statement
+from duebook.errors import Refusal
 from duebook.plans.deferral.assessment import ProductRate
 from duebook.plans.deferral.replay import deferral_replay
+from duebook.plans.deferral.schedule import OUT_OF_RANGE
 from duebook.sources import schemas
 from duebook.sources.warehouse import Warehouse
 from duebook.streaming import bank, clinic
@@ -82,10 +85,11 @@ def test_a_late_request_takes_its_place_and_corrects_what_follows(spark, extract
     assert [(row[1], row[5]) for row in stored] == [(2, 100), (3, None), (4, 101), (5, None)]
 
 
-def test_a_chain_that_outgrows_its_type_does_not_block_the_stream(spark, extracts):
+def test_a_chain_that_outgrows_its_type_does_not_block_the_stream(spark, extracts, output):
     folder = extracts(**BANK | {"deferral_requests": [(key, "2024-01-01", 3, 31, 1) for key in range(60)]})
-    endings = bank.stream_instalment_deferral(spark, folder, rates=[ProductRate("Automo", Decimal(1))])
+    endings = bank.stream_instalment_deferral(spark, folder, output, rates=[ProductRate("Automo", Decimal(1))])
     assert rows_of(endings, "last_nro_cuota", "last_value") == [(61, None)]
+    assert rows_of(Warehouse(spark, output).read(OUT_OF_RANGE), "request_id") == [(key,) for key in range(52, 60)]
 
 
 def test_a_payment_may_come_before_its_visit_or_after_it_has_expired(spark, extracts, output):
@@ -97,6 +101,24 @@ def test_a_payment_may_come_before_its_visit_or_after_it_has_expired(spark, extr
     assert rows_of(clinic.stream_visit_settlement(spark, folder, output), *columns) == [(1, 90), (2, 1)]
 
 
+def test_a_waiting_visit_is_stored_as_a_settlement_only_once_it_expires(spark, extracts, output):
+    visits = [(1, 1, 1, 1, "2024-06-01"), (2, 1, 1, 1, "2024-06-01"), (3, 1, 1, 1, "2024-06-10")]
+    folder = extracts(atencion=visits, pago_atencion=[(1, None, "2024-06-02")])
+    for as_of, settled in ((date(2024, 6, 15), [(1, 1)]), (date(2024, 9, 1), [(1, 1), (2, None)])):
+        clinic.stream_visit_settlement(spark, folder, output, as_of=as_of)
+        assert rows_of(Warehouse(spark, output).read(clinic.SETTLEMENTS), "ate_id", "days_to_pay") == settled
+    with pytest.raises(Refusal, match="already expired"):
+        clinic.stream_visit_settlement(spark, folder, output)
+
+
+def test_a_new_peak_rewrites_only_the_doctor_who_set_it(spark, extracts, output):
+    folder = extracts(atencion=[(doctor, 1, 1, doctor or None, "2023-01-01") for doctor in range(20)])
+    clinic.stream_doctor_workload(spark, folder, output)
+    deliver(folder, schemas.VISITS, [(99, 1, 1, None, "2023-02-01")])
+    assert rows_of(clinic.stream_doctor_workload(spark, folder, output), "behind_peak") == [(0,), *[(1,)] * 19]
+    assert spark.read.parquet(Warehouse(spark, output).snapshot().locations(clinic.WORKLOADS)[-1]).count() == 1
+
+
 def test_a_backlog_is_taken_in_batches_of_the_given_size(spark, awkward, output):
     job = clinic.stream_doctor_workload
     assert_matches_sql(job(spark, awkward, output, pace=Pace(files_per_batch=1)), statement(job), awkward)
