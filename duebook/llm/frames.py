@@ -55,11 +55,11 @@ def with_computed(
     """
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
-    def work(*columns):
+    def work(*columns: pa.Array) -> pa.Array:
         results = [_as_batch(function(*chunk), layout) for chunk in chunks(columns, chunk_bytes)]
         return pa.concat_batches(results).to_struct_array()
 
-    computed = F.arrow_udf(work, schema, F.ArrowUDFType.SCALAR)(*inputs)
+    computed = F.arrow_udf(work, schema)(*inputs)
     # As a generator the function runs once, even if a filter on its result is pushed down.
     return rows.select(*(_named(name) for _, name in _unshadowed(rows, layout.names)), F.inline(F.array(computed)))
 

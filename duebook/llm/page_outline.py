@@ -46,6 +46,8 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Python refuses to read a number of thousands of digits, and no character has one this long.
+OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -78,7 +80,7 @@ class Outline:
         self._pieces: list[str] = []
         self._in_link = False
 
-        parts = iter(MARKUP.split(html))
+        parts = iter(MARKUP.split(OVERLONG_REFERENCE.sub("\ufffd", html)))
         self._add_text(next(parts))
         for _, closing, tag, attributes, text in zip(*[parts] * 5, strict=True):
             if closing:

@@ -39,6 +39,7 @@ def texts(spark, pages, pruning=Pruning()):
         ("<p>a <span class='ad'>x<span>y</span>z</span>b<button>c</button><span hidden>d</span>", ["a b"]),
         ("<form><div class='has-sidebar'><main>a</main></div><label>b</label></form>", ["a"]),
         ("<header>a</header><article><header><h1>b</h1></header>c<footer>d</footer></article>", ["b", "c"]),
+        (f"a&#{'9' * 5000};b", ["a\ufffdb"]),
         ("<div>" * 5000 + "deep" + "<a href='" * 5000, ["deep"]),
     ],
     ids=lambda value: str(value)[:20],
