@@ -31,17 +31,20 @@ def live_instalments(stored: Snapshot, sources: Sources) -> DataFrame:
         rows = rows.unionByName(stored.read(APPENDED))
     if stored.locations(ARCHIVE):
         rows = delete_by_key(rows, stored.read(ARCHIVE), LOAN)
-    if stored.locations(WAIVERS):
-        waivers, waived = stored.read(WAIVERS).select(*LIVE.key, F.struct(*WAIVED_COLUMNS).alias("set")), F.col("set")
-        rows = lookup_join(rows, waivers, LIVE.key, "left", census=sources.instalments).withColumns(
-            {name: F.when(waived.isNull(), F.col(name)).otherwise(waived[name]) for name in WAIVED_COLUMNS}
-        )
-    return rows.select(*LIVE.columns)
+    return with_waivers(rows, stored.read(WAIVERS), sources) if stored.locations(WAIVERS) else rows
 
 
-def store_live_instalments(release: Release, sources: Sources) -> bool:
-    """Rebuild the stored table, and say whether that changed it."""
+def with_waivers(rows: DataFrame, waivers: DataFrame, sources: Sources) -> DataFrame:
+    """Rows of the live table, with the columns that a waiver sets taken from the waiver."""
+    waivers, waived = waivers.select(*LIVE.key, F.struct(*WAIVED_COLUMNS).alias("set")), F.col("set")
+    overrides = {name: F.when(waived.isNull(), F.col(name)).otherwise(waived[name]) for name in WAIVED_COLUMNS}
+    marked = lookup_join(rows, waivers, LIVE.key, "left", census=sources.instalments)
+    return marked.withColumns(overrides).select(*LIVE.columns)
+
+
+def store_live_instalments(release: Release, rows: DataFrame) -> bool:
+    """Replace the stored table, and say whether that changed it."""
     entry = f"contents/{LIVE.name}"
     before = release.journal.get(entry)
-    release.record(entry, release.replace(LIVE, live_instalments(release, sources), {"sum": checksum(LIVE.columns)}))
+    release.record(entry, release.replace(LIVE, rows, {"sum": checksum(LIVE.columns)}))
     return release.journal[entry] != before

@@ -94,7 +94,8 @@ def deferral_replay(
     requests = sources.deferral_requests
     replayed = replay(accepted(assess_requests(requests, sources, as_of, rates, one_per_loan=False)), census=requests)
     with Warehouse(spark, output).release() as release:
-        release.replace(REPLAY_OUT_OF_RANGE, replayed.out_of_range)
+        if replayed.affected or release.has(REPLAY_OUT_OF_RANGE):
+            release.replace(REPLAY_OUT_OF_RANGE, replayed.out_of_range)
         release.record(f"replay/{as_of}", {"out_of_range": replayed.affected})
     return replayed.instalments
 

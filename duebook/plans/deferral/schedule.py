@@ -17,7 +17,7 @@ from duebook.operators.lookups import ACCEPTED
 from duebook.operators.mutations import align_by_name, insert_by_name, update_by_key
 from duebook.operators.sequences import BLOCK_BITS, count_out
 from duebook.plans.deferral.assessment import DEFERRAL_RATES, LAST_INSTALMENT, ProductRate, assess_requests
-from duebook.plans.deferral.ledger import APPENDED, WAIVERS, live_instalments, store_live_instalments
+from duebook.plans.deferral.ledger import APPENDED, WAIVERS, live_instalments, store_live_instalments, with_waivers
 from duebook.plans.requests import accepted, outcome_counts, rejected, rejects_table, undecided
 from duebook.session import side_by_side
 from duebook.sources.schemas import BIGINT, DEFERRAL_REQUESTS, INSTALMENTS, LOAN, TEXT, Table
@@ -119,7 +119,7 @@ def defer_batch(sources: Sources, warehouse: Warehouse, as_of: date, rates: Sequ
         number = earlier["run_no"] if earlier else 1 + sum("run_no" in entry for entry in release.journal.values())
         applied_before = _applied_before(release, sources.deferral_requests)
         outcomes, found = _outcomes(release, sources, as_of, rates)
-        _store_changes(release, outcomes, found, number)
+        changed = _store_changes(release, sources, outcomes, found, number)
         figures = {
             "run_no": number,
             "accepted": applied_before + found["accepted"],
@@ -127,7 +127,7 @@ def defer_batch(sources: Sources, warehouse: Warehouse, as_of: date, rates: Sequ
             "out_of_range": found["out_of_range"] + (earlier["out_of_range"] if earlier else 0),
             "rejects_hash": found["rejects_hash"],
         }
-        if store_live_instalments(release, sources) or found["accepted"] or figures != earlier:
+        if changed or found["accepted"] or figures != earlier:
             release.record(run, figures)
         else:
             release.abandon()
@@ -152,16 +152,21 @@ def _outcomes(release: Release, sources: Sources, as_of: date, rates: Sequence[P
     return materialize_and_measure(assessed, "outcomes", {**outcome_counts(), **extremes(), "rejects_hash": rejects})
 
 
-def _store_changes(release: Release, outcomes: DataFrame, found: Figures, number: int) -> None:
+def _store_changes(release: Release, sources: Sources, outcomes: DataFrame, found: Figures, number: int) -> bool:
+    """Write the live table and the records of this run, and say whether the table changed."""
     deferrals, run_no = accepted(outcomes), F.lit(number).cast("long")
     appended = new_instalments(deferrals, spread=found["long"] > 0).withColumn("added_in", run_no)
+    appended, waivers = align_by_name(appended, APPENDED), waived_instalments(deferrals)
+    live = with_waivers(live_instalments(release, sources), waivers, sources).unionByName(appended)
     rejects = rejected(outcomes).withColumn("run_no", run_no)
-    side_by_side(
+    changed, *_ = side_by_side(
         release.spark,
+        partial(store_live_instalments, release, live),
         partial(release.append, APPLIED_DEFERRALS, deferrals),
-        partial(release.append, APPENDED, align_by_name(appended, APPENDED)),
-        partial(release.merge, WAIVERS, waived_instalments(deferrals)),
+        partial(release.append, APPENDED, appended),
+        partial(release.merge, WAIVERS, waivers),
         partial(release.replace_partitions, DEFERRAL_REJECTS, rejects, "run_no", [number]),
     )
     if found["out_of_range"]:
         release.append(OUT_OF_RANGE, report_out_of_range(outcomes, found["out_of_range"]))
+    return changed

@@ -24,7 +24,7 @@ def accrued_fines_unpaid(
     """Price the overdue bills that are still unpaid, and so unfined, as if paid at the process date."""
     sources, now = Sources.of(spark, source), midnight(as_of)
     unpaid = bills(sources.payments).where(F.isnull("fecha_pago") & (F.col("fecha_venc_pago") < now))
-    priced = price_delays(unpaid.withColumn("fecha_pago", now), sources, daily_rates, census=sources.payments)
+    priced = price_delays(unpaid.withColumn("fecha_pago", now), sources, daily_rates)
     return priced.select("ate_id", "pac_run", "esp_id", "fecha_venc_pago", "dias_morosidad", "monto_multa")
 
 

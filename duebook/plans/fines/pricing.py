@@ -73,28 +73,24 @@ def visit_ages(sources: Sources) -> DataFrame:
 
 
 def with_visit_and_patient(
-    payments: DataFrame, visits: DataFrame, patients: DataFrame, how: str = "inner", *, census: DataFrame | None = None
+    payments: DataFrame, visits: DataFrame, patients: DataFrame, how: str = "inner"
 ) -> DataFrame:
-    """Join payment rows to their visits and those to their patients, of which only the needed ones are shuffled.
-
-    `census` holds the ids of `payments` and stands in for them where they are expensive to compute.
-    """
-    census = payments if census is None else census
-    billed = lookup_join(payments, narrow(visits, census, "ate_id"), "ate_id", how, census=census)
+    """Join payment rows to their visits and those to their patients, of which only the needed ones are shuffled."""
+    if not is_small(visits):
+        # Narrowing takes several passes over the chosen rows, which must not each scan all payments.
+        payments = materialize(payments, "payments")
+    billed = lookup_join(payments, narrow(visits, payments, "ate_id"), "ate_id", how)
     if not is_small(patients):
         # Only the joined rows show which patients are needed, and who is hot through one much-repeated visit.
         billed = materialize(billed, "billed")
     return lookup_join(billed, narrow(patients, billed, "pac_run"), "pac_run", how)
 
 
-def price_delays(
-    late: DataFrame, sources: Sources, daily_rates: Mapping[str, int] = DAILY_RATES, *, census: DataFrame | None = None
-) -> DataFrame:
+def price_delays(late: DataFrame, sources: Sources, daily_rates: Mapping[str, int] = DAILY_RATES) -> DataFrame:
     """Fine each late payment whose visit, patient and specialty exist.
 
     The discount goes by the patient's age on the day of payment. If such an age lies in two bands,
-    there is no right fine, and reading the result fails. `census` stands in for `late` in the search
-    for hot visits.
+    there is no right fine, and reading the result fails.
     """
     tariff = specialty_rates(sources, daily_rates)
     visits = sources.visits.select("ate_id", "pac_run", "esp_id")
@@ -104,7 +100,7 @@ def price_delays(
         full_name("pnombre", "snombre", "apaterno", "amaterno").alias("pac_nombre"),
         "fecha_nacimiento",
     )
-    rows = join_codes(with_visit_and_patient(late, visits, patients, census=census), tariff, "esp_id")
+    rows = join_codes(with_visit_and_patient(late, visits, patients), tariff, "esp_id")
 
     paid = F.col("fecha_pago")
     days_late = whole_days(F.col("fecha_venc_pago"), paid)

@@ -39,7 +39,7 @@ def settled_loan_archive(
         if found["loans"] or not release.has(ARCHIVE):
             release.append(ARCHIVE, lookup_join(live, settled, LOAN, "left_semi", census=sources.instalments))
             release.record(f"archive/{as_of}", found)
-        if not store_live_instalments(release, sources) and not found["loans"]:
+        if not store_live_instalments(release, live_instalments(release, sources)) and not found["loans"]:
             release.abandon()
     archived = release.read(ARCHIVE).withColumn("stored_in", F.lit("archive"))
     return archived.unionByName(release.read(INSTALMENTS).withColumn("stored_in", F.lit("live")))

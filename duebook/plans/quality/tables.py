@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from duebook.operators.bitmaps import possibly_repeated
 from duebook.operators.constraints import missing_values, repeated_keys
 from duebook.operators.lookups import narrow
 from duebook.operators.mutations import stack
+from duebook.session import side_by_side
 from duebook.sources import schemas
 from duebook.sources.schemas import Table
 from duebook.sources.scratch import materialize
@@ -60,7 +63,7 @@ def check_primary_key(spark: SparkSession, source: Source) -> DataFrame:
             rows = materialize(narrow(rows, suspects, table.key[0]), "suspects")
         return _of_table(table, repeated_keys(rows, table.key).select(key_text, "row_count", "versions"))
 
-    return stack(map(repeats, UNENFORCED_KEYS))
+    return stack(side_by_side(spark, *(partial(repeats, table) for table in UNENFORCED_KEYS)))
 
 
 def check_references(spark: SparkSession, source: Source) -> DataFrame:
