@@ -6,7 +6,7 @@ import pytest
 
 from duebook.catalog import jobs
 from tests.support import at, rows_of
-from tests.worked_examples import BANK, CLINIC, plus
+from tests.worked_examples import BANK, CLINIC, STAFF, plus
 
 
 @pytest.fixture
@@ -167,3 +167,13 @@ def test_listings_come_in_order(either, extracts):
     folder = extracts(credito_cliente=loans, pago_atencion=payments)
     assert [row[0] for row in jobs()["sort_single_key"](either, folder).collect()] == [3, 4, 2, 1]
     assert [row[0] for row in jobs()["sort_multi_key"](either, folder).collect()] == [3, 2, 1]
+
+
+def test_oversized_names_colliding_logins_and_near_misses(run):
+    long_name = BANK | {"cliente": [(1, 1, "9", "ñ" * 60, None, None, None, 1)]}
+    assert rows_of(run("check_width", long_name)) == [("loyalty_points", 1, "nombre_cliente", 100, 60, 120, True)]
+    twins = plus(STAFF, empleado=[(140, *STAFF["empleado"][0][1:])])
+    collisions = [("login", 100, "cmar7*0510", 2, 1), ("login", 140, "cmar7*0510", 2, 2)]
+    assert rows_of(run("check_identifier_collisions", twins)) == collisions
+    coverage = run("check_rule_coverage", CLINIC).where("lista = 'especialidad'").drop("lista")
+    assert rows_of(coverage) == [(1, True, False, 2), (2, True, False, 10), (3, False, True, 1)]
