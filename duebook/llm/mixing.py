@@ -1,37 +1,34 @@
 """Mixing sources to target weights by proportionate-fair scheduling.
 
-Each source is shuffled and cut into blocks, and the mixed stream has one block per slot. With a share w of the
-stream, a source's block k is released at slot floor(k / w) and is due before slot ceil((k + 1) / w). Every slot goes
-to the released block that is due first. After any number of slots t, the source has then had w * t blocks, give or
-take less than one (Baruah et al., "Proportionate Progress", 1996).
-
-Whole-number weights make the schedule repeat. So one period is worked out, and every document finds its slot by
-arithmetic from its rank in its source.
+Each source is shuffled and cut into blocks, and the mixed stream has one block per slot, in the order that `pfair`
+gives them. No source is ever a whole block ahead of its weight or behind it. Weights are exact, however fine.
 """
 
 from __future__ import annotations
 
-import heapq
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from fractions import Fraction
-from math import ceil, gcd, lcm
+from math import ceil, lcm
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.money import whole_units
 from duebook.llm.frames import carry, deliver
+from duebook.llm.pfair import Timetable, fair_slots
 from duebook.operators.ordering import totals_by_ranges
-from duebook.sources.scratch import materialize
-from duebook.sources.tables import literal_rows
+from duebook.operators.skew import lookup_join, shuffle_partitions
+from duebook.sources.scratch import materialize, materialize_and_measure
 
 log = logging.getLogger(__name__)
 
-# The longest period of a schedule. It bounds the number of sources, and all that is collected or broadcast.
-MAX_PERIOD = 1 << 16
+# Weights are a mapping in memory, so a mix of more sources than this is refused.
+MAX_SOURCES = 1 << 20
 
 Weights = Mapping[str | None, float]
+Counts = Mapping[str | None, int]
 
 
 def mix_sources(
@@ -61,33 +58,20 @@ def mix_sources(
     # As structs, null sources and null ids join like any other.
     rows = carry(docs, source=F.struct(F.col(source).cast("string").alias("name")), draw=F.struct(draw, "doc_id"))
     keys = materialize(rows.select("source", "draw").distinct(), "draws")
-    sizes = keys.groupBy("source.name").count().orderBy("name").limit(MAX_PERIOD + 1).collect()
-    if len(sizes) > MAX_PERIOD:
-        raise ValueError(f"a mix takes at most {MAX_PERIOD} sources; merge the small ones")
+    sizes = keys.groupBy("source.name").count().orderBy("name").limit(MAX_SOURCES + 1).collect()
+    if len(sizes) > MAX_SOURCES:
+        raise ValueError(f"a mix takes at most {MAX_SOURCES} sources; merge the small ones")
     blocks = {name: -(-size // block_rows) for name, size in sizes}
     quotas = _quotas(damped_weights(blocks) if weights is None else weights, blocks)
-    turns = dict(zip(quotas, schedule(list(quotas.values())), strict=True))
-    period = sum(quotas.values())
-
-    def slot_of(name: str | None, block: int) -> int:
-        return block // quotas[name] * period + turns[name][block % quotas[name]]
-
-    length = min((slot_of(name, epochs * blocks[name]) for name in quotas), default=0)
-    plans = [
-        ((name,), quota, blocks[name], length // period * quota + sum(slot < length % period for slot in turns[name]))
-        for name, quota in quotas.items()
-    ]
-    plans = literal_rows(docs.sparkSession, plans, "source struct<name: string>, quota long, blocks long, used long")
-    timetable = [((name,), turn, slot) for name in quotas for turn, slot in enumerate(turns[name])]
-    timetable = literal_rows(docs.sparkSession, timetable, "source struct<name: string>, turn long, phase long")
-
-    ranked = totals_by_ranges(keys, "source", ["draw"], {"rank": F.lit(1)}).join(F.broadcast(plans), "source")
-    uses = _uses(ranked, timetable, period, block_rows)
+    plans = _plans(docs.sparkSession, quotas, blocks)
+
+    ranked = totals_by_ranges(keys, "source", ["draw"], {"rank": F.lit(1)})
+    uses = _uses(ranked, _stream(plans, quotas, blocks, epochs), block_rows)
     placed = rows.dropDuplicates(["source", "draw"]).join(uses, ["source", "draw"], "left")
     return deliver(
-        placed.join(F.broadcast(plans), "source", "left"),
+        lookup_join(placed, plans, "source", "left", census=keys),
         docs,
-        weight=F.coalesce(F.try_divide("quota", F.lit(period)), F.lit(0.0)),
+        weight=F.coalesce("weight", F.lit(0.0)),
         selected=F.isnotnull("slot"),
         epoch=F.col("epoch"),
         slot=F.col("slot"),
@@ -95,50 +79,51 @@ def mix_sources(
     )
 
 
-def damped_weights(blocks: Mapping[str | None, int]) -> dict[str | None, int]:
+def damped_weights(blocks: Counts) -> Counts:
     """Weights under which sources up to the mean size are used in full, and larger ones grow with their square root."""
     mean = sum(blocks.values()) / max(len(blocks), 1)
     return {name: min(size, ceil((size * mean) ** 0.5)) for name, size in blocks.items()}
 
 
-def schedule(quotas: Sequence[int]) -> list[list[int]]:
-    """The slots of each source within one period, by earliest deadline first. Ties go to the earlier source."""
-    period = sum(quotas)
-    slots: list[list[int]] = [[] for _ in quotas]
-    waiting, released = [(0, source) for source in range(len(quotas))], []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, source = heapq.heappop(waiting)
-            deadline = -(-(len(slots[source]) + 1) * period // quotas[source])
-            heapq.heappush(released, (deadline, source))
-        _, source = heapq.heappop(released)
-        slots[source].append(slot)
-        heapq.heappush(waiting, (len(slots[source]) * period // quotas[source], source))
-    return slots
-
-
-def _quotas(weights: Weights, blocks: Mapping[str | None, int]) -> dict[str | None, int]:
-    """Each source's slots per period: its exact weight if the period allows, else rounded down."""
+def _quotas(weights: Weights, blocks: Counts) -> Counts:
+    """Whole numbers in exactly the proportions of the weights as written, for the sources that have documents."""
     if any(weight < 0 for weight in weights.values()):
         raise ValueError("weights cannot be negative")
-    wanted = {name: Fraction(weights[name]).limit_denominator() for name in blocks if weights.get(name)}
-    scale = Fraction(lcm(*(weight.denominator for weight in wanted.values())))
-    if scale * sum(wanted.values()) > MAX_PERIOD:
-        scale = MAX_PERIOD / sum(wanted.values())
-    quotas = {name: int(weight * scale) for name, weight in wanted.items() if weight * scale >= 1}
-    if unserved := [name for name, weight in weights.items() if weight and name not in quotas]:
-        log.warning("these sources have no documents, or less than 1/%d of the weight: %s", MAX_PERIOD, unserved)
-    common = gcd(*quotas.values())
-    return {name: quota // common for name, quota in quotas.items()}
-
-
-def _uses(ranked: DataFrame, timetable: DataFrame, period: int, block_rows: int) -> DataFrame:
+    if absent := [name for name, weight in weights.items() if weight and name not in blocks]:
+        log.warning("these sources have a weight but no documents: %s", absent)
+    wanted = {name: Fraction(str(weights[name])) for name in blocks if weights.get(name)}
+    scale = lcm(*(weight.denominator for weight in wanted.values()))
+    return {name: int(weight * scale) for name, weight in wanted.items()}
+
+
+def _plans(spark: SparkSession, quotas: Counts, blocks: Counts) -> DataFrame:
+    """Each `source` that has a quota, with its `index` among those, its `weight` and its number of `blocks`."""
+    total = sum(quotas.values())
+    columns = {
+        "name": pa.array(list(quotas), pa.string()),
+        "index": pa.array(range(len(quotas)), pa.int64()),
+        "weight": pa.array([quota / total for quota in quotas.values()], pa.float64()),
+        "blocks": pa.array([blocks[name] for name in quotas], pa.int64()),
+    }
+    return spark.createDataFrame(pa.table(columns)).withColumn("source", F.struct("name")).drop("name")
+
+
+def _stream(plans: DataFrame, quotas: Counts, blocks: Counts, epochs: int) -> DataFrame:
+    """The slots before the first that would go to a source with no block left."""
+    weights = list(quotas.values())
+    timetable = Timetable(weights)
+    horizon = min((timetable.deadline(index, epochs * blocks[name]) for index, name in enumerate(quotas)), default=0)
+    slots = lookup_join(fair_slots(plans.sparkSession, weights, horizon, shuffle_partitions(plans)), plans, "index")
+    unfilled = F.when(F.col("block") >= epochs * F.col("blocks"), F.col("slot"))
+    slots, found = materialize_and_measure(slots.drop("index", "weight"), "slots", {"length": F.min(unfilled)})
+    return slots.where(F.col("slot") < (found["length"] or 0))
+
+
+def _uses(ranked: DataFrame, stream: DataFrame, block_rows: int) -> DataFrame:
     """One row for each time that the stream reaches a document."""
-    rank, block = F.col("rank") - 1, F.col("block")
-    first = whole_units(rank, block_rows)
-    repeats = F.posexplode(F.sequence(first, F.col("used") - 1, F.col("blocks"))).alias("epoch", "block")
-    uses = ranked.where(first < F.col("used")).select("*", repeats).withColumn("turn", block % F.col("quota"))
-    slot = F.call_function("div", block, "quota") * period + F.col("phase")
-    return uses.join(F.broadcast(timetable), ["source", "turn"]).select(
-        "source", "draw", "epoch", slot.alias("slot"), (slot * block_rows + rank % block_rows).alias("position")
-    )
+    epoch, rank = F.call_function("div", "block", "blocks").cast("int"), F.col("rank") - 1
+    slots = stream.select("source", "slot", epoch.alias("epoch"), (F.col("block") % F.col("blocks")).alias("block"))
+    blocked = ranked.withColumn("block", whole_units(rank, block_rows))
+    uses = blocked.join(slots.hint("shuffle_hash"), ["source", "block"])
+    position = F.col("slot") * block_rows + rank % block_rows
+    return uses.select("source", "draw", "epoch", "slot", position.alias("position"))

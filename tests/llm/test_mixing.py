@@ -2,13 +2,16 @@
 
 from collections import Counter
 from fractions import Fraction
+from itertools import pairwise
+from math import ceil, floor
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from duebook.llm import mixing
-from duebook.llm.mixing import damped_weights, mix_sources, schedule
+from duebook.llm.mixing import damped_weights, mix_sources
+from duebook.llm.pfair import Timetable, fair_slots
 from duebook.llm.queries import source_mix
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, frame, numbered, with_clashes
 from tests.support import data_folder
@@ -32,15 +35,37 @@ def sources_by_slot(rows):
     return [source for _, source in slots]
 
 
+def slot_by_slot(weights, length):
+    """Earliest deadline first, straight from its definition."""
+    gaps, served = [Fraction(sum(weights), weight) for weight in weights], Counter()
+    for slot in range(length):
+        released = (source for source, gap in enumerate(gaps) if floor(served[source] * gap) <= slot)
+        chosen = min(released, key=lambda source: ceil((served[source] + 1) * gaps[source]))
+        yield slot, chosen, served[chosen]
+        served[chosen] += 1
+
+
 @settings(max_examples=200)
 @given(st.lists(st.integers(1, 40), min_size=1, max_size=8))
 def test_no_source_is_ever_a_block_ahead_or_behind(quotas):
-    order = sorted((slot, source) for source, slots in enumerate(schedule(quotas)) for slot in slots)
-    assert_fair([source for _, source in order] * 2, dict(enumerate(quotas)))
+    assert_fair([source for _, source, _ in Timetable(quotas).fill(range(2 * sum(quotas)))], dict(enumerate(quotas)))
 
 
 def test_a_block_waits_for_its_release_even_with_the_earliest_deadline():
-    assert schedule([4, 1, 1, 1, 1]) == [[0, 2, 4, 6], [1], [3], [5], [7]]
+    assert [source for _, source, _ in Timetable([4, 1, 1, 1, 1]).fill(range(8))] == [0, 1, 0, 2, 0, 3, 0, 4]
+
+
+@settings(max_examples=300)
+@given(st.lists(st.integers(1, 5) | st.integers(1, 300), min_size=1, max_size=12), st.sets(st.integers(1, 199)))
+def test_stretches_cut_anywhere_give_the_order_of_one_run(weights, cuts):
+    timetable, stretches = Timetable(weights), [range(*ends) for ends in pairwise([0, *sorted(cuts), 200])]
+    waiting = timetable.chain(stretches, map(timetable.report, stretches))
+    assert [row for rows in map(timetable.fill, stretches, waiting) for row in rows] == list(slot_by_slot(weights, 200))
+
+
+def test_tasks_fill_the_slots_as_one_run_would(spark):
+    weights = [10**30 + 1, 3 * 10**29, 10**27, 7 * 10**26, 2 * 10**28, 1]
+    assert sorted(fair_slots(spark, weights, 3000, tasks=13).collect()) == list(slot_by_slot(weights, 3000))
 
 
 def test_the_stream_follows_the_weights_until_a_source_runs_out(either):
@@ -69,11 +94,22 @@ def test_default_weights_damp_only_the_large_sources(spark):
     assert Counter(row.source for row in rows) == {"web": (32 + 2) * 4, "a": 32, "b": 16, "c": 10, "d": 1}
 
 
-def test_weights_are_rounded_to_the_longest_period_and_sources_are_bounded(spark, monkeypatch, caplog):
-    monkeypatch.setattr(mixing, "MAX_PERIOD", 10)
-    rows = mix_sources(frame(spark, corpus(a=30, b=30, c=3)), {"a": 66, "b": 33, "c": 1}, block_rows=1).collect()
-    assert_fair(sources_by_slot(rows), {"a": 2, "b": 1})
-    assert "['c']" in caplog.text
+def test_the_finest_weight_is_neither_rounded_nor_left_out(spark):
+    weights = {"a": 0.666, "b": 0.333999999, "c": 1e-9}
+    rows = mix_sources(frame(spark, corpus(a=30, b=30, c=3)), weights, block_rows=1).collect()
+    assert {row.source: row.weight for row in rows} == weights
+    assert_fair(sources_by_slot(rows), {"a": 666_000_000, "b": 333_999_999, "c": 1})
+
+
+def test_a_single_document_gets_its_slot_in_a_long_stream(spark):
+    source = "if(id = 0, 'rare', 'web') AS source"
+    docs = spark.range(100_001).selectExpr("id AS doc_id", "'' AS text", source)
+    mixed = mix_sources(docs, {"web": 100_000, "rare": 1}, block_rows=1).where("selected")
+    assert mixed.selectExpr("count(DISTINCT slot)", "max(slot)", "min(doc_id)").first() == (100_001, 100_000, 0)
+
+
+def test_too_many_sources_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_SOURCES", 10)
     with pytest.raises(ValueError, match="at most 10 sources"):
         mix_sources(frame(spark, [(number, "", str(number)) for number in range(11)]))
 
