@@ -8,17 +8,23 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.functions.money import whole_units
 from duebook.llm.chat_layouts import TURNS, Turn
 from duebook.llm.frames import with_computed
 from duebook.llm.spans import SPANS
+from duebook.operators.ordering import running_totals
 
 Span = tuple[int, int]
 
 ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 
+# A conversation is cut into parts of about this size. Every turn counts a little extra, so that empty ones do too.
+PART_BYTES = 1 << 18
+TURN_BYTES = 32
+
 
 @dataclass(frozen=True)
 class Template:
@@ -61,9 +67,10 @@ class Template:
     def escape(self, text: str) -> str:
         return self._escapes.sub(r"\g<0>\\", text)
 
-    def render(self, turns: Sequence[Turn]) -> tuple[str, list[Span]]:
+    def render(self, turns: Sequence[Turn], continued: bool = False) -> tuple[str, list[Span]]:
         """The formatted text, and the half-open spans of code points that hold the texts of the trained role."""
-        pieces, mask, length = [self.begin], [], len(self.begin)
+        begin = "" if continued else self.begin
+        pieces, mask, length = [begin], [], len(begin)
         before, after, end = self.other
         for role, text in turns:
             opening, closing = self.marks.get(role) or (before + self.escape(role) + after, end)
@@ -77,8 +84,8 @@ class Template:
     def parse(self, formatted: str) -> list[Turn]:
         """The turns that `render` made a text from."""
         roles = {opening: role for role, (opening, _) in self.marks.items()}
-        pieces = self._splits.split(formatted)
-        marked, turns = zip(pieces[3::2], map(unescape, pieces[4::2]), strict=True), []
+        pieces = self._splits.split(formatted.removeprefix(self.begin))
+        marked, turns = zip(pieces[1::2], map(unescape, pieces[2::2]), strict=True), []
         for opening, text in marked:
             turns.append((roles[opening], text) if opening in roles else (text, next(marked)[1]))
             next(marked)
@@ -96,33 +103,40 @@ BRACKETS = Template(
 )
 
 
-def gather_turns(rows: DataFrame) -> DataFrame:
-    """Turn rows of `conv_id`, `turn`, `role` and `text` into one row of `turns` per conversation.
+def gather_turns(rows: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """Turn rows of `conv_id`, `turn`, `role` and `text` into rows of `turns`, one for each `part` of a conversation.
+
+    A part exceeds `part_bytes` by at most its last turn, so no row or task holds a conversation of any length. Parts
+    ascend from 0, with gaps after long turns, and one that is all of its conversation is `whole`.
 
     Null roles and texts are empty, null turn numbers come last, and ties go by role and then text. Repeated rows are
-    repeated turns, and the rows without an id form one conversation. Like a text, a conversation must fit in one row.
+    repeated turns, and the rows without an id form one conversation. Other columns are not read.
     """
-    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", role, text)))
-    turns = F.transform(ordered, lambda turn: F.struct(turn["role"].alias("role"), turn["text"].alias("text")))
-    return rows.groupBy("conv_id").agg(turns.alias("turns"))
+    plain = rows.select("conv_id", "turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
+    size = F.octet_length("role") + F.octet_length("text") + TURN_BYTES
+    placed = running_totals(plain, "conv_id", ["turn", "role", "text"], {"end": size}, size="length")
+    ordered = F.sort_array(F.collect_list(F.struct("end", F.struct("role", "text").alias("said"))))
+    parts = placed.groupBy("conv_id", whole_units(F.col("end") - size, part_bytes).alias("part"))
+    return parts.agg((F.count("*") == F.max("length")).alias("whole"), ordered["said"].alias("turns"))
 
 
-def format_chats(chats: DataFrame, template: Template = BRACKETS) -> DataFrame:
+def format_chats(chats: DataFrame, template: Template = BRACKETS, *, continued: Column | None = None) -> DataFrame:
     """Add to every row of `turns` its `formatted` text and its `loss_mask`, as spans of code points.
 
+    A row that is `continued` from another gets no mark to begin it, so a conversation's parts join up to its text.
     Null turns give nulls, and a null role or text is empty. Other columns pass through unless a result has their name.
     """
 
-    def render(turns: list[dict] | None) -> tuple:
+    def render(turns: list[dict] | None, follows: bool) -> tuple:
         if turns is None:
             return None, None
-        return template.render([(turn["role"] or "", turn["text"] or "") for turn in turns if turn])
+        return template.render([(turn["role"] or "", turn["text"] or "") for turn in turns if turn], follows)
 
-    def render_all(turns: pa.Array) -> list:
-        return list(zip(*map(render, turns.to_pylist()), strict=True))
+    def render_all(turns: pa.Array, follows: pa.Array) -> list:
+        return list(zip(*map(render, turns.to_pylist(), follows.to_pylist()), strict=True))
 
-    return with_computed(chats, render_all, ["turns"], f"formatted string, loss_mask {SPANS}")
+    inputs = ["turns", F.lit(False) if continued is None else continued]
+    return with_computed(chats, render_all, inputs, f"formatted string, loss_mask {SPANS}")
 
 
 def read_chats(formatted: DataFrame, template: Template = BRACKETS) -> DataFrame:

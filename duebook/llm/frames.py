@@ -47,7 +47,11 @@ def flat_map(rows: DataFrame, function: ChunkFunction, schema: str) -> DataFrame
 
 
 def with_computed(
-    rows: DataFrame, function: ChunkFunction, inputs: Sequence[str], schema: str, chunk_bytes: int = CHUNK_BYTES
+    rows: DataFrame,
+    function: ChunkFunction,
+    inputs: Sequence[str | Column],
+    schema: str,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Add the columns that a function gives for each row, in place of any of the same name.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from duebook.llm.chat_layouts import with_canonical_turns
 from duebook.llm.chat_template import format_chats, read_chats
 from duebook.llm.decontamination import find_benchmark_text
+from duebook.llm.digests import digest_parts
 from duebook.llm.line_frequency import apply_line_rules
 from duebook.llm.mixing import mix_sources
 from duebook.llm.near_duplicates import Resemblance, near_duplicate_groups
@@ -45,20 +46,29 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     return score_quality(docs.withColumn("held_out", held_out), model).drop("text")
 
 
-def chat_digests(records: DataFrame) -> DataFrame:
-    """Format JSON records of any known layout, and digest what reads back from the formatted text of each `conv_id`."""
-    chats = read_chats(format_chats(with_canonical_turns(records)).drop("turns"))
+def chat_digests(records: DataFrame, *, in_parts: bool = False) -> DataFrame:
+    """Format JSON records of any known layout, and digest what reads back from the formatted text of each `conv_id`.
+
+    A record is a conversation, or with `in_parts` a piece of one that has the `part` and `whole` of `gather_turns`.
+    """
+    if not in_parts:
+        records = records.withColumns({"part": F.lit(0), "whole": F.lit(True)})
+    chats = read_chats(format_chats(with_canonical_turns(records), continued=F.col("part") > 0).drop("turns"))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return chats.select(
+    parts = chats.select(
         "conv_id",
+        "part",
+        "whole",
         F.array_size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.array_join(lines, "").alias("lines"),
         F.length("loss_text").cast("long").alias("loss_chars"),
-        F.sha2("loss_text", 256).alias("loss_sha256"),
+        "loss_text",
         F.length("formatted").cast("long").alias("formatted_chars"),
         "layout",
         "fingerprint",
     )
+    digests = digest_parts(parts, "conv_id", ["lines", "loss_text"], ["n_turns", "loss_chars", "formatted_chars"])
+    return digests.withColumnsRenamed({"lines": "turns_sha256", "loss_text": "loss_sha256"})
 
 
 def source_mix(spark: SparkSession, source: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from duebook.llm.chat_layouts import Each, Field, Message, with_canonical_turns
 from duebook.llm.chat_template import BRACKETS, Template, format_chats, gather_turns, read_chats, unescape
@@ -19,6 +20,13 @@ EXCHANGE = [("user", "Q"), ("assistant", "A")]
 HOSTILE = st.lists(st.sampled_from([*BRACKETS.controls, "\\", "<", "[", "/", "s>", "INST]", "\n", "😀"])).map("".join)
 
 
+def assert_digests(row, turns):
+    whole = "".join(f"{role}\n{text}\n" for role, text in turns)
+    loss = "".join(text for role, text in turns if role == "assistant")
+    assert (row.n_turns, row.turns_sha256) == (len(turns), hashlib.sha256(whole.encode()).hexdigest())
+    assert (row.loss_chars, row.loss_sha256) == (len(loss), hashlib.sha256(loss.encode()).hexdigest())
+
+
 def converted(spark, records, **options):
     rows = [(number, json.dumps(own) if isinstance(own, dict) else own) for number, own in enumerate(records)]
     return with_canonical_turns(frame(spark, rows, RECORDS), **options).orderBy("conv_id").collect()
@@ -97,10 +105,37 @@ def test_control_strings_that_could_be_forged_are_refused(closing):
 
 def test_rows_are_gathered_in_a_defined_order(spark):
     rows = [(1, None, "user", "z"), (1, 2, "b", None), (1, 2, None, "x"), (1, -1, "a", "y"), (1, -1, "a", "y")]
-    gathered = dict(gather_turns(frame(spark, [*rows, (None, 0, "user", "n")], ROWS)).collect())
+    parts = gather_turns(frame(spark, [*rows, (None, 0, "user", "n")], ROWS)).collect()
+    gathered = {row.conv_id: row.turns for row in parts}
+    assert [(row.part, row.whole) for row in parts] == [(0, True)] * 2
     assert gathered == {1: [("a", "y"), ("a", "y"), ("", "x"), ("b", ""), ("user", "z")], None: [("user", "n")]}
 
 
+def test_long_conversations_are_cut_into_parts_that_join_up(either):
+    roles = ("user", "assistant", "tool")
+    said = [(roles[turn % 3], f"{prose(turn, turn % 7)}</s>\\"[: turn % 90]) for turn in range(600)]
+    chats = {1: said, None: [("user", "x" * 5000), *said[:40]], 2: said[:2]}
+    rows = [(conv_id, turn, *pair) for conv_id, turns in chats.items() for turn, pair in enumerate(turns)]
+    parts = gather_turns(frame(either, rows, ROWS), part_bytes=500)
+    formatted = format_chats(parts, continued=F.col("part") > 0).orderBy("part").collect()
+    assert max(len(row.turns) for row in formatted) < 16 and {row.conv_id for row in formatted if row.whole} == {2}
+
+    messages = F.col("turns").cast("array<struct<role: string, content: string>>").alias("messages")
+    digests = chat_digests(parts.withColumn("record", F.to_json(F.struct(messages))), in_parts=True).collect()
+    assert len(digests) == len(chats)
+    for row in digests:
+        text, _ = BRACKETS.render(chats[row.conv_id])
+        assert "".join(part.formatted for part in formatted if part.conv_id == row.conv_id) == text
+        assert row.formatted_chars == len(text)
+        assert_digests(row, chats[row.conv_id])
+
+
+def test_an_unreadable_part_leaves_its_conversation_without_digests(spark):
+    rows = [(1, '{"prompt": "Q", "completion": "A"}', 0, False), (1, "{", 1, False)]
+    [row] = chat_digests(frame(spark, rows, f"{RECORDS}, part long, whole boolean"), in_parts=True).collect()
+    assert row[:7] == (1, None, None, None, None, None, "prompt_completion")
+
+
 def test_null_turns_empty_tables_and_clashing_columns(spark):
     records = frame(spark, [(1, None), (1, None), (None, '{"prompt": "", "completion": ""}')], RECORDS)
     chats = read_chats(format_chats(with_canonical_turns(with_clashes(records, "turns"))))
@@ -120,7 +155,4 @@ def test_digests_of_the_sample_conversations(spark):
     result = chat_digests(frame(spark, records, RECORDS)).collect()
     assert len(result) == len(chats)
     for row in result:
-        whole = "".join(f"{role}\n{text}\n" for role, text in chats[row.conv_id])
-        loss = "".join(text for role, text in chats[row.conv_id] if role == "assistant")
-        assert (row.n_turns, row.turns_sha256) == (len(chats[row.conv_id]), hashlib.sha256(whole.encode()).hexdigest())
-        assert (row.loss_chars, row.loss_sha256) == (len(loss), hashlib.sha256(loss.encode()).hexdigest())
+        assert_digests(row, chats[row.conv_id])
