@@ -55,13 +55,15 @@ INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 class Element:
     """A layout element. Its `key` is a hash of its path, and so the same on all pages of a site that have it.
 
-    `style` lists its children's tags and names. `furniture` and `main` are what the markup says about it.
+    `style` lists its children's tags and names. `furniture` and `main` are what the markup says about it, and it is
+    `headlined` if it is a first-level heading or has one as a child.
     """
 
     key: int
     parent: Element | None
     furniture: bool = False
     main: bool = False
+    headlined: bool = False
     style: list[str] = field(default_factory=list)
     seen: dict[str, int] = field(default_factory=dict)
     chars: int = 0
@@ -107,11 +109,13 @@ class Outline:
         if tag in BLOCKS:
             signature = f"{tag} {names}"
             element.style.append(signature)
+            element.headlined |= tag == "h1"
             if tag in LAYOUT or names or furniture:
                 turn = element.seen[signature] = element.seen.get(signature, 0) + (tag in LAYOUT)
                 # Some sites wrap whole pages in a form, from which only a main element can stand out.
                 furniture = furniture or (element.furniture and tag != "main")
-                element = Element(key_of(f"{signature} {turn}", element.key), element, furniture, main or element.main)
+                key = key_of(f"{signature} {turn}", element.key)
+                element = Element(key, element, furniture, main or element.main, headlined=tag == "h1")
                 self.elements.append(element)
         elif furniture:
             element = Element(0, None, furniture=True)

@@ -5,8 +5,11 @@ its presentation varies, and the entropy of its text blocks over the pages says
 looks and reads the same on many pages has low importance, and such branches are removed from each page. See Yi, Liu
 and Li, "Eliminating Noisy Information in Web Pages for Data Mining" (2003).
 
-Entropy cannot tell reader comments or rotating adverts from an article, and knows nothing of a site with one page.
-So what the markup declares as furniture, or leaves outside its main content, has no importance from the start.
+A rotating advert reads differently on every page, but it fills a slot of the site's template: from the root down to
+it, presentation has next to no entropy. Such a branch matters only as far as it brings the site much new text.
+
+Entropy cannot tell reader comments from an article, and knows nothing of a site with one page. So what the markup
+declares as furniture, or leaves outside its main content, has no importance from the start.
 
 A tree exists only as rows of counts by path, so no task holds a site.
 """
@@ -15,6 +18,7 @@ from __future__ import annotations
 
 import string
 from collections import defaultdict
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 from math import log
@@ -37,18 +41,25 @@ FEATURES = "features array<struct<node: long, feature: long, chars: long>>"
 # Entropies are scaled as if a site had at least this many pages, since fewer are little evidence.
 LEAST_PAGES = 8
 
+# Below this entropy, about 19 in 20 pages present an element in the same way.
+FIXED_STYLE = 0.2
+
 
 @dataclass(frozen=True)
 class Pruning:
     """A branch goes if its importance is below `threshold` times the mean importance of the site's text.
 
     Importance rests on content, and a varied presentation makes up at most `presentation_weight` of what that lacks.
+    A slot of the template loses importance in proportion as its new text per page falls short of `slot_share` times
+    that of the page's richest element. What stands with a headline, or in the declared main content, is no slot.
+
     An element with over `max_link_share` of its text in links is a menu. Without `use_markup`, the names of elements
     and classes say nothing, and the tree alone decides.
     """
 
     threshold: float = 0.8
     presentation_weight: float = 0.1
+    slot_share: float = 0.2
     max_link_share: float = 0.7
     use_markup: bool = True
 
@@ -86,6 +97,7 @@ def _branches_by_page(pages: DataFrame, pruning: Pruning) -> DataFrame:
         F.sum(styled).alias("pages"),
         (F.log(F.sum(styled)) - F.sum(styled * F.log(count)) / F.sum(styled)).alias("style_entropy"),
         F.coalesce(F.try_divide(F.sum(text * F.log(count)), F.sum(text)), F.lit(0.0)).alias("text_entropy"),
+        F.try_divide(F.sum("chars"), F.sum(styled)).alias("new_chars"),
     )
     tree = tree.where(F.col("pages") > 1).withColumn("node", F.coalesce("node", "site")).drop("site")
     nodes = outlined.select("page", F.explode(F.array_union(F.array("site"), "features.node")).alias("node"))
@@ -113,14 +125,31 @@ def _content(outline: Outline, pruning: Pruning) -> list[tuple[Element, str]]:
     return declared or [(own, text) for own, text in outline.blocks if own.link_chars <= share * own.chars]
 
 
+def _slot_weights(outline: Outline, tree: Mapping[int, dict], pruning: Pruning) -> dict[int, float]:
+    """The elements of the site's template that bring little new text, each with the factor for its importance."""
+    root, *elements = outline.elements
+    if tree[root.key]["pages"] < LEAST_PAGES or tree[root.key]["style_entropy"] >= FIXED_STYLE:
+        return {}
+    template = {root.key}
+    for element in elements:
+        own, parent = tree[element.key], element.parent.key
+        fixed = own["style_entropy"] < FIXED_STYLE and 2 * own["pages"] > tree[parent]["pages"]
+        if fixed and parent in template and not (element.main or element.headlined):
+            template.add(element.key)
+    enough = pruning.slot_share * max(tree[element.key]["new_chars"] for element in outline.elements)
+    brought = ((key, tree[key]["new_chars"]) for key in template - {root.key})
+    return {key: chars / enough for key, chars in brought if chars < enough}
+
+
 def _main_text(site: int, html: str, branches: list[dict] | None, pruning: Pruning) -> str:
     outline = Outline(html, site, pruning.use_markup)
     blocks = _content(outline, pruning)
     # An element that no other page has is all new.
-    tree = defaultdict(lambda: {"pages": 1, "style_entropy": 0.0, "text_entropy": 0.0})
+    tree = defaultdict(lambda: {"pages": 1, "style_entropy": 0.0, "text_entropy": 0.0, "new_chars": 0.0})
     tree.update((branch["node"], branch) for branch in branches or [])
     scale = log(max(tree[outline.elements[0].key]["pages"], LEAST_PAGES))
     limit = pruning.threshold * (1 - tree[site]["text_entropy"] / scale) - 1e-9
+    slots = _slot_weights(outline, tree, pruning)
 
     def importance(key: int, content: float) -> float:
         return content + (1 - content) * pruning.presentation_weight * tree[key]["style_entropy"] / scale
@@ -129,7 +158,7 @@ def _main_text(site: int, html: str, branches: list[dict] | None, pruning: Pruni
     for element, text in blocks:
         chars[element.key] += len(text)
     for key, size in chars.items():
-        content = 1 - tree[key]["text_entropy"] / scale
+        content = (1 - tree[key]["text_entropy"] / scale) * slots.get(key, 1.0)
         merit[key] = size * content
         if importance(key, content) >= limit:
             important.add(key)

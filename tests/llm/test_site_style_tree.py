@@ -64,6 +64,25 @@ def test_entropy_prunes_inside_an_article_and_fixed_wording_of_an_important_bran
     assert texts(spark, pages) == [f"Method\n{prose(number, 40)}" for number in range(10)]
 
 
+def test_entropy_alone_removes_rotating_text_from_slots_and_keeps_short_parts_of_the_article(spark):
+    def page(number: int) -> tuple[str, str]:
+        advert, headline, lead, quotation, notice = (prose(100 * number + part, 6) for part in range(5))
+        body = [prose(100 * number + 10 + line, 60) for line in range(1 + number % 4)]
+        story = f"<h1 class=t>{headline}</h1><div>{lead}</div><div>{'<p>'.join(body)}<ul><li>{quotation}</ul></div>"
+        markup = f"<div><div>{advert}</div></div><div>{story}</div><div>{notice}</div>"
+        return markup, "\n".join([headline, lead, *body, quotation])
+
+    markups, articles = zip(*map(page, range(24)), strict=True)
+    pages = [(f"http://a.example/{number}", markup) for number, markup in enumerate(markups)]
+    assert texts(spark, pages, Pruning(use_markup=False)) == list(articles)
+
+
+def test_a_fixed_layout_of_even_sections_is_all_kept(spark):
+    articles = [[prose(100 * number + part, 20) for part in range(15)] for number in range(10)]
+    pages = [("http://a.example/", "".join(f"<div>{text}</div>" for text in article)) for article in articles]
+    assert texts(spark, pages) == list(map("\n".join, articles))
+
+
 def test_markup_removes_what_differs_on_every_page(spark):
     def page(number: int) -> str:
         unique = [prose(100 * number + part, 20) for part in range(6)]
@@ -102,3 +121,8 @@ def test_on_the_sample_pages(spark):
         text = "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
         expected.append((page_id, url, text, len(text)))
     assert page_texts(spark, data_folder("sf0.1")).orderBy("page_id").collect() == expected
+
+    pages = spark.read.parquet(f"{data_folder('sf0.1')}/pages.parquet")
+    unaided = dict(extract_main_text(pages, Pruning(use_markup=False)).select("page_id", "text").collect())
+    assert all(text in unaided[page_id] for page_id, _, text, _ in expected)
+    assert sum(text == unaided[page_id] for page_id, _, text, _ in expected) == len(expected)
