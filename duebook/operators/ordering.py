@@ -6,15 +6,19 @@ shifted by what the ranges before it hold.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from duebook.functions.money import or_zero
-from duebook.operators.skew import Keys, key_list, split_hot
-from duebook.sources.scratch import checkpoint, materialize
-from duebook.sources.tables import literal_rows
+from duebook.operators.skew import Keys, key_list, shuffle_partitions, split_hot
+from duebook.sources.scratch import materialize, materialize_and_measure
+
+SAMPLED_PER_RANGE = 40
 
 
 def ascending(columns: Keys) -> list[Column]:
@@ -28,17 +32,35 @@ def in_order(rows: DataFrame, columns: Keys) -> DataFrame:
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows 1..n without gaps. The result's partitions, and the rows in them, are in that order."""
-    ranged = _ranges(rows, order).sortWithinPartitions(ascending(order))
-    ranged = checkpoint(ranged.withColumn("_position", F.monotonically_increasing_id()))
+    """Number all rows 1..n without gaps. The result's partitions, and the rows in them, are in that order.
+
+    The rows are stored once, with a tie-breaker. That fixes the bounds and sizes of the ranges, so the numbering
+    itself needs no further copy, and a task that is lost gives the same numbers again.
+    """
+    tagged = rows.withColumn("_tie", F.monotonically_increasing_id())
+    stored, found = materialize_and_measure(tagged, "unnumbered", {"rows": F.count("*")})
+    parts = [part for column in order for part in (F.isnull(column), F.col(column))] + [F.col("_tie")]
+    keyed = stored.withColumn("_key", F.struct(*(part.alias(f"part{index}") for index, part in enumerate(parts))))
+
+    ranges = max(min(shuffle_partitions(rows), found["rows"] // SAMPLED_PER_RANGE), 2)
+    ranged = keyed.withColumn("_range", count_below(_bounds(keyed, found["rows"], ranges), ranges - 1, "_key"))
     # One row per shuffle partition, whatever the size of the table.
-    sizes = sorted(ranged.groupBy("_range").agg(F.min("_position"), F.count("*")).collect())
-    shifts, next_number = [], 1
-    for range_id, first_position, size in sizes:
-        shifts.append((range_id, next_number - first_position))
-        next_number += size
-    shifted = ranged.join(F.broadcast(literal_rows(rows.sparkSession, shifts, "_range int, _shift long")), "_range")
-    return shifted.select((F.col("_position") + F.col("_shift")).alias(name), *rows.columns)
+    sizes = dict(ranged.groupBy("_range").count().collect())
+    offsets = list(accumulate((sizes.get(index, 0) for index in range(ranges)), initial=0))
+
+    before = F.get(F.from_json(F.lit(json.dumps(offsets)), "array<long>"), F.col("_range"))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*ascending(order), "_tie"))
+    return ranged.repartitionById(ranges, "_range").select((before + within).alias(name), *rows.columns)
+
+
+def count_below(bounds: Column, length: int, value: str) -> Column:
+    """How many items of a constant ascending array, of at most `length`, lie below a value; by binary search."""
+    strides = [1 << power for power in reversed(range(max(length, 1).bit_length()))]
+
+    def advance(below: Column, stride: Column) -> Column:
+        return F.when(F.get(bounds, below + stride - 1) < F.col(value), below + stride).otherwise(below)
+
+    return F.aggregate(F.lit(strides), F.lit(0), advance)
 
 
 def running_totals(
@@ -87,6 +109,16 @@ def totals_by_ranges(
     return joined.withColumns(shifted).select(*rows.columns, *shifted)
 
 
+def _bounds(keyed: DataFrame, rows: int, ranges: int) -> Column:
+    """A constant array of keys that cut the rows into near-equal ranges. They steer the balance, and no result."""
+    sample = keyed.select("_key").sample(min(SAMPLED_PER_RANGE * ranges / max(rows, 1), 1.0), seed=0)
+    step = F.floor(F.size("keys") / ranges) + 1
+    spaced = F.filter("keys", lambda _, index: (index + 1) % step == 0)
+    exact = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    [text] = sample.agg(F.sort_array(F.collect_list("_key")).alias("keys")).select(F.to_json(spaced, exact)).first()
+    return F.sort_array(F.from_json(F.lit(text), ArrayType(sample.schema["_key"].dataType), exact))
+
+
 def _ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     # The partition of origin breaks ties, so that a mass of equal rows is cut into ranges too.
     ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*ascending(order), "_origin")

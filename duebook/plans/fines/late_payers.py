@@ -13,7 +13,6 @@ from duebook.functions.money import total
 from duebook.operators.ordering import number_rows
 from duebook.plans.fines.pricing import DAILY_RATES, all_fines, fines_of_year
 from duebook.sources.schemas import BIGINT, TEXT, TIME, Table
-from duebook.sources.scratch import reusable
 from duebook.sources.tables import Source, Sources
 from duebook.sources.warehouse import Figures, Warehouse
 
@@ -92,8 +91,6 @@ def late_payment_listing(
     """
     fines = fines_of_year(Sources.of(spark, source), accreditation_year - 1, daily_rates)
     lines = fines.select("fecha_venc_pago", "pac_nombre", "pac_run", "ate_id", "fecha_pago", "monto_multa")
-    # Numbering reads its input twice, which must not mean joining twice.
-    lines = reusable(lines, "lines")
     listing = number_rows(lines, ["fecha_venc_pago", "pac_nombre", "ate_id", "fecha_pago"], "line_no")
     return Warehouse(spark, output).publish(Table.of("late_payment_listing", listing.schema), listing)
 

@@ -79,15 +79,6 @@ def reusable(rows: DataFrame, label: str) -> DataFrame:
     return rows if has_small_input(rows) else materialize(rows, label)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute rows once and keep their partitions and their order, which a written table does not."""
-    context = rows.sparkSession.sparkContext
-    folder = shared_folder(rows.sparkSession)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return rows.checkpoint()
-
-
 def _write(rows: DataFrame, folder: OwnFolder, label: str) -> DataFrame:
     path = f"{folder.path}/{label}-{uuid4().hex}"
     rows.write.parquet(path)

@@ -88,6 +88,15 @@ def test_one_shuffle_serves_all_steps_on_a_key(plan, job, shuffles):
     assert operators(plan(job), "Exchange") == shuffles
 
 
+def test_a_listing_is_numbered_and_written_from_one_stored_copy(even):
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as writes:
+        jobs()["late_payment_listing"](even, data_folder("sf0.001"))
+    listing = writes.call_args.args[0]._df
+    assert all("/unnumbered-" in path for path in listing.inputFiles())
+    steps = ("Scan parquet ?", "Exchange", "Sort", r"\w*Join")
+    assert [operators(plan_of(listing), name) for name in steps] == [1, 1, 1, 0]
+
+
 def test_last_instalments_are_found_without_sorting(plan):
     assert operators(plan("last_instalment_per_loan"), "Sort(Aggregate)?") == 0
 
