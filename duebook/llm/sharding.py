@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.money import whole_units
 from duebook.llm.frames import carry, deliver, prefix_sums
-from duebook.operators.ordering import totals_by_ranges
+from duebook.operators.ordering import count_below, totals_by_ranges
 from duebook.operators.skew import lookup_join
 from duebook.sources.scratch import materialize, materialize_and_measure
 
@@ -54,7 +54,8 @@ def assign_shards(
         groups.select("group", "ordinal", "end"), "groups", {"count": F.count("*"), "total": F.max("end")}
     )
     cuts = minimax_cuts(Boundaries(groups, extent["count"], extent["total"] or 0, fanout), shards)
-    placed = lookup_join(keyed, groups.select("group", "ordinal", _cuts_below(cuts, "end").alias("shard")), "group")
+    shard = count_below(F.lit(cuts), len(cuts), "end")
+    placed = lookup_join(keyed, groups.select("group", "ordinal", shard.alias("shard")), "group")
     numbered = totals_by_ranges(placed, "shard", ["ordinal", "place"], {"number": F.lit(1)})
     return deliver(numbered, rows, shard=F.col("shard"), slot=F.col("number") - 1)
 
@@ -154,13 +155,3 @@ def minimax_cuts(boundaries: Boundaries, shards: int) -> list[int]:
 
     capacity = boundaries.settle(smallest_capacity)
     return boundaries.settle(even_cuts)
-
-
-def _cuts_below(cuts: list[int], offset: str) -> Column:
-    """How many of the ascending cuts lie before an offset, by binary search."""
-    table, strides = F.lit(cuts), [1 << power for power in reversed(range(len(cuts).bit_length()))]
-
-    def advance(below: Column, stride: Column) -> Column:
-        return F.when(F.get(table, below + stride - 1) < F.col(offset), below + stride).otherwise(below)
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
