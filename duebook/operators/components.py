@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.operators.skew import lookup_join
+from duebook.operators.skew import lookup_join, sample_together
 from duebook.sources.scratch import materialize, materialize_and_measure
 
 
@@ -23,6 +23,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     edges = pairs.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
     edges = materialize(edges.distinct(), "edges")
     while True:
+        sample_together(edges, "low", "high")
         rewired = _small_star(_large_star(edges), census=edges)
         edges, figures = materialize_and_measure(rewired, "edges", {"moved": F.count_if("moved")})
         if not figures["moved"]:

@@ -45,15 +45,21 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def hot_keys(census: DataFrame, keys: Keys, via: DataFrame | None = None) -> list[int]:
-    """Hashes of a table's hot keys, null among them if it is hot. A table is sampled once per key.
+    """Hashes of a table's hot keys, null among them if it is hot. The answer is remembered.
 
     If the table lacks the key columns, `via` is the lookup that supplies them. Only the sample is
     joined to it, on the columns that the two share.
     """
-    known, question = _sampled.setdefault(census, {}), (*key_list(keys), via)
-    if question not in known:
-        known[question] = _sample_hot_keys(census, key_list(keys), via)
-    return known[question]
+    return sample_together(census, keys, via=via)[0]
+
+
+def sample_together(census: DataFrame, *keys: Keys, via: DataFrame | None = None) -> list[list[int]]:
+    """`hot_keys` for several keys from one scan. Call it ahead of steps that would each sample the same table."""
+    known, own = _sampled.setdefault(census, {}), set(census.columns)
+    questions = [(tuple(names), None if own.issuperset(names) else via) for names in map(key_list, keys)]
+    if unknown := [question for question in questions if question not in known]:
+        known.update(zip(unknown, _sample_hot_keys(census, [names for names, _ in unknown], via), strict=True))
+    return [known[question] for question in questions]
 
 
 def split_hot(
@@ -132,22 +138,26 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str,
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _sample_hot_keys(census: DataFrame, keys: list[str], via: DataFrame | None) -> list[int]:
+def _sample_hot_keys(census: DataFrame, keys: Sequence[Sequence[str]], via: DataFrame | None) -> list[list[int]]:
     if has_small_input(census):
-        return []
+        return [[] for _ in keys]
     least_rows = int(census.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
-    fraction = min(SAMPLED_PER_HOT_KEY / least_rows, 1.0)
-    columns = keys if via is None else [name for name in via.columns if name in census.columns]
-    sample = census.select(columns).sample(fraction, seed=0)
+    fraction, own = min(SAMPLED_PER_HOT_KEY / least_rows, 1.0), set(census.columns)
+    shared = [] if via is None else [name for name in via.columns if name in own]
+    sample = census.select(sorted(own & set(shared).union(*keys))).sample(fraction, seed=0)
     if via is not None:
-        sample = sample.join(via, columns)
-
-    # The rollup adds the size of the whole sample, under the key null; a hash is never null.
-    counts = sample.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
-    frequent = counts.where(F.col("count") >= least_rows * fraction).orderBy(F.desc("count"), "key")
-    sizes = dict(frequent.limit(MAX_HOT_KEYS + 1).collect())
-    per_partition = sizes.pop(None, 0) / shuffle_partitions(census)
-    return [key for key, size in sizes.items() if size >= per_partition / 2]
+        sample = sample.join(via.withColumn("_found", F.lit(True)), shared, "left")
+
+    def hashed(names: Sequence[str]) -> Column:
+        return F.xxhash64(*names) if own.issuperset(names) else F.when(F.col("_found"), F.xxhash64(*names))
+
+    # A last key that all rows share counts the whole sample.
+    values = sample.select(F.posexplode(F.array(*map(hashed, keys), F.lit(0))).alias("index", "key")).dropna()
+    frequent = values.groupBy("index", "key").count().where(F.col("count") >= least_rows * fraction)
+    found = frequent.orderBy(F.desc("count"), "key").limit(len(keys) * MAX_HOT_KEYS + 1).collect()
+    least = max((size for *_, size in found), default=0) / shuffle_partitions(census) / 2
+    hot = [[key for index, key, size in found if index == asked and size >= least] for asked in range(len(keys))]
+    return [hashes[:MAX_HOT_KEYS] for hashes in hot]
 
 
 def _is_among(rows: DataFrame, keys: Keys, hot: Sequence[int]) -> Column:

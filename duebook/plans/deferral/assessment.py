@@ -15,7 +15,7 @@ from duebook.functions.money import or_zero
 from duebook.functions.rules import first_match
 from duebook.functions.text import mentions
 from duebook.operators.lookups import ACCEPTED, AMBIGUOUS, NOT_FOUND, join_codes, last_row_per_key, narrow
-from duebook.operators.skew import lookup_join
+from duebook.operators.skew import lookup_join, sample_together
 from duebook.plans.loyalty.scoring import loans_of_year
 from duebook.sources.schemas import LOAN, RATE
 from duebook.sources.tables import Source, Sources
@@ -84,6 +84,7 @@ def assess_requests(
     """
     last_years = narrow(loans_of_year(sources.loans, as_of.year - 1), requests, "nro_cliente")
     borrowing = last_years.groupBy("nro_cliente").count()
+    sample_together(requests, "nro_cliente", LOAN)
     rows = lookup_join(requests.distinct(), borrowing, "nro_cliente", "left", census=requests)
     rows = lookup_join(rows, _named_loans(requests, sources), LOAN, "left", census=requests)
 

@@ -11,7 +11,7 @@ from duebook.defaults import PROCESS_DATE
 from duebook.functions.dates import midnight
 from duebook.functions.money import or_zero
 from duebook.operators.ordering import totals_by_ranges, totals_by_window
-from duebook.operators.skew import lookup_join, split_hot
+from duebook.operators.skew import lookup_join, sample_together, split_hot
 from duebook.plans.loans.instalments import merge_versions_within
 from duebook.sources.schemas import LOAN
 from duebook.sources.scratch import materialize
@@ -29,6 +29,7 @@ def customer_statement(spark: SparkSession, source: Source, *, as_of: date = PRO
     """
     sources = Sources.of(spark, source)
     instalments, owners = sources.instalments, sources.loans.select(LOAN, "nro_cliente").dropna()
+    sample_together(instalments, "nro_cliente", LOAN, via=owners)
     ordinary, grouped = split_hot(owners, "nro_cliente", census=instalments, via=owners)
     running = {"line_no": F.lit(1), "balance": F.col("amount")}
     # One shuffle by customer serves both the merging of versions and the balance.

@@ -20,7 +20,7 @@ from duebook.operators.lookups import last_row_per_key, match_band, match_exactl
 from duebook.operators.ordering import in_order, number_rows, running_totals
 from duebook.operators.sampling import stratified_sample
 from duebook.operators.sequences import consecutive_runs, count_out, count_reversals
-from duebook.operators.skew import hot_keys, lookup_join, with_key_aggregates
+from duebook.operators.skew import hot_keys, lookup_join, sample_together, with_key_aggregates
 from duebook.sources.tables import literal_rows
 from tests.support import as_if_large, nulls_last, plan_of, rows_of
 
@@ -59,6 +59,13 @@ class TestHotKeys:
         rows = spark.range(3_000_000).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"))
         assert len(hot_keys(rows, "key")) == 1
 
+    def test_several_keys_from_one_sample_are_those_of_separate_samples(self, large):
+        owners = frame(large, [(index, min(index, 50)) for index in range(300)], "id long, owner long")
+        keys = ["key", "id", ["key", "value"], "owner"]
+        together = sample_together(frame(large, skewed_rows(600)), *keys, via=owners)
+        assert list(map(len, together)) == [2, 0, 0, 1], "rows without an owner do not make null hot"
+        assert together == [hot_keys(frame(large, skewed_rows(600)), key, via=owners) for key in keys]
+
     def test_a_key_can_be_hot_through_a_lookup(self, large):
         rows = frame(large, [(index,) for index in range(100)], "id long")
         owners = frame(large, [(index, min(index, 50)) for index in range(100)], "id long, owner long")

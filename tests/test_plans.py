@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from duebook.catalog import jobs, statement
+from duebook.operators import skew
 from duebook.operators.lookups import narrow
 from duebook.operators.skew import HOT_KEY_ROWS_SETTING
 from duebook.sources.buckets import bucketed_copy
@@ -88,6 +89,16 @@ def test_one_shuffle_serves_all_steps_on_a_key(plan, job, shuffles):
     assert operators(plan(job), "Exchange") == shuffles
 
 
+@pytest.mark.parametrize(
+    ("job", "table"), [("customer_statement", "instalments"), ("deferral_replay", "deferral_requests")]
+)
+def test_a_table_is_sampled_once_for_all_its_keys(even, job, table):
+    sources = Sources.of(even, data_folder("sf0.001"))
+    with patch.object(skew, "_sample_hot_keys", side_effect=skew._sample_hot_keys) as samples:
+        jobs()[job](even, sources)
+    assert sum(call.args[0] is getattr(sources, table) for call in samples.call_args_list) == 1
+
+
 def test_a_listing_is_numbered_and_written_from_one_stored_copy(even):
     with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as writes:
         jobs()["late_payment_listing"](even, data_folder("sf0.001"))
