@@ -19,6 +19,7 @@ from duebook.operators.skew import Keys, key_list, shuffle_partitions, split_hot
 from duebook.sources.scratch import materialize, materialize_and_measure
 
 SAMPLED_PER_RANGE = 40
+EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def ascending(columns: Keys) -> list[Column]:
@@ -39,11 +40,13 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """
     tagged = rows.withColumn("_tie", F.monotonically_increasing_id())
     stored, found = materialize_and_measure(tagged, "unnumbered", {"rows": F.count("*")})
+    if not found["rows"]:
+        return stored.select(F.col("_tie").alias(name), *rows.columns)
     parts = [part for column in order for part in (F.isnull(column), F.col(column))] + [F.col("_tie")]
     keyed = stored.withColumn("_key", F.struct(*(part.alias(f"part{index}") for index, part in enumerate(parts))))
 
     ranges = max(min(shuffle_partitions(rows), found["rows"] // SAMPLED_PER_RANGE), 2)
-    ranged = keyed.withColumn("_range", count_below(_bounds(keyed, found["rows"], ranges), ranges - 1, "_key"))
+    ranged = _placed(keyed, _bounds(keyed, found["rows"], ranges))
     # One row per shuffle partition, whatever the size of the table.
     sizes = dict(ranged.groupBy("_range").count().collect())
     offsets = list(accumulate((sizes.get(index, 0) for index in range(ranges)), initial=0))
@@ -53,16 +56,6 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return ranged.repartitionById(ranges, "_range").select((before + within).alias(name), *rows.columns)
 
 
-def count_below(bounds: Column, length: int, value: str) -> Column:
-    """How many items of a constant ascending array, of at most `length`, lie below a value; by binary search."""
-    strides = [1 << power for power in reversed(range(max(length, 1).bit_length()))]
-
-    def advance(below: Column, stride: Column) -> Column:
-        return F.when(F.get(bounds, below + stride - 1) < F.col(value), below + stride).otherwise(below)
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
-
-
 def running_totals(
     rows: DataFrame,
     keys: Keys,
@@ -109,14 +102,24 @@ def totals_by_ranges(
     return joined.withColumns(shifted).select(*rows.columns, *shifted)
 
 
-def _bounds(keyed: DataFrame, rows: int, ranges: int) -> Column:
-    """A constant array of keys that cut the rows into near-equal ranges. They steer the balance, and no result."""
-    sample = keyed.select("_key").sample(min(SAMPLED_PER_RANGE * ranges / max(rows, 1), 1.0), seed=0)
+def _bounds(keyed: DataFrame, rows: int, ranges: int) -> list[str]:
+    """The keys, as JSON, that cut the rows into near-equal ranges. They steer the balance, and no result."""
+    sample = keyed.select("_key").sample(min(SAMPLED_PER_RANGE * ranges / rows, 1.0), seed=0)
     step = F.floor(F.size("keys") / ranges) + 1
     spaced = F.filter("keys", lambda _, index: (index + 1) % step == 0)
-    exact = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    [text] = sample.agg(F.sort_array(F.collect_list("_key")).alias("keys")).select(F.to_json(spaced, exact)).first()
-    return F.sort_array(F.from_json(F.lit(text), ArrayType(sample.schema["_key"].dataType), exact))
+    texts = F.transform(spaced, lambda key: F.to_json(key, EXACT_TIMES))
+    return sample.agg(F.sort_array(F.collect_list("_key")).alias("keys")).select(texts).first()[0]
+
+
+def _placed(keyed: DataFrame, bounds: Sequence[str]) -> DataFrame:
+    """Add the `_range` of each key by binary search. With one projection per step, it runs as generated code."""
+    rows, below, kind = keyed.withColumn("_range", F.lit(0)), F.col("_range"), ArrayType(keyed.schema["_key"].dataType)
+    for power in reversed(range(len(bounds).bit_length())):
+        stride = 1 << power
+        level = F.from_json(F.lit(f"[{','.join(bounds[stride - 1 :: 2 * stride])}]"), kind, EXACT_TIMES)
+        passed = F.get(level, F.shiftright(below, power + 1)) < F.col("_key")
+        rows = rows.withColumn("_range", F.when(passed, below + stride).otherwise(below))
+    return rows
 
 
 def _ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
