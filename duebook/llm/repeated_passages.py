@@ -4,6 +4,7 @@
 2. Every window is matched with the first one of the same value in the corpus. So a passage that a third of all
    documents share costs one row per document, and no pairs.
 3. An interval join across the hash functions finds the passages for which enough of them name the same place.
+   Where they name different ones, their values form bands, and each band is matched with its own first holder.
 4. Both texts are fetched in small tiles, and each of those passages is verified on its shingles.
 5. A passage whose min-hashes all recur, but whose first holders do not match it, may still equal a later holder's.
    These few are grouped by a fingerprint, which makes the search complete for exact repeats.
@@ -20,9 +21,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm.arrays import as_lists, bounds_of, dense_codes, distinct, owners, ranges, run_starts, scramble
+from duebook.llm.arrays import as_lists, bounds_of, dense_codes, owners, ranges, run_starts, scramble
 from duebook.llm.compact_windows import TIED, compact_windows
 from duebook.llm.frames import carried, carry, deliver, flat_map, with_computed
+from duebook.llm.interval_join import INTERVAL, RUNS, join_intervals
 from duebook.llm.spans import SPANS, merged_spans, unpack_spans, without_spans
 from duebook.llm.words import Words
 from duebook.operators.skew import large_lookup_join, lookup_join
@@ -37,10 +39,8 @@ PASSAGES_PER_STEP = 4096
 # A text is known by its id and a hash, which tells apart texts that share an id.
 TEXT_KEY = ["doc_id", "version"]
 WINDOWS = "windows array<struct<value: long, family: int, centre: int, first: int, last: int, leads: boolean>>"
-PAIR = "doc_id long, version int, source_id long, source_version int"
-CANDIDATES = f"{PAIR}, shift int, first int, last int, open boolean"
 TILES = "doc_id long, version int, tile int, text string"
-FINDINGS = f"{PAIR}, start int, end int, fingerprint long"
+FINDINGS = "doc_id long, version int, source_id long, source_version int, start int, end int, fingerprint long"
 
 
 @dataclass(frozen=True)
@@ -48,8 +48,8 @@ class PassageRule:
     """A passage is `words` consecutive words, and a longer repeat is a run of overlapping ones.
 
     Two match if their sets of `shingle_words`-word shingles overlap by at least `percent` of the union, and at either
-    end one of them has a shingle that the other holds. A pair is verified where `agreeing` of the `hashes` functions
-    name it, which by default 97 in 100 pairs right at the threshold achieve.
+    end one of them has a shingle that the other holds. For every `agreeing` of its `hashes` min-hashes, a passage is
+    verified against the first that has the same ones. By default, 97 in 100 pairs right at the threshold share so many.
     """
 
     words: int = 50
@@ -122,14 +122,27 @@ def _first_holders(rows: DataFrame, key: str, *details: str) -> DataFrame:
     return holders.where(F.col("source_id") < F.col("latest")).drop("latest")
 
 
-def _candidates(texts: DataFrame, rule: PassageRule) -> DataFrame:
+def _runs(texts: DataFrame, rule: PassageRule) -> DataFrame:
     windows = materialize(with_computed(texts, partial(_windows, rule), ["text"], WINDOWS).drop("text"), "windows")
     windows = windows.select(*TEXT_KEY, F.inline("windows"))
     holders = materialize(_first_holders(windows.where("leads"), "value", "centre"), "holders")
-    shift = F.when(F.col("centre") != TIED, F.col("source_centre") - F.col("centre")).alias("shift")
-    interval = F.struct("family", "first", "last", "source_id", "source_version", shift)
-    intervals = lookup_join(windows, holders, "value").groupBy(TEXT_KEY).agg(F.collect_set(interval))
-    return flat_map(intervals, partial(_join_intervals, rule), CANDIDATES)
+    intervals = lookup_join(windows, holders, "value").groupBy(TEXT_KEY).agg(F.collect_set(F.struct(*INTERVAL)))
+    return flat_map(intervals, partial(join_intervals, rule.hashes, rule.agreeing), RUNS)
+
+
+def _candidates(texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """The runs of passages to verify, each against a source at a `shift`, or by a fingerprint if it is `open`."""
+    runs = materialize_alone(texts.sparkSession, lambda: _runs(texts, rule), "runs")
+    bands = runs.where(F.isnotnull("band")).select(*TEXT_KEY, "band", "centre", "first", "last")
+    held = lookup_join(bands, materialize(_first_holders(bands, "band", "centre"), "band-holders"), "band")
+    shift, tile = (F.col("source_centre") - F.col("centre")).alias("shift"), F.shiftright("first", TILE_BITS)
+    # The bands of one repeat overlap, so each tile of it is verified once.
+    merged = (
+        held.where(F.col("source_id") < F.col("doc_id"))
+        .groupBy(*TEXT_KEY, "source_id", "source_version", shift, tile.alias("tile"))
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.lit(False).alias("open"))
+    )
+    return runs.where(F.isnull("band")).drop("band", "centre").unionByName(merged.drop("tile"))
 
 
 def _with_tiles(candidates: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
@@ -169,45 +182,6 @@ def _windows(rule: PassageRule, texts: pa.Array) -> list[pa.Array]:
     return [as_lists(bounds_of(np.bincount(text, minlength=len(texts))), windows)]
 
 
-def _join_intervals(rule: PassageRule, doc_ids: pa.Array, versions: pa.Array, intervals: pa.Array) -> list:
-    """The runs of passages that enough functions place at one `shift` in an earlier text, or that are `open`.
-
-    A passage is open if all its min-hashes recur, unless it is itself the first holder of them all.
-    """
-    flat, text = intervals.flatten(), owners(intervals.value_lengths().to_numpy())
-    family, first, last, source, source_version, shift = (part.fill_null(0).to_numpy() for part in flat.flatten())
-    aligned, own_id = np.asarray(flat.field("shift").is_valid()), doc_ids.to_numpy()[text]
-    names_itself = aligned & (source == own_id) & (source_version == versions.to_numpy()[text]) & (shift == 0)
-    place = dense_codes((dense_codes(source) << 32) + source_version)
-    place = np.where(aligned & (source < own_id), dense_codes((place << 32) + shift), -1)
-
-    # All interval ends cut the texts into segments, in each of which every function has one window or none.
-    begins, ends = (text << 32) + first, (text << 32) + last + 1
-    cuts = distinct(np.concatenate([begins, ends]))
-    low, high = np.searchsorted(cuts, begins), np.searchsorted(cuts, ends)
-    covering = np.full((rule.hashes, len(cuts) - 1), -1)
-    covering[np.repeat(family, high - low), ranges(low, high - low)] = owners(high - low)
-
-    named = np.where(covering >= 0, place[covering], -1)
-    agreed = (named >= 0) & (sum(named == other for other in named) >= rule.agreeing)
-    earliest = np.where(agreed, source[covering], np.iinfo(np.int64).max).argmin(axis=0)
-    chosen = np.where(agreed.any(axis=0), covering[earliest, np.arange(len(earliest))], -1)
-    is_open = (covering >= 0).all(axis=0) & ~names_itself[covering].all(axis=0)
-
-    runs = np.flatnonzero(run_starts(np.where(chosen >= 0, place[chosen], -1 - is_open)))
-    run_ends, is_open, chosen = np.append(runs[1:], len(chosen)), np.logical_or.reduceat(is_open, runs), chosen[runs]
-    wanted = is_open | (chosen >= 0)
-    begin, end, window = cuts[runs[wanted]], cuts[run_ends[wanted]], pa.array(chosen[wanted], mask=chosen[wanted] < 0)
-    return [
-        *(column.take(begin >> 32) for column in (doc_ids, versions)),
-        *(flat.field(name).take(window) for name in ("source_id", "source_version")),
-        flat.field("shift").take(window).fill_null(0),
-        begin & 0xFFFFFFFF,
-        (end - 1) & 0xFFFFFFFF,
-        is_open[wanted],
-    ]
-
-
 def _tiles(rule: PassageRule, doc_ids: pa.Array, versions: pa.Array, texts: pa.Array) -> list:
     words = Words(texts)
     counts = np.maximum((words.counts - rule.words) // TILE + 1, 0)

@@ -83,6 +83,16 @@ def test_passages_with_a_changed_word_are_found_though_no_run_of_fifty_is_equal(
     assert sum(row.n_removed_words >= 50 for row in result[60:]) >= 57
 
 
+def test_phrases_that_earlier_documents_use_do_not_hide_a_near_repeat(either):
+    originals = [prose(seed, 80).split() for seed in range(60)]
+    changed = [[prose(seed, seed), *words[:40], "changed", *words[41:]] for seed, words in enumerate(originals, 200)]
+    phrases = [" ".join(words[start : start + 8]) for words in originals for start in range(0, 76, 4)]
+    unrelated = [f"{prose(seed, 25)} {phrase} {prose(seed + 5000, 25)}" for seed, phrase in enumerate(phrases, 1000)]
+    result = cleaned(either, [*unrelated, *map(" ".join, originals + changed)])
+    assert not any(row.n_removed_words for row in result[:-60])
+    assert sum(row.n_removed_words >= 50 and row.source_ids == [row.doc_id - 60] for row in result[-60:]) >= 57
+
+
 def test_earlier_partial_overlaps_do_not_hide_a_repeat(either):
     words = prose(0, 50).split()
     parts = [[*words[:35], prose(1, 60)], [prose(2, 60), *words[15:]]]
