@@ -4,6 +4,8 @@ An interval is a compact window whose value several documents hold, together wit
 functions name the same place in that first holder, it is a candidate at once. But in a large corpus many shingles are
 first held by unrelated documents, and the functions name different places. There the windows are combined into bands:
 several min-hashes at fixed distances, which unrelated texts seldom share and which get a first holder of their own.
+
+A band has holders between its first and its last only if all its values are crowded: they occur more than twice.
 """
 
 from __future__ import annotations
@@ -17,12 +19,13 @@ import pyarrow as pa
 from duebook.llm.arrays import dense_codes, distinct, owners, ranges, run_starts, scramble
 from duebook.llm.compact_windows import TIED
 
-INTERVAL = ("family", "first", "last", "value", "centre", "source_id", "source_version", "source_centre")
+INTERVAL = ("family", "first", "last", "value", "centre", "source_id", "source_version", "source_centre", "crowd")
 
 # The passages from `first` to `last` have a source at a `shift`, or a `band` that lies at `centre`, or are only `open`.
+# A run with a `crowd` is none of these, but a window of a crowded value, which stands in `band`.
 RUNS = (
     "doc_id long, version int, source_id long, source_version int, shift int, first int, last int, open boolean, "
-    "band long, centre int"
+    "band long, centre int, crowd long"
 )
 
 NONE = -1
@@ -34,7 +37,7 @@ def join_intervals(hashes: int, agreeing: int, doc_ids: pa.Array, versions: pa.A
     A passage is open if all its min-hashes recur, unless it is itself the first holder of them all.
     """
     flat, text = intervals.flatten(), owners(intervals.value_lengths().to_numpy())
-    family, first, last, value, centre, source, source_version, source_centre = map(np.asarray, flat.flatten())
+    family, first, last, value, centre, source, source_version, source_centre, crowd = map(np.asarray, flat.flatten())
     aligned, shift, own_id = centre != TIED, source_centre - centre, doc_ids.to_numpy()[text]
     names_itself = aligned & (source == own_id) & (source_version == versions.to_numpy()[text]) & (shift == 0)
     place = dense_codes((dense_codes((dense_codes(source) << 32) + source_version) << 32) + shift)
@@ -56,7 +59,9 @@ def join_intervals(hashes: int, agreeing: int, doc_ids: pa.Array, versions: pa.A
     wanted = divided | passed_over
     bands = scramble((value[windows] + (centre[windows] - centre[lead])).view(np.uint64)).sum(axis=0).view(np.int64)
 
-    low, high, lead, is_open = np.hstack([main, np.stack([low, high, lead, np.zeros_like(lead)])[:, wanted]])
+    crowded = _crowded(np.where((aligned & (crowd > 2))[covering], covering, NONE), agreeing)
+    low, high, lead, is_open = np.hstack([main, np.stack([low, high, lead, np.zeros_like(lead)])[:, wanted], crowded])
+    band = [pa.nulls(main.shape[1], pa.int64()), pa.array(bands[wanted], mask=~divided[wanted])]
     begin, window = cuts[low], pa.array(lead, mask=lead == NONE)
     return [
         *(column.take(begin >> 32) for column in (doc_ids, versions)),
@@ -65,8 +70,9 @@ def join_intervals(hashes: int, agreeing: int, doc_ids: pa.Array, versions: pa.A
         begin & 0xFFFFFFFF,
         (cuts[high] - 1) & 0xFFFFFFFF,
         is_open > 0,
-        pa.concat_arrays([pa.nulls(main.shape[1], pa.int64()), pa.array(bands[wanted], mask=~divided[wanted])]),
+        pa.concat_arrays([*band, pa.array(value[crowded[2]])]),
         flat.field("centre").take(window),
+        pa.concat_arrays([pa.nulls(len(lead) - crowded.shape[1], pa.int64()), pa.array(crowd[crowded[2]])]),
     ]
 
 
@@ -87,6 +93,15 @@ def _earliest_agreed(covering: np.ndarray, places: np.ndarray, sources: np.ndarr
     return np.where(agreed.any(axis=0), covering[earliest, np.arange(len(earliest))], NONE)
 
 
+def _crowded(covering: np.ndarray, agreeing: int) -> np.ndarray:
+    """The runs of enough of the given windows to include one of each band that they form."""
+    banded = (covering != NONE).sum(axis=0) >= agreeing
+    family, segment = np.nonzero((covering[: len(covering) - agreeing + 1] != NONE) & banded)
+    window = covering[family, segment]
+    heads = run_starts(window)
+    return np.stack([segment[heads], segment[np.roll(heads, -1)] + 1, window[heads], np.zeros_like(window[heads])])
+
+
 def _overlaps(covering: np.ndarray, size: int) -> Iterator[np.ndarray]:
     """For every choice of `size` functions: the segments where their windows begin and cease to meet, then those."""
     for windows in map(np.stack, combinations(covering, size)):

@@ -8,6 +8,8 @@
 4. Both texts are fetched in small tiles, and each of those passages is verified on its shingles.
 5. A passage whose min-hashes all recur, but whose first holders do not match it, may still equal a later holder's.
    These few are grouped by a fingerprint, which makes the search complete for exact repeats.
+6. Any other passage without a match is verified against the later holders of its bands, until one matches or none
+   that comes before it is left.
 """
 
 from __future__ import annotations
@@ -21,10 +23,11 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm.arrays import as_lists, bounds_of, dense_codes, owners, ranges, run_starts, scramble
+from duebook.llm.arrays import as_lists, bounds_of, dense_codes, merge_spans, owners, ranges, run_starts, scramble, sums
 from duebook.llm.compact_windows import TIED, compact_windows
 from duebook.llm.frames import carried, carry, deliver, flat_map, with_computed
 from duebook.llm.interval_join import INTERVAL, RUNS, join_intervals
+from duebook.llm.later_holders import CONTEXTS, match_later_holders, similar
 from duebook.llm.spans import SPANS, merged_spans, unpack_spans, without_spans
 from duebook.llm.words import Words
 from duebook.operators.skew import large_lookup_join, lookup_join
@@ -40,7 +43,9 @@ PASSAGES_PER_STEP = 4096
 TEXT_KEY = ["doc_id", "version"]
 WINDOWS = "windows array<struct<value: long, family: int, centre: int, first: int, last: int, leads: boolean>>"
 TILES = "doc_id long, version int, tile int, text string"
-FINDINGS = "doc_id long, version int, source_id long, source_version int, start int, end int, fingerprint long"
+FINDINGS = (
+    "doc_id long, version int, source_id long, source_version int, start int, end int, fingerprint long, near boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -49,7 +54,8 @@ class PassageRule:
 
     Two match if their sets of `shingle_words`-word shingles overlap by at least `percent` of the union, and at either
     end one of them has a shingle that the other holds. For every `agreeing` of its `hashes` min-hashes, a passage is
-    verified against the first that has the same ones. By default, 97 in 100 pairs right at the threshold share so many.
+    verified against the earlier ones that have the same in the same places, until one matches. By default, 97 in 100
+    pairs right at the threshold share so many.
     """
 
     words: int = 50
@@ -99,10 +105,16 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
 def _repeats(texts: DataFrame, rule: PassageRule) -> DataFrame:
     """For every text that is involved in a repeat: the `passages` that it loses, if any, and their `source_ids`."""
     candidates = materialize_alone(texts.sparkSession, lambda: _candidates(texts, rule), "candidates")
-    findings = materialize(flat_map(_with_tiles(candidates, texts, rule), partial(_verify, rule), FINDINGS), "findings")
+    tiles = _involved_tiles(candidates, texts, rule)
+    pieces = _with_tiles(candidates.where(F.isnull("crowd")).drop("band", "centre", "crowd"), tiles)
+    findings = materialize(flat_map(pieces, partial(_verify, rule), FINDINGS), "findings")
     unmatched = findings.where(F.isnotnull("fingerprint")).drop("source_id", "source_version")
-    equal = lookup_join(unmatched, _first_holders(unmatched, "fingerprint"), "fingerprint")
+    equal = lookup_join(unmatched, _first_holders(unmatched, "fingerprint").drop("crowd"), "fingerprint")
     matches = findings.where(F.isnull("fingerprint")).unionByName(equal.where(F.col("source_id") < F.col("doc_id")))
+    matches = materialize(matches.drop("fingerprint"), "matches")
+    crowded = _crowded_tiles(candidates.where(F.isnotnull("crowd")), matches, tiles)
+    later = match_later_holders(flat_map(crowded, partial(_contexts, rule), CONTEXTS), rule)
+    matches = matches.drop("near").unionByName(later)
     sides = F.array(
         F.struct(*TEXT_KEY, F.struct("start", "end").alias("passage"), "source_id"),
         F.struct(*_source_key(), F.lit(None).alias("passage"), F.lit(None).alias("source_id")),
@@ -115,9 +127,11 @@ def _source_key() -> list[Column]:
     return [F.col("source_id").alias("doc_id"), F.col("source_version").alias("version")]
 
 
-def _first_holders(rows: DataFrame, key: str, *details: str) -> DataFrame:
-    """For every key that several documents hold: the first of them, as the source."""
-    named = (F.min_by(name, "doc_id").alias(f"source_{name}") for name in ("version", *details))
+def _first_holders(rows: DataFrame, key: str, *details: str, leads: Column | None = None) -> DataFrame:
+    """For every key that several documents hold: the first row that `leads`, as the source, and the `crowd` of all."""
+    order = F.col("doc_id") if leads is None else F.when(leads, F.col("doc_id"))
+    named = [F.min_by(name, order).alias(f"source_{name}") for name in ("version", *details)]
+    named.append(F.count("*").alias("crowd"))
     holders = rows.groupBy(key).agg(F.min("doc_id").alias("source_id"), *named, F.max("doc_id").alias("latest"))
     return holders.where(F.col("source_id") < F.col("latest")).drop("latest")
 
@@ -125,15 +139,19 @@ def _first_holders(rows: DataFrame, key: str, *details: str) -> DataFrame:
 def _runs(texts: DataFrame, rule: PassageRule) -> DataFrame:
     windows = materialize(with_computed(texts, partial(_windows, rule), ["text"], WINDOWS).drop("text"), "windows")
     windows = windows.select(*TEXT_KEY, F.inline("windows"))
-    holders = materialize(_first_holders(windows.where("leads"), "value", "centre"), "holders")
+    holders = materialize(_first_holders(windows, "value", "centre", leads=F.col("leads")), "holders")
     intervals = lookup_join(windows, holders, "value").groupBy(TEXT_KEY).agg(F.collect_set(F.struct(*INTERVAL)))
     return flat_map(intervals, partial(join_intervals, rule.hashes, rule.agreeing), RUNS)
 
 
 def _candidates(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """The runs of passages to verify, each against a source at a `shift`, or by a fingerprint if it is `open`."""
+    """The runs of passages to verify, each against a source at a `shift`, or by a fingerprint if it is `open`.
+
+    The windows of crowded values pass through.
+    """
     runs = materialize_alone(texts.sparkSession, lambda: _runs(texts, rule), "runs")
-    bands = runs.where(F.isnotnull("band")).select(*TEXT_KEY, "band", "centre", "first", "last")
+    is_band = F.isnotnull("band") & F.isnull("crowd")
+    bands = runs.where(is_band).select(*TEXT_KEY, "band", "centre", "first", "last")
     held = lookup_join(bands, materialize(_first_holders(bands, "band", "centre"), "band-holders"), "band")
     shift, tile = (F.col("source_centre") - F.col("centre")).alias("shift"), F.shiftright("first", TILE_BITS)
     # The bands of one repeat overlap, so each tile of it is verified once.
@@ -142,15 +160,27 @@ def _candidates(texts: DataFrame, rule: PassageRule) -> DataFrame:
         .groupBy(*TEXT_KEY, "source_id", "source_version", shift, tile.alias("tile"))
         .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.lit(False).alias("open"))
     )
-    return runs.where(F.isnull("band")).drop("band", "centre").unionByName(merged.drop("tile"))
+    return runs.where(~is_band).unionByName(merged.drop("tile"), allowMissingColumns=True)
 
 
-def _with_tiles(candidates: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """Split the candidates so that each lies in one tile of either text, and add the words of both tiles."""
+def _involved_tiles(candidates: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
     involved = candidates.select(F.inline(F.array(F.struct(*TEXT_KEY), F.struct(*_source_key())))).dropna()
     needed = large_lookup_join(texts, involved.distinct(), TEXT_KEY, "left_semi").distinct()
-    tiles = materialize(flat_map(needed, partial(_tiles, rule), TILES), "tiles")
+    return materialize(flat_map(needed, partial(_tiles, rule), TILES), "tiles")
+
+
+def _crowded_tiles(windows: DataFrame, matches: DataFrame, tiles: DataFrame) -> DataFrame:
+    """The tiles that have crowded windows, each with those, with the matches known in it and with its words."""
+    key, touched = [*TEXT_KEY, "tile"], F.sequence(*(F.shiftright(edge, TILE_BITS) for edge in ("first", "last")))
+    windows = windows.withColumn("tile", F.explode(touched)).groupBy(key)
+    windows = windows.agg(F.collect_list(F.struct("band", "crowd", "centre", "first", "last")).alias("windows"))
+    matches = matches.withColumn("tile", F.shiftright("start", TILE_BITS)).groupBy(key)
+    matches = matches.agg(F.collect_list(F.struct("start", "end", "near")).alias("matches"))
+    return windows.join(matches, key, "left").join(tiles, key).select(*key, "windows", "matches", "text")
 
+
+def _with_tiles(candidates: DataFrame, tiles: DataFrame) -> DataFrame:
+    """Split the candidates so that each lies in one tile of either text, and add the words of both tiles."""
     pieces = candidates
     for name, shift in (("tile", F.lit(0)), ("source_tile", F.col("shift"))):
         touched = F.sequence(*(F.shiftright(F.col(edge) + shift, TILE_BITS) for edge in ("first", "last")))
@@ -203,18 +233,19 @@ def _verify(rule: PassageRule, candidates: pa.Array, texts: pa.Array, source_tex
     fingerprints, matched = _fingerprints(own, here, rule.width), np.zeros(len(start), bool)
     comparable = np.flatnonzero(there + rule.width <= other_bounds[piece + 1])
     matched[comparable] = fingerprints[comparable] == _fingerprints(other, there[comparable], rule.width)
-    differing = comparable[~matched[comparable]]
+    differing, near = comparable[~matched[comparable]], np.zeros(len(start), bool)
     for step in range(0, len(differing), PASSAGES_PER_STEP):
         some = differing[step : step + PASSAGES_PER_STEP]
         pair = (sliding_window_view(side, rule.width)[at[some]] for side, at in ((own, here), (other, there)))
-        matched[some] = _similar(*pair, rule.percent)
+        matched[some] = near[some] = similar(*pair, rule.percent)
 
     hits = np.flatnonzero(matched)
-    heads = run_starts(piece[hits], hits - np.arange(len(hits)))
+    heads = run_starts(piece[hits], near[hits], hits - np.arange(len(hits)))
     probes = np.flatnonzero(~matched & np.asarray(candidates.field("open"))[piece])
     begins, ends = np.append(hits[heads], probes), np.append(hits[np.roll(heads, -1)], probes)
     keys = (candidates.field(name).take(piece[begins]) for name in (*TEXT_KEY, "source_id", "source_version"))
-    return [*keys, start[begins], start[ends] + rule.words, pa.array(fingerprints[begins], mask=matched[begins])]
+    unmatched = pa.array(fingerprints[begins], mask=matched[begins])
+    return [*keys, start[begins], start[ends] + rule.words, unmatched, near[begins]]
 
 
 def _fingerprints(shingles: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
@@ -222,20 +253,36 @@ def _fingerprints(shingles: np.ndarray, starts: np.ndarray, width: int) -> np.nd
     return running[starts + width] - running[starts]
 
 
-def _similar(ones: np.ndarray, others: np.ndarray, percent: int) -> np.ndarray:
-    """Apply the rule to pairs of passages, given as two matrices with the shingles of one passage in each line."""
-
-    def anchored(edge: int) -> np.ndarray:
-        return (ones[:, edge, None] == others).any(axis=1) | (others[:, edge, None] == ones).any(axis=1)
-
-    def set_sizes(passages: np.ndarray) -> np.ndarray:
-        return 1 + np.count_nonzero(np.diff(np.sort(passages, axis=1), axis=1), axis=1)
-
-    similar = anchored(0) & anchored(-1)
-    ones, others = ones[similar], others[similar]
-    union = set_sizes(np.hstack([ones, others]))
-    similar[similar] = 100 * (set_sizes(ones) + set_sizes(others) - union) >= percent * union
-    return similar
+def _contexts(rule: PassageRule, *columns: pa.Array) -> list:
+    """Cut the crowded windows out of their tiles. A passage is pending unless all its words are lost already."""
+    doc_ids, versions, tiles, windows, matches, texts = columns
+    words, flat, row = Words(texts), windows.flatten(), owners(windows.value_lengths().to_numpy())
+    begin = tiles.to_numpy().astype(np.int64) * TILE
+    first = np.maximum(flat.field("first").to_numpy(), begin[row])
+    last = np.minimum(flat.field("last").to_numpy(), begin[row] + TILE - 1)
+    origins = words.bounds[:-1] - begin
+    starts, ends = unpack_spans(matches, origins)
+    low, high, equal = origins[row] + first, origins[row] + last + 1, ~np.asarray(matches.flatten().field("near"))
+
+    # Of equal passages, the first stands for all.
+    kept = np.flatnonzero(~_covered(low, high, starts[equal], ends[equal] - rule.words + 1))
+    row, low, high = row[kept], low[kept], high[kept]
+    at = ranges(low, high - low)
+    pending = ~_covered(at, at + rule.words, starts, ends)
+    edges = zip(words.starts[low], words.ends[high + rule.words - 2], strict=True)
+    return [
+        *(column.take(row) for column in (doc_ids, versions)),
+        *(flat.field(name).take(kept) for name in ("band", "crowd", "centre")),
+        first[kept],
+        as_lists(bounds_of(sums(pending, bounds_of(high - low))), ranges(0, high - low)[pending]),
+        pa.array([words.data[start:end].tobytes() for start, end in edges], pa.binary()).view(pa.string()),
+    ]
+
+
+def _covered(low: np.ndarray, high: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether each half-open span from `low` to `high` lies within the union of the others."""
+    starts, ends = merge_spans(starts, ends)
+    return high <= np.append(0, ends)[np.searchsorted(starts, low, "right")]
 
 
 def _cut(texts: pa.Array, passages: pa.Array) -> list:

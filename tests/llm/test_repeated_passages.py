@@ -4,13 +4,15 @@ import re
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from duebook.llm.arrays import bounds_of
+from duebook.llm.arrays import bounds_of, scramble
 from duebook.llm.compact_windows import TIED, compact_windows
 from duebook.llm.queries import passage_dedup
 from duebook.llm.repeated_passages import PassageRule, remove_repeated_passages
+from duebook.llm.words import Words
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_clashes_survive,
@@ -46,6 +48,26 @@ def assert_exact_repeats_are_gone(texts, result, width):
         seen.update(passages)
 
 
+def assert_banded_repeats_are_gone(texts, result, rule):
+    """Compare all pairs of passages: a match goes if it shares enough min-hashes, and nothing goes without a match."""
+    earlier = set()
+    for text, row in zip(texts, result, strict=True):
+        shingles, _ = Words(pa.array([text])).shingles(rule.shingle_words)
+        passages, due, allowed = [], set(), set()
+        for start, run in enumerate(runs(shingles.tolist(), rule.width)):
+            places = [int(scramble(np.array(run, np.uint64) + seed).argmin()) for seed in range(rule.hashes)]
+            least = frozenset((seed, at, run[at]) for seed, at in enumerate(places) if run.count(run[at]) == 1)
+            passages.append((run, own := frozenset(run), least))
+            for other, old, old_least in earlier:
+                anchored = (run[0] in old or other[0] in own) and (run[-1] in old or other[-1] in own)
+                if anchored and 100 * len(own & old) >= rule.percent * len(own | old):
+                    allowed.update(range(start, start + rule.words))
+                    if len(least & old_least) >= rule.agreeing:
+                        due.update(range(start, start + rule.words))
+        assert due <= removed_words(text, row) <= allowed, row.doc_id
+        earlier.update(passages)
+
+
 @settings(max_examples=300)
 @given(st.lists(st.lists(st.integers(0, 9), max_size=40), min_size=1, max_size=4), st.integers(1, 8))
 def test_every_passage_is_in_the_window_of_its_minimum(sequences, width):
@@ -93,6 +115,27 @@ def test_phrases_that_earlier_documents_use_do_not_hide_a_near_repeat(either):
     assert sum(row.n_removed_words >= 50 and row.source_ids == [row.doc_id - 60] for row in result[-60:]) >= 57
 
 
+def test_an_edited_first_holder_does_not_hide_a_near_repeat(spark):
+    texts = []
+    for words in (prose(seed, 50).split() for seed in range(100)):
+        texts += map(" ".join, ([*words[:12], "one", *words[13:]], words, [*words[:36], "other", *words[37:]]))
+    result = cleaned(spark, texts)
+    assert sum((row.text, row.source_ids) == ("", [row.doc_id - 1]) for row in result[2::3]) >= 95
+    assert_banded_repeats_are_gone(texts, result, PassageRule())
+
+
+def test_against_all_pairs_of_variants_across_tiles_and_blocks(large, monkeypatch):
+    monkeypatch.setattr("duebook.llm.later_holders.BLOCK_HOLDERS", 8)
+    random, variants = Random(0), [prose(0, 90).split()]
+    for _ in range(50):
+        words = list(random.choice(variants))
+        for at in random.sample(range(len(words)), 2):
+            words[at : at + 1] = random.choice([["one"], ["other"], [], ["one", "more"], words[at : at + 6] * 2])
+        variants.append(words)
+    texts = [f"{prose(seed, 3 if seed % 20 else 240)} {' '.join(words)}" for seed, words in enumerate(variants[1:], 1)]
+    assert_banded_repeats_are_gone(texts, cleaned(large, texts), PassageRule())
+
+
 def test_earlier_partial_overlaps_do_not_hide_a_repeat(either):
     words = prose(0, 50).split()
     parts = [[*words[:35], prose(1, 60)], [prose(2, 60), *words[15:]]]
