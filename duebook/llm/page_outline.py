@@ -36,6 +36,8 @@ FURNITURE_WORDS = _names(
 )
 # A class such as `has-sidebar` or `category-social` describes the page, not the element.
 STATE_WORDS = _names("category has no tag with")
+# One such as `content-sidebar-wrap` may hold the article as well as the sidebar.
+WRAPPER_WORDS = _names("container layout wrap wrapper")
 
 MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
@@ -164,6 +166,8 @@ def _described(tag: str, attributes: str, in_main: bool) -> tuple[str, bool, boo
     names = [NAME_WORD.findall(name) for kind in ("class", "id", "role") for name in given.get(kind, "").split()]
     words = {word.lower() for name in names if name and name[0] not in STATE_WORDS for word in (*name, "".join(name))}
     marks = words & FURNITURE_WORDS | {tag} & FURNITURE_TAGS
+    if words & WRAPPER_WORDS and "sidebar" not in ("".join(name).lower() for name in names):
+        marks -= {"sidebar"}
     hidden = "hidden" in given or "style" in given and INVISIBLE.search(given["style"])
     # The header of an article holds its headline.
     furniture = bool(hidden or (marks - {"header"} if in_main else marks))

@@ -9,7 +9,8 @@ A rotating advert reads differently on every page, but it fills a slot of the si
 it, presentation has next to no entropy. Such a branch matters only as far as it brings the site much new text.
 
 Entropy cannot tell reader comments from an article, and knows nothing of a site with one page. So what the markup
-declares as furniture, or leaves outside its main content, has no importance from the start.
+declares as furniture has no importance from the start. What it only leaves outside its main content is in the tree
+like any other text, and weighs less if it is slight beside that content.
 
 A tree exists only as rows of counts by path, so no task holds a site.
 """
@@ -52,6 +53,7 @@ class Pruning:
     Importance rests on content, and a varied presentation makes up at most `presentation_weight` of what that lacks.
     A slot of the template loses importance in proportion as its new text per page falls short of `slot_share` times
     that of the page's richest element. What stands with a headline, or in the declared main content, is no slot.
+    Text outside the declared content loses importance likewise, as it falls short of `slot_share` times that inside.
 
     An element with over `max_link_share` of its text in links is a menu. Without `use_markup`, the names of elements
     and classes say nothing, and the tree alone decides.
@@ -120,9 +122,8 @@ def _features(pruning: Pruning, sites: pa.Array, texts: pa.Array) -> list[list]:
 
 def _content(outline: Outline, pruning: Pruning) -> list[tuple[Element, str]]:
     """The blocks that could belong to the article at all."""
-    declared = [(element, text) for element, text in outline.blocks if element.main]
     share = pruning.max_link_share
-    return declared or [(own, text) for own, text in outline.blocks if own.link_chars <= share * own.chars]
+    return [(own, text) for own, text in outline.blocks if own.main or own.link_chars <= share * own.chars]
 
 
 def _slot_weights(outline: Outline, tree: Mapping[int, dict], pruning: Pruning) -> dict[int, float]:
@@ -157,8 +158,13 @@ def _main_text(site: int, html: str, branches: list[dict] | None, pruning: Pruni
     chars, merit, important = defaultdict(int), defaultdict(float), set()
     for element, text in blocks:
         chars[element.key] += len(text)
+    contents = {key: (1 - tree[key]["text_entropy"] / scale) * slots.get(key, 1.0) for key in chars}
+    declared = {element.key for element, _ in blocks if element.main}
+    enough = pruning.slot_share * sum(chars[key] * contents[key] for key in declared)
+    outside = sum(size * contents[key] for key, size in chars.items() if key not in declared)
+    outside_weight = min(outside / enough, 1.0) if enough > 0 else 1.0
     for key, size in chars.items():
-        content = (1 - tree[key]["text_entropy"] / scale) * slots.get(key, 1.0)
+        content = contents[key] * (1.0 if key in declared else outside_weight)
         merit[key] = size * content
         if importance(key, content) >= limit:
             important.add(key)

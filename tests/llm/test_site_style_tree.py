@@ -96,6 +96,19 @@ def test_markup_removes_what_differs_on_every_page(spark):
     assert texts(spark, pages) == [prose(100 * number, 20) for number in range(3)]
 
 
+def test_a_story_beside_a_declared_teaser_stays_and_a_note_beside_a_declared_story_goes(spark):
+    page = f"<div>{SLOGAN}</div><div>{{}}</div><article>{{}}</article>"
+    parts = [(prose(number, 200), prose(100 + number, 8)) for number in range(10)]
+    pages = [(f"http://a.example/{number}", page.format(*own)) for number, own in enumerate(parts)]
+    pages.append(("http://b.example/", f"<div>A note</div><article>{prose(50, 200)}</article>"))
+    assert texts(spark, pages) == [*map("\n".join, parts), prose(50, 200)]
+
+
+def test_a_wrapper_of_content_and_sidebar_is_no_furniture():
+    markup = "<div class='content-sidebar-wrap'><article>a</article><div class='sidebar wrap'>b</div></div>"
+    assert [text for _, text in Outline(markup, site=1).blocks] == ["a"]
+
+
 def test_a_site_that_serves_one_article_everywhere_keeps_it(spark):
     pages = [(f"http://a.example/{number}", f"<nav>{number}</nav><div>Same story</div>") for number in range(20)]
     assert texts(spark, pages) == ["Same story"] * 20
