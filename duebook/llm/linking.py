@@ -7,10 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from duebook.operators.components import connected_components
-from duebook.sources.scratch import materialize, materialize_and_measure
 
 # A task holds at most about this many links, of 16 bytes each, at a time.
 BLOCK_LINKS = 1_000_000
@@ -19,10 +17,8 @@ BLOCK_LINKS = 1_000_000
 def linked_groups(links: DataFrame, block_links: int = BLOCK_LINKS) -> DataFrame:
     """From two columns of ids: each linked `node` but the lowest of its group, with that one as its `component`.
 
-    Every block of links is first reduced to stars. If there are several blocks, shuffles then join their stars.
+    Every block of links is first reduced to stars in the partition where it lies. Shuffles then join the stars.
     """
-    links, counted = materialize_and_measure(links, "links", {"links": F.count("*")})
-    blocks = max(-(-counted["links"] // block_links), 1)
 
     def reduce_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -35,8 +31,8 @@ def linked_groups(links: DataFrame, block_links: int = BLOCK_LINKS) -> DataFrame
         if held:
             yield _stars(pa.concat_batches(held))
 
-    stars = links.coalesce(blocks).mapInArrow(reduce_blocks, "node long, component long")
-    return materialize(stars, "stars") if blocks == 1 else connected_components(stars, "node", "component")
+    stars = links.mapInArrow(reduce_blocks, "node long, component long")
+    return connected_components(stars, "node", "component")
 
 
 def _stars(links: pa.RecordBatch) -> pa.RecordBatch:

@@ -3,6 +3,7 @@
 from collections import Counter
 from itertools import combinations
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
@@ -10,6 +11,7 @@ from duebook.llm import near_duplicates as module
 from duebook.llm.linking import linked_groups
 from duebook.llm.near_duplicates import Resemblance, drop_near_duplicates, near_duplicate_groups
 from duebook.llm.queries import near_duplicates
+from duebook.operators.components import connected_components
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_clashes_survive,
@@ -124,6 +126,13 @@ def test_links_give_the_same_groups_in_one_block_and_in_many(spark, block_links)
     assert dict(linked_groups(frame(spark, links, "a long, b long"), block_links).collect()) == expected
 
 
+def test_even_few_links_are_not_gathered_in_one_task(spark):
+    links = spark.range(1, 13, numPartitions=3).selectExpr("id", "id - 1 AS other")
+    with patch("duebook.llm.linking.connected_components", wraps=connected_components) as joined:
+        assert dict(linked_groups(links).collect()) == dict.fromkeys(range(1, 13), 0)
+    assert [call.args[0].rdd.getNumPartitions() for call in joined.call_args_list] == [3]
+
+
 def test_on_the_sample_corpus(spark):
     result = near_duplicates(spark, data_folder("sf0.01")).collect()
     assert Counter(map(tuple, result)) == by_all_pairs(sample_rows("documents", "doc_id", "text"), PAIRS)
