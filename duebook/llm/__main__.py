@@ -17,6 +17,8 @@ QUERIES = (
     queries.benchmark_overlap,
     queries.source_mix,
     queries.balanced_shards,
+    queries.conversation_prefixes,
+    queries.whitened_embeddings,
 )
 
 

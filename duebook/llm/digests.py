@@ -8,12 +8,15 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from duebook.llm.frames import chunks
 
+# A part of a list of ids covers 4,096 consecutive numbers.
+PART_BITS = 12
+
 
 def digest_parts(parts: DataFrame, key: str, texts: Sequence[str], counts: Sequence[str]) -> DataFrame:
     """Reduce rows numbered by `part` to one per key: the SHA-256 of each of its `texts`, and the sum of each count.
@@ -45,3 +48,17 @@ def digest_parts(parts: DataFrame, key: str, texts: Sequence[str], counts: Seque
     whole = parts.where("whole").withColumns({name: F.sha2(name, 256) for name in texts})
     split = parts.where(~F.col("whole")).repartition(key).sortWithinPartitions(key, "part")
     return whole.select(columns).union(split.select(columns).mapInArrow(work, schema))
+
+
+def digest_ids(rows: DataFrame, key: str, ids: str, part_bits: int = PART_BITS) -> DataFrame:
+    """One row per key, with the SHA-256 of its distinct `ids`, ascending and joined by commas, as its `digest`.
+
+    The ids are gathered by ranges of their values. Those of a key are put together only if they are few.
+    """
+    same_key = Window.partitionBy(key)
+    ranges = rows.groupBy(key, F.shiftright(ids, part_bits).alias("part")).agg(F.collect_set(ids).alias("ids"))
+    few, first = F.sum(F.size("ids")).over(same_key) <= 1 << part_bits, F.min("part").over(same_key)
+    ranges = ranges.withColumns({"whole": few, "first": first, "part": F.when(few, first).otherwise(F.col("part"))})
+    listed = F.array_join(F.sort_array(F.flatten(F.collect_list("ids"))).cast("array<string>"), ",")
+    joined = F.concat(F.when(F.col("part") > F.min("first"), ",").otherwise(""), listed)
+    return digest_parts(ranges.groupBy(key, "whole", "part").agg(joined.alias("digest")), key, ["digest"], [])

@@ -27,7 +27,7 @@ def chunks(columns: Sequence[pa.Array], chunk_bytes: int = CHUNK_BYTES) -> Itera
     """Cut a batch into runs of rows by the size of their strings, which bounds the memory of the work on them."""
     sizes = np.ones(len(columns[0]), np.int64)
     for column in columns:
-        if pa.types.is_string(column.type) or pa.types.is_large_string(column.type):
+        if column.type in (pa.string(), pa.large_string(), pa.binary(), pa.large_binary()):
             sizes += pc.binary_length(column).fill_null(0).to_numpy()
     cuts = np.flatnonzero(run_starts(bounds_of(sizes)[:-1] // chunk_bytes))
     for start, end in pairwise([*cuts, len(sizes)]):

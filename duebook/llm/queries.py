@@ -1,7 +1,8 @@
 """The operators applied to a folder of corpus tables, each with the figures that show what it did.
 
 The tables are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality), `benchmark` (item_id,
-text) and `pages` (page_id, url, html), each as `<folder>/<name>.parquet`.
+text), `pages` (page_id, url, html), `conversations` (conv_id, turn, role, text) and `embeddings` (vec_id, embedding),
+each as `<folder>/<name>.parquet`.
 """
 
 from __future__ import annotations
@@ -11,20 +12,24 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.llm.archive_reader import read_web_archives, resolve_revisits
+from duebook.llm.archive_writer import write_web_archives
 from duebook.llm.chat_layouts import with_canonical_turns
 from duebook.llm.chat_template import format_chats, read_chats
 from duebook.llm.decontamination import find_benchmark_text
-from duebook.llm.digests import digest_parts
+from duebook.llm.digests import digest_ids, digest_parts
 from duebook.llm.line_frequency import apply_line_rules
 from duebook.llm.mixing import mix_sources
 from duebook.llm.near_duplicates import Resemblance, near_duplicate_groups
+from duebook.llm.prefix_trie import PrefixTrie, build_prefix_trie
 from duebook.llm.quality_classifier import fit_quality_model, score_quality
 from duebook.llm.repeated_passages import remove_repeated_passages
 from duebook.llm.sharding import assign_shards
 from duebook.llm.site_style_tree import extract_main_text
 from duebook.llm.token_files import read_token_files, write_token_files
 from duebook.llm.tokenizing import SharedTokenizer
-from duebook.sources.scratch import scratch_path
+from duebook.llm.whitening import fit_whitening, identity_error, whiten
+from duebook.sources.scratch import materialize, scratch_path
 
 
 def corpus_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -141,3 +146,62 @@ def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
         "contaminated",
         "spans",
     )
+
+
+def conversation_prefixes(spark: SparkSession, source: str) -> DataFrame:
+    """List every distinct beginning of the conversations, with the tokens that sharing it would save."""
+    return trie_summary(build_prefix_trie(corpus_table(spark, source, "conversations")))
+
+
+def trie_summary(trie: PrefixTrie) -> DataFrame:
+    """The figures of every node, with a digest of the ids of the conversations that end there."""
+    ends = digest_ids(trie.endings, "node", "conv_id").hint("shuffle_hash")
+    figures = ("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens")
+    digest = F.coalesce("digest", F.sha2(F.lit(""), 256))
+    return trie.nodes.join(ends, "node", "left").select(*figures, digest.alias("ends_sha256"), "n_words")
+
+
+def archived_pages(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Write the pages as packaged web archives, and measure each payload as it reads back, through any revisit."""
+    output = output or scratch_path(spark, "archives")
+    write_web_archives(corpus_table(spark, source, "pages"), output)
+    measures = {"payload_bytes": F.octet_length("payload").cast("long"), "payload_digest": F.sha2("payload", 256)}
+    records = read_web_archives(spark, output).withColumns(measures)
+    records = materialize(records.select("page_id", *measures, "record_type", "declared_digest"), "records")
+    return resolve_revisits(records, *measures).select("page_id", *measures, "record_type", "refers_to")
+
+
+def whitened_embeddings(
+    spark: SparkSession, source: str, *, components: int = 32, steps: int = 64, zero_point: int = 1_000_000
+) -> DataFrame:
+    """Whiten the embeddings in fixed-point form, `floor(steps * entry) + zero_point`: a row per vector and component.
+
+    Unusable vectors are left out. `deviation` is the squared distance from the mean of all `n`, times n squared. It is
+    exact, or null where a bigint cannot hold it.
+    """
+
+    def fixed_point(entry: Column) -> Column:
+        scaled = entry.cast("double") * steps
+        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled) + zero_point)
+
+    vectors = corpus_table(spark, source, "embeddings")
+    vectors = materialize(vectors.select("vec_id", F.transform("embedding", fixed_point).alias("embedding")), "fixed")
+    model = fit_whitening(vectors, components)
+    rows = whiten(vectors, model).withColumn("deviation", _deviation(vectors, model.count, len(model.origin)))
+    return rows.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), F.col("pos")).alias("explained"),
+        F.lit(identity_error(vectors, model)).alias("identity_error"),
+    )
+
+
+def _deviation(vectors: DataFrame, count: int, dimension: int) -> Column:
+    usable = vectors.where((F.size("embedding") == dimension) & F.forall("embedding", F.isnotnull))
+    sums = usable.select(F.posexplode("embedding")).groupBy("pos").agg(F.try_sum("col")).collect()
+    totals = F.lit([total for _, total in sorted(sums)]).cast("array<long>")
+    gaps = F.zip_with("embedding", totals, lambda own, total: F.try_subtract(F.try_multiply(own, F.lit(count)), total))
+    return F.aggregate(gaps, F.lit(0).cast("long"), lambda so_far, gap: F.try_add(so_far, F.try_multiply(gap, gap)))
