@@ -21,6 +21,7 @@ from duebook.parameters import BadParameter, defaults, read_parameters
 from duebook.session import build_session
 from duebook.sources.tables import Source, Sources
 from duebook.sources.warehouse import Warehouse
+from duebook.sources.yearly import YearlySources
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -55,6 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     origin = run.add_mutually_exclusive_group(required=True)
     origin.add_argument("--source", help="the folder of extracts")
     origin.add_argument("--database", help="a catalog database that holds the source tables")
+    run.add_argument("--facts", metavar="FOLDER", help="take loans, visits and payments from a yearly_fact_store")
     run.add_argument("--output", help="the folder of stored tables; required by the jobs that store any")
     run.add_argument("--as-of", type=date.fromisoformat, metavar="DATE", help="the process date, as 2024-06-15")
     run.add_argument("--parameters", type=Path, metavar="FILE", help="a TOML file of the job's parameters")
@@ -74,11 +76,6 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("--release", type=int, help="an earlier release to read")
     show.add_argument("--rows", type=int, default=20, help="how many rows to print")
     show.set_defaults(command=_show)
-
-    restore = commands.add_parser("restore", help="undo all changes to an output folder since an earlier release")
-    restore.add_argument("output")
-    restore.add_argument("release", type=int)
-    restore.set_defaults(command=_restore)
     return parser
 
 
@@ -133,13 +130,15 @@ def _output(options: argparse.Namespace) -> dict[str, str]:
 
 def _source(options: argparse.Namespace) -> Source:
     if get_type_hints(options.job)["source"] != Source:
-        if options.database:
-            raise BadParameter(f"{options.job.__name__} reads files and needs --source")
+        if options.database or options.facts:
+            raise BadParameter(f"{options.job.__name__} reads files and needs --source alone")
         return options.source
     if options.database:
-        return Sources.from_catalog(_session(), options.database)
-    # Unverified, a column that an extract lacks would be read as null.
-    return Sources.of(_session(), options.source, verify=True)
+        sources = Sources.from_catalog(_session(), options.database)
+    else:
+        # Unverified, a column that an extract lacks would be read as null.
+        sources = Sources.of(_session(), options.source, verify=True)
+    return YearlySources(Warehouse(_session(), options.facts).snapshot(), sources) if options.facts else sources
 
 
 def _status(options: argparse.Namespace) -> None:
@@ -159,7 +158,3 @@ def _show(options: argparse.Namespace) -> None:
     if options.table not in stored.tables:
         raise BadParameter(f"there is no table {options.table}; the folder has {', '.join(stored.tables) or 'none'}")
     stored.read(stored.tables[options.table]).show(options.rows, truncate=60)
-
-
-def _restore(options: argparse.Namespace) -> None:
-    Warehouse(_session(), options.output).restore(options.release)

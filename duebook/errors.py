@@ -27,3 +27,19 @@ class OverlappingBands(Refusal):
     def __init__(self, visits: int, ages: list[int]):
         super().__init__(f"the ages {ages} of {visits} visits lie in more than one discount band")
         self.visits, self.ages = visits, ages
+
+
+class OverlappingTariff(Refusal):
+    """Some loans lie in more than one band of a tariff."""
+
+
+class FaultyRules(Refusal):
+    """A rule table does not say which rule comes first, or holds a test that does not exist."""
+
+
+class ValueTooWide(Refusal):
+    """Some rows hold a value that is wider than its column allows."""
+
+    def __init__(self, table: str, columns: list[str], rows: int):
+        super().__init__(f"{table}: {rows} rows are too wide for {', '.join(columns)}")
+        self.columns, self.rows = columns, rows

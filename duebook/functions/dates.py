@@ -22,6 +22,12 @@ def days(count: int) -> Column:
     return F.expr(f"interval '{count:d}' day")
 
 
+def microseconds(moment: Column | str) -> Column:
+    """A time as its distance from 1970, for where a whole number is needed."""
+    elapsed = (F.col(moment) if isinstance(moment, str) else moment) - midnight(date(1970, 1, 1))
+    return F.call_function("div", elapsed, F.expr("interval 1 microsecond"))
+
+
 def year_of(moment: Column | str) -> Column:
     """The calendar year, as a bigint like every other whole number in the tables."""
     return F.year(moment).cast("long")

@@ -32,6 +32,11 @@ def first_match(cases: Iterable[tuple[Column, Any]], default: Any = None) -> Col
     return F.lit(default) if chain is None else chain.otherwise(default)
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether any condition is true; a null one is not."""
+    return first_match(((condition, True) for condition in conditions), False)
+
+
 def pick(values: Sequence[Any], position: Column) -> Column:
     """Look up a constant by its position, counted from 1."""
     # Spark takes an element of a constant array to be never null, and would return 0 for a null position.

@@ -6,11 +6,15 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, NumericType, StructField
 
+from duebook.functions.money import total
 from duebook.operators.lookups import overall
 from duebook.operators.skew import Keys, key_list, with_key_aggregates
 from duebook.sources.schemas import TEXT, Table
 
+WIDEST = DecimalType(38, 0)
+
 
 def missing_values(rows: DataFrame) -> DataFrame:
     """One row per column, from a single pass: `total_rows`, `null_rows` and `empty_rows` (text of length 0)."""
@@ -81,3 +85,34 @@ def violation_counts(table: Table) -> dict[str, Column]:
         for name, width in table.widths.items()
     }
     return nulls | too_wide
+
+
+def too_wide(table: Table, widths: Mapping[str, int]) -> dict[str, Column]:
+    """For each limited column, in table order, whether a value exceeds its width in code points or in digits.
+
+    Unlike Spark's VARCHAR, which trims them to fit, this counts trailing spaces.
+    """
+
+    def size(name: str) -> Column:
+        return F.length(name if table.columns[name] == TEXT else F.translate(F.col(name).cast("string"), "-", ""))
+
+    return {name: size(name) > widths[name] for name in table.columns if name in widths}
+
+
+def column_profile(rows: DataFrame) -> DataFrame:
+    """One row per column: its position, its `filled` and `distinct_values`, and the `total` of numbers or lengths."""
+
+    def profile(number: int, column: StructField) -> Column:
+        amount = F.length(column.name) if column.dataType == TEXT else F.col(column.name)
+        summable = column.dataType == TEXT or isinstance(column.dataType, NumericType)
+        return F.struct(
+            F.lit(column.name).alias("column_name"),
+            F.lit(number).cast("long").alias("column_no"),
+            F.count("*").alias("table_rows"),
+            F.count(column.name).alias("filled"),
+            F.count_distinct(column.name).alias("distinct_values"),
+            (total(amount.cast(WIDEST)) if summable else F.lit(None)).cast(WIDEST).alias("total"),
+        )
+
+    columns = F.array(*(profile(number, column) for number, column in enumerate(rows.schema, 1)))
+    return rows.agg(columns.alias("columns")).select(F.inline("columns"))

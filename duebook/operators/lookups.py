@@ -13,7 +13,7 @@ from duebook.functions.money import or_zero
 from duebook.functions.rules import first_match
 from duebook.operators.bitmaps import sieve
 from duebook.operators.skew import Keys, key_list, lookup_join
-from duebook.sources.sizes import input_bytes, is_small
+from duebook.sources.sizes import has_small_input, input_bytes, is_small
 
 ACCEPTED = "accepted"
 NOT_FOUND = "not_found"
@@ -152,7 +152,7 @@ def narrow(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     reach the Parquet reader, which skips the files and pages between them. Of what it still reads, other keys are
     dropped by the batch's own, if they pass the size check, or else by a bitmap of fixed size.
     """
-    if is_small(table):
+    if has_small_input(table):
         return table
     keys = batch.select(key).dropna()
     low, high, count = keys.agg(F.min(key), F.max(key), F.count("*")).first()

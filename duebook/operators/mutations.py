@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -60,16 +60,6 @@ def upsert_by_key(target: DataFrame, rows: DataFrame, on: Keys) -> DataFrame:
     return insert_by_name(delete_by_key(target, rows, on), rows)
 
 
-def upsert_in_turn(target: DataFrame, batches: Sequence[DataFrame], on: Keys) -> DataFrame:
-    """The outcome of upserting several batches, oldest first, with a single pass over the target."""
-    if len(batches) == 1:
-        return upsert_by_key(target, batches[0], on)
-    changes = stack(batch.withColumn("_turn", F.lit(turn)) for turn, batch in enumerate(batches))
-    last_turns = changes.groupBy(key_list(on)).agg(F.max("_turn").alias("_last_turn"))
-    final = lookup_join(changes, last_turns, on, "left").where(F.col("_turn") == F.coalesce("_last_turn", "_turn"))
-    return upsert_by_key(target, final.drop("_turn", "_last_turn"), on)
-
-
 def update_by_key(target: DataFrame, keys: DataFrame, on: Keys, assignments: Mapping[str, Column]) -> DataFrame:
     """The target with new values in the rows whose key occurs in `keys`.
 

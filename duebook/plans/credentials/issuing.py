@@ -33,12 +33,16 @@ class CredentialsRun:
 MONTHLY_RUNS = (CredentialsRun(date(2024, 5, 15)), CredentialsRun(PROCESS_DATE, id_range=(100, 320)))
 
 
-def reload_credentials(employees: DataFrame, warehouse: Warehouse, run: CredentialsRun) -> Figures:
-    """Replace the credentials table if the run covers every employee; otherwise leave it as it is."""
+def reload_credentials(
+    employees: DataFrame, warehouse: Warehouse, run: CredentialsRun, enforce_widths: bool = False
+) -> Figures:
+    """Replace the credentials, under the stored schema, if the run covers every employee; otherwise leave them."""
     covered = employees if run.id_range is None else employees.where(F.col("id_emp").between(*run.id_range))
     expected = employees.count()
     with warehouse.release() as release:
-        produced = release.replace(CREDENTIALS, derive_credentials(covered, run.as_of))["rows"]
+        if enforce_widths:
+            release.enforce_widths(CREDENTIALS)
+        produced = release.reload(CREDENTIALS, derive_credentials(covered, run.as_of))["rows"]
         figures = {"expected_rows": expected, "produced_rows": produced, "published": produced == expected}
         if figures["published"]:
             release.record(f"credentials/{run.as_of}", figures)
@@ -55,13 +59,15 @@ def employee_credentials(
     *,
     as_of: date = PROCESS_DATE,
     id_range: tuple[int, int] | None = None,
+    enforce_widths: bool = False,
 ) -> DataFrame:
     """Derive every employee's login and initial password and reload the table, all or nothing.
 
     The passwords can be guessed from personal data; they are for a first sign-in, not real secrets.
+    With `enforce_widths`, this run and all later ones fail if a login or a password is wider than its column.
     """
-    warehouse = Warehouse(spark, output)
-    figures = reload_credentials(Sources.of(spark, source).employees, warehouse, CredentialsRun(as_of, id_range))
+    warehouse, run = Warehouse(spark, output), CredentialsRun(as_of, id_range)
+    figures = reload_credentials(Sources.of(spark, source).employees, warehouse, run, enforce_widths)
     if not figures["published"]:
         raise IncompleteRun("{produced_rows} credentials for {expected_rows} employees".format(**figures))
     return warehouse.read(CREDENTIALS)

@@ -11,7 +11,7 @@ from duebook.operators.lookups import join_codes, with_totals
 from duebook.operators.skew import lookup_join, with_key_aggregates
 from duebook.plans.customers.identity import customer_identity_groups
 from duebook.sources.schemas import BIGINT, CUSTOMERS, DEFERRAL_REQUESTS, LOANS, Table
-from duebook.sources.scratch import materialize, scratch_scope
+from duebook.sources.scratch import materialize, materialize_and_measure, scratch_scope
 from duebook.sources.tables import Source, Sources
 from duebook.sources.warehouse import Release, Snapshot, Warehouse
 
@@ -22,17 +22,19 @@ def customer_records_merge(spark: SparkSession, source: Source, output: str | No
     """Keep one record per person, move the others' loans and deferral requests to it, and sum up each survivor.
 
     The three tables and the deleted records are published together, once no loan or request is seen to be lost
-    or to name a deleted record.
+    or to name a deleted record. The records that earlier runs deleted stay on file, beside their present survivor.
     """
     sources = Sources.of(spark, source)
     with scratch_scope(spark), Warehouse(spark, output).release() as release:
         customers = sources.raw(CUSTOMERS)
-        deleted = release.replace(MERGED_RECORDS, customers.join(_successions(spark, sources), "nro_cliente"))
+        deleted = customers.join(_successions(spark, sources), "nro_cliente")
+        deleted, figures = materialize_and_measure(deleted, "deleted", {"deleted": F.count("*")})
+        release.replace(MERGED_RECORDS, deleted.unionByName(_deleted_earlier(release, customers, deleted)))
         successions = release.read(MERGED_RECORDS).select("nro_cliente", "survivor")
         release.replace(CUSTOMERS, customers.join(successions, "nro_cliente", "left_anti"))
         for table in (LOANS, DEFERRAL_REQUESTS):
             _move(release, table, sources.raw(table), successions)
-        release.record("customer-merge", {"deleted": deleted["rows"]})
+        release.record("customer-merge", figures)
     return _survivors(release)
 
 
@@ -48,6 +50,14 @@ def _successions(spark: SparkSession, sources: Sources) -> DataFrame:
     return chosen.where(F.col("nro_cliente") != F.col("survivor")).select("nro_cliente", "survivor")
 
 
+def _deleted_earlier(stored: Snapshot, customers: DataFrame, deleted: DataFrame) -> DataFrame:
+    """The records on file that the extract has not brought back. Those whose survivor goes now follow it."""
+    earlier = stored.read(MERGED_RECORDS).join(customers, "nro_cliente", "left_anti")
+    heirs = deleted.select("nro_cliente", "survivor").toDF("survivor", "heir")
+    followed = lookup_join(earlier, heirs, "survivor", "left")
+    return followed.withColumn("survivor", F.coalesce("heir", "survivor")).drop("heir")
+
+
 def _move(release: Release, table: Table, rows: DataFrame, successions: DataFrame) -> None:
     moved = lookup_join(rows, successions, "nro_cliente", "left")
     written = release.replace(table, moved.withColumn("nro_cliente", F.coalesce("survivor", "nro_cliente")))

@@ -12,6 +12,7 @@ from duebook.operators.constraints import checksum
 from duebook.operators.mutations import align_by_name, delete_by_key
 from duebook.operators.skew import lookup_join
 from duebook.sources.schemas import BIGINT, INSTALMENTS, LOAN, Table
+from duebook.sources.scratch import materialize_and_measure
 from duebook.sources.tables import Sources
 from duebook.sources.warehouse import Release, Snapshot
 
@@ -26,12 +27,25 @@ ARCHIVE = Table("instalment_archive", INSTALMENTS.columns)
 
 def live_instalments(stored: Snapshot, sources: Sources) -> DataFrame:
     """The extract's rows and the appended ones, with the waivers laid over them and without archived loans."""
-    rows = align_by_name(sources.instalments, LIVE)
-    if stored.locations(APPENDED):
-        rows = rows.unionByName(stored.read(APPENDED))
-    if stored.locations(ARCHIVE):
-        rows = delete_by_key(rows, stored.read(ARCHIVE), LOAN)
-    return with_waivers(rows, stored.read(WAIVERS), sources) if stored.locations(WAIVERS) else rows
+    rows = _all_instalments(stored, sources)
+    return delete_by_key(rows, stored.read(ARCHIVE), LOAN) if stored.locations(ARCHIVE) else rows
+
+
+def reopen_changed_loans(release: Release, sources: Sources) -> int:
+    """Take out of the archive the loans for which the extract now has other rows, and return how many they are.
+
+    A loan that the extract no longer holds at all stays archived.
+    """
+    if not release.locations(ARCHIVE):
+        return 0
+    archive, contents = release.read(ARCHIVE), checksum(INSTALMENTS.columns)
+    archived = archive.groupBy(LOAN).agg(contents.alias("archived"))
+    current = _all_instalments(release, sources).groupBy(LOAN).agg(contents.alias("current"))
+    changed = archived.join(current, LOAN).where(F.col("archived") != F.col("current")).select(LOAN)
+    changed, found = materialize_and_measure(changed, "reopened", {"loans": F.count("*")})
+    if found["loans"]:
+        release.replace(ARCHIVE, delete_by_key(archive, changed, LOAN))
+    return found["loans"]
 
 
 def with_waivers(rows: DataFrame, waivers: DataFrame, sources: Sources) -> DataFrame:
@@ -42,9 +56,20 @@ def with_waivers(rows: DataFrame, waivers: DataFrame, sources: Sources) -> DataF
     return marked.withColumns(overrides).select(*LIVE.columns)
 
 
-def store_live_instalments(release: Release, rows: DataFrame) -> bool:
-    """Replace the stored table, and say whether that changed it."""
-    entry = f"contents/{LIVE.name}"
-    before = release.journal.get(entry)
-    release.record(entry, release.replace(LIVE, rows, {"sum": checksum(LIVE.columns)}))
-    return release.journal[entry] != before
+def store_live_instalments(release: Release, rows: DataFrame, *, changed: bool) -> bool:
+    """Replace the stored table, unless it holds these rows already, and say whether it was replaced.
+
+    Rows that are known to have `changed` are not compared first.
+    """
+    entry, contents = f"contents/{LIVE.name}", checksum(LIVE.columns)
+    if not changed and entry in release.journal and rows.agg(contents).first()[0] == release.journal[entry]["sum"]:
+        return False
+    release.record(entry, release.replace(LIVE, rows, {"sum": contents}))
+    return True
+
+
+def _all_instalments(stored: Snapshot, sources: Sources) -> DataFrame:
+    rows = align_by_name(sources.instalments, LIVE)
+    if stored.locations(APPENDED):
+        rows = rows.unionByName(stored.read(APPENDED))
+    return with_waivers(rows, stored.read(WAIVERS), sources) if stored.locations(WAIVERS) else rows

@@ -17,7 +17,14 @@ from duebook.operators.lookups import ACCEPTED
 from duebook.operators.mutations import align_by_name, insert_by_name, update_by_key
 from duebook.operators.sequences import BLOCK_BITS, count_out
 from duebook.plans.deferral.assessment import DEFERRAL_RATES, LAST_INSTALMENT, ProductRate, assess_requests
-from duebook.plans.deferral.ledger import APPENDED, WAIVERS, live_instalments, store_live_instalments, with_waivers
+from duebook.plans.deferral.ledger import (
+    APPENDED,
+    WAIVERS,
+    live_instalments,
+    reopen_changed_loans,
+    store_live_instalments,
+    with_waivers,
+)
 from duebook.plans.requests import accepted, outcome_counts, rejected, rejects_table, undecided
 from duebook.session import side_by_side
 from duebook.sources.schemas import BIGINT, DEFERRAL_REQUESTS, INSTALMENTS, LOAN, TEXT, Table
@@ -118,6 +125,7 @@ def defer_batch(sources: Sources, warehouse: Warehouse, as_of: date, rates: Sequ
         earlier = release.journal.get(run)
         number = earlier["run_no"] if earlier else 1 + sum("run_no" in entry for entry in release.journal.values())
         applied_before = _applied_before(release, sources.deferral_requests)
+        reopen_changed_loans(release, sources)
         outcomes, found = _outcomes(release, sources, as_of, rates)
         changed = _store_changes(release, sources, outcomes, found, number)
         figures = {
@@ -161,7 +169,7 @@ def _store_changes(release: Release, sources: Sources, outcomes: DataFrame, foun
     rejects = rejected(outcomes).withColumn("run_no", run_no)
     changed, *_ = side_by_side(
         release.spark,
-        partial(store_live_instalments, release, live),
+        partial(store_live_instalments, release, live, changed=found["accepted"] > 0),
         partial(release.append, APPLIED_DEFERRALS, deferrals),
         partial(release.append, APPENDED, appended),
         partial(release.merge, WAIVERS, waivers),

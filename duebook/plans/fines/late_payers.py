@@ -50,10 +50,10 @@ FINES_HISTORY = Table(
 def reload_late_payers(
     sources: Sources, warehouse: Warehouse, year: int, daily_rates: Mapping[str, int], run: str
 ) -> Figures:
-    """Replace the late-payer table with the fines of a year, and note its figures under `run`."""
+    """Reload the late-payer table, under its stored schema, with a year's fines, and note the figures under `run`."""
     with warehouse.release() as release:
-        fines = fines_of_year(sources, year, daily_rates)
-        written = release.replace(LATE_PAYERS, fines, {"total": total("monto_multa")})
+        fines = fines_of_year(sources, year, daily_rates).select(*LATE_PAYERS.columns)
+        written = release.reload(LATE_PAYERS, fines, {"total": total("monto_multa")})
         figures = {"report_year": year, **written, "published": True}
         release.record(run, figures)
     log.info("fines for %(report_year)d: %(rows)d rows written", figures)

@@ -13,7 +13,7 @@ from duebook.functions.rules import category_value
 from duebook.functions.text import full_name
 from duebook.operators.lookups import insist, join_codes, match_band, narrow
 from duebook.operators.skew import lookup_join
-from duebook.sources.schemas import PERCENT
+from duebook.sources.schemas import PAYMENTS, PERCENT
 from duebook.sources.scratch import materialize
 from duebook.sources.sizes import is_small
 from duebook.sources.tables import Sources
@@ -117,7 +117,7 @@ def price_delays(late: DataFrame, sources: Sources, daily_rates: Mapping[str, in
 
 def fines_of_year(sources: Sources, year: int, daily_rates: Mapping[str, int] = DAILY_RATES) -> DataFrame:
     """The fines for the payment rows, repeats included, that were paid late during a calendar year."""
-    late = paid_late(sources.payments).where(in_calendar_year(F.col("fecha_pago"), year))
+    late = paid_late(sources.around_year(PAYMENTS, year)).where(in_calendar_year(F.col("fecha_pago"), year))
     return price_delays(late, sources, daily_rates)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from duebook.defaults import PROCESS_DATE
 from duebook.functions.dates import midnight
 from duebook.operators.skew import lookup_join
-from duebook.plans.deferral.ledger import ARCHIVE, live_instalments, store_live_instalments
+from duebook.plans.deferral.ledger import ARCHIVE, live_instalments, reopen_changed_loans, store_live_instalments
 from duebook.sources.schemas import INSTALMENTS, LOAN
 from duebook.sources.scratch import materialize_and_measure, scratch_scope
 from duebook.sources.tables import Source, Sources
@@ -29,17 +29,20 @@ def settled_loan_archive(
 ) -> DataFrame:
     """Archive the loans that were settled before last year began, and return both stored tables.
 
-    The append and the delete are one release, so a stop can neither lose nor double a row.
+    The append and the delete are one release, so a stop can neither lose nor double a row. An archived loan whose
+    rows differ in a later extract is judged anew, and is live again unless those rows are settled too.
     """
     sources = Sources.of(spark, source)
     with scratch_scope(spark), Warehouse(spark, output).release() as release:
+        reopened = reopen_changed_loans(release, sources)
         live = live_instalments(release, sources)
         settled = settled_loans(live, date(as_of.year - 1, 1, 1))
         settled, found = materialize_and_measure(settled, "settled", {"loans": F.count("*")})
         if found["loans"] or not release.has(ARCHIVE):
             release.append(ARCHIVE, lookup_join(live, settled, LOAN, "left_semi", census=sources.instalments))
             release.record(f"archive/{as_of}", found)
-        if not store_live_instalments(release, live_instalments(release, sources)) and not found["loans"]:
+        moved = bool(reopened or found["loans"])
+        if not store_live_instalments(release, live_instalments(release, sources), changed=moved):
             release.abandon()
     archived = release.read(ARCHIVE).withColumn("stored_in", F.lit("archive"))
     return archived.unionByName(release.read(INSTALMENTS).withColumn("stored_in", F.lit("live")))

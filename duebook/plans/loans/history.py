@@ -7,7 +7,7 @@ appends to the history, however long that has grown.
 from __future__ import annotations
 
 import logging
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,9 +53,9 @@ def instalment_versions(stored: Snapshot) -> DataFrame:
     return insert_by_name(stored.read(ENDED_VERSIONS), stored.read(CURRENT_VERSIONS))
 
 
-def instalments_on(stored: Snapshot, day: date) -> DataFrame:
-    """The instalment table as it stood on a day, by the last extract until then."""
-    moment = midnight(day)
+def instalments_on(stored: Snapshot, time: date | datetime) -> DataFrame:
+    """The instalment table as it stood at a time, by the last extract until then. A day stands for its 00:00."""
+    moment = F.lit(time.isoformat()).cast("timestamp_ntz")
     valid = (F.col("valid_from") <= moment) & (F.isnull("valid_to") | (F.col("valid_to") > moment))
     return instalment_versions(stored).where(valid).select(*INSTALMENTS.columns)
 

@@ -47,12 +47,16 @@ def loyalty_points(
     *,
     as_of: date = PROCESS_DATE,
     rule: PointsRule = CURRENT_RULE,
+    enforce_widths: bool = False,
 ) -> DataFrame:
     """Reward every customer for last year's borrowing.
 
     Each scored customer's row in the points table is replaced. Returns that table by customer number.
+    With `enforce_widths`, this run and all later ones fail if a value is wider than its column.
     """
     with Warehouse(spark, output).release() as release:
+        if enforce_widths:
+            release.enforce_widths(POINTS)
         release.merge(POINTS, score_everyone(Sources.of(spark, source), as_of.year - 1, rule))
     return in_order(release.read(POINTS), "nro_cliente")
 

@@ -13,7 +13,7 @@ from duebook.functions.national_id import format_national_id
 from duebook.functions.rules import first_match, pick
 from duebook.functions.text import full_name, is_one_of, null_if_empty
 from duebook.operators.lookups import join_codes, match_exactly_one, narrow, with_totals
-from duebook.sources.schemas import BIGINT, CUSTOMERS, TEXT, Table
+from duebook.sources.schemas import BIGINT, CUSTOMERS, LOANS, TEXT, Table
 from duebook.sources.sizes import is_small
 from duebook.sources.tables import Sources
 
@@ -97,8 +97,8 @@ def yearly_borrowing(loans: DataFrame) -> DataFrame:
 
 def score_everyone(sources: Sources, year: int, rule: PointsRule = CURRENT_RULE) -> DataFrame:
     """The points table for one borrowing year. Customers without loans get a row with 0."""
-    amounts = {"amount": F.sum("monto_solicitado")}
-    borrowed = with_totals(members(sources), loans_of_year(sources.loans, year), "nro_cliente", amounts, unique=True)
+    loans, amounts = loans_of_year(sources.around_year(LOANS, year), year), {"amount": F.sum("monto_solicitado")}
+    borrowed = with_totals(members(sources), loans, "nro_cliente", amounts, unique=True)
     return _priced(borrowed, rule).select(*POINTS.columns)
 
 

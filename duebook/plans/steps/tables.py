@@ -21,7 +21,8 @@ from duebook.plans.fines.pricing import bills
 from duebook.plans.loans.archive import settled_loans
 from duebook.plans.loyalty.scoring import loans_of_year, members, yearly_borrowing
 from duebook.plans.workload.assignment import visits_of_year
-from duebook.sources.schemas import BIGINT, INSTALMENTS, LOAN, PAYMENTS, Table
+from duebook.sources.schemas import BIGINT, INSTALMENTS, PAYMENTS, Table
+from duebook.sources.scratch import materialize
 from duebook.sources.tables import Source, Sources
 from duebook.sources.warehouse import Warehouse
 
@@ -29,6 +30,10 @@ log = logging.getLogger(__name__)
 
 OPEN_BILLS = Table("open_bills", {"ate_id": BIGINT, "fecha_venc_pago": PAYMENTS.columns["fecha_venc_pago"]})
 BILLS = Table("bills", PAYMENTS.columns, PAYMENTS.key)
+INSTALMENTS_COPY = Table("instalments_copy", INSTALMENTS.columns, INSTALMENTS.key)
+LATEST_BORROWING = Table(
+    "latest_borrowing", dict.fromkeys(["nro_cliente", "loan_year", "loans", "amount"], BIGINT), ("nro_cliente",)
+)
 VISITS_PER_DOCTOR = Table("visits_per_doctor", dict.fromkeys(["med_run", "uni_id", "visits"], BIGINT), ("med_run",))
 
 
@@ -91,10 +96,14 @@ def insert_by_position(
 INSERT_BY_POSITION_SQL = "SELECT * FROM {{credentials_append_new_hires}}"
 
 
-def delete_by_key(spark: SparkSession, source: Source, *, as_of: date = PROCESS_DATE) -> DataFrame:
-    """Delete the instalments of every loan that is settled at the process date."""
-    instalments = Sources.of(spark, source).instalments
-    return mutations.delete_by_key(instalments, settled_loans(instalments, as_of), LOAN)
+def delete_by_key(
+    spark: SparkSession, source: Source, output: str | None = None, *, as_of: date = PROCESS_DATE
+) -> DataFrame:
+    """Store the instalments, and delete those of every loan that is settled at the process date."""
+    with Warehouse(spark, output).release() as release:
+        release.replace_ranges(INSTALMENTS_COPY, Sources.of(spark, source).instalments)
+        release.delete(INSTALMENTS_COPY, materialize(settled_loans(release.read(INSTALMENTS_COPY), as_of), "settled"))
+    return release.read(INSTALMENTS_COPY)
 
 
 DELETE_BY_KEY_SQL = """
@@ -104,11 +113,16 @@ WHERE nro_solic_credito IN (SELECT nro_solic_credito FROM cuota_credito_cliente
 """
 
 
-def upsert_by_key(spark: SparkSession, source: Source, *, as_of: date = PROCESS_DATE) -> DataFrame:
-    """Upsert last year's borrowing into that of the year before, leaving each customer's more recent one."""
+def upsert_by_key(
+    spark: SparkSession, source: Source, output: str | None = None, *, as_of: date = PROCESS_DATE
+) -> DataFrame:
+    """Upsert last year's borrowing into the stored one of the year before, leaving each customer's more recent."""
     loans = Sources.of(spark, source).loans
     older, newer = (yearly_borrowing(loans_of_year(loans, as_of.year - back)) for back in (2, 1))
-    return mutations.upsert_by_key(older, newer, "nro_cliente")
+    with Warehouse(spark, output).release() as release:
+        release.replace_ranges(LATEST_BORROWING, older)
+        release.merge(LATEST_BORROWING, newer)
+    return release.read(LATEST_BORROWING)
 
 
 UPSERT_BY_KEY_SQL = """
@@ -118,11 +132,14 @@ QUALIFY loan_year = max(loan_year) OVER (PARTITION BY nro_cliente)
 """
 
 
-def update_by_key(spark: SparkSession, source: Source) -> DataFrame:
-    """Recompute the balance of every instalment that has a row whose balance disagrees with its payment."""
+def update_by_key(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Store the instalments, and recompute the balance of each that has a row where it disagrees with the payment."""
     instalments, owed = Sources.of(spark, source).instalments, amount_owed("valor_cuota", "monto_pagado")
     wrong = instalments.dropna(subset=["valor_cuota", "monto_pagado"]).where(F.col("saldo_por_pagar") != owed)
-    return mutations.update_by_key(instalments, wrong, INSTALMENTS.key, {"saldo_por_pagar": owed})
+    with Warehouse(spark, output).release() as release:
+        release.replace_ranges(INSTALMENTS_COPY, instalments)
+        release.update(INSTALMENTS_COPY, wrong.select(*INSTALMENTS.key), {"saldo_por_pagar": owed})
+    return release.read(INSTALMENTS_COPY)
 
 
 UPDATE_BY_KEY_SQL = """

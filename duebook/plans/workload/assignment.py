@@ -21,7 +21,7 @@ from duebook.functions.text import full_name, join_text, slice_text
 from duebook.operators.constraints import repeated_keys, violation_counts
 from duebook.operators.lookups import join_codes
 from duebook.operators.ordering import in_order, number_rows
-from duebook.sources.schemas import BIGINT, TEXT, Table
+from duebook.sources.schemas import BIGINT, TEXT, VISITS, Table
 from duebook.sources.scratch import materialize_and_measure
 from duebook.sources.tables import Source, Sources
 from duebook.sources.warehouse import Figures, Warehouse
@@ -112,7 +112,8 @@ def unit_doctors(sources: Sources) -> DataFrame:
 
 def assign_doctors(sources: Sources, year: int, policy: ServicePolicy = CURRENT_POLICY) -> tuple[DataFrame, int]:
     """The assignments of a year, not yet numbered, and its peak workload. Visits are read once."""
-    counts, figures = materialize_and_measure(workloads(sources.visits, year), "workloads", {"peak": F.max("visits")})
+    counts = workloads(sources.around_year(VISITS, year), year)
+    counts, figures = materialize_and_measure(counts, "workloads", {"peak": F.max("visits")})
     peak, visits = figures["peak"] or 0, or_zero("visits")
     spared = unit_doctors(sources).join(counts, "med_run", "left").where(visits < peak)
     assignments = spared.select(
@@ -128,17 +129,25 @@ def assign_doctors(sources: Sources, year: int, policy: ServicePolicy = CURRENT_
     return assignments, peak
 
 
+def numbered_assignments(sources: Sources, year: int, policy: ServicePolicy = CURRENT_POLICY) -> tuple[DataFrame, int]:
+    """The rows of the assignment table, numbered by unit and first surname, and the year's peak workload."""
+    assignments, peak = assign_doctors(sources, year, policy)
+    rows = number_rows(assignments, ["unidad", "apaterno", "med_run"], "id_med_scomun")
+    return rows.select(*ASSIGNMENTS.columns), peak
+
+
 def recreate_assignments(
-    sources: Sources, warehouse: Warehouse, year: int, policy: ServicePolicy, run: str
+    sources: Sources, warehouse: Warehouse, year: int, policy: ServicePolicy, run: str, enforce_widths: bool = False
 ) -> tuple[DataFrame, Figures]:
     """Number a year's assignments and publish them if they meet the table's constraints.
 
     Otherwise the previous table stays. Either way the figures, with any violations, are noted under `run`.
     """
-    assignments, peak = assign_doctors(sources, year, policy)
-    rows = number_rows(assignments, ["unidad", "apaterno", "med_run"], "id_med_scomun").select(*ASSIGNMENTS.columns)
+    rows, peak = numbered_assignments(sources, year, policy)
     checks = violation_counts(ASSIGNMENTS)
     with warehouse.release() as release:
+        if enforce_widths:
+            release.enforce_widths(ASSIGNMENTS)
         written = release.replace(ASSIGNMENTS, rows, {"total": total("total_aten_medicas"), **checks})
         found = {check: written.pop(check) for check in checks}
         ids = release.read(ASSIGNMENTS).select(*ASSIGNMENTS.key)
@@ -152,7 +161,7 @@ def recreate_assignments(
         figures = {"report_year": year, "peak": peak, **written, "published": not violations, "violations": violations}
         release.record(run, figures)
     log.info("assignments for %(report_year)d: %(rows)d doctors below the peak of %(peak)d visits", figures)
-    return rows, figures
+    return rows if violations else release.read(ASSIGNMENTS), figures
 
 
 def community_service(
@@ -162,13 +171,15 @@ def community_service(
     *,
     as_of: date = PROCESS_DATE,
     policy: ServicePolicy = CURRENT_POLICY,
+    enforce_widths: bool = False,
 ) -> DataFrame:
     """Assign every doctor below last year's top workload to a public service, and recreate the table.
 
     Returns the numbered assignments even if a null or an oversized value blocked their publication.
+    With `enforce_widths`, an oversized value fails this run and all later ones instead.
     """
-    sources, year = Sources.of(spark, source), as_of.year - 1
-    rows, _ = recreate_assignments(sources, Warehouse(spark, output), year, policy, run=f"assignments/{year}")
+    sources, warehouse, year = Sources.of(spark, source), Warehouse(spark, output), as_of.year - 1
+    rows, _ = recreate_assignments(sources, warehouse, year, policy, f"assignments/{year}", enforce_widths)
     return rows
 
 

@@ -20,6 +20,13 @@ class Folder:
         """The full address, scheme included, for readers that do not share Spark's default file system."""
         return self._files.makeQualified(self._location).toUri().toASCIIString()
 
+    def qualified(self) -> str:
+        """The full path, scheme included, as a catalog must record it."""
+        return self._files.makeQualified(self._location).toString()
+
+    def create(self) -> None:
+        self._files.mkdirs(self._location)
+
     def names(self) -> list[str]:
         """What the folder holds; nothing if it does not exist."""
         if not self._files.exists(self._location):
@@ -63,5 +70,5 @@ class OwnFolder(Folder):
         self._files.delete(self._location, True)
 
     def remove_at_exit(self) -> None:
-        self._files.mkdirs(self._location)
+        self.create()
         self._files.deleteOnExit(self._location)

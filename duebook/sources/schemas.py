@@ -44,6 +44,11 @@ class Table:
     def schema(self) -> T.StructType:
         return T.StructType([T.StructField(name, kind) for name, kind in self.columns.items()])
 
+    @property
+    def range_key(self) -> str:
+        """The whole-number column by whose ranges the table is stored when it is looked up or changed by key."""
+        return self.sought_by or self.key[0]
+
     @property
     def text_columns(self) -> list[str]:
         return [name for name, kind in self.columns.items() if kind == TEXT]

@@ -6,9 +6,19 @@ threshold. Input of unknown size counts as large.
 
 from __future__ import annotations
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
+# The steps of a logical plan, as `explain` names them.
+STEP = re.compile(r"^[ :+|-]*(Join Left(?:Semi|Anti)|\w+)", re.MULTILINE)
+NEVER_MORE_ROWS = {
+    *("Relation", "LocalRelation", "Range", "Project", "Filter", "Sample", "Union", "Aggregate", "Window", "Sort"),
+    *("Join LeftSemi", "Join LeftAnti", "GlobalLimit", "LocalLimit", "Repartition", "RepartitionByExpression"),
+}
+ESTIMATED_SAFELY = {"Join", "Expand"}
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of all the files behind the rows."""
@@ -22,10 +32,18 @@ def has_small_input(rows: DataFrame) -> bool:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the files behind the rows are small, or Spark's estimate of the rows themselves is."""
+    """Whether the rows are known to fit a broadcast.
+
+    Small files prove that only if no step on the way can multiply rows. Above a join, Spark's own estimate decides,
+    which allows for every pair. Above an explode or a Python step, nothing is known until the rows are stored.
+    """
     if _threshold(rows) < 0:
         return False
-    return has_small_input(rows) or _bytes(rows._jdf.queryExecution().optimizedPlan()) <= _threshold(rows)
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    steps = set(STEP.findall(plan.treeString()))
+    if steps <= NEVER_MORE_ROWS and has_small_input(rows):
+        return True
+    return steps <= NEVER_MORE_ROWS | ESTIMATED_SAFELY and _bytes(plan) <= _threshold(rows)
 
 
 def _threshold(rows: DataFrame) -> int:

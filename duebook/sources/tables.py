@@ -84,6 +84,10 @@ class Sources:
         """A table with empty text read as null."""
         return blank_to_null(self.raw(table), table)
 
+    def around_year(self, table: Table, year: int) -> DataFrame:
+        """A part of a dated table that includes the year's rows: all of it, unless the source is stored by year."""
+        return self.table(table)
+
     def sql(self, query: str, **parameters: Any) -> DataFrame:
         """Run Spark SQL in which `{cliente}` stands for a source table and `:name` for a bound parameter."""
         tables = {table.name: self.table(table) for table in schemas.SOURCE_TABLES if f"{{{table.name}}}" in query}

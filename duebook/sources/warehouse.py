@@ -4,9 +4,13 @@ Overwriting a Parquet folder leaves readers with half a table when a job stops.
 to a new folder, and a numbered release file, added last, says which folders make up each table:
 
     <output>/<table>/data-<random>/part-*.parquet
+    <output>/<table>/data-<random>/key_range=<lowest key>/part-*.parquet
     <output>/_releases/00000007.json
 
-The same file holds the journal of finished work. Rows and the note that they were applied therefore
+Those folders, read as plain Parquet, are the table. One that is changed by key has a folder per range of keys, and a
+change rewrites the ranges that it touches.
+
+The release file also holds the journal of finished work. Rows and the note that they were applied therefore
 become visible in one step, which is what makes restarts safe. A folder takes one writer at a time.
 Published folders are never removed; `Warehouse.superseded` lists those that are no longer needed.
 """
@@ -14,26 +18,42 @@ Published folders are never removed; `Warehouse.superseded` lists those that are
 from __future__ import annotations
 
 import json
-from bisect import bisect_left
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from math import isqrt
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from duebook.errors import ConcurrentRelease, Refusal
-from duebook.operators.mutations import align_by_name, stack, upsert_by_key, upsert_in_turn
+from duebook.errors import ConcurrentRelease, Refusal, ValueTooWide
+from duebook.functions.rules import any_of
+from duebook.operators.constraints import too_wide
+from duebook.operators.mutations import align_by_name, delete_by_key, stack, update_by_key, upsert_by_key
+from duebook.operators.ranges import LOWEST, even_cuts, is_any_of, with_range
+from duebook.operators.skew import lookup_join
 from duebook.sources.files import Folder, OwnFolder
 from duebook.sources.schemas import Table
-from duebook.sources.scratch import scratch_path
+from duebook.sources.scratch import reusable, scratch_path
 from duebook.sources.tables import literal_rows
 
-# A table is read from at most about this many folders, however long a stream has been writing to it.
-MAX_PENDING_MERGES = 16
-MAX_APPENDED_PARTS = 32
+RANGE = "key_range"
+
+# A range is meant to hold this many rows at least. Beyond that, the size and the number of a table's ranges both
+# grow with the square root of its rows: 16,000 rows each in a million, and 16 million each in a trillion.
+LEAST_RANGE_ROWS_SETTING = "spark.duebook.leastRangeRows"
+LEAST_RANGE_ROWS = 8192
+RANGE_ROWS_PER_ROOT = 16
+
+# Up to this many keys are handed to the Parquet reader one by one, which then reads a page for each.
+MAX_LISTED_KEYS = 512
+PAGE_ROWS = 1024
+
+# How Spark names the folder of a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Figures = dict[str, Any]
 
@@ -42,15 +62,22 @@ Figures = dict[str, Any]
 class Part:
     """One written folder of a table.
 
-    `merge_key` marks rows that replace earlier rows of the same key. `partitions` lists the values
-    of `partition_by` for which this folder is still current.
+    `low` is the bound at which its range of keys begins. `partitions` lists the values of `partition_by` whose
+    subfolders are still current.
     """
 
     path: str
     rows: int
-    merge_key: list[str] = field(default_factory=list)
+    low: int = LOWEST
     partition_by: str | None = None
-    partitions: list[int] = field(default_factory=list)
+    partitions: list[int | None] = field(default_factory=list)
+
+    @classmethod
+    def of(cls, entry: Mapping[str, Any]) -> Part:
+        """A part from its entry in a release file."""
+        if entry.get("merge_key"):
+            raise Refusal(f"{entry['path']} holds changes that an older version left unmerged; use a new output folder")
+        return cls(**{name: value for name, value in entry.items() if name != "merge_key"})
 
 
 class Snapshot:
@@ -62,47 +89,69 @@ class Snapshot:
         self.version = version
         self.journal: dict[str, Figures] = dict(content.get("journal", {}))
         self._schemas: dict[str, dict] = dict(content.get("schemas", {}))
-        self._parts = {name: [Part(**part) for part in parts] for name, parts in content.get("parts", {}).items()}
+        self._widths: dict[str, dict[str, int]] = dict(content.get("widths", {}))
+        self._parts = {name: list(map(Part.of, parts)) for name, parts in content.get("parts", {}).items()}
 
     @property
     def tables(self) -> dict[str, Table]:
         """The stored tables by name, with the columns they were written with."""
-        return {name: Table.of(name, StructType.fromJson(schema)) for name, schema in self._schemas.items()}
+        return {name: Table.of(name, StructType.fromJson(schema)) for name, schema in list(self._schemas.items())}
 
     def has(self, table: Table) -> bool:
         """Whether the table has been written, even if without rows."""
         return table.name in self._parts
 
     def locations(self, table: Table) -> list[str]:
-        """The folders that hold a table's files."""
-        return [self._location(part) for part in self._parts.get(table.name, [])]
+        """The folders whose files are the table, for any Parquet reader."""
+        return [location for part in self._parts.get(table.name, []) for location in self._locations(part)]
 
     def read(self, table: Table) -> DataFrame:
         """The rows of a table; none if it was never written."""
-        parts = self._parts.get(table.name)
-        if not parts:
-            return literal_rows(self.spark, [], table.schema)
-        merges = [part for part in parts if part.merge_key]
-        plain = [part for part in parts if not part.merge_key and not part.partition_by]
-        pieces = [self._scan(table, plain)] if plain else []
-        for part in parts:
-            if part.partition_by:
-                pieces.append(self._scan(table, [part]).where(F.col(part.partition_by).isin(part.partitions)))
-        if not merges:
-            return stack(pieces)
-        return upsert_in_turn(stack(pieces), [self._scan(table, [part]) for part in merges], merges[0].merge_key)
+        return self._scan(table, self._parts.get(table.name, []))
+
+    def seek(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The rows whose `range_key` occurs in `keys`. Only their ranges are opened, and for a few keys their pages."""
+        key, wanted = table.range_key, keys.select(table.range_key).dropna().distinct()
+        listed = sorted(value for (value,) in wanted.limit(MAX_LISTED_KEYS + 1).collect())
+        if len(listed) > MAX_LISTED_KEYS:
+            near = self._scan(table, self._in_ranges(table, self._keys_per_range(table, keys)))
+            return lookup_join(near, wanted, key, "left_semi").select(*table.columns)
+        lows = self._lows(table)
+        touched = {lows[bisect_right(lows, value) - 1] for value in listed}
+        return self._scan(table, self._in_ranges(table, touched)).where(is_any_of(key, listed))
+
+    def _lows(self, table: Table) -> list[int]:
+        return sorted({LOWEST, *(part.low for part in self._parts.get(table.name, []))})
+
+    def _in_ranges(self, table: Table, lows: Iterable[int]) -> list[Part]:
+        lows = set(lows)
+        return [part for part in self._parts.get(table.name, []) if part.low in lows]
+
+    def _keys_per_range(self, table: Table, keys: DataFrame) -> dict[int, int]:
+        placed = with_range(keys.select(table.range_key), table.range_key, self._lows(table), RANGE)
+        return dict(placed.groupBy(RANGE).count().collect())
 
     def _scan(self, table: Table, parts: Sequence[Part]) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(*map(self._location, parts)).select(*table.columns)
+        def scan(folders: Sequence[str], **options: str) -> DataFrame:
+            return self.spark.read.schema(table.schema).options(**options).parquet(*folders).select(*table.columns)
+
+        plain = [self._root(part) for part in parts if not part.partition_by]
+        pieces = [scan(plain)] if plain else []
+        pieces += [scan(self._locations(part), basePath=self._root(part)) for part in parts if part.partition_by]
+        return stack(pieces) if pieces else literal_rows(self.spark, [], table.schema)
 
-    def _location(self, part: Part) -> str:
+    def _root(self, part: Part) -> str:
         return f"{self.folder}/{part.path}"
 
+    def _locations(self, part: Part) -> list[str]:
+        values = (NULL_PARTITION if value is None else value for value in part.partitions)
+        return [f"{self._root(part)}/{part.partition_by}={value}" for value in values] or [self._root(part)]
+
 
 class Release(Snapshot):
     """Changes in preparation. They show in this object's own reads, and nowhere else until published.
 
-    Each write returns the number of rows written, as `rows`, and any other `measures` asked for.
+    A write of whole rows returns their number, as `rows`, and any other `measures` asked for.
     """
 
     def __init__(self, spark: SparkSession, folder: str, version: int, content: Mapping[str, Any]):
@@ -117,40 +166,71 @@ class Release(Snapshot):
         self._set(table, [part])
         return figures
 
+    def reload(self, table: Table, rows: DataFrame, measures: Mapping[str, Column] | None = None) -> Figures:
+        """Like `replace`, but a stored table keeps its schema. Columns match by name, and unknown ones are refused."""
+        stored = self.tables.get(table.name, table)
+        return self.replace(stored, align_by_name(rows, stored), measures)
+
     def append(self, table: Table, rows: DataFrame, measures: Mapping[str, Column] | None = None) -> Figures:
-        """Add rows. Earlier ones are rewritten only to gather many small folders into one."""
+        """Add rows in a folder of their own."""
         earlier = self._extendable(table)
-        if any(part.merge_key or part.partition_by for part in earlier):
+        if any(part.low != LOWEST or part.partition_by for part in earlier):
             raise ValueError(f"{table.name} is maintained by key or by partition, and cannot be appended to")
-        if len(earlier) >= MAX_APPENDED_PARTS:
-            by_size = sorted(earlier, key=lambda part: part.rows)
-            small, large = by_size[: len(by_size) // 2], by_size[len(by_size) // 2 :]
-            earlier = [*large, self._write(table, self._scan(table, small))[0]]
         part, figures = self._write(table, rows, measures)
         self._set(table, [*earlier, part] if part.rows else earlier)
         return figures
 
-    def merge(self, table: Table, rows: DataFrame, key: Sequence[str] | None = None) -> None:
-        """Replace all stored rows of each key that occurs in `rows`, and keep the others.
+    def replace_ranges(self, table: Table, rows: DataFrame) -> Figures:
+        """Like `replace`, with the rows cut into ranges of the `range_key` for later lookups and changes by key."""
+        figures = self.replace(table, rows)
+        size = self._range_rows(figures["rows"])
+        if figures["rows"] > 2 * size:
+            uncut, stored = self._written[table.name][-1], self.read(table)
+            self._set(table, self._write_ranges(table, stored, {LOWEST, *even_cuts(stored, table.range_key, size)}))
+            uncut.remove()
+        return figures
 
-        A small batch should not cost a rewrite of a large table. It is stored on its own and applied
-        when the table is read, until such batches are many or have outgrown the table.
+    def merge(self, table: Table, rows: DataFrame, key: Sequence[str] | None = None) -> None:
+        """Replace all stored rows of each key that occurs in `rows`, and keep the others."""
+        if not self.has(table):
+            self.replace_ranges(table, rows)
+            return
+        rows = reusable(rows.select(*table.columns), "changes")
+        self.rewrite(table, rows, lambda stored: upsert_by_key(stored, rows, key or table.key))
+
+    def update(self, table: Table, keys: DataFrame, assignments: Mapping[str, Column]) -> None:
+        """Give new values to the stored rows that equal a row of `keys` in all of its columns."""
+        if table.range_key in assignments:
+            raise ValueError(f"to change {table.range_key}, delete the rows and merge them in again")
+        self.rewrite(table, keys, lambda stored: update_by_key(stored, keys, keys.columns, assignments))
+
+    def delete(self, table: Table, keys: DataFrame) -> None:
+        """Remove the stored rows that equal a row of `keys` in all of its columns."""
+        self.rewrite(table, keys, lambda stored: delete_by_key(stored, keys, keys.columns))
+
+    def rewrite(self, table: Table, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the ranges that `keys` touch by a function of their rows. All other files stay as they are.
+
+        The function may add rows only for those keys. A range that could outgrow twice its size is cut anew.
         """
-        key = list(key or table.key)
-        earlier = self._extendable(table)
-        pending = [part for part in earlier if part.merge_key]
-        outgrown = 2 * sum(part.rows for part in pending) >= sum(part.rows for part in earlier)
-        if not earlier:
-            self.replace(table, rows)
-        elif outgrown or len(pending) >= MAX_PENDING_MERGES or any(part.merge_key != key for part in pending):
-            self.replace(table, upsert_by_key(self.read(table), rows.select(*table.columns), key))
-        else:
-            part, _ = self._write(table, rows)
-            part.merge_key = key
-            self._set(table, [*earlier, part] if part.rows else earlier)
+        parts, key = self._extendable(table), table.range_key
+        sizes = self._keys_per_range(table, keys)
+        if not sizes:
+            return
+        size = self._range_rows(sum(part.rows for part in parts) + sum(sizes.values()))
+        touched = self._in_ranges(table, sizes)
+        for part in touched:
+            sizes[part.low] += part.rows
+        stored, lows = self._scan(table, touched), set(sizes)
+        if crowded := [low for low, rows in sizes.items() if rows > 2 * size]:
+            placed = with_range(stored.select(key).union(keys.select(key)), key, sorted(sizes), RANGE)
+            full = literal_rows(self.spark, zip(crowded), f"{RANGE} long")
+            lows.update(even_cuts(placed.join(F.broadcast(full), RANGE, "left_semi"), key, size))
+        rewritten = self._write_ranges(table, change(stored), lows)
+        self._set(table, sorted([part for part in parts if part.low not in sizes] + rewritten, key=lambda p: p.low))
 
     def replace_partitions(
-        self, table: Table, rows: DataFrame, column: str, values: Iterable[int] | None = None
+        self, table: Table, rows: DataFrame, column: str, values: Iterable[int | None] | None = None
     ) -> Figures:
         """Store rows split by a year-like column, replacing the listed values or, by default, all.
 
@@ -161,15 +241,20 @@ class Release(Snapshot):
             raise ValueError(f"{table.name} is not split by {column}")
         measures = {"partitions": F.sort_array(F.collect_set(column)), "placed": F.count(column)}
         part, figures = self._write(table, rows, measures, partition_by=column)
-        part.partition_by, part.partitions = column, list(figures["partitions"])
+        part.partition_by = column
+        part.partitions = [*figures["partitions"], *([None] if figures["placed"] < part.rows else [])]
         redone = set(part.partitions if values is None else values)
-        if figures["placed"] < part.rows or not redone.issuperset(part.partitions):
+        if not redone.issuperset(part.partitions):
             raise ValueError(f"{table.name}: some rows lie outside the {column} partitions being replaced")
         for old in earlier:
             old.partitions = [value for value in old.partitions if value not in redone]
         self._set(table, [kept for kept in [*earlier, part] if kept.partitions])
         return {"rows": part.rows, "partitions": part.partitions}
 
+    def enforce_widths(self, table: Table) -> None:
+        """Keep the table's declared widths with it. From now on, any write of a wider value fails."""
+        self._widths[table.name] = dict(table.widths)
+
     def record(self, entry: str, figures: Figures) -> None:
         """Note finished work in the journal."""
         self.journal[entry] = figures
@@ -191,7 +276,8 @@ class Release(Snapshot):
     def to_json(self) -> str:
         """The text of the release file."""
         parts = {name: [asdict(part) for part in parts] for name, parts in self._parts.items()}
-        return json.dumps({"journal": self.journal, "parts": parts, "schemas": self._schemas}, indent=1)
+        content = {"journal": self.journal, "parts": parts, "schemas": self._schemas, "widths": self._widths}
+        return json.dumps(content, indent=1)
 
     def _revert(self, name: str) -> None:
         for folder in self._written.pop(name, []):
@@ -212,6 +298,20 @@ class Release(Snapshot):
         self._schemas[table.name] = table.schema.jsonValue()
         self._parts[table.name] = parts
 
+    def _range_rows(self, table_rows: int) -> int:
+        least = int(self.spark.conf.get(LEAST_RANGE_ROWS_SETTING, str(LEAST_RANGE_ROWS)))
+        return max(least, RANGE_ROWS_PER_ROOT * isqrt(table_rows))
+
+    def _write_ranges(self, table: Table, rows: DataFrame, lows: set[int]) -> list[Part]:
+        if len(lows) == 1:
+            part, _ = self._write(table, rows.hint("rebalance"))
+            return [Part(part.path, part.rows, *lows)] if part.rows else []
+        # Rebalancing gives a range one file, but lets several tasks share that of a hot key.
+        placed = with_range(rows, table.range_key, sorted(lows), RANGE).hint("rebalance", RANGE)
+        whole, _ = self._write(table, placed, partition_by=RANGE)
+        sizes = self.spark.read.schema(table.schema.add(RANGE, "long")).parquet(self._root(whole)).groupBy(RANGE)
+        return [Part(f"{whole.path}/{RANGE}={low}", count, low) for low, count in sorted(sizes.count().collect())]
+
     def _write(
         self,
         table: Table,
@@ -222,12 +322,19 @@ class Release(Snapshot):
         table.require(rows.schema)
         target = OwnFolder(self.spark, f"{self.folder}/{table.name}", "data")
         self._written.setdefault(table.name, []).append(target)
-        rows = rows.sortWithinPartitions(table.sought_by) if table.sought_by else rows
-        observation = Observation()
+        limits = too_wide(table, self._widths.get(table.name, {}))
         wanted = {"rows": F.count("*"), **(measures or {})}
-        observed = rows.observe(observation, *(value.alias(name) for name, value in wanted.items()))
-        observed.select(*table.columns).write.parquet(target.path, partitionBy=partition_by)
+        if limits:
+            wanted["oversized"] = F.array(*map(F.count_if, [any_of(limits.values()), *limits.values()]))
+        observation, split = Observation(), [partition_by] if partition_by else []
+        rows = rows.observe(observation, *(value.alias(name) for name, value in wanted.items()))
+        rows = rows.select(*dict.fromkeys([*table.columns, *split]))
+        rows = rows.sortWithinPartitions(*split, table.sought_by) if table.sought_by else rows
+        rows.write.options(**_lookup_options(table)).parquet(target.path, partitionBy=partition_by)
         figures = observation.get
+        oversized, *by_column = figures.pop("oversized", [0])
+        if oversized:
+            raise ValueTooWide(table.name, [name for name, count in zip(limits, by_column) if count], oversized)
         return Part(f"{table.name}/{target.name}", figures["rows"]), figures
 
 
@@ -289,16 +396,9 @@ class Warehouse:
 
     def reload(self, table: Table, rows: DataFrame) -> DataFrame:
         """Like `publish`, but a stored table keeps its schema. Columns match by name, and unknown ones are refused."""
-        stored = self.snapshot().tables.get(table.name, table)
-        return self.publish(stored, align_by_name(rows, stored))
-
-    def restore(self, version: int) -> None:
-        """Undo everything since an earlier release by publishing its tables and its journal again."""
-        release = Release(self.spark, self.folder, self.version + 1, self._content(version))
-        for table in release.tables.values():
-            if not all(Folder(self.spark, location).names() for location in release.locations(table)):
-                raise Refusal(f"the files of {table.name} in release {version} have been cleared away")
-        self._publish(release)
+        with self.release() as release:
+            release.reload(table, rows)
+        return release.read(release.tables[table.name])
 
     def superseded(self, keep: int = 1) -> list[str]:
         """The data folders that none of the latest `keep` releases needs, for the operator to clear away.
@@ -310,9 +410,14 @@ class Warehouse:
         latest = self.version
         kept = [self.snapshot(version) for version in range(max(latest - keep, 0) + 1, latest + 1)]
         needed = {path for stored in kept for table in stored.tables.values() for path in stored.locations(table)}
-        folders = (Folder(self.spark, f"{self.folder}/{name}") for name in self.snapshot(latest).tables)
-        written = (f"{folder.path}/{name}" for folder in folders for name in folder.names() if name.startswith("data-"))
-        return [path for path in written if path not in needed]
+        partly_needed = {path.rpartition("/")[0] for path in needed}
+
+        def within(parent: str, marker: str) -> list[str]:
+            return [f"{parent}/{name}" for name in Folder(self.spark, parent).names() if marker in name]
+
+        written = (path for name in self.snapshot(latest).tables for path in within(f"{self.folder}/{name}", "data-"))
+        pieces = (piece for path in written for piece in (within(path, "=") if path in partly_needed else [path]))
+        return [piece for piece in pieces if piece not in needed]
 
     def _publish(self, release: Release) -> None:
         try:
@@ -329,5 +434,18 @@ class Warehouse:
         return json.loads(self._releases.read_text(_release_file(version)))
 
 
+def _lookup_options(table: Table) -> dict[str, Any]:
+    """Small pages, and a Bloom filter that rules out absent keys, for a table that is sought by one."""
+    if not table.sought_by:
+        return {}
+    return {
+        "parquet.page.row.count.limit": PAGE_ROWS,
+        f"parquet.bloom.filter.enabled#{table.sought_by}": True,
+        "parquet.bloom.filter.adaptive.enabled": True,
+        f"parquet.bloom.filter.candidates.number#{table.sought_by}": 12,
+        f"parquet.enable.dictionary#{table.sought_by}": False,
+    }
+
+
 def _release_file(version: int) -> str:
     return f"{version:08d}.json"

@@ -34,6 +34,7 @@ WORKLOADS = Table(
     "doctor_workloads",
     {"visit_year": BIGINT, "doctor": TEXT, "med_run": BIGINT, "visits": BIGINT, "last_visit": TIME},
     key=("visit_year", "doctor"),
+    sought_by="med_run",
 )
 PEAKS = Table("workload_peaks", {"visit_year": BIGINT, "peak": BIGINT})
 

@@ -64,3 +64,11 @@ def extracts(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
 @pytest.fixture
 def output(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(tmp_path_factory.mktemp("output"))
+
+
+@pytest.fixture(scope="session")
+def metered(spark: SparkSession) -> SparkSession:
+    """A session whose plans stay as they were made, so that the metrics of their scans can be read."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session

@@ -25,6 +25,7 @@ from duebook.operators.skew import HOT_KEY_ROWS_SETTING
 from duebook.session import build_session
 from duebook.sources.files import Folder
 from duebook.sources.schemas import PERCENT, SOURCE_TABLES, TIME, Table
+from duebook.sources.warehouse import LEAST_RANGE_ROWS_SETTING
 
 Rows = Iterable[Sequence[Any]]
 
@@ -53,6 +54,7 @@ def as_if_large(spark: SparkSession, partitions: int = 3) -> SparkSession:
     session.conf.set("spark.sql.shuffle.partitions", str(partitions))
     session.conf.set("spark.sql.session.timeZone", "America/Santiago")
     session.conf.set(HOT_KEY_ROWS_SETTING, "12")
+    session.conf.set(LEAST_RANGE_ROWS_SETTING, "1")
     return session
 
 
@@ -202,3 +204,17 @@ def assert_matches_sql(rows: DataFrame | pa.Table, sql: str, folder: str) -> Non
     surplus = connection.sql("FROM produced EXCEPT ALL FROM stated ORDER BY ALL LIMIT 5").fetchall()
     missing = connection.sql("FROM stated EXCEPT ALL FROM produced ORDER BY ALL LIMIT 5").fetchall()
     assert not surplus and not missing, f"surplus rows: {surplus}\nmissing rows: {missing}"
+
+
+def scanned(frame: DataFrame, metric: str) -> list[int]:
+    """Run a frame of a session without adaptive execution, and give one metric of each of its file scans."""
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(index) for index in range(leaves.size()))
+    return [scan.metrics().apply(metric).value() for scan in scans if scan.nodeName().startswith("Scan parquet")]
+
+
+def plain_rows(folders: Iterable[str]) -> list[tuple]:
+    """The rows in some folders, as a reader that knows nothing of this library gets them."""
+    files = (path for folder in folders for path in Path(folder).glob("*.parquet"))
+    return nulls_last(tuple(row.values()) for path in files for row in pq.ParquetFile(path).read().to_pylist())

@@ -63,9 +63,7 @@ def test_a_job_is_run_and_its_tables_can_be_inspected(spark, extracts, output, c
     assert main(["status", output]) == 0
     status = json.loads(capsys.readouterr().out)
     assert (status["release"], list(status["tables"]), status["superseded"]) == (1, ["cliente_todosuma"], [])
-    assert (main(["restore", output, "0"]), main(["status", output])) == (0, 0)
-    assert json.loads(capsys.readouterr().out)["tables"] == {}
-    assert main(["restore", output, "9"]) == 1
+    assert main(["show", output, "cliente_todosuma", "--release", "9"]) == 1
 
 
 def test_a_report_is_saved_and_the_date_sets_the_accreditation_year(spark, extracts, tmp_path):

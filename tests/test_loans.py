@@ -5,6 +5,8 @@ from random import Random
 import numpy as np
 import pytest
 
+from duebook.plans.deferral.ledger import ARCHIVE, LIVE
+from duebook.plans.deferral.schedule import instalment_deferral
 from duebook.plans.loans.archive import settled_loan_archive
 from duebook.plans.loans.implied_rate import loan_implied_rate
 from duebook.sources.warehouse import Warehouse
@@ -84,3 +86,13 @@ def test_archiving_survives_a_stop_and_a_rerun_moves_nothing(spark, extracts, ou
         stored = rows_of(settled_loan_archive(spark, folder, output), "nro_solic_credito", "stored_in")
         assert stored == [(1, "archive")] * 2 + [(loan, "live") for loan in (2, 2, 3, 3, 4)]
     assert Warehouse(spark, output).version == 1
+
+
+@pytest.mark.parametrize("next_job", [settled_loan_archive, instalment_deferral])
+def test_an_archived_loan_comes_back_when_a_later_extract_changes_it(spark, extracts, output, next_job):
+    settled = [(loan, 1, None, 5, "2022-01-01", 5, 0) for loan in (1, 2, 3)]
+    settled_loan_archive(spark, extracts(cuota_credito_cliente=settled), output)
+    next_job(spark, extracts(cuota_credito_cliente=[*settled[:2], (1, 2, "2024-07-01", 9)]), output)
+    stored = Warehouse(spark, output)
+    assert rows_of(stored.read(LIVE), *LIVE.key) == [(1, 1), (1, 2)]
+    assert rows_of(stored.read(ARCHIVE), *LIVE.key) == [(2, 1), (3, 1)]

@@ -191,13 +191,14 @@ class TestMutations:
 
     @settings(max_examples=5)
     @given(BATCHES, st.lists(BATCHES, min_size=1, max_size=3))
-    def test_upserts_in_one_pass_equal_upserts_one_by_one(self, spark, target, batches):
+    def test_each_upsert_replaces_the_rows_of_its_keys(self, spark, target, batches):
         expected = target
         for batch in batches:
             replaced = {key for key, _ in batch} - {None}
             expected = [row for row in expected if row[0] not in replaced] + batch
-        frames = [frame(spark, batch, self.SCHEMA) for batch in batches]
-        found = mutations.upsert_in_turn(frame(spark, target, self.SCHEMA), frames, "key")
+        found = frame(spark, target, self.SCHEMA)
+        for batch in batches:
+            found = mutations.upsert_by_key(found, frame(spark, batch, self.SCHEMA), "key")
         assert rows_of(found) == nulls_last(expected)
 
     def test_an_upsert_can_be_repeated(self, either):

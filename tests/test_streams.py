@@ -111,12 +111,15 @@ def test_a_waiting_visit_is_stored_as_a_settlement_only_once_it_expires(spark, e
         clinic.stream_visit_settlement(spark, folder, output)
 
 
-def test_a_new_peak_rewrites_only_the_doctor_who_set_it(spark, extracts, output):
-    folder = extracts(atencion=[(doctor, 1, 1, doctor or None, "2023-01-01") for doctor in range(20)])
-    clinic.stream_doctor_workload(spark, folder, output)
-    deliver(folder, schemas.VISITS, [(99, 1, 1, None, "2023-02-01")])
-    assert rows_of(clinic.stream_doctor_workload(spark, folder, output), "behind_peak") == [(0,), *[(1,)] * 19]
-    assert spark.read.parquet(Warehouse(spark, output).snapshot().locations(clinic.WORKLOADS)[-1]).count() == 1
+def test_a_new_peak_rewrites_only_the_range_of_the_doctor_who_set_it(large, extracts, output):
+    folder = extracts(atencion=[(doctor, 1, 1, doctor or None, "2023-01-01") for doctor in range(5000)])
+    clinic.stream_doctor_workload(large, folder, output)
+    before = Warehouse(large, output).snapshot().locations(clinic.WORKLOADS)
+    deliver(folder, schemas.VISITS, [(9999, 1, 1, None, "2023-02-01")])
+    assert rows_of(clinic.stream_doctor_workload(large, folder, output), "behind_peak") == [(0,), *[(1,)] * 4999]
+    after = Warehouse(large, output).snapshot().locations(clinic.WORKLOADS)
+    assert len(before) > 3 and after[1:] == before[1:] and after[0] != before[0]
+    assert large.read.parquet(*after).count() == 5000
 
 
 def test_a_backlog_is_taken_in_batches_of_the_given_size(spark, awkward, output):

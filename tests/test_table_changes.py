@@ -7,16 +7,19 @@ import pytest
 from pyspark.errors import PySparkException
 
 from duebook.errors import OverlappingBands, Refusal, SchemaMismatch
+from duebook.plans.credentials.derivation import CREDENTIALS
+from duebook.plans.credentials.issuing import employee_credentials
 from duebook.plans.customers.merging import MERGED_RECORDS, customer_records_merge
+from duebook.plans.fines.late_payers import LATE_PAYERS, late_payment_fines
 from duebook.plans.fines.revisions import VISIT_DISCOUNTS, Band, fines_table_migration, revise_discount_bands
 from duebook.plans.loans.history import instalments_on, load_instalment_history
 from duebook.plans.steps.joins import join_range_lookup
 from duebook.plans.steps.tables import OPEN_BILLS, VISITS_PER_DOCTOR, gated_publish, recreate_table, truncate_reload
-from duebook.sources.schemas import Table
-from duebook.sources.tables import literal_rows
+from duebook.sources.schemas import BIGINT, CUSTOMERS, LOANS, Table
+from duebook.sources.tables import Sources, literal_rows
 from duebook.sources.warehouse import Warehouse
 from tests.support import Stopped, at, rows_of, stopping
-from tests.worked_examples import BANK, CLINIC, plus
+from tests.worked_examples import BANK, CLINIC, STAFF, plus
 
 
 def store(warehouse, name, row, schema):
@@ -81,6 +84,36 @@ def test_a_known_type_and_a_right_id_outrank_the_oldest_record(either, extracts,
     assert rows_of(Warehouse(either, output).read(MERGED_RECORDS), "nro_cliente", "survivor") == [(1, 3), (2, 3)]
 
 
+def test_later_merges_keep_the_deleted_records_and_follow_their_survivor(spark, extracts, output):
+    def record(key, kind):
+        return key, 12345678, "5", "Ana", None, "Vera", None, kind
+
+    def merge_again(*new_records):
+        stored = warehouse.snapshot()
+        customers = stored.read(CUSTOMERS).union(literal_rows(spark, new_records, CUSTOMERS.schema))
+        sources = Sources.of(spark, folder).replacing(CUSTOMERS, customers).replacing(LOANS, stored.read(LOANS))
+        return rows_of(customer_records_merge(spark, sources, output), "nro_cliente", "records", "loans")
+
+    warehouse = Warehouse(spark, output)
+    folder = extracts(catalogo=BANK["catalogo"], cliente=[record(1, 9), record(2, 9)], credito_cliente=[(7, 2)])
+    with pytest.raises(Stopped), stopping(output):
+        customer_records_merge(spark, folder, output)
+    assert warehouse.snapshot().tables == {}
+    customer_records_merge(spark, folder, output)
+    assert merge_again() == [(1, 2, 1)]
+    assert rows_of(warehouse.read(MERGED_RECORDS), "nro_cliente", "survivor") == [(2, 1)]
+    assert merge_again(record(3, 1)) == [(3, 3, 1)]
+    assert rows_of(warehouse.read(MERGED_RECORDS), "nro_cliente", "survivor") == [(1, 3), (2, 3)]
+
+
+@pytest.mark.parametrize(("job", "table"), [(late_payment_fines, LATE_PAYERS), (employee_credentials, CREDENTIALS)])
+def test_the_jobs_reload_their_tables_under_the_stored_schema(spark, extracts, output, job, table):
+    warehouse, widened = Warehouse(spark, output), Table(table.name, {**table.columns, "report_year": BIGINT})
+    warehouse.publish(widened, literal_rows(spark, [], widened.schema))
+    assert job(spark, extracts(**CLINIC, **STAFF), output).count() > 0
+    assert warehouse.snapshot().tables[table.name].columns == widened.columns
+
+
 def test_the_history_follows_inserts_updates_and_deletes(spark, extracts, output):
     january, february, warehouse = date(2024, 1, 1), date(2024, 2, 1), Warehouse(spark, output)
     first = extracts(cuota_credito_cliente=[(1, 1, None, 5), (1, 2, None, 5), (2, 1, None, None)])

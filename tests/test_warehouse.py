@@ -7,9 +7,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from duebook.errors import ConcurrentRelease, Refusal, SchemaMismatch
+from duebook.errors import ConcurrentRelease, SchemaMismatch
 from duebook.session import side_by_side
-from duebook.sources import warehouse as storage
 from duebook.sources.schemas import BIGINT, TEXT, Table
 from duebook.sources.tables import literal_rows
 from duebook.sources.warehouse import Warehouse
@@ -89,18 +88,6 @@ def test_superseded_folders_depend_on_the_releases_kept(warehouse, rows):
     assert (len(warehouse.superseded(keep=1)), warehouse.superseded(keep=9)) == (2, [])
 
 
-def test_an_earlier_release_can_be_restored_while_its_files_exist(warehouse, rows, monkeypatch):
-    warehouse.publish(LEDGER, rows((1, 1)))
-    with warehouse.release() as release:
-        release.replace(LEDGER, rows((1, 2)))
-        release.record("mistake", {})
-    warehouse.restore(1)
-    assert (warehouse.version, warehouse.journal, rows_of(warehouse.read(LEDGER))) == (3, {}, [(1, 1)])
-    monkeypatch.setattr(storage.Folder, "names", lambda folder: [])
-    with pytest.raises(Refusal, match="cleared away"):
-        warehouse.restore(2)
-
-
 def test_the_second_of_two_writers_publishes_nothing(warehouse, rows):
     with pytest.raises(ConcurrentRelease), warehouse.release() as slower:
         slower.replace(LEDGER, rows((1, 1)))
@@ -115,27 +102,14 @@ def test_the_latest_of_many_releases_is_found(warehouse):
         assert (warehouse.version, warehouse.journal["job"]["turn"]) == (version, version)
 
 
-def test_small_merges_leave_the_table_in_place_until_they_are_many(warehouse, rows, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_PENDING_MERGES", 3)
-    expected, folders = dict.fromkeys(range(50), 0), []
-    warehouse.publish(LEDGER, rows(*expected.items()))
-    for turn in range(1, 6):
-        changes = {7: turn, 47 + turn: turn}
-        with warehouse.release() as release:
-            release.merge(LEDGER, rows(*changes.items()))
-        expected |= changes
-        folders.append(len(release.locations(LEDGER)))
-        assert rows_of(warehouse.read(LEDGER)) == sorted(expected.items())
-    assert folders == [2, 3, 4, 1, 2]
-
-
-def test_appended_folders_stay_few(warehouse, rows, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_APPENDED_PARTS", 4)
-    for turn in range(7):
+def test_appending_leaves_the_earlier_folders_as_they_are(warehouse, rows):
+    folders = []
+    for turn in range(3):
         with warehouse.release() as release:
             assert release.append(LEDGER, rows((turn, 0)))["rows"] == 1
-        assert len(release.locations(LEDGER)) <= 4
-    assert rows_of(warehouse.read(LEDGER)) == [(turn, 0) for turn in range(7)]
+        assert release.locations(LEDGER)[:-1] == folders
+        folders = release.locations(LEDGER)
+    assert rows_of(warehouse.read(LEDGER)) == [(turn, 0) for turn in range(3)]
 
 
 def test_partitions_are_replaced_one_by_one(warehouse, rows):
@@ -147,6 +121,8 @@ def test_partitions_are_replaced_one_by_one(warehouse, rows):
         with pytest.raises(ValueError, match="outside"), warehouse.release() as release:
             release.replace_partitions(LEDGER, rows((stray, 9)), "key", [2])
     assert rows_of(warehouse.read(LEDGER)) == [(1, 0), (2, 5)]
+    assert [Path(folder).name for folder in warehouse.snapshot().locations(LEDGER)] == ["key=1", "key=2"]
+    assert [Path(folder).name for folder in warehouse.superseded()] == ["key=2", "key=3"]
 
 
 def test_only_replacing_a_table_may_change_its_schema(spark, warehouse, rows):
