@@ -19,6 +19,9 @@ from duebook.operators.ordering import totals_by_ranges
 # A task works on about this much text at a time, or on one longer text.
 CHUNK_BYTES = 1 << 20
 
+# The rows of a crowded key are dealt into blocks of between these sizes.
+LEAST_BLOCK, LARGEST_BLOCK = 128, 8192
+
 # Takes one Arrow array per input column, and returns one array or list per output column.
 ChunkFunction = Callable[..., Sequence]
 
@@ -90,6 +93,26 @@ def prefix_sums(rows: DataFrame, order: Sequence[str], running: Mapping[str, Col
     return totals_by_ranges(rows.withColumn("_whole", F.lit(0)), "_whole", order, running).drop("_whole")
 
 
+def block_size(rows: str) -> Column:
+    """How many of a key's rows share a block. It grows with their square root, and so does the number of blocks."""
+    return F.least(F.greatest(F.ceil(F.sqrt(F.col(rows) * LEAST_BLOCK / 8)), F.lit(LEAST_BLOCK)), F.lit(LARGEST_BLOCK))
+
+
+def dealt_into_cells(rows: DataFrame, key: str, member: str, *, seeks: Column, holds: Column) -> DataFrame:
+    """Copy rows so that each one that seeks meets each of its key that holds in one `cell` of about two blocks.
+
+    The rows say how many `seekers` and `holders` their key has, and the size of its `block`. A copy either `seeks` or
+    holds.
+    """
+    across, down = (F.ceil(F.col(side) / F.col("block")) for side in ("seekers", "holders"))
+    sides = F.array_compact(F.array(F.when(seeks, True), F.when(holds, False)))
+    seeking, draw, other = F.col("seeks"), F.xxhash64(member), F.col("_other")
+    copies = rows.where(F.col("seekers") > 0).withColumn("seeks", F.explode(sides))
+    copies = copies.withColumn("_other", F.explode(F.sequence(F.lit(0), F.when(seeking, down).otherwise(across) - 1)))
+    place = F.when(seeking, F.pmod(draw, across) * down + other).otherwise(other * down + F.pmod(draw, down))
+    return copies.withColumn("cell", F.xxhash64(key, place)).drop("_other")
+
+
 def _as_batch(columns: Sequence, layout: pa.Schema) -> pa.RecordBatch:
     arrays = [
         column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)

@@ -11,7 +11,10 @@ Four things keep the work far below all pairs:
 - The members of a list that is still long are listed again by the rarest shingles of their full sets. There, the
   shingles that remain bound the overlap exactly, as in Xiao et al., "Efficient Similarity Joins for Near Duplicate
   Detection" (2008).
-- A document is first verified against its likeliest partners. After that, only pairs in different components are.
+- A document is first verified against its likeliest partners. After that, only pairs in different components are,
+  and those of a long list only if `crowded_lists` cannot rule them out.
+
+Whichever list a pair comes from, its sketches must pass before the full sets are fetched.
 """
 
 from __future__ import annotations
@@ -28,12 +31,15 @@ from pyspark.sql import functions as F
 
 from duebook.functions.money import whole_units
 from duebook.llm.arrays import distinct
+from duebook.llm.crowded_lists import parity_bitmap, screened_pairs
 from duebook.llm.frames import carried, carry, deliver, with_computed
 from duebook.llm.linking import linked_groups
 from duebook.llm.words import LOWER_CASE, Words
 from duebook.operators.skew import large_lookup_join, lookup_join
 from duebook.sources.scratch import materialize, materialize_alone
 
+SUMMARY = "size long, fingerprint binary, sketch array<long>"
+
 
 @dataclass(frozen=True)
 class Resemblance:
@@ -74,6 +80,7 @@ def near_duplicate_groups(docs: DataFrame, rule: Resemblance = Resemblance()) ->
 
     A text that is null or has no words is linked with nothing. So is a row without an id, which is kept and has a null
     component. Rows that share an id are one document, with the links of all their texts. Other columns are not read.
+    Texts of any length are compared whole, and an empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
     return materialize_alone(docs.sparkSession, lambda: _groups(texts, rule), "near-duplicates")
@@ -90,7 +97,7 @@ def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) ->
 
 
 def _groups(texts: DataFrame, rule: Resemblance) -> DataFrame:
-    sketched = materialize(_sketched(texts, rule, rule.sketch_size).drop("text"), "sketches")
+    sketched = materialize(_sketched(texts, rule).drop("text"), "sketches")
     linkable = sketched.where(F.isnotnull("node") & (F.col("size") > 0))
     alike = (F.first(name).alias(name) for name in ("size", "sketch"))
     sets = linkable.groupBy("fingerprint").agg(F.min("node").alias("node"), *alike, F.count("*").alias("copies"))
@@ -110,23 +117,27 @@ def _groups(texts: DataFrame, rule: Resemblance) -> DataFrame:
 def _links(texts: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
     """Enough verified links between distinct sets to connect all that any links connect."""
     lists, is_long = _sketch_lists(sets, rule), F.col("members") > rule.short_list
-    likely = materialize(_estimated(_overlaps(lists.where(~is_long)), sets, rule), "likely")
+    turn = F.row_number().over(Window.partitionBy("node").orderBy("unshared", "other"))
+    likely = _estimated(_overlaps(lists.where(~is_long)), sets, rule)
+    likely = materialize(likely.select("node", "other", (turn == 1).alias("likeliest")), "likely")
     paired = likely.select(F.explode(F.array("node", "other")).alias("node"), F.lit(False).alias("crowded"))
     wanted = paired.union(lists.where(is_long).select("node", F.lit(True)))
     wanted = wanted.groupBy("node").agg(F.max("crowded").alias("crowded"))
-    suspects = materialize(large_lookup_join(texts, wanted, "node").distinct(), "suspects")
+    suspects = materialize(_with_full_sets(large_lookup_join(texts, wanted, "node").distinct(), rule), "suspects")
 
-    members = _exact_lists(suspects.where("crowded"), rule)
-    members = members.where((F.col("node") != F.col("pivot.node")) | (F.col("tag") != F.col("pivot.tag")))
+    crowd = suspects.where("crowded")
+    members = _exact_lists(crowd, rule)
     within_reach = (F.col("size") <= F.col("pivot.reach")) & (F.col("pivot.size") <= F.col("reach"))
-    spokes = members.where(within_reach).select("node", "pivot.node")
-    stars = linked_groups(_verified(likely.where("likeliest").select("node", "other").union(spokes), suspects, rule))
+    spokes = _estimated(members.where(within_reach).select("node", F.col("pivot.node").alias("other")), crowd, rule)
+    first = likely.where("likeliest").select("node", "other").union(spokes.drop("unshared"))
+    stars = linked_groups(_verified(first, suspects, rule))
 
     members = _with_component(members, stars, "node", "component")
-    members = materialize(members.select("value", "node", "size", "reach", "component"), "members")
+    members = materialize(members.select("value", "node", "tag", "size", "reach", "component"), "members")
+    screened = _estimated(screened_pairs(members, crowd.select("node", _tag(), "parity"), rule.percent), crowd, rule)
     untried = _with_component(likely.where(~F.col("likeliest")), stars, "node", "component")
     untried = _with_component(untried, stars, "other", "target").where(F.col("component") != F.col("target"))
-    return stars.union(_verified(untried.select("node", "other").union(_open_pairs(members)), suspects, rule))
+    return stars.union(_verified(untried.select("node", "other").union(screened.drop("unshared")), suspects, rule))
 
 
 def _sketch_lists(sets: DataFrame, rule: Resemblance) -> DataFrame:
@@ -138,8 +149,8 @@ def _sketch_lists(sets: DataFrame, rule: Resemblance) -> DataFrame:
 
 def _exact_lists(crowd: DataFrame, rule: Resemblance) -> DataFrame:
     """Lists by the shingles of full sets, each with its most typical member as the `pivot`."""
-    size, full = F.col("size"), _sketched(crowd, rule, retained=None).drop("text")
-    ranked = _by_rarity(materialize(full, "shingles"), size)
+    size = F.col("size")
+    ranked = _by_rarity(crowd.withColumn("sketch", F.col("shingles")), size)
     # If this is the rarest shingle that a pair shares, the overlap is at most what remains.
     remaining = size - F.col("rarer")
     reach = whole_units(remaining * (100 + rule.percent), rule.percent) - size
@@ -149,7 +160,7 @@ def _exact_lists(crowd: DataFrame, rule: Resemblance) -> DataFrame:
 
 def _by_rarity(sets: DataFrame, length: Column) -> DataFrame:
     """One row per set and `value` that others hold too, with how many of its values are `rarer`, or `private` to it."""
-    postings = sets.select("node", F.hash("fingerprint").alias("tag"), "size", F.explode("sketch").alias("value"))
+    postings = sets.select("node", _tag(), "size", F.explode("sketch").alias("value"))
     shared = postings.groupBy("value").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
     by_rarity = Window.partitionBy("node", "tag").orderBy("holders", "value")
     private = length - F.count("*").over(by_rarity.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
@@ -157,6 +168,11 @@ def _by_rarity(sets: DataFrame, length: Column) -> DataFrame:
     return lookup_join(postings, materialize(shared, "shared"), "value").withColumns(ranks)
 
 
+def _tag() -> Column:
+    """What tells apart the sets of rows that share an id."""
+    return F.hash("fingerprint").alias("tag")
+
+
 def _as_lists(postings: DataFrame, reach: Column, *figures: Column) -> DataFrame:
     """The postings of the lists that have several `members`, with further figures of each list.
 
@@ -170,55 +186,29 @@ def _as_lists(postings: DataFrame, reach: Column, *figures: Column) -> DataFrame
 def _overlaps(short_lists: DataFrame) -> DataFrame:
     """The pairs of compatible size that meet in a short list, where each member has only a few partners."""
     others = short_lists.select("value", "node", "size", "reach").toDF("value", "other", "other_size", "other_reach")
-    pairs = short_lists.join(others, "value").where((F.col("other") < F.col("node")) & _within_reach())
+    within_reach = (F.col("other_size") <= F.col("reach")) & (F.col("size") <= F.col("other_reach"))
+    pairs = short_lists.join(others, "value").where((F.col("other") < F.col("node")) & within_reach)
     return pairs.select("node", "other")
 
 
-def _within_reach() -> Column:
-    return (F.col("other_size") <= F.col("reach")) & (F.col("size") <= F.col("other_reach"))
-
-
 def _with_component(rows: DataFrame, stars: DataFrame, node: str, name: str) -> DataFrame:
     return rows.join(stars.toDF(node, name), node, "left").withColumn(name, F.coalesce(name, node))
 
 
-def _open_pairs(members: DataFrame) -> DataFrame:
-    """The pairs of a list that lie in different components and within each other's reach.
-
-    A member is matched with whole components first, so that the pairs inside a large one are never formed.
-    """
-    size, reach = F.col("size"), F.col("reach")
-    smaller = members.where(size <= reach).toDF("value", "other", "other_size", "other_reach", "target")
-    extent = F.min("other_size").alias("low"), F.max("other_reach").alias("high")
-    probes = lookup_join(members, smaller.groupBy("value", "target").agg(*extent), "value").where(
-        (F.col("component") != F.col("target")) & (F.col("low") <= F.least(size, reach)) & (size <= F.col("high"))
-    )
-    ordered = F.array("other_size", "other") < F.array("size", "node")
-    return lookup_join(smaller, probes, ["value", "target"]).where(ordered & _within_reach()).select("node", "other")
-
-
 def _estimated(pairs: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
-    """The pairs that share enough of the sketch of their union. Each node has one that is its `likeliest`."""
+    """The pairs that share enough of the sketch of their union, with the number of its values that are `unshared`."""
     union_sketch = F.slice(F.sort_array(F.array_union("sketch", "other_sketch")), 1, rule.sketch_size)
     unshared = F.size(F.array_except(union_sketch, F.array_intersect("sketch", "other_sketch")))
     close = unshared * rule.sketch_size <= rule.tolerance * F.size(union_sketch)
-    likely = _with_both(pairs, sets, "sketch").where(close)
-    turn = F.row_number().over(Window.partitionBy("node").orderBy("unshared", "other"))
-    return likely.withColumn("unshared", unshared).select("node", "other", (turn == 1).alias("likeliest"))
+    return _with_both(pairs, sets, "sketch").where(close).select("node", "other", unshared.alias("unshared"))
 
 
 def _verified(pairs: DataFrame, suspects: DataFrame, rule: Resemblance) -> DataFrame:
     """The pairs whose full sets reach the threshold."""
-
-    def verify(texts: pa.Array, other_texts: pa.Array) -> list[list[bool]]:
-        linked = []
-        for one, other in zip(_shingle_sets(texts, rule), _shingle_sets(other_texts, rule), strict=True):
-            union = len(distinct(np.concatenate([one, other])))
-            linked.append(100 * (len(one) + len(other) - union) >= rule.percent * union)
-        return [linked]
-
-    verified = with_computed(_with_both(pairs, suspects, "text"), verify, ["text", "other_text"], "linked boolean")
-    return verified.where("linked").select("node", "other")
+    shared = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
+    sizes = F.size("shingles").cast("long") + F.size("other_shingles")
+    linked = (100 + rule.percent) * shared >= rule.percent * sizes
+    return _with_both(pairs, suspects, "shingles").where(linked).select("node", "other")
 
 
 def _with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
@@ -229,14 +219,23 @@ def _with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
     return lookup_join(joined, lookup, "node", census=pairs)
 
 
-def _sketched(texts: DataFrame, rule: Resemblance, retained: int | None) -> DataFrame:
-    """Add the `size` and `fingerprint` of each set, and as its `sketch` the lowest values, or all."""
+def _sketched(texts: DataFrame, rule: Resemblance) -> DataFrame:
+    """Add the `size` and `fingerprint` of each set, and as its `sketch` the lowest values."""
+    return with_computed(texts, lambda chunk: _summaries(_shingle_sets(chunk, rule), rule), ["text"], SUMMARY)
+
+
+def _with_full_sets(texts: DataFrame, rule: Resemblance) -> DataFrame:
+    """`_sketched`, with all `shingles` and their `parity` bitmap in place of the text."""
 
-    def sketch(chunk: pa.Array) -> list[list]:
+    def describe(chunk: pa.Array) -> list[list]:
         sets = _shingle_sets(chunk, rule)
-        return [list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets)), [own[:retained] for own in sets]]
+        return [*_summaries(sets, rule), sets, list(map(parity_bitmap, sets))]
+
+    return with_computed(texts, describe, ["text"], f"{SUMMARY}, shingles array<long>, parity binary").drop("text")
+
 
-    return with_computed(texts, sketch, ["text"], "size long, fingerprint binary, sketch array<long>")
+def _summaries(sets: list[np.ndarray], rule: Resemblance) -> list[list]:
+    return [list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets)), [own[: rule.sketch_size] for own in sets]]
 
 
 def _shingle_sets(texts: pa.Array, rule: Resemblance) -> list[np.ndarray]:

@@ -5,9 +5,13 @@ from itertools import combinations
 from random import Random
 from unittest.mock import patch
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from duebook.llm import near_duplicates as module
+from duebook.llm.crowded_lists import parity_bitmap
 from duebook.llm.linking import linked_groups
 from duebook.llm.near_duplicates import Resemblance, drop_near_duplicates, near_duplicate_groups
 from duebook.llm.queries import near_duplicates
@@ -82,17 +86,41 @@ def test_the_threshold_is_inclusive_and_only_a_to_z_are_folded(spark):
     assert [row.component_id for row in result] == [0, 0, 2, 3, 4, 4, 6]
 
 
-def test_a_large_group_costs_far_fewer_comparisons_than_its_pairs(spark, monkeypatch):
-    compared, verify = [], module._verified
+@pytest.fixture
+def pairs_fetched(monkeypatch):
+    """The numbers of pairs for which sketches, and for which full sets, were fetched."""
+    fetched, fetch = Counter(), module._with_both
 
-    def counting(pairs, *rest):
-        compared.append(pairs.distinct().count())
-        return verify(pairs, *rest)
+    def counting(pairs, nodes, column):
+        fetched[column] += pairs.distinct().count()
+        return fetch(pairs, nodes, column)
 
-    monkeypatch.setattr(module, "_verified", counting)
+    monkeypatch.setattr(module, "_with_both", counting)
+    return fetched
+
+
+def test_a_large_group_costs_far_fewer_comparisons_than_its_pairs(spark, pairs_fetched):
     rows = numbered(edited(prose(1, 150), seed % 16, seed) for seed in range(600))
     assert groups(spark, rows, PAIRS) == by_all_pairs(rows, PAIRS)
-    assert sum(compared) < 5 * len(rows)
+    assert pairs_fetched["shingles"] < 5 * len(rows)
+
+
+def test_templated_pages_give_few_candidates_and_lose_no_link(spark, pairs_fetched):
+    template, choices = prose(1, 200).split(), np.random.default_rng(0).integers(3, size=(4000, 40))
+    pages = ([word if at % 5 != 2 else f"{word}{own[at // 5]}" for at, word in enumerate(template)] for own in choices)
+    rows = numbered(map(" ".join, pages))
+    # Each differing choice takes two of the 199 shingles from either page, so eleven is the most that a link allows.
+    partners = (np.flatnonzero((choices != own).sum(axis=1) <= 11).tolist() for own in choices)
+    root = lowest_reachable((one, other) for one, others in enumerate(partners) for other in others)
+    expected = Counter((doc_id, 199, root(doc_id), root(doc_id) == doc_id) for doc_id in range(4000))
+    assert groups(spark, rows, PAIRS) == expected and not all(kept for *_, kept in expected)
+    assert max(pairs_fetched.values()) < 20 * len(rows)
+
+
+@given(st.sets(st.integers(-(2**63), 2**63 - 1), max_size=15), st.sets(st.integers(0, 200), max_size=15))
+def test_bitmaps_never_differ_more_than_their_sets(one, other):
+    bitmaps = [int.from_bytes(parity_bitmap(np.array(list(own), np.int64))) for own in (one, other)]
+    assert (bitmaps[0] ^ bitmaps[1]).bit_count() <= len(one ^ other)
 
 
 def test_odd_rows(either):
