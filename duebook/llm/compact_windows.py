@@ -13,36 +13,46 @@ from typing import NamedTuple
 
 import numpy as np
 
-from duebook.llm.arrays import bounds_of, ranges, run_starts
-
-TIED = -1
+from duebook.llm.arrays import bounds_of, ranges, run_starts, sequence_hashes
 
 
 class Windows(NamedTuple):
-    """The passages that start from `first` to `last` have the minimum `value`.
+    """The passages that start from `first` to `last` have the minimum `value`, for the first time at `centre`.
 
-    It lies at `centre`, which is `TIED` for passages that hold it more than once.
+    The window is `tied` if some of them have it again.
     """
 
     value: np.ndarray
     centre: np.ndarray
     first: np.ndarray
     last: np.ndarray
+    tied: np.ndarray
 
 
 def compact_windows(values: np.ndarray, bounds: np.ndarray, width: int) -> Windows:
-    """The windows of some sequences that lie end to end, in order. Each passage of `width` is in exactly one."""
+    """The windows of some sequences that lie end to end, in order.
+
+    Each passage of `width` is in exactly one, except that a passage which equals an earlier one of its own sequence may
+    be in none. So a refrain has windows where it begins and where it ends, however long it goes on.
+    """
     begin, centre, rival, end = np.concatenate([np.zeros((4, 0), np.int64), *_tree_levels(values, bounds, width)], 1)
-    first = np.maximum(begin, centre - width + 1)
-    alone = np.stack([centre, centre, first, np.minimum(centre, rival - width)])
-    tied = [centre, np.full_like(centre, TIED), np.maximum(first, rival - width + 1), np.minimum(centre, end - width)]
-    found = np.concatenate([alone, np.stack(tied)], axis=1)
-    found = found[:, found[2] <= found[3]]
-    place, centre, first, last = found[:, np.argsort(found[2])]
-
-    # A text that repeats itself has a tied window at every repeat, and one can stand for them all.
-    heads = run_starts(values[place], centre) | (first != np.roll(last, 1) + 1)
-    return Windows(values[place[heads]], centre[heads], first[heads], last[np.roll(heads, -1)])
+    first, last = np.maximum(begin, centre - width + 1), np.minimum(centre, end - width)
+    recurs = rival < np.minimum(centre + width, end)
+    kept = np.flatnonzero((first <= last) & ~_echoes(values, begin, centre, recurs, width))
+    kept = kept[np.argsort(first[kept])]
+    return Windows(values[centre[kept]], centre[kept], first[kept], last[kept], (rival < last + width)[kept])
+
+
+def _echoes(values: np.ndarray, begin: np.ndarray, centre: np.ndarray, recurs: np.ndarray, width: int) -> np.ndarray:
+    """The nodes whose passages all equal those of the node before, because the stretches between the minima do."""
+    echoes, follows = np.zeros(len(centre), bool), np.roll(recurs, 1)
+    chained = np.flatnonzero(recurs | follows)
+    begin, centre = begin[chained], centre[chained]
+    stretches = sequence_hashes(values[ranges(begin, centre - begin + 1)], centre - begin + 1)
+    heads = run_starts(stretches) | ~follows[chained]
+    last_centre = centre[np.roll(heads, -1)][np.cumsum(heads) - 1]
+    echoes[chained] = ~heads & (centre + width - 1 <= last_centre)
+    return echoes
 
 
 def _tree_levels(values: np.ndarray, bounds: np.ndarray, width: int) -> Iterator[np.ndarray]:

@@ -17,7 +17,6 @@ import numpy as np
 import pyarrow as pa
 
 from duebook.llm.arrays import dense_codes, distinct, owners, ranges, run_starts, scramble
-from duebook.llm.compact_windows import TIED
 
 INTERVAL = ("family", "first", "last", "value", "centre", "source_id", "source_version", "source_centre", "crowd")
 
@@ -30,6 +29,9 @@ RUNS = (
 
 NONE = -1
 
+# Functions still agree if their places in one source lie this few words apart, as they do around an insertion.
+DRIFT = 4
+
 
 def join_intervals(hashes: int, agreeing: int, doc_ids: pa.Array, versions: pa.Array, intervals: pa.Array) -> list:
     """The `RUNS` of passages that `agreeing` functions place in an earlier text, that form a band, or that are open.
@@ -38,10 +40,10 @@ def join_intervals(hashes: int, agreeing: int, doc_ids: pa.Array, versions: pa.A
     """
     flat, text = intervals.flatten(), owners(intervals.value_lengths().to_numpy())
     family, first, last, value, centre, source, source_version, source_centre, crowd = map(np.asarray, flat.flatten())
-    aligned, shift, own_id = centre != TIED, source_centre - centre, doc_ids.to_numpy()[text]
-    names_itself = aligned & (source == own_id) & (source_version == versions.to_numpy()[text]) & (shift == 0)
-    place = dense_codes((dense_codes((dense_codes(source) << 32) + source_version) << 32) + shift)
-    earlier = np.where(aligned & (source < own_id), place, NONE)
+    shift, own_id = source_centre - centre, doc_ids.to_numpy()[text]
+    names_itself = (source == own_id) & (source_version == versions.to_numpy()[text]) & (shift == 0)
+    place = (dense_codes((dense_codes(source) << 32) + source_version) + 1 << 33) + shift
+    earlier = np.where(source < own_id, place, NONE)
 
     cuts, covering = _segments(hashes, family, (text << 32) + first, (text << 32) + last + 1)
     chosen = _earliest_agreed(covering, earlier, source, agreeing)
@@ -52,14 +54,14 @@ def join_intervals(hashes: int, agreeing: int, doc_ids: pa.Array, versions: pa.A
     main = np.stack([heads, np.append(heads[1:], len(run)), chosen[heads], np.logical_or.reduceat(is_open, heads)])
     main = main[:, (main[2] != NONE) | (main[3] > 0)]
 
-    overlaps = np.hstack(list(_overlaps(np.where(aligned[covering], covering, NONE), agreeing)))
+    overlaps = np.hstack(list(_overlaps(covering, agreeing)))
     (low, high, lead), windows = overlaps[:3], overlaps[2:]
     divided = (place[windows] != place[lead]).any(axis=0)
     passed_over = (earlier[lead] != NONE) & ((chosen_place[low] != place[lead]) | (run[low] != run[high - 1]))
     wanted = divided | passed_over
     bands = scramble((value[windows] + (centre[windows] - centre[lead])).view(np.uint64)).sum(axis=0).view(np.int64)
 
-    crowded = _crowded(np.where((aligned & (crowd > 2))[covering], covering, NONE), agreeing)
+    crowded = _crowded(np.where(crowd[covering] > 2, covering, NONE), agreeing)
     low, high, lead, is_open = np.hstack([main, np.stack([low, high, lead, np.zeros_like(lead)])[:, wanted], crowded])
     band = [pa.nulls(main.shape[1], pa.int64()), pa.array(bands[wanted], mask=~divided[wanted])]
     begin, window = cuts[low], pa.array(lead, mask=lead == NONE)
@@ -88,7 +90,7 @@ def _segments(hashes: int, family: np.ndarray, begins: np.ndarray, ends: np.ndar
 def _earliest_agreed(covering: np.ndarray, places: np.ndarray, sources: np.ndarray, agreeing: int) -> np.ndarray:
     """For each segment, a window that names the earliest source on whose place enough functions agree."""
     named = np.where(covering != NONE, places[covering], NONE)
-    agreed = (named != NONE) & (sum(named == other for other in named) >= agreeing)
+    agreed = (named != NONE) & (sum(abs(named - other) <= DRIFT for other in named) >= agreeing)
     earliest = np.where(agreed, sources[covering], np.iinfo(np.int64).max).argmin(axis=0)
     return np.where(agreed.any(axis=0), covering[earliest, np.arange(len(earliest))], NONE)
 

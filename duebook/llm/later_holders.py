@@ -1,8 +1,12 @@
 """The search for passages that match not the first holder of their min-hashes, but a later one.
 
 All holders of a min-hash meet, each with the words around it. A passage is verified against ever more of the earlier
-ones, until one matches or none is left. Only holders that cannot meet the rule are skipped. That keeps the work low
-where thousands of documents set one passage in surroundings of their own.
+ones, until one matches or none is left. Only holders that cannot meet the rule are skipped.
+
+Where thousands of documents set one passage in surroundings of their own, the holders are too many to meet. Two of them
+match either with the help of a shingle that few hold, or by common shingles alone. So the few holders of each rare
+shingle meet. And holders that differ only in rare shingles have one shape, whose first holder stands for all as a
+source. Such a crowd has few shapes, and costs a few rows per holder.
 """
 
 from __future__ import annotations
@@ -14,23 +18,24 @@ from typing import TYPE_CHECKING
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm.arrays import bounds_of, dense_codes, owners, ranges, run_starts, scramble
-from duebook.llm.frames import chunks
+from duebook.llm.arrays import as_lists, bounds_of, dense_codes, owners, ranges, run_starts, scramble
+from duebook.llm.frames import block_size, chunks, dealt_into_cells, with_computed
 from duebook.llm.words import Words
+from duebook.operators.mutations import stack
+from duebook.operators.skew import lookup_join
+from duebook.sources.scratch import materialize, materialize_and_measure
 
 if TYPE_CHECKING:
     from duebook.llm.repeated_passages import PassageRule
 
-# The `text` of the passages from `first` on that have a min-hash `value` at `centre`. The corpus has `crowd` such
-# windows. The `pending` passages, counted from `first`, still look for a match.
-CONTEXTS = "doc_id long, version int, value long, crowd long, centre int, first int, pending array<int>, text string"
+# The `text` of the passages from `first` on that have a min-hash `value` at `centre`. The `pending` passages, counted
+# from `first`, still look for a match.
+CONTEXTS = "doc_id long, version int, value long, centre int, first int, pending array<int>, text string"
 MATCHES = "doc_id long, version int, source_id long, source_version int, start int, end int"
-
-# The holders of a value are dealt into blocks of about this size, and every two blocks meet in a cell of their own.
-BLOCK_HOLDERS = 8192
+IN_CELL = ["cell", "doc_id", "version", "first", "centre", "pending", "text"]
 
 SEEKERS_PER_STEP = 1024
 PAIRS_PER_STEP = 4096
@@ -39,13 +44,8 @@ LONGEST_TURN = 64
 
 def match_later_holders(contexts: DataFrame, rule: PassageRule) -> DataFrame:
     """The `MATCHES` of the pending passages in `CONTEXTS` with earlier ones that have their value in the same place."""
-    blocks = F.ceil(F.col("crowd") / BLOCK_HOLDERS)
-    own = F.pmod(F.xxhash64("doc_id", "version", "first"), blocks)
-    other = (own + F.col("step")) % blocks
-    cell = F.xxhash64("value", F.least(own, other), F.greatest(own, other))
-    dealt = contexts.withColumn("step", F.explode(F.sequence(F.lit(1), F.greatest(blocks - 1, F.lit(1)))))
-    dealt = dealt.withColumn("cell", cell).drop("value", "crowd", "step").repartition("cell")
-    return dealt.sortWithinPartitions("cell", "doc_id", "version", "first").mapInArrow(partial(_search, rule), MATCHES)
+    cells = _cells(materialize(contexts, "contexts"), rule).repartition("cell")
+    return cells.sortWithinPartitions(IN_CELL[:4]).mapInArrow(partial(_search, rule), MATCHES)
 
 
 def similar(ones: np.ndarray, others: np.ndarray, percent: int) -> np.ndarray:
@@ -64,6 +64,52 @@ def similar(ones: np.ndarray, others: np.ndarray, percent: int) -> np.ndarray:
     return alike
 
 
+def _cells(contexts: DataFrame, rule: PassageRule) -> DataFrame:
+    """Deal the contexts into cells of bounded size, in which every passage meets a match if it has one."""
+    seekers = F.count_if(F.size("pending") > 0).alias("seekers")
+    sizes = contexts.groupBy("value").agg(F.count("*").alias("crowd"), seekers).withColumn("block", block_size("crowd"))
+    crowds, found = materialize_and_measure(sizes.where("crowd > block"), "crowds", {"values": F.count("*")})
+    whole = contexts.withColumn("cell", F.col("value"))
+    if not found["values"]:
+        return whole.select(IN_CELL)
+
+    crowded = materialize(_with_shapes(lookup_join(contexts, crowds.where("seekers > 0"), "value"), rule), "shapes")
+    shapes = crowded.groupBy("value", "shape").agg(F.min(F.struct("doc_id", "holder"))["holder"].alias("holder"))
+    shapes = materialize(shapes.select("value", "holder", F.lit(True).alias("stands_for_all")), "first-of-shape")
+    rows = lookup_join(crowded, shapes.groupBy("value").agg(F.count("*").alias("holders")), "value")
+    rows = rows.join(shapes.drop("value"), "holder", "left")
+    by_shape = dealt_into_cells(rows, "value", "holder", seeks=F.size("pending") > 0, holds=F.col("stands_for_all"))
+    parts = [
+        lookup_join(whole, crowds, "value", "left_anti"),
+        crowded.withColumn("cell", F.explode("meetings")),
+        by_shape.withColumn("pending", F.when(F.col("seeks"), F.col("pending")).otherwise(F.array())),
+    ]
+    return stack(part.select(IN_CELL) for part in parts)
+
+
+def _with_shapes(crowded: DataFrame, rule: PassageRule) -> DataFrame:
+    """Add to each `holder` its `shape`, and its `meetings`: a cell for each set of holders of a rare shingle."""
+
+    def tokenize(values: pa.Array, texts: pa.Array) -> list[pa.Array]:
+        shingles, bounds = Words(texts).shingles(rule.shingle_words)
+        return [as_lists(bounds, shingles.view(np.int64) + np.repeat(values.to_numpy(), np.diff(bounds)))]
+
+    crowded = crowded.withColumn("holder", F.xxhash64("doc_id", "version", "value", "centre", "first"))
+    crowded = materialize(with_computed(crowded, tokenize, ["value", "text"], "tokens array<long>"), "tokens")
+    postings = crowded.select("holder", "block", F.explode(F.array_distinct("tokens")).alias("token"))
+    meeting = F.when(F.count("*") <= F.max("block"), F.bit_xor("holder")).alias("meeting")
+    shared = postings.groupBy("token").agg(F.count("*").alias("holders"), meeting).where("holders > 1").drop("holders")
+    known = lookup_join(postings, materialize(shared, "shared"), "token").groupBy("holder")
+    common = F.collect_list(F.when(F.isnull("meeting"), F.col("token"))).alias("common")
+    rows = crowded.join(known.agg(common, F.collect_set("meeting").alias("meetings")), "holder")
+
+    def masked(token: Column) -> Column:
+        return F.when(F.array_contains("common", token), token).otherwise(F.array_position("tokens", token))
+
+    shape = F.xxhash64(F.col("centre") - F.col("first"), F.transform("tokens", masked))
+    return rows.withColumn("shape", shape).drop("tokens", "common")
+
+
 def _search(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in _whole_cells(batches):
         holders = _Holders(rows, rule)

@@ -10,6 +10,9 @@
    These few are grouped by a fingerprint, which makes the search complete for exact repeats.
 6. Any other passage without a match is verified against the later holders of its bands, until one matches or none
    that comes before it is left.
+
+A passage that has its min-hash several times is aligned on the first of them. One that only echoes an earlier passage
+of its own text takes no part in the search, and shares that one's fate.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.llm.arrays import as_lists, bounds_of, dense_codes, merge_spans, owners, ranges, run_starts, scramble, sums
-from duebook.llm.compact_windows import TIED, compact_windows
+from duebook.llm.compact_windows import compact_windows
 from duebook.llm.frames import carried, carry, deliver, flat_map, with_computed
 from duebook.llm.interval_join import INTERVAL, RUNS, join_intervals
 from duebook.llm.later_holders import CONTEXTS, match_later_holders, similar
@@ -41,7 +44,9 @@ PASSAGES_PER_STEP = 4096
 
 # A text is known by its id and a hash, which tells apart texts that share an id.
 TEXT_KEY = ["doc_id", "version"]
-WINDOWS = "windows array<struct<value: long, family: int, centre: int, first: int, last: int, leads: boolean>>"
+WINDOWS = (
+    "windows array<struct<value: long, family: int, centre: int, first: int, last: int, tied: boolean, leads: boolean>>"
+)
 TILES = "doc_id long, version int, tile int, text string"
 FINDINGS = (
     "doc_id long, version int, source_id long, source_version int, start int, end int, fingerprint long, near boolean"
@@ -83,13 +88,14 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
 
     Repeats within one document stay, and so do those between rows that share an id; repeated rows get the same result.
     A row without an id is compared with nothing, and a null text stays null. Other columns pass through unless a
-    result has their name.
+    result has their name. Texts of any length are searched whole, and an empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.hash("text").alias("version"), "text").dropna()
     repeats = materialize_alone(docs.sparkSession, lambda: _repeats(texts, rule), "repeats")
     rows = carry(docs, doc_id=F.col("doc_id").cast("long"), version=F.hash("text"))
     rows = large_lookup_join(rows, repeats, TEXT_KEY, "left").withColumn("text", carried(docs, "text"))
-    rows = with_computed(rows, _cut, ["text", "passages"], f"text string, n_words long, removed long, spans {SPANS}")
+    results = f"text string, n_words long, removed long, spans {SPANS}"
+    rows = with_computed(rows, partial(_cut, rule), ["text", "passages"], results)
     return deliver(
         rows,
         docs,
@@ -109,7 +115,7 @@ def _repeats(texts: DataFrame, rule: PassageRule) -> DataFrame:
     pieces = _with_tiles(candidates.where(F.isnull("crowd")).drop("band", "centre", "crowd"), tiles)
     findings = materialize(flat_map(pieces, partial(_verify, rule), FINDINGS), "findings")
     unmatched = findings.where(F.isnotnull("fingerprint")).drop("source_id", "source_version")
-    equal = lookup_join(unmatched, _first_holders(unmatched, "fingerprint").drop("crowd"), "fingerprint")
+    equal = lookup_join(unmatched, _first_holders(unmatched, "fingerprint"), "fingerprint")
     matches = findings.where(F.isnull("fingerprint")).unionByName(equal.where(F.col("source_id") < F.col("doc_id")))
     matches = materialize(matches.drop("fingerprint"), "matches")
     crowded = _crowded_tiles(candidates.where(F.isnotnull("crowd")), matches, tiles)
@@ -127,11 +133,11 @@ def _source_key() -> list[Column]:
     return [F.col("source_id").alias("doc_id"), F.col("source_version").alias("version")]
 
 
-def _first_holders(rows: DataFrame, key: str, *details: str, leads: Column | None = None) -> DataFrame:
-    """For every key that several documents hold: the first row that `leads`, as the source, and the `crowd` of all."""
+def _first_holders(rows: DataFrame, key: str, *details: str, leads: Column | None = None, **more: Column) -> DataFrame:
+    """For every key that several documents hold: the first row that `leads`, as the source, and `more` aggregates."""
     order = F.col("doc_id") if leads is None else F.when(leads, F.col("doc_id"))
     named = [F.min_by(name, order).alias(f"source_{name}") for name in ("version", *details)]
-    named.append(F.count("*").alias("crowd"))
+    named += [aggregate.alias(name) for name, aggregate in more.items()]
     holders = rows.groupBy(key).agg(F.min("doc_id").alias("source_id"), *named, F.max("doc_id").alias("latest"))
     return holders.where(F.col("source_id") < F.col("latest")).drop("latest")
 
@@ -139,7 +145,8 @@ def _first_holders(rows: DataFrame, key: str, *details: str, leads: Column | Non
 def _runs(texts: DataFrame, rule: PassageRule) -> DataFrame:
     windows = materialize(with_computed(texts, partial(_windows, rule), ["text"], WINDOWS).drop("text"), "windows")
     windows = windows.select(*TEXT_KEY, F.inline("windows"))
-    holders = materialize(_first_holders(windows, "value", "centre", leads=F.col("leads")), "holders")
+    crowd = F.sum(F.col("tied").cast("int") + 1)
+    holders = materialize(_first_holders(windows, "value", "centre", leads=F.col("leads"), crowd=crowd), "holders")
     intervals = lookup_join(windows, holders, "value").groupBy(TEXT_KEY).agg(F.collect_set(F.struct(*INTERVAL)))
     return flat_map(intervals, partial(join_intervals, rule.hashes, rule.agreeing), RUNS)
 
@@ -173,7 +180,7 @@ def _crowded_tiles(windows: DataFrame, matches: DataFrame, tiles: DataFrame) ->
     """The tiles that have crowded windows, each with those, with the matches known in it and with its words."""
     key, touched = [*TEXT_KEY, "tile"], F.sequence(*(F.shiftright(edge, TILE_BITS) for edge in ("first", "last")))
     windows = windows.withColumn("tile", F.explode(touched)).groupBy(key)
-    windows = windows.agg(F.collect_list(F.struct("band", "crowd", "centre", "first", "last")).alias("windows"))
+    windows = windows.agg(F.collect_list(F.struct("band", "centre", "first", "last")).alias("windows"))
     matches = matches.withColumn("tile", F.shiftright("start", TILE_BITS)).groupBy(key)
     matches = matches.agg(F.collect_list(F.struct("start", "end", "near")).alias("matches"))
     return windows.join(matches, key, "left").join(tiles, key).select(*key, "windows", "matches", "text")
@@ -196,16 +203,15 @@ def _windows(rule: PassageRule, texts: pa.Array) -> list[pa.Array]:
     """The compact windows of each text under every hash function. The first of a value in its text `leads`."""
     shingles, bounds = Words(texts).shingles(rule.shingle_words)
     families = [compact_windows(scramble(shingles + seed), bounds, rule.width) for seed in range(rule.hashes)]
-    value, centre, first, last = map(np.concatenate, zip(*families, strict=True))
-    text, tied = np.searchsorted(bounds, first, "right") - 1, centre == TIED
-    # Tied windows cannot be aligned, so they only meet each other.
-    value = value.view(np.int64) ^ tied
+    value, centre, first, last, tied = map(np.concatenate, zip(*families, strict=True))
+    text, value = np.searchsorted(bounds, first, "right") - 1, value.view(np.int64)
     fields = {
         "value": value,
         "family": owners([len(family.value) for family in families]),
-        "centre": np.where(tied, TIED, centre - bounds[text]),
+        "centre": centre - bounds[text],
         "first": first - bounds[text],
         "last": last - bounds[text],
+        "tied": tied,
         "leads": run_starts(np.maximum.accumulate(dense_codes(dense_codes(value) * len(bounds) + text))),
     }
     windows = pa.record_batch(fields).to_struct_array().take(np.argsort(text, kind="stable"))
@@ -272,7 +278,7 @@ def _contexts(rule: PassageRule, *columns: pa.Array) -> list:
     edges = zip(words.starts[low], words.ends[high + rule.words - 2], strict=True)
     return [
         *(column.take(row) for column in (doc_ids, versions)),
-        *(flat.field(name).take(kept) for name in ("band", "crowd", "centre")),
+        *(flat.field(name).take(kept) for name in ("band", "centre")),
         first[kept],
         as_lists(bounds_of(sums(pending, bounds_of(high - low))), ranges(0, high - low)[pending]),
         pa.array([words.data[start:end].tobytes() for start, end in edges], pa.binary()).view(pa.string()),
@@ -285,8 +291,26 @@ def _covered(low: np.ndarray, high: np.ndarray, starts: np.ndarray, ends: np.nda
     return high <= np.append(0, ends)[np.searchsorted(starts, low, "right")]
 
 
-def _cut(texts: pa.Array, passages: pa.Array) -> list:
+def _cut(rule: PassageRule, texts: pa.Array, passages: pa.Array) -> list:
     words = Words(texts)
     origins = words.bounds + np.arange(len(words.bounds))
-    removed, _, spans = merged_spans(words, origins, *unpack_spans(passages, origins))
+    starts, ends = unpack_spans(passages, origins)
+    is_cut = passages.value_lengths().fill_null(0).to_numpy() > 0
+    partly = np.flatnonzero(is_cut & ~_covered(origins[:-1], origins[:-1] + words.counts, starts, ends))
+    text, start = _equal_passages(rule, texts.take(partly), passages.take(partly))
+    echoes = origins[partly[text]] + start
+    removed, _, spans = merged_spans(words, origins, np.append(starts, echoes), np.append(ends, echoes + rule.words))
     return [without_spans(texts, spans), words.counts, removed, spans]
+
+
+def _equal_passages(rule: PassageRule, texts: pa.Array, passages: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the first word of every passage that equals a matched one of the same text."""
+    shingles, bounds = Words(texts).shingles(rule.shingle_words)
+    counts = np.maximum(np.diff(bounds) - rule.width + 1, 0)
+    text, at = owners(counts), ranges(bounds[:-1], counts)
+    prints = scramble((_fingerprints(shingles, at, rule.width) + text).view(np.uint64)) + shingles[at]
+    kinds = dense_codes(scramble(prints) + shingles[at + rule.width - 1])
+    starts, ends = unpack_spans(passages, bounds_of(counts))
+    matched = np.zeros(len(kinds), bool)
+    matched[kinds[ranges(starts, ends - starts - rule.words + 1)]] = True
+    return text[matched[kinds]], (at - bounds[text])[matched[kinds]]

@@ -8,8 +8,9 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from duebook.llm import later_holders
 from duebook.llm.arrays import bounds_of, scramble
-from duebook.llm.compact_windows import TIED, compact_windows
+from duebook.llm.compact_windows import compact_windows
 from duebook.llm.queries import passage_dedup
 from duebook.llm.repeated_passages import PassageRule, remove_repeated_passages
 from duebook.llm.words import Words
@@ -26,6 +27,8 @@ from tests.llm.corpus import (
 )
 from tests.support import data_folder
 
+PHRASES = st.lists(st.integers(0, 9), min_size=1, max_size=8)
+
 
 def cleaned(spark, texts, rule=PassageRule()):
     return remove_repeated_passages(frame(spark, numbered(texts)), rule).orderBy("doc_id").collect()
@@ -56,7 +59,7 @@ def assert_banded_repeats_are_gone(texts, result, rule):
         passages, due, allowed = [], set(), set()
         for start, run in enumerate(runs(shingles.tolist(), rule.width)):
             places = [int(scramble(np.array(run, np.uint64) + seed).argmin()) for seed in range(rule.hashes)]
-            least = frozenset((seed, at, run[at]) for seed, at in enumerate(places) if run.count(run[at]) == 1)
+            least = frozenset((seed, at, run[at]) for seed, at in enumerate(places))
             passages.append((run, own := frozenset(run), least))
             for other, old, old_least in earlier:
                 anchored = (run[0] in old or other[0] in own) and (run[-1] in old or other[-1] in own)
@@ -69,15 +72,19 @@ def assert_banded_repeats_are_gone(texts, result, rule):
 
 
 @settings(max_examples=300)
-@given(st.lists(st.lists(st.integers(0, 9), max_size=40), min_size=1, max_size=4), st.integers(1, 8))
-def test_every_passage_is_in_the_window_of_its_minimum(sequences, width):
+@given(st.lists(st.lists(st.tuples(PHRASES, st.integers(1, 9)), max_size=5), min_size=1, max_size=4), st.integers(1, 8))
+def test_every_passage_is_in_the_window_of_its_minimum_unless_it_is_an_echo(refrains, width):
+    sequences = [[value for phrase, times in own for value in phrase * times] for own in refrains]
     values = np.array([value for own in sequences for value in own], np.uint64)
-    bounds, expected = bounds_of(list(map(len, sequences))), []
-    for origin, own in zip(bounds, sequences):
-        for start, run in enumerate(runs(own, width), origin):
-            expected.append((start, min(run), start + run.index(min(run)) if run.count(min(run)) == 1 else TIED))
+    bounds = bounds_of(list(map(len, sequences)))
     windows = zip(*compact_windows(values, bounds, width), strict=True)
-    found = [(start, value, centre) for value, centre, low, high in windows for start in range(low, high + 1)]
+    found = [(start, value, centre) for value, centre, low, high, _ in windows for start in range(low, high + 1)]
+    covered, expected = {start for start, *_ in found}, []
+    for origin, own in zip(bounds, sequences):
+        passages = runs(own, width)
+        for start, run in enumerate(passages, origin):
+            if start in covered or run not in passages[: start - origin]:
+                expected.append((start, min(run), start + run.index(min(run))))
     assert found == expected
 
 
@@ -105,6 +112,52 @@ def test_passages_with_a_changed_word_are_found_though_no_run_of_fifty_is_equal(
     assert sum(row.n_removed_words >= 50 for row in result[60:]) >= 57
 
 
+def test_nine_in_ten_near_repeats_are_found_for_every_kind_of_edit(spark):
+    def passages(words):
+        return [(run, set(run)) for run in runs(runs(words, 5), 46)]
+
+    def near(one, other):
+        return any(
+            5 * len(own & old) >= 4 * len(own | old) and all(run[end] in old or was[end] in own for end in (0, -1))
+            for run, own in passages(one)
+            for was, old in passages(other)
+        )
+
+    random, pairs = Random(0), []
+    for seed in range(800):
+        kind, at = seed % 4, random.randrange(5, 47)
+        words = (prose(seed, 23).split() * 3)[:52] if kind == 3 else prose(seed, 52).split()
+        edit = [["changed"], ["added", words[at]], [], ["changed"]][kind]
+        pairs.append((words, [*words[:at], *edit, *words[at + 1 :]]))
+    result = cleaned(spark, [" ".join(words) for pair in pairs for words in pair])[1::2]
+    for kind in range(4):
+        due = [row.n_removed_words > 0 for pair, row in zip(pairs[kind::4], result[kind::4]) if near(*pair)]
+        assert len(due) > 190 and sum(due) >= 0.9 * len(due), kind
+
+
+def test_a_long_refrain_goes_whole_with_its_first_passages(spark):
+    refrain = prose(0, 23).split()
+    source = [*refrain * 2, "changed", *(refrain * 3)[1:]]
+    texts = [" ".join(source[8:85]), " ".join(refrain * 200)]
+    assert [row.n_removed_words for row in cleaned(spark, texts)] == [0, 4600]
+
+
+def test_twice_the_crowd_costs_twice_the_rows_in_cells_that_stay_small(spark, monkeypatch):
+    sizes, deal = [], later_holders._cells
+
+    def measured(*arguments):
+        cells = deal(*arguments)
+        sizes.append([count for _, count in cells.groupBy("cell").count().collect()])
+        return cells
+
+    monkeypatch.setattr(later_holders, "_cells", measured)
+    for crowd in (1500, 3000):
+        # Every two documents also share the word before the passage, and the later one must lose it.
+        texts = [f"{prose(seed, 30)} pair{seed // 2} {prose(-1 << 20, 60)} end{seed}" for seed in range(crowd)]
+        assert [row.n_removed_words for row in cleaned(spark, texts)] == [0, 61, *[60, 61] * (crowd // 2 - 1)]
+    assert sum(sizes[1]) < 2.2 * sum(sizes[0]) and max(sizes[1]) < 500
+
+
 def test_phrases_that_earlier_documents_use_do_not_hide_a_near_repeat(either):
     originals = [prose(seed, 80).split() for seed in range(60)]
     changed = [[prose(seed, seed), *words[:40], "changed", *words[41:]] for seed, words in enumerate(originals, 200)]
@@ -125,7 +178,7 @@ def test_an_edited_first_holder_does_not_hide_a_near_repeat(spark):
 
 
 def test_against_all_pairs_of_variants_across_tiles_and_blocks(large, monkeypatch):
-    monkeypatch.setattr("duebook.llm.later_holders.BLOCK_HOLDERS", 8)
+    monkeypatch.setattr("duebook.llm.frames.LEAST_BLOCK", 8)
     random, variants = Random(0), [prose(0, 90).split()]
     for _ in range(50):
         words = list(random.choice(variants))
