@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from enum import IntEnum
 from html import unescape
 
 from xxhash import xxh3_64_intdigest
@@ -19,8 +20,10 @@ LAYOUT = _names(
     "article aside blockquote center details dialog div dl fieldset figure footer form header main menu nav ol section "
     "table td th tr ul"
 )
-BLOCKS = LAYOUT | _names("address body br caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr li p pre summary")
+HEADINGS = _names("h1 h2 h3 h4 h5 h6")
+BLOCKS = LAYOUT | HEADINGS | _names("address body br caption dd dt figcaption hr li p pre summary")
 VOID = _names("area base body br col embed head hr html img input link meta param source track wbr")
+CONTROLS = _names("button select svg")
 UNRENDERED = "iframe|noscript|script|style|template|textarea|title"
 
 # An element ends any of these that was left open just before it.
@@ -28,16 +31,21 @@ ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}
 ENDS["tr"] = {"td", "th", "tr"}
 
 # How authors mark what surrounds an article: by element, and by a word in a class, an id or a role.
-FURNITURE_TAGS = _names("aside button dialog footer form header menu nav select svg")
+FURNITURE_TAGS = _names("aside dialog footer header menu nav")
 FURNITURE_WORDS = _names(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination "
     "popup promo related share sidebar social sponsor sponsored subscribe"
 )
+# The header of an article holds its headline.
+INNER_TAGS, INNER_WORDS = FURNITURE_TAGS - {"header"}, FURNITURE_WORDS - {"header"}
 # A class such as `has-sidebar` or `category-social` describes the page, not the element.
 STATE_WORDS = _names("category has no tag with")
-# One such as `content-sidebar-wrap` may hold the article as well as the sidebar.
-WRAPPER_WORDS = _names("container layout wrap wrapper")
+# Words that say where an element stands or what shape it has, but not what it is for.
+SHAPE_WORDS = _names(
+    "area bar block bottom box button buttons container inner item items left link links list main outer panel post "
+    "posts right section site slot top widget wrap wrapper"
+)
 
 MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
@@ -53,19 +61,33 @@ OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
-@dataclass(slots=True)
+class Mark(IntEnum):
+    """How plainly the markup calls an element furniture. A name such as `market-share` does so only in part."""
+
+    NONE = 0
+    HINT = 1
+    FORM = 2
+    FURNITURE = 3
+
+
+@dataclass(slots=True, eq=False)
 class Element:
     """A layout element. Its `key` is a hash of its path, and so the same on all pages of a site that have it.
 
-    `style` lists its children's tags and names. `furniture` and `main` are what the markup says about it, and it is
-    `headlined` if it is a first-level heading or has one as a child.
+    `style` lists its children's tags and names. It has a `mark` of its own, and is `doubted` by the plainest mark on or
+    around it. `declared` is the outermost article that it lies in, or else the main element. It is `headlined` if
+    it is a first-level heading or has one as a child, and it `leads` to either if it is one or holds one.
     """
 
     key: int
     parent: Element | None
-    furniture: bool = False
-    main: bool = False
+    mark: Mark = Mark.NONE
+    doubted: Mark = Mark.NONE
+    unseen: bool = False
+    declared: Element | None = None
+    tag: str = ""
     headlined: bool = False
+    leads: bool = False
     style: list[str] = field(default_factory=list)
     seen: dict[str, int] = field(default_factory=dict)
     chars: int = 0
@@ -94,6 +116,9 @@ class Outline:
             if text:
                 self._add_text(text)
         self._end_block()
+        for element in reversed(self.elements[1:]):
+            element.leads |= element.headlined or element.declared is element
+            element.parent.leads |= element.leads
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in BLOCKS:
@@ -106,22 +131,25 @@ class Outline:
             return
 
         element = self._stack[-1][1]
-        names, furniture, main = _described(tag, attributes, element.main)
-        furniture, main = furniture and self._use_markup, main and self._use_markup
-        if tag in BLOCKS:
+        names, mark, unseen, main = _described(tag, attributes, element.declared is not None)
+        if not self._use_markup:
+            mark, unseen, main = Mark.NONE, False, False
+        if tag in BLOCKS and not element.unseen:
             signature = f"{tag} {names}"
             element.style.append(signature)
             element.headlined |= tag == "h1"
-            if tag in LAYOUT or names or furniture:
+            if tag in LAYOUT or names or unseen:
                 turn = element.seen[signature] = element.seen.get(signature, 0) + (tag in LAYOUT)
-                # Some sites wrap whole pages in a form, from which only a main element can stand out.
-                furniture = furniture or (element.furniture and tag != "main")
-                key = key_of(f"{signature} {turn}", element.key)
-                element = Element(key, element, furniture, main or element.main, headlined=tag == "h1")
+                key, around = key_of(f"{signature} {turn}", element.key), element.declared
+                element = Element(key, element, mark, max(mark, element.doubted), unseen, around, tag)
+                element.headlined = tag == "h1"
+                if main and not unseen and not (around and around.tag == "article"):
+                    element.declared = element
                 self.elements.append(element)
-        elif furniture:
-            element = Element(0, None, furniture=True)
-        elif not self._open[tag]:
+        elif unseen or mark == Mark.FURNITURE:
+            # Part of a line is no branch of the tree, so there is nothing to weigh.
+            element = Element(0, None, unseen=True)
+        elif tag not in BLOCKS and not self._open[tag]:
             return
         self._stack.append((tag, element))
         self._open[tag] += 1
@@ -141,7 +169,7 @@ class Outline:
 
     def _add_text(self, text: str) -> None:
         element = self._stack[-1][1]
-        if not element.furniture:
+        if not element.unseen:
             self._pieces.append(text := unescape(text))
             self._holder = element
             if self._in_link:
@@ -160,15 +188,18 @@ def key_of(text: str, within: int) -> int:
     return xxh3_64_intdigest(text.encode(), within & (1 << 63) - 1) >> 1
 
 
-def _described(tag: str, attributes: str, in_main: bool) -> tuple[str, bool, bool]:
-    """An element's names without their digits, whether it is marked as furniture, and whether as the main content."""
+def _described(tag: str, attributes: str, in_main: bool) -> tuple[str, Mark, bool, bool]:
+    """An element's names without their digits, its mark, whether it shows no text, and whether it is main content."""
     given = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)} if attributes else {}
-    names = [NAME_WORD.findall(name) for kind in ("class", "id", "role") for name in given.get(kind, "").split()]
-    words = {word.lower() for name in names if name and name[0] not in STATE_WORDS for word in (*name, "".join(name))}
-    marks = words & FURNITURE_WORDS | {tag} & FURNITURE_TAGS
-    if words & WRAPPER_WORDS and "sidebar" not in ("".join(name).lower() for name in names):
-        marks -= {"sidebar"}
-    hidden = "hidden" in given or "style" in given and INVISIBLE.search(given["style"])
-    # The header of an article holds its headline.
-    furniture = bool(hidden or (marks - {"header"} if in_main else marks))
-    return " ".join(sorted(words)), furniture, tag in ("article", "main") or given.get("role") == "main"
+    tags, telling = (INNER_TAGS, INNER_WORDS) if in_main else (FURNITURE_TAGS, FURNITURE_WORDS)
+    mark, words = Mark.FURNITURE if tag in tags else Mark.FORM if tag == "form" else Mark.NONE, set()
+    for name in " ".join(given.get(kind, "") for kind in ("class", "id", "role")).split():
+        parts = [word.lower() for word in NAME_WORD.findall(name)]
+        if parts and parts[0] not in STATE_WORDS:
+            words.update(parts, ["".join(parts)])
+            if "".join(parts) in telling or (telling & set(parts) and set(parts) - SHAPE_WORDS <= telling):
+                mark = Mark.FURNITURE
+            elif telling & set(parts):
+                mark = max(mark, Mark.HINT)
+    unseen = tag in CONTROLS or "hidden" in given or "style" in given and INVISIBLE.search(given["style"])
+    return " ".join(sorted(words)), mark, bool(unseen), tag in ("article", "main") or given.get("role") == "main"

@@ -8,9 +8,8 @@ and Li, "Eliminating Noisy Information in Web Pages for Data Mining" (2003).
 A rotating advert reads differently on every page, but it fills a slot of the site's template: from the root down to
 it, presentation has next to no entropy. Such a branch matters only as far as it brings the site much new text.
 
-Entropy cannot tell reader comments from an article, and knows nothing of a site with one page. So what the markup
-declares as furniture has no importance from the start. What it only leaves outside its main content is in the tree
-like any other text, and weighs less if it is slight beside that content.
+Entropy cannot tell reader comments from an article, and knows nothing of a site with one page. So the markup weighs on
+the importances too, as `page_pruning` describes.
 
 A tree exists only as rows of counts by path, so no task holds a site.
 """
@@ -18,163 +17,113 @@ A tree exists only as rows of counts by path, so no task holds a site.
 from __future__ import annotations
 
 import string
-from collections import defaultdict
-from collections.abc import Mapping
-from dataclasses import dataclass
 from functools import partial
-from math import log
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from duebook.llm.frames import carried, carry, deliver, with_computed
-from duebook.llm.page_outline import Element, Outline, key_of
+from duebook.llm.page_outline import Element, Mark, Outline, key_of
+from duebook.llm.page_pruning import Branch, Pruning, content_blocks, main_text
 from duebook.llm.words import as_strings
 from duebook.operators.skew import large_lookup_join, lookup_join
 from duebook.sources.scratch import materialize, materialize_alone
 
 HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
 DIGITS = string.digits.encode()
-FEATURES = "features array<struct<node: long, feature: long, chars: long>>"
-
-# Entropies are scaled as if a site had at least this many pages, since fewer are little evidence.
-LEAST_PAGES = 8
-
-# Below this entropy, about 19 in 20 pages present an element in the same way.
-FIXED_STYLE = 0.2
-
-
-@dataclass(frozen=True)
-class Pruning:
-    """A branch goes if its importance is below `threshold` times the mean importance of the site's text.
-
-    Importance rests on content, and a varied presentation makes up at most `presentation_weight` of what that lacks.
-    A slot of the template loses importance in proportion as its new text per page falls short of `slot_share` times
-    that of the page's richest element. What stands with a headline, or in the declared main content, is no slot.
-    Text outside the declared content loses importance likewise, as it falls short of `slot_share` times that inside.
-
-    An element with over `max_link_share` of its text in links is a menu. Without `use_markup`, the names of elements
-    and classes say nothing, and the tree alone decides.
-    """
-
-    threshold: float = 0.8
-    presentation_weight: float = 0.1
-    slot_share: float = 0.2
-    max_link_share: float = 0.7
-    use_markup: bool = True
+OUTLINES = "story long, features array<struct<node: long, feature: long, chars: long, doubted: boolean>>"
 
 
 def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFrame:
     """Add to every row of `url` and `html` its main `text`: one line per block, with single spaces inside.
 
     Character references are decoded, and a line break element ends a block. Null html, like a page without an article,
-    gives an empty text. A page whose URL is null or has no host is judged on its own. Repeated rows count once and
-    get the same text. Other columns pass through unless one is named `text`.
+    gives an empty text, and a page of any length is read whole. A page whose URL is null or has no host is judged on
+    its own. Pages that tell the same story count once in the tree, and repeated rows get the same text. Other columns
+    pass through unless one is named `text`. An empty table gives no rows.
     """
-    host = F.regexp_extract(F.lower("url"), HOST, 1)
-    page, html = F.xxhash64("url", "html"), carried(pages, "html")
-    rows = carry(pages, page=page, site=F.when(host != "", F.xxhash64(host)).otherwise(page))
-    sources = rows.select("page", "site", html.alias("html"))
-    trees = materialize_alone(pages.sparkSession, lambda: _branches_by_page(sources, pruning), "style-trees")
+    rows, html = carry(pages, **_identities()), carried(pages, "html")
+    trees = materialize_alone(pages.sparkSession, lambda: _branches_by_page(pages, pruning), "style-trees")
 
     def extract(sites: pa.Array, texts: pa.Array, branches: pa.Array) -> list[list[str]]:
         columns = (sites.to_pylist(), as_strings(texts), branches.to_pylist())
-        return [[_main_text(*row, pruning) for row in zip(*columns, strict=True)]]
+        return [[_page_text(*row, pruning) for row in zip(*columns, strict=True)]]
 
     rows = large_lookup_join(rows, trees, "page", "left").withColumn("html", html)
     return deliver(with_computed(rows, extract, ["site", "html", "branches"], "text string"), pages, text=F.col("text"))
 
 
-def _branches_by_page(pages: DataFrame, pruning: Pruning) -> DataFrame:
-    """Merge the trees, and give every page the figures of its own elements and of its site as a whole."""
-    outlined = with_computed(pages, partial(_features, pruning), ["site", "html"], FEATURES)
-    outlined = materialize(outlined.drop("html").dropDuplicates(["page"]), "outlines")
-    counts = outlined.select("site", F.inline("features")).groupBy("site", "node", "feature", "chars").count()
+def style_trees(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFrame:
+    """The trees themselves: the figures of a `Branch` for every `site` and `node` that several pages have.
+
+    The row whose node is the site itself has the mean entropy of its text, without the furniture if that raises it.
+    """
+    return _merged(_outlined(pages, pruning))
+
+
+def _identities() -> dict[str, Column]:
+    host, page = F.regexp_extract(F.lower("url"), HOST, 1), F.xxhash64("url", "html")
+    return {"page": page, "site": F.when(host != "", F.xxhash64(host)).otherwise(page)}
+
+
+def _outlined(pages: DataFrame, pruning: Pruning) -> DataFrame:
+    rows = pages.select("url", "html").withColumns(_identities())
+    return with_computed(rows, partial(_features, pruning), ["site", "html"], OUTLINES).drop("url", "html")
+
+
+def _merged(outlined: DataFrame) -> DataFrame:
+    stories = outlined.groupBy("site", "story").agg(F.min_by("features", "page").alias("features"))
+    counts = stories.select("site", F.inline("features")).groupBy("site", "node", "feature", "chars", "doubted").count()
 
     # A block of text is spread evenly over the pages that hold it, so its entropy is the logarithm of their number.
+    def entropy(text: Column) -> Column:
+        return F.coalesce(F.try_divide(F.sum(text * F.log(count)), F.sum(text)), F.lit(0.0))
+
     count, text, styled = F.col("count"), F.col("count") * F.col("chars"), F.when(F.col("chars") == 0, F.col("count"))
+    of_site = F.least(entropy(text), entropy(F.when(~F.col("doubted"), text)))
     tree = counts.groupingSets([["site", "node"], ["site"]], "site", "node").agg(
         F.sum(styled).alias("pages"),
         (F.log(F.sum(styled)) - F.sum(styled * F.log(count)) / F.sum(styled)).alias("style_entropy"),
-        F.coalesce(F.try_divide(F.sum(text * F.log(count)), F.sum(text)), F.lit(0.0)).alias("text_entropy"),
+        F.when(F.grouping("node") == 1, of_site).otherwise(entropy(text)).alias("text_entropy"),
         F.try_divide(F.sum("chars"), F.sum(styled)).alias("new_chars"),
     )
-    tree = tree.where(F.col("pages") > 1).withColumn("node", F.coalesce("node", "site")).drop("site")
+    return tree.where(F.col("pages") > 1).withColumn("node", F.coalesce("node", "site"))
+
+
+def _branches_by_page(pages: DataFrame, pruning: Pruning) -> DataFrame:
+    """Merge the trees, and give every page the figures of its own elements and of its site as a whole."""
+    outlined = materialize(_outlined(pages, pruning), "outlines")
+    tree = materialize(_merged(outlined).drop("site"), "tree")
     nodes = outlined.select("page", F.explode(F.array_union(F.array("site"), "features.node")).alias("node"))
-    found = lookup_join(nodes, materialize(tree, "tree"), "node")
-    return found.groupBy("page").agg(F.collect_list(F.struct(*tree.columns)).alias("branches"))
+    found = lookup_join(nodes, tree, "node")
+    return found.groupBy("page").agg(F.collect_set(F.struct(*tree.columns)).alias("branches"))
 
 
 def _features(pruning: Pruning, sites: pa.Array, texts: pa.Array) -> list[list]:
     """What each page adds to its site's tree: the style of every element, with no characters, and every block."""
-    found = []
+    stories, found = [], []
     for site, html in zip(sites.to_pylist(), as_strings(texts), strict=True):
         outline = Outline(html, site, pruning.use_markup)
         styles = {element.key: key_of("|".join(element.style), 0) for element in outline.elements}
+        content = content_blocks(outline, pruning)
         # Without its digits, a line with a date or a counter in it recurs.
-        worded = ((element.key, text.encode().translate(None, DIGITS)) for element, text in _content(outline, pruning))
-        blocks = {(node, xxh3_64_intdigest(text) >> 1, len(text) + 1) for node, text in worded}
-        found.append([*((node, style, 0) for node, style in styles.items()), *blocks])
-    return [found]
-
-
-def _content(outline: Outline, pruning: Pruning) -> list[tuple[Element, str]]:
-    """The blocks that could belong to the article at all."""
-    share = pruning.max_link_share
-    return [(own, text) for own, text in outline.blocks if own.main or own.link_chars <= share * own.chars]
-
-
-def _slot_weights(outline: Outline, tree: Mapping[int, dict], pruning: Pruning) -> dict[int, float]:
-    """The elements of the site's template that bring little new text, each with the factor for its importance."""
-    root, *elements = outline.elements
-    if tree[root.key]["pages"] < LEAST_PAGES or tree[root.key]["style_entropy"] >= FIXED_STYLE:
-        return {}
-    template = {root.key}
-    for element in elements:
-        own, parent = tree[element.key], element.parent.key
-        fixed = own["style_entropy"] < FIXED_STYLE and 2 * own["pages"] > tree[parent]["pages"]
-        if fixed and parent in template and not (element.main or element.headlined):
-            template.add(element.key)
-    enough = pruning.slot_share * max(tree[element.key]["new_chars"] for element in outline.elements)
-    brought = ((key, tree[key]["new_chars"]) for key in template - {root.key})
-    return {key: chars / enough for key, chars in brought if chars < enough}
-
-
-def _main_text(site: int, html: str, branches: list[dict] | None, pruning: Pruning) -> str:
-    outline = Outline(html, site, pruning.use_markup)
-    blocks = _content(outline, pruning)
-    # An element that no other page has is all new.
-    tree = defaultdict(lambda: {"pages": 1, "style_entropy": 0.0, "text_entropy": 0.0, "new_chars": 0.0})
-    tree.update((branch["node"], branch) for branch in branches or [])
-    scale = log(max(tree[outline.elements[0].key]["pages"], LEAST_PAGES))
-    limit = pruning.threshold * (1 - tree[site]["text_entropy"] / scale) - 1e-9
-    slots = _slot_weights(outline, tree, pruning)
-
-    def importance(key: int, content: float) -> float:
-        return content + (1 - content) * pruning.presentation_weight * tree[key]["style_entropy"] / scale
-
-    chars, merit, important = defaultdict(int), defaultdict(float), set()
-    for element, text in blocks:
-        chars[element.key] += len(text)
-    contents = {key: (1 - tree[key]["text_entropy"] / scale) * slots.get(key, 1.0) for key in chars}
-    declared = {element.key for element, _ in blocks if element.main}
-    enough = pruning.slot_share * sum(chars[key] * contents[key] for key in declared)
-    outside = sum(size * contents[key] for key, size in chars.items() if key not in declared)
-    outside_weight = min(outside / enough, 1.0) if enough > 0 else 1.0
-    for key, size in chars.items():
-        content = contents[key] * (1.0 if key in declared else outside_weight)
-        merit[key] = size * content
-        if importance(key, content) >= limit:
-            important.add(key)
-    # From the leaves up, a branch is worth the mean of what it holds. Fixed wording inside an important one stays.
-    parents = {element.key: element.parent.key for element in outline.elements[1:]}
-    for key, parent in reversed(parents.items()):
-        if chars[key]:
-            whole = importance(key, merit[key] / chars[key])
-            chars[parent] += chars[key]
-            merit[parent] += chars[key] * whole
-            if whole >= limit:
-                important.add(key)
-    return "\n".join(text for element, text in blocks if element.key in important)
+        worded = ((element, text.encode().translate(None, DIGITS)) for element, text in content)
+        blocks = {(own.key, xxh3_64_intdigest(text) >> 1, len(text) + 1, bool(own.doubted)) for own, text in worded}
+        found.append([*((node, style, 0, False) for node, style in styles.items()), *blocks])
+        stories.append(_story(content))
+    return [stories, found]
+
+
+def _story(blocks: list[tuple[Element, str]]) -> int:
+    """A hash of a page's own text: its declared content if that is most of it, else all but its furniture."""
+    own = [(element, text) for element, text in blocks if element.doubted < Mark.FURNITURE] or blocks
+    whole, declared = "\n".join(text for _, text in own), "\n".join(text for element, text in own if element.declared)
+    return key_of(declared if 2 * len(declared) > len(whole) else whole, 0)
+
+
+def _page_text(site: int, html: str, rows: list[dict] | None, pruning: Pruning) -> str:
+    branches = {node: Branch(*figures) for node, *figures in map(dict.values, rows or [])}
+    site_entropy = branches.pop(site, Branch()).text_entropy
+    return main_text(Outline(html, site, pruning.use_markup), branches, site_entropy, pruning)

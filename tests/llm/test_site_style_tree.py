@@ -2,12 +2,15 @@
 
 import html
 import re
+from collections import Counter, defaultdict
+from math import log
 
 import pytest
 
 from duebook.llm.page_outline import Outline
+from duebook.llm.page_pruning import Branch, Pruning, main_text
 from duebook.llm.queries import page_texts
-from duebook.llm.site_style_tree import Pruning, extract_main_text
+from duebook.llm.site_style_tree import extract_main_text, style_trees
 from tests.llm.corpus import assert_clashes_survive, frame, prose, sample_rows, with_clashes
 from tests.support import data_folder
 
@@ -28,6 +31,11 @@ def texts(spark, pages, pruning=Pruning()):
     return [row.text for row in extract_main_text(rows, pruning).orderBy("page_id").collect()]
 
 
+def alone(markup):
+    """The lines of a page that is the only one of its site."""
+    return main_text(Outline(markup, site=1), {}, 0.0, Pruning()).split("\n")
+
+
 @pytest.mark.parametrize(
     ("markup", "blocks"),
     [
@@ -45,7 +53,7 @@ def texts(spark, pages, pruning=Pruning()):
     ids=lambda value: str(value)[:20],
 )
 def test_blocks_of_broken_and_marked_pages(markup, blocks):
-    assert [text for _, text in Outline(markup, site=1).blocks] == blocks
+    assert alone(markup) == blocks
 
 
 def test_entropy_alone_removes_what_a_site_repeats(either):
@@ -106,7 +114,91 @@ def test_a_story_beside_a_declared_teaser_stays_and_a_note_beside_a_declared_sto
 
 def test_a_wrapper_of_content_and_sidebar_is_no_furniture():
     markup = "<div class='content-sidebar-wrap'><article>a</article><div class='sidebar wrap'>b</div></div>"
-    assert [text for _, text in Outline(markup, site=1).blocks] == ["a"]
+    assert alone(markup) == ["a"]
+
+
+# Layouts of an article in three blocks, and of two blocks that do not belong to it.
+LAYOUTS = [
+    "<article class='post comments-open'><h1>{0}</h1><p>{1}<p>{2}</article><aside>{3}</aside>",
+    "<form><nav>{3}</nav><article><h1>{0}</h1><p>{1}<p>{2}</article><form>{4}</form></form>",
+    "<form><div class=menu>{3}</div><div><p>{0}<p>{1}<p>{2}</div></form>",
+    "<article><h2 id=related-work>{0}</h2><p>{1}<section id=market-share>{2}</section></article>",
+    "<div><h2 id=related-work>{0}</h2><p>{1}<section id=market-share>{2}</section></div>",
+    "<article><h1>{0}</h1><p>{1}<div class=share-buttons>{3}</div><p>{2}</article>",
+    "<article><p>{0}<p>{1}<p>{2}</article><div id=responses><p>{3}<p>{4}</div>",
+    "<main><h1>{0}</h1><article><p>{1}<p>{2}</article><ol><li><article>{3}</article></ol><p>{4}</main>",
+    "<div class=modal><article><p>{0}<p>{1}<p>{2}</article></div>",
+    "<div><p>{0}<p>{1}<p>{2}</div><div id=comments><article>{3}{3}{3}</article><article>{4}{4}{4}</article></div>",
+    "<div class=sidebar-layout><div><p>{0}<p>{1}<p>{2}</div><div class=sidebar>{3}</div></div>",
+]
+
+
+def sites(pages_each=12):
+    """The URL, the markup and the article of every page of one site per layout."""
+    for site, layout in enumerate(LAYOUTS):
+        for number in range(pages_each):
+            parts = [prose(1000 * site + 10 * number + part, size) for part, size in enumerate([6, 40, 30, 90, 90])]
+            markup = f"<div>{SLOGAN}</div>{layout.format(*parts)}<p>Page {number}"
+            yield f"http://site{site}.example/{number}", markup, "\n".join(parts[:3])
+
+
+@pytest.mark.parametrize("pages_each", [3, 12])
+def test_names_only_weigh_on_what_the_tree_finds(spark, pages_each):
+    pages = list(sites(pages_each))
+    assert texts(spark, [page[:2] for page in pages]) == [article for *_, article in pages]
+
+
+def test_an_article_under_two_addresses_keeps_the_only_quotation_of_its_site(spark):
+    bodies = [prose(number, 60) for number in range(10)] + [f"{prose(10, 60)}<blockquote>Made up</blockquote>"] * 2
+    pages = [(f"http://a.example/{n}", unmarked(f"<article>{body}</article>", n)) for n, body in enumerate(bodies)]
+    assert texts(spark, pages)[-2:] == [f"{prose(10, 60)}\nMade up"] * 2
+
+
+def test_a_slot_loses_weight_with_every_page_that_shows_it():
+    outline = Outline(f"<div>{prose(1, 3)}</div><div>{prose(2, 90)}</div>", site=1)
+
+    def kept(pages, threshold):
+        tree = {own.key: Branch(pages, 0.0, 0.0, own.chars) for own in outline.elements}
+        return prose(1, 3) in main_text(outline, tree, 0.0, Pruning(threshold=threshold))
+
+    assert [sum(kept(pages, threshold) for pages in range(1, 12)) for threshold in (0.95, 0.8, 0.5)] == [2, 4, 6]
+
+
+def plain_style_tree(markups, site):
+    """Merge the DOMs of one site in memory, and take each entropy from its definition."""
+
+    def entropy(counts):
+        return -sum(count / sum(counts) * log(count / sum(counts)) for count in counts)
+
+    styles, holders = defaultdict(dict), defaultdict(lambda: defaultdict(set))
+    for page, markup in enumerate(set(markups)):
+        outline = Outline(markup, site)
+        for element in outline.elements:
+            styles[element.key][page] = tuple(element.style)
+        for element, text in outline.blocks:
+            holders[element.key][re.sub("[0-9]", "", text).encode() + b"\n"].add(page)
+    tree = {}
+    for key, by_page in styles.items():
+        blocks = [(len(text), entropy([1] * len(pages))) for text, pages in holders[key].items() for _ in pages]
+        of_text = sum(size * own for size, own in blocks) / max(sum(size for size, _ in blocks), 1)
+        new_chars = sum(map(len, holders[key])) / len(by_page)
+        tree[key] = Branch(len(by_page), entropy(Counter(by_page.values()).values()), of_text, new_chars)
+    return {key: branch for key, branch in tree.items() if branch.pages > 1}
+
+
+def test_the_trees_equal_those_merged_in_memory(large):
+    pages = [page[:2] for page in sites()]
+    pages += [(f"http://varied.example/{n}", unmarked("<p>".join(prose(n, 1 + n % 3).split()), n)) for n in range(9)]
+    rows = frame(large, [(0, f"{url}{copy}", markup) for url, markup in pages for copy in "ab"], PAGES)
+    hosts = rows.selectExpr("parse_url(url, 'HOST') AS host").distinct().selectExpr("host", "xxhash64(host)").collect()
+    found = {node: Branch(*figures) for _, node, *figures in style_trees(rows).collect()}
+    extracted = {row.url: row.text for row in extract_main_text(rows).collect()}
+    for host, site in hosts:
+        own = {url: markup for url, markup in pages if f"//{host}/" in url}
+        tree, mean = plain_style_tree(own.values(), site), found.pop(site).text_entropy
+        assert all(found.pop(key) == pytest.approx(branch, abs=1e-9) for key, branch in tree.items())
+        assert all(extracted[f"{url}a"] == main_text(Outline(own[url], site), tree, mean, Pruning()) for url in own)
+    assert not found
 
 
 def test_a_site_that_serves_one_article_everywhere_keeps_it(spark):
