@@ -17,6 +17,7 @@ QUERIES = (
     queries.benchmark_overlap,
     queries.source_mix,
     queries.balanced_shards,
+    queries.conversation_digests,
     queries.conversation_prefixes,
     queries.whitened_embeddings,
 )

@@ -106,7 +106,7 @@ def with_canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS, *, reco
     A null role or text is empty, and one that is no string is kept as JSON. Of layouts that fit equally well, the
     first wins. No row is dropped: where the layout is `unreadable` (null or broken JSON) or `unknown`, the turns are
     null, and counting rows by fingerprint shows which layouts are worth declaring. Other columns pass through unless
-    a result has their name.
+    a result has their name. Records of any length are converted whole, and an empty table gives no rows.
     """
 
     def convert(texts: pa.Array) -> list:

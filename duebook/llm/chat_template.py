@@ -125,6 +125,7 @@ def format_chats(chats: DataFrame, template: Template = BRACKETS, *, continued:
 
     A row that is `continued` from another gets no mark to begin it, so a conversation's parts join up to its text.
     Null turns give nulls, and a null role or text is empty. Other columns pass through unless a result has their name.
+    Texts of any length are formatted whole, and an empty table gives no rows.
     """
 
     def render(turns: list[dict] | None, follows: bool) -> tuple:

@@ -50,7 +50,8 @@ def find_benchmark_text(
     strings; and the merged `spans` of code points, which `cut_spans` removes.
 
     Null texts have no words. An item without an id is found but not listed, and repeated items are listed once. Every
-    row is judged on its own. Other columns pass through unless a result has their name.
+    row is judged on its own, and whole, however long. Other columns pass through unless a result has their name.
+    An empty table gives no rows, and an empty benchmark no hits.
     """
     if window < 1:
         raise ValueError("a window has at least one word")

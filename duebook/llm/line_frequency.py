@@ -48,6 +48,7 @@ def apply_line_rules(docs: DataFrame, limits: LineLimits = LineLimits(), *, host
     Equal texts count as one document, so a text is not boilerplate for being copied, and repeated rows get the same
     verdict. Null is a host like any other, and an id like any other. A null text stays null and fails the basic rules.
     Lines without a letter or digit always stay. Other columns pass through unless a result has their name.
+    Texts of any length are judged whole, and an empty table gives no rows.
     """
     cuts = materialize_alone(docs.sparkSession, lambda: _frequent_lines(docs, host, limits), "frequent-lines")
     described = with_text_statistics(docs, limits.min_words)

@@ -50,7 +50,8 @@ def mix_sources(
     stream does not reach, or whose source has no weight, gets one row that is not `selected`.
 
     Null is a source like any other. Rows that agree in id, source and text, null or not, are one document. Other
-    columns pass through unless a result has their name.
+    columns pass through unless a result has their name. The length of a text plays no part, and an empty table gives
+    no rows.
     """
     if block_rows < 1 or epochs < 1:
         raise ValueError("block_rows and epochs must be at least 1")

@@ -82,7 +82,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add to every row the `score` of its whole `text`, from 0 to 1, and the label `predicted` from it.
 
     `top_passage` says which of its `n_passages`, counted from 0, got the most attention; of ties, the first. A null or
-    empty text is one passage without words. Other columns pass through unless a result has their name.
+    empty text is one passage without words. Other columns pass through unless a result has their name. Repeated rows
+    get the same score, and an empty table gives no rows.
     """
 
     def score(texts: pa.Array) -> list[np.ndarray]:

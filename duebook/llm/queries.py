@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from duebook.llm.archive_reader import read_web_archives, resolve_revisits
 from duebook.llm.archive_writer import write_web_archives
 from duebook.llm.chat_layouts import with_canonical_turns
-from duebook.llm.chat_template import format_chats, read_chats
+from duebook.llm.chat_template import format_chats, gather_turns, read_chats
 from duebook.llm.decontamination import find_benchmark_text
 from duebook.llm.digests import digest_ids, digest_parts
+from duebook.llm.frames import carried, carry, deliver
 from duebook.llm.line_frequency import apply_line_rules
 from duebook.llm.mixing import mix_sources
 from duebook.llm.near_duplicates import Resemblance, near_duplicate_groups
@@ -51,6 +52,14 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     return score_quality(docs.withColumn("held_out", held_out), model).drop("text")
 
 
+def conversation_digests(spark: SparkSession, source: str) -> DataFrame:
+    """Format every conversation, and digest what reads back from its formatted text."""
+    parts = gather_turns(corpus_table(spark, source, "conversations"))
+    messages = F.transform("turns", lambda turn: F.struct(turn["role"].alias("role"), turn["text"].alias("content")))
+    records = parts.withColumn("record", F.to_json(F.struct(messages.alias("messages"))))
+    return chat_digests(records.drop("turns"), in_parts=True)
+
+
 def chat_digests(records: DataFrame, *, in_parts: bool = False) -> DataFrame:
     """Format JSON records of any known layout, and digest what reads back from the formatted text of each `conv_id`.
 
@@ -83,10 +92,21 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
 
 def balanced_shards(spark: SparkSession, source: str, *, shards: int = 8) -> DataFrame:
     """Cut the documents, in order of id, into shards of near-equal bytes that keep equal texts together."""
-    return shard_manifest(corpus_table(spark, source, "documents"), shards, F.col("doc_id"))
+    return _manifest(corpus_table(spark, source, "documents"), shards, F.col("doc_id")).drop("place")
+
+
+def shard_documents(docs: DataFrame, shards: int, order: Column) -> DataFrame:
+    """Whole documents, each with its `size`, `text_crc32`, `shard` and `slot`. `order` must differ for every row.
+
+    The cuts are found on digests, so the texts themselves are shuffled only once.
+    """
+    rows = materialize(carry(docs, place=order), "placed")
+    texts = rows.select("place", *(carried(docs, name).alias(name) for name in ("doc_id", "text")))
+    placed = rows.join(_manifest(texts, shards, F.col("place")).hint("shuffle_hash"), "place")
+    return deliver(placed, docs, **{name: F.col(name) for name in ("size", "text_crc32", "shard", "slot")})
 
 
-def shard_manifest(docs: DataFrame, shards: int, order: Column) -> DataFrame:
+def _manifest(docs: DataFrame, shards: int, order: Column) -> DataFrame:
     """The shard and slot of every document, with its size and a checksum of its text. Null has no bytes."""
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(
@@ -98,7 +118,7 @@ def shard_manifest(docs: DataFrame, shards: int, order: Column) -> DataFrame:
     )
     assigned = assign_shards(rows, shards, size=F.col("size"), group=F.col("digest"), order=F.col("place"))
     law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return assigned.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+    return assigned.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown, "place")
 
 
 def near_duplicates(spark: SparkSession, source: str, *, rule: Resemblance = Resemblance(shingle_words=2)) -> DataFrame:

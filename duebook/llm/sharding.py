@@ -43,6 +43,7 @@ def assign_shards(
 
     A null or negative size counts as 0. Repeated rows get a slot each. Other columns pass through unless a result has
     their name; they are shuffled along, so leave out wide ones that are not needed, and group by a digest of a text.
+    A group is never split, however large, and an empty table gives no rows.
     """
     if shards < 1 or fanout < 2:
         raise ValueError("there must be at least one shard, and a fanout of at least 2")

@@ -1,11 +1,13 @@
 """Each stage of the corpus pipeline removes what was planted for it, and nothing else."""
 
 from collections import Counter
+from zlib import crc32
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_TEXTS, edited, frame, prose, with_clashes
+from tests.llm.corpus import ODD_TEXTS, edited, frame, prose, sample_rows, with_clashes
 from tests.support import data_folder
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -55,7 +57,24 @@ def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
-def test_on_the_sample_corpus(spark):
-    rows = corpus_pipeline.run(spark, data_folder("sf0.01")).collect()
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:])
+def test_the_later_stages_take_odd_rows_too(spark, tmp_path, name, stage):
+    rows = [(doc_id, text, None) for doc_id, text in enumerate([*ODD_TEXTS, prose(1, 100_000)])]
+    rows += [(None, None, None), rows[3]]
+    write_corpus(spark, tmp_path, rows)
+    result = stage(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path))
+    expected = rows[:-1] if name in ("near_dedup", "mixing") else rows
+    assert Counter(map(tuple, result.select("doc_id", "text", "source").collect())) == Counter(expected)
+
+
+def test_the_shards_of_the_sample_corpus_hold_its_cleaned_texts_in_slot_order(spark, tmp_path):
+    rows = corpus_pipeline.run(spark, data_folder("sf0.01"), f"{tmp_path}/shards").collect()
     assert 600 < len(rows) == len({row.doc_id for row in rows}) == len({row.text_crc32 for row in rows})
-    assert {row.shard for row in rows} == set(range(8))
+    checksums, originals = {(row.shard, row.slot): row.text_crc32 for row in rows}, sample_rows("documents", "text")
+    stored = {
+        (shard, slot): text
+        for shard in range(8)
+        for slot, text in enumerate(pq.read_table(sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet")))["text"])
+    }
+    assert {place: crc32(text.as_py().encode()) for place, text in stored.items()} == checksums
+    assert {(row.text,) for row in rows} - set(originals)

@@ -1,15 +1,20 @@
 """The attention network's gradients, what it attends to, and its accuracy on held-out documents."""
 
+import re
 import zlib
+from collections import Counter
+from itertools import pairwise
+from math import ceil, exp, log1p, sqrt, tanh
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from duebook.llm.gated_attention import GatedAttention, Training
-from duebook.llm.quality_classifier import encode_passages, fit_quality_model, score_quality
+from duebook.llm.quality_classifier import BYTE_KINDS, WORD_BUCKETS, encode_passages, fit_quality_model, score_quality
 from duebook.llm.queries import quality_scores
-from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, frame, numbered, prose, sample_rows, with_clashes
+from duebook.llm.words import Words
+from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, frame, numbered, prose, runs, sample_rows, with_clashes
 from tests.support import data_folder
 
 LABELS = "doc_id long, quality int"
@@ -29,6 +34,58 @@ def model(spark):
     return fit_quality_model(frame(spark, docs), frame(spark, labels, LABELS), training=Training(steps=400))
 
 
+def plain_features(text, passage_words):
+    """The features of each passage of one text, word by word."""
+    data = (text or "").encode() + b"\n"
+    found = list(re.finditer(rb"[^\x20\x09-\x0D]+", data))
+    words, count = [word[0] for word in found], max(ceil(len(found) / passage_words), 1)
+    triples = Counter(runs(words, 3))
+    repeated = {at + step for at, triple in enumerate(runs(words, 3)) if triples[triple] > 1 for step in range(3)}
+    for first, end in pairwise(number * len(words) // count for number in range(count + 1)):
+        own, size = words[first:end], max(end - first, 1)
+        piece = data[found[first].start() if first else 0 : found[end].start() if end < len(words) else None]
+        kinds = Counter(next((n for n, kind in enumerate(BYTE_KINDS, 1) if chr(byte) in kind), 0) for byte in piece)
+        buckets = Counter(int(Words(pa.array([word])).hashes()[0]) % WORD_BUCKETS for word in own)
+        yield [
+            *(sqrt(kinds[kind] / len(piece)) for kind in range(len(BYTE_KINDS) + 1)),
+            *(sqrt(buckets[bucket] / size) for bucket in range(WORD_BUCKETS)),
+            len(set(own)) / size,
+            len(repeated.intersection(range(first, end))) / size,
+            *map(log1p, (sum(map(len, own)) / size, len(own), len(words))),
+        ]
+
+
+def plain_score(network, passages):
+    """Gated attention pooling, one number at a time."""
+
+    def dot(values, weights):
+        return sum(value * float(weight) for value, weight in zip(values, weights, strict=True))
+
+    def layer(values, name):
+        return [dot(values, column) for column in network.weights[name].T]
+
+    def sigmoid(value):
+        return 1 / (1 + exp(-value))
+
+    weighted = []
+    for features in passages:
+        scaled = [(value - mean) / spread for value, mean, spread in zip(features, network.mean, network.spread)]
+        encoded = [tanh(own + bias) for own, bias in zip(layer(scaled, "encoder"), network.weights["encoder_bias"])]
+        gated = [tanh(own) * sigmoid(gate) for own, gate in zip(layer(encoded, "content"), layer(encoded, "gate"))]
+        weighted.append((exp(dot(gated, network.weights["relevance"])), dot(encoded, network.weights["output"])))
+    mean = sum(attention * own for attention, own in weighted) / sum(attention for attention, _ in weighted)
+    return sigmoid(mean + network.weights["output_bias"][0])
+
+
+def test_features_and_scores_equal_those_of_plain_loops(spark, model):
+    texts = [*ODD_TEXTS, *(f"{spoiled(seed, seed, place=2)} {prose(0, 7 * seed)}" for seed in range(1, 6))]
+    expected = [list(plain_features(text, model.passage_words)) for text in texts]
+    features, sizes = encode_passages(pa.array(texts), model.passage_words)
+    assert sizes.tolist() == list(map(len, expected)) and np.allclose(features, np.concatenate(expected), atol=1e-6)
+    scores = [row.score for row in score_quality(frame(spark, numbered(texts)), model).orderBy("doc_id").collect()]
+    assert scores == pytest.approx([plain_score(model.network, passages) for passages in expected], rel=1e-3)
+
+
 def test_gradients_match_finite_differences():
     random, sizes, labels = np.random.default_rng(0), np.array([3, 1, 4]), np.array([1.0, 0.0, 0.0])
     features = random.normal(size=(8, 5))
