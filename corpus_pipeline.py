@@ -4,7 +4,8 @@ Every stage takes the documents that the one before it kept. Each result is writ
 a lost executor costs part of one stage and never the stages before it.
 
 Null and empty texts go at the first stage, and repeated rows at the second. A null id, language or source is no
-reason to drop a row. Further columns pass through all stages but the last, and an empty corpus gives no shards.
+reason to drop a row. Every stage reads texts of any length whole, gives no rows for an empty table, and passes further
+columns through; the last replaces those that are named like its results.
 """
 
 from __future__ import annotations
@@ -18,8 +19,9 @@ from duebook.llm.decontamination import find_benchmark_text
 from duebook.llm.line_frequency import apply_line_rules
 from duebook.llm.mixing import mix_sources
 from duebook.llm.near_duplicates import drop_near_duplicates
-from duebook.llm.queries import corpus_table, shard_manifest
-from duebook.sources.scratch import materialize_alone
+from duebook.llm.queries import corpus_table, shard_documents
+from duebook.llm.sharding import write_shards
+from duebook.sources.scratch import materialize_alone, scratch_path
 
 SHARDS = 8
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -32,29 +34,42 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group whose five-word shingles overlap by 80% or more."""
+    """Keep the lowest id of each group whose five-word shingles overlap by 80% or more.
+
+    Null and empty texts are copies of nothing, and stay. Of rows that share an id, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the benchmark. Cutting only the quotation would leave the answer beside it."""
+    """Drop the documents that quote the benchmark. Cutting only the quotation would leave the answer beside it.
+
+    Null and empty texts quote nothing, and repeated rows stay or go together.
+    """
     judged = find_benchmark_text(_plain(docs), corpus_table(spark, sf_dir, "benchmark"))
     return _as_documents(judged.where(~F.col("contaminated")), docs)
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Damp the largest sources, and sort what is selected into the interleaved stream."""
+    """Damp the largest sources, and sort what is selected into the interleaved stream.
+
+    A null or empty text is a document like any other, and repeated rows are one. Null is a source of its own.
+    """
     return _as_documents(mix_sources(_plain(docs)).where("selected").orderBy("position"), docs)
 
 
 def sharding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the stream, in the order in which it is stored, into shards that each have the same mix."""
+    """Cut the stream, in the order in which it is stored, into shards that each have the same mix.
+
+    Adds `size`, `text_crc32`, `shard` and `slot`. Every row gets a slot, equal texts share a shard, and a null text
+    counts as empty.
+    """
     stored_order = F.struct(
         F.input_file_name().alias("file"),
         F.input_file_block_start().alias("block"),
         F.monotonically_increasing_id().alias("row"),
     )
-    return shard_manifest(docs, SHARDS, stored_order)
+    return shard_documents(docs, SHARDS, stored_order)
 
 
 STAGES = [
@@ -66,12 +81,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in a folder, and return the shard and slot of each one that is left."""
-    docs = corpus_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the documents in a folder, write the shards, and return their rows as stored.
+
+    `output` must be a new folder. It gets a folder `shard=<n>` for each shard, whose files in name order hold the
+    cleaned documents in slot order. Without it, the shards go to scratch space and last as long as the session.
+    """
+    docs, output = corpus_table(spark, sf_dir, "documents"), output or scratch_path(spark, "shards")
     for name, stage in STAGES:
         docs = materialize_alone(spark, partial(stage, spark, docs, sf_dir), name)
-    return docs
+    write_shards(docs, output)
+    return spark.read.schema(docs.schema).parquet(output)
 
 
 def _plain(docs: DataFrame) -> DataFrame:
