@@ -93,9 +93,9 @@ def prefix_sums(rows: DataFrame, order: Sequence[str], running: Mapping[str, Col
     return totals_by_ranges(rows.withColumn("_whole", F.lit(0)), "_whole", order, running).drop("_whole")
 
 
-def block_size(rows: str) -> Column:
+def block_size(rows: str, least: int = LEAST_BLOCK) -> Column:
     """How many of a key's rows share a block. It grows with their square root, and so does the number of blocks."""
-    return F.least(F.greatest(F.ceil(F.sqrt(F.col(rows) * LEAST_BLOCK / 8)), F.lit(LEAST_BLOCK)), F.lit(LARGEST_BLOCK))
+    return F.least(F.greatest(F.ceil(F.sqrt(F.col(rows) * least / 8)), F.lit(least)), F.lit(LARGEST_BLOCK))
 
 
 def dealt_into_cells(rows: DataFrame, key: str, member: str, *, seeks: Column, holds: Column) -> DataFrame:

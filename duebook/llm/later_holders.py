@@ -37,6 +37,12 @@ CONTEXTS = "doc_id long, version int, value long, centre int, first int, pending
 MATCHES = "doc_id long, version int, source_id long, source_version int, start int, end int"
 IN_CELL = ["cell", "doc_id", "version", "first", "centre", "pending", "text"]
 
+# The holders of a value meet in one cell if they are no more than these.
+LEAST_CROWD = 256
+
+# A shingle is common if so many of the sampled holders have it. One that a whole block holds is all but sure to be.
+SAMPLED_PER_BLOCK, COMMON_FROM = 16, 6
+
 SEEKERS_PER_STEP = 1024
 PAIRS_PER_STEP = 4096
 LONGEST_TURN = 64
@@ -67,7 +73,8 @@ def similar(ones: np.ndarray, others: np.ndarray, percent: int) -> np.ndarray:
 def _cells(contexts: DataFrame, rule: PassageRule) -> DataFrame:
     """Deal the contexts into cells of bounded size, in which every passage meets a match if it has one."""
     seekers = F.count_if(F.size("pending") > 0).alias("seekers")
-    sizes = contexts.groupBy("value").agg(F.count("*").alias("crowd"), seekers).withColumn("block", block_size("crowd"))
+    sizes = contexts.groupBy("value").agg(F.count("*").alias("crowd"), seekers)
+    sizes = sizes.withColumn("block", block_size("crowd", LEAST_CROWD))
     crowds, found = materialize_and_measure(sizes.where("crowd > block"), "crowds", {"values": F.count("*")})
     whole = contexts.withColumn("cell", F.col("value"))
     if not found["values"]:
@@ -81,14 +88,17 @@ def _cells(contexts: DataFrame, rule: PassageRule) -> DataFrame:
     by_shape = dealt_into_cells(rows, "value", "holder", seeks=F.size("pending") > 0, holds=F.col("stands_for_all"))
     parts = [
         lookup_join(whole, crowds, "value", "left_anti"),
-        crowded.withColumn("cell", F.explode("meetings")),
+        crowded.join(_meetings(crowded), "holder").withColumn("cell", F.explode("meetings")),
         by_shape.withColumn("pending", F.when(F.col("seeks"), F.col("pending")).otherwise(F.array())),
     ]
     return stack(part.select(IN_CELL) for part in parts)
 
 
 def _with_shapes(crowded: DataFrame, rule: PassageRule) -> DataFrame:
-    """Add to each `holder` its `shape`, and its `meetings`: a cell for each set of holders of a rare shingle."""
+    """Add to each `holder` its `rare` shingles, and its `shape`: a hash of its text with those left blank.
+
+    A sample says which shingles are common. That steers where holders meet, and no match depends on it.
+    """
 
     def tokenize(values: pa.Array, texts: pa.Array) -> list[pa.Array]:
         shingles, bounds = Words(texts).shingles(rule.shingle_words)
@@ -96,22 +106,31 @@ def _with_shapes(crowded: DataFrame, rule: PassageRule) -> DataFrame:
 
     crowded = crowded.withColumn("holder", F.xxhash64("doc_id", "version", "value", "centre", "first"))
     crowded = materialize(with_computed(crowded, tokenize, ["value", "text"], "tokens array<long>"), "tokens")
-    postings = crowded.select("holder", "block", F.explode(F.array_distinct("tokens")).alias("token"))
-    meeting = F.when(F.count("*") <= F.max("block"), F.bit_xor("holder")).alias("meeting")
-    shared = postings.groupBy("token").agg(F.count("*").alias("holders"), meeting).where("holders > 1").drop("holders")
-    known = lookup_join(postings, materialize(shared, "shared"), "token").groupBy("holder")
-    common = F.collect_list(F.when(F.isnull("meeting"), F.col("token"))).alias("common")
-    rows = crowded.join(known.agg(common, F.collect_set("meeting").alias("meetings")), "holder")
+    sample = crowded.where(F.pmod("holder", "block") < SAMPLED_PER_BLOCK)
+    counts = sample.select("value", F.explode(F.array_distinct("tokens")).alias("token")).groupBy("value", "token")
+    common = counts.count().where(F.col("count") >= COMMON_FROM).groupBy("value")
+    common = materialize(common.agg(F.collect_list("token").alias("common")), "common")
+    rare = F.array_except("tokens", F.coalesce("common", F.array()))
 
-    def masked(token: Column) -> Column:
-        return F.when(F.array_contains("common", token), token).otherwise(F.array_position("tokens", token))
+    def blanked(token: Column) -> Column:
+        return F.when(F.array_contains("rare", token), F.array_position("rare", token)).otherwise(token)
 
-    shape = F.xxhash64(F.col("centre") - F.col("first"), F.transform("tokens", masked))
+    shape = F.xxhash64(F.col("centre") - F.col("first"), F.transform("tokens", blanked))
+    rows = lookup_join(crowded, common, "value", "left").withColumn("rare", rare)
     return rows.withColumn("shape", shape).drop("tokens", "common")
 
 
+def _meetings(crowded: DataFrame) -> DataFrame:
+    """For each `holder` its `meetings`: a cell for every set of holders with which it shares a rare shingle."""
+    postings = crowded.select("holder", F.explode("rare").alias("token")).repartition("token")
+    sets = postings.groupBy("token").agg(F.sort_array(F.collect_set("holder")).alias("holders"))
+    sets = sets.where(F.size("holders") > 1).select("holders", F.xxhash64("holders").alias("cell")).distinct()
+    members = sets.select("cell", F.explode("holders").alias("holder"))
+    return members.groupBy("holder").agg(F.collect_list("cell").alias("meetings"))
+
+
 def _search(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in _whole_cells(batches):
+    for rows in filter(len, map(_searchable, _whole_cells(batches))):
         holders = _Holders(rows, rule)
         seekers = holders.seekers(rows["pending"])
         for step in range(0, len(seekers), SEEKERS_PER_STEP):
@@ -126,6 +145,13 @@ def _search(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             yield pa.record_batch(keys + span, ["doc_id", "version", "source_id", "source_version", "start", "end"])
 
 
+def _searchable(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """The rows of the cells in which a pending passage has any row before it."""
+    opens_cell = run_starts(rows["cell"].to_numpy())
+    cell, seeks = np.cumsum(opens_cell), (rows["pending"].value_lengths().to_numpy() > 0) & ~opens_cell
+    return rows.filter(np.bincount(cell, seeks)[cell] > 0)
+
+
 def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut sorted rows into chunks that divide no cell."""
     held = []

@@ -27,7 +27,7 @@ from tests.llm.corpus import (
 )
 from tests.support import data_folder
 
-PHRASES = st.lists(st.integers(0, 9), min_size=1, max_size=8)
+REFRAINS = st.lists(st.tuples(st.lists(st.integers(0, 9), min_size=1, max_size=8), st.integers(1, 9)), max_size=5)
 
 
 def cleaned(spark, texts, rule=PassageRule()):
@@ -72,7 +72,7 @@ def assert_banded_repeats_are_gone(texts, result, rule):
 
 
 @settings(max_examples=300)
-@given(st.lists(st.lists(st.tuples(PHRASES, st.integers(1, 9)), max_size=5), min_size=1, max_size=4), st.integers(1, 8))
+@given(st.lists(REFRAINS, min_size=1, max_size=4), st.integers(1, 24))
 def test_every_passage_is_in_the_window_of_its_minimum_unless_it_is_an_echo(refrains, width):
     sequences = [[value for phrase, times in own for value in phrase * times] for own in refrains]
     values = np.array([value for own in sequences for value in own], np.uint64)
@@ -178,7 +178,7 @@ def test_an_edited_first_holder_does_not_hide_a_near_repeat(spark):
 
 
 def test_against_all_pairs_of_variants_across_tiles_and_blocks(large, monkeypatch):
-    monkeypatch.setattr("duebook.llm.frames.LEAST_BLOCK", 8)
+    monkeypatch.setattr("duebook.llm.later_holders.LEAST_CROWD", 8)
     random, variants = Random(0), [prose(0, 90).split()]
     for _ in range(50):
         words = list(random.choice(variants))
