@@ -9,6 +9,7 @@ Deng, "Near-Duplicate Sequence Search at Scale for Large Language Model Memoriza
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -61,12 +62,13 @@ def _tree_levels(values: np.ndarray, bounds: np.ndarray, width: int) -> Iterator
     Yields for each node where its subtree begins, its own place, the next place of the same value in its subtree,
     and where the subtree ends. Equal minima form a chain, which is taken in one step.
     """
-    begins, ends = bounds[:-1], bounds[1:]
+    begins, ends, possible = bounds[:-1], bounds[1:], _possible_minima(values, width)
     while (wide := ends - begins >= width).any():
         begins, ends = begins[wide], ends[wide]
-        places, cuts = ranges(begins, ends - begins), bounds_of(ends - begins)
+        low, high = np.searchsorted(possible, begins), np.searchsorted(possible, ends)
+        places, cuts = possible[ranges(low, high - low)], bounds_of(high - low)
         inside = values[places]
-        least = np.flatnonzero(inside == np.repeat(np.minimum.reduceat(inside, cuts[:-1]), ends - begins))
+        least = np.flatnonzero(inside == np.repeat(np.minimum.reduceat(inside, cuts[:-1]), high - low))
         subtree, centres = np.searchsorted(cuts, least, "right") - 1, places[least]
         heads = run_starts(subtree)
         tails = np.roll(heads, -1)
@@ -74,3 +76,17 @@ def _tree_levels(values: np.ndarray, bounds: np.ndarray, width: int) -> Iterator
         rivals = np.where(tails, ends[subtree], np.roll(centres, -1))
         yield np.stack([left, centres, rivals, ends[subtree]])
         begins, ends = np.concatenate([left, centres[tails] + 1]), np.concatenate([centres, ends])
+
+
+def _possible_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """The places, about a tenth of all, that could hold the minimum of a passage and so become a node.
+
+    Half of any passage lies to one side of its minimum, and takes in the next two whole blocks there.
+    """
+    block = (width // 2 + 1) // 3
+    if not block or len(values) < width:
+        return np.arange(len(values))
+    whole = values[: len(values) // block * block].reshape(-1, block)
+    least = np.pad(reduce(np.minimum, whole.T), (2, 3))
+    pairs = np.minimum(least[:-1], least[1:])
+    return np.flatnonzero(values <= np.repeat(np.maximum(pairs[:-3], pairs[3:]), block)[: len(values)])
