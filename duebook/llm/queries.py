@@ -92,7 +92,12 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
 
 def balanced_shards(spark: SparkSession, source: str, *, shards: int = 8) -> DataFrame:
     """Cut the documents, in order of id, into shards of near-equal bytes that keep equal texts together."""
-    return _manifest(corpus_table(spark, source, "documents"), shards, F.col("doc_id")).drop("place")
+    return shard_manifest(corpus_table(spark, source, "documents"), shards, F.col("doc_id"))
+
+
+def shard_manifest(docs: DataFrame, shards: int, order: Column) -> DataFrame:
+    """The shard and slot of every document, with its size and a checksum of its text. Null has no bytes."""
+    return _manifest(docs, shards, order).drop("place")
 
 
 def shard_documents(docs: DataFrame, shards: int, order: Column) -> DataFrame:
@@ -107,7 +112,6 @@ def shard_documents(docs: DataFrame, shards: int, order: Column) -> DataFrame:
 
 
 def _manifest(docs: DataFrame, shards: int, order: Column) -> DataFrame:
-    """The shard and slot of every document, with its size and a checksum of its text. Null has no bytes."""
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(
         "doc_id",
