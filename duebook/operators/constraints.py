@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, NumericType, StructField
 
 from duebook.functions.money import total
+from duebook.operators.bitmaps import possibly_repeated
 from duebook.operators.lookups import overall
 from duebook.operators.skew import Keys, key_list, with_key_aggregates
 from duebook.sources.schemas import TEXT, Table
@@ -41,6 +42,12 @@ def repeated_keys(rows: DataFrame, key: Keys) -> DataFrame:
     return repeats.distinct().groupBy(*key_list(key), "row_count").agg(F.count("*").alias("versions"))
 
 
+def count_repeated_ids(rows: DataFrame, number: str) -> int:
+    """How many non-null ids several rows hold. If none does, a word for every 64 consecutive ids is all it shuffles."""
+    ids = rows.select(number).dropna()
+    return 0 if possibly_repeated(ids, number).isEmpty() else repeated_keys(ids, number).count()
+
+
 def oversized_values(rows: DataFrame, widths: Mapping[str, int], keep: Sequence[str]) -> DataFrame:
     """One row per value whose UTF-8 bytes exceed its column's width, with the `keep` columns of its row.
 

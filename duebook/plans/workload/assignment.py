@@ -18,7 +18,7 @@ from duebook.functions.money import or_zero, total
 from duebook.functions.national_id import format_national_id
 from duebook.functions.rules import Decision, decide
 from duebook.functions.text import full_name, join_text, slice_text
-from duebook.operators.constraints import repeated_keys, violation_counts
+from duebook.operators.constraints import count_repeated_ids, violation_counts
 from duebook.operators.lookups import join_codes
 from duebook.operators.ordering import in_order, number_rows
 from duebook.sources.schemas import BIGINT, TEXT, VISITS, Table
@@ -150,8 +150,8 @@ def recreate_assignments(
             release.enforce_widths(ASSIGNMENTS)
         written = release.replace(ASSIGNMENTS, rows, {"total": total("total_aten_medicas"), **checks})
         found = {check: written.pop(check) for check in checks}
-        ids = release.read(ASSIGNMENTS).select(*ASSIGNMENTS.key)
-        found["id_med_scomun is repeated"] = repeated_keys(ids, ASSIGNMENTS.key).count()
+        stored = release.read(ASSIGNMENTS)
+        found["id_med_scomun is repeated"] = count_repeated_ids(stored, "id_med_scomun")
         violations = {check: count for check, count in found.items() if count}
         if violations:
             release.revert(ASSIGNMENTS)
@@ -161,7 +161,7 @@ def recreate_assignments(
         figures = {"report_year": year, "peak": peak, **written, "published": not violations, "violations": violations}
         release.record(run, figures)
     log.info("assignments for %(report_year)d: %(rows)d doctors below the peak of %(peak)d visits", figures)
-    return rows if violations else release.read(ASSIGNMENTS), figures
+    return rows if violations else stored, figures
 
 
 def community_service(

@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from duebook.functions.rules import Decision
 from duebook.plans.visits.episodes import patient_care_episodes
@@ -57,6 +58,17 @@ def test_a_violation_is_reported_and_keeps_the_previous_table(spark, extracts, o
     assert warehouse.read(ASSIGNMENTS).count() == (4 if violations else 5)
 
 
+def test_repeated_ids_are_counted_and_block_the_publication(spark, extracts, output, monkeypatch):
+    def misnumbered(rows, order, name):
+        return rows.withColumn(name, F.least("med_run", F.lit(30)))
+
+    monkeypatch.setattr("duebook.plans.workload.assignment.number_rows", misnumbered)
+    community_service(spark, extracts(**CLINIC), output)
+    stored = Warehouse(spark, output).snapshot()
+    assert stored.journal["assignments/2023"]["violations"] == {"id_med_scomun is repeated": 1}
+    assert not stored.has(ASSIGNMENTS)
+
+
 def test_an_episode_ends_after_more_than_thirty_days(either, extracts):
     times = ["2023-01-01", "2023-01-01", "2023-01-31", "2023-03-02 00:00:01"]
     visits = [(index, 1, 1, [7, None, 8, None][index % 4], times[index % 4]) for index in range(16)]
