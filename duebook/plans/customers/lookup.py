@@ -1,14 +1,8 @@
-"""Point lookups in the bank's history: from a printed national id, or a loan number, to the closing instalments.
-
-An extract is in no useful order, and a printed id is not even one of its columns, so any question scans it all.
-The store holds each table in ranges of the key that it is asked by, sorted, with a Bloom filter. A few keys then
-cost a page each, and a long list one pass over the ranges that it touches.
-"""
+"""Point lookups in the bank's history: from a printed national id, or a loan number, to the closing instalments."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,49 +11,36 @@ from duebook.errors import Refusal
 from duebook.functions.rules import first_match
 from duebook.operators.lookups import ACCEPTED, NOT_FOUND, last_row_per_key, match_exactly_one
 from duebook.operators.skew import lookup_join
-from duebook.plans.loyalty.scoring import members
-from duebook.session import side_by_side
-from duebook.sources.schemas import BIGINT, INSTALMENTS, LOAN, LOANS, TEXT, Table
+from duebook.plans.customers.history import (
+    CUSTOMERS_BY_ID,
+    INSTALMENTS_BY_LOAN,
+    LOANS_BY_CUSTOMER,
+    LOANS_BY_NUMBER,
+    holds_history,
+    store_history,
+    with_id_hash,
+)
+from duebook.sources.schemas import LOAN
 from duebook.sources.scratch import materialize
 from duebook.sources.tables import Source, Sources, literal_rows
 from duebook.sources.warehouse import Snapshot, Warehouse
 
-# `id_hash` is the printed id as a whole number that can be cut into ranges. The text itself still decides a match.
-CUSTOMERS_BY_ID = Table(
-    "customers_by_national_id", {"id_hash": BIGINT, "run_cliente": TEXT, "nro_cliente": BIGINT}, sought_by="id_hash"
-)
-LOANS_BY_CUSTOMER = Table("loan_numbers_by_customer", {"nro_cliente": BIGINT, LOAN: BIGINT}, sought_by="nro_cliente")
-LOANS_BY_NUMBER = Table("loans_by_number", LOANS.columns, sought_by=LOAN)
-INSTALMENTS_BY_LOAN = Table("instalments_by_loan", INSTALMENTS.columns, sought_by=LOAN)
-
 CLOSING_TERMS = ("fecha_venc_cuota", "valor_cuota")
 ANSWER = ("outcome", "nro_cliente", LOAN, "nro_cuota", *CLOSING_TERMS)
 
 
-def store_history(sources: Sources, warehouse: Warehouse) -> None:
-    """Build the store from an extract. Its tables are one release, so a stop leaves the previous store whole."""
-    contents = [
-        (CUSTOMERS_BY_ID, _hashed(members(sources))),
-        (LOANS_BY_CUSTOMER, sources.loans.dropna(subset="nro_cliente")),
-        (LOANS_BY_NUMBER, sources.loans),
-        (INSTALMENTS_BY_LOAN, sources.instalments),
-    ]
-    with warehouse.release() as release:
-        written = side_by_side(warehouse.spark, *(partial(release.replace_ranges, *pair) for pair in contents))
-        release.record("lookup-store", {table.name: size["rows"] for (table, _), size in zip(contents, written)})
-
-
 def find_by_national_id(store: Snapshot, ids: DataFrame) -> DataFrame:
     """Answer each distinct, non-empty `run_cliente`, exactly as it was typed.
 
     An id that names one customer gives a row per loan, as in `find_by_loan`, or a single one with `no_loans`.
     Any other id gives one row that says `not_found` or `ambiguous`.
     """
-    asked = materialize(_hashed(ids.select("run_cliente").where(F.col("run_cliente") != "").distinct()), "asked")
+    asked = materialize(with_id_hash(ids.select("run_cliente").where(F.col("run_cliente") != "").distinct()), "asked")
     matched = match_exactly_one(asked, store.seek(CUSTOMERS_BY_ID, asked), "run_cliente", ["nro_cliente"])
     matched = materialize(matched.select("run_cliente", "outcome", "nro_cliente"), "matched")
     named = matched.where(F.col("outcome") == ACCEPTED).drop("outcome")
-    loans = materialize(lookup_join(store.seek(LOANS_BY_CUSTOMER, named), named, "nro_cliente"), "loans")
+    loans = store.seek(LOANS_BY_CUSTOMER, named).select("nro_cliente", LOAN)
+    loans = materialize(lookup_join(loans, named, "nro_cliente"), "loans")
     loanless = matched.join(loans.select("run_cliente").distinct(), "run_cliente", "left_anti")
     loanless = loanless.replace(ACCEPTED, "no_loans", "outcome")
     answers = _with_closing_instalment(store, loans).unionByName(loanless, allowMissingColumns=True)
@@ -94,7 +75,7 @@ def customer_loan_lookup(
     if national_ids is not None and loans is not None:
         raise Refusal("ask for national ids or for loans, not for both")
     sources, warehouse = Sources.of(spark, source), Warehouse(spark, output)
-    if rebuild or not warehouse.snapshot().has(CUSTOMERS_BY_ID):
+    if rebuild or not holds_history(warehouse.snapshot()):
         store_history(sources, warehouse)
     if loans is not None:
         return find_by_loan(warehouse.snapshot(), literal_rows(spark, zip(loans), f"{LOAN} long"))
@@ -103,10 +84,6 @@ def customer_loan_lookup(
     return find_by_national_id(warehouse.snapshot(), sources.loyalty_requests)
 
 
-def _hashed(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("id_hash", F.xxhash64("run_cliente"))
-
-
 def _with_closing_instalment(store: Snapshot, loans: DataFrame) -> DataFrame:
     closing = last_row_per_key(store.seek(INSTALMENTS_BY_LOAN, loans), LOAN, "nro_cuota", CLOSING_TERMS)
     holders = F.col("holders")

@@ -14,10 +14,10 @@ from duebook.defaults import PROCESS_DATE
 from duebook.functions.money import or_zero
 from duebook.functions.rules import first_match
 from duebook.functions.text import mentions
-from duebook.operators.lookups import ACCEPTED, AMBIGUOUS, NOT_FOUND, join_codes, last_row_per_key, narrow
+from duebook.operators.lookups import ACCEPTED, AMBIGUOUS, NOT_FOUND, join_codes, last_row_per_key
 from duebook.operators.skew import lookup_join, sample_together
 from duebook.plans.loyalty.scoring import loans_of_year
-from duebook.sources.schemas import LOAN, RATE
+from duebook.sources.schemas import INSTALMENTS, LOAN, LOANS, RATE
 from duebook.sources.tables import Source, Sources
 
 
@@ -82,7 +82,7 @@ def assess_requests(
     `waived`, which it is for customers who took several loans last year. With `one_per_loan`,
     requests that compete for a loan are all rejected, because a batch gives them no order.
     """
-    last_years = narrow(loans_of_year(sources.loans, as_of.year - 1), requests, "nro_cliente")
+    last_years = loans_of_year(sources.around_keys(LOANS, requests, "nro_cliente"), as_of.year - 1)
     borrowing = last_years.groupBy("nro_cliente").count()
     sample_together(requests, "nro_cliente", LOAN)
     rows = lookup_join(requests.distinct(), borrowing, "nro_cliente", "left", census=requests)
@@ -113,10 +113,10 @@ def assess_requests(
 def _named_loans(requests: DataFrame, sources: Sources) -> DataFrame:
     """The requested loans of a known product: their `owner`, their last instalment and if they are `contested`."""
     named = requests.groupBy(LOAN).agg((F.min("request_id") != F.max("request_id")).alias("contested"))
-    loans = narrow(sources.loans, requests, LOAN).withColumnRenamed("nro_cliente", "owner")
+    loans = sources.around_keys(LOANS, requests, LOAN).withColumnRenamed("nro_cliente", "owner")
     loans = join_codes(loans, sources.products, "cod_credito")
     number, *details = LAST_INSTALMENT
-    closing = last_row_per_key(narrow(sources.instalments, requests, LOAN), LOAN, number, details)
+    closing = last_row_per_key(sources.around_keys(INSTALMENTS, requests, LOAN), LOAN, number, details)
     return named.join(loans, LOAN).join(closing.withColumnsRenamed(LAST_INSTALMENT), LOAN, "left")
 
 

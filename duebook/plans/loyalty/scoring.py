@@ -12,9 +12,8 @@ from duebook.functions.money import or_zero, total, whole_units
 from duebook.functions.national_id import format_national_id
 from duebook.functions.rules import first_match, pick
 from duebook.functions.text import full_name, is_one_of, null_if_empty
-from duebook.operators.lookups import join_codes, match_exactly_one, narrow, with_totals
+from duebook.operators.lookups import join_codes, match_exactly_one, with_totals
 from duebook.sources.schemas import BIGINT, CUSTOMERS, LOANS, TEXT, Table
-from duebook.sources.sizes import is_small
 from duebook.sources.tables import Sources
 
 POINTS = Table(
@@ -69,10 +68,11 @@ class PointsRule:
 CURRENT_RULE = PointsRule()
 
 
-def members(sources: Sources) -> DataFrame:
-    """The customers who take part: those of a known type, with their id and name as printed."""
+def members(sources: Sources, among: DataFrame | None = None) -> DataFrame:
+    """The customers who take part, of all or `among` some: those of a known type, with id and name as printed."""
+    customers = sources.customers if among is None else among
     name = full_name("pnombre", "snombre", "appaterno", "apmaterno")
-    return join_codes(sources.customers, sources.customer_types, "cod_tipo_cliente").select(
+    return join_codes(customers, sources.customer_types, "cod_tipo_cliente").select(
         "nro_cliente",
         "numrun",
         format_national_id("numrun", "dvrun").alias("run_cliente"),
@@ -104,9 +104,9 @@ def score_everyone(sources: Sources, year: int, rule: PointsRule = CURRENT_RULE)
 
 def score_wanted(wanted: DataFrame, sources: Sources, rule: PointsRule = CURRENT_RULE) -> DataFrame:
     """Add the columns of the points table to distinct pairs of `nro_cliente` and `loan_year`."""
-    loans, customers = (narrow(table, wanted, "nro_cliente") for table in (sources.loans, members(sources)))
+    loans, customers = (sources.around_keys(table, wanted, "nro_cliente") for table in (LOANS, CUSTOMERS))
     borrowed = wanted.join(yearly_borrowing(loans).drop("loans"), ["nro_cliente", "loan_year"], "left")
-    return _priced(borrowed.join(customers, "nro_cliente"), rule)
+    return _priced(borrowed.join(members(sources, customers), "nro_cliente"), rule)
 
 
 def resolve_requests(requests: DataFrame, sources: Sources) -> DataFrame:
@@ -114,12 +114,7 @@ def resolve_requests(requests: DataFrame, sources: Sources) -> DataFrame:
 
     The national id must be typed exactly as it is printed; nothing is cleaned.
     """
-    candidates = members(sources)
-    if not is_small(sources.customers):
-        # The number before the dash lets the scan skip customers; the whole text still decides.
-        numbers = requests.select(F.regexp_extract("run_cliente", "^(-?[0-9]+)-", 1).try_cast("long").alias("numrun"))
-        named = narrow(sources.customers, numbers, "numrun").unionByName(sources.customers.where(F.isnull("numrun")))
-        candidates = members(sources.replacing(CUSTOMERS, named))
+    candidates = members(sources, sources.around_national_ids(requests))
     return match_exactly_one(requests.distinct(), candidates, "run_cliente", ["nro_cliente"], census=requests)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -16,19 +18,39 @@ from duebook.sources.scratch import reusable
 from duebook.sources.warehouse import Release, Snapshot
 
 
-def rejects_table(name: str, requests: Table) -> Table:
+@dataclass(frozen=True)
+class DecisionLog:
+    """The decisions of a stream, in key ranges: a batch opens and rewrites only those of its own requests.
+
+    All deliveries of a request are equal, so each table may be stored by any whole-number column of the request.
+    """
+
+    granted: Table
+    refused: Table
+
+    def undecided(self, requests: DataFrame, stored: Snapshot) -> DataFrame:
+        """The requests that are in neither table."""
+        decided = [stored.seek(table, requests) for table in (self.granted, self.refused) if stored.has(table)]
+        return _without(requests, _ids(decided)) if decided else requests
+
+    def record(self, release: Release, outcomes: DataFrame) -> None:
+        """Add the accepted requests to one table, and the rejected ones with their reason to the other."""
+        side_by_side(
+            release.spark,
+            partial(release.merge, self.granted, accepted(outcomes)),
+            partial(release.merge, self.refused, rejected(outcomes)),
+        )
+
+
+def rejects_table(name: str, requests: Table, sought_by: str | None = None) -> Table:
     """Declare a table of rejected requests: the request as delivered, and the reason."""
-    return Table(name, {**requests.columns, "reason": TEXT}, requests.key)
+    return Table(name, {**requests.columns, "reason": TEXT}, requests.key, sought_by=sought_by)
 
 
 def undecided(requests: DataFrame, stored: Snapshot, *decisions: Table) -> DataFrame:
     """The requests whose id is in none of the stored tables of earlier decisions."""
-    decided = [stored.read(table).select("request_id") for table in decisions if stored.has(table)]
-    if not decided:
-        return requests
-    fresh = lookup_join(requests, narrow(stack(decided), requests, "request_id"), "request_id", "left_anti")
-    # Once stored, a few new requests in a long log are known to be few, and can narrow the other tables.
-    return reusable(fresh, "requests")
+    decided = [stored.read(table) for table in decisions if stored.has(table)]
+    return _without(requests, narrow(_ids(decided), requests, "request_id")) if decided else requests
 
 
 def record_decisions(release: Release, outcomes: DataFrame, granted: Table, refused: Table) -> None:
@@ -54,3 +76,12 @@ def outcome_counts() -> dict[str, Column]:
     """Aggregates that count the accepted and the rejected requests."""
     passed = F.col("outcome") == ACCEPTED
     return {"accepted": F.count_if(passed), "rejected": F.count_if(~passed)}
+
+
+def _ids(decisions: Sequence[DataFrame]) -> DataFrame:
+    return stack(rows.select("request_id") for rows in decisions)
+
+
+def _without(requests: DataFrame, decided: DataFrame) -> DataFrame:
+    # Once stored, a few new requests in a long log are known to be few, and can narrow the other tables.
+    return reusable(lookup_join(requests, decided, "request_id", "left_anti"), "requests")

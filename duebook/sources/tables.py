@@ -12,8 +12,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from duebook.functions.text import null_if_empty
+from duebook.operators.lookups import narrow
 from duebook.sources import schemas
 from duebook.sources.schemas import Table
+from duebook.sources.sizes import is_small
 
 
 def blank_to_null(rows: DataFrame, table: Table) -> DataFrame:
@@ -88,6 +90,18 @@ class Sources:
         """A part of a dated table that includes the year's rows: all of it, unless the source is stored by year."""
         return self.table(table)
 
+    def around_keys(self, table: Table, batch: DataFrame, key: str) -> DataFrame:
+        """A part of a table that includes the rows of a batch's keys. Unless it is in their order, all is scanned."""
+        return narrow(self.table(table), batch, key)
+
+    def around_national_ids(self, requests: DataFrame) -> DataFrame:
+        """A part of the customers that includes all of a known type whose printed id is a `run_cliente`."""
+        if is_small(self.customers):
+            return self.customers
+        # The number before the dash lets the scan skip customers.
+        numbers = requests.select(F.regexp_extract("run_cliente", "^(-?[0-9]+)-", 1).try_cast("long").alias("numrun"))
+        return narrow(self.customers, numbers, "numrun").unionByName(self.customers.where(F.isnull("numrun")))
+
     def sql(self, query: str, **parameters: Any) -> DataFrame:
         """Run Spark SQL in which `{cliente}` stands for a source table and `:name` for a bound parameter."""
         tables = {table.name: self.table(table) for table in schemas.SOURCE_TABLES if f"{{{table.name}}}" in query}

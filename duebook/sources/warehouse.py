@@ -31,7 +31,7 @@ from pyspark.sql.types import StructType
 
 from duebook.errors import ConcurrentRelease, Refusal, ValueTooWide
 from duebook.functions.rules import any_of
-from duebook.operators.constraints import too_wide
+from duebook.operators.constraints import checksum, too_wide
 from duebook.operators.mutations import align_by_name, delete_by_key, stack, update_by_key, upsert_by_key
 from duebook.operators.ranges import LOWEST, even_cuts, is_any_of, with_range
 from duebook.operators.skew import lookup_join
@@ -111,6 +111,8 @@ class Snapshot:
 
     def seek(self, table: Table, keys: DataFrame) -> DataFrame:
         """The rows whose `range_key` occurs in `keys`. Only their ranges are opened, and for a few keys their pages."""
+        if not self.has(table):
+            return self.read(table)
         key, wanted = table.range_key, keys.select(table.range_key).dropna().distinct()
         listed = sorted(value for (value,) in wanted.limit(MAX_LISTED_KEYS + 1).collect())
         if len(listed) > MAX_LISTED_KEYS:
@@ -190,6 +192,28 @@ class Release(Snapshot):
             uncut.remove()
         return figures
 
+    def refresh(self, table: Table, rows: DataFrame) -> Figures:
+        """Like `replace_ranges`, but a range that holds the right rows already keeps its files.
+
+        Ranges are compared by checksum, so the only rows that are shuffled are those `written` anew.
+        """
+        if not self.has(table):
+            figures = self.replace_ranges(table, rows)
+            return {**figures, "written": figures["rows"]}
+        table.require(rows.schema)
+        key, lows = table.range_key, self._lows(table)
+
+        def summed_up(side: DataFrame) -> set[tuple[int, int, str]]:
+            ranges = with_range(side, key, lows, RANGE).groupBy(RANGE)
+            return set(ranges.agg(F.count("*"), checksum(table.columns)).collect())
+
+        held, wanted = summed_up(self._scan(table, self._extendable(table))), summed_up(rows)
+        total = sum(count for _, count, _ in wanted)
+        sizes = {low: 0 for low, *_ in held - wanted} | {low: count for low, count, _ in wanted - held}
+        if sizes:
+            self._exchange_ranges(table, sizes, self._rows_in(rows, key, lows, sizes), rows, total)
+        return {"rows": total, "written": sum(sizes.values())}
+
     def merge(self, table: Table, rows: DataFrame, key: Sequence[str] | None = None) -> None:
         """Replace all stored rows of each key that occurs in `rows`, and keep the others."""
         if not self.has(table):
@@ -217,17 +241,12 @@ class Release(Snapshot):
         sizes = self._keys_per_range(table, keys)
         if not sizes:
             return
-        size = self._range_rows(sum(part.rows for part in parts) + sum(sizes.values()))
+        total = sum(part.rows for part in parts) + sum(sizes.values())
         touched = self._in_ranges(table, sizes)
         for part in touched:
             sizes[part.low] += part.rows
-        stored, lows = self._scan(table, touched), set(sizes)
-        if crowded := [low for low, rows in sizes.items() if rows > 2 * size]:
-            placed = with_range(stored.select(key).union(keys.select(key)), key, sorted(sizes), RANGE)
-            full = literal_rows(self.spark, zip(crowded), f"{RANGE} long")
-            lows.update(even_cuts(placed.join(F.broadcast(full), RANGE, "left_semi"), key, size))
-        rewritten = self._write_ranges(table, change(stored), lows)
-        self._set(table, sorted([part for part in parts if part.low not in sizes] + rewritten, key=lambda p: p.low))
+        stored = self._scan(table, touched)
+        self._exchange_ranges(table, sizes, change(stored), stored.select(key).union(keys.select(key)), total)
 
     def replace_partitions(
         self, table: Table, rows: DataFrame, column: str, values: Iterable[int | None] | None = None
@@ -302,6 +321,20 @@ class Release(Snapshot):
         least = int(self.spark.conf.get(LEAST_RANGE_ROWS_SETTING, str(LEAST_RANGE_ROWS)))
         return max(least, RANGE_ROWS_PER_ROOT * isqrt(table_rows))
 
+    def _rows_in(self, rows: DataFrame, key: str, lows: Sequence[int], chosen: Iterable[int]) -> DataFrame:
+        wanted = F.broadcast(literal_rows(self.spark, zip(chosen), f"{RANGE} long"))
+        return with_range(rows, key, lows, RANGE).join(wanted, RANGE, "left_semi").drop(RANGE)
+
+    def _exchange_ranges(
+        self, table: Table, sizes: Mapping[int, int], rows: DataFrame, census: DataFrame, table_rows: int
+    ) -> None:
+        """Put rows in place of the ranges whose new `sizes` are given. Keys of `census` cut those that are too full."""
+        key, size, lows = table.range_key, self._range_rows(table_rows), set(sizes)
+        if crowded := [low for low, count in sizes.items() if count > 2 * size]:
+            lows.update(even_cuts(self._rows_in(census, key, self._lows(table), crowded), key, size))
+        kept = [part for part in self._parts.get(table.name, []) if part.low not in sizes]
+        self._set(table, sorted(kept + self._write_ranges(table, rows, lows), key=lambda part: part.low))
+
     def _write_ranges(self, table: Table, rows: DataFrame, lows: set[int]) -> list[Part]:
         if len(lows) == 1:
             part, _ = self._write(table, rows.hint("rebalance"))

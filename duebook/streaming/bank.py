@@ -1,4 +1,9 @@
-"""The bank's jobs as streams of loans and requests."""
+"""The bank's jobs as streams of loans and requests.
+
+A batch looks up its customers, loans and instalments in the extracts beside the feed, which suits a backlog. For small
+and frequent batches, name as `history` an output folder of `bank_history_refresh`. Each batch then reads only the pages
+of its own keys, from the store as it was last refreshed.
+"""
 
 from __future__ import annotations
 
@@ -10,9 +15,8 @@ from pyspark.sql import functions as F
 
 from duebook.defaults import PROCESS_DATE
 from duebook.functions.dates import year_of
-from duebook.operators.lookups import narrow
 from duebook.operators.mutations import insert_by_name
-from duebook.operators.skew import lookup_join
+from duebook.plans.customers.history import StoredHistory
 from duebook.plans.deferral.assessment import DEFERRAL_RATES, LAST_INSTALMENT, ProductRate, assess_requests
 from duebook.plans.deferral.replay import replay
 from duebook.plans.deferral.schedule import OUT_OF_RANGE, waived_instalments, waiver
@@ -24,7 +28,7 @@ from duebook.plans.loyalty.scoring import (
     score_wanted,
     yearly_borrowing,
 )
-from duebook.plans.requests import accepted, record_decisions, rejects_table, undecided
+from duebook.plans.requests import DecisionLog, accepted, rejects_table
 from duebook.sources import schemas
 from duebook.sources.schemas import BIGINT, BOOLEAN, INSTALMENTS, LOAN, RATE, TIME, Table
 from duebook.sources.scratch import materialize, reusable
@@ -51,8 +55,14 @@ REQUESTED_POINTS = Table(
     key=("nro_cliente",),
     sought_by="nro_cliente",
 )
-POINTS_SERVED = Table("points_requests_served", {"request_id": BIGINT, "requested_at": TIME, "nro_cliente": BIGINT})
-POINTS_REJECTED = rejects_table("points_requests_rejected", schemas.LOYALTY_REQUESTS)
+POINTS_SERVED = Table(
+    "points_requests_served",
+    {"request_id": BIGINT, "requested_at": TIME, "nro_cliente": BIGINT},
+    key=("request_id",),
+    sought_by="request_id",
+)
+POINTS_REJECTED = rejects_table("points_requests_rejected", schemas.LOYALTY_REQUESTS, "request_id")
+POINTS_LOG = DecisionLog(POINTS_SERVED, POINTS_REJECTED)
 
 DEFERRED_INSTALMENTS = Table("deferred_instalments", INSTALMENTS.columns, INSTALMENTS.key)
 DEFERRALS_GRANTED = Table(
@@ -65,9 +75,11 @@ DEFERRALS_GRANTED = Table(
         "waived": BOOLEAN,
         **{name: INSTALMENTS.columns[column] for column, name in LAST_INSTALMENT.items()},
     },
+    key=("request_id",),
     sought_by=LOAN,
 )
-DEFERRALS_REJECTED = rejects_table("deferrals_rejected", schemas.DEFERRAL_REQUESTS)
+DEFERRALS_REJECTED = rejects_table("deferrals_rejected", schemas.DEFERRAL_REQUESTS, "request_id")
+DEFERRALS_LOG = DecisionLog(DEFERRALS_GRANTED, DEFERRALS_REJECTED)
 
 
 def stream_loyalty_points(
@@ -76,6 +88,7 @@ def stream_loyalty_points(
     output: str | None = None,
     *,
     rule: PointsRule = CURRENT_RULE,
+    history: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep each customer's yearly points current as loans arrive; a new loan can reprice the whole year."""
@@ -84,7 +97,8 @@ def stream_loyalty_points(
     def reprice(changed: DataFrame, release: Release) -> None:
         # Every use of the batch itself would load and update the state again.
         changed = materialize(changed, "borrowing")
-        borrowers = narrow(members(Sources.of(spark, source)), changed, "nro_cliente")
+        sources = _static_tables(spark, source, history)
+        borrowers = members(sources, sources.around_keys(schemas.CUSTOMERS, changed, "nro_cliente"))
         priced = {"waiver_eligible": F.col("loans") > 1, "points": rule.points(F.col("amount"))}
         release.merge(YEARLY_POINTS, changed.join(borrowers, "nro_cliente").withColumns(priced))
 
@@ -98,20 +112,19 @@ def stream_loyalty_requests(
     output: str | None = None,
     *,
     rule: PointsRule = CURRENT_RULE,
+    history: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Serve points requests as they arrive. Each counts once, and a customer's latest one sets their score."""
     warehouse = Warehouse(spark, output)
 
     def serve(batch: DataFrame, release: Release) -> None:
-        sources = Sources.of(spark, source)
-        fresh = undecided(batch, release, POINTS_SERVED, POINTS_REJECTED)
+        sources, fresh = _static_tables(spark, source, history), POINTS_LOG.undecided(batch, release)
         outcomes = materialize(resolve_requests(fresh, sources), "outcomes")
-        record_decisions(release, outcomes, POINTS_SERVED, POINTS_REJECTED)
+        POINTS_LOG.record(release, outcomes)
 
         new = accepted(outcomes).selectExpr("nro_cliente", "1L AS requests", "requested_at AS last_requested_at")
-        askers = new.select("nro_cliente").distinct()
-        earlier = narrow(release.read(REQUESTED_POINTS), new, "nro_cliente").join(askers, "nro_cliente", "left_semi")
+        earlier = release.seek(REQUESTED_POINTS, new)
         tallies = (
             new.unionByName(earlier.select(new.columns))
             .groupBy("nro_cliente")
@@ -131,6 +144,7 @@ def stream_instalment_deferral(
     *,
     as_of: date = PROCESS_DATE,
     rates: Sequence[ProductRate] = DEFERRAL_RATES,
+    history: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Extend loans as deferral requests arrive, each exactly once, and return where every such loan now ends.
@@ -142,14 +156,12 @@ def stream_instalment_deferral(
     warehouse = Warehouse(spark, output)
 
     def extend(batch: DataFrame, release: Release) -> None:
-        sources = Sources.of(spark, source)
-        fresh = undecided(batch, release, DEFERRALS_GRANTED, DEFERRALS_REJECTED)
+        sources, fresh = _static_tables(spark, source, history), DEFERRALS_LOG.undecided(batch, release)
         outcomes = materialize(assess_requests(fresh, sources, as_of, rates, one_per_loan=False), "outcomes")
-        record_decisions(release, outcomes, DEFERRALS_GRANTED, DEFERRALS_REJECTED)
+        DEFERRALS_LOG.record(release, outcomes)
 
-        granted = narrow(release.read(DEFERRALS_GRANTED), accepted(outcomes), LOAN)
-        chains = lookup_join(granted, accepted(outcomes).select(LOAN).distinct(), LOAN, "left_semi")
-        replayed = replay(chains, census=granted)
+        chains = reusable(release.seek(DEFERRALS_GRANTED, accepted(outcomes)), "chains")
+        replayed = replay(chains, census=chains)
         release.merge(DEFERRED_INSTALMENTS, _changed_instalments(chains, replayed.instalments), key=[LOAN])
         if replayed.affected:
             release.merge(OUT_OF_RANGE, replayed.out_of_range)
@@ -158,6 +170,11 @@ def stream_instalment_deferral(
     return _loan_endings(warehouse.snapshot())
 
 
+def _static_tables(spark: SparkSession, source: str, history: str | None) -> Sources:
+    extracts = Sources.of(spark, source)
+    return StoredHistory(Warehouse(spark, history).snapshot(), extracts) if history else extracts
+
+
 def _changed_instalments(chains: DataFrame, appended: DataFrame) -> DataFrame:
     """The original last instalments that chains of requests waive, and the instalments that they append."""
     paid_if_waived = {name: F.when(F.col("waived"), value) for name, value in waiver().items()}
