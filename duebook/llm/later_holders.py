@@ -7,6 +7,9 @@ Where thousands of documents set one passage in surroundings of their own, the h
 match either with the help of a shingle that few hold, or by common shingles alone. So the few holders of each rare
 shingle meet. And holders that differ only in rare shingles have one shape, whose first holder stands for all as a
 source. Such a crowd has few shapes, and costs a few rows per holder.
+
+One passage draws a crowd for each of its min-hashes, and a text is in all of them with much the same words. Those crowds
+have one origin, the stretch of text that holds them first, and a text lists each rare shingle once for all of them.
 """
 
 from __future__ import annotations
@@ -43,6 +46,9 @@ LEAST_CROWD = 256
 # A shingle is common if so many of the sampled holders have it. One that a whole block holds is all but sure to be.
 SAMPLED_PER_BLOCK, COMMON_FROM = 16, 6
 
+# A stretch of text has 256 words.
+STRETCH_BITS = 8
+
 SEEKERS_PER_STEP = 1024
 PAIRS_PER_STEP = 4096
 LONGEST_TURN = 64
@@ -73,7 +79,8 @@ def similar(ones: np.ndarray, others: np.ndarray, percent: int) -> np.ndarray:
 def _cells(contexts: DataFrame, rule: PassageRule) -> DataFrame:
     """Deal the contexts into cells of bounded size, in which every passage meets a match if it has one."""
     seekers = F.count_if(F.size("pending") > 0).alias("seekers")
-    sizes = contexts.groupBy("value").agg(F.count("*").alias("crowd"), seekers)
+    origin = F.xxhash64(F.min("doc_id"), F.min_by(F.shiftright("centre", STRETCH_BITS), "doc_id")).alias("origin")
+    sizes = contexts.groupBy("value").agg(F.count("*").alias("crowd"), seekers, origin)
     sizes = sizes.withColumn("block", block_size("crowd", LEAST_CROWD))
     crowds, found = materialize_and_measure(sizes.where("crowd > block"), "crowds", {"values": F.count("*")})
     whole = contexts.withColumn("cell", F.col("value"))
@@ -88,7 +95,7 @@ def _cells(contexts: DataFrame, rule: PassageRule) -> DataFrame:
     by_shape = dealt_into_cells(rows, "value", "holder", seeks=F.size("pending") > 0, holds=F.col("stands_for_all"))
     parts = [
         lookup_join(whole, crowds, "value", "left_anti"),
-        crowded.join(_meetings(crowded), "holder").withColumn("cell", F.explode("meetings")),
+        _meetings(crowded),
         by_shape.withColumn("pending", F.when(F.col("seeks"), F.col("pending")).otherwise(F.array())),
     ]
     return stack(part.select(IN_CELL) for part in parts)
@@ -100,12 +107,12 @@ def _with_shapes(crowded: DataFrame, rule: PassageRule) -> DataFrame:
     A sample says which shingles are common. That steers where holders meet, and no match depends on it.
     """
 
-    def tokenize(values: pa.Array, texts: pa.Array) -> list[pa.Array]:
+    def tokenize(origins: pa.Array, texts: pa.Array) -> list[pa.Array]:
         shingles, bounds = Words(texts).shingles(rule.shingle_words)
-        return [as_lists(bounds, shingles.view(np.int64) + np.repeat(values.to_numpy(), np.diff(bounds)))]
+        return [as_lists(bounds, shingles.view(np.int64) + np.repeat(origins.to_numpy(), np.diff(bounds)))]
 
     crowded = crowded.withColumn("holder", F.xxhash64("doc_id", "version", "value", "centre", "first"))
-    crowded = materialize(with_computed(crowded, tokenize, ["value", "text"], "tokens array<long>"), "tokens")
+    crowded = materialize(with_computed(crowded, tokenize, ["origin", "text"], "tokens array<long>"), "tokens")
     sample = crowded.where(F.pmod("holder", "block") < SAMPLED_PER_BLOCK)
     counts = sample.select("value", F.explode(F.array_distinct("tokens")).alias("token")).groupBy("value", "token")
     common = counts.count().where(F.col("count") >= COMMON_FROM).groupBy("value")
@@ -121,12 +128,24 @@ def _with_shapes(crowded: DataFrame, rule: PassageRule) -> DataFrame:
 
 
 def _meetings(crowded: DataFrame) -> DataFrame:
-    """For each `holder` its `meetings`: a cell for every set of holders with which it shares a rare shingle."""
-    postings = crowded.select("holder", F.explode("rare").alias("token")).repartition("token")
-    sets = postings.groupBy("token").agg(F.sort_array(F.collect_set("holder")).alias("holders"))
-    sets = sets.where(F.size("holders") > 1).select("holders", F.xxhash64("holders").alias("cell")).distinct()
-    members = sets.select("cell", F.explode("holders").alias("holder"))
-    return members.groupBy("holder").agg(F.collect_list("cell").alias("meetings"))
+    """Copy each holder into a `cell` for every set of stretches with which it shares a rare shingle."""
+    stretch = F.xxhash64("doc_id", "version", "origin", F.shiftright("first", STRETCH_BITS))
+    holders = crowded.where(F.size("rare") > 0).withColumn("stretch", stretch)
+    sets = _postings(holders).repartition("token").groupBy("token")
+    sets = sets.agg(F.sort_array(F.collect_list("stretch")).alias("stretches")).where(F.size("stretches") > 1)
+    # A meeting is known by the shingles that exactly its members share.
+    sets = sets.groupBy("stretches").agg(F.collect_list("token").alias("shared"))
+    members = sets.select(F.explode("stretches").alias("stretch"), "shared")
+    invited = holders.join(members.groupBy("stretch").agg(F.collect_list("shared").alias("meetings")), "stretch")
+    attended = F.filter("meetings", lambda shared: F.arrays_overlap(shared, "rare"))
+    cells = F.transform(attended, lambda shared: F.xxhash64("value", F.array_min(shared)))
+    return invited.withColumn("cell", F.explode(cells))
+
+
+def _postings(holders: DataFrame) -> DataFrame:
+    """One row for each `stretch` and rare `token`, however many of its windows have that."""
+    listed = holders.groupBy("stretch").agg(F.array_distinct(F.flatten(F.collect_list("rare"))).alias("rare"))
+    return listed.select("stretch", F.explode("rare").alias("token"))
 
 
 def _search(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -158,6 +158,18 @@ def test_twice_the_crowd_costs_twice_the_rows_in_cells_that_stay_small(spark, mo
     assert sum(sizes[1]) < 2.2 * sum(sizes[0]) and max(sizes[1]) < 500
 
 
+def test_a_text_lists_a_rare_shingle_once_and_only_the_windows_that_have_it_meet(spark):
+    # Windows of (doc_id, value, rare shingles). Only shingle 7 is in two texts.
+    windows = [(1, 10, [5, 7]), (1, 20, [5, 7]), (1, 30, [5]), (2, 10, [7, 8]), (2, 20, [7]), (3, 10, [9]), (4, 10, [])]
+    crowded = spark.createDataFrame(windows, "doc_id long, value long, rare array<long>")
+    crowded = crowded.selectExpr("*", "0 AS version", "0L AS origin", "0 AS first")
+    assert later_holders._postings(crowded.withColumnRenamed("doc_id", "stretch")).count() == 5
+    cells = {}
+    for row in later_holders._meetings(crowded).collect():
+        cells.setdefault(row.cell, []).append((row.value, row.doc_id))
+    assert sorted(map(sorted, cells.values())) == [[(10, 1), (10, 2)], [(20, 1), (20, 2)]]
+
+
 def test_phrases_that_earlier_documents_use_do_not_hide_a_near_repeat(either):
     originals = [prose(seed, 80).split() for seed in range(60)]
     changed = [[prose(seed, seed), *words[:40], "changed", *words[41:]] for seed, words in enumerate(originals, 200)]
