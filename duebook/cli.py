@@ -76,6 +76,11 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("--release", type=int, help="an earlier release to read")
     show.add_argument("--rows", type=int, default=20, help="how many rows to print")
     show.set_defaults(command=_show)
+
+    expose = commands.add_parser("expose", help="give the stored tables catalog views that later runs keep current")
+    expose.add_argument("output")
+    expose.add_argument("database")
+    expose.set_defaults(command=_expose)
     return parser
 
 
@@ -158,3 +163,7 @@ def _show(options: argparse.Namespace) -> None:
     if options.table not in stored.tables:
         raise BadParameter(f"there is no table {options.table}; the folder has {', '.join(stored.tables) or 'none'}")
     stored.read(stored.tables[options.table]).show(options.rows, truncate=60)
+
+
+def _expose(options: argparse.Namespace) -> None:
+    Warehouse(_session(), options.output).expose(options.database)

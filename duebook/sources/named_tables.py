@@ -1,13 +1,14 @@
 """Tables in the session's catalog, which plain SQL can select from by name.
 
 They are external Parquet tables, each in a new folder. Dropping one therefore removes its name and never its files.
-With a metastore behind the session, the names outlast it.
+Rows that are stored already get a view instead. With a metastore behind the session, the names outlast it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,27 @@ class NamedTable:
         return Table.of(self.name, self.read().schema)
 
 
+class OwnView:
+    """A view whose comment names its `owner`. A table of its name, or anyone else's view, is refused and stays."""
+
+    def __init__(self, spark: SparkSession, full_name: str, owner: str):
+        self.spark = spark
+        self.full_name = full_name
+        self._label = f"kept current by {owner}, query "
+        self._comment = self._label
+        if spark.catalog.tableExists(full_name):
+            self._comment = spark.catalog.getTable(full_name).description or ""
+        if not self._comment.startswith(self._label):
+            raise Refusal(f"the name {full_name} is taken; drop it or choose another database")
+
+    def define(self, query: str) -> None:
+        """Create or replace the view in one step, unless it has that query already."""
+        comment = self._label + sha256(query.encode()).hexdigest()
+        if comment != self._comment:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name} COMMENT {_literal(comment)} AS {query}")
+            self._comment = comment
+
+
 class Database:
     """A catalog database, created if it is missing. The files of its new tables go into `folder`."""
 
@@ -55,6 +77,10 @@ class Database:
         """One of its tables."""
         return NamedTable(self.spark, self.name, name)
 
+    def view(self, name: str) -> OwnView:
+        """One of its views, which only a database with the same folder may replace."""
+        return OwnView(self.spark, self.table(name).full_name, self.folder)
+
     @contextmanager
     def recreating(self, table: Table) -> Iterator[NamedTable]:
         """Create a table anew for the block to fill. Only then does it replace any table or view of its name.

@@ -36,8 +36,9 @@ from duebook.operators.mutations import align_by_name, delete_by_key, stack, upd
 from duebook.operators.ranges import LOWEST, even_cuts, is_any_of, with_range
 from duebook.operators.skew import lookup_join
 from duebook.sources.files import Folder, OwnFolder
+from duebook.sources.named_tables import Database, OwnView, quoted
 from duebook.sources.schemas import Table
-from duebook.sources.scratch import reusable, scratch_path
+from duebook.sources.scratch import materialize, reusable, scratch_path
 from duebook.sources.tables import literal_rows
 
 RANGE = "key_range"
@@ -55,6 +56,9 @@ PAGE_ROWS = 1024
 # How Spark names the folder of a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The journal entry that names the catalog database in which the tables have views.
+EXPOSED = "catalog/views"
+
 Figures = dict[str, Any]
 
 
@@ -122,6 +126,31 @@ class Snapshot:
         touched = {lows[bisect_right(lows, value) - 1] for value in listed}
         return self._scan(table, self._in_ranges(table, touched)).where(is_any_of(key, listed))
 
+    def as_sql(self, table: Table) -> str:
+        """A Spark SQL query that reads the table's folders, for sessions that do not have this library."""
+        root = Folder(self.spark, self.folder).qualified()
+
+        def select(constants: Mapping[str, int | None], source: str) -> str:
+            values = {name: "NULL" if value is None else value for name, value in constants.items()}
+            columns = (
+                f"CAST({values.get(name, quoted(name))} AS {kind.simpleString()}) AS {quoted(name)}"
+                for name, kind in table.columns.items()
+            )
+            return f"SELECT {', '.join(columns)} {source}"
+
+        def files(*locations: str) -> str:
+            choices = ",".join(location.removeprefix(f"{self.folder}/") for location in locations)
+            return "FROM parquet." + quoted(f"{root}/{{{choices}}}")
+
+        parts = [part for part in self._parts.get(table.name, []) if part.rows]
+        plain = [self._root(part) for part in parts if not part.partition_by]
+        branches = [select({}, files(*plain))] if plain else []
+        # A partition's value is a constant of its branch, so a filter on it removes the other branches from the plan.
+        for part in parts:
+            located = zip(part.partitions, self._locations(part))
+            branches += [select({part.partition_by: value}, files(location)) for value, location in located]
+        return " UNION ALL ".join(branches) or select(dict.fromkeys(table.columns), "WHERE false")
+
     def _lows(self, table: Table) -> list[int]:
         return sorted({LOWEST, *(part.low for part in self._parts.get(table.name, []))})
 
@@ -182,6 +211,18 @@ class Release(Snapshot):
         self._set(table, [*earlier, part] if part.rows else earlier)
         return figures
 
+    def insert(self, table: Table, rows: DataFrame) -> None:
+        """Add rows to the ranges of their keys, so that the table gains folders with its size and not with each call.
+
+        A first load is stored in one piece, which the next change cuts into ranges.
+        """
+        if not self._extendable(table):
+            self.replace(table, rows)
+            return
+        table.require(rows.schema)
+        rows = materialize(rows.select(*table.columns), "additions")
+        self.rewrite(table, rows, rows.union)
+
     def replace_ranges(self, table: Table, rows: DataFrame) -> Figures:
         """Like `replace`, with the rows cut into ranges of the `range_key` for later lookups and changes by key."""
         figures = self.replace(table, rows)
@@ -201,13 +242,8 @@ class Release(Snapshot):
             figures = self.replace_ranges(table, rows)
             return {**figures, "written": figures["rows"]}
         table.require(rows.schema)
-        key, lows = table.range_key, self._lows(table)
-
-        def summed_up(side: DataFrame) -> set[tuple[int, int, str]]:
-            ranges = with_range(side, key, lows, RANGE).groupBy(RANGE)
-            return set(ranges.agg(F.count("*"), checksum(table.columns)).collect())
-
-        held, wanted = summed_up(self._scan(table, self._extendable(table))), summed_up(rows)
+        key, lows, stored = table.range_key, self._lows(table), self._scan(table, self._extendable(table))
+        held, wanted = (_summed_up(with_range(side, key, lows, RANGE), table, RANGE) for side in (stored, rows))
         total = sum(count for _, count, _ in wanted)
         sizes = {low: 0 for low, *_ in held - wanted} | {low: count for low, count, _ in wanted - held}
         if sizes:
@@ -270,6 +306,22 @@ class Release(Snapshot):
         self._set(table, [kept for kept in [*earlier, part] if kept.partitions])
         return {"rows": part.rows, "partitions": part.partitions}
 
+    def refresh_partitions(self, table: Table, rows: DataFrame, column: str) -> Figures:
+        """Like `replace_partitions` for all values, but a partition that holds the right rows already keeps its files.
+
+        Partitions are compared by checksum. Those that are new, differ or have gone are listed as `changed`.
+        """
+        if not self._extendable(table):
+            figures = self.replace_partitions(table, rows, column)
+            return {**figures, "changed": figures["partitions"]}
+        table.require(rows.schema)
+        held, wanted = (_summed_up(side, table, column) for side in (self.read(table), rows))
+        if changed := _nulls_last({value for value, *_ in held ^ wanted}):
+            chosen = F.col(column).isin(changed) | (F.isnull(column) & F.lit(None in changed))
+            self.replace_partitions(table, rows.where(chosen), column, changed)
+        partitions = _nulls_last(value for value, *_ in wanted)
+        return {"rows": sum(count for _, count, _ in wanted), "partitions": partitions, "changed": changed}
+
     def enforce_widths(self, table: Table) -> None:
         """Keep the table's declared widths with it. From now on, any write of a wider value fails."""
         self._widths[table.name] = dict(table.widths)
@@ -415,11 +467,14 @@ class Warehouse:
         release = Release(self.spark, self.folder, version + 1, self._content(version))
         try:
             yield release
+            views = {} if release.abandoned else self._views(release)
         except Exception:
             release.abandon()
             raise
         if not release.abandoned:
             self._publish(release)
+        for view, query in views.items():
+            view.define(query)
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one table in a release of its own, and return its stored rows."""
@@ -433,6 +488,15 @@ class Warehouse:
             release.reload(table, rows)
         return release.read(release.tables[table.name])
 
+    def expose(self, database: str) -> None:
+        """Give every table a view of its name in a catalog database, which all later releases keep current.
+
+        No row is copied. A view is replaced after its release is published, so a job that stops in between leaves it
+        on the previous rows until the next release. A name that is taken by anything else is refused.
+        """
+        with self.release() as release:
+            release.record(EXPOSED, {"database": database})
+
     def superseded(self, keep: int = 1) -> list[str]:
         """The data folders that none of the latest `keep` releases needs, for the operator to clear away.
 
@@ -452,6 +516,13 @@ class Warehouse:
         pieces = (piece for path in written for piece in (within(path, "=") if path in partly_needed else [path]))
         return [piece for piece in pieces if piece not in needed]
 
+    def _views(self, release: Release) -> dict[OwnView, str]:
+        """The query for each view that must follow a release. Their names are checked before it is published."""
+        if EXPOSED not in release.journal:
+            return {}
+        database = Database(self.spark, release.journal[EXPOSED]["database"], f"{self.folder}/named")
+        return {database.view(name): release.as_sql(table) for name, table in release.tables.items()}
+
     def _publish(self, release: Release) -> None:
         try:
             self._releases.create_text(_release_file(release.version), release.to_json())
@@ -467,6 +538,15 @@ class Warehouse:
         return json.loads(self._releases.read_text(_release_file(version)))
 
 
+def _summed_up(rows: DataFrame, table: Table, by: str) -> set[tuple[int | None, int, str]]:
+    """The row count and the checksum of every range or partition."""
+    return set(rows.groupBy(by).agg(F.count("*"), checksum(table.columns)).collect())
+
+
+def _nulls_last(values: Iterable[int | None]) -> list[int | None]:
+    return sorted(values, key=lambda value: (value is None, value))
+
+
 def _lookup_options(table: Table) -> dict[str, Any]:
     """Small pages, and a Bloom filter that rules out absent keys, for a table that is sought by one."""
     if not table.sought_by:

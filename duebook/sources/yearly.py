@@ -29,11 +29,14 @@ def by_year(table: Table) -> Table:
 
 
 def store_by_year(sources: Sources, warehouse: Warehouse) -> None:
-    """Replace the three stored tables together. Rows without a time go under a null year."""
+    """Make the three stored tables equal to an extract, together. Rows without a time go under a null year.
+
+    Only the years that differ are written. The journal lists them as `changed`, to show which yearly jobs are stale.
+    """
 
     def store(table: Table) -> None:
         rows = sources.raw(table).withColumn(YEAR, year_of(DATED_BY[table.name]))
-        release.record(f"facts/{table.name}", release.replace_partitions(by_year(table), rows, YEAR))
+        release.record(f"facts/{table.name}", release.refresh_partitions(by_year(table), rows, YEAR))
 
     with warehouse.release() as release:
         side_by_side(warehouse.spark, *(partial(store, table) for table in FACTS))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from duebook.defaults import PROCESS_DATE
 from duebook.errors import Refusal
 from duebook.functions.dates import days, midnight, whole_days
-from duebook.operators.lookups import narrow
 from duebook.operators.mutations import align_by_name, stack, upsert_by_key
 from duebook.operators.skew import colocate, lookup_join, split_hot
 from duebook.plans.fines.pricing import DAILY_RATES, paid_late, price_delays
@@ -47,7 +46,7 @@ SETTLEMENTS = Table(
 VISITS_IN_TERM = Table(
     "visits_in_term", {"ate_id": BIGINT, "fecha_atencion": TIME, "waiting": BOOLEAN}, ("ate_id",), sought_by="ate_id"
 )
-PAYMENTS_SEEN = Table("payments_seen", {"ate_id": BIGINT, "fecha_pago": TIME})
+PAYMENTS_SEEN = Table("payments_seen", {"ate_id": BIGINT, "fecha_pago": TIME}, sought_by="ate_id")
 
 # The journal entry with the day before which visits have expired.
 EXPIRY = "settlement/expiry"
@@ -68,9 +67,8 @@ def stream_late_payment_fines(
         sources = Sources.of(spark, source)
         unfined = colocate(late, "ate_id").distinct()
         if release.has(POSTED_FINES):
-            fined = narrow(release.read(POSTED_FINES), late, "ate_id")
-            unfined = unfined.join(fined, list(POSTED_FINES.key), "left_anti")
-        release.append(POSTED_FINES, price_delays(unfined, sources, daily_rates))
+            unfined = unfined.join(release.seek(POSTED_FINES, late), list(POSTED_FINES.key), "left_anti")
+        release.insert(POSTED_FINES, price_delays(unfined, sources, daily_rates))
 
     follow(paid_late(arrivals(spark, source, PAYMENTS, pace)), warehouse, "late_payment_fines", fine, pace)
     return warehouse.read(POSTED_FINES)
@@ -126,13 +124,12 @@ def stream_visit_settlement(
 
     def settle(batch: DataFrame, release: Release) -> None:
         named = batch.where(F.isnotnull("fecha_atencion")).select("ate_id", "fecha_atencion")
-        release.append(PAYMENTS_SEEN, batch.where(F.isnotnull("fecha_pago")))
-        seen = release.read(PAYMENTS_SEEN)
+        release.insert(PAYMENTS_SEEN, batch.where(F.isnotnull("fecha_pago")))
         if release.has(SETTLEMENTS):
-            stored = stack(release.read(table).select(named.columns) for table in (SETTLEMENTS, VISITS_IN_TERM))
-            stored, seen = (narrow(table, batch, "ate_id") for table in (stored, seen))
-            earlier = lookup_join(stored, batch.select("ate_id").distinct(), "ate_id", "left_semi")
-            named = named.unionByName(earlier).distinct()
+            earlier = stack(release.seek(table, batch).select(named.columns) for table in (SETTLEMENTS, VISITS_IN_TERM))
+            named, seen = named.unionByName(earlier).distinct(), release.seek(PAYMENTS_SEEN, batch)
+        else:
+            seen = release.read(PAYMENTS_SEEN)
         rows, unmatched = materialize(_settlements(named, seen, term_days), "settlements"), F.isnull("fecha_pago")
         release.merge(SETTLEMENTS, rows.where(expired | ~unmatched))
         in_term = rows.where(~expired).select(*named.columns, unmatched.alias("waiting"))

@@ -21,7 +21,7 @@ from duebook.plans.workload.assignment import community_service
 from duebook.sources.schemas import DOCTORS, LOANS, VISITS
 from duebook.sources.tables import Sources, literal_rows
 from duebook.sources.warehouse import Warehouse
-from duebook.sources.yearly import YearlySources
+from duebook.sources.yearly import YearlySources, by_year, store_by_year
 from tests.support import assert_matches_sql, assert_scales, data_folder, rows_of, scanned
 
 
@@ -61,6 +61,24 @@ def test_the_yearly_jobs_ask_the_store_for_their_year_and_give_the_same_rows(met
     assert asked == [2023]
 
 
+def test_a_later_extract_rewrites_only_the_years_that_differ(spark, extracts, output):
+    warehouse, kept = Warehouse(spark, output), [(1, 1, 1, 1, "2020-05-01")] * 2
+
+    def store(*visits):
+        sources = Sources.of(spark, extracts(atencion=visits))
+        store_by_year(sources, warehouse)
+        stored = warehouse.snapshot()
+        assert rows_of(YearlySources(stored, sources).visits) == rows_of(sources.visits)
+        return stored.journal[f"facts/{VISITS.name}"]["changed"], set(stored.locations(by_year(VISITS)))
+
+    # In 2021 a value only moves to the next column.
+    _, before = store(*kept, (2, None, 1, 1, "2021-12-31 23:59"), (3, 1, 1, 1, "2022-01-01"), (4, 1, 1, 1))
+    later = [(2, 1, None, 1, "2021-12-31 23:59"), (3, 1, 1, 1, "2023-01-01"), (5, 1, 1, 1), *kept]
+    changed, after = store(*later)
+    assert changed == [2021, 2022, 2023, None] and [Path(path).name for path in before & after] == ["fact_year=2020"]
+    assert store(*later[::-1]) == ([], after)
+
+
 def test_the_command_line_takes_the_store_and_refuses_a_folder_without_one(facts, output):
     command = ["run", "loyalty_points", "--source", data_folder("sf0.01"), "--output", output, "--facts"]
     assert (main([*command, output]), main([*command, facts])) == (1, 0)

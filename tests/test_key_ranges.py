@@ -72,6 +72,22 @@ def test_any_series_of_changes_equals_that_of_a_plain_list(large, output):
     assert rows_of(warehouse.snapshot().seek(LEDGER, keys_of(large, [5, 6, HIGHEST]))) == [(5, 5), (5, 5), (HIGHEST, 1)]
 
 
+def test_inserts_keep_repeats_and_gain_folders_only_with_their_rows(large, output):
+    warehouse = Warehouse(large, output)
+
+    def insert(keys):
+        with warehouse.release() as release:
+            release.insert(LEDGER, keys_of(large, keys).selectExpr("0L AS value", "key"))
+        return folders(warehouse)
+
+    with warehouse.release() as release:
+        for first in (0, 1):
+            release.append(LEDGER, large.range(first, 6000, 2).selectExpr("id AS key", "0L AS value"))
+    before, after = insert([None, 7, 7]), insert([5999, 9000])
+    assert len(after) == len(before) > 3 and after[:-1] == before[:-1] and insert([]) == after
+    assert plain_rows(after) == nulls_last((key, 0) for key in [*range(6000), None, 7, 7, 5999, 9000])
+
+
 def test_a_stopped_change_shows_nowhere(large, output):
     warehouse = stored(large, output, 6000)
     before = folders(warehouse)

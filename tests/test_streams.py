@@ -122,6 +122,17 @@ def test_a_new_peak_rewrites_only_the_range_of_the_doctor_who_set_it(large, extr
     assert large.read.parquet(*after).count() == 5000
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [(clinic.stream_late_payment_fines, clinic.POSTED_FINES), (clinic.stream_visit_settlement, clinic.PAYMENTS_SEEN)],
+    ids=["fines", "payments"],
+)
+def test_small_batches_add_no_folders(spark, awkward, output, job, table):
+    assert_matches_sql(job(spark, awkward, output, pace=Pace(files_per_batch=2)), statement(job), awkward)
+    stored = Warehouse(spark, output).snapshot()
+    assert (stored.version, len(stored.locations(table))) == (2, 1)
+
+
 def test_a_backlog_is_taken_in_batches_of_the_given_size(spark, awkward, output):
     job = clinic.stream_doctor_workload
     assert_matches_sql(job(spark, awkward, output, pace=Pace(files_per_batch=1)), statement(job), awkward)
