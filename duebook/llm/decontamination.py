@@ -1,13 +1,14 @@
 """Finding benchmark text in training data, with an FM-index per shard.
 
 Each task cuts its documents into shards, indexes the words of each and searches it for all windows of the benchmark.
-Words are compared themselves, not by a hash, and the documents are never shuffled. The benchmark travels to the
-tasks in blocks of bounded size, one block per pass over the corpus.
+Words are compared themselves, not by a hash. The benchmark travels to the tasks in blocks of bounded size, one block
+per pass over the corpus. With one block, the documents are neither stored nor shuffled. With more, they are stored
+once, each further pass keeps only row numbers and hits, and one join brings those back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +19,11 @@ from pyspark.sql import functions as F
 from duebook.functions.money import whole_units
 from duebook.llm.arrays import distinct, owners, ranges, run_starts
 from duebook.llm.fm_index import FmIndex
-from duebook.llm.frames import carry, deliver, prefix_sums, with_computed
+from duebook.llm.frames import carried, carry, deliver, prefix_sums, with_computed
 from duebook.llm.spans import SPANS, merged_spans, unpack_spans
 from duebook.llm.words import ALPHANUMERIC, LOWER_CASE, Words
+from duebook.operators.mutations import stack
+from duebook.operators.skew import lookup_join
 from duebook.sources.scratch import materialize
 
 SHARD_BYTES = 1 << 22
@@ -55,10 +58,14 @@ def find_benchmark_text(
     """
     if window < 1:
         raise ValueError("a window has at least one word")
-    rows = carry(docs, text=F.col("text"), item_ids=F.array().cast("array<string>"), word_spans=F.array().cast(SPANS))
-    for number, block in enumerate(_blocks(benchmark, block_bytes)):
-        # Storing the hits so far keeps a task from holding several blocks at once.
-        rows = _search(materialize(rows, "hits") if number else rows, block, window, shard_bytes)
+    rows = carry(docs, item_ids=F.array().cast("array<string>"), word_spans=F.array().cast(SPANS))
+
+    def search(some: DataFrame, block: pa.Table) -> DataFrame:
+        return _search(some.withColumn("text", carried(docs, "text")), block, window, shard_bytes)
+
+    blocks = _blocks(benchmark, block_bytes)
+    first = next(blocks)
+    rows = search(_with_hits(rows, blocks, search), first)
     results = {name: F.col(name) for name in ("n_words", "n_hit", "item_ids", "spans")}
     return deliver(rows, docs, **results, contaminated=F.col("n_hit") > 0)
 
@@ -78,6 +85,24 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
             yield block
 
 
+def _with_hits(
+    rows: DataFrame, blocks: Iterable[pa.Table], search: Callable[[DataFrame, pa.Table], DataFrame]
+) -> DataFrame:
+    """The rows with the items and the unmerged word spans that any of the blocks finds in them."""
+    hits = []
+    for block in blocks:
+        if not hits:
+            rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()), "texts")
+        hits.append(materialize(search(rows, block).where("n_hit > 0").select("row", "item_ids", "word_spans"), "hits"))
+    if not hits:
+        return rows
+    # A group has at most one row per block.
+    found = {name: F.sort_array(F.array_distinct(F.flatten(F.collect_list(name)))) for name in hits[0].columns[1:]}
+    merged = stack(hits).groupBy("row").agg(*(value.alias(f"found_{name}") for name, value in found.items()))
+    rows = lookup_join(rows, materialize(merged, "hits"), "row", "left")
+    return rows.withColumns({name: F.coalesce(f"found_{name}", name) for name in found})
+
+
 def _search(rows: DataFrame, block: pa.Table, window: int, shard_bytes: int) -> DataFrame:
     """Add the hits of one block to those that the rows already have."""
     items = Words(block["text"].combine_chunks(), ALPHANUMERIC, LOWER_CASE)

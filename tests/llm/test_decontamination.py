@@ -4,6 +4,7 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from duebook.llm.decontamination import find_benchmark_text
 from duebook.llm.fm_index import FmIndex, suffix_array
 from duebook.llm.queries import benchmark_overlap
 from duebook.llm.spans import cut_spans
+from duebook.sources.scratch import materialize
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_clashes_survive,
@@ -98,6 +100,17 @@ def test_any_shards_and_blocks_give_the_same_hits(spark, sizes):
     assert searched(spark, docs, items, window=6, **sizes) == Counter(scanned(docs, items, window=6))
 
 
+def test_the_texts_are_stored_once_for_any_number_of_blocks(large):
+    words = prose(1, 40).split()
+    items = [(start or None, " ".join(words[start : start + 12])) for start in range(0, 20, 5)]
+    docs = [*numbered([*ODD_TEXTS, " ".join(words[8:])]), *[(None, " ".join(words), None)] * 2]
+    with patch("duebook.llm.decontamination.materialize", wraps=materialize) as storing:
+        assert searched(large, docs, items, block_bytes=80) == Counter(scanned(docs, items))
+    stored = [call.args for call in storing.call_args_list]
+    assert [label for rows, label in stored if "string" in dict(rows.dtypes).values()] == ["benchmark", "texts"]
+    assert [label for _, label in stored].count("hits") > 2
+
+
 def test_odd_rows(spark):
     quote = prose(1, 12)
     docs = [*numbered([*ODD_TEXTS, f"{prose(2, 100_000)} {quote}", "a " * 50_000]), *[(None, quote, None)] * 2]
