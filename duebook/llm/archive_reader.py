@@ -8,7 +8,6 @@ file, so one very large package keeps as many tasks busy as many small ones.
 from __future__ import annotations
 
 import json
-import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -24,25 +23,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from duebook.functions.money import whole_units
-from duebook.llm.archive_writer import MANIFEST
+from duebook.llm.archive_index import index_slices, slice_lines
+from duebook.llm.archive_writer import MANIFEST, URI_PUNCTUATION
 from duebook.llm.frames import carried, carry, deliver
 from duebook.llm.warc_records import RECORDS, decode_record
-from duebook.llm.zip_directory import (
-    GZIP,
-    STORED,
-    DamagedArchive,
-    data_offset,
-    inflate,
-    member_bytes,
-    read_directory,
-    read_exactly,
-)
+from duebook.llm.zip_directory import STORED, DamagedArchive, data_offset, read_directory, read_exactly
 from duebook.operators.skew import large_lookup_join, shuffle_partitions
 from duebook.sources.files import Folder
 
 SLICES = "package string, member string, start long, end long"
 ENTRIES = "package string, url_key string, timestamp string, url string, mime string, start long, length long"
-INDEX_MEMBER = re.compile(r"indexes/.+\.cdxj?(\.gz)?")
 
 # The bytes of an index, or of the records, that make one unit of work.
 SLICE_BYTES = 32 << 20
@@ -54,9 +44,9 @@ GAP_BYTES = 16 << 10
 BATCH_BYTES = 4 << 20
 
 
-def read_web_archives(spark: SparkSession, path: str) -> DataFrame:
-    """All indexed records of the packages in a folder; see `list_packages` and `read_records`."""
-    return read_records(read_index(list_packages(spark, path)))
+def read_web_archives(spark: SparkSession, path: str, *, key_prefix: str = "") -> DataFrame:
+    """The indexed records of the packages in a folder; see `list_packages`, `read_index` and `read_records`."""
+    return read_records(read_index(list_packages(spark, path), key_prefix=key_prefix))
 
 
 def list_packages(spark: SparkSession, path: str) -> DataFrame:
@@ -71,14 +61,19 @@ def list_packages(spark: SparkSession, path: str) -> DataFrame:
     return files.select(F.col("_metadata.file_path").alias("package"))
 
 
-def read_index(packages: DataFrame, slice_bytes: int = SLICE_BYTES) -> DataFrame:
+def read_index(packages: DataFrame, slice_bytes: int = SLICE_BYTES, *, key_prefix: str = "") -> DataFrame:
     """The CDXJ lines of some packages as `ENTRIES`, where `start` counts from the beginning of the package.
 
+    A `key_prefix`, such as `com,example)/news/` for `www.example.com/news/`, selects the lines whose `url_key` begins
+    with it. Indexes are sorted by that key, so they are searched for it and not scanned.
+
     An index may be stored, deflated or gzipped. A package without one, or whose archives are not stored and so cannot
-    be read by range, fails the job under its name. So does any damage; no record is skipped in silence.
+    be read by range, fails the job under its name. So does a malformed entry or a wrong checksum. Only a plain index
+    that is read in parts has no checksum to be held against.
     """
-    slices = _spread(packages.select("package").dropna(), partial(_index_slices, slice_bytes), SLICES)
-    return _spread(slices, _index_entries, ENTRIES)
+    prefix = quote(key_prefix, URI_PUNCTUATION).encode()
+    slices = _spread(packages.select("package").dropna(), partial(_index_slices, prefix, slice_bytes), SLICES)
+    return _spread(slices, partial(_index_entries, prefix), ENTRIES)
 
 
 def read_records(entries: DataFrame, span_bytes: int = SPAN_BYTES) -> DataFrame:
@@ -144,20 +139,12 @@ def _opened(package: str) -> Iterator[pa.NativeFile]:
             raise ValueError(f"{package} is damaged: {fault!r}") from fault
 
 
-def _index_slices(slice_bytes: int, package: str) -> Iterator[tuple]:
-    """Cut a package's indexes into slices. One that is compressed is a single slice without an end."""
+def _index_slices(prefix: bytes, slice_bytes: int, package: str) -> Iterator[tuple]:
     with _opened(package) as file:
-        indexes = [member for name, member in read_directory(file).items() if INDEX_MEMBER.fullmatch(name)]
-        if not indexes:
-            raise DamagedArchive("there is no index")
-    for member in indexes:
-        if member.method == STORED and not member.name.endswith(".gz"):
-            yield from ((package, member.name, at, at + slice_bytes) for at in range(0, member.size, slice_bytes))
-        else:
-            yield package, member.name, 0, None
+        yield from ((package, *found) for found in index_slices(file, read_directory(file), prefix, slice_bytes))
 
 
-def _index_entries(package: str, member: str, start: int, end: int | None) -> Iterator[tuple]:
+def _index_entries(prefix: bytes, package: str, member: str, start: int, end: int) -> Iterator[tuple]:
     with _opened(package) as file:
         members = read_directory(file)
 
@@ -168,9 +155,8 @@ def _index_entries(package: str, member: str, start: int, end: int | None) -> It
                 raise DamagedArchive(f"{archive.name} is compressed as a whole, and cannot be read by range")
             return data_offset(file, archive), archive.size
 
-        pieces = member_bytes(file, members[member], start)
-        for line in _lines(inflate(pieces, GZIP) if member.endswith(".gz") else pieces, start, end):
-            if line.strip() and not line.startswith(b"!meta "):
+        for line in slice_lines(file, members[member], start, end):
+            if line.startswith(prefix):
                 key, timestamp, details = line.decode().split(" ", 2)
                 entry = json.loads(details)
                 (base, size), offset, length = extent(entry["filename"]), int(entry["offset"]), int(entry["length"])
@@ -179,19 +165,6 @@ def _index_entries(package: str, member: str, start: int, end: int | None) -> It
                 yield package, key, timestamp, entry.get("url"), entry.get("mime"), base + offset, length
 
 
-def _lines(pieces: Iterable[bytes], start: int, end: int | None) -> Iterator[bytes]:
-    """Of text that is read from `start`, the lines that begin after it, or at 0, and no later than at `end`."""
-    position, unfinished = start, b""
-    for piece in chain(pieces, [b"\n"]):
-        *lines, unfinished = (unfinished + piece).split(b"\n")
-        for line in lines:
-            if end is not None and position > end:
-                return
-            if position > start or not position:
-                yield line
-            position += len(line) + 1
-
-
 def _records(package: str, ranges: list[list[int]]) -> Iterator[tuple]:
     with _opened(package) as file:
         for run in _close_runs(ranges):

@@ -13,7 +13,7 @@ import pyarrow as pa
 END = b"PK\x05\x06", "<4x H 4x H I I H"
 ZIP64_LOCATOR = b"PK\x06\x07", "<8x Q 4x"
 ZIP64_END = b"PK\x06\x06", "<16x I 12x Q Q Q"
-DIRECTORY_ENTRY = b"PK\x01\x02", "<8x H H 8x I I H H H 8x I"
+DIRECTORY_ENTRY = b"PK\x01\x02", "<8x H H 4x I I I H H H 8x I"
 LOCAL_HEADER = b"PK\x03\x04", "<26x H H"
 EXTRA_FIELD = "<H H"
 
@@ -38,6 +38,7 @@ class Member(NamedTuple):
 
     name: str
     method: int
+    crc: int
     size: int
     stored_size: int
     header_offset: int
@@ -48,14 +49,14 @@ def read_directory(file: pa.NativeFile) -> dict[str, Member]:
     count, size, offset = _directory_extent(file)
     directory, position, members = read_exactly(file, offset, size), 0, {}
     for _ in range(count):
-        flags, method, stored_size, size, *lengths, header_offset = _unpack(DIRECTORY_ENTRY, directory, position)
+        flags, method, crc, stored_size, size, *lengths, header_offset = _unpack(DIRECTORY_ENTRY, directory, position)
         name_start = position + calcsize(DIRECTORY_ENTRY[1])
         name_end, position = name_start + lengths[0], name_start + sum(lengths)
         name = directory[name_start:name_end].decode("utf-8" if flags & UTF8_NAME else "cp437")
         if flags & ENCRYPTED:
             raise DamagedArchive(f"{name} is encrypted")
         numbers = _widened([size, stored_size, header_offset], directory[name_end : name_end + lengths[1]])
-        members[name] = Member(name, method, *numbers)
+        members[name] = Member(name, method, crc, *numbers)
     return members
 
 
@@ -65,13 +66,21 @@ def data_offset(file: pa.NativeFile, member: Member) -> int:
     return member.header_offset + size + sum(_unpack(LOCAL_HEADER, read_exactly(file, member.header_offset, size)))
 
 
-def member_bytes(file: pa.NativeFile, member: Member, start: int = 0) -> Iterator[bytes]:
-    """The content of a member in pieces of bounded size. Only one that is stored can be entered past its start."""
-    if member.method != STORED and (start or member.method != DEFLATED):
+def member_bytes(
+    file: pa.NativeFile, member: Member, start: int = 0, end: int | None = None, read_bytes: int = READ_BYTES
+) -> Iterator[bytes]:
+    """The content of a member in pieces of bounded size. Only one that is stored can be read in part.
+
+    One that is read from its first byte to its last must have the checksum that the directory gives.
+    """
+    end = member.stored_size if end is None else end
+    whole = (start, end) == (0, member.stored_size)
+    if member.method != STORED and not (whole and member.method == DEFLATED):
         raise DamagedArchive(f"{member.name} cannot be read from byte {start} under compression method {member.method}")
-    base, starts = data_offset(file, member), range(start, member.stored_size, READ_BYTES)
-    pieces = (read_exactly(file, base + at, min(READ_BYTES, member.stored_size - at)) for at in starts)
-    return pieces if member.method == STORED else inflate(pieces, RAW)
+    base = data_offset(file, member)
+    pieces = (read_exactly(file, base + at, min(read_bytes, end - at)) for at in range(start, end, read_bytes))
+    pieces = pieces if member.method == STORED else inflate(pieces, RAW)
+    return _checked(pieces, member) if whole else pieces
 
 
 def inflate(pieces: Iterable[bytes], framing: int) -> Iterator[bytes]:
@@ -96,6 +105,15 @@ def read_exactly(file: pa.NativeFile, offset: int, size: int) -> bytes:
     return file.read_at(size, offset)
 
 
+def _checked(pieces: Iterable[bytes], member: Member) -> Iterator[bytes]:
+    crc = 0
+    for piece in pieces:
+        crc = zlib.crc32(piece, crc)
+        yield piece
+    if crc != member.crc:
+        raise DamagedArchive(f"{member.name} does not match its checksum")
+
+
 def _directory_extent(file: pa.NativeFile) -> tuple[int, int, int]:
     """The number of entries in the central directory, its size and its offset."""
     (signature, layout), locator_size = END, calcsize(ZIP64_LOCATOR[1])

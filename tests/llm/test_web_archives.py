@@ -12,14 +12,8 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from duebook.llm.archive_reader import (
-    _lines,
-    list_packages,
-    read_index,
-    read_records,
-    read_web_archives,
-    resolve_revisits,
-)
+from duebook.llm.archive_index import lines_between
+from duebook.llm.archive_reader import list_packages, read_index, read_records, read_web_archives, resolve_revisits
 from duebook.llm.archive_writer import write_web_archives
 from duebook.llm.queries import archived_pages
 from duebook.llm.zip_directory import DamagedArchive, member_bytes, read_directory
@@ -139,6 +133,14 @@ def test_one_package_is_read_by_many_tasks(spark, tmp_path):
     assert sum(shares) == 60 and max(shares) <= 15
 
 
+def test_a_key_prefix_selects_a_section_of_a_site(spark, tmp_path):
+    sections = ["https://www.news.example/año", "http://news.example/año", "https://news.example/a", "http://b.example"]
+    pages = [(page, f"{sections[page % 4]}/{page}", prose(page, 20)) for page in range(40)]
+    write_web_archives(frame(spark, pages, PAGES), f"{tmp_path}/out")
+    found = read_web_archives(spark, f"{tmp_path}/out", key_prefix="example,news)/año/")
+    assert rows_of(found, "page_id", "payload") == [(page, html.encode()) for page, _, html in pages if page % 4 < 2]
+
+
 def test_packages_of_other_crawlers(spark, tmp_path):
     chunked = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\nContent-Type: text/html\r\n\r\n"
     records = [
@@ -211,5 +213,6 @@ def test_a_file_that_was_cut_is_refused(tmp_path, kept):
 def test_slices_of_any_size_share_out_every_line_once():
     text = b"a\nbcd\nef\nghijklm\nn"
     for size in range(1, len(text) + 2):
-        slices = (_lines([text[at : at + 3], text[at + 3 :]], at, at + size) for at in range(0, len(text), size))
+        starts = range(0, len(text), size)
+        slices = (lines_between([text[at : at + 3], text[at + 3 :]], at, at + size) for at in starts)
         assert [line for lines in slices for line in lines] == text.split()
