@@ -4,6 +4,9 @@ Adaptive execution splits a skewed join only when both sides come straight from
 splits a window. So hot keys are found in a sample and get a path of their own. The sample only steers
 how rows are spread over tasks; no result depends on it.
 
+The same sample tells how many rows there are. Adaptive execution merges partitions by their compressed size and
+never adds any, so millions of narrow rows would share a task. A large shuffle is therefore sized by its rows.
+
 Where a function takes a `census`, that table is sampled in place of the rows. Pass the table that the
 key columns come from when the rows themselves are expensive to compute.
 """
@@ -11,6 +14,7 @@ key columns come from when the rows themselves are expensive to compute.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from math import ceil
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,9 +33,14 @@ SAMPLED_PER_HOT_KEY = 100
 # Only the most frequent keys are treated as hot. Any other holds less than 1 / MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 1000
 
+# A task after a large shuffle sorts or groups about this many rows.
+TASK_ROWS_SETTING = "spark.duebook.taskRows"
+TASK_ROWS = 250_000
+
 Keys = str | Sequence[str]
 
 _sampled: WeakKeyDictionary[DataFrame, dict[tuple, list[int]]] = WeakKeyDictionary()
+_counted: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def key_list(keys: Keys) -> list[str]:
@@ -44,6 +53,27 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def sized_partitions(rows: DataFrame, count: int) -> int | None:
+    """The partitions that keep tasks small in a shuffle of `count` rows; none if Spark's own choice does."""
+    spark, configured = rows.sparkSession, shuffle_partitions(rows)
+    needed = ceil(count / int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS))))
+    # Adaptive execution merges down to about one partition per core.
+    return max(needed, configured) if needed > min(configured, spark.sparkContext.defaultParallelism) else None
+
+
+def in_small_tasks(rows: DataFrame, keys: Keys, count: int) -> DataFrame:
+    """Prepare a grouping, window or join of `count` rows by a key. The other side of a join follows suit."""
+    partitions = sized_partitions(rows, count)
+    return rows.repartition(partitions, *key_list(keys)) if partitions else rows
+
+
+def estimated_rows(census: DataFrame, keys: Keys) -> int:
+    """About how many rows a table has, by the sample that finds its hot `keys`; 0 if it is small."""
+    if census not in _counted:
+        hot_keys(census, keys)
+    return _counted.get(census, 0)
+
+
 def hot_keys(census: DataFrame, keys: Keys, via: DataFrame | None = None) -> list[int]:
     """Hashes of a table's hot keys, null among them if it is hot. The answer is remembered.
 
@@ -81,7 +111,20 @@ def colocate(rows: DataFrame, keys: Keys, census: DataFrame | None = None) -> Da
 
     If a key is hot, the rows are left alone and each later step pre-aggregates and shuffles for itself.
     """
-    return rows if hot_keys(rows if census is None else census, keys) else rows.repartition(*key_list(keys))
+    census = rows if census is None else census
+    if hot_keys(census, keys):
+        return rows
+    partitions = sized_partitions(rows, estimated_rows(census, keys))
+    return rows.repartition(partitions, *key_list(keys)) if partitions else rows.repartition(*key_list(keys))
+
+
+def with_salt(rows: DataFrame, keys: Keys, hot: Sequence[int], salts: int) -> DataFrame:
+    """Add a `_salt` that deals out the rows of the `hot` keys, and is 0 for all others.
+
+    The salt is the number of the partition that a row comes from. Unlike a hash of the row, it also
+    separates identical copies, and unlike a random number it is the same when a task is retried.
+    """
+    return rows.withColumn("_salt", F.when(_is_among(rows, keys, hot), F.spark_partition_id() % salts).otherwise(0))
 
 
 def with_key_aggregates(
@@ -113,7 +156,8 @@ def lookup_join(
         raise ValueError(f"a {how} join would return unmatched lookup rows")
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), key_list(on), how)
-    return _salted_join(rows, lookup, key_list(on), how, hot_keys(rows if census is None else census, on))
+    census = rows if census is None else census
+    return _salted_join(rows, lookup, key_list(on), how, hot_keys(census, on), estimated_rows(census, on))
 
 
 def large_lookup_join(
@@ -124,18 +168,17 @@ def large_lookup_join(
     return _salted_join(rows, lookup.hint("shuffle_hash"), key_list(on), how, hot)
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot: Sequence[int]) -> DataFrame:
-    """Spread the rows of the `hot` keys over all tasks, and give each task a copy of their lookup rows.
-
-    The salt is the number of the partition that a row comes from. Unlike a hash of the row, it also
-    separates identical copies, and unlike a random number it is the same when a task is retried.
-    """
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot: Sequence[int], count: int = 0
+) -> DataFrame:
+    """Spread the rows of the `hot` keys over all tasks, and give each task a copy of their lookup rows."""
     if not hot:
-        return rows.join(lookup, keys, how)
-    salts, is_hot = shuffle_partitions(rows), _is_among(rows, keys, hot)
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+        return rows.join(in_small_tasks(lookup, keys, count), keys, how)
+    salts = sized_partitions(rows, count) or shuffle_partitions(rows)
+    is_hot, salted_keys = _is_among(rows, keys, hot), [*keys, "_salt"]
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    copies = in_small_tasks(copies, salted_keys, count)
+    return with_salt(rows, keys, hot, salts).join(copies, salted_keys, how).drop("_salt")
 
 
 def _sample_hot_keys(census: DataFrame, keys: Sequence[Sequence[str]], via: DataFrame | None) -> list[list[int]]:
@@ -155,7 +198,9 @@ def _sample_hot_keys(census: DataFrame, keys: Sequence[Sequence[str]], via: Data
     values = sample.select(F.posexplode(F.array(*map(hashed, keys), F.lit(0))).alias("index", "key")).dropna()
     frequent = values.groupBy("index", "key").count().where(F.col("count") >= least_rows * fraction)
     found = frequent.orderBy(F.desc("count"), "key").limit(len(keys) * MAX_HOT_KEYS + 1).collect()
-    least = max((size for *_, size in found), default=0) / shuffle_partitions(census) / 2
+    sampled = max((size for *_, size in found), default=0)
+    _counted[census] = count = round(sampled / fraction)
+    least = sampled / (sized_partitions(census, count) or shuffle_partitions(census)) / 2
     hot = [[key for index, key, size in found if index == asked and size >= least] for asked in range(len(keys))]
     return [hashes[:MAX_HOT_KEYS] for hashes in hot]
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.operators.skew import colocate
+from duebook.operators.skew import colocate, hot_keys
 from duebook.sources.schemas import INSTALMENTS, LOAN
 
 
@@ -13,9 +13,9 @@ def merge_versions(instalments: DataFrame) -> DataFrame:
     """Merge rows that share loan and number, taking each column's greatest non-null value.
 
     That lets a paid row prevail over its stale, unpaid version in whichever order they arrived.
-    Unless a loan is hot, the result is partitioned by loan.
+    Unless a loan is hot, the result is partitioned by loan. The partitions grow in number with the rows.
     """
-    return merge_versions_within(colocate(instalments, LOAN))
+    return merge_versions_within(colocate(instalments, INSTALMENTS.key if hot_keys(instalments, LOAN) else LOAN))
 
 
 def merge_versions_within(instalments: DataFrame, *loan_columns: str) -> DataFrame:

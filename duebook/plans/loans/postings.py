@@ -18,7 +18,7 @@ from duebook.errors import Refusal
 from duebook.functions.money import total
 from duebook.operators.constraints import checksum
 from duebook.operators.mutations import align_by_name, delete_by_key
-from duebook.plans.loans.instalments import merge_versions_within
+from duebook.plans.loans.instalments import merge_versions, merge_versions_within
 from duebook.session import side_by_side
 from duebook.sources.schemas import DATE, INSTALMENTS, LOAN, Table
 from duebook.sources.scratch import materialize_and_measure, scratch_scope
@@ -45,7 +45,7 @@ def open_instalment_postings(spark: SparkSession, source: Source, output: str |
     warehouse = Warehouse(spark, output)
     if not warehouse.snapshot().has(POSTED):
         with warehouse.release() as release:
-            opening = merge_versions_within(Sources.of(spark, source).instalments)
+            opening = merge_versions(Sources.of(spark, source).instalments)
             release.replace_ranges(POSTED, align_by_name(opening, POSTED))
     return warehouse.read(POSTED)
 

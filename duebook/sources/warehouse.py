@@ -34,7 +34,7 @@ from duebook.functions.rules import any_of
 from duebook.operators.constraints import checksum, too_wide
 from duebook.operators.mutations import align_by_name, delete_by_key, stack, update_by_key, upsert_by_key
 from duebook.operators.ranges import LOWEST, even_cuts, is_any_of, with_range
-from duebook.operators.skew import lookup_join
+from duebook.operators.skew import hot_keys, lookup_join, sized_partitions, with_salt
 from duebook.sources.files import Folder, OwnFolder
 from duebook.sources.named_tables import Database, OwnView, quoted
 from duebook.sources.schemas import Table
@@ -229,7 +229,8 @@ class Release(Snapshot):
         size = self._range_rows(figures["rows"])
         if figures["rows"] > 2 * size:
             uncut, stored = self._written[table.name][-1], self.read(table)
-            self._set(table, self._write_ranges(table, stored, {LOWEST, *even_cuts(stored, table.range_key, size)}))
+            lows = {LOWEST, *even_cuts(stored, table.range_key, size)}
+            self._set(table, self._write_ranges(table, stored, lows, stored, figures["rows"]))
             uncut.remove()
         return figures
 
@@ -385,17 +386,23 @@ class Release(Snapshot):
         if crowded := [low for low, count in sizes.items() if count > 2 * size]:
             lows.update(even_cuts(self._rows_in(census, key, self._lows(table), crowded), key, size))
         kept = [part for part in self._parts.get(table.name, []) if part.low not in sizes]
-        self._set(table, sorted(kept + self._write_ranges(table, rows, lows), key=lambda part: part.low))
+        written = self._write_ranges(table, rows, lows, census, sum(sizes.values()))
+        self._set(table, sorted(kept + written, key=lambda part: part.low))
 
-    def _write_ranges(self, table: Table, rows: DataFrame, lows: set[int]) -> list[Part]:
+    def _write_ranges(self, table: Table, rows: DataFrame, lows: set[int], census: DataFrame, count: int) -> list[Part]:
         if len(lows) == 1:
             part, _ = self._write(table, rows.hint("rebalance"))
             return [Part(part.path, part.rows, *lows)] if part.rows else []
-        # Rebalancing gives a range one file, but lets several tasks share that of a hot key.
-        placed = with_range(rows, table.range_key, sorted(lows), RANGE).hint("rebalance", RANGE)
-        whole, _ = self._write(table, placed, partition_by=RANGE)
+        # Either shuffle gives a range one file, but lets several tasks share that of a hot key.
+        key = table.range_key
+        placed = with_range(rows, key, sorted(lows), RANGE)
+        if partitions := sized_partitions(rows, count):
+            placed = with_salt(placed, key, hot_keys(census, key), partitions).repartition(partitions, RANGE, "_salt")
+        else:
+            placed = placed.hint("rebalance", RANGE)
+        whole, _ = self._write(table, placed.drop("_salt"), partition_by=RANGE)
         sizes = self.spark.read.schema(table.schema.add(RANGE, "long")).parquet(self._root(whole)).groupBy(RANGE)
-        return [Part(f"{whole.path}/{RANGE}={low}", count, low) for low, count in sorted(sizes.count().collect())]
+        return [Part(f"{whole.path}/{RANGE}={low}", held, low) for low, held in sorted(sizes.count().collect())]
 
     def _write(
         self,
