@@ -17,8 +17,9 @@ from duebook.errors import Refusal
 from duebook.functions.dates import midnight
 from duebook.functions.rules import first_match
 from duebook.operators.mutations import insert_by_name
+from duebook.operators.skew import estimated_rows, in_small_tasks
 from duebook.plans.loans.instalments import merge_versions
-from duebook.sources.schemas import INSTALMENTS, TEXT, TIME, Table
+from duebook.sources.schemas import INSTALMENTS, LOAN, TEXT, TIME, Table
 from duebook.sources.scratch import materialize_and_measure, scratch_scope
 from duebook.sources.tables import Source, Sources
 from duebook.sources.warehouse import Figures, Release, Snapshot, Warehouse
@@ -42,7 +43,7 @@ def load_instalment_history(
         with scratch_scope(spark), warehouse.release() as release:
             if any(entry.startswith(LOADS) and entry > load for entry in release.journal):
                 raise Refusal(f"the history already holds an extract later than {as_of}")
-            figures = _capture(release, merge_versions(Sources.of(spark, source).instalments), as_of)
+            figures = _capture(release, Sources.of(spark, source).instalments, as_of)
             release.record(load, figures)
         log.info("instalments at %s: %s", as_of, figures)
     return instalment_versions(warehouse.snapshot())
@@ -60,10 +61,12 @@ def instalments_on(stored: Snapshot, time: date | datetime) -> DataFrame:
     return instalment_versions(stored).where(valid).select(*INSTALMENTS.columns)
 
 
-def _capture(release: Release, extract: DataFrame, as_of: date) -> Figures:
+def _capture(release: Release, instalments: DataFrame, as_of: date) -> Figures:
     key, values = list(INSTALMENTS.key), F.struct(*INSTALMENTS.columns)
     old, new, change = F.col("old"), F.col("new"), F.col("change")
-    before = release.read(CURRENT_VERSIONS).select(*key, values.alias("old"), "valid_from")
+    extract, current = merge_versions(instalments), release.read(CURRENT_VERSIONS)
+    count = max(estimated_rows(instalments, LOAN), estimated_rows(current, LOAN))
+    before = in_small_tasks(current.select(*key, values.alias("old"), "valid_from"), key, count)
     kind = first_match([(old.isNull(), "insert"), (new.isNull(), "delete"), (old != new, "update")], "none")
     compared = before.join(extract.select(*key, values.alias("new")), key, "full").withColumn("change", kind)
     counted = {"inserted": "insert", "updated": "update", "deleted": "delete", "unchanged": "none"}

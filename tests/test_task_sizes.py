@@ -1,7 +1,7 @@
 """Large shuffles get more partitions as their rows grow, so that a task stays small. No result depends on that."""
 
 import re
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from unittest.mock import patch
 
 import pytest
@@ -90,3 +90,11 @@ def test_four_times_the_instalments_are_merged_in_four_times_the_tasks(sized, lo
         merged = merge_versions(sized.range(count).selectExpr(f"{loan} AS {LOAN}", "id AS nro_cuota", "id AS value"))
         tasks = dict(merged.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect())
         assert len(tasks) == count // TASK_ROWS and max(tasks.values()) < 2.5 * TASK_ROWS
+
+
+def test_an_extract_is_compared_with_the_history_in_small_tasks(sized, book, output):
+    load = jobs()["load_instalment_history"]
+    first = rows_of(load(sized, book, output, as_of=date(2024, 1, 1)))
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as writes:
+        assert rows_of(load(sized, book, output)) == first
+    assert partitions(plan_of(writes.call_args_list[0].args[0]._df), LOAN, "nro_cuota") == {TASKS}
