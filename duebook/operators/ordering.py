@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from duebook.functions.money import or_zero
-from duebook.operators.skew import Keys, key_list, shuffle_partitions, split_hot
+from duebook.operators.skew import Keys, in_small_tasks, key_list, shuffle_partitions, sized_partitions, split_hot
 from duebook.sources.scratch import materialize, materialize_and_measure
 
 SAMPLED_PER_RANGE = 40
@@ -88,13 +88,22 @@ def totals_by_window(
 
 
 def totals_by_ranges(
-    rows: DataFrame, keys: Keys, order: Sequence[str], running: Mapping[str, Column], size: str | None = None
+    rows: DataFrame,
+    keys: Keys,
+    order: Sequence[str],
+    running: Mapping[str, Column],
+    size: str | None = None,
+    *,
+    count: int = 0,
 ) -> DataFrame:
-    """`running_totals` for the rows of the few hot keys that `split_hot` sets apart."""
+    """`running_totals` for the rows of the few hot keys that `split_hot` sets apart.
+
+    There are enough ranges to keep tasks small for up to `count` rows.
+    """
     keys = key_list(keys)
     # Range bounds come from a sample, so the ranges are stored for both of their uses to see the same ones.
-    ranged = materialize(_ranges(rows, [*keys, *order]), "ranges").withColumn("_key", F.struct(*keys))
-    local = totals_by_window(ranged, ["_range", *keys], order, running)
+    ranged = materialize(_ranges(rows, [*keys, *order], count), "ranges").withColumn("_key", F.struct(*keys))
+    local = totals_by_window(in_small_tasks(ranged, "_range", count), ["_range", *keys], order, running)
     shifted = {name: F.col(name) + or_zero(f"_before_{name}") for name in running}
     if size:
         shifted[size] = F.col("_key_rows")
@@ -122,9 +131,11 @@ def _placed(keyed: DataFrame, bounds: Sequence[str]) -> DataFrame:
     return rows
 
 
-def _ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def _ranges(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     # The partition of origin breaks ties, so that a mass of equal rows is cut into ranges too.
-    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*ascending(order), "_origin")
+    tagged, by = rows.withColumn("_origin", F.spark_partition_id()), [*ascending(order), "_origin"]
+    partitions = sized_partitions(rows, count)
+    ranged = tagged.repartitionByRange(partitions, *by) if partitions else tagged.repartitionByRange(*by)
     return ranged.drop("_origin").withColumn("_range", F.spark_partition_id())
 
 

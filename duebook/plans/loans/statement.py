@@ -11,7 +11,7 @@ from duebook.defaults import PROCESS_DATE
 from duebook.functions.dates import midnight
 from duebook.functions.money import or_zero
 from duebook.operators.ordering import totals_by_ranges, totals_by_window
-from duebook.operators.skew import lookup_join, sample_together, split_hot
+from duebook.operators.skew import estimated_rows, in_small_tasks, lookup_join, sample_together, split_hot
 from duebook.plans.loans.instalments import merge_versions_within
 from duebook.sources.schemas import LOAN
 from duebook.sources.scratch import materialize
@@ -31,13 +31,13 @@ def customer_statement(spark: SparkSession, source: Source, *, as_of: date = PRO
     instalments, owners = sources.instalments, sources.loans.select(LOAN, "nro_cliente").dropna()
     sample_together(instalments, "nro_cliente", LOAN, via=owners)
     ordinary, grouped = split_hot(owners, "nro_cliente", census=instalments, via=owners)
-    running = {"line_no": F.lit(1), "balance": F.col("amount")}
+    running, count = {"line_no": F.lit(1), "balance": F.col("amount")}, estimated_rows(instalments, LOAN)
     # One shuffle by customer serves both the merging of versions and the balance.
-    owned = lookup_join(instalments, ordinary, LOAN).repartition("nro_cliente")
+    owned = in_small_tasks(lookup_join(instalments, ordinary, LOAN).repartition("nro_cliente"), "nro_cliente", count)
     lines = totals_by_window(_entries(owned, as_of), "nro_cliente", LINE_ORDER, running)
     if grouped is not None:
         entries = _entries(lookup_join(instalments, materialize(grouped, "group-loans"), LOAN), as_of)
-        lines = lines.unionByName(totals_by_ranges(entries, "nro_cliente", LINE_ORDER, running))
+        lines = lines.unionByName(totals_by_ranges(entries, "nro_cliente", LINE_ORDER, running, count=count))
     return lines.select("nro_cliente", "line_no", *LINE_ORDER, "amount", "balance")
 
 

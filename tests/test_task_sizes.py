@@ -98,3 +98,8 @@ def test_an_extract_is_compared_with_the_history_in_small_tasks(sized, book, out
     with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as writes:
         assert rows_of(load(sized, book, output)) == first
     assert partitions(plan_of(writes.call_args_list[0].args[0]._df), LOAN, "nro_cuota") == {TASKS}
+
+
+def test_statements_are_summed_in_small_tasks_for_a_group_account_too(plans):
+    plan = plans("customer_statement")
+    assert partitions(plan, LOAN) == partitions(plan, "nro_cliente") == partitions(plan, "_range") == {TASKS}
