@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import days
-from duebook.operators.skew import lookup_join, split_hot
+from duebook.operators.skew import estimated_rows, in_small_tasks, lookup_join, split_hot
 from duebook.sources.scratch import materialize
 from duebook.sources.tables import Source, Sources
 
@@ -21,6 +21,7 @@ def patient_care_episodes(spark: SparkSession, source: Source, *, gap_days: int
         raise ValueError("the gap between episodes is at least one day")
     visits = Sources.of(spark, source).visits.where("pac_run IS NOT NULL AND fecha_atencion IS NOT NULL")
     ordinary, shared = split_hot(visits, "pac_run")
+    ordinary = in_small_tasks(ordinary, "pac_run", estimated_rows(visits, "pac_run"))
     episodes = _summarise(_number_episodes(ordinary, "fecha_atencion", "fecha_atencion", gap_days))
     if shared is None:
         return episodes

@@ -103,3 +103,7 @@ def test_an_extract_is_compared_with_the_history_in_small_tasks(sized, book, out
 def test_statements_are_summed_in_small_tasks_for_a_group_account_too(plans):
     plan = plans("customer_statement")
     assert partitions(plan, LOAN) == partitions(plan, "nro_cliente") == partitions(plan, "_range") == {TASKS}
+
+
+def test_episodes_are_numbered_in_small_tasks(plans):
+    assert TASKS in partitions(plans("patient_care_episodes"), "pac_run")
