@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import MICROS_PER_DAY, microseconds
 from duebook.functions.money import or_zero
 from duebook.operators.ordering import running_totals
-from duebook.operators.skew import lookup_join
+from duebook.operators.skew import lookup_join, sized_partitions
 from duebook.plans.loans.instalments import merge_versions
 from duebook.sources.named_tables import quoted
 from duebook.sources.schemas import LOAN
@@ -57,10 +57,8 @@ class Positions:
     """The question over one extract. Making one defines the SQL function `name` in the session."""
 
     def __init__(self, sources: Sources, name: str = FUNCTION):
-        self._function, view = quoted(name), quoted(f"{name}_dealings")
-        self._dealings = materialize(dealings(sources), "dealings")
-        self._dealings.createOrReplaceTempView(view)
-        self._dealings.sparkSession.sql(DEFINITION.format(name=self._function, dealings=view, days=LOOK_BACK_DAYS))
+        self._dealings, found = materialize_and_measure(dealings(sources), "dealings", {"rows": F.count("*")})
+        self._name, self._count, self._function = name, found["rows"], _define(name, self._dealings)
 
     def answer(self, arguments: DataFrame) -> DataFrame:
         """Add the function's five columns to rows with a `customer`, an `instant` and `look_back_days`.
@@ -72,7 +70,7 @@ class Positions:
         history = self._dealings.withColumnRenamed("nro_cliente", "customer")
         busy = _with_more_than(FEW_QUESTIONS, asked).union(_with_more_than(FEW_DEALINGS, history))
         busy, found = materialize_and_measure(busy.distinct(), "busy", {"customers": F.count("*")})
-        lateral = f"SELECT * FROM {{asked}}, LATERAL {self._function}({', '.join(ARGUMENTS)})"
+        lateral = f"SELECT * FROM {{asked}}, LATERAL {self._function_without(busy)}({', '.join(ARGUMENTS)})"
         answers = asked.sparkSession.sql(lateral, asked=lookup_join(asked, busy, "customer", "left_anti"))
         if found["customers"]:
             of_busy = (lookup_join(rows, busy, "customer", "left_semi") for rows in (asked, history))
@@ -81,6 +79,16 @@ class Positions:
         joined = lookup_join(arguments.select("*", question), answers.select(question, *ANSWER), "_question", "left")
         return joined.drop("_question").fillna(0, [name for name in ANSWER if name != "latest_loan"])
 
+    def _function_without(self, busy: DataFrame) -> str:
+        """The function for all but the busy customers. Over many dealings, it gets the others' in small tasks."""
+        partitions = sized_partitions(self._dealings, self._count)
+        if not partitions:
+            return self._function
+        ordinary = lookup_join(self._dealings, busy.toDF("nro_cliente"), "nro_cliente", "left_anti")
+        # A lateral call may not contain a salted join, so the rows are stored. The definition joins on this expression.
+        ordinary = materialize(ordinary, "ordinary").repartition(partitions, F.bitwise_not("nro_cliente"))
+        return _define(f"{self._name}_ordinary", ordinary)
+
 
 def dealings(sources: Sources) -> DataFrame:
     """What counts toward a customer's position after the instant `since`, up to and including `until`, if any.
@@ -112,6 +120,14 @@ def customer_position_at_request(
     return answers.selectExpr("request_id", "customer AS nro_cliente", "instant AS requested_at", *ANSWER)
 
 
+def _define(name: str, rows: DataFrame) -> str:
+    """Define the SQL function over some dealings, and return its quoted name."""
+    function, view = quoted(name), quoted(f"{name}_dealings")
+    rows.createOrReplaceTempView(view)
+    rows.sparkSession.sql(DEFINITION.format(name=function, dealings=view, days=LOOK_BACK_DAYS))
+    return function
+
+
 def _with_more_than(few: int, rows: DataFrame) -> DataFrame:
     return rows.groupBy("customer").count().where(F.col("count") > few).drop("count")
 

@@ -107,3 +107,8 @@ def test_statements_are_summed_in_small_tasks_for_a_group_account_too(plans):
 
 def test_episodes_are_numbered_in_small_tasks(plans):
     assert TASKS in partitions(plans("patient_care_episodes"), "pac_run")
+
+
+def test_positions_are_answered_in_small_tasks(plans):
+    plan = plans("customer_position_at_request")
+    assert partitions(plan, LOAN) == {TASKS} and min(partitions(plan, "~nro_cliente")) >= TASKS
