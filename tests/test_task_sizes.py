@@ -112,3 +112,7 @@ def test_episodes_are_numbered_in_small_tasks(plans):
 def test_positions_are_answered_in_small_tasks(plans):
     plan = plans("customer_position_at_request")
     assert partitions(plan, LOAN) == {TASKS} and min(partitions(plan, "~nro_cliente")) >= TASKS
+
+
+def test_waivers_are_laid_over_the_instalments_in_small_tasks(plans):
+    assert partitions(plans("instalment_deferral", as_of=date(2023, 6, 15)), LOAN, "nro_cuota") == {TASKS}
