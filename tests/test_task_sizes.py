@@ -116,3 +116,7 @@ def test_positions_are_answered_in_small_tasks(plans):
 
 def test_waivers_are_laid_over_the_instalments_in_small_tasks(plans):
     assert partitions(plans("instalment_deferral", as_of=date(2023, 6, 15)), LOAN, "nro_cuota") == {TASKS}
+
+
+def test_roll_rates_are_counted_in_small_tasks(plans):
+    assert partitions(plans("arrears_roll_rates"), LOAN) == {TASKS}
