@@ -120,3 +120,7 @@ def test_waivers_are_laid_over_the_instalments_in_small_tasks(plans):
 
 def test_roll_rates_are_counted_in_small_tasks(plans):
     assert partitions(plans("arrears_roll_rates"), LOAN) == {TASKS}
+
+
+def test_payment_records_are_built_in_small_tasks(plans):
+    assert partitions(plans("loan_default_risk", LOAN, "defaulted"), LOAN) == {TASKS}
