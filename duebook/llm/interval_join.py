@@ -18,6 +18,7 @@ import pyarrow as pa
 
 from duebook.llm.arrays import dense_codes, distinct, owners, ranges, run_starts, scramble
 
+# `first` and `last` are counted from the `centre`.
 INTERVAL = ("family", "first", "last", "value", "centre", "source_id", "source_version", "source_centre", "crowd")
 
 # The passages from `first` to `last` have a source at a `shift`, or a `band` that lies at `centre`, or are only `open`.
@@ -45,7 +46,8 @@ def join_intervals(hashes: int, agreeing: int, doc_ids: pa.Array, versions: pa.A
     place = (dense_codes((dense_codes(source) << 32) + source_version) + 1 << 33) + shift
     earlier = np.where(source < own_id, place, NONE)
 
-    cuts, covering = _segments(hashes, family, (text << 32) + first, (text << 32) + last + 1)
+    middle = (text << 32) + centre
+    cuts, covering = _segments(hashes, family, middle + first, middle + last + 1)
     chosen = _earliest_agreed(covering, earlier, source, agreeing)
     chosen_place = np.where(chosen != NONE, place[chosen], NONE)
     is_open = (covering != NONE).all(axis=0) & ~names_itself[covering].all(axis=0)

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.llm.arrays import as_lists, bounds_of, dense_codes, owners, ranges, run_starts, scramble
+from duebook.llm.bloom import BloomFilter
 from duebook.llm.frames import block_size, chunks, dealt_into_cells, with_computed
 from duebook.llm.words import Words
 from duebook.operators.mutations import stack
@@ -80,10 +81,11 @@ def _cells(contexts: DataFrame, rule: PassageRule) -> DataFrame:
     """Deal the contexts into cells of bounded size, in which every passage meets a match if it has one."""
     seekers = F.count_if(F.size("pending") > 0).alias("seekers")
     origin = F.xxhash64(F.min("doc_id"), F.min_by(F.shiftright("centre", STRETCH_BITS), "doc_id")).alias("origin")
-    sizes = contexts.groupBy("value").agg(F.count("*").alias("crowd"), seekers, origin)
+    sought = (F.max(F.when(F.size("pending") > 0, F.col("doc_id"))) > F.min("doc_id")).alias("sought")
+    sizes = contexts.groupBy("value").agg(F.count("*").alias("crowd"), seekers, origin, sought)
     sizes = sizes.withColumn("block", block_size("crowd", LEAST_CROWD))
     crowds, found = materialize_and_measure(sizes.where("crowd > block"), "crowds", {"values": F.count("*")})
-    whole = contexts.withColumn("cell", F.col("value"))
+    whole = BloomFilter(sizes.where("sought"), "value").passing(contexts).withColumn("cell", F.col("value"))
     if not found["values"]:
         return whole.select(IN_CELL)
 

@@ -18,6 +18,7 @@ from duebook.sources.sizes import has_small_input
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
+_codec: ContextVar[str | None] = ContextVar("scratch_codec", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,6 +50,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+@contextmanager
+def compact_scratch() -> Iterator[None]:
+    """Compress the intermediate results of a block harder, for a job that stores much."""
+    token = _codec.set("zstd")
+    try:
+        yield
+    finally:
+        _codec.reset(token)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once and continue from a written table, whose true size Spark then knows."""
     return _write(rows, _current_folder(rows.sparkSession), label)
@@ -81,7 +92,7 @@ def reusable(rows: DataFrame, label: str) -> DataFrame:
 
 def _write(rows: DataFrame, folder: OwnFolder, label: str) -> DataFrame:
     path = f"{folder.path}/{label}-{uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=_codec.get())
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

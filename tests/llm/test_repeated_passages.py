@@ -8,7 +8,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from duebook.llm import later_holders
+from duebook.llm import later_holders, repeated_passages
 from duebook.llm.arrays import bounds_of, scramble
 from duebook.llm.compact_windows import compact_windows
 from duebook.llm.queries import passage_dedup
@@ -224,6 +224,27 @@ def test_against_all_pairs_of_passages_on_a_tiny_vocabulary(large):
         earlier.update(passages)
 
 
+def test_only_the_windows_and_texts_that_may_repeat_are_shuffled(spark, monkeypatch):
+    shuffled = {}
+
+    def counted(name):
+        step = getattr(repeated_passages, name)
+
+        def counting(rows, *arguments, **options):
+            shuffled.setdefault(name, []).append(rows.count())
+            return step(rows, *arguments, **options)
+
+        monkeypatch.setattr(repeated_passages, name, counting)
+
+    counted("large_lookup_join")
+    counted("with_key_aggregates")
+    # The repeat crosses a tile of its source, whose words are set apart by every kind of white space.
+    words = prose(0, 400).split()
+    texts = [" \t\n\x0b\x0c\r".join(words), *(prose(seed, 200) for seed in range(1, 300)), " ".join(words[230:330])]
+    assert [row.n_removed_words for row in cleaned(spark, texts)] == [0] * 300 + [100]
+    assert max(shuffled["large_lookup_join"]) < 20 and max(shuffled["with_key_aggregates"]) < 400
+
+
 def test_odd_rows(either):
     long, short = prose(1, 60_000), prose(2, 60)
     rows = [*numbered(ODD_TEXTS), (-3, long, None), (20, long, None), (20, long, None), (20, short, None)]
