@@ -13,7 +13,7 @@ key columns come from when the rows themselves are expensive to compute.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from math import ceil
 from weakref import WeakKeyDictionary
 
@@ -67,6 +67,29 @@ def in_small_tasks(rows: DataFrame, keys: Keys, count: int) -> DataFrame:
     return rows.repartition(partitions, *key_list(keys)) if partitions else rows
 
 
+def as_hash_table(rows: DataFrame, keys: Keys, count: int) -> DataFrame:
+    """Prepare the side of a large join that has one row per key, so that neither side is sorted.
+
+    A hash table cannot spill, so `count` must cover the rows unless they are few. Small tables are left to Spark.
+    """
+    return rows if has_small_input(rows) else in_small_tasks(rows, keys, count).hint("shuffle_hash")
+
+
+def group_in_small_tasks(
+    rows: DataFrame, keys: Keys, group: Callable[[DataFrame], DataFrame], *, census: DataFrame | None = None
+) -> DataFrame:
+    """Apply an aggregation whose groups each lie within one key, in tasks that grow in number with the rows.
+
+    The rows of hot keys are aggregated apart, so that they are still combined before their shuffle.
+    """
+    census = rows if census is None else census
+    hot, count = hot_keys(census, keys), estimated_rows(census, keys)
+    if not hot or not sized_partitions(rows, count):
+        return group(in_small_tasks(rows, keys, count))
+    is_hot = _is_among(rows, keys, hot)
+    return group(in_small_tasks(rows.where(~is_hot), keys, count)).unionByName(group(rows.where(is_hot)))
+
+
 def estimated_rows(census: DataFrame, keys: Keys) -> int:
     """About how many rows a table has, by the sample that finds its hot `keys`; 0 if it is small."""
     if census not in _counted:
@@ -146,18 +169,28 @@ def with_key_aggregates(
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Keys, how: str = "inner", *, census: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Keys,
+    how: str = "inner",
+    *,
+    census: DataFrame | None = None,
+    own_keys: bool = False,
 ) -> DataFrame:
     """Join rows, in which any key may be hot, to a lookup that has one row per key.
 
     A lookup that passes the size check is broadcast. Beyond that size the join shuffles, with hot keys salted.
+    `own_keys` says that all keys of the lookup occur in the census. A task's share of it is then small enough
+    for a hash table, and nothing is sorted.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return unmatched lookup rows")
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), key_list(on), how)
     census = rows if census is None else census
-    return _salted_join(rows, lookup, key_list(on), how, hot_keys(census, on), estimated_rows(census, on))
+    hot, count = hot_keys(census, on), estimated_rows(census, on)
+    lookup = lookup.hint("shuffle_hash") if own_keys and not has_small_input(lookup) else lookup
+    return _salted_join(rows, lookup, key_list(on), how, hot, count)
 
 
 def large_lookup_join(

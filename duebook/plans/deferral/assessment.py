@@ -15,7 +15,7 @@ from duebook.functions.money import or_zero
 from duebook.functions.rules import first_match
 from duebook.functions.text import mentions
 from duebook.operators.lookups import ACCEPTED, AMBIGUOUS, NOT_FOUND, join_codes, last_row_per_key
-from duebook.operators.skew import lookup_join, sample_together
+from duebook.operators.skew import as_hash_table, estimated_rows, group_in_small_tasks, lookup_join, sample_together
 from duebook.plans.loyalty.scoring import loans_of_year
 from duebook.sources.schemas import INSTALMENTS, LOAN, LOANS, RATE
 from duebook.sources.tables import Source, Sources
@@ -85,8 +85,9 @@ def assess_requests(
     last_years = loans_of_year(sources.around_keys(LOANS, requests, "nro_cliente"), as_of.year - 1)
     borrowing = last_years.groupBy("nro_cliente").count()
     sample_together(requests, "nro_cliente", LOAN)
-    rows = lookup_join(requests.distinct(), borrowing, "nro_cliente", "left", census=requests)
-    rows = lookup_join(rows, _named_loans(requests, sources), LOAN, "left", census=requests)
+    rows = group_in_small_tasks(requests, "nro_cliente", lambda deliveries: deliveries.distinct())
+    rows = lookup_join(rows, borrowing, "nro_cliente", "left", census=requests)
+    rows = lookup_join(rows, _named_loans(requests, sources), LOAN, "left", census=requests, own_keys=True)
 
     count, holders, prior_year_loans = F.col("cant_postergar"), F.col("holders"), or_zero("count")
     owned = F.coalesce(F.col("owner") == F.col("nro_cliente"), F.lit(False))
@@ -112,12 +113,15 @@ def assess_requests(
 
 def _named_loans(requests: DataFrame, sources: Sources) -> DataFrame:
     """The requested loans of a known product: their `owner`, their last instalment and if they are `contested`."""
-    named = requests.groupBy(LOAN).agg((F.min("request_id") != F.max("request_id")).alias("contested"))
+    contested = (F.min("request_id") != F.max("request_id")).alias("contested")
+    named = group_in_small_tasks(requests, LOAN, lambda rows: rows.groupBy(LOAN).agg(contested))
     loans = sources.around_keys(LOANS, requests, LOAN).withColumnRenamed("nro_cliente", "owner")
     loans = join_codes(loans, sources.products, "cod_credito")
     number, *details = LAST_INSTALMENT
     closing = last_row_per_key(sources.around_keys(INSTALMENTS, requests, LOAN), LOAN, number, details)
-    return named.join(loans, LOAN).join(closing.withColumnsRenamed(LAST_INSTALMENT), LOAN, "left")
+    count = estimated_rows(requests, LOAN)
+    known = as_hash_table(named, LOAN, count).join(loans, LOAN)
+    return as_hash_table(known, LOAN, count).join(closing.withColumnsRenamed(LAST_INSTALMENT), LOAN, "left")
 
 
 def deferral_request_outcomes(

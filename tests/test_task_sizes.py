@@ -59,15 +59,44 @@ def book(tmp_path_factory):
     return write_extracts(tmp_path_factory.mktemp("book"), rows, files=3)
 
 
+@pytest.fixture(scope="module", params=["even", "hot"])
+def short_loans(request, tmp_path_factory):
+    """Made-up loans of one instalment and one request. If hot, one loan and its customer hold a fifth of each."""
+
+    def loan(row):
+        return row if row % 5 or request.param == "even" else 0
+
+    def owned(row):
+        return {LOAN: row, "nro_cliente": loan(row)}
+
+    def instalment(row):
+        due = datetime(2023, 1, 1) + timedelta(row % 480)
+        paid = due + timedelta(row % 70) if row % 7 else None
+        return {LOAN: loan(row), "nro_cuota": row, "fecha_venc_cuota": due, "fecha_pago_cuota": paid, "valor_cuota": 9}
+
+    granted, asked = {"cod_credito": 1, "fecha_otorga_cred": datetime(2022, 6, 1)}, datetime(2024, 2, 1)
+    tables = [
+        (schemas.CODE_LISTS, [{"lista": "credito", "codigo": 1, "nombre": "Consumo"}]),
+        (schemas.LOANS, [owned(row) | granted for row in range(ROWS)]),
+        (schemas.INSTALMENTS, list(map(instalment, range(ROWS)))),
+        (
+            schemas.DEFERRAL_REQUESTS,
+            [owned(loan(row)) | {"request_id": row, "cant_postergar": 2, "requested_at": asked} for row in range(ROWS)],
+        ),
+    ]
+    rows = {table.name: [tuple(map(row.get, table.columns)) for row in records] for table, records in tables}
+    return write_extracts(tmp_path_factory.mktemp("short_loans"), rows, files=3)
+
+
 @pytest.fixture
 def plans(spark, sized, book):
     """The plans of all that a job stores and returns. Its rows must be those of a session that sizes nothing."""
 
-    def run(name, *columns, **options):
+    def run(name, *columns, folder=book, **options):
         with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as writes:
-            result = jobs()[name](sized, book, **options)
+            result = jobs()[name](sized, folder, **options)
         text = "\n".join(map(plan_of, [*(call.args[0]._df for call in writes.call_args_list), result]))
-        assert rows_of(result, *columns) == rows_of(jobs()[name](spark, book, **options), *columns) != []
+        assert rows_of(result, *columns) == rows_of(jobs()[name](spark, folder, **options), *columns) != []
         return text
 
     return run
@@ -79,6 +108,11 @@ def partitions(plan, *keys):
     return {int(count) for count in re.findall(rf"hashpartitioning\({columns}(\d+)\)", plan)}
 
 
+def sorts(plan, key):
+    """How many steps sort by this key first."""
+    return len(re.findall(rf"\) Sort\n.*\nArguments: \[{key}#", plan))
+
+
 def test_a_posted_table_is_merged_and_cut_into_ranges_in_small_tasks(plans):
     plan = plans("open_instalment_postings")
     assert partitions(plan, LOAN) == {TASKS} and re.search(rf"hashpartitioning\(key_range#\d+L, \S+, {TASKS}\)", plan)
@@ -124,3 +158,8 @@ def test_roll_rates_are_counted_in_small_tasks(plans):
 
 def test_payment_records_are_built_in_small_tasks(plans):
     assert partitions(plans("loan_default_risk", LOAN, "defaulted"), LOAN) == {TASKS}
+
+
+def test_many_requests_meet_their_loans_in_small_tasks_without_a_sort(plans, short_loans):
+    plan = plans("deferral_request_outcomes", folder=short_loans)
+    assert sorts(plan, LOAN) == 0 and TASKS in partitions(plan, LOAN) & partitions(plan, "nro_cliente")
