@@ -12,7 +12,7 @@ from duebook.functions.dates import midnight, months_since, whole_days
 from duebook.functions.money import amount_owed, or_zero
 from duebook.functions.rules import first_match
 from duebook.operators.sequences import consecutive_runs
-from duebook.plans.loans.instalments import merge_versions
+from duebook.plans.loans.instalments import join_loans, merge_versions, summarise_loans
 from duebook.sources.schemas import LOAN
 from duebook.sources.tables import Source, Sources
 
@@ -68,20 +68,23 @@ def arrears_roll_rates(
 
     # The last month start, counted from `first`, at which an instalment was still open.
     open_until = F.least(months_since(first, "fecha_pago_cuota"), F.lit(months))
-    steps = (
-        merge_versions(sources.instalments)
-        .where(F.isnotnull("fecha_venc_cuota") & (open_until >= 0))
-        .groupBy(LOAN, open_until.alias("open_until"))
-        .agg(F.min("fecha_venc_cuota").alias("due"))
-    )
-    backwards = Window.partitionBy(LOAN).orderBy(F.desc("open_until"))
-    spans = steps.withColumns(
+
+    def steps(merged: DataFrame) -> DataFrame:
+        return (
+            merged.where(F.isnotnull("fecha_venc_cuota") & (open_until >= 0))
+            .groupBy(LOAN, open_until.alias("open_until"))
+            .agg(F.min("fecha_venc_cuota").alias("due"))
+        )
+
+    instalments, backwards = sources.instalments, Window.partitionBy(LOAN).orderBy(F.desc("open_until"))
+    spans = summarise_loans(instalments, steps).withColumns(
         {
             "earliest": F.min("due").over(backwards),
             "earliest_after": F.min("due").over(backwards.rowsBetween(Window.unboundedPreceding, -1)),
             "previous_until": F.lead("open_until", 1, -1).over(backwards),
         }
-    ).join(sources.loans.where(F.isnotnull("fecha_otorga_cred")), LOAN)
+    )
+    spans = join_loans(spans, sources.loans.where(F.isnotnull("fecha_otorga_cred")), instalments)
 
     month, until = F.col("month"), F.col("open_until")
     span_start = F.greatest("previous_until", months_since(first, "fecha_otorga_cred")) + 1

@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.operators.skew import colocate, hot_keys
+from duebook.operators.skew import (
+    as_hash_table,
+    colocate,
+    estimated_rows,
+    group_in_small_tasks,
+    hot_keys,
+    in_small_tasks,
+)
 from duebook.sources.schemas import INSTALMENTS, LOAN
 
 
@@ -23,3 +32,21 @@ def merge_versions_within(instalments: DataFrame, *loan_columns: str) -> DataFra
     identity = [*loan_columns, *INSTALMENTS.key]
     values = [name for name in instalments.columns if name not in identity]
     return instalments.groupBy(identity).agg(*(F.max(name).alias(name) for name in values))
+
+
+def summarise_loans(instalments: DataFrame, group: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Merge the instalments' versions, and apply an aggregation that leaves a few rows of each loan.
+
+    A large result is partitioned by loan into small tasks, even if a loan is hot.
+    """
+    merged = merge_versions(instalments)
+    if not hot_keys(instalments, LOAN):
+        return group(merged)
+    summaries = group_in_small_tasks(merged, LOAN, group, census=instalments)
+    return in_small_tasks(summaries, LOAN, estimated_rows(instalments, LOAN))
+
+
+def join_loans(summaries: DataFrame, loans: DataFrame, instalments: DataFrame) -> DataFrame:
+    """Join the summaries of instalments to their loans. Of many loans, a task holds only its own, unsorted."""
+    count = max(estimated_rows(instalments, LOAN), estimated_rows(loans, LOAN))
+    return summaries.join(as_hash_table(loans, LOAN, count), LOAN)

@@ -163,3 +163,8 @@ def test_payment_records_are_built_in_small_tasks(plans):
 def test_many_requests_meet_their_loans_in_small_tasks_without_a_sort(plans, short_loans):
     plan = plans("deferral_request_outcomes", folder=short_loans)
     assert sorts(plan, LOAN) == 0 and TASKS in partitions(plan, LOAN) & partitions(plan, "nro_cliente")
+
+
+def test_roll_rates_are_sorted_once_and_in_small_tasks_beside_a_hot_loan_too(plans, short_loans):
+    plan = plans("arrears_roll_rates", folder=short_loans)
+    assert sorts(plan, LOAN) == 1 and partitions(plan, LOAN) == {TASKS}
