@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from duebook.functions.dates import days, midnight
 from duebook.models.logistic import LogisticModel, fit_logistic, publish_scores, smoothed_log_odds
-from duebook.operators.skew import lookup_join
-from duebook.plans.loans.instalments import merge_versions
+from duebook.operators.skew import group_in_small_tasks, lookup_join
+from duebook.plans.loans.instalments import join_loans, summarise_loans
 from duebook.sources.schemas import BIGINT, BOOLEAN, DOUBLE, LOAN, Table
 from duebook.sources.scratch import materialize, scratch_scope
 from duebook.sources.tables import Source, Sources
@@ -69,30 +69,32 @@ def _loan_records(sources: Sources, cutoff: date, periods: list[tuple[date, date
     due, start, known = F.col("fecha_venc_cuota"), F.col("start"), F.col("known_payment")
     # Later payments are blanked before versions are merged, or one could hide an earlier payment.
     before_cutoff = F.when(F.col("fecha_pago_cuota") < midnight(cutoff), F.col("fecha_pago_cuota"))
-    instalments = (
-        merge_versions(sources.instalments.withColumn("known_payment", before_cutoff))
-        .where(due < midnight(max(end for _, end in periods)))
-        .withColumns({"late_from": due + days(1), "deadline": due + days(GRACE_DAYS)})
-    )
+    instalments = sources.instalments.withColumn("known_payment", before_cutoff)
     spans = F.array(*(F.struct(midnight(first).alias("start"), midnight(last).alias("end")) for first, last in periods))
 
     deadline, fallen_due, open_until = F.col("deadline"), due < start, F.least(known, start)
     paid = F.when(start < midnight(cutoff), known).otherwise(F.col("fecha_pago_cuota"))
-    records = (
-        instalments.select("*", F.inline(spans))
-        .where(due < F.col("end"))
-        .groupBy(LOAN, "start")
-        .agg(
-            F.count_if(fallen_due).alias("fallen_due"),
-            F.count_if(open_until >= F.col("late_from")).alias("late"),
-            F.count_if(open_until > deadline).alias("missed"),
-            F.count_if(fallen_due & (open_until == start)).alias("overdue"),
-            F.count_if(~fallen_due).alias("upcoming"),
-            F.count_if(~fallen_due & (open_until == start)).alias("exposed"),
-            F.bool_or(~fallen_due & (paid.isNull() | (paid > deadline))).alias("defaulted"),
+
+    def per_period(merged: DataFrame) -> DataFrame:
+        return (
+            merged.where(due < midnight(max(end for _, end in periods)))
+            .withColumns({"late_from": due + days(1), "deadline": due + days(GRACE_DAYS)})
+            .select("*", F.inline(spans))
+            .where(due < F.col("end"))
+            .groupBy(LOAN, "start")
+            .agg(
+                F.count_if(fallen_due).alias("fallen_due"),
+                F.count_if(open_until >= F.col("late_from")).alias("late"),
+                F.count_if(open_until > deadline).alias("missed"),
+                F.count_if(fallen_due & (open_until == start)).alias("overdue"),
+                F.count_if(~fallen_due).alias("upcoming"),
+                F.count_if(~fallen_due & (open_until == start)).alias("exposed"),
+                F.bool_or(~fallen_due & (paid.isNull() | (paid > deadline))).alias("defaulted"),
+            )
         )
-    )
-    granted = records.join(sources.loans, LOAN).where(F.col("fecha_otorga_cred") < start)
+
+    records = summarise_loans(instalments, per_period)
+    granted = join_loans(records, sources.loans, instalments).where(F.col("fecha_otorga_cred") < start)
     return granted.select(*records.columns, *PEERS)
 
 
@@ -100,11 +102,15 @@ def _running_loans(records: DataFrame) -> DataFrame:
     """The loans with an instalment due in their period, each with the pooled records of its peers."""
     cases = records.where(F.col("upcoming") > 0)
     for peers in PEERS:
-        pooled = records.groupBy(peers, "start").agg(*(F.sum(name).alias(f"{peers}_{name}") for name in RECORD))
-        cases = lookup_join(cases, pooled, [peers, "start"], "left", census=records)
+        cases = lookup_join(cases, _pooled(records, peers), [peers, "start"], "left", census=records, own_keys=True)
     return cases
 
 
+def _pooled(records: DataFrame, peers: str) -> DataFrame:
+    keys, sums = [peers, "start"], [F.sum(name).alias(f"{peers}_{name}") for name in RECORD]
+    return group_in_small_tasks(records, keys, lambda rows: rows.groupBy(keys).agg(*sums))
+
+
 def _features() -> dict[str, Column]:
     features = {
         "overdue": F.least("overdue", F.lit(1)),

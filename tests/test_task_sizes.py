@@ -168,3 +168,9 @@ def test_many_requests_meet_their_loans_in_small_tasks_without_a_sort(plans, sho
 def test_roll_rates_are_sorted_once_and_in_small_tasks_beside_a_hot_loan_too(plans, short_loans):
     plan = plans("arrears_roll_rates", folder=short_loans)
     assert sorts(plan, LOAN) == 1 and partitions(plan, LOAN) == {TASKS}
+
+
+def test_payment_records_meet_their_loans_and_peers_without_a_sort(plans, short_loans):
+    plan = plans("loan_default_risk", LOAN, "defaulted", folder=short_loans)
+    assert "SortMergeJoin" not in plan and partitions(plan, LOAN) == {TASKS}
+    assert max(partitions(plan, "nro_cliente", "start")) > TASKS
