@@ -23,7 +23,8 @@ def with_range(rows: DataFrame, key: str, lows: Sequence[int], name: str) -> Dat
     for power in reversed(range((len(lows) - 1).bit_length())):
         ahead = place + (1 << power)
         rows = rows.withColumn(name, F.when(F.get(bounds, ahead) <= F.col(key), ahead).otherwise(place))
-    return rows.withColumn(name, F.get(bounds, place))
+    # For a nullable column, a join would push down a null test that spells out the search, three times over per step.
+    return rows.withColumn(name, F.coalesce(F.get(bounds, place), F.lit(LOWEST)))
 
 
 def even_cuts(rows: DataFrame, key: str, rows_per_range: int) -> list[int]:

@@ -45,8 +45,8 @@ def open_instalment_postings(spark: SparkSession, source: Source, output: str |
     warehouse = Warehouse(spark, output)
     if not warehouse.snapshot().has(POSTED):
         with warehouse.release() as release:
-            opening = merge_versions(Sources.of(spark, source).instalments)
-            release.replace_ranges(POSTED, align_by_name(opening, POSTED))
+            extract = Sources.of(spark, source).instalments
+            release.replace_ranges(POSTED, align_by_name(merge_versions(extract), POSTED), census=extract)
     return warehouse.read(POSTED)
 
 
@@ -95,17 +95,22 @@ def _post(release: Release, upserts: DataFrame, payments: DataFrame, day: date)
         "rejected": F.count_if(~exists),
     }
     rows, figures = materialize_and_measure(_after_changes(stored, upserts, payments, day), "posted", counts)
-    rows = rows.where(exists)
 
-    settled = F.bool_or("paid") & F.bool_and(F.col("saldo_por_pagar").eqNullSafe(0))
+    settled = F.bool_or(exists & paid) & F.bool_and(~exists | F.col("saldo_por_pagar").eqNullSafe(0))
     loans = rows.groupBy(LOAN).agg(
-        F.bool_or(upserted | paid).alias("changed"), settled.alias("settled"), F.count("*").alias("rows")
+        F.bool_or(exists & (upserted | paid)).alias("changed"),
+        settled.alias("settled"),
+        F.count_if(exists).alias("rows"),
+        F.count_if(was_stored & ~exists).alias("unnumbered"),
     )
     deleted = {"deleted": total(F.when(F.col("settled"), F.col("rows")))}
     loans, removals = materialize_and_measure(loans.where("changed"), "loans", deleted)
-    kept = rows.join(loans.where(~F.col("settled")), LOAN, "left_semi").select(*POSTED.columns)
-    keys = loans.select(LOAN).union(kept.select(LOAN))
-    release.rewrite(POSTED, keys, lambda ranges: delete_by_key(ranges, loans, LOAN).unionByName(kept))
+    kept = rows.where(exists).join(loans.where(~F.col("settled")), LOAN, "left_semi").select(*POSTED.columns)
+
+    # A changed loan gains its inserted rows. It loses those without a number, and all others if it is settled.
+    lost = F.col("unnumbered") + F.when(F.col("settled"), F.col("rows")).otherwise(0)
+    keys = loans.select(LOAN, (-lost).alias("gain")).union(rows.where(exists & ~was_stored).select(LOAN, F.lit(1)))
+    release.rewrite(POSTED, keys, lambda ranges: delete_by_key(ranges, loans, LOAN).unionByName(kept), gain="gain")
     return figures | removals
 
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from math import isqrt
@@ -33,8 +33,8 @@ from duebook.errors import ConcurrentRelease, Refusal, ValueTooWide
 from duebook.functions.rules import any_of
 from duebook.operators.constraints import checksum, too_wide
 from duebook.operators.mutations import align_by_name, delete_by_key, stack, update_by_key, upsert_by_key
-from duebook.operators.ranges import LOWEST, even_cuts, is_any_of, with_range
-from duebook.operators.skew import hot_keys, lookup_join, sized_partitions, with_salt
+from duebook.operators.ranges import HIGHEST, LOWEST, even_cuts, is_any_of, with_range
+from duebook.operators.skew import estimated_rows, hot_keys, lookup_join, sized_partitions, with_salt
 from duebook.sources.files import Folder, OwnFolder
 from duebook.sources.named_tables import Database, OwnView, quoted
 from duebook.sources.schemas import Table
@@ -158,9 +158,9 @@ class Snapshot:
         lows = set(lows)
         return [part for part in self._parts.get(table.name, []) if part.low in lows]
 
-    def _keys_per_range(self, table: Table, keys: DataFrame) -> dict[int, int]:
-        placed = with_range(keys.select(table.range_key), table.range_key, self._lows(table), RANGE)
-        return dict(placed.groupBy(RANGE).count().collect())
+    def _keys_per_range(self, table: Table, keys: DataFrame, weight: str | None = None) -> dict[int, int]:
+        placed = with_range(keys, table.range_key, self._lows(table), RANGE)
+        return dict(placed.groupBy(RANGE).agg(F.sum(weight) if weight else F.count("*")).collect())
 
     def _scan(self, table: Table, parts: Sequence[Part]) -> DataFrame:
         def scan(folders: Sequence[str], **options: str) -> DataFrame:
@@ -223,14 +223,19 @@ class Release(Snapshot):
         rows = materialize(rows.select(*table.columns), "additions")
         self.rewrite(table, rows, rows.union)
 
-    def replace_ranges(self, table: Table, rows: DataFrame) -> Figures:
-        """Like `replace`, with the rows cut into ranges of the `range_key` for later lookups and changes by key."""
+    def replace_ranges(self, table: Table, rows: DataFrame, *, census: DataFrame | None = None) -> Figures:
+        """Like `replace`, with the rows cut into ranges of the `range_key` for later lookups and changes by key.
+
+        To find the cuts, the rows are first stored in one piece. A large `census`, which must hold every key at least
+        as often as they do, spares that copy.
+        """
+        expected = 0 if census is None else estimated_rows(census, table.range_key)
+        if expected > 2 * self._range_rows(expected):
+            return {"rows": self._cut(table, rows, census, expected)}
         figures = self.replace(table, rows)
-        size = self._range_rows(figures["rows"])
-        if figures["rows"] > 2 * size:
+        if figures["rows"] > 2 * self._range_rows(figures["rows"]):
             uncut, stored = self._written[table.name][-1], self.read(table)
-            lows = {LOWEST, *even_cuts(stored, table.range_key, size)}
-            self._set(table, self._write_ranges(table, stored, lows, stored, figures["rows"]))
+            self._cut(table, stored, stored, figures["rows"])
             uncut.remove()
         return figures
 
@@ -269,13 +274,17 @@ class Release(Snapshot):
         """Remove the stored rows that equal a row of `keys` in all of its columns."""
         self.rewrite(table, keys, lambda stored: delete_by_key(stored, keys, keys.columns))
 
-    def rewrite(self, table: Table, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(
+        self, table: Table, keys: DataFrame, change: Callable[[DataFrame], DataFrame], *, gain: str | None = None
+    ) -> None:
         """Replace the ranges that `keys` touch by a function of their rows. All other files stay as they are.
 
         The function may add rows only for those keys. A range that could outgrow twice its size is cut anew.
+        `gain` names a column of `keys` that sums, for each key, to the rows added less the rows removed. With it, the
+        new ranges are not read back to be counted.
         """
         parts, key = self._extendable(table), table.range_key
-        sizes = self._keys_per_range(table, keys)
+        sizes = self._keys_per_range(table, keys, gain)
         if not sizes:
             return
         total = sum(part.rows for part in parts) + sum(sizes.values())
@@ -283,7 +292,8 @@ class Release(Snapshot):
         for part in touched:
             sizes[part.low] += part.rows
         stored = self._scan(table, touched)
-        self._exchange_ranges(table, sizes, change(stored), stored.select(key).union(keys.select(key)), total)
+        census = stored.select(key).union(keys.select(key))
+        self._exchange_ranges(table, sizes, change(stored), census, total, exact=gain is not None)
 
     def replace_partitions(
         self, table: Table, rows: DataFrame, column: str, values: Iterable[int | None] | None = None
@@ -374,22 +384,52 @@ class Release(Snapshot):
         least = int(self.spark.conf.get(LEAST_RANGE_ROWS_SETTING, str(LEAST_RANGE_ROWS)))
         return max(least, RANGE_ROWS_PER_ROOT * isqrt(table_rows))
 
-    def _rows_in(self, rows: DataFrame, key: str, lows: Sequence[int], chosen: Iterable[int]) -> DataFrame:
+    def _rows_in(self, rows: DataFrame, key: str, lows: Sequence[int], chosen: Collection[int]) -> DataFrame:
+        first, last = min(chosen), max(chosen)
+        # Literal bounds reach the Parquet reader, which skips the files outside them.
+        near = F.isnull(key) | F.col(key).between(first, next((low - 1 for low in lows if low > last), HIGHEST))
         wanted = F.broadcast(literal_rows(self.spark, zip(chosen), f"{RANGE} long"))
-        return with_range(rows, key, lows, RANGE).join(wanted, RANGE, "left_semi").drop(RANGE)
+        return with_range(rows.where(near), key, lows, RANGE).join(wanted, RANGE).drop(RANGE)
+
+    def _cut(self, table: Table, rows: DataFrame, census: DataFrame, count: int) -> int:
+        """Store about `count` rows as the table, in ranges that the keys of `census` cut, and return their number."""
+        lows = {LOWEST, *even_cuts(census, table.range_key, self._range_rows(count))}
+        parts = self._write_ranges(table, rows, lows, census, count, known={})
+        self._set(table, parts)
+        return sum(part.rows for part in parts)
 
     def _exchange_ranges(
-        self, table: Table, sizes: Mapping[int, int], rows: DataFrame, census: DataFrame, table_rows: int
+        self,
+        table: Table,
+        sizes: Mapping[int, int],
+        rows: DataFrame,
+        census: DataFrame,
+        table_rows: int,
+        exact: bool = False,
     ) -> None:
-        """Put rows in place of the ranges whose new `sizes` are given. Keys of `census` cut those that are too full."""
-        key, size, lows = table.range_key, self._range_rows(table_rows), set(sizes)
+        """Put rows in place of the ranges whose new `sizes` are given, as upper bounds unless they are `exact`.
+
+        Keys of `census` cut those that are too full. Only they are searched for hot keys, since any other fits a task.
+        """
+        key, size, lows, crowd = table.range_key, self._range_rows(table_rows), set(sizes), None
         if crowded := [low for low, count in sizes.items() if count > 2 * size]:
-            lows.update(even_cuts(self._rows_in(census, key, self._lows(table), crowded), key, size))
+            crowd = self._rows_in(census, key, self._lows(table), crowded)
+            lows.update(even_cuts(crowd, key, size))
         kept = [part for part in self._parts.get(table.name, []) if part.low not in sizes]
-        written = self._write_ranges(table, rows, lows, census, sum(sizes.values()))
+        known = {low: count for low, count in sizes.items() if exact and count <= 2 * size}
+        written = self._write_ranges(table, rows, lows, crowd, sum(sizes.values()), known)
         self._set(table, sorted(kept + written, key=lambda part: part.low))
 
-    def _write_ranges(self, table: Table, rows: DataFrame, lows: set[int], census: DataFrame, count: int) -> list[Part]:
+    def _write_ranges(
+        self,
+        table: Table,
+        rows: DataFrame,
+        lows: set[int],
+        census: DataFrame | None,
+        count: int,
+        known: Mapping[int, int],
+    ) -> list[Part]:
+        """Write a folder per range. Those whose sizes are not `known` are read back to be counted."""
         if len(lows) == 1:
             part, _ = self._write(table, rows.hint("rebalance"))
             return [Part(part.path, part.rows, *lows)] if part.rows else []
@@ -397,12 +437,18 @@ class Release(Snapshot):
         key = table.range_key
         placed = with_range(rows, key, sorted(lows), RANGE)
         if partitions := sized_partitions(rows, count):
-            placed = with_salt(placed, key, hot_keys(census, key), partitions).repartition(partitions, RANGE, "_salt")
+            hot = [] if census is None else hot_keys(census, key)
+            placed = with_salt(placed, key, hot, partitions).repartition(partitions, RANGE, "_salt")
         else:
             placed = placed.hint("rebalance", RANGE)
         whole, _ = self._write(table, placed.drop("_salt"), partition_by=RANGE)
-        sizes = self.spark.read.schema(table.schema.add(RANGE, "long")).parquet(self._root(whole)).groupBy(RANGE)
-        return [Part(f"{whole.path}/{RANGE}={low}", held, low) for low, held in sorted(sizes.count().collect())]
+        sizes = dict(known)
+        if lows != set(known):
+            written = self.spark.read.schema(table.schema.add(RANGE, "long")).parquet(self._root(whole))
+            sizes.update(written.where(~F.col(RANGE).isin(list(known))).groupBy(RANGE).count().collect())
+        if known and sum(sizes.values()) != whole.rows:
+            raise ValueError(f"{table.name}: the gain does not account for the {whole.rows} rows written")
+        return [Part(f"{whole.path}/{RANGE}={low}", held, low) for low, held in sorted(sizes.items()) if held]
 
     def _write(
         self,

@@ -6,7 +6,7 @@ import os
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -214,6 +214,22 @@ def scanned(frame: DataFrame, metric: str) -> list[int]:
     return [scan.metrics().apply(metric).value() for scan in scans if scan.nodeName().startswith("Scan parquet")]
 
 
+def scans_of(spark: SparkSession, action: Callable[[], Any], folder: str) -> int:
+    """Run an action, and count the scans of files within a folder in all plans that it fetches or writes."""
+    frame = type(spark.range(0))
+    methods = [(frame, "collect"), (frame, "count"), (frame, "toArrow"), (DataFrameWriter, "parquet")]
+    with ExitStack() as stack:
+        spies = [stack.enter_context(patch.object(*one, autospec=True, side_effect=getattr(*one))) for one in methods]
+        action()
+    callers = (call.args[0] for spy in spies for call in spy.call_args_list)
+    paths = []
+    for rows in (caller if isinstance(caller, DataFrame) else caller._df for caller in callers):
+        leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+        scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
+        paths += [scan.relation().location().rootPaths().head().toString() for scan in scans]
+    return sum(folder in path for path in paths)
+
+
 def plain_rows(folders: Iterable[str]) -> list[tuple]:
     """The rows in some folders, as a reader that knows nothing of this library gets them."""
     files = (path for folder in folders for path in Path(folder).glob("*.parquet"))

@@ -12,7 +12,7 @@ from duebook.sources.schemas import BIGINT, Table
 from duebook.sources.sizes import is_small
 from duebook.sources.tables import literal_rows
 from duebook.sources.warehouse import MAX_LISTED_KEYS, Warehouse
-from tests.support import Stopped, nulls_last, plain_rows, rows_of, scanned, stopping
+from tests.support import Stopped, nulls_last, plain_rows, plan_of, rows_of, scanned, stopping
 
 LEDGER = Table("ledger", {"key": BIGINT, "value": BIGINT}, key=("key",), sought_by="key")
 
@@ -40,6 +40,18 @@ def test_every_key_finds_its_range(spark, count):
     assert rows_of(with_range(keys_of(spark, [*keys, None]), "key", lows, "low")) == nulls_last(expected)
 
 
+def test_a_join_on_the_range_does_not_multiply_the_search(spark):
+    placed = with_range(spark.range(500), "id", [LOWEST, *range(100)], "key")
+    assert plan_of(placed.join(keys_of(spark, [7]), "key")).count("CASE WHEN") < 20
+
+
+def test_a_gain_that_the_written_rows_contradict_is_refused(large, output):
+    warehouse, keys = stored(large, output, 6000), keys_of(large, [0, 5999]).withColumn("gain", F.lit(-1))
+    with pytest.raises(ValueError, match="gain"), warehouse.release() as release:
+        release.rewrite(LEDGER, keys, lambda rows: rows, gain="gain")
+    assert warehouse.version == 1
+
+
 def test_a_small_change_leaves_the_other_ranges_untouched(large, output):
     warehouse = stored(large, output, 20_000)
     before = folders(warehouse)

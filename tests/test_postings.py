@@ -1,19 +1,40 @@
 """Daily batches against the stored instalment table."""
 
+import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from duebook.errors import Refusal
 from duebook.operators.mutations import align_by_name
+from duebook.operators.skew import HOT_KEY_ROWS_SETTING, TASK_ROWS_SETTING
 from duebook.plans.loans.postings import PAYMENTS, POSTED, UPSERTS, open_instalment_postings, post_instalment_batch
 from duebook.sources.schemas import INSTALMENTS
 from duebook.sources.tables import Sources
 from duebook.sources.warehouse import Warehouse
-from tests.support import Stopped, deliver, plain_rows, rows_of, stopping
+from tests.support import Stopped, as_if_large, deliver, plain_rows, rows_of, scans_of, stopping
 
 DAY = date(2024, 6, 10)
+ROWS = 20_000
+
+
+@pytest.fixture(scope="module")
+def sized(spark):
+    """A session in which a batch fits a broadcast, while the table does not and takes ten tasks."""
+    session = as_if_large(spark)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "40k")
+    session.conf.set(HOT_KEY_ROWS_SETTING, "100")
+    session.conf.set(TASK_ROWS_SETTING, str(ROWS // 10))
+    return session
+
+
+@pytest.fixture
+def book(extracts):
+    """Made-up loans of ten instalments, and any further rows."""
+    rows = [(*divmod(row, 10), None, row) for row in range(ROWS)]
+    return lambda *more: extracts(cuota_credito_cliente=[*rows, *more])
 
 
 @pytest.fixture
@@ -62,3 +83,29 @@ def test_only_the_range_of_a_changed_loan_is_rewritten(large, batch, output):
     after = Warehouse(large, output).snapshot().locations(POSTED)
     assert len(before) > 5 and after[0] != before[0] and after[1:] == before[1:]
     assert len(plain_rows(after)) == 20_000
+
+
+def test_a_large_table_is_read_once_when_it_is_opened_and_twice_by_a_batch(sized, book, batch, output):
+    extract, folder = book(), batch(payments=[(loan, 1, 0) for loan in range(0, ROWS // 10, 3)])
+    assert scans_of(sized, lambda: open_instalment_postings(sized, extract, output), output) == 1
+    assert scans_of(sized, lambda: post_instalment_batch(sized, folder, output, as_of=DAY), output) == 2
+    assert len(plain_rows(Warehouse(sized, output).snapshot().locations(POSTED))) == ROWS
+
+
+def test_ranges_keep_their_true_sizes_with_null_repeated_and_hot_keys(sized, book, batch, output):
+    hot = [(700, number) for number in range(10, 6000)]
+    open_instalment_postings(sized, book((None, 1), (None, 1), (5, None), (6, None), (900, 1), *hot), output)
+    upserts = [(None, 2), (7, None), (8, 10), (8, 10), (700, 0), (2500, 1), *((loan, 1) for loan in range(3000, 9000))]
+    settling = [(loan, number, 0) for loan in range(1000, 1700) for number in range(10)]
+    payments = [(5, 1, 3), (6, 77, 0), (None, 1, 0), (2500, 1, 0), *settling]
+    post_instalment_batch(sized, batch(upserts, payments), output, as_of=DAY)
+    table = post_instalment_batch(sized, batch(), output, as_of=date(2024, 6, 11))
+
+    stayed = {divmod(row, 10) for row in range(ROWS) if not 10_000 <= row < 17_000} | {(None, 1), (6, None), *hot}
+    expected = stayed | {(8, 10), *((loan, 1) for loan in range(3000, 9000))}
+    keys = rows_of(table, *POSTED.key)
+    assert len(keys) == len(expected) and set(keys) == expected
+    counts = {"inserted": 6002, "replaced": 1, "updated": 7002, "deleted": 7001, "rejected": 6}
+    assert counts.items() <= Warehouse(sized, output).journal[f"postings/{DAY}"].items()
+    parts = json.loads(max(Path(output, "_releases").glob("*.json")).read_text())["parts"][POSTED.name]
+    assert len(parts) > 5 and all(0 < part["rows"] == len(plain_rows([f"{output}/{part['path']}"])) for part in parts)
