instalment_history_load: compute each extract once and reread less

Symptom: Each load computed its extract twice, scanned the current versions twice and read the whole comparison twice, even with an empty history.
Evidence: On 3.2 million instalments, sampling the extracts repeated their joins for 26.5 million of 98 million rows read; counting the history and picking out ended versions read 16 million more.
Fix: An extract made by joins is stored once (plain files are read in place), the history's size comes from its release file, a first load is written directly, and the comparison is sorted by whether a version ends instead of by key, so that its other pages are skipped.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1783 -> 1069 s, shuffle 8.18 -> 9.25 GB, spill 0.00 -> 0.00 GB, read 4.92 -> 4.68 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 1093 -> 455 MB; at 6 GB of input CPU 8851 -> 5789 s, shuffle 63.26 -> 58.12 GB, spill 10.59 -> 8.96 GB, read 29.97 -> 28.97 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 1007 -> 940 MB; with hot keys, at 1 GB of input CPU 1559 -> 1110 s, shuffle 7.95 -> 8.06 GB, spill 0.00 -> 0.00 GB, read 5.47 -> 4.99 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 824 -> 354 MB.

@@ -20,8 +20,9 @@ from duebook.operators.mutations import insert_by_name
 from duebook.operators.skew import estimated_rows, in_small_tasks
 from duebook.plans.loans.instalments import merge_versions
 from duebook.sources.schemas import INSTALMENTS, LOAN, TEXT, TIME, Table
-from duebook.sources.scratch import materialize_and_measure, scratch_scope
-from duebook.sources.tables import Source, Sources
+from duebook.sources.scratch import materialize_and_measure, reusable, scratch_scope
+from duebook.sources.sizes import is_plain_scan
+from duebook.sources.tables import Source, Sources, literal_rows
 from duebook.sources.warehouse import Figures, Release, Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,6 +30,7 @@ log = logging.getLogger(__name__)
 CURRENT_VERSIONS = Table("instalment_versions_current", {**INSTALMENTS.columns, "valid_from": TIME})
 ENDED_VERSIONS = Table("instalment_versions_ended", {**CURRENT_VERSIONS.columns, "valid_to": TIME, "ended_by": TEXT})
 LOADS = "instalment-history/"
+COUNTED = {"inserted": "insert", "updated": "update", "deleted": "delete", "unchanged": "none"}
 
 
 def load_instalment_history(
@@ -62,20 +64,38 @@ def instalments_on(stored: Snapshot, time: date | datetime) -> DataFrame:
 
 
 def _capture(release: Release, instalments: DataFrame, as_of: date) -> Figures:
-    key, values = list(INSTALMENTS.key), F.struct(*INSTALMENTS.columns)
+    if not is_plain_scan(instalments):
+        # The extract is sampled before it is merged, which must not repeat the joins that make it.
+        instalments = reusable(instalments, "extract")
+    extract, held = merge_versions(instalments), release.row_bound(CURRENT_VERSIONS)
+    if not held:
+        return _insert_all(release, extract, as_of)
+    return _compare(release, extract, as_of, max(estimated_rows(instalments, LOAN), held))
+
+
+def _insert_all(release: Release, extract: DataFrame, as_of: date) -> Figures:
+    """Without current versions there is nothing to compare, and nothing ends."""
+    release.append(ENDED_VERSIONS, literal_rows(release.spark, [], ENDED_VERSIONS.schema))
+    written = release.replace(CURRENT_VERSIONS, extract.withColumn("valid_from", midnight(as_of)))
+    return dict.fromkeys(COUNTED, 0) | {"inserted": written["rows"]}
+
+
+def _compare(release: Release, extract: DataFrame, as_of: date, count: int) -> Figures:
+    key = list(INSTALMENTS.key)
+    values = F.struct(*(name for name in INSTALMENTS.columns if name not in key))
     old, new, change = F.col("old"), F.col("new"), F.col("change")
-    extract, current = merge_versions(instalments), release.read(CURRENT_VERSIONS)
-    count = max(estimated_rows(instalments, LOAN), estimated_rows(current, LOAN))
-    before = in_small_tasks(current.select(*key, values.alias("old"), "valid_from"), key, count)
+    before = in_small_tasks(release.read(CURRENT_VERSIONS).select(*key, values.alias("old"), "valid_from"), key, count)
     kind = first_match([(old.isNull(), "insert"), (new.isNull(), "delete"), (old != new, "update")], "none")
-    compared = before.join(extract.select(*key, values.alias("new")), key, "full").withColumn("change", kind)
-    counted = {"inserted": "insert", "updated": "update", "deleted": "delete", "unchanged": "none"}
-    measures = {name: F.count_if(change == value) for name, value in counted.items()}
-    compared = compared.withColumn("old", F.when(change != "none", old)).drop(*key)
+    # Current versions are counted and have one row per key, so a task's share of them always fits a hash table.
+    compared = before.hint("shuffle_hash").join(extract.select(*key, values.alias("new")), key, "full")
+    compared = compared.withColumn("change", kind).withColumn("old", F.when(change != "none", old))
+    # With the versions that end stored together, the reader that wants only those skips the other pages.
+    compared = compared.withColumn("ends", old.isNotNull()).sortWithinPartitions("ends")
+    measures = {name: F.count_if(change == value) for name, value in COUNTED.items()}
     compared, figures = materialize_and_measure(compared, "changes", measures)
 
-    ended = compared.where(old.isNotNull()).withColumns({"valid_to": midnight(as_of), "ended_by": change})
-    release.append(ENDED_VERSIONS, ended.select("old.*", "valid_from", "valid_to", "ended_by"))
+    ended = compared.where("ends").withColumns({"valid_to": midnight(as_of), "ended_by": change})
+    release.append(ENDED_VERSIONS, ended.select(*key, "old.*", "valid_from", "valid_to", "ended_by"))
     since = F.when(change == "none", F.col("valid_from")).otherwise(midnight(as_of))
-    release.replace(CURRENT_VERSIONS, compared.where(new.isNotNull()).select("new.*", since.alias("valid_from")))
+    release.replace(CURRENT_VERSIONS, compared.where(new.isNotNull()).select(*key, "new.*", since.alias("valid_from")))
     return figures

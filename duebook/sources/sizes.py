@@ -18,6 +18,7 @@ NEVER_MORE_ROWS = {
     *("Join LeftSemi", "Join LeftAnti", "GlobalLimit", "LocalLimit", "Repartition", "RepartitionByExpression"),
 }
 ESTIMATED_SAFELY = {"Join", "Expand"}
+ONLY_READING = {"Relation", "RelationV2", "HiveTableRelation", "LocalRelation", "Range", "Project", "Filter", "Union"}
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -46,6 +47,11 @@ def is_small(rows: DataFrame) -> bool:
     return steps <= NEVER_MORE_ROWS | ESTIMATED_SAFELY and _bytes(plan) <= _threshold(rows)
 
 
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether the rows come straight from tables, so that a stored copy would be no cheaper to read again."""
+    return set(STEP.findall(rows._jdf.queryExecution().optimizedPlan().treeString())) <= ONLY_READING
+
+
 def _threshold(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 

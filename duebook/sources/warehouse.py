@@ -105,6 +105,10 @@ class Snapshot:
         """Whether the table has been written, even if without rows."""
         return table.name in self._parts
 
+    def row_bound(self, table: Table) -> int:
+        """The rows written to a table's folders, without a scan: its size, unless partitions have been replaced."""
+        return sum(part.rows for part in self._parts.get(table.name, []))
+
     def locations(self, table: Table) -> list[str]:
         """The folders whose files are the table, for any Parquet reader."""
         return [location for part in self._parts.get(table.name, []) for location in self._locations(part)]

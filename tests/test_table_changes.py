@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,13 +13,13 @@ from duebook.plans.credentials.issuing import employee_credentials
 from duebook.plans.customers.merging import MERGED_RECORDS, customer_records_merge
 from duebook.plans.fines.late_payers import LATE_PAYERS, late_payment_fines
 from duebook.plans.fines.revisions import VISIT_DISCOUNTS, Band, fines_table_migration, revise_discount_bands
-from duebook.plans.loans.history import instalments_on, load_instalment_history
+from duebook.plans.loans.history import CURRENT_VERSIONS, ENDED_VERSIONS, instalments_on, load_instalment_history
 from duebook.plans.steps.joins import join_range_lookup
 from duebook.plans.steps.tables import OPEN_BILLS, VISITS_PER_DOCTOR, gated_publish, recreate_table, truncate_reload
-from duebook.sources.schemas import BIGINT, CUSTOMERS, LOANS, Table
+from duebook.sources.schemas import BIGINT, CUSTOMERS, INSTALMENTS, LOAN, LOANS, Table
 from duebook.sources.tables import Sources, literal_rows
 from duebook.sources.warehouse import Warehouse
-from tests.support import Stopped, at, rows_of, stopping
+from tests.support import Stopped, at, rows_of, scans_of, stopping
 from tests.worked_examples import BANK, CLINIC, STAFF, plus
 
 
@@ -134,3 +135,33 @@ def test_the_history_follows_inserts_updates_and_deletes(spark, extracts, output
     assert rows_of(instalments_on(warehouse.snapshot(), date(2024, 1, 31)), "valor_cuota") == [(5,), (5,), (None,)]
     with pytest.raises(Refusal, match="later than"):
         load_instalment_history(spark, first, output, as_of=date(2024, 1, 15))
+
+
+def test_a_load_computes_a_joined_extract_once_and_reads_the_history_once(large, extracts, output):
+    sources = Sources.of(large, extracts(cuota_credito_cliente=[(1, 1), (1, 2), (2, 1)], credito_cliente=[(1,)]))
+    joined = sources.replacing(INSTALMENTS, sources.instalments.join(sources.loans, LOAN, "left_semi"))
+    load = partial(load_instalment_history, large, joined, output)
+    assert scans_of(large, partial(load, as_of=date(2024, 1, 1)), f"/{LOANS.name}.parquet") == 1
+    assert scans_of(large, partial(load, as_of=date(2024, 2, 1)), output) == 1
+
+
+def test_a_first_load_from_files_reads_nothing_but_the_extract(large, extracts, output):
+    folder = extracts(cuota_credito_cliente=[(1, 1), (1, 2), (2, 1)])
+    assert scans_of(large, lambda: load_instalment_history(large, folder, output), "/") == 2
+    assert set(Warehouse(large, output).snapshot().tables) == {CURRENT_VERSIONS.name, ENDED_VERSIONS.name}
+
+
+def test_the_history_takes_null_keys_repeats_and_empty_extracts(either, extracts, output):
+    odd, none = extracts(cuota_credito_cliente=[(1, 1), (1, 1), (1, None), (1, None), (None, 1)]), extracts()
+    for day, folder in enumerate([none, odd, odd, none, odd], 1):
+        history = load_instalment_history(either, folder, output, as_of=date(2024, 1, day))
+    # A null key matches nothing, so each extract deletes its row and inserts it anew.
+    lives = [(2, 3, "delete"), (3, 4, "delete"), (5, None, None)]
+    assert rows_of(history.selectExpr(*INSTALMENTS.key, "day(valid_from)", "day(valid_to)", "ended_by")) == [
+        (1, 1, 2, 4, "delete"),
+        (1, 1, 5, None, None),
+        *((*key, *life) for key in [(1, None), (None, 1)] for life in lives),
+    ]
+    counts = [(0, 0, 0, 0), (3, 0, 0, 0), (2, 0, 2, 1), (0, 0, 3, 0), (3, 0, 0, 0)]
+    names = ("inserted", "updated", "deleted", "unchanged")
+    assert list(Warehouse(either, output).journal.values()) == [dict(zip(names, load)) for load in counts]
