@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.defaults import ACCREDITATION_YEAR
 from duebook.errors import IncompleteRun, Refusal
+from duebook.functions.money import total
 from duebook.operators.aliases import with_aliases
 from duebook.operators.lookups import with_totals
 from duebook.operators.mutations import stack
@@ -16,11 +17,13 @@ from duebook.operators.skew import lookup_join, sample_together
 from duebook.plans.fines.pricing import fines_of_year
 from duebook.session import side_by_side
 from duebook.sources.schemas import AGE_BANDS, CODE_LISTS, DOCTORS, PATIENTS, PAYMENTS, VISITS, Table
+from duebook.sources.scratch import materialize_and_measure
 from duebook.sources.tables import Source, Sources
 from duebook.sources.warehouse import Release, Warehouse
 
 CLINIC_TABLES = (PATIENTS, DOCTORS, VISITS, PAYMENTS, CODE_LISTS, AGE_BANDS)
 NATIONAL_IDS = ("pac_run", "med_run")
+PEOPLE = (PATIENTS, DOCTORS)
 PERSONAL_COLUMNS = ("dv_run", "pnombre", "snombre", "apaterno", "amaterno", "telefono")
 
 NOTICE = "pseudonymous, not anonymous: dates of birth, visits and payments remain and can single a person out"
@@ -47,37 +50,62 @@ def copy_clinic_under_aliases(
         raise Refusal("give a secret: without one, anybody could work out the aliases")
     sources = Sources.of(spark, source)
     with Warehouse(spark, output).release() as release:
-        side_by_side(spark, *(partial(_copy, release, table, sources.raw(table), secret) for table in CLINIC_TABLES))
-        copies = Sources(release.read)
-        side_by_side(spark, *(partial(_require_all_ids, sources, copies, column) for column in NATIONAL_IDS))
+        writes = (partial(_copy, release, table, sources.raw(table), secret) for table in CLINIC_TABLES)
+        written, copies = side_by_side(spark, *writes), Sources(release.read)
+        expected, (tally, aliases) = side_by_side(
+            spark,
+            partial(_count_rows_and_ids, sources),
+            partial(materialize_and_measure, _visits_per_id(copies), "aliases", _different_ids()),
+        )
+        for table, rows in zip(CLINIC_TABLES, written):
+            if rows != expected[table.name]:
+                raise IncompleteRun(f"the copy of {table.name} has lost rows")
+        for column in NATIONAL_IDS:
+            if aliases[column] != expected[column]:
+                raise IncompleteRun(f"two values of {column} share an alias")
         release.record("clinic-copy", {"notice": NOTICE})
-    return _linked_visits(copies, accreditation_year - 1)
+    return _linked_visits(copies, tally, accreditation_year - 1)
 
 
-def _copy(release: Release, table: Table, rows: DataFrame, secret: str) -> None:
+def _copy(release: Release, table: Table, rows: DataFrame, secret: str) -> int:
     blanks = {name: F.lit(None).cast(kind) for name, kind in table.columns.items() if name in PERSONAL_COLUMNS}
     copied = rows.withColumns(blanks)
     for column in NATIONAL_IDS:
         if column in table.columns:
             copied = with_aliases(copied, column, secret)
-    if release.replace(table, copied)["rows"] != rows.count():
-        raise IncompleteRun(f"the copy of {table.name} has lost rows")
+    return release.replace(table, copied)["rows"]
 
 
-def _require_all_ids(sources: Sources, copies: Sources, column: str) -> None:
-    def different(tables: Sources) -> int:
-        ids = stack(tables.raw(table).select(column) for table in CLINIC_TABLES if column in table.columns)
-        return ids.dropna().distinct().count()
+def _visits_per_id(tables: Sources) -> DataFrame:
+    """Every `id` that the tables hold, null included, with its `visits`. Its `kind` is a place in `PEOPLE`."""
+    visits = tables.raw(VISITS).select(F.posexplode(F.array(*NATIONAL_IDS)), F.lit(1))
+    people = (tables.raw(table).select(F.lit(kind), NATIONAL_IDS[kind], F.lit(0)) for kind, table in enumerate(PEOPLE))
+    ids = stack(rows.toDF("kind", "id", "visits") for rows in (visits, *people))
+    return ids.groupBy("kind", "id").agg(F.sum("visits").alias("visits"))
 
-    if different(copies) != different(sources):
-        raise IncompleteRun(f"two values of {column} share an alias")
 
+def _different_ids() -> dict[str, Column]:
+    return {name: F.count_if((F.col("kind") == kind) & F.isnotnull("id")) for kind, name in enumerate(NATIONAL_IDS)}
 
-def _linked_visits(copies: Sources, year: int) -> DataFrame:
+
+def _is_patient() -> Column:
+    return F.col("kind") == PEOPLE.index(PATIENTS)
+
+
+def _count_rows_and_ids(tables: Sources) -> dict[str, int]:
+    """The rows of each table and the different ids of each column, by name, with one scan of the visits."""
+    measures = {**_different_ids(), VISITS.name: total(F.when(_is_patient(), F.col("visits")))}
+    (counts,) = _visits_per_id(tables).agg(*(value.alias(name) for name, value in measures.items())).collect()
+    others = [table for table in CLINIC_TABLES if table is not VISITS]
+    names = stack(tables.raw(table).select(F.lit(table.name).alias("name")) for table in others)
+    return {table.name: 0 for table in others} | dict(names.groupBy("name").count().collect()) | counts.asDict()
+
+
+def _linked_visits(copies: Sources, tally: DataFrame, year: int) -> DataFrame:
     visits = copies.visits
     sample_together(visits, *NATIONAL_IDS)
     rows = with_totals(visits, fines_of_year(copies, year), "ate_id", {"fines": F.sum("monto_multa")}, unique=True)
-    patients = visits.groupBy("pac_run").agg(F.count("*").alias("patient_visits"))
+    patients = tally.where(_is_patient() & (F.col("visits") > 0)).drop("kind").toDF("pac_run", "patient_visits")
     patients = patients.join(copies.patients.select("pac_run", F.lit(True).alias("patient_known")), "pac_run", "left")
     doctors = copies.doctors.select("med_run", F.lit(True).alias("doctor_known"))
     for people, column in ((patients, "pac_run"), (doctors, "med_run")):

@@ -22,7 +22,7 @@ from duebook.sources.schemas import DOCTORS, LOANS, VISITS
 from duebook.sources.tables import Sources, literal_rows
 from duebook.sources.warehouse import Warehouse
 from duebook.sources.yearly import YearlySources, by_year, store_by_year
-from tests.support import assert_matches_sql, assert_scales, data_folder, rows_of, scanned
+from tests.support import assert_matches_sql, assert_scales, data_folder, rows_of, scanned, scans_of
 
 
 @pytest.fixture(scope="module")
@@ -121,3 +121,39 @@ def test_nothing_is_published_without_a_secret_or_if_two_ids_share_an_alias(spar
     with pytest.raises(IncompleteRun, match="share an alias"):
         copy_clinic_under_aliases(spark, awkward, output, secret="swordfish")
     assert Warehouse(spark, output).version == 0
+
+
+def test_the_checks_take_one_scan_of_the_visits_and_one_of_their_copy(large, awkward, output):
+    def run():
+        copy_clinic_under_aliases(large, awkward, output, secret="swordfish").collect()
+
+    assert scans_of(large, run, f"{awkward}/{VISITS.name}.parquet") == 2
+    assert scans_of(large, run, f"{output}/{VISITS.name}/") == 4
+
+
+@pytest.mark.parametrize("table", CLINIC_TABLES, ids=lambda table: table.name)
+def test_nothing_is_published_if_a_copy_lacks_a_row(spark, awkward, output, monkeypatch, table):
+    copy = pseudonyms._copy
+
+    def losing(release, target, rows, secret):
+        return copy(release, target, rows.offset(1) if target is table else rows, secret)
+
+    monkeypatch.setattr(pseudonyms, "_copy", losing)
+    with pytest.raises(IncompleteRun, match=f"copy of {table.name} has lost rows"):
+        copy_clinic_under_aliases(spark, awkward, output, secret="swordfish")
+    assert Warehouse(spark, output).version == 0
+
+
+def test_visits_are_linked_beside_null_unknown_shared_and_repeated_ids(either, extracts, empty):
+    visits = [(1, 7, None, 7), (2, 7, None, 9), (3, 8, None, None), (4, 9, None, 7), (5, None, None, 7), (6,)]
+    folder = extracts(paciente=[(6,), (7,), (8,), (8,), (None,)], medico=[(7,), (None,)], atencion=visits)
+    linked = copy_clinic_under_aliases(either, folder, secret="swordfish")
+    assert rows_of(linked, "ate_id", "patient_known", "doctor_known", "patient_visits") == [
+        (1, True, True, 2),
+        (2, True, False, 2),
+        *[(3, True, False, 1)] * 2,
+        (4, False, True, 1),
+        (5, False, True, 0),
+        (6, False, False, 0),
+    ]
+    assert rows_of(copy_clinic_under_aliases(either, empty, secret="swordfish")) == []
