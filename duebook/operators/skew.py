@@ -115,6 +115,22 @@ def sample_together(census: DataFrame, *keys: Keys, via: DataFrame | None = None
     return [known[question] for question in questions]
 
 
+def note_tally(census: DataFrame, columns: Sequence[str], tally: DataFrame, count: int) -> None:
+    """Spare later steps their sample of a table of `count` rows whose keys have been counted already.
+
+    A row of `tally` has a place in `columns`, a value in that column's type, and the number of rows that hold it.
+    """
+    if has_small_input(census):
+        return
+    least_rows = int(census.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+    least = max(least_rows, ceil(count / (sized_partitions(census, count) or shuffle_partitions(census)) / 2))
+    frequent = tally.toDF("index", "key", "count").where(F.col("count") >= least).withColumn("key", F.xxhash64("key"))
+    found = frequent.orderBy(F.desc("count"), "key").limit(len(columns) * MAX_HOT_KEYS).collect()
+    _counted[census], known = count, _sampled.setdefault(census, {})
+    for asked, name in enumerate(columns):
+        known[(name,), None] = [key for index, key, _ in found if index == asked][:MAX_HOT_KEYS]
+
+
 def split_hot(
     rows: DataFrame, keys: Keys, census: DataFrame | None = None, via: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.defaults import ACCREDITATION_YEAR
@@ -13,7 +13,7 @@ from duebook.functions.money import total
 from duebook.operators.aliases import with_aliases
 from duebook.operators.lookups import with_totals
 from duebook.operators.mutations import stack
-from duebook.operators.skew import lookup_join, sample_together
+from duebook.operators.skew import lookup_join, note_tally
 from duebook.plans.fines.pricing import fines_of_year
 from duebook.session import side_by_side
 from duebook.sources.schemas import AGE_BANDS, CODE_LISTS, DOCTORS, PATIENTS, PAYMENTS, VISITS, Table
@@ -50,21 +50,26 @@ def copy_clinic_under_aliases(
         raise Refusal("give a secret: without one, anybody could work out the aliases")
     sources = Sources.of(spark, source)
     with Warehouse(spark, output).release() as release:
-        writes = (partial(_copy, release, table, sources.raw(table), secret) for table in CLINIC_TABLES)
-        written, copies = side_by_side(spark, *writes), Sources(release.read)
+        side_by_side(spark, *(partial(_copy_whole, release, table, sources, secret) for table in CLINIC_TABLES))
+        copies = Sources(release.read)
         expected, (tally, aliases) = side_by_side(
             spark,
-            partial(_count_rows_and_ids, sources),
+            partial(_count_visits_and_ids, sources),
             partial(materialize_and_measure, _visits_per_id(copies), "aliases", _different_ids()),
         )
-        for table, rows in zip(CLINIC_TABLES, written):
-            if rows != expected[table.name]:
-                raise IncompleteRun(f"the copy of {table.name} has lost rows")
         for column in NATIONAL_IDS:
             if aliases[column] != expected[column]:
                 raise IncompleteRun(f"two values of {column} share an alias")
         release.record("clinic-copy", {"notice": NOTICE})
-    return _linked_visits(copies, tally, accreditation_year - 1)
+    return _linked_visits(copies, tally, expected["visits"], accreditation_year - 1)
+
+
+def _copy_whole(release: Release, table: Table, sources: Sources, secret: str) -> None:
+    """Copy a table, and fail unless as many rows are written as were read."""
+    read = Observation()
+    written = _copy(release, table, sources.raw(table).observe(read, F.count("*").alias("rows")), secret)
+    if written != read.get["rows"]:
+        raise IncompleteRun(f"the copy of {table.name} has lost rows")
 
 
 def _copy(release: Release, table: Table, rows: DataFrame, secret: str) -> int:
@@ -92,18 +97,16 @@ def _is_patient() -> Column:
     return F.col("kind") == PEOPLE.index(PATIENTS)
 
 
-def _count_rows_and_ids(tables: Sources) -> dict[str, int]:
-    """The rows of each table and the different ids of each column, by name, with one scan of the visits."""
-    measures = {**_different_ids(), VISITS.name: total(F.when(_is_patient(), F.col("visits")))}
+def _count_visits_and_ids(tables: Sources) -> dict[str, int]:
+    """The `visits` and the different ids of each column, by name, with one scan of the visits."""
+    measures = {**_different_ids(), "visits": total(F.when(_is_patient(), F.col("visits")))}
     (counts,) = _visits_per_id(tables).agg(*(value.alias(name) for name, value in measures.items())).collect()
-    others = [table for table in CLINIC_TABLES if table is not VISITS]
-    names = stack(tables.raw(table).select(F.lit(table.name).alias("name")) for table in others)
-    return {table.name: 0 for table in others} | dict(names.groupBy("name").count().collect()) | counts.asDict()
+    return counts.asDict()
 
 
-def _linked_visits(copies: Sources, tally: DataFrame, year: int) -> DataFrame:
+def _linked_visits(copies: Sources, tally: DataFrame, count: int, year: int) -> DataFrame:
     visits = copies.visits
-    sample_together(visits, *NATIONAL_IDS)
+    note_tally(visits, NATIONAL_IDS, tally, count)
     rows = with_totals(visits, fines_of_year(copies, year), "ate_id", {"fines": F.sum("monto_multa")}, unique=True)
     patients = tally.where(_is_patient() & (F.col("visits") > 0)).drop("kind").toDF("pac_run", "patient_visits")
     patients = patients.join(copies.patients.select("pac_run", F.lit(True).alias("patient_known")), "pac_run", "left")

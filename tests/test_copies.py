@@ -11,6 +11,7 @@ from duebook.cli import main
 from duebook.errors import IncompleteRun, Refusal
 from duebook.operators.aliases import with_aliases
 from duebook.operators.ranges import HIGHEST, LOWEST
+from duebook.operators.skew import estimated_rows, hot_keys, note_tally
 from duebook.plans.batches.yearly import yearly_fact_store
 from duebook.plans.fines.late_payers import late_payment_fines
 from duebook.plans.loyalty.points import loyalty_points
@@ -18,7 +19,7 @@ from duebook.plans.loyalty.scoring import loans_of_year
 from duebook.plans.visits import pseudonyms
 from duebook.plans.visits.pseudonyms import CLINIC_TABLES, PERSONAL_COLUMNS, copy_clinic_under_aliases
 from duebook.plans.workload.assignment import community_service
-from duebook.sources.schemas import DOCTORS, LOANS, VISITS
+from duebook.sources.schemas import DOCTORS, LOANS, PATIENTS, PAYMENTS, VISITS
 from duebook.sources.tables import Sources, literal_rows
 from duebook.sources.warehouse import Warehouse
 from duebook.sources.yearly import YearlySources, by_year, store_by_year
@@ -128,7 +129,26 @@ def test_the_checks_take_one_scan_of_the_visits_and_one_of_their_copy(large, awk
         copy_clinic_under_aliases(large, awkward, output, secret="swordfish").collect()
 
     assert scans_of(large, run, f"{awkward}/{VISITS.name}.parquet") == 2
-    assert scans_of(large, run, f"{output}/{VISITS.name}/") == 4
+    assert scans_of(large, run, f"{output}/{VISITS.name}/") == 3
+
+
+@pytest.mark.parametrize(("table", "scans"), [(PAYMENTS.name, 1), (PATIENTS.name, 2)])
+def test_no_source_is_scanned_only_to_count_its_rows(spark, awkward, table, scans):
+    def run():
+        copy_clinic_under_aliases(spark, awkward, secret="swordfish")
+
+    assert scans_of(spark, run, f"{awkward}/{table}.parquet") == scans
+
+
+def test_the_tally_gives_the_hot_ids_of_a_whole_sample_null_included(large, extracts):
+    rows = [(visit, 7 if visit % 2 else None, None, 8 if visit < 40 else visit) for visit in range(60)]
+    folder = extracts(atencion=rows)
+    sampled, tallied = (Sources.of(large, folder).visits for _ in range(2))
+    note_tally(tallied, pseudonyms.NATIONAL_IDS, pseudonyms._visits_per_id(Sources.of(large, folder)), len(rows))
+    assert scans_of(large, lambda: hot_keys(tallied, "med_run"), folder) == 0
+    for column, hot in (("pac_run", 2), ("med_run", 1)):
+        assert hot_keys(tallied, column) == hot_keys(sampled, column) and len(hot_keys(tallied, column)) == hot
+        assert estimated_rows(tallied, column) == estimated_rows(sampled, column)
 
 
 @pytest.mark.parametrize("table", CLINIC_TABLES, ids=lambda table: table.name)
